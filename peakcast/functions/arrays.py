@@ -17,6 +17,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a new column that is computed once, even if the rows are then filtered by it.
+
+    The optimizer pushes a filter below a plain projection along with its own copy of the expression, but not below
+    a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def nested_literal(value: list | dict, data_type: str) -> Column:
     """A constant of an array, map or struct type. It travels as one JSON text, which the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -22,7 +22,8 @@ MIN_WORD_LENGTH = 4
 MAX_WORD_LENGTH = 15
 
 _SECTION_HEADER = r"\[[^\]\n]*\]"
-_LINE = r"[^\n\r\x0B\x0C\x1C-\x1E\x85\x{2028}\x{2029}]+"
+# In Java, \v is any of line feed, vertical tab, form feed, carriage return, U+0085, U+2028 and U+2029.
+_LINE = r"[^\v\x1C-\x1E]+"
 _LONG_WORD = rf"[\p{{L}}_]{{{MIN_WORD_LENGTH},}}"
 
 

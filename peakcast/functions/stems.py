@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peakcast.functions.arrays import let, nested_literal
-
-_STEPS_TYPE = "array<array<struct<suffix: string, replacement: string, min_stem: int>>>"
-
 
 class SuffixRule(NamedTuple):
     """Swap the ending ``suffix`` for ``replacement`` if at least ``min_stem`` characters come before it."""
@@ -24,16 +20,23 @@ class SuffixRule(NamedTuple):
     min_stem: int
 
 
-def stem(word: Column, rules: Iterable[SuffixRule]) -> Column:
-    """Take a word through the steps in ascending order. In each, the fitting rule with the least id applies once."""
-    steps = [[rule._asdict() for rule in step] for _, step in groupby(sorted(rules), key=lambda rule: rule.step)]
-    return F.aggregate(nested_literal(steps, _STEPS_TYPE), word, _apply_step)
+def stem_words(words: Column, rules: Iterable[SuffixRule]) -> Column:
+    """Take each word of an array through the steps in ascending order."""
+    for _, step in groupby(sorted(rules), key=lambda rule: rule.step):
+        words = F.transform(words, _apply_first_fitting(list(step)))
+    return words
 
 
-def _apply_step(word: Column, rules: Column) -> Column:
-    def stem_length(rule: Column) -> Column:
-        return F.length(word) - F.length(rule.suffix)
+def _apply_first_fitting(rules: list[SuffixRule]) -> Callable[[Column], Column]:
+    def apply(word: Column) -> Column:
+        length = F.length(word)
+        rewrites = (
+            F.when(
+                word.endswith(rule.suffix) & (length >= len(rule.suffix) + rule.min_stem),
+                F.concat(F.left(word, length - len(rule.suffix)), F.lit(rule.replacement)),
+            )
+            for rule in rules
+        )
+        return F.coalesce(*rewrites, word)
 
-    fitting = F.filter(rules, lambda rule: word.endswith(rule.suffix) & (stem_length(rule) >= rule.min_stem))
-    stripped = let(F.get(fitting, 0), lambda rule: F.concat(F.left(word, stem_length(rule)), rule.replacement))
-    return F.coalesce(stripped, word)
+    return apply

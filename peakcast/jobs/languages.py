@@ -25,21 +25,21 @@ LYRIC_MODEL = "lyric_language"
 def identify_post_language(store: TableStore, raw_posts: DataFrame) -> DataFrame:
     """Fit and save the model for posts, and return each distinct post with its ``split`` and ``detected`` language."""
     cleaned = _split_posts(raw_posts)
-    model = LanguageModel.fit(cleaned, "clean_text")
     with store.update():
-        model.save(store, POST_MODEL)
-    return model.identify(cleaned, "clean_text")
+        LanguageModel.fit(cleaned, "clean_text").save(store, POST_MODEL)
+    return LanguageModel.load(store, POST_MODEL).identify(cleaned, "post_id", "clean_text")
 
 
 def identify_lyric_language(store: TableStore, pages: DataFrame) -> DataFrame:
-    """Fit and save the model for lyrics, store the pages that it finds English, and return all pages as judged."""
-    pages = split_by_tag(pages, "lyric_id", "lyrics")
-    model = LanguageModel.fit(pages, "lyrics")
-    judged = materialize(model.identify(pages, "lyrics").selectExpr("*", "detected <=> 'en' AS is_english"))
+    """Fit and save the model for lyrics, store the pages that it finds English, and return its verdict on all."""
+    split = split_by_tag(pages, "lyric_id", "lyrics")
     with store.update():
-        model.save(store, LYRIC_MODEL)
-        store.write("english_pages", judged.where("is_english").drop("split", "detected", "is_english"))
-    return judged
+        LanguageModel.fit(split, "lyrics").save(store, LYRIC_MODEL)
+        judged = LanguageModel.load(store, LYRIC_MODEL).identify(split, "lyric_id", "lyrics")
+        verdicts = judged.selectExpr("lyric_id", "lang", "split", "detected", "detected <=> 'en' AS is_english")
+        verdicts = store.write("page_languages", verdicts)
+        store.write("english_pages", pages.join(verdicts.where("is_english"), "lyric_id", "left_semi"))
+    return verdicts
 
 
 def enrich_by_detected_language(store: TableStore, inputs: Inputs, period: Period = TRAINING_PERIOD) -> DataFrame:
@@ -48,20 +48,21 @@ def enrich_by_detected_language(store: TableStore, inputs: Inputs, period: Perio
     The numbers of lyrics and posts that could not be judged are kept in the note ``unjudged``.
     """
     lyric_model = LanguageModel.fit(split_by_tag(inputs.pages, "lyric_id", "lyrics"), "lyrics")
-    post_model = LanguageModel.fit(_split_posts(inputs.table("posts")), "clean_text")
+    curated = materialize(lyrics.curate_songs(inputs.training_songs(period), inputs.pages, inputs.table("song_edits")))
+    judged_songs = materialize(lyric_model.identify(curated, "song_id", "lyrics"))
+    english_songs = lyrics.filter_language(judged_songs, column="detected")
 
-    songs = materialize(inputs.training_songs(period))
-    curated = lyrics.curate_songs(songs, inputs.pages, inputs.table("song_edits"))
-    judged_lyrics = materialize(lyric_model.identify(curated, "lyrics"))
-    english = lyrics.filter_language(judged_lyrics, column="detected")
-    judged_posts = materialize(post_model.identify(posts.newest_posts(english, inputs.posts_before(period)), "clean_text"))
+    post_model = LanguageModel.fit(_split_posts(inputs.table("posts")), "clean_text")
+    newest = materialize(posts.newest_posts(english_songs, inputs.posts_before(period)).drop("text"))
+    texts = newest.select("post_id", "clean_text").distinct()
+    judged_posts = materialize(post_model.identify(texts, "post_id", "clean_text").drop("clean_text"))
+    opinions = posts.post_opinions(lyrics.filter_language(newest.join(judged_posts, "post_id"), column="detected"))
 
     lexicon = inputs.table("lexicon")
-    opinions = posts.post_opinions(lyrics.filter_language(judged_posts, column="detected"))
-    shares = join_sentiment(english, post_sentiment(english, opinions, lexicon), lexicon)
+    shares = join_sentiment(english_songs, post_sentiment(english_songs, opinions, lexicon), lexicon)
     with store.update():
         store.notes["unjudged"] = {
-            "lyrics": judged_lyrics.where("detected IS NULL").count(),
+            "lyrics": judged_songs.where("detected IS NULL").count(),
             "posts": judged_posts.where("detected IS NULL").count(),
         }
         log.info("texts whose language could not be judged: %s", store.notes["unjudged"])

@@ -1,27 +1,29 @@
-"""Language identification by naive Bayes on letter trigrams, after Dunning (1994).
+"""Language identification by naive Bayes on trigrams, after Dunning (1994), "Statistical Identification of Language".
 
-The model learns from the language tags that most texts carry. Trigrams are hashed into a fixed number of features,
-so the model's size does not grow with the corpus and a text is judged within its own row.
+The model learns from the language tags that most texts carry. Trigrams are taken over the UTF-8 bytes of a text's
+words and hashed to a fixed number of features, so the model does not grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.text import has_letter
 from peakcast.models.sampling import split_train_test
+from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
 UNKNOWN_TAG = "und"
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 200
 N_FEATURES = 2**16
 
 _SMOOTHING = 0.1
+# Log-probabilities are kept as integers, whose sums do not depend on the order in which they are added up.
+_LOG_SCALE = 10_000
 
 
 def split_by_tag(texts: DataFrame, key: str, column: str) -> DataFrame:
@@ -32,47 +34,58 @@ def split_by_tag(texts: DataFrame, key: str, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The language ``tags`` seen in training, and a classifier that picks among them; ``None`` if there were none."""
+    """The log-probability of each language tag, and a ``profile`` with that of each feature under each tag."""
 
-    tags: list[str]
-    classifier: NaiveBayesModel | None
+    priors: dict[str, int]
+    profile: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, column: str) -> LanguageModel:
         """Learn the ``MAX_LANGUAGES`` commonest values of ``lang`` from the texts whose ``split`` is ``train``."""
-        train = texts.where("split = 'train'")
-        commonest = train.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-        tags = [row.lang for row in commonest.collect()]
-        if not tags:
-            return cls(tags, None)
-        label = F.array_position(F.lit(tags), F.col("lang")) - 1
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(tags)}}
-        examples = train.where(F.col("lang").isin(tags)).select(column, label.alias("label", metadata=classes))
-        estimator = NaiveBayes(
-            featuresCol="_features", predictionCol="_tag", probabilityCol="", rawPredictionCol="", smoothing=_SMOOTHING
+        trigrams = _trigrams(texts.where("split = 'train'"), "lang", column)
+        counts = materialize(
+            trigrams.groupBy("lang", "feature").agg(F.expr("count(*) AS n"), F.expr("count_if(start = 1) AS n_texts"))
         )
-        return cls(tags, estimator.fit(_with_features(examples, column)))
-
-    def identify(self, texts: DataFrame, column: str) -> DataFrame:
-        """Add the language ``detected`` in each whole text; null if the text has no letter."""
-        if self.classifier is None:
+        totals = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
+        languages = totals.orderBy(F.desc("n_texts"), "lang").limit(MAX_LANGUAGES).collect()
+        n_texts = sum(language.n_texts for language in languages)
+        priors = {language.lang: int(math.log(language.n_texts / n_texts) * _LOG_SCALE) for language in languages}
+
+        def log_probability(tag: str, n_trigrams: int) -> Column:
+            smoothed = F.coalesce(F.col("counts")[tag], F.lit(0)) + _SMOOTHING
+            return (F.log(smoothed / (n_trigrams + _SMOOTHING * N_FEATURES)) * _LOG_SCALE).cast("int")
+
+        by_tag = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+        per_feature = counts.where(F.col("lang").isin(list(priors))).groupBy("feature").agg(by_tag.alias("counts"))
+        weights = F.array(*(log_probability(language.lang, language.n) for language in languages)).cast("array<int>")
+        return cls(priors, per_feature.select("feature", weights.alias("weights")))
+
+    def identify(self, texts: DataFrame, key: str, column: str) -> DataFrame:
+        """Add the language ``detected`` in each whole text; null if it has no letter or nothing that was ever seen.
+
+        ``key`` must be unique. A text's trigrams are summed where the text lies, so one row per text is shuffled.
+        """
+        if not self.priors:
             return texts.withColumn("detected", F.lit(None).cast("string"))
-        judged = self.classifier.transform(_with_features(texts, column))
-        detected = F.when(has_letter(F.col(column)), F.get(F.lit(self.tags), F.col("_tag").cast("int")))
-        return judged.select(*texts.columns, detected.alias("detected"))
+        # The profile has at most N_FEATURES rows of MAX_LANGUAGES integers.
+        known = _trigrams(texts, key, column).join(F.broadcast(self.profile), "feature")
+        sums = (F.sum(F.col("weights")[place]) + prior for place, prior in enumerate(self.priors.values()))
+        scores = known.groupBy(key).agg(F.array(*sums).alias("scores"))
+        likeliest = F.get(F.lit(list(self.priors)), F.expr("int(array_position(scores, array_max(scores))) - 1"))
+        return texts.join(scores.select(key, likeliest.alias("detected")), key, "left")
 
     def save(self, store: TableStore, name: str) -> None:
-        store.notes[name] = {"tags": self.tags}
-        if self.classifier is not None:
-            self.classifier.save(store.new_model_folder(name))
+        store.notes[name] = self.priors
+        store.write(name, self.profile)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> LanguageModel:
-        tags = store.notes[name]["tags"]
-        return cls(tags, NaiveBayesModel.load(store.model_folder(name)) if tags else None)
+        return cls(store.notes[name], store.read(name))
 
 
-def _with_features(texts: DataFrame, column: str) -> DataFrame:
-    words = F.regexp_replace(F.concat_ws(" ", F.lit(""), F.lower(column), F.lit("")), r"[^\p{L}\p{M}]+", " ")
-    trigrams = texts.withColumn("_trigrams", F.regexp_extract_all(words, F.lit("(?=(...))."), 1))
-    return HashingTF(inputCol="_trigrams", outputCol="_features", numFeatures=N_FEATURES).transform(trigrams)
+def _trigrams(texts: DataFrame, kept: str, column: str) -> DataFrame:
+    """One row per trigram of each text that has a letter, with its ``start`` and its hashed ``feature``."""
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(column), F.lit(" ")), r"\P{L}+", " ")
+    spelled = texts.where(has_letter(F.col(column))).select(kept, words.cast("binary").alias("bytes"))
+    starts = spelled.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - 2)))
+    return starts.selectExpr(kept, "start", f"pmod(hash(substring(bytes, start, 3)), {N_FEATURES}) AS feature")

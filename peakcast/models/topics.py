@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import N_TOPICS, TOPIC_WEIGHTS
-from peakcast.models.sampling import split_train_test, stable_layout
+from peakcast.models.sampling import stable_layout
 from peakcast.models.vocabulary import Vocabulary
-from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
-from peakcast.sources.tables import small_table
 
 Weighting = Literal["tfidf", "counts"]
 
 TOPIC_SEED = 2018
 PASSES = 2
+# Pass n moves the topics by (offset + n) ** -decay of the way to what the corpus suggests.
+LEARNING_OFFSET = 1.0
+LEARNING_DECAY = 0.5
 MIN_TOPIC_WEIGHT = 0.01
 TERMS_PER_TOPIC = 10
 
@@ -97,54 +97,14 @@ def rank_topics(inferred: DataFrame) -> DataFrame:
     )
 
 
-def fit_until_converged(docs: DataFrame, key: str, tolerance: float = 0.01, max_passes: int = 50) -> DataFrame:
-    """Fit the topics with one pass more each time, until held-out perplexity falls by less than ``tolerance``.
-
-    A fifth of the documents are held out, from the vocabulary too. Perplexity is defined for counts, so the topics
-    are fitted to counts. One row per number of ``passes`` gives the ``perplexity``, its relative ``improvement``,
-    whether the fit has ``converged``, and how far it is ``above_best``. There are no rows without held-out terms.
-
-    Spark's estimator cannot go on from a fitted model. With the same seed and layout, however, each fit retraces
-    the one before it and then adds its own last pass.
-    """
-    docs = split_train_test(docs, key)
-    vocabulary = Vocabulary.fit(docs.where("split = 'train'"))
-    perplexities: list[float] = []
-    if vocabulary:
-        bags = materialize(vocabulary.count_vectors(docs, "_bag").select(key, "split", "_bag"))
-        train = stable_layout(bags.where("split = 'train'"), key, vocabulary.n_docs)
-        held_out = stable_layout(bags.where("split = 'test'"), key, vocabulary.n_docs)
-        n_terms = held_out.agg(F.sum(_total("_bag"))).first()[0]
-        while n_terms and len(perplexities) < max_passes and not _has_converged(perplexities, tolerance):
-            lda = _estimator(len(perplexities) + 1).fit(train)
-            perplexities.append(math.exp(-lda.logLikelihood(held_out) / n_terms))
-
-    rows = [
-        (
-            passes,
-            perplexity,
-            1 - perplexity / perplexities[passes - 2] if passes > 1 else None,
-            _has_converged(perplexities[:passes], tolerance),
-            perplexity / min(perplexities) - 1,
-        )
-        for passes, perplexity in enumerate(perplexities, start=1)
-    ]
-    schema = "passes int, perplexity double, improvement double, converged boolean, above_best double"
-    return small_table(docs.sparkSession, rows, schema)
-
-
-def _has_converged(perplexities: list[float], tolerance: float) -> bool:
-    return len(perplexities) > 1 and perplexities[-1] > perplexities[-2] * (1 - tolerance)
-
-
 def _estimator(passes: int) -> LDA:
     """Every iteration reads the whole corpus, so that iterations are passes."""
     return LDA(
         k=N_TOPICS,
         maxIter=passes,
         subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.5,
+        learningOffset=LEARNING_OFFSET,
+        learningDecay=LEARNING_DECAY,
         optimizeDocConcentration=False,
         seed=TOPIC_SEED,
         featuresCol="_bag",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import AUDIO_FEATURE_TYPES, RUN, TRACK_FACTS
+from peakcast.functions.arrays import once
 from peakcast.functions.payloads import first_record_number, is_whole_array, parse_payload
 from peakcast.functions.text import fold_accents
 from peakcast.functions.titles import normalize_title, strip_featured
@@ -41,7 +42,7 @@ def title_forms(metadata: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the twelve features of each response, and whether it is ``readable`` at all. A bad field is null."""
     text, parsed = F.col("payload"), F.col("parsed")
-    return payloads.withColumn("parsed", parse_payload(text)).select(
+    return payloads.withColumn("parsed", once(parse_payload(text))).select(
         "track_id",
         "payload_id",
         "payload",

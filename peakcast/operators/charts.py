@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.columns import AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, RUN, TRACK_FACTS
+from peakcast.functions.arrays import once
 from peakcast.functions.dates import parse_week
 from peakcast.functions.tiers import CHART_SIZE, UNRANKED, peak_tier, tier_name
 from peakcast.operators.ranking import first_row, latest_row
@@ -27,7 +28,7 @@ def validate_entries(entries: DataFrame) -> DataFrame:
         .when(F.expr(f"position IS NULL OR position NOT BETWEEN 1 AND {CHART_SIZE}"), "bad_position")
         .when(F.expr("weeks_on_chart IS NULL OR weeks_on_chart < 1"), "bad_weeks")
     )
-    return entries.withColumn("week", parse_week(F.col("week_text"))).withColumn("reason", reason)
+    return entries.withColumn("week", once(parse_week(F.col("week_text")))).withColumn("reason", reason)
 
 
 def current_entries(valid: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG
+from peakcast.functions.arrays import once
 from peakcast.functions.lyrics import is_song_title, remove_section_headers, split_lines
 from peakcast.functions.titles import lookup_key, strip_featured
 from peakcast.operators.ranking import latest_row
@@ -88,4 +89,4 @@ def find_songs(songs: DataFrame, titles: DataFrame, count: str = "n_lookups") ->
 
 def _with_lookup_keys(rows: DataFrame) -> DataFrame:
     title_key, performer_key = lookup_key(strip_featured(F.col("song"))), lookup_key(F.col("performer"))
-    return rows.withColumns({"title_key": title_key, "performer_key": performer_key})
+    return rows.withColumn("title_key", once(title_key)).withColumn("performer_key", once(performer_key))

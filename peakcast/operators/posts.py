@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG
+from peakcast.functions.arrays import once
 from peakcast.functions.dates import LOOKBACK_DAYS, utc_day
 from peakcast.functions.posts import clean_post, remove_song_mentions
 from peakcast.functions.titles import post_query
@@ -94,8 +95,7 @@ def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
 def post_opinions(song_posts: DataFrame) -> DataFrame:
     """Add what each cleaned post says besides the song's name as ``opinion``, and drop those that say nothing."""
     opinion = remove_song_mentions(F.col("clean_text"), F.col("song"), F.col("performer"))
-    # A filter on the new column would be pushed down with a second copy of all the cleaning.
-    return song_posts.withColumn("opinion", F.explode(F.filter(F.array(opinion), lambda text: text != "")))
+    return song_posts.withColumn("opinion", once(opinion)).where("opinion != ''")
 
 
 def collect_posts(songs: DataFrame, opinions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.arrays import term_counts
 from peakcast.functions.lyrics import lyric_words
-from peakcast.functions.stems import SuffixRule, stem
+from peakcast.functions.stems import SuffixRule, stem_words
 from peakcast.operators.lookup import map_words
 from peakcast.operators.ranking import leading_rows
 
@@ -22,7 +22,7 @@ MAX_OCCURRENCES = 750
 MIN_DOCUMENTS = 15
 MAX_DOCUMENT_SHARE = 0.5
 MAX_VOCABULARY = 100_000
-MAX_SUFFIX_RULES = 10_000
+MAX_SUFFIX_RULES = 1_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def stem_tokens(docs: DataFrame, rules: WordRules) -> DataFrame:
     """Add the ``lemmas`` of the ``tokens``, and their stems as ``terms``."""
     lemmas = rules.word_forms.where("lemma IS NOT NULL").select("token", "lemma")
     docs = map_words(docs, F.col("tokens"), lemmas, lambda token, entry: F.coalesce(entry.lemma, token), "lemmas")
-    return docs.withColumn("terms", F.transform("lemmas", lambda lemma: stem(lemma, rules.suffix_rules)))
+    return docs.withColumn("terms", stem_words(F.col("lemmas"), rules.suffix_rules))
 
 
 def stem_corpus(docs: DataFrame, rules: WordRules) -> DataFrame:

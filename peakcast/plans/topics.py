@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.inputs import Inputs
 from peakcast.models import topics
+from peakcast.models.convergence import fit_until_converged
 from peakcast.models.topics import TopicModel, Weighting
 from peakcast.operators import reports
 from peakcast.operators.lyrics import attach_lyrics, filter_language
@@ -47,7 +48,7 @@ def topics_by_tier_and_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_fit_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out perplexity of the topics after each pass, until it stops improving."""
-    return topics.fit_until_converged(materialize(Inputs(spark, folder).stemmed_pages), "lyric_id")
+    return fit_until_converged(materialize(Inputs(spark, folder).stemmed_pages), "lyric_id")
 
 
 def _fit_and_reload(inputs: Inputs, weighting: Weighting) -> TopicModel:
