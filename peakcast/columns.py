@@ -22,6 +22,7 @@ AUDIO_FEATURE_TYPES = {
 }
 AUDIO_FEATURES = tuple(AUDIO_FEATURE_TYPES)
 CONTINUOUS_AUDIO_FEATURES = tuple(name for name, kind in AUDIO_FEATURE_TYPES.items() if kind == "double")
+TRACK_FEATURES = (*TRACK_FACTS, *AUDIO_FEATURES)
 
 SENTIMENT_BUCKETS = ("positive", "neutral", "negative")
 LYRIC_SHARES = tuple(f"lyric_{bucket}" for bucket in SENTIMENT_BUCKETS)
@@ -30,11 +31,11 @@ POST_SHARES = tuple(f"post_{bucket}" for bucket in SENTIMENT_BUCKETS)
 N_TOPICS = 10
 TOPIC_WEIGHTS = tuple(f"topic_{topic}" for topic in range(N_TOPICS))
 
-CHART_AUDIO_FEATURES = ("weeks_on_chart", *TRACK_FACTS, *AUDIO_FEATURES, "debut_position")
+CHART_AUDIO_FEATURES = ("weeks_on_chart", *TRACK_FEATURES, "debut_position")
 MODEL_FEATURES = (*CHART_AUDIO_FEATURES, *LYRIC_SHARES, *POST_SHARES, *TOPIC_WEIGHTS)
 FEATURE_FAMILIES = {
     "chart": ("weeks_on_chart", "debut_position"),
-    "audio": (*TRACK_FACTS, *AUDIO_FEATURES),
+    "audio": TRACK_FEATURES,
     "lyric": LYRIC_SHARES,
     "post": POST_SHARES,
     "topic": TOPIC_WEIGHTS,

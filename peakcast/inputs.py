@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.operators import catalog, charts, lyrics
-from peakcast.operators.posts import posts_before_weeks
+from peakcast.operators.posts import SONG_WEEK, posts_before_weeks
 from peakcast.operators.terms import WordRules, stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
 from peakcast.sources.tables import read_table, spread
@@ -74,6 +74,10 @@ class Inputs:
         """One summary row per song that debuted in ``period`` and has audio."""
         return charts.song_summary(filter_period(self.history, period), self.audio)
 
+    def training_song_weeks(self, period: Period = TRAINING_PERIOD) -> DataFrame:
+        """The id, title, credit and week of the training songs: all that is needed to find their posts."""
+        return self.training_songs(period).select("song_id", *SONG_WEEK)
+
     def posts_before(self, weeks: Period = TRAINING_PERIOD) -> DataFrame:
         """The raw posts that songs of these weeks look back on."""
         return posts_before_weeks(self.table("posts"), weeks)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peakcast.functions.dates import month_of
 from peakcast.operators import catalog, charts
 from peakcast.sources import schemas
-from peakcast.sources.files import read_csv_table, write_csv_table
+from peakcast.sources.files import conform_columns, read_csv_table, write_csv_table
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
@@ -16,6 +20,25 @@ CHART_QUARANTINE = "chart_quarantine"
 PAYLOAD_QUARANTINE = "payload_quarantine"
 
 
+def import_csv_table(
+    spark: SparkSession,
+    csv_path: str,
+    table: str,
+    input_folder: str,
+    renames: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str | None] | None = None,
+) -> None:
+    """Turn CSV files with headings of their own into the raw ``table`` of an input folder, which must not have it yet.
+
+    Rows without a landing id are numbered in the order of their file.
+    """
+    schema = schemas.TABLES[table]
+    first_column = StructType.fromDDL(schema).names[0]
+    numbering = {first_column: F.monotonically_increasing_id()} if first_column.endswith("_id") else {}
+    rows = conform_columns(read_csv_table(spark, csv_path), schema, renames, {**numbering, **(defaults or {})})
+    rows.write.parquet(f"{input_folder}/{table}.parquet")
+
+
 def merge_chart_entries(store: TableStore, entries: DataFrame) -> DataFrame:
     """Within an update, merge raw chart rows into the stored history and quarantine the invalid ones.
 

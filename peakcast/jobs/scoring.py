@@ -18,6 +18,7 @@ from peakcast.models.classifier import TierClassifier
 from peakcast.models.topics import TopicModel, topic_columns
 from peakcast.operators import charts, metrics
 from peakcast.operators.enrichment import enrich_candidates
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.shortlist import format_digest
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
@@ -54,11 +55,22 @@ def enrich(rows: DataFrame, inputs: Inputs, weeks: Period) -> DataFrame:
     return enrich_candidates(rows, inputs.pages, inputs.posts_before(weeks), inputs.table("lexicon"))
 
 
+def enrich_both_sources(inputs: Inputs, weeks: Period) -> DataFrame:
+    """The enriched chart and playlist candidates of ``weeks``. What the two have in common is scored once."""
+    history = materialize(filter_period(inputs.history, weeks))
+    resolved = candidates.resolve_chart(history, inputs.search_candidates)
+    charted = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+    playlists = filter_period(inputs.table("playlists"), weeks)
+    listed = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
+    rows = charted.withColumn("source", F.lit("chart")).unionByName(listed.withColumn("source", F.lit("playlist")))
+    return enrich(rows, inputs, weeks)
+
+
 def predict_tiers(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
     """Add topics to enriched candidates and predict their tiers. ``label`` is the tier that they stand in now."""
     pages = inputs.english_pages.join(enriched.select("lyric_id").distinct(), "lyric_id", "left_semi")
     topics = topic_columns(models.topics.infer(stem_corpus(pages, inputs.word_rules)))
-    features = enriched.join(topics, "lyric_id").fillna(UNCHARTED_FEATURES)
+    features = lookup_join(enriched, topics, ["lyric_id"]).fillna(UNCHARTED_FEATURES)
     return charts.with_tier(models.classifier.predict(features), "label").select(*SCORE_COLUMNS)
 
 
@@ -96,14 +108,10 @@ def shortlist_from_chart(
     by the posts of the two weeks before it.
     """
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
-    history = filter_period(inputs.history, weeks)
-    if as_of:
-        history = charts.stamp_week(charts.chart_snapshot(filter_period(history, Period(end=as_of))), as_of)
-        weeks = Period(as_of, as_of)
-    history = materialize(history)
+    history = materialize(_select_runs(inputs.history, weeks, as_of))
     resolved = candidates.resolve_chart(history, inputs.search_candidates)
     rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
-    scored = score_candidates(rows, "chart", inputs, models, weeks)
+    scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
     with TableStore(spark, outbox_folder).update() as store:
         return publish(store, charts.chart_runs(history), scored, hit_tiers)
 
@@ -115,11 +123,20 @@ def shortlist_from_playlists(
     outbox_folder: str,
     weeks: Period = SCORING_PERIOD,
     hit_tiers: Sequence[int] = PLAYLIST_HIT_TIERS,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Score the uncharted and rising tracks of the playlists in ``weeks``, and publish and return their digests."""
+    """Score the uncharted and rising tracks of the playlists in ``weeks``, and publish and return their digests.
+
+    With ``as_of``, only each chart's latest playlists up to that day are scored, against its latest edition.
+    """
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
-    history, playlists = filter_period(inputs.history, weeks), filter_period(inputs.table("playlists"), weeks)
+    history, playlists = (_select_runs(rows, weeks, as_of) for rows in (inputs.history, inputs.table("playlists")))
     rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
-    scored = score_candidates(rows, "playlist", inputs, models, weeks)
+    scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
     with TableStore(spark, outbox_folder).update() as store:
         return publish(store, charts.chart_runs(playlists), scored, hit_tiers)
+
+
+def _select_runs(rows: DataFrame, weeks: Period, as_of: date | None) -> DataFrame:
+    rows = filter_period(rows, weeks)
+    return charts.stamp_week(charts.chart_snapshot(filter_period(rows, Period(end=as_of))), as_of) if as_of else rows

@@ -18,7 +18,7 @@ from peakcast.models.topics import TopicModel, Weighting, topic_columns
 from peakcast.operators import charts, enrichment, lyrics, metrics, sentiment
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, new_folder
 from peakcast.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,7 @@ class Training:
         return stages | {"evaluation": self._evaluate} if self.holdout else stages
 
     def _ingest_charts(self) -> DataFrame:
-        checked = charts.validate_entries(self.inputs.table("chart_entries"))
-        self.store.write("chart_quarantine", checked.where("reason IS NOT NULL").drop("week"))
+        self.store.write("chart_quarantine", charts.invalid_entries(self.inputs.table("chart_entries")))
         return self.inputs.history
 
     def _summarise_songs(self) -> DataFrame:
@@ -139,3 +138,8 @@ def train_and_evaluate(
     store = TableStore(spark, output_folder)
     Training(Inputs(spark, input_folder), store, period, holdout, weighting).run()
     return store
+
+
+def train_for_scoring(spark: SparkSession, input_folder: str) -> str:
+    """Train on all songs, holding none out, in a new folder under ``spark.checkpoint.dir``, and return that folder."""
+    return train_and_evaluate(spark, input_folder, new_folder(spark, "training"), holdout=False).root

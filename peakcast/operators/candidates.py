@@ -11,6 +11,7 @@ from peakcast.columns import CHART_AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, RUN
 from peakcast.functions.titles import GUEST_MARKERS, make_song_id, normalize_title, strip_featured
 from peakcast.operators.catalog import PLAYLIST_GUEST_MARKERS, attach_audio
 from peakcast.operators.charts import STANDING, rising_at_peak
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, number_rows
 
 MATCH_COLUMNS = (*RUN, "track_id", "list_rank", *CREDITED_SONG, "chart_song_id", "position")
@@ -30,7 +31,7 @@ _PIECE_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 
 def match_chart_exact(listed: DataFrame, metadata: DataFrame, history: DataFrame) -> DataFrame:
     """Match each listed track to the row of its run with the same title, whose credit contains its lead artist."""
-    tracks = listed.join(_titled_tracks(metadata, PLAYLIST_GUEST_MARKERS), "track_id")
+    tracks = lookup_join(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS), ["track_id"])
     return _last_match(tracks, _chart_side(history), F.expr("song = chart_song"))
 
 
@@ -46,10 +47,11 @@ def match_chart_contains(
     crowded = history.groupBy(*RUN).agg((F.count("*") > max_scanned).alias("crowded")).where("crowded")
     titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("norm_title", normalize_title(F.col("song")))
     pieces = F.when(F.col("crowded"), _all_pieces(F.col("norm_title"))).otherwise(F.lit([""]))
-    tracks = listed.join(titled, "track_id").join(crowded, list(RUN), "left").withColumn("piece", F.explode(pieces))
+    tracks = lookup_join(lookup_join(listed, crowded, RUN, "left"), titled, ["track_id"])
+    tracks = tracks.withColumn("piece", F.explode(pieces))
 
     opening = F.when(F.col("crowded"), _opening_piece(F.col("song"))).otherwise("")
-    chart = _chart_side(history.join(crowded, list(RUN), "left").withColumn("opening", opening), "opening")
+    chart = _chart_side(lookup_join(history, crowded, RUN, "left").withColumn("opening", opening), "opening")
     matched = _last_match(tracks, chart, F.expr("piece = opening AND contains(norm_title, chart_song)"))
     return matched.drop("norm_title", "crowded", "piece", "opening")
 

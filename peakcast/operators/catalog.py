@@ -10,6 +10,7 @@ from peakcast.functions.arrays import once
 from peakcast.functions.payloads import first_record_number, is_whole_array, parse_payload
 from peakcast.functions.text import fold_accents
 from peakcast.functions.titles import normalize_title, strip_featured
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, latest_row, number_rows
 
 # Playlist titles are cut only at a featured artist, and keep a "(with …)".
@@ -63,9 +64,16 @@ def unreadable_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.where(~is_whole_array(text, parse_payload(text)))
 
 
+def mark_recovered(unreadable: DataFrame, features: DataFrame) -> DataFrame:
+    """Add whether each unreadable response ``is_recovered``. If not, its track has to be asked for again."""
+    readable = features.select("track_id", F.lit(True).alias("is_recovered"))
+    marked = lookup_join(unreadable, readable, ["track_id"], "left").fillna({"is_recovered": False})
+    return marked.select(*unreadable.columns, "is_recovered")
+
+
 def attach_audio(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """Add the audio features by ``track_id``. A track without any gets nulls."""
-    return tracks.join(features.drop("payload_id"), "track_id", "left")
+    return lookup_join(tracks, features.drop("payload_id"), ["track_id"], "left")
 
 
 def search_candidates(search_results: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakcast.columns import AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, RUN, TRACK_FACTS
+from peakcast.columns import CHART_ROW, CREDITED_SONG, RUN, TRACK_FEATURES
 from peakcast.functions.arrays import once
 from peakcast.functions.dates import parse_week
 from peakcast.functions.tiers import CHART_SIZE, UNRANKED, peak_tier, tier_name
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, latest_row
 
 STANDING = ("position", "previous_position", "peak_position", "weeks_on_chart")
 HISTORY_COLUMNS = (*CHART_ROW, "entry_id", *CREDITED_SONG, *STANDING)
-AUDIO_COLUMNS = ("genre", "album", *TRACK_FACTS, *AUDIO_FEATURES)
+AUDIO_COLUMNS = ("genre", "album", *TRACK_FEATURES)
 
 _SONG = ("song_id", *CREDITED_SONG)
 
@@ -31,6 +32,16 @@ def validate_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("week", once(parse_week(F.col("week_text")))).withColumn("reason", reason)
 
 
+def valid_entries(entries: DataFrame) -> DataFrame:
+    """The usable raw rows with their ``week``, repeats and superseded rows included."""
+    return validate_entries(entries).where("reason IS NULL").select(*HISTORY_COLUMNS)
+
+
+def invalid_entries(entries: DataFrame) -> DataFrame:
+    """The unusable raw rows as they came, each with its ``reason``."""
+    return validate_entries(entries).where("reason IS NOT NULL").drop("week")
+
+
 def current_entries(valid: DataFrame) -> DataFrame:
     """The last landed row of each chart, week and song, so that repeats count once and corrections win."""
     return latest_row(valid, CHART_ROW, "entry_id")
@@ -38,7 +49,7 @@ def current_entries(valid: DataFrame) -> DataFrame:
 
 def chart_history(entries: DataFrame) -> DataFrame:
     """One current, valid row per chart, week and song. An invalid row replaces nothing."""
-    return current_entries(validate_entries(entries).where("reason IS NULL").select(*HISTORY_COLUMNS))
+    return current_entries(valid_entries(entries))
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     valid = checked.where("reason IS NULL")
     versions = valid.groupBy(*CHART_ROW).agg(F.min("entry_id").alias("oldest"), F.max("entry_id").alias("replaced_by"))
     superseded = (
-        valid.join(versions.where("oldest < replaced_by"), list(CHART_ROW))
+        lookup_join(valid, versions.where("oldest < replaced_by"), CHART_ROW)
         .where("entry_id < replaced_by")
         .withColumn("reason", F.lit("superseded"))
     )
@@ -59,7 +70,7 @@ def chart_snapshot(history: DataFrame, week: date | None = None) -> DataFrame:
     """The rows of one week; by default, of each chart's own latest week."""
     if week is not None:
         return history.where(F.col("week") == week)
-    return history.join(history.groupBy("chart_id").agg(F.max("week").alias("week")), list(RUN), "left_semi")
+    return lookup_join(history, history.groupBy("chart_id").agg(F.max("week").alias("week")), RUN, "left_semi")
 
 
 def stamp_week(rows: DataFrame, as_of: date) -> DataFrame:
@@ -85,7 +96,7 @@ def current_audio(song_audio: DataFrame) -> DataFrame:
 
 def join_chart_audio(chart: DataFrame, audio: DataFrame) -> DataFrame:
     """Add the audio columns to the rows whose id, title and credit all equal those of an audio row."""
-    return chart.join(audio.drop("audio_id", "track_id"), list(_SONG)).select(*chart.columns, *AUDIO_COLUMNS)
+    return lookup_join(chart, audio.drop("audio_id", "track_id"), _SONG).select(*chart.columns, *AUDIO_COLUMNS)
 
 
 def song_careers(history: DataFrame) -> DataFrame:
@@ -181,5 +192,5 @@ def chart_moves(history: DataFrame) -> DataFrame:
         .when(F.expr("next_position = position"), "same")
         .otherwise("down")
     )
-    followed = history.join(chart_runs(upcoming), list(RUN), "left_semi")
+    followed = lookup_join(history, chart_runs(upcoming), RUN, "left_semi")
     return followed.join(upcoming, list(CHART_ROW), "left").withColumn("move", move)

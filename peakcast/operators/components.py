@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 
 
@@ -17,8 +18,8 @@ def group_by_shared_values(members: DataFrame, node: str, value: str) -> DataFra
     """
     members = materialize(members.select(node, value).dropna())
     least = members.groupBy(value).agg(F.min(node).alias("low"))
-    links = members.join(least, value).select(F.col(node).alias("high"), "low").where("high != low")
-    links = materialize(links.distinct())
+    links = lookup_join(members, least, [value]).select(F.col(node).alias("high"), "low")
+    links = materialize(links.where("high != low").distinct())
     while not _is_forest_of_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
@@ -31,14 +32,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup_join(links, onward, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = links.join(_least_neighbours(links), "high").select(moved.alias("high"), F.col("least").alias("low"))
-    return relinked.distinct()
+    with_least = lookup_join(links, _least_neighbours(links), ["high"])
+    return with_least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from peakcast.columns import CHART_AUDIO_FEATURES, CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS
+from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
 from peakcast.operators.candidates import number_candidates
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import attach_lyrics, filter_language
 from peakcast.operators.posts import SONG_WEEK, newest_posts, post_opinions
 from peakcast.operators.sentiment import lyric_sentiment, opinion_shares
 from peakcast.sources.scratch import materialize
 
-_DESCRIBED_BY_AUDIO = tuple(name for name in CHART_AUDIO_FEATURES if name not in ("weeks_on_chart", "debut_position"))
-ENRICHED_SONG_COLUMNS = (
-    *("song_id", "week", *CREDITED_SONG, "peak_position", "weeks_on_chart", "debut_position"),
-    *_DESCRIBED_BY_AUDIO,
-    *LYRIC_SHARES,
-    *POST_SHARES,
-)
+_CAREER = ("song_id", "week", *CREDITED_SONG, "peak_position", "weeks_on_chart", "debut_position")
 
 
 def english_opinions(songs: DataFrame, posts: DataFrame) -> DataFrame:
@@ -39,7 +34,7 @@ def join_sentiment(english_lyrics: DataFrame, post_shares: DataFrame, lexicon: D
 def enrich_songs(songs: DataFrame, curated: DataFrame, post_shares: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The curated songs that have English lyrics and posts, with their summary and their six shares."""
     shares = join_sentiment(filter_language(curated), post_shares, lexicon)
-    return songs.join(shares, "song_id").select(*ENRICHED_SONG_COLUMNS)
+    return songs.join(shares, "song_id").select(*_CAREER, *TRACK_FEATURES, *LYRIC_SHARES, *POST_SHARES)
 
 
 def topic_corpus(curated: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -57,5 +52,5 @@ def enrich_candidates(candidates: DataFrame, pages: DataFrame, posts: DataFrame,
     used_pages = pages.join(with_page.select("lyric_id").distinct(), "lyric_id", "left_semi")
     lyric_shares = drop_unscored(lyric_sentiment(used_pages, lexicon), "lyric").drop("n_lines")
     post_shares = opinion_shares(english_opinions(with_page, posts), lexicon)
-    enriched = with_page.join(lyric_shares, "lyric_id").join(post_shares, list(SONG_WEEK))
+    enriched = lookup_join(lookup_join(with_page, lyric_shares, ["lyric_id"]), post_shares, SONG_WEEK)
     return number_candidates(enriched, "ordinal", ["source", *RUN])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from peakcast.functions.arrays import nested_literal
+from peakcast.operators.joins import lookup_join
 
 MAX_INLINE_WORDS = 20_000
 _WORDS_PER_SLOT = 8
@@ -47,7 +48,7 @@ def _inline_lookup(entries: list[Row], entry_type: str) -> Callable[[Column], Co
 def _map_by_join(rows: DataFrame, words: Column, entries: DataFrame, rewrite: Rewrite, into: str) -> DataFrame:
     """Gather the entries that each text needs. Texts that happen to share a hash just get some spare entries."""
     texts = rows.withColumn("_words", words).withColumn("_text", F.xxhash64("_words"))
-    needed = texts.select("_text", F.explode(F.array_distinct("_words")).alias("word")).join(entries, "word")
+    needed = lookup_join(texts.select("_text", F.explode(F.array_distinct("_words")).alias("word")), entries, ["word"])
     found = needed.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("word", "entry"))).alias("_found"))
     rewritten = F.transform("_words", lambda word: rewrite(word, F.col("_found")[word]))
-    return texts.join(found, "_text", "left").withColumn(into, rewritten).drop("_text", "_words", "_found")
+    return lookup_join(texts, found, ["_text"], "left").withColumn(into, rewritten).drop("_text", "_words", "_found")

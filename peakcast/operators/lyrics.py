@@ -9,6 +9,7 @@ from peakcast.columns import CREDITED_SONG
 from peakcast.functions.arrays import once
 from peakcast.functions.lyrics import is_song_title, remove_section_headers, split_lines
 from peakcast.functions.titles import lookup_key, strip_featured
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import latest_row
 
 MAX_LIST_DASHES = 10
@@ -43,7 +44,7 @@ def attach_lyrics(songs: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the columns of each song's newest page, or nulls. Case, accents and guest credits do not matter."""
     findable = _with_lookup_keys(pages).where("title_key != '' AND performer_key != ''").drop(*CREDITED_SONG)
     newest = latest_row(findable, _LOOKUP_KEYS, "lyric_id")
-    return _with_lookup_keys(songs).join(newest, list(_LOOKUP_KEYS), "left").drop(*_LOOKUP_KEYS)
+    return lookup_join(_with_lookup_keys(songs), newest, _LOOKUP_KEYS, "left").drop(*_LOOKUP_KEYS)
 
 
 def apply_lyric_fixes(songs: DataFrame, edits: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def apply_lyric_fixes(songs: DataFrame, edits: DataFrame) -> DataFrame:
 
 def exclude_songs(songs: DataFrame, edits: DataFrame) -> DataFrame:
     """Drop every song whose title an editor has blocked, whoever performs it."""
-    return songs.join(edits.where("action = 'block'").select("song").distinct(), "song", "left_anti")
+    return lookup_join(songs, edits.where("action = 'block'").select("song").distinct(), ["song"], "left_anti")
 
 
 def drop_missing_lyrics(songs: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def curate_songs(songs: DataFrame, pages: DataFrame, edits: DataFrame) -> DataFr
 
 def find_songs(songs: DataFrame, titles: DataFrame, count: str = "n_lookups") -> DataFrame:
     """The songs whose title is exactly a ``song`` of ``titles``, with the number of rows that asked for it."""
-    return songs.join(titles.groupBy("song").agg(F.count("*").alias(count)), "song")
+    return lookup_join(songs, titles.groupBy("song").agg(F.count("*").alias(count)), ["song"])
 
 
 def _with_lookup_keys(rows: DataFrame) -> DataFrame:

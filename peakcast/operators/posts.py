@@ -13,6 +13,7 @@ from peakcast.functions.arrays import once
 from peakcast.functions.dates import LOOKBACK_DAYS, utc_day
 from peakcast.functions.posts import clean_post, remove_song_mentions
 from peakcast.functions.titles import post_query
+from peakcast.operators.joins import salted_join
 from peakcast.operators.ranking import top_rows
 from peakcast.periods import Period
 
@@ -40,6 +41,11 @@ def posts_before_weeks(posts: DataFrame, weeks: Period, days: int = LOOKBACK_DAY
     return posts
 
 
+def with_post_query(songs: DataFrame) -> DataFrame:
+    """Add the ``query`` under which the posts about each song were fetched."""
+    return songs.withColumn("query", post_query(F.col("song"), F.col("performer")))
+
+
 def lookback_bounds(songs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Add the days whose posts count for a song: from ``since_date``, included, to ``until_date``, excluded."""
     return songs.withColumns({"since_date": F.date_sub("week", days), "until_date": F.col("week")})
@@ -69,11 +75,11 @@ def in_lookback() -> Column:
 def posts_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """For each distinct title, credit and week, the distinct posts that its search found in the days before it.
 
-    The join is on the search text and the time slot. The slot spreads a much-discussed song over many tasks, and
-    keeps a post from meeting any but the nearest of the song's weeks.
+    The join is on the search text and the time slot. The slot keeps a post from meeting any but the nearest of a
+    song's weeks, and salting spreads a song that everybody talks about at once.
     """
-    searches = lookback_slots(_with_query(songs.select(*SONG_WEEK).distinct()), days)
-    found = with_day_and_slot(posts, days).join(searches, ["query", "slot"]).where(in_lookback())
+    searches = lookback_slots(with_post_query(songs.select(*SONG_WEEK).distinct()), days)
+    found = salted_join(with_day_and_slot(posts, days), searches, ["query", "slot"], "post_id").where(in_lookback())
     return found.select(*SONG_WEEK, "post_id", "ts", "lang", "text").distinct()
 
 
@@ -88,8 +94,9 @@ def newest_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
-    """The posts, of any time, that the search for one of the distinct ``songs`` found, with their cleaned text."""
-    return with_clean_text(posts.join(_with_query(songs), "query"))
+    """The distinct posts, of any time, that the search for each title and credit found, with their cleaned text."""
+    found = salted_join(posts, with_post_query(songs), ["query"], "post_id")
+    return with_clean_text(found.select(*CREDITED_SONG, "post_id", "ts", "text").distinct())
 
 
 def post_opinions(song_posts: DataFrame) -> DataFrame:
@@ -118,9 +125,5 @@ def count_unscored(songs: DataFrame, song_posts: DataFrame) -> DataFrame:
     )
 
 
-def _with_query(songs: DataFrame) -> DataFrame:
-    return songs.withColumn("query", post_query(F.col("song"), F.col("performer")))
-
-
 def _midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import TOPIC_WEIGHTS
 from peakcast.functions.numbers import finite_numbers
 from peakcast.operators.charts import with_tier
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.posts import SONG_WEEK
 
 
@@ -33,7 +34,7 @@ def lookup_coverage(songs: DataFrame, keys: Sequence[str], lookups: Mapping[str,
     A lookup is named after its count. It finds a song that equals one of its rows in all of its columns.
     """
     for name, found in lookups.items():
-        songs = songs.join(found.distinct().withColumn(name, F.lit(True)), found.columns, "left")
+        songs = lookup_join(songs, found.distinct().withColumn(name, F.lit(True)), found.columns, "left")
     return songs.groupBy(*keys).agg(
         F.count("*").alias("n_songs"),
         *(F.count(name).alias(name) for name in lookups),
@@ -56,7 +57,7 @@ def tier_feature_profile(songs: DataFrame, features: Sequence[str]) -> DataFrame
 def sentiment_by_move(moves: DataFrame, weekly_shares: DataFrame) -> DataFrame:
     """For each chart and move, the mean post sentiment in the two weeks before the move."""
     return (
-        moves.join(weekly_shares, list(SONG_WEEK), "left")
+        lookup_join(moves, weekly_shares, SONG_WEEK, "left")
         .groupBy("chart_id", "move")
         .agg(
             F.count("*").alias("n_entries"),

@@ -9,6 +9,7 @@ from peakcast.columns import CREDITED_SONG, RUN
 from peakcast.functions.text import fold_accents, remove_marks
 from peakcast.functions.titles import normalize_title, post_query, split_artists, track_query
 from peakcast.operators.components import group_by_shared_values
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, number_rows
 
 
@@ -53,7 +54,7 @@ def compare_resolutions(resolved: DataFrame, baseline: DataFrame) -> DataFrame:
 def distinct_tracks(history: DataFrame, resolved: DataFrame) -> DataFrame:
     """Each chart edition's resolved tracks, once each, numbered in ``list_rank`` in chart order."""
     chart_order = ["position", "song_id"]
-    rows = history.join(resolved.where("track_id IS NOT NULL"), list(CREDITED_SONG))
+    rows = lookup_join(history, resolved.where("track_id IS NOT NULL"), CREDITED_SONG)
     listed = number_rows(first_row(rows, [*RUN, "track_id"], chart_order), RUN, chart_order, "list_rank")
     return listed.select(*RUN, "track_id", "list_rank")
 
@@ -65,11 +66,12 @@ def song_identity_groups(songs: DataFrame, song_audio: DataFrame, resolved: Data
     """
     song_ids = songs.select("song_id").distinct()
     by_audio = song_audio.join(song_ids, "song_id", "left_semi").select("song_id", "track_id")
-    by_search = songs.join(resolved, list(CREDITED_SONG)).select("song_id", "track_id")
+    by_search = lookup_join(songs, resolved, CREDITED_SONG).select("song_id", "track_id")
     followers = group_by_shared_values(by_audio.unionByName(by_search), "song_id", "track_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = song_ids.join(followers, "song_id", "left").withColumn("group_id", F.coalesce("group_id", "song_id"))
-    return grouped.join(sizes, "group_id", "left").select("song_id", "group_id", "group_size").fillna({"group_size": 1})
+    sized = lookup_join(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    return sized.select("song_id", "group_id", "group_size")
 
 
 def _chart_spelled_forms(wanted: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG, POST_SHARES, SENTIMENT_BUCKETS
@@ -33,7 +33,7 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, column: str = "text")
     return scored.withColumn("bucket", sentiment_bucket(F.col("compound"))).drop("_tokens", "_entries")
 
 
-def count_buckets(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_buckets(scored: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The number of positive, neutral and negative texts of each key."""
     counts = (F.expr(f"count_if(bucket = '{bucket}') AS n_{bucket}") for bucket in SENTIMENT_BUCKETS)
     return scored.groupBy(*keys).agg(*counts)
@@ -66,11 +66,17 @@ def post_sentiment(songs: DataFrame, opinions: DataFrame, lexicon: DataFrame) ->
 
 
 def score_song_posts(songs: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The bucket of every English opinion about one of the distinct ``songs``. Redelivered posts are still there."""
+    """The bucket of every English opinion about one of the distinct ``songs``, once per post."""
     opinions = post_opinions(all_song_posts(songs, filter_language(posts)))
     return score_sentiment(opinions, lexicon, "opinion").select(*CREDITED_SONG, "post_id", "ts", "bucket")
 
 
 def count_buckets_by_week(scored_posts: DataFrame) -> DataFrame:
-    """Count each song's distinct scored posts over the 14 days before every Saturday."""
+    """Count each song's scored posts over the 14 days before every Saturday."""
     return count_buckets(scored_posts.withColumn("week", F.explode(weeks_looking_back_on(utc_day("ts")))), SONG_WEEK)
+
+
+def weekly_post_sentiment(songs: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The number and shares of all opinions about each of the distinct ``songs`` in the 14 days before every Saturday."""
+    counts = count_buckets_by_week(score_song_posts(songs, posts, lexicon))
+    return bucket_shares(counts, "post", "n_posts").drop(*BUCKET_COUNTS)

@@ -105,8 +105,8 @@ def prune_vocabulary(
 
 
 def bag_of_words(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``count_terms`` for the vocabulary's terms only, with their ``term_id`` and ``df``."""
-    return count_terms(docs).join(vocabulary, "term")
+    """``count_terms`` for the terms of a pruned, and so bounded, vocabulary, with their ``term_id`` and ``df``."""
+    return count_terms(docs).join(F.broadcast(vocabulary), "term")
 
 
 def tfidf(bag: DataFrame, n_docs: int, key: str) -> DataFrame:

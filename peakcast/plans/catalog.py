@@ -25,6 +25,12 @@ def audio_features(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_audio_payloads(TableStore.create(spark, "audio_features"), payloads)
 
 
+def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The audio responses that cannot be read, and whether another response made up for each."""
+    payloads = spread(Inputs(spark, folder).table("audio_payloads"))
+    return catalog.mark_recovered(catalog.unreadable_payloads(payloads), catalog.audio_features(payloads))
+
+
 def approx_feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated cut points of 32 equally filled bins of each continuous audio feature."""
     return sketches.feature_bins(Inputs(spark, folder).audio_features, CONTINUOUS_AUDIO_FEATURES)
@@ -35,6 +41,11 @@ def normalize_titles(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.title_forms(Inputs(spark, folder).track_metadata)
 
 
+def playlist_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracks of the current snapshot of every playlist, in list order."""
+    return catalog.playlist_tracks(Inputs(spark, folder).table("playlists"))
+
+
 def union_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's playlists as one ordered list of distinct tracks."""
     return catalog.union_playlists(Inputs(spark, folder).table("playlists"))
@@ -64,6 +75,14 @@ def resolve_tracks_symmetric(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.compare_resolutions(symmetric, resolution.resolve_tracks(songs, hits))
 
 
+def distinct_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved tracks of every chart edition, once each and in chart order: the list to fetch records for."""
+    inputs = Inputs(spark, folder)
+    history = materialize(inputs.history)
+    resolved = resolution.resolve_tracks(charted_songs(history), inputs.search_candidates)
+    return resolution.distinct_tracks(history, resolved)
+
+
 def song_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of chart songs that are one recording under several titles or credits."""
     inputs = Inputs(spark, folder)

@@ -75,6 +75,12 @@ SELECT track_id, payload_id, {", ".join(_feature(name, kind) for name, kind in A
 FROM readable
 """
 
+UNREADABLE_PAYLOADS = f"""
+SELECT *, track_id IN (SELECT track_id FROM ({AUDIO_FEATURES})) AS is_recovered
+FROM audio_payloads
+WHERE CASE WHEN json_valid(payload) THEN json_type(payload) <> 'ARRAY' ELSE true END
+"""
+
 TITLE_FORMS = f"""
 SELECT track_id, {without_guests("name")} AS short_title, {without_guests("name", "feat")} AS feat_title,
     {normalized("name")} AS norm_title, {folded("name")} AS ascii_title
@@ -158,7 +164,7 @@ held AS (
 SELECT song_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY song_id
 """
 
-_CHART_TRACKS = f"""
+CHART_TRACKS = f"""
 SELECT chart_id, week, track_id, (row_number() OVER (PARTITION BY chart_id, week ORDER BY min(place)) - 1)::INT AS list_rank
 FROM (
     SELECT *, row_number() OVER (PARTITION BY chart_id, week ORDER BY position, song_id) AS place FROM ({CHART_HISTORY})
@@ -167,7 +173,7 @@ WHERE track_id IS NOT NULL
 GROUP BY chart_id, week, track_id
 """
 
-CONTAINED_TITLE_MATCHES = _matched_to_chart(_CHART_TRACKS, "feat|with", "contains(t.norm_title, h.song)")
+CONTAINED_TITLE_MATCHES = _matched_to_chart(CHART_TRACKS, "feat|with", "contains(t.norm_title, h.song)")
 EXACT_TITLE_MATCHES = _matched_to_chart(PLAYLIST_UNION, "feat", "t.song = h.song")
 CHART_CANDIDATES = _candidates(CONTAINED_TITLE_MATCHES)
 PLAYLIST_CANDIDATES = _candidates(EXACT_TITLE_MATCHES)

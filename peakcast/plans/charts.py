@@ -32,8 +32,8 @@ def chart_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def chart_snapshot(spark: SparkSession, folder: str, week: date | None = None) -> DataFrame:
     """The latest edition of every chart, or the editions of ``week``."""
-    snapshot = charts.chart_snapshot(Inputs(spark, folder).history, week)
-    return snapshot.select(*CHART_ROW, *CREDITED_SONG, *charts.STANDING)
+    valid = charts.valid_entries(Inputs(spark, folder).table("chart_entries"))
+    return charts.current_entries(charts.chart_snapshot(valid, week)).select(*CHART_ROW, *CREDITED_SONG, *charts.STANDING)
 
 
 def chart_audio_period(spark: SparkSession, folder: str, period: Period = TRAINING_PERIOD) -> DataFrame:
@@ -49,6 +49,11 @@ def rising_at_peak(spark: SparkSession, folder: str) -> DataFrame:
     return rising.select(*CHART_ROW, *CREDITED_SONG, "peak_position", "debut_position", "weeks_on_chart")
 
 
+def song_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest stay, peak and debut of every song ever charted, with or without audio."""
+    return charts.song_careers(Inputs(spark, folder).history)
+
+
 def song_summary(spark: SparkSession, folder: str, period: Period = TRAINING_PERIOD) -> DataFrame:
     """Store one row per song that debuted in the period, with its peak, weeks on chart, debut and audio features."""
     return save_table(Inputs(spark, folder).training_songs(period), "song_summary")

@@ -57,6 +57,14 @@ FROM ({CHART_HISTORY}) h JOIN ({CURRENT_AUDIO}) a USING (song_id, song, performe
 WHERE week BETWEEN DATE '2015-01-01' AND DATE '2019-12-28'
 """
 
+SONG_CAREERS = f"""
+SELECT song_id, song, performer, chart_id, weeks_on_chart, week, peak_position,
+    arg_min(position, week) FILTER (weeks_on_chart = 1) OVER (PARTITION BY song_id, song, performer, chart_id)
+        AS debut_position
+FROM ({CHART_HISTORY})
+QUALIFY row_number() OVER (PARTITION BY song_id, song, performer ORDER BY weeks_on_chart DESC, week DESC, chart_id) = 1
+"""
+
 SONG_SUMMARY = f"""
 WITH taken AS ({CHART_AUDIO_PERIOD}),
 latest AS (

@@ -20,7 +20,7 @@ def clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 def newest_song_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each training song's 100 newest posts from the two weeks before its chart week."""
     inputs = Inputs(spark, folder)
-    songs = stored_song_weeks(inputs)
+    songs = materialize(inputs.training_song_weeks())
     found = posts.lookback_bounds(songs).join(posts.newest_posts(songs, inputs.posts_before()), list(posts.SONG_WEEK))
     return found.select("song_id", "post_id", "post_rank", "ts", "since_date", "until_date")
 
@@ -28,14 +28,14 @@ def newest_song_posts(spark: SparkSession, folder: str) -> DataFrame:
 def match_posts_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """All posts that name a training song and its performer in the two weeks before its chart week."""
     inputs = Inputs(spark, folder)
-    index = materialize(keywords.keyword_index(stored_song_weeks(inputs)))
+    index = materialize(keywords.keyword_index(materialize(inputs.training_song_weeks())))
     return keywords.mentions_before_week(index, spread(inputs.posts_before()))
 
 
 def collect_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Store each training song's cleaned English posts, without the song's own name, as a list."""
     inputs = Inputs(spark, folder)
-    songs = stored_song_weeks(inputs)
+    songs = materialize(inputs.training_song_weeks())
     lists = posts.collect_posts(songs, english_opinions(songs, inputs.posts_before()))
     return save_table(lists.select("song_id", "n_posts", "texts"), "song_posts")
 
@@ -43,15 +43,10 @@ def collect_posts(spark: SparkSession, folder: str) -> DataFrame:
 def count_unscored(spark: SparkSession, folder: str) -> DataFrame:
     """How many training songs get no post sentiment, and why."""
     inputs = Inputs(spark, folder)
-    songs = stored_song_weeks(inputs)
+    songs = materialize(inputs.training_song_weeks())
     return posts.count_unscored(songs, posts.newest_posts(songs, inputs.posts_before()))
 
 
 def approx_song_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of people who posted about each song, in the 14 days before every Saturday."""
     return sketches.song_reach(spread(Inputs(spark, folder).table("posts")))
-
-
-def stored_song_weeks(inputs: Inputs) -> DataFrame:
-    """The id, title, credit and week of the training songs, computed once for the several joins that use them."""
-    return materialize(inputs.training_songs().select("song_id", *posts.SONG_WEEK))

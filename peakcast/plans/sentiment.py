@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peakcast.columns import CHART_AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, LYRIC_SHARES, POST_SHARES
 from peakcast.inputs import Inputs
-from peakcast.jobs import candidates, scoring
+from peakcast.jobs.scoring import enrich_both_sources
 from peakcast.jobs.training import Training
 from peakcast.operators import charts, enrichment, reports, sentiment
 from peakcast.operators.lyrics import curate_songs, lyric_lines
-from peakcast.periods import ALL_WEEKS, Period, filter_period
-from peakcast.plans.posts import stored_song_weeks
+from peakcast.periods import ALL_WEEKS
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore, save_table
 
@@ -39,17 +37,24 @@ def lyric_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Store each training song's percentages of positive, neutral and negative posts."""
     inputs = Inputs(spark, folder)
-    songs = stored_song_weeks(inputs)
+    songs = materialize(inputs.training_song_weeks())
     opinions = enrichment.english_opinions(songs, inputs.posts_before())
     return save_table(sentiment.post_sentiment(songs, opinions, inputs.table("lexicon")), "post_sentiment")
 
 
+def weekly_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every charted song's post sentiment over the 14 days before each Saturday, from the whole archive at once."""
+    inputs = Inputs(spark, folder)
+    songs = materialize(charts.charted_songs(inputs.history))
+    return sentiment.weekly_post_sentiment(songs, inputs.table("posts"), inputs.table("lexicon"))
+
+
 def sentiment_by_chart_move(spark: SparkSession, folder: str) -> DataFrame:
     """The recent post sentiment of songs that then climb, hold, fall or leave the chart."""
     inputs = Inputs(spark, folder)
     history = materialize(inputs.history.select(*CHART_ROW, *CREDITED_SONG, "position"))
-    scored = sentiment.score_song_posts(charts.charted_songs(history), inputs.table("posts"), inputs.table("lexicon"))
-    shares = sentiment.bucket_shares(sentiment.count_buckets_by_week(scored.distinct()), "post", "n_posts")
+    songs = charts.charted_songs(history)
+    shares = sentiment.weekly_post_sentiment(songs, inputs.table("posts"), inputs.table("lexicon"))
     return reports.sentiment_by_move(charts.chart_moves(history), shares)
 
 
@@ -73,13 +78,3 @@ def enrich_candidates(spark: SparkSession, folder: str) -> DataFrame:
     columns = ("source", *CHART_ROW, "ordinal", *CREDITED_SONG, "popularity", "n_posts", *LYRIC_SHARES, *POST_SHARES)
     enriched = enrich_both_sources(Inputs(spark, folder), ALL_WEEKS)
     return save_table(enriched.select(*columns), "enriched_candidates", by="week")
-
-
-def enrich_both_sources(inputs: Inputs, weeks: Period) -> DataFrame:
-    """The enriched chart and playlist candidates of ``weeks``. What the two have in common is scored once."""
-    history, playlists = materialize(filter_period(inputs.history, weeks)), filter_period(inputs.table("playlists"), weeks)
-    catalog = inputs.track_metadata, inputs.audio_features
-    charted = candidates.chart_candidates(history, candidates.resolve_chart(history, inputs.search_candidates), *catalog)
-    listed = candidates.playlist_candidates(history, playlists, *catalog)
-    rows = charted.withColumn("source", F.lit("chart")).unionByName(listed.withColumn("source", F.lit("playlist")))
-    return scoring.enrich(rows, inputs, weeks)

@@ -7,23 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from peakcast.columns import CHART_ROW
 from peakcast.inputs import Inputs
 from peakcast.jobs import scoring
-from peakcast.jobs.training import train_and_evaluate
+from peakcast.jobs.training import train_for_scoring
 from peakcast.periods import SCORING_PERIOD
-from peakcast.plans.sentiment import enrich_both_sources
 from peakcast.sources.scratch import materialize, new_folder
 from peakcast.sources.store import save_table
 
 
-def train_for_scoring(spark: SparkSession, folder: str) -> str:
-    """Train on all songs, holding none out, and return the folder of the saved models."""
-    return train_and_evaluate(spark, folder, new_folder(spark, "training"), holdout=False).root
-
-
 def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the predicted peak tier of every chart and playlist candidate."""
     inputs = Inputs(spark, folder)
     models = scoring.Models.load(spark, train_for_scoring(spark, folder))
-    scored = scoring.predict_tiers(materialize(enrich_both_sources(inputs, SCORING_PERIOD)), inputs, models)
+    scored = scoring.predict_tiers(materialize(scoring.enrich_both_sources(inputs, SCORING_PERIOD)), inputs, models)
     return save_table(scored.select("source", *CHART_ROW, "label", "prediction", "hit_score"), "predictions")
 
 

@@ -42,6 +42,11 @@ def preprocess_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return terms.remove_stop_words(docs, "terms", stop_words).withColumn("n_terms", F.size("terms"))
 
 
+def build_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every term that is not a corpus stop word, with the number of lyrics that hold it and its occurrences."""
+    return terms.build_dictionary(terms.term_statistics(Inputs(spark, folder).stemmed_pages))
+
+
 def prune_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the topic vocabulary, along with the stop stems and the number of lyrics."""
     with TableStore.create(spark, "vocabulary").update() as store:

@@ -9,6 +9,7 @@ from peakcast.models import topics
 from peakcast.models.convergence import fit_until_converged
 from peakcast.models.topics import TopicModel, Weighting
 from peakcast.operators import reports
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import attach_lyrics, filter_language
 from peakcast.operators.terms import stem_corpus
 from peakcast.sources.scratch import materialize
@@ -43,7 +44,7 @@ def topics_by_tier_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics go with high chart peaks, year by year."""
     inputs = Inputs(spark, folder)
     songs = attach_lyrics(inputs.training_songs(), inputs.pages)
-    return reports.topics_by_tier_and_year(songs.join(topic_columns(spark, folder), "lyric_id"))
+    return reports.topics_by_tier_and_year(lookup_join(songs, topic_columns(spark, folder), ["lyric_id"]))
 
 
 def topic_fit_convergence(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A training run or a micro-batch compiles more than the 100 classes that Spark would otherwise keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -24,12 +26,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("peakcast").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, with as many shuffle partitions as cores."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.ui.showConsoleProgress": "false",

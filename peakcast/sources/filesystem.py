@@ -11,8 +11,7 @@ class SharedPath:
     """A file or folder, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,11 +44,17 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"{self._location} was published by another writer")
+            raise FileExistsError(f"{self.location} was published by another writer")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application exits."""
-        if self.exists():
-            raise FileExistsError(self._location)
+
+class TemporaryFolder(SharedPath):
+    """A new folder under ``parent``, which is removed by ``remove`` or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakcast.sources.filesystem import SharedPath
+from peakcast.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can read and write.
@@ -33,19 +38,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts until the application exits.
+    """Compute ``rows`` once, into a Parquet table that lasts as long as its ``scratch_scope`` or the application.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage, and tells the optimizer the
     true size of the rows, so that later joins broadcast them only if they are small.
     """
     spark = rows.sparkSession
-    path = f"{_temporary_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
+    path = f"{folder.location}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the block as soon as the block ends, so that a long-running job leaves no pile."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 @cache
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

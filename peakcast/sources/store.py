@@ -131,6 +131,16 @@ class TableStore:
         """The folder in which the model ``name`` was last saved."""
         return f"{self.root}/{self._models[name]}"
 
+    def current_folders(self) -> list[str]:
+        """The folders of the latest version. Every other folder under a table or model is left to retention."""
+        tables = (
+            f"{name}/{folder}"
+            for name, table in self._tables.items()
+            for folders in table["parts"].values()
+            for folder in folders
+        )
+        return sorted(f"{self.root}/{folder}" for folder in (*tables, *self._models.values()))
+
     def _write_files(self, name: str, rows: DataFrame, by: str | None) -> dict[str, str]:
         """Write ``rows`` to a new sub-folder of the table and return the folder of each part."""
         folder = f"write={uuid4().hex}"
