@@ -116,7 +116,7 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         digests = scoring.shortlist_from_playlists(*common, args.tiers or scoring.PLAYLIST_HIT_TIERS, args.as_of)
     latest = digests.orderBy(digests.week.desc(), "chart_id").first()
-    print(f"Chart {latest.chart_id}, {latest.week}\n{latest.message}" if latest else "There are no runs in these weeks.")
+    print(f"Chart {latest.chart_id}, {latest.week}\n{latest.message}" if latest else "No runs in these weeks.")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

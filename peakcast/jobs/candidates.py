@@ -24,7 +24,9 @@ def chart_candidates(history: DataFrame, resolved: DataFrame, metadata: DataFram
     return candidates.candidate_records(candidates.match_chart_contains(listed, metadata, history), features)
 
 
-def playlist_candidates(history: DataFrame, playlists: DataFrame, metadata: DataFrame, features: DataFrame) -> DataFrame:
+def playlist_candidates(
+    history: DataFrame, playlists: DataFrame, metadata: DataFrame, features: DataFrame
+) -> DataFrame:
     """The scoring rows of each week's playlists: their tracks that are uncharted or rising."""
     listed = catalog.union_playlists(playlists)
     return candidates.candidate_records(candidates.match_chart_exact(listed, metadata, history), features)

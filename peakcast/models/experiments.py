@@ -31,7 +31,8 @@ def family_ablation(songs: DataFrame) -> DataFrame:
     train, test = songs.where("split = 'train'"), songs.where("split = 'test'")
     everything = FeatureSet.fit(train, MODEL_FEATURES)
     variants = {"none": everything} | {family: everything.without(names) for family, names in FEATURE_FAMILIES.items()}
-    correct = run_together(songs.sparkSession, [partial(_count_correct, train, test, kept) for kept in variants.values()])
+    fits = [partial(_count_correct, train, test, kept) for kept in variants.values()]
+    correct = run_together(songs.sparkSession, fits)
 
     n_songs, n_test = songs.count(), test.count()
     rows = [
@@ -61,10 +62,10 @@ def cross_validate(
     folds = [(folded.where(f"fold != {fold}"), folded.where(f"fold = {fold}")) for fold in range(n_folds)]
     settings = sorted(product(tree_counts, depths))
     trials = list(product(settings, folds))
-    counts = run_together(songs.sparkSession, [partial(_count_correct, *fold, features, *size) for size, fold in trials])
+    fits = [partial(_count_correct, *fold, features, *setting) for setting, fold in trials]
 
     correct = dict.fromkeys(settings, 0)
-    for (setting, _), n_correct in zip(trials, counts):
+    for (setting, _), n_correct in zip(trials, run_together(songs.sparkSession, fits)):
         correct[setting] += n_correct
     best = max(settings, key=correct.__getitem__)
     n_songs = songs.count()

@@ -26,7 +26,9 @@ def accuracy() -> Column:
 
 def tier_accuracy(scored: DataFrame) -> DataFrame:
     """The accuracy for each true tier, and under the scope ``all`` for all rows together."""
-    tiers = scored.groupBy("label").agg(F.expr("count(*) AS n_rows"), F.expr("count_if(prediction = label) AS n_correct"))
+    tiers = scored.groupBy("label").agg(
+        F.expr("count(*) AS n_rows"), F.expr("count_if(prediction = label) AS n_correct")
+    )
     overall = tiers.selectExpr("'all' AS scope", "sum(n_rows) AS n_rows", "sum(n_correct) AS n_correct").fillna(0)
     named = tiers.select(tier_name(F.col("label")).alias("scope"), "n_rows", "n_correct")
     return overall.unionByName(named).withColumn("accuracy", F.try_divide("n_correct", "n_rows"))

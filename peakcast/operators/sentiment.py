@@ -77,6 +77,6 @@ def count_buckets_by_week(scored_posts: DataFrame) -> DataFrame:
 
 
 def weekly_post_sentiment(songs: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The number and shares of all opinions about each of the distinct ``songs`` in the 14 days before every Saturday."""
+    """The shares of all opinions about each of the distinct ``songs`` in the 14 days before every Saturday."""
     counts = count_buckets_by_week(score_song_posts(songs, posts, lexicon))
     return bucket_shares(counts, "post", "n_posts").drop(*BUCKET_COUNTS)

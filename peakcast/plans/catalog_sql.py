@@ -8,7 +8,7 @@ from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, wit
 def _feature(name: str, kind: str) -> str:
     accepted = "'BIGINT', 'UBIGINT'" if kind == "int" else "'BIGINT', 'UBIGINT', 'DOUBLE'"
     path = f"'$[0].{name}'"
-    return f"CASE WHEN json_type(payload, {path}) IN ({accepted}) THEN try_cast(payload ->> {path} AS {kind}) END AS {name}"
+    return f"IF(json_type(payload, {path}) IN ({accepted}), try_cast(payload ->> {path} AS {kind}), NULL) AS {name}"
 
 
 def _reduced(text: str) -> str:
@@ -52,7 +52,8 @@ def _candidates(matched: str) -> str:
         WHERE m.chart_song_id IS NULL OR r.song_id IS NOT NULL
         QUALIFY list_rank = min(list_rank) OVER (PARTITION BY m.chart_id, m.week, m.song || m.performer)
     )
-    SELECT chart_id, week, song_id, (row_number() OVER (PARTITION BY chart_id, week ORDER BY list_rank) - 1)::INT AS ordinal,
+    SELECT chart_id, week, song_id,
+        (row_number() OVER (PARTITION BY chart_id, week ORDER BY list_rank) - 1)::INT AS ordinal,
         track_id, chart_song_id, song, staying.performer, peak_position, weeks_on_chart, {AUDIO}, debut_position
     FROM staying JOIN ({TRACK_METADATA}) USING (track_id) LEFT JOIN ({AUDIO_FEATURES}) USING (track_id)
     """
@@ -165,7 +166,8 @@ SELECT song_id, min(other) AS group_id, count(*) AS group_size FROM reached GROU
 """
 
 CHART_TRACKS = f"""
-SELECT chart_id, week, track_id, (row_number() OVER (PARTITION BY chart_id, week ORDER BY min(place)) - 1)::INT AS list_rank
+SELECT chart_id, week, track_id,
+    (row_number() OVER (PARTITION BY chart_id, week ORDER BY min(place)) - 1)::INT AS list_rank
 FROM (
     SELECT *, row_number() OVER (PARTITION BY chart_id, week ORDER BY position, song_id) AS place FROM ({CHART_HISTORY})
 ) JOIN ({RESOLVED_TRACKS}) USING (song, performer)

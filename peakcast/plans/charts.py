@@ -33,7 +33,8 @@ def chart_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def chart_snapshot(spark: SparkSession, folder: str, week: date | None = None) -> DataFrame:
     """The latest edition of every chart, or the editions of ``week``."""
     valid = charts.valid_entries(Inputs(spark, folder).table("chart_entries"))
-    return charts.current_entries(charts.chart_snapshot(valid, week)).select(*CHART_ROW, *CREDITED_SONG, *charts.STANDING)
+    snapshot = charts.current_entries(charts.chart_snapshot(valid, week))
+    return snapshot.select(*CHART_ROW, *CREDITED_SONG, *charts.STANDING)
 
 
 def chart_audio_period(spark: SparkSession, folder: str, period: Period = TRAINING_PERIOD) -> DataFrame:

@@ -37,7 +37,8 @@ CHART_QUARANTINE = f"""
 SELECT e.entry_id, e.chart_id, e.week_text, e.song_id, coalesce(e.reason, 'superseded') AS reason,
     h.entry_id AS replaced_by
 FROM ({CHECKED_ENTRIES}) e
-LEFT JOIN ({CHART_HISTORY}) h ON e.reason IS NULL AND e.chart_id = h.chart_id AND e.week = h.week AND e.song_id = h.song_id
+LEFT JOIN ({CHART_HISTORY}) h
+    ON e.reason IS NULL AND e.chart_id = h.chart_id AND e.week = h.week AND e.song_id = h.song_id
 WHERE e.entry_id IS DISTINCT FROM h.entry_id
 """
 
@@ -86,7 +87,8 @@ WHERE (h.peak_position IS NULL OR h.peak_position = 0 OR h.peak_position = posit
 """
 
 TIER_DISTRIBUTION = f"""
-SELECT tier, {tier_name("tier")} AS tier_name, n_songs, row_number() OVER (ORDER BY n_songs DESC, tier)::INT AS size_rank
+SELECT tier, {tier_name("tier")} AS tier_name, n_songs,
+    row_number() OVER (ORDER BY n_songs DESC, tier)::INT AS size_rank
 FROM (SELECT {tier("peak_position")} AS tier, count(*) AS n_songs FROM ({SONG_SUMMARY}) GROUP BY ALL)
 """
 

@@ -69,7 +69,8 @@ LOOKUP_COVERAGE = f"""
 WITH flags AS (
     SELECT chart_id, year,
         EXISTS (
-            SELECT * FROM ({CURRENT_AUDIO}) a WHERE a.song = s.song AND a.performer = s.performer AND duration_ms IS NOT NULL
+            SELECT * FROM ({CURRENT_AUDIO}) a
+            WHERE a.song = s.song AND a.performer = s.performer AND duration_ms IS NOT NULL
         ) AS audio,
         track_id IS NOT NULL AS resolved,
         lyric_id IS NOT NULL AS worded,
@@ -78,7 +79,8 @@ WITH flags AS (
     JOIN ({RESOLVED_TRACKS}) USING (song, performer)
     JOIN ({ATTACHED_LYRICS}) USING (song, performer)
 )
-SELECT chart_id, year, count(*) AS n_songs, count(*) FILTER (audio) AS n_audio, count(*) FILTER (resolved) AS n_resolved,
+SELECT chart_id, year, count(*) AS n_songs, count(*) FILTER (audio) AS n_audio,
+    count(*) FILTER (resolved) AS n_resolved,
     count(*) FILTER (worded) AS n_lyrics, count(*) FILTER (posted) AS n_posted,
     count(*) FILTER (audio AND resolved AND worded AND posted) AS n_complete
 FROM flags

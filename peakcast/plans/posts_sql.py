@@ -35,7 +35,9 @@ def newest_posts(songs: str, keys: str) -> str:
 
 def english_opinions(song_posts: str) -> str:
     """The English rows of the statement ``song_posts`` that have an opinion, as their ``text``."""
-    return f"SELECT * FROM (SELECT * REPLACE ({OPINION} AS text) FROM ({song_posts}) WHERE lang = 'en') WHERE text <> ''"
+    return f"""
+    SELECT * FROM (SELECT * REPLACE ({OPINION} AS text) FROM ({song_posts}) WHERE lang = 'en') WHERE text <> ''
+    """
 
 
 TRAINING_POSTS = newest_posts(f"SELECT song_id, song, performer, week FROM ({SONG_SUMMARY})", "song_id")

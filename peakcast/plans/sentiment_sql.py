@@ -17,7 +17,8 @@ def _scored(texts: str) -> str:
         SELECT text_no, mixed_case, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
         FROM (
             SELECT text_no, regexp_matches(text, '\p{{Ll}}') AS mixed_case, list_filter(list_transform(
-                regexp_extract_all(text, '{NOT_SPACE}+'), lambda p: regexp_replace(p, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')
+                regexp_extract_all(text, '{NOT_SPACE}+'),
+                lambda p: regexp_replace(p, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')
             ), lambda p: p <> '') AS pieces
             FROM texts
         )
@@ -34,7 +35,8 @@ def _scored(texts: str) -> str:
         FROM known
         WINDOW w AS (PARTITION BY text_no ORDER BY place)
     ), sums AS (
-        SELECT texts.*, coalesce(total + sign(total) * 0.292::DOUBLE * least(len(string_split(text, '!')) - 1, 4), 0) AS s
+        SELECT texts.*,
+            coalesce(total + sign(total) * 0.292::DOUBLE * least(len(string_split(text, '!')) - 1, 4), 0) AS s
         FROM texts LEFT JOIN (
             SELECT text_no, round(sum(valence), 9) AS total FROM valences WHERE kind = 'valence' GROUP BY text_no
         ) USING (text_no)
@@ -86,7 +88,8 @@ WHERE lang = 'en'
 _SONG_POST_SHARES = _shares(english_opinions(TRAINING_POSTS), "song_id", "post", "n_posts")
 
 POST_SENTIMENT = f"""
-SELECT song_id, coalesce(COLUMNS('^n_posts|^post_'), 0) FROM ({SONG_SUMMARY}) LEFT JOIN ({_SONG_POST_SHARES}) USING (song_id)
+SELECT song_id, coalesce(COLUMNS('^n_posts|^post_'), 0)
+FROM ({SONG_SUMMARY}) LEFT JOIN ({_SONG_POST_SHARES}) USING (song_id)
 """
 
 WEEKLY_POST_SENTIMENT = _shares(
@@ -123,7 +126,8 @@ WITH numbers AS (
     SELECT tier, feature, CASE WHEN isfinite(cell) THEN cell END AS value
     FROM numbers UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (tier))))
 )
-SELECT tier, feature, count(value) AS n_values, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+SELECT tier, feature, count(value) AS n_values, avg(value) AS mean_value, min(value) AS min_value,
+    max(value) AS max_value
 FROM cells
 GROUP BY ALL
 """

@@ -23,9 +23,11 @@ def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortlist_from_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Top 15 digest for every chart edition."""
-    return scoring.shortlist_from_chart(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "outbox"))
+    models = train_for_scoring(spark, folder)
+    return scoring.shortlist_from_chart(spark, folder, models, new_folder(spark, "outbox"))
 
 
 def shortlist_from_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Top 5 digest for every week's playlists."""
-    return scoring.shortlist_from_playlists(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "outbox"))
+    models = train_for_scoring(spark, folder)
+    return scoring.shortlist_from_playlists(spark, folder, models, new_folder(spark, "outbox"))

@@ -32,7 +32,8 @@ stemming AS (
     UNION ALL
     SELECT token, lemma, coalesce(arg_min(left(stem, len(stem) - len(suffix)) || replacement, rule_id), stem),
         n_occurrences, done + 1
-    FROM stemming LEFT JOIN rules ON step_no = done + 1 AND ends_with(stem, suffix) AND len(stem) - len(suffix) >= min_stem
+    FROM stemming
+    LEFT JOIN rules ON step_no = done + 1 AND ends_with(stem, suffix) AND len(stem) - len(suffix) >= min_stem
     WHERE done < (SELECT max(step_no) FROM rules)
     GROUP BY token, lemma, stem, n_occurrences, done
 )
@@ -42,7 +43,9 @@ SELECT token, lemma, arg_max(stem, done) AS stem, n_occurrences FROM stemming GR
 _STEMS = f"SELECT lyric_id, place, stem AS term FROM ({_TOKENS}) JOIN ({NORMALIZED_TERMS}) USING (token)"
 _TERMS = f"SELECT * FROM ({_STEMS}) QUALIFY count(*) OVER (PARTITION BY term) <= 750"
 
-STEM_COUNTS = f"SELECT stem AS term, sum(n_occurrences)::BIGINT AS n_occurrences FROM ({NORMALIZED_TERMS}) GROUP BY stem"
+STEM_COUNTS = f"""
+SELECT stem AS term, sum(n_occurrences)::BIGINT AS n_occurrences FROM ({NORMALIZED_TERMS}) GROUP BY stem
+"""
 
 CORPUS_STOP_WORDS = f"""
 SELECT *, row_number() OVER (ORDER BY n_occurrences DESC, term)::INT AS term_rank
@@ -61,7 +64,9 @@ WHERE df >= 15 AND 2 * df <= {_N_PAGES}
 QUALIFY term_id < 100000
 """
 
-_BAGS = f"SELECT lyric_id, term_id, term, df, count(*) AS tf FROM ({_TERMS}) JOIN ({VOCABULARY}) USING (term) GROUP BY ALL"
+_BAGS = f"""
+SELECT lyric_id, term_id, term, df, count(*) AS tf FROM ({_TERMS}) JOIN ({VOCABULARY}) USING (term) GROUP BY ALL
+"""
 
 BAG_OF_WORDS = f"SELECT lyric_id, term_id, term, tf FROM ({_BAGS})"
 

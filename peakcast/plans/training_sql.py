@@ -19,9 +19,11 @@ WITH cells AS (
 ), present AS (
     SELECT *, CASE WHEN isfinite(cell) THEN cell END AS value FROM cells
 ), fills AS (
-    SELECT feature, IF(feature = 'key', -1, coalesce(quantile_disc(value, 0.5), 0)) AS fill FROM present GROUP BY feature
+    SELECT feature, IF(feature = 'key', -1, coalesce(quantile_disc(value, 0.5), 0)) AS fill
+    FROM present GROUP BY feature
 )
-SELECT song_id, label, list(coalesce(value, fill) ORDER BY place) AS features, (count(*) - count(value))::INT AS n_filled
+SELECT song_id, label, list(coalesce(value, fill) ORDER BY place) AS features,
+    (count(*) - count(value))::INT AS n_filled
 FROM present JOIN fills USING (feature)
 GROUP BY song_id, label
 """

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+import random
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from peakcast.sources.schemas import TABLES
+from peakcast.operators.charts import chart_history
+from peakcast.sources.schemas import CHART_ENTRIES, TABLES
+from peakcast.sources.store import TableStore
+
+WORDS_PER_THEME = 12
 
 
 def data_folder(name: str) -> str:
@@ -34,6 +44,80 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any] | t
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def chart_entry(entry_id: int, week_text: str | None, song: str, performer: str = "Ana", **changes: Any) -> dict:
+    """A raw chart row: by default, a song's first week on chart 1."""
+    named = {"song_id": song + performer, "song": song, "performer": performer}
+    standing = {"chart_id": 1, "week_text": week_text, "position": 50, "weeks_on_chart": 1}
+    return {"entry_id": entry_id, **named, **standing, **changes}
+
+
+def history_of(spark: SparkSession, *entries: dict) -> DataFrame:
+    """The history of some raw chart rows."""
+    return chart_history(table(spark, CHART_ENTRIES, entries))
+
+
+def playlist(snapshot_id: int, week: date, list_no: int, track_ids: list[str | None]) -> dict:
+    """A snapshot of a playlist of chart 1."""
+    items = [{"track": {"id": track_id}} for track_id in track_ids]
+    return {"snapshot_id": snapshot_id, "chart_id": 1, "week": week, "list_no": list_no, "items": items}
+
+
+def post(post_id: int, ts: datetime, text: str | None = "fine", **changes: Any) -> dict:
+    """A post: by default, an English one that the search for Glow by Ana found at once."""
+    return {"post_id": post_id, "ts": ts, "fetched_at": ts, "query": "Glow Ana", "lang": "en", "text": text, **changes}
+
+
+def planted_corpus(spark: SparkSession) -> DataFrame:
+    """Documents that each draw on one of ten themes, the last digit of ``doc``. No two themes share a word."""
+    chance = random.Random(0)
+    docs = [(n, [f"theme{n % 10}word{chance.randrange(WORDS_PER_THEME)}" for _ in range(40)]) for n in range(400)]
+    return table(spark, "doc int, terms array<string>", docs)
+
+
+def deliveries(rows: DataFrame, landing_id: str) -> list[DataFrame]:
+    """The rows dealt into three deliveries without regard to time, and then the first delivery again."""
+    return [rows.where(F.pmod(F.hash(landing_id), F.lit(3)) == number) for number in (0, 1, 2, 0)]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_write(table_name: str) -> Iterator[None]:
+    """Stop the job in the block right after it has written the files of a table."""
+    write_files = TableStore._write_files
+
+    def write_and_stop(store: TableStore, name: str, *arguments: Any) -> dict[str, str]:
+        written = write_files(store, name, *arguments)
+        if name == table_name:
+            raise InterruptedError("stopped for the test")
+        return written
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(TableStore, "_write_files", write_and_stop)
+        yield
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
     """The value of an expression on the column ``text`` for each of ``texts``."""
     rows = table(spark, "n int, text string", enumerate(texts)).select("n", expression).collect()
