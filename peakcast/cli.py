@@ -18,6 +18,7 @@ from peakcast.functions.tiers import HIT_TIERS
 from peakcast.inputs import Inputs
 from peakcast.jobs import ingest, scoring, upserts
 from peakcast.jobs.training import train_and_evaluate
+from peakcast.models.topics import PASSES
 from peakcast.operators.charts import charted_songs
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
@@ -104,7 +105,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     period = Period(args.start, args.end)
-    store = train_and_evaluate(spark, args.inputs, args.models, period, args.holdout, args.weighting)
+    store = train_and_evaluate(spark, args.inputs, args.models, period, args.holdout, args.weighting, args.passes)
     if args.holdout:
         store.read("evaluation").show()
 
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_period_options(train, TRAINING_PERIOD)
     train.add_argument("--no-holdout", dest="holdout", action="store_false", help="learn from all songs")
     train.add_argument("--weighting", choices=["tfidf", "counts"], default="tfidf", help="what topics are fitted to")
+    train.add_argument("--passes", type=int, default=PASSES, help="passes of the topic model over the lyrics")
 
     shortlist = command("shortlist", _shortlist, "score candidates and publish weekly digests")
     shortlist.add_argument("source", choices=["chart", "playlists"])

@@ -21,6 +21,7 @@ AUDIO_FEATURE_TYPES = {
     "time_signature": "int",
 }
 AUDIO_FEATURES = tuple(AUDIO_FEATURE_TYPES)
+AUDIO_FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in AUDIO_FEATURE_TYPES.items())
 CONTINUOUS_AUDIO_FEATURES = tuple(name for name, kind in AUDIO_FEATURE_TYPES.items() if kind == "double")
 TRACK_FEATURES = (*TRACK_FACTS, *AUDIO_FEATURES)
 

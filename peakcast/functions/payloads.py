@@ -1,33 +1,30 @@
-"""Strict reading of the JSON responses of the audio-feature service."""
+"""Strict reading of the JSON responses of the audio-feature service.
+
+Spark's parser stops after the first JSON value and ignores whatever follows it. Both functions allow for that.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_payload(text: Column) -> Column:
-    """Parse a response for ``is_whole_array`` and ``first_record_number``.
-
-    Spark's parser stops after the first JSON value and ignores whatever follows it. The text is therefore parsed as
-    the first element of an array whose second element is the text's own digest: the digest is found in that place
-    only if the text is exactly one value.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
 
+def is_json_array(text: Column) -> Column:
+    """Whether the whole text is a valid JSON array. Never null.
 
-def is_whole_array(text: Column, parsed: Column) -> Column:
-    """Whether the whole of ``text`` is a valid JSON array. Never null."""
-    is_one_value = F.try_variant_get(parsed, "$[1]", "string") == F.md5(text)
-    return F.coalesce(is_one_value & text.rlike(r"\A[ \t\r\n]*\["), F.lit(False))
+    The text is parsed as the first element of an array whose second element is the text's own digest. The digest is
+    found in that place only if the text is exactly one value.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce(text.rlike(r"\A\s*\[") & (F.get(values, 1) == F.md5(text)), F.lit(False))
 
 
-def first_record_number(parsed: Column, field: str, data_type: str) -> Column:
-    """A field of the response's first record, if it is a JSON number of the kind ``int`` or ``double``.
+def first_record(json_array: Column, schema: str) -> Column:
+    """The first element of a JSON array as a record of numbers; null if it is not an object.
 
-    Text that looks like a number is null, and so is an ``int`` written with a fraction or an exponent.
+    A field of another kind is null and spoils no other. That includes text which looks like a number, and an integer
+    that is written with a fraction or an exponent.
     """
-    path = f"$[0][0].{field}"
-    written_as = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    accepted = r"\ABIGINT" if data_type == "int" else r"\A(?:BIGINT|DECIMAL|DOUBLE)"
-    return F.when(written_as.rlike(accepted), F.try_variant_get(parsed, path, data_type))
+    return F.from_json(F.regexp_extract(json_array, r"(?s)\A\s*\[\s*(\{.*)", 1), schema, _STRICT)

@@ -20,13 +20,15 @@ def count_resolved_tracks(resolved: DataFrame) -> int:
 
 def chart_candidates(history: DataFrame, resolved: DataFrame, metadata: DataFrame, features: DataFrame) -> DataFrame:
     """The scoring rows of each chart edition: its resolved tracks that are rising, or match no chart row."""
-    listed = resolution.distinct_tracks(history, resolved)
-    return candidates.candidate_records(candidates.match_chart_contains(listed, metadata, history), features)
+    size = charts.largest_edition(history)
+    listed = resolution.distinct_tracks(history, resolved, size)
+    matched = candidates.match_chart_contains(listed, metadata, history, size)
+    return candidates.candidate_records(matched, features, size)
 
 
 def playlist_candidates(
     history: DataFrame, playlists: DataFrame, metadata: DataFrame, features: DataFrame
 ) -> DataFrame:
     """The scoring rows of each week's playlists: their tracks that are uncharted or rising."""
-    listed = catalog.union_playlists(playlists)
-    return candidates.candidate_records(candidates.match_chart_exact(listed, metadata, history), features)
+    matched = candidates.match_chart_exact(catalog.union_playlists(playlists), metadata, history)
+    return candidates.candidate_records(matched, features, catalog.largest_playlist_run(playlists))

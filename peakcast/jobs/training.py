@@ -14,7 +14,7 @@ from peakcast.inputs import Inputs
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.features import FeatureSet, impute_key
 from peakcast.models.sampling import split_train_test
-from peakcast.models.topics import TopicModel, Weighting, topic_columns
+from peakcast.models.topics import PASSES, TopicModel, Weighting, topic_columns
 from peakcast.operators import charts, enrichment, lyrics, metrics, sentiment
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
@@ -32,6 +32,7 @@ class Training:
     A stage is therefore either finished or absent, and running again takes up the work where it stopped.
 
     With ``holdout``, a fifth of the songs are kept from the forest to evaluate it. Without, it learns from them all.
+    ``weighting`` and ``passes`` say what the topics are fitted to, and for how long.
     """
 
     inputs: Inputs
@@ -39,6 +40,7 @@ class Training:
     period: Period = TRAINING_PERIOD
     holdout: bool = True
     weighting: Weighting = "tfidf"
+    passes: int = PASSES
 
     def run(self, until: str | None = None) -> dict[str, bool]:
         """Finish all stages, or those up to ``until``, and say of each whether it was already there."""
@@ -50,6 +52,7 @@ class Training:
             "period": str(self.period),
             "holdout": self.holdout,
             "weighting": self.weighting,
+            "passes": self.passes,
         }
         if self.store.notes.get("training", settings) != settings:
             raise ValueError(f"{self.store.root} holds a run with other settings: {self.store.notes['training']}")
@@ -110,7 +113,7 @@ class Training:
         songs = impute_key(charts.labelled_songs(self.store.read("enrich_songs")))
         corpus = self.store.read("topic_corpus").join(songs, "song_id", "left_semi").select("song_id", "lyrics")
         docs = materialize(stem_corpus(corpus, self.inputs.word_rules))
-        model = TopicModel.fit(docs, "song_id", self.weighting)
+        model = TopicModel.fit(docs, "song_id", self.weighting, self.passes)
         model.save(self.store)
         return songs.join(topic_columns(model.infer(docs)), "song_id").select("song_id", *MODEL_FEATURES, "label")
 
@@ -133,10 +136,11 @@ def train_and_evaluate(
     period: Period = TRAINING_PERIOD,
     holdout: bool = True,
     weighting: Weighting = "tfidf",
+    passes: int = PASSES,
 ) -> TableStore:
     """Run or resume the whole training job, and return its output folder, which the scoring jobs take as models."""
     store = TableStore(spark, output_folder)
-    Training(Inputs(spark, input_folder), store, period, holdout, weighting).run()
+    Training(Inputs(spark, input_folder), store, period, holdout, weighting, passes).run()
     return store
 
 

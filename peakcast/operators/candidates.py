@@ -32,42 +32,42 @@ _PIECE_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 def match_chart_exact(listed: DataFrame, metadata: DataFrame, history: DataFrame) -> DataFrame:
     """Match each listed track to the row of its run with the same title, whose credit contains its lead artist."""
     tracks = lookup_join(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS), ["track_id"])
-    return _last_match(tracks, _chart_side(history), F.expr("song = chart_song"))
+    # All later steps rank rows within a run, so this one shuffle serves them all.
+    return _last_match(_matches(tracks, _chart_side(history), "song = chart_song").repartition(*RUN))
 
 
-def match_chart_contains(
-    listed: DataFrame, metadata: DataFrame, history: DataFrame, max_scanned: int = MAX_SCANNED_EDITION
-) -> DataFrame:
+def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFrame, edition_size: int) -> DataFrame:
     """Like ``match_chart_exact``, but the track's normalised title need only contain the chart's title.
 
-    Containment gives a join no key. An edition of up to ``max_scanned`` rows is simply scanned for each of its
-    tracks. In a larger one, each chart row is keyed by the opening piece of its title and each track by all pieces
-    of its own, which finds the same matches in linear time.
+    Containment gives a join no key, so the way depends on ``edition_size``, the number of rows of the largest
+    edition. An edition of the usual size is simply scanned for each of its tracks. In a crowded one, each chart row is
+    keyed by the opening piece of its title and each track by all pieces of its own, which finds the same matches in
+    linear time.
     """
-    crowded = history.groupBy(*RUN).agg((F.count("*") > max_scanned).alias("crowded")).where("crowded")
     titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("norm_title", normalize_title(F.col("song")))
-    pieces = F.when(F.col("crowded"), _all_pieces(F.col("norm_title"))).otherwise(F.lit([""]))
-    tracks = lookup_join(lookup_join(listed, crowded, RUN, "left"), titled, ["track_id"])
-    tracks = tracks.withColumn("piece", F.explode(pieces))
+    tracks, titles_fit = lookup_join(listed, titled, ["track_id"]), "contains(norm_title, chart_song)"
+    if edition_size <= MAX_SCANNED_EDITION:
+        return _last_match(_matches(tracks, _chart_side(history), titles_fit)).drop("norm_title")
 
+    crowded = history.groupBy(*RUN).agg((F.count("*") > MAX_SCANNED_EDITION).alias("crowded")).where("crowded")
+    pieces = F.when(F.col("crowded"), _all_pieces(F.col("norm_title"))).otherwise(F.lit([""]))
     opening = F.when(F.col("crowded"), _opening_piece(F.col("song"))).otherwise("")
+    tracks = lookup_join(tracks, crowded, RUN, "left").withColumn("piece", F.explode(pieces))
     chart = _chart_side(lookup_join(history, crowded, RUN, "left").withColumn("opening", opening), "opening")
-    matched = _last_match(tracks, chart, F.expr("piece = opening AND contains(norm_title, chart_song)"))
+    matched = _last_match(_matches(tracks, chart, f"piece = opening AND {titles_fit}"))
     return matched.drop("norm_title", "crowded", "piece", "opening")
 
 
-def candidate_records(matched: DataFrame, features: DataFrame) -> DataFrame:
-    """The scoring rows of matched tracks: those that are uncharted or rising, once per song, with their audio."""
+def candidate_records(matched: DataFrame, features: DataFrame, run_size: int) -> DataFrame:
+    """The scoring rows of matched tracks: those that are uncharted or rising, once per song, with their audio.
+
+    ``ordinal`` numbers them in list order within their run, which has at most ``run_size`` tracks.
+    """
     staying = rising_at_peak(matched).withColumn("song_id", make_song_id(F.col("song"), F.col("performer")))
-    numbered = number_candidates(first_row(staying, CHART_ROW, ["list_rank"]), "list_rank")
+    numbered = number_rows(first_row(staying, CHART_ROW, ["list_rank"]), RUN, ["list_rank"], "ordinal", run_size)
     return attach_audio(numbered, features).select(*CANDIDATE_COLUMNS)
 
 
-def number_candidates(candidates: DataFrame, order: str, run: Sequence[str] = RUN) -> DataFrame:
-    """Number each run's candidates from 0 in ``ordinal``, which later breaks ties in the shortlist."""
-    return number_rows(candidates, run, [order], "ordinal")
-
-
 def _titled_tracks(metadata: DataFrame, guest_markers: Sequence[str]) -> DataFrame:
     usable = metadata.where("name IS NOT NULL AND performer IS NOT NULL")
     return usable.withColumn("song", strip_featured(F.col("name"), guest_markers)).drop("name", "artists")
@@ -78,14 +78,15 @@ def _chart_side(history: DataFrame, *extra: str) -> DataFrame:
     return history.selectExpr(*renamed, *STANDING, *extra)
 
 
-def _last_match(tracks: DataFrame, chart: DataFrame, titles_fit: Column) -> DataFrame:
+def _matches(tracks: DataFrame, chart: DataFrame, titles_fit: str) -> DataFrame:
+    fits = f"chart_id = chart_chart_id AND week = chart_week AND {titles_fit} AND contains(chart_performer, performer)"
+    return tracks.join(chart, F.expr(fits), "left").drop("chart_chart_id", "chart_week", "chart_song")
+
+
+def _last_match(matches: DataFrame) -> DataFrame:
     """Give each track its lowest-placed matching chart row, and that row's full credit as its performer."""
-    fits = F.expr("chart_id = chart_chart_id AND week = chart_week AND contains(chart_performer, performer)")
-    matches = tracks.join(chart, titles_fit & fits, "left")
     last = first_row(matches, [*RUN, "track_id"], [F.desc("position"), F.desc("chart_song_id")])
-    return last.withColumn("performer", F.coalesce("chart_performer", "performer")).drop(
-        "chart_chart_id", "chart_week", "chart_song", "chart_performer"
-    )
+    return last.withColumn("performer", F.coalesce("chart_performer", "performer")).drop("chart_performer")
 
 
 def _piece_lengths(title: Column) -> Column:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.columns import AUDIO_FEATURE_TYPES, RUN, TRACK_FACTS
-from peakcast.functions.arrays import once
-from peakcast.functions.payloads import first_record_number, is_whole_array, parse_payload
+from peakcast.columns import AUDIO_FEATURE_SCHEMA, RUN, TRACK_FACTS
+from peakcast.functions.payloads import first_record, is_json_array
 from peakcast.functions.text import fold_accents
 from peakcast.functions.titles import normalize_title, strip_featured
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import first_row, latest_row, number_rows
+from peakcast.operators.ranking import first_row, latest_row, place_in_group
 
 # Playlist titles are cut only at a featured artist, and keep a "(with …)".
 PLAYLIST_GUEST_MARKERS = ("feat",)
@@ -40,28 +39,16 @@ def title_forms(metadata: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add the twelve features of each response, and whether it is ``readable`` at all. A bad field is null."""
-    text, parsed = F.col("payload"), F.col("parsed")
-    return payloads.withColumn("parsed", once(parse_payload(text))).select(
-        "track_id",
-        "payload_id",
-        "payload",
-        is_whole_array(text, parsed).alias("readable"),
-        *(first_record_number(parsed, name, kind).alias(name) for name, kind in AUDIO_FEATURE_TYPES.items()),
-    )
-
-
 def audio_features(payloads: DataFrame) -> DataFrame:
     """One row per track, from its last readable response. A failed retry does not undo an earlier success."""
-    readable = parse_payloads(payloads).where("readable").drop("payload", "readable")
-    return latest_row(readable, ["track_id"], "payload_id")
+    text = F.col("payload")
+    parsed = payloads.where(is_json_array(text)).withColumn("features", first_record(text, AUDIO_FEATURE_SCHEMA))
+    return latest_row(parsed.select("track_id", "payload_id", "features.*"), ["track_id"], "payload_id")
 
 
 def unreadable_payloads(payloads: DataFrame) -> DataFrame:
     """The responses that are not a JSON array: errors, web pages, and cut-off or missing text."""
-    text = F.col("payload")
-    return payloads.where(~is_whole_array(text, parse_payload(text)))
+    return payloads.where(~is_json_array(F.col("payload")))
 
 
 def mark_recovered(unreadable: DataFrame, features: DataFrame) -> DataFrame:
@@ -95,6 +82,12 @@ def current_snapshots(playlists: DataFrame) -> DataFrame:
     return latest_row(playlists, [*RUN, "list_no"], "snapshot_id")
 
 
+def largest_playlist_run(playlists: DataFrame) -> int:
+    """The most items that the current playlists of any run hold together."""
+    sizes = current_snapshots(playlists.withColumn("items", F.array_size("items"))).groupBy(*RUN).sum("items")
+    return sizes.agg(F.max("sum(items)")).first()[0] or 0
+
+
 def playlist_tracks(playlists: DataFrame) -> DataFrame:
     """One row per track of each current snapshot, with its place in the list. Empty places are skipped."""
     # Bringing a run's lists together while each is still one row spares the steps that follow their own shuffles.
@@ -106,7 +99,8 @@ def playlist_tracks(playlists: DataFrame) -> DataFrame:
 def union_playlists(playlists: DataFrame) -> DataFrame:
     """Each run's distinct playlist tracks, numbered in ``list_rank`` in the order of their first occurrence."""
     order = ["list_no", "item_pos"]
-    return number_rows(first_row(playlist_tracks(playlists), [*RUN, "track_id"], order), RUN, order, "list_rank")
+    first_occurrences = first_row(playlist_tracks(playlists), [*RUN, "track_id"], order)
+    return first_occurrences.withColumn("list_rank", place_in_group(RUN, order))
 
 
 def _names(artists: Column) -> Column:

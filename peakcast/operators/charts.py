@@ -12,7 +12,7 @@ from peakcast.functions.arrays import once
 from peakcast.functions.dates import parse_week
 from peakcast.functions.tiers import CHART_SIZE, UNRANKED, peak_tier, tier_name
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import first_row, latest_row
+from peakcast.operators.ranking import first_row, largest_group, latest_row
 
 STANDING = ("position", "previous_position", "peak_position", "weeks_on_chart")
 HISTORY_COLUMNS = (*CHART_ROW, "entry_id", *CREDITED_SONG, *STANDING)
@@ -83,6 +83,11 @@ def chart_runs(rows: DataFrame) -> DataFrame:
     return rows.select(*RUN).distinct()
 
 
+def largest_edition(history: DataFrame) -> int:
+    """The most rows that any chart has in one week. Songs may share a position, so it can be far above 100."""
+    return largest_group(history, RUN)
+
+
 def charted_songs(history: DataFrame) -> DataFrame:
     """The distinct pairs of title and credit."""
     return history.select(*CREDITED_SONG).distinct()

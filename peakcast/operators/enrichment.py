@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
-from peakcast.operators.candidates import number_candidates
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import attach_lyrics, filter_language
 from peakcast.operators.posts import SONG_WEEK, newest_posts, post_opinions
+from peakcast.operators.ranking import largest_group, number_rows
 from peakcast.operators.sentiment import lyric_sentiment, opinion_shares
 from peakcast.sources.scratch import materialize
 
@@ -53,4 +53,5 @@ def enrich_candidates(candidates: DataFrame, pages: DataFrame, posts: DataFrame,
     lyric_shares = drop_unscored(lyric_sentiment(used_pages, lexicon), "lyric").drop("n_lines")
     post_shares = opinion_shares(english_opinions(with_page, posts), lexicon)
     enriched = lookup_join(lookup_join(with_page, lyric_shares, ["lyric_id"]), post_shares, SONG_WEEK)
-    return number_candidates(enriched, "ordinal", ["source", *RUN])
+    run = ["source", *RUN]
+    return number_rows(enriched, run, ["ordinal"], "ordinal", largest_group(with_page, run))

@@ -30,11 +30,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """An inner equi-join that deals the rows of each hot key out to many tasks by their ``spread_by`` column.
+    """An inner equi-join that deals the rows of each hot key out to many tasks.
 
-    A first pass counts the keys, so ``rows`` should be cheap to read. The table's rows are copied for the hottest
+    A first pass counts the keys, so ``rows`` should be a plain scan. Rows are dealt by their ``spread_by`` column and
+    by the split that they were read from, which also parts exact copies. The table's rows are copied for the hottest
     keys only; adaptive execution can split any others. The keys must have the same types on both sides.
     """
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     digest = F.xxhash64(*keys)
     sizes = rows.groupBy(digest.alias("digest")).agg(F.count("*").alias("size")).where(F.col("size") > hot_rows)
     hot = sizes.orderBy(F.desc("size")).limit(_MAX_HOT_KEYS).collect()
@@ -42,8 +44,9 @@ def salted_join(
         return lookup_join(rows, table, keys)
     pieces = min(math.ceil(hot[0].size / hot_rows), _MAX_SALTS)
     n_salts = F.when(digest.isin([key.digest for key in hot]), pieces).otherwise(1)
+    one_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return _join_with_salt(rows, F.pmod(F.hash(spread_by), n_salts), table, every_salt, keys, "inner")
+    return _join_with_salt(rows, one_salt, table, every_salt, keys, "inner")
 
 
 def _join_with_salt(

@@ -80,7 +80,7 @@ def posts_for_songs(songs: DataFrame, posts: DataFrame, days: int = LOOKBACK_DAY
     """
     searches = lookback_slots(with_post_query(songs.select(*SONG_WEEK).distinct()), days)
     found = salted_join(with_day_and_slot(posts, days), searches, ["query", "slot"], "post_id").where(in_lookback())
-    return found.select(*SONG_WEEK, "post_id", "ts", "lang", "text").distinct()
+    return found.select(*SONG_WEEK, *posts.drop("query").columns).distinct()
 
 
 def cap_posts(song_posts: DataFrame, keys: Sequence[str] = SONG_WEEK, n: int = POSTS_PER_SONG) -> DataFrame:
@@ -90,7 +90,8 @@ def cap_posts(song_posts: DataFrame, keys: Sequence[str] = SONG_WEEK, n: int = P
 
 def newest_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
     """The 100 newest posts of the two weeks before each song's week, with their cleaned text."""
-    return with_clean_text(cap_posts(posts_for_songs(songs, posts)))
+    found = posts_for_songs(songs, posts.select("query", "post_id", "ts", "lang", "text"))
+    return with_clean_text(cap_posts(found))
 
 
 def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:

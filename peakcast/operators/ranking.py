@@ -11,6 +11,13 @@ from peakcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+MAX_WINDOW_ROWS = 50_000
+
+
+def place_in_group(keys: Sequence[str], order: Order) -> Column:
+    """A row's place among those of its key, from 0. Only for groups of a known, small size."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in ``rank``.
@@ -32,14 +39,26 @@ def latest_row(rows: DataFrame, keys: Sequence[str], landing_id: str) -> DataFra
     return first_row(rows, keys, [F.desc(landing_id)])
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, into: str) -> DataFrame:
-    """Number the rows of each key from 0. For small groups, such as the songs of one chart edition."""
-    return rows.withColumn(into, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows of the key that has the most."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, into: str, group_size: float) -> DataFrame:
+    """Number the rows of each key from 0, given that no key has more than ``group_size`` rows.
+
+    Small groups are each sorted by one task. If a group can be large, the numbers are running totals over ranges.
+    """
+    if group_size <= MAX_WINDOW_ROWS:
+        return rows.withColumn(into, place_in_group(keys, order))
+    counted = running_totals(rows.withColumn("rows", F.lit(1)), order, ["rows"], keys)
+    numbered = counted.select(*rows.columns, "running_rows").withColumn(into, F.expr("int(running_rows - 1)"))
+    return numbered.drop("running_rows")
 
 
 def leading_rows(rows: DataFrame, order: Order, n: int, into: str) -> DataFrame:
     """The first ``n`` rows of a table, numbered from 0. Only those ``n`` are ever sorted together."""
-    return number_rows(rows.orderBy(*order).limit(n), [], order, into)
+    return rows.orderBy(*order).limit(n).withColumn(into, place_in_group([], order))
 
 
 def running_totals(rows: DataFrame, order: Order, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -64,13 +83,9 @@ def running_totals(rows: DataFrame, order: Order, columns: Sequence[str], within
 
     so_far = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in columns}
-    return sliced.join(offsets, slice_keys).withColumns(running).drop("_slice")
-
-
-def global_rank(rows: DataFrame, order: Order, into: str) -> DataFrame:
-    """Number all rows of a table of any size from 1."""
-    counted = running_totals(rows.withColumn("rows", F.lit(1)), order, ["rows"])
-    return counted.select(*rows.columns, F.col("running_rows").cast("int").alias(into))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_slice_per_task = sliced.join(materialize(offsets), slice_keys).repartitionById(n_tasks, "_slice")
+    return one_slice_per_task.withColumns(running).drop("_slice")
 
 
 def lower_medians(values: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from peakcast.functions.text import fold_accents, remove_marks
 from peakcast.functions.titles import normalize_title, post_query, split_artists, track_query
 from peakcast.operators.components import group_by_shared_values
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import first_row, number_rows
+from peakcast.operators.ranking import MAX_WINDOW_ROWS, first_row, number_rows
 
 
 def search_queries(songs: DataFrame) -> DataFrame:
@@ -51,12 +51,17 @@ def compare_resolutions(resolved: DataFrame, baseline: DataFrame) -> DataFrame:
     return resolved.join(before, list(CREDITED_SONG)).withColumn("outcome", outcome).drop("baseline_id")
 
 
-def distinct_tracks(history: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each chart edition's resolved tracks, once each, numbered in ``list_rank`` in chart order."""
+def distinct_tracks(history: DataFrame, resolved: DataFrame, edition_size: int) -> DataFrame:
+    """Each chart edition's resolved tracks, once each, numbered in ``list_rank`` in chart order.
+
+    ``edition_size`` is the number of rows of the largest edition.
+    """
     chart_order = ["position", "song_id"]
     rows = lookup_join(history, resolved.where("track_id IS NOT NULL"), CREDITED_SONG)
-    listed = number_rows(first_row(rows, [*RUN, "track_id"], chart_order), RUN, chart_order, "list_rank")
-    return listed.select(*RUN, "track_id", "list_rank")
+    if edition_size <= MAX_WINDOW_ROWS:
+        rows = rows.repartition(*RUN)
+    listed = first_row(rows.select(*RUN, "track_id", *chart_order), [*RUN, "track_id"], chart_order)
+    return number_rows(listed, RUN, chart_order, "list_rank", edition_size).drop(*chart_order)
 
 
 def song_identity_groups(songs: DataFrame, song_audio: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import CREDITED_SONG, RUN
 from peakcast.functions.tiers import HIT_TIERS, TIER_BOUNDS
 from peakcast.operators.charts import chart_runs, following_week
-from peakcast.operators.ranking import number_rows, top_rows
+from peakcast.operators.ranking import place_in_group, top_rows
 
 SHORTLIST_LENGTH = 5
 # The opening of every message. The blank is the worst position of the hit tiers.
@@ -41,7 +41,7 @@ def format_digest(runs: DataFrame, scored: DataFrame, tiers: Sequence[int] = HIT
     """
     hit = F.when(F.col("prediction").isin(*tiers), F.struct("place", "song_id", *CREDITED_SONG))
     gathered = (
-        number_rows(scored, RUN, _by_popularity(), "place")
+        scored.withColumn("place", place_in_group(RUN, _by_popularity()))
         .groupBy(*RUN)
         .agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(hit)).alias("hits"))
     )

@@ -11,7 +11,7 @@ from peakcast.inputs import Inputs
 from peakcast.jobs import candidates as candidate_jobs
 from peakcast.jobs.ingest import ingest_audio_payloads
 from peakcast.operators import candidates, catalog, resolution, sketches
-from peakcast.operators.charts import charted_songs
+from peakcast.operators.charts import charted_songs, largest_edition
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore, save_table
 from peakcast.sources.tables import spread
@@ -70,7 +70,7 @@ def resolve_tracks(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_tracks_symmetric(spark: SparkSession, folder: str) -> DataFrame:
     """The tracks found when case and accents are ignored on both sides, and how they differ from the usual ones."""
     inputs = Inputs(spark, folder)
-    songs, hits = charted_songs(inputs.history), inputs.search_candidates
+    songs, hits = materialize(charted_songs(inputs.history)), inputs.search_candidates
     symmetric = resolution.resolve_tracks(songs, hits, symmetric=True)
     return resolution.compare_resolutions(symmetric, resolution.resolve_tracks(songs, hits))
 
@@ -80,7 +80,7 @@ def distinct_tracks(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     history = materialize(inputs.history)
     resolved = resolution.resolve_tracks(charted_songs(history), inputs.search_candidates)
-    return resolution.distinct_tracks(history, resolved)
+    return resolution.distinct_tracks(history, resolved, largest_edition(history))
 
 
 def song_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +96,10 @@ def match_chart_contains(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     history = materialize(inputs.history)
     resolved = resolution.resolve_tracks(charted_songs(history), inputs.search_candidates)
-    listed = resolution.distinct_tracks(history, resolved)
-    return candidates.match_chart_contains(listed, inputs.track_metadata, history).select(*candidates.MATCH_COLUMNS)
+    size = largest_edition(history)
+    listed = resolution.distinct_tracks(history, resolved, size)
+    matched = candidates.match_chart_contains(listed, inputs.track_metadata, history, size)
+    return matched.select(*candidates.MATCH_COLUMNS)
 
 
 def match_chart_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peakcast.inputs import Inputs
 from peakcast.operators import keywords, posts, sketches
 from peakcast.operators.enrichment import english_opinions
+from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import save_table
 from peakcast.sources.tables import spread
@@ -21,7 +22,8 @@ def newest_song_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each training song's 100 newest posts from the two weeks before its chart week."""
     inputs = Inputs(spark, folder)
     songs = materialize(inputs.training_song_weeks())
-    found = posts.lookback_bounds(songs).join(posts.newest_posts(songs, inputs.posts_before()), list(posts.SONG_WEEK))
+    newest = posts.cap_posts(posts.posts_for_songs(songs, inputs.posts_before().select("query", "post_id", "ts")))
+    found = lookup_join(posts.lookback_bounds(songs), newest, posts.SONG_WEEK)
     return found.select("song_id", "post_id", "post_rank", "ts", "since_date", "until_date")
 
 

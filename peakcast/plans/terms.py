@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.inputs import Inputs
 from peakcast.models.vocabulary import Vocabulary
 from peakcast.operators import sketches, terms
-from peakcast.operators.ranking import global_rank
+from peakcast.operators.ranking import number_rows
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
@@ -27,7 +29,8 @@ def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """The stems that are too frequent to tell topics apart, ranked from the commonest down."""
     stop_words = terms.corpus_stop_words(terms.term_statistics(Inputs(spark, folder).stemmed_pages))
-    return global_rank(stop_words, [F.desc("n_occurrences"), "term"], "term_rank")
+    ranked = number_rows(stop_words, [], [F.desc("n_occurrences"), "term"], "term_rank", group_size=math.inf)
+    return ranked.withColumn("term_rank", F.col("term_rank") + 1)
 
 
 def approx_frequent_stems(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
-
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -4,9 +4,8 @@ The first column of each landed table is its landing id, which rises with arriva
 the one with the greater id is current. Posts are the exception; rows with the same ``post_id`` are copies.
 """
 
-from peakcast.columns import AUDIO_FEATURE_TYPES
+from peakcast.columns import AUDIO_FEATURE_SCHEMA
 
-_AUDIO_FEATURES = ", ".join(f"{name} {kind}" for name, kind in AUDIO_FEATURE_TYPES.items())
 _ARTISTS = "array<struct<name: string>>"
 
 CHART_ENTRIES = (
@@ -15,7 +14,7 @@ CHART_ENTRIES = (
 )
 SONG_AUDIO = (
     "audio_id bigint, song_id string, song string, performer string, track_id string, preview_url string, "
-    f"genre string, album string, explicit boolean, duration_ms bigint, popularity int, {_AUDIO_FEATURES}"
+    f"genre string, album string, explicit boolean, duration_ms bigint, popularity int, {AUDIO_FEATURE_SCHEMA}"
 )
 TRACKS = (
     f"fetch_id bigint, track_id string, fetched_at timestamp, name string, artists {_ARTISTS}, "

@@ -45,6 +45,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._shards = shards
+        names = SharedPath(spark, f"{self.root}/_versions").children()
+        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         self._load_latest_version()
 
     @classmethod
@@ -95,7 +97,7 @@ class TableStore:
 
         Rows with the same key must be copies of each other. Only the parts that occur in ``rows`` are searched.
         """
-        fresh = rows.distinct()
+        fresh = rows.dropDuplicates(list(keys))
         if name in self:
             stored = self.read(name, distinct_parts(rows, by) if by else None)
             fresh = fresh.join(stored, list(keys), "left_anti").select(*rows.columns)
@@ -166,8 +168,8 @@ class TableStore:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
     def _load_latest_version(self) -> None:
-        names = SharedPath(self.spark, f"{self.root}/_versions").children()
-        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._version_file(self._version + 1).exists():
+            self._version += 1
         state = json.loads(self._version_file(self._version).read_text()) if self._version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self._models: dict[str, str] = state.get("models", {})

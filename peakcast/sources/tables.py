@@ -35,12 +35,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A few megabytes of compressed text are seconds of work once every word has to be looked at.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores or sum(SharedPath(spark, file).size() for file in files) >= cores * _SMALLEST_SPLIT_BYTES:
-        return scan
-    return scan.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -174,10 +174,10 @@ def test_terms_are_counted_within_the_row(spark, samples):
 
 
 def test_a_payload_is_readable_only_if_all_of_it_is_an_array(spark):
-    readable = ["[]", " \n[null] ", '[{"a": [1, {"b": "]"}]}]']
+    readable = ["[]", " \n[null] ", '[{"a": [1, {"b": "]"}]}]', '[{"twice": 1, "twice": 2}]']
     unreadable = [None, "", "{}", "7", '"[]"', "[1", "[1] x", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]"]
     cases = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
-    check(spark, lambda payload: payloads.is_whole_array(payload, payloads.parse_payload(payload)), cases)
+    check(spark, payloads.is_json_array, cases)
 
 
 @pytest.mark.parametrize(
@@ -188,6 +188,6 @@ def test_a_payload_is_readable_only_if_all_of_it_is_an_array(spark):
     ],
 )
 def test_a_feature_must_be_a_json_number_of_its_kind(spark, kind, values):
-    cases = {f'[{{"F": 1, "f": {written}}}, {{"f": 2}}]': value for written, value in values.items()}
-    cases[json.dumps([None, {"f": 2}])] = None
-    check(spark, lambda payload: payloads.first_record_number(payloads.parse_payload(payload), "f", kind), cases)
+    cases = {f'[{{"F": 1, "f": {written}, "next": 3}}, {{"f": 2}}]': (value, 3) for written, value in values.items()}
+    cases |= {json.dumps([first, {"f": 2}]): None for first in (None, [{"f": 1}], '{"f": 1}')}
+    check(spark, lambda payload: payloads.first_record(payload, f"f {kind}, next int"), cases)

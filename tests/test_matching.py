@@ -87,14 +87,14 @@ def test_symmetric_resolution_ignores_case_and_accents_of_the_chart(spark, song,
     assert resolve(spark, song, performer, f"{song} {performer}", [hit], symmetric=True) == symmetric
 
 
-@pytest.mark.parametrize("max_scanned", [1_000, 10], ids=["scanned", "keyed"])
-def test_contained_titles_match_as_if_every_pair_were_tried(spark, max_scanned):
+@pytest.mark.parametrize("size", [100, 300], ids=["usual edition", "crowded edition"])
+def test_contained_titles_match_as_if_every_pair_were_tried(spark, size):
     chance = random.Random(4)
 
     def title(most_words):
         return " ".join(chance.choices(["A", "Go", "Glow", "Glowing", "Afterglowing"], k=chance.randint(0, most_words)))
 
-    rows = [(title(5), chance.choice(["Ana", "Ana & Bo", "Cy"]), chance.randint(1, 100), f"s{n}") for n in range(150)]
+    rows = [(title(5), chance.choice(["Ana", "Ana & Bo", "Cy"]), chance.randint(1, 100), f"s{n}") for n in range(size)]
     tracks = [(f"{title(2)} {chance.choice(rows)[0]}".strip(), chance.choice(["Ana", "Bo", "Di"])) for _ in range(150)]
     expected = {}
     for n, (name, artist) in enumerate(tracks):
@@ -102,7 +102,7 @@ def test_contained_titles_match_as_if_every_pair_were_tried(spark, max_scanned):
         expected[f"t{n}"] = max(fitting, default=(None, None))[1]
 
     entries = [chart_entry(n, "1/5/19", *row[:2], position=row[2], song_id=row[3]) for n, row in enumerate(rows)]
-    matched = candidates.match_chart_contains(*listed_tracks(spark, tracks), history_of(spark, *entries), max_scanned)
+    matched = candidates.match_chart_contains(*listed_tracks(spark, tracks), history_of(spark, *entries), size)
     assert tuples(matched, "track_id", "chart_song_id") == sorted(expected.items())
 
 
@@ -115,7 +115,8 @@ def test_candidates_are_uncharted_or_rising_and_counted_once(spark):
     tracks = [("Fade", "Ana"), ("Glow (feat. Bo)", "Ana"), ("Glow", "Bo"), (None, "Ana"), ("Glow (with Bo)", "Ana")]
     matched = candidates.match_chart_exact(*listed_tracks(spark, tracks), history)
     features = catalog.audio_features(table(spark, schemas.AUDIO_PAYLOADS, [(1, "t1", '[{"key": 3}]')]))
-    assert tuples(candidates.candidate_records(matched, features), "ordinal", "song_id", "debut_position", "key") == [
+    records = candidates.candidate_records(matched, features, len(tracks))
+    assert tuples(records, "ordinal", "song_id", "debut_position", "key") == [
         (0, "GlowAna & Bo", 9, 3),
         (1, "Glow (with Bo)Ana", None, None),
     ]

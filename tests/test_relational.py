@@ -1,8 +1,10 @@
 """The general building blocks: ranks, running totals, medians, skew-safe joins, word lookups and components."""
 
 import itertools
+import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ def skewed_rows(spark, n):
     return spark.range(n, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id % 999) AS key")
 
 
-def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+def largest_partition_share(rows, column):
+    """Reading ``column`` keeps the optimizer from dropping the step that computes it."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), column).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -48,10 +51,14 @@ def test_running_totals_carry_over_between_ranges(spark):
         assert tuples(totals, "name", "place", "n", "running_n", "total_n") == sorted(expected)
 
 
-def test_a_global_rank_has_no_gaps(spark):
+@pytest.mark.parametrize("keys", [[], ["key"]], ids=["whole table", "per key"])
+def test_large_groups_are_numbered_like_small_ones_but_by_many_tasks(spark, keys):
+    rows = skewed_rows(spark, 2_000)
+    assert ranking.largest_group(rows, keys) == (1_001 if keys else 2_000)
     with configured(spark, NO_COALESCING):
-        ranked = ranking.global_rank(spark.range(500), [F.desc("id")], "place")
-        assert tuples(ranked) == [(number, 500 - number) for number in range(500)]
+        small, large = (ranking.number_rows(rows, keys, [F.desc("id")], "place", size) for size in (2_000, math.inf))
+        assert_same_rows(large, small)
+        assert largest_partition_share(large, "place") < 0.5 < largest_partition_share(small, "place")
 
 
 def test_medians_are_exact_and_take_the_lower_middle(spark):
@@ -71,8 +78,8 @@ def test_salting_spreads_a_hot_key_and_keeps_every_match(spark):
     with configured(spark, NO_BROADCAST | NO_COALESCING):
         plain, salted = rows.join(names, "key"), salted_join(rows, names, ["key"], "id", hot_rows=100)
         assert_same_rows(salted, plain)
-        assert largest_partition_share(plain) > 0.6
-        assert largest_partition_share(salted) < 0.25
+        assert largest_partition_share(plain, "name") > 0.6
+        assert largest_partition_share(salted, "name") < 0.25
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

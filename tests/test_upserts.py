@@ -86,8 +86,8 @@ def test_the_catalogue_does_not_depend_on_the_deliveries(inputs, store):
     times = tracks.groupBy("track_id").agg(
         F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")
     )
-    expected = catalog.attach_audio(inputs.track_metadata.drop("artists"), inputs.audio_features).join(times, "track_id")
-    assert_same_rows(upserts.read_track_catalog(store), expected)
+    records = catalog.attach_audio(inputs.track_metadata.drop("artists"), inputs.audio_features)
+    assert_same_rows(upserts.read_track_catalog(store), records.join(times, "track_id"))
 
 
 def test_the_dictionary_does_not_depend_on_the_deliveries(inputs, store):
