@@ -18,11 +18,12 @@ from peakcast.functions.tiers import HIT_TIERS
 from peakcast.inputs import Inputs
 from peakcast.jobs import ingest, scoring, upserts
 from peakcast.jobs.training import train_and_evaluate
+from peakcast.models.features import FeatureMismatchError
 from peakcast.models.topics import PASSES
 from peakcast.operators.charts import charted_songs
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
-from peakcast.sources.files import write_csv_table, write_json_table
+from peakcast.sources.files import MissingColumnsError, write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import DEFAULT_SHARDS, TableStore
@@ -66,7 +67,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                 parser.error(f"the {args.job} stream needs --{option}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("peakcast").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session({"spark.log.level": "WARN"})
+    try:
+        args.run(spark, args)
+    except (FileNotFoundError, MissingColumnsError, FeatureMismatchError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

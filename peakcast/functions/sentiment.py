@@ -29,17 +29,17 @@ def sentiment_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def compound_score(text: Column, tokens: Column, entries: Column) -> Column:
+def compound_score(text: Column, tokens: Column, words: Column, entries: Column) -> Column:
     """The sentiment of a text, from -1 to 1, to four decimals.
 
-    ``entries`` holds the lexicon's record for each of the ``tokens``, or null. A record has a ``valence``, a
-    ``booster`` increment or a ``negator`` factor, and the other two are null.
+    ``words`` are the ``tokens`` in lower case, and ``entries`` the lexicon's record for each of them, or null. A record
+    has a ``valence``, a ``booster`` increment or a ``negator`` factor, and the other two are null.
     """
     facts = F.struct(
         tokens.alias("tokens"),
         entries.alias("entries"),
         text.rlike(_LOWER_CASE_LETTER).alias("mixed_case"),
-        F.array_position(F.transform(tokens, lambda token: F.lower(token)), "but").alias("but_place"),
+        F.array_position(words, "but").alias("but_place"),
     )
     exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
     # Nine decimals keep valences that cancel out from leaving a residue for the exclamation marks to enlarge.

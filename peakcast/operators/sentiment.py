@@ -25,12 +25,12 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, column: str = "text")
     Every text is scored within its own row, so this needs no shuffle and also works on a stream.
     """
     entries = lexicon.selectExpr("token", *(f"IF(kind = '{kind}', value, NULL) AS {kind}" for kind in _LEXICON_KINDS))
-    text, tokens = F.col(column), F.col("_tokens")
-    tokenized = texts.withColumn("_tokens", sentiment_tokens(text))
+    text, tokens, words = F.col(column), F.col("_tokens"), F.col("_words")
     lowered = F.transform(tokens, lambda token: F.lower(token))
-    looked_up = map_words(tokenized, lowered, entries, lambda _, entry: entry, "_entries")
-    scored = looked_up.withColumn("compound", compound_score(text, tokens, F.col("_entries")))
-    return scored.withColumn("bucket", sentiment_bucket(F.col("compound"))).drop("_tokens", "_entries")
+    tokenized = texts.withColumn("_tokens", sentiment_tokens(text)).withColumn("_words", lowered)
+    looked_up = map_words(tokenized, words, entries, lambda _, entry: entry, "_entries")
+    scored = looked_up.withColumn("compound", compound_score(text, tokens, words, F.col("_entries")))
+    return scored.withColumn("bucket", sentiment_bucket(F.col("compound"))).drop("_tokens", "_words", "_entries")
 
 
 def count_buckets(scored: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

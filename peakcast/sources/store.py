@@ -75,7 +75,7 @@ class TableStore:
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
         if name not in self._tables:
-            raise FileNotFoundError(f"{self.root} holds no table {name!r}")
+            raise FileNotFoundError(f"{self.root} holds no table {name!r}, only {sorted(self._tables)}")
         table = self._tables[name]
         chosen = table["parts"] if parts is None else parts
         return self._scan(name, [folder for part in chosen for folder in table["parts"].get(part, [])])

@@ -53,3 +53,9 @@ def test_a_stream_names_the_option_that_it_lacks(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "shortlist", "landing", "store", "--inputs", "inputs"])
     assert "needs --models" in capsys.readouterr().err
+
+
+def test_a_missing_table_ends_the_command_with_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["query", "clean_posts", str(tmp_path)])
+    assert capsys.readouterr().err == f"peakcast: {tmp_path} holds no posts.parquet, posts.csv or posts.json\n"
