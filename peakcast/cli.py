@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast import plans
-from peakcast.functions.tiers import HIT_TIERS
+from peakcast.functions.tiers import HIT_TIERS, N_TIERS
 from peakcast.inputs import Inputs
 from peakcast.jobs import ingest, scoring, upserts
 from peakcast.jobs.training import train_and_evaluate
@@ -196,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     shortlist.add_argument("models", help="output folder of a training run")
     shortlist.add_argument("outbox", help="output folder; one per source")
     _add_period_options(shortlist, SCORING_PERIOD)
-    shortlist.add_argument("--tiers", type=int, nargs="+", help="predicted tiers that count as hits")
+    shortlist.add_argument("--tiers", type=int, nargs="+", choices=range(N_TIERS), help="tiers that count as hits")
     shortlist.add_argument("--as-of", type=date.fromisoformat, help="score only what is current on this day")
 
     stream = command("stream", _stream, "keep stored tables current from a landing folder")

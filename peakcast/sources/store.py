@@ -87,7 +87,7 @@ class TableStore:
         """
         written = self._write_files(name, rows, by)
         current = self._tables[name]["parts"]
-        for part in parts:
+        for part in parts if by else list(current):
             current.pop(part, None)
         current.update({part: [folder] for part, folder in written.items()})
         return self._scan(name, list(written.values()))

@@ -4,6 +4,8 @@ import random
 import re
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from peakcast.inputs import Inputs
 from peakcast.operators import keywords, posts
 from peakcast.operators.enrichment import english_opinions
@@ -42,7 +44,8 @@ def test_the_newest_hundred_are_taken_before_any_filter(spark):
     assert tuples(posts.count_unscored(songs, posts.newest_posts(songs, feed))) == [(3, 2, 1, 1)]
 
 
-def test_keyword_matches_equal_a_test_of_every_pair(spark):
+@pytest.mark.parametrize("max_per_anchor", [1_000, 6, 0], ids=["one word", "mixed", "two words"])
+def test_keyword_matches_equal_a_test_of_every_pair(spark, max_per_anchor):
     chance = random.Random(5)
     vocabulary = ["the", "Glow", "glowing", "ANA", "bo", "24", "zoé", "zoe", "?!", *(f"w{n}" for n in range(6))]
 
@@ -62,7 +65,8 @@ def test_keyword_matches_equal_a_test_of_every_pair(spark):
         if set() < words(f"{song} {performer}") <= words(row["text"])
     ]
 
-    index = keywords.keyword_index(table(spark, SONGS, songs))
+    index = keywords.keyword_index(table(spark, SONGS, songs), max_per_anchor)
+    assert index.where("partner IS NOT NULL").isEmpty() == (max_per_anchor == 1_000)
     feed = table(spark, schemas.POSTS, [*rows, *rows[:50], post(-1, MIDNIGHT, None)])
     assert tuples(keywords.mentions(index, feed), "song_id", "post_id") == sorted(pair[:2] for pair in named)
     recent = sorted(pair[:2] for pair in named if 0 < pair[2] <= 14)
