@@ -21,10 +21,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     Spark splits a skewed partition only if both sides come straight from a shuffle, and no later step relies on the
     join's partitioning. A table that was just reduced to one row per key fails the first test, since the join reuses
-    its partitioning. One more key, equal for all rows that match, makes both tests pass.
+    its partitioning. One more key, which is always 0 though the optimizer cannot tell, makes both tests pass.
     """
-    constant = F.isnull(keys[0])
-    return _join_with_salt(rows, constant, table, constant, keys, how)
+    zero = F.hash(keys[0]).bitwiseAND(0)
+    return _join_with_salt(rows, zero, table, zero, keys, how)
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import CREDITED_SONG, RUN
 from peakcast.functions.tiers import HIT_TIERS, TIER_BOUNDS
 from peakcast.operators.charts import chart_runs, following_week
-from peakcast.operators.ranking import place_in_group, top_rows
+from peakcast.operators.ranking import top_rows
 
 SHORTLIST_LENGTH = 5
 # The opening of every message. The blank is the worst position of the hit tiers.
@@ -31,7 +31,7 @@ def select_hits(scored: DataFrame, tiers: Sequence[int] = HIT_TIERS) -> DataFram
 
 def top_hits(hits: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """The ``k`` most popular hits of each run, numbered from 1 in ``hit_rank``. Ties keep candidate order."""
-    return top_rows(hits, RUN, _by_popularity(), k, "hit_rank")
+    return top_rows(hits, RUN, _shortlist_order(), k, "hit_rank")
 
 
 def format_digest(runs: DataFrame, scored: DataFrame, tiers: Sequence[int] = HIT_TIERS) -> DataFrame:
@@ -39,11 +39,9 @@ def format_digest(runs: DataFrame, scored: DataFrame, tiers: Sequence[int] = HIT
 
     ``n_songs`` is the number of songs named. A run without hits keeps the header.
     """
-    hit = F.when(F.col("prediction").isin(*tiers), F.struct("place", "song_id", *CREDITED_SONG))
-    gathered = (
-        scored.withColumn("place", place_in_group(RUN, _by_popularity()))
-        .groupBy(*RUN)
-        .agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(hit)).alias("hits"))
+    hit = F.when(F.col("prediction").isin(*tiers), F.struct(*_shortlist_order(), "song_id", *CREDITED_SONG))
+    gathered = scored.groupBy(*RUN).agg(
+        F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(hit)).alias("hits")
     )
     hits = F.coalesce("hits", F.array())
     named = F.slice(hits, 1, SHORTLIST_LENGTH)
@@ -73,5 +71,6 @@ def shortlist_backtest(shortlists: DataFrame, history: DataFrame, tiers: Sequenc
     return known.withColumn("came_true", F.when(F.col("is_known"), F.col("n_top") > 0)).drop("is_known")
 
 
-def _by_popularity() -> list[Column]:
-    return [F.desc_nulls_last("popularity"), F.col("ordinal")]
+def _shortlist_order() -> list[Column]:
+    """Ascending sort keys: the most popular first, unknown popularity last, and ties in candidate order."""
+    return [F.isnull("popularity"), -F.col("popularity").cast("bigint"), F.col("ordinal")]

@@ -1,6 +1,7 @@
 """Every ready-made query with an exact result, against its SQL, on tables full of nulls, repeats and odd rows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from peakcast.plans import (
     catalog,
@@ -18,7 +19,7 @@ from peakcast.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_same_rows, duckdb_over, executed_plan
+from tests.support import assert_same_rows, configured, duckdb_over, executed_plan
 
 STATED_IN_SQL = {
     charts.profile_inputs: charts_sql.INPUT_PROFILE,
@@ -80,10 +81,37 @@ STATED_IN_SQL = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all the tables that a query writes on its way."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_pairing_all_rows(spark, rough_folder, query):
+def test_query_matches_its_sql_without_pairing_all_rows(spark, rough_folder, written_plans, query):
     result = query(spark, rough_folder)
     expected = duckdb_over(rough_folder).sql(STATED_IN_SQL[query]).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
+    plans = "".join([*written_plans, executed_plan(result)])
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
+
+
+def test_the_class_balance_reads_no_audio_features(spark, sample_folder):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(charts.tier_distribution(spark, sample_folder))
+    assert "ReadSchema: struct<audio_id:bigint,song_id:string,song:string,performer:string>" in plan
+
+
+@pytest.mark.parametrize("query", [sentiment.score_lyric_lines, terms.tokenize_lyrics])
+def test_texts_are_scored_and_tokenised_without_a_join_or_a_keyed_shuffle(spark, sample_folder, query):
+    plan = executed_plan(query(spark, sample_folder))
+    assert not [step for step in ("hashpartitioning", "Join", "Python") if step in plan]

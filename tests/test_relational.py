@@ -83,9 +83,11 @@ def test_salting_spreads_a_hot_key_and_keeps_every_match(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_of_a_lookup_is_split_without_forcing(spark, how):
-    rows = skewed_rows(spark, 20_000).union(spark.sql("SELECT -1, NULL"))
-    names = spark.range(1_000).groupBy((F.col("id") % 500).alias("key")).agg(F.max("id").alias("name"))
+@pytest.mark.parametrize("null_key", [None, -1], ids=["nullable keys", "required keys"])
+def test_a_hot_key_of_a_lookup_is_split_without_forcing(spark, how, null_key):
+    key = F.coalesce("key", F.lit(null_key)).alias("key")
+    rows = skewed_rows(spark, 20_000).union(spark.sql("SELECT -1, NULL")).select("id", key)
+    names = spark.range(1_000).withColumn("key", F.col("id") % 500).groupBy(key).agg(F.max("id").alias("name"))
     small_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
