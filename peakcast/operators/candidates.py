@@ -40,9 +40,8 @@ def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFr
     """Like ``match_chart_exact``, but the track's normalised title need only contain the chart's title.
 
     Containment gives a join no key, so the way depends on ``edition_size``, the number of rows of the largest
-    edition. An edition of the usual size is simply scanned for each of its tracks. In a crowded one, each chart row is
-    keyed by the opening piece of its title and each track by all pieces of its own, which finds the same matches in
-    linear time.
+    edition. An edition of the usual size is simply scanned for each of its tracks. A crowded one is joined on pieces of
+    text, for title and artist at once: if one text contains another, the other's opening is among its pieces.
     """
     titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("norm_title", normalize_title(F.col("song")))
     tracks, titles_fit = lookup_join(listed, titled, ["track_id"]), "contains(norm_title, chart_song)"
@@ -50,12 +49,11 @@ def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFr
         return _last_match(_matches(tracks, _chart_side(history), titles_fit)).drop("norm_title")
 
     crowded = history.groupBy(*RUN).agg((F.count("*") > MAX_SCANNED_EDITION).alias("crowded")).where("crowded")
-    pieces = F.when(F.col("crowded"), _all_pieces(F.col("norm_title"))).otherwise(F.lit([""]))
-    opening = F.when(F.col("crowded"), _opening_piece(F.col("song"))).otherwise("")
-    tracks = lookup_join(tracks, crowded, RUN, "left").withColumn("piece", F.explode(pieces))
-    chart = _chart_side(lookup_join(history, crowded, RUN, "left").withColumn("opening", opening), "opening")
-    matched = _last_match(_matches(tracks, chart, f"piece = opening AND {titles_fit}"))
-    return matched.drop("norm_title", "crowded", "piece", "opening")
+    tracks = _with_pieces(tracks, crowded, containing="norm_title", contained="performer")
+    chart = _chart_side(_with_pieces(history, crowded, containing="performer", contained="song"), "piece", "opening")
+    # Size estimates ignore exploded rows, and would let Spark broadcast a hundred times more than it thinks.
+    matches = _matches(tracks, chart.hint("merge"), f"piece = chart_opening AND opening = chart_piece AND {titles_fit}")
+    return _last_match(matches.drop("norm_title", "piece", "opening", "chart_piece", "chart_opening"))
 
 
 def candidate_records(matched: DataFrame, features: DataFrame, run_size: int) -> DataFrame:
@@ -74,8 +72,8 @@ def _titled_tracks(metadata: DataFrame, guest_markers: Sequence[str]) -> DataFra
 
 
 def _chart_side(history: DataFrame, *extra: str) -> DataFrame:
-    renamed = (f"{name} AS chart_{name}" for name in (*CHART_ROW, *CREDITED_SONG))
-    return history.selectExpr(*renamed, *STANDING, *extra)
+    renamed = (f"{name} AS chart_{name}" for name in (*CHART_ROW, *CREDITED_SONG, *extra))
+    return history.selectExpr(*renamed, *STANDING)
 
 
 def _matches(tracks: DataFrame, chart: DataFrame, titles_fit: str) -> DataFrame:
@@ -89,17 +87,25 @@ def _last_match(matches: DataFrame) -> DataFrame:
     return last.withColumn("performer", F.coalesce("chart_performer", "performer")).drop("chart_performer")
 
 
-def _piece_lengths(title: Column) -> Column:
-    return F.filter(F.lit(_PIECE_LENGTHS), lambda length: length <= F.length(title))
+def _with_pieces(rows: DataFrame, crowded: DataFrame, containing: str, contained: str) -> DataFrame:
+    """One row per ``piece`` of one column, with the ``opening`` of another. Both are empty outside crowded runs."""
+    pieces = F.when(F.col("crowded"), _all_pieces(F.col(containing))).otherwise(F.lit([""]))
+    opening = F.when(F.col("crowded"), _opening_piece(F.col(contained))).otherwise("")
+    flagged = lookup_join(rows, crowded, RUN, "left")
+    return flagged.withColumn("opening", opening).withColumn("piece", F.explode(pieces)).drop("crowded")
 
 
-def _opening_piece(title: Column) -> Column:
-    return F.left(title, F.array_max(_piece_lengths(title)))
+def _piece_lengths(text: Column) -> Column:
+    return F.filter(F.lit(_PIECE_LENGTHS), lambda length: length <= F.length(text))
 
 
-def _all_pieces(title: Column) -> Column:
+def _opening_piece(text: Column) -> Column:
+    return F.left(text, F.array_max(_piece_lengths(text)))
+
+
+def _all_pieces(text: Column) -> Column:
     def of_length(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(title) - length + 1)
-        return F.transform(starts, lambda start: F.substr(title, start, length))
+        starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+        return F.transform(starts, lambda start: F.substr(text, start, length))
 
-    return F.array_distinct(F.flatten(F.transform(_piece_lengths(title), of_length)))
+    return F.array_distinct(F.flatten(F.transform(_piece_lengths(text), of_length)))
