@@ -26,7 +26,7 @@ from peakcast.session import build_session
 from peakcast.sources.files import MissingColumnsError, write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
 from peakcast.sources.scratch import materialize
-from peakcast.sources.store import DEFAULT_SHARDS, TableStore
+from peakcast.sources.store import DEFAULT_SHARDS, TableStore, WrongFolderError
 from peakcast.streaming import charts, posts, settled, shortlists
 from peakcast.streaming.feeds import read_feed
 
@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session({"spark.log.level": "WARN"})
     try:
         args.run(spark, args)
-    except (FileNotFoundError, MissingColumnsError, FeatureMismatchError) as error:
+    except (FileNotFoundError, MissingColumnsError, FeatureMismatchError, WrongFolderError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -113,6 +113,7 @@ def shortlist_from_chart(
     rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
     scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
     with TableStore(spark, outbox_folder).update() as store:
+        store.claim(shortlist="chart")
         return publish(store, charts.chart_runs(history), scored, hit_tiers)
 
 
@@ -134,6 +135,7 @@ def shortlist_from_playlists(
     rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
     scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
     with TableStore(spark, outbox_folder).update() as store:
+        store.claim(shortlist="playlist")
         return publish(store, charts.chart_runs(playlists), scored, hit_tiers)
 
 

@@ -47,15 +47,7 @@ class Training:
         stages = self._stages()
         if until is not None and until not in stages:
             raise ValueError(f"unknown stage {until!r}; the stages are {', '.join(stages)}")
-        settings = {
-            "inputs": self.inputs.folder,
-            "period": str(self.period),
-            "holdout": self.holdout,
-            "weighting": self.weighting,
-            "passes": self.passes,
-        }
-        if self.store.notes.get("training", settings) != settings:
-            raise ValueError(f"{self.store.root} holds a run with other settings: {self.store.notes['training']}")
+        self._claim_store()
 
         reused = {}
         for name, build in stages.items():
@@ -63,7 +55,7 @@ class Training:
             log.info("stage %s: %s", name, "already finished" if reused[name] else "running")
             if not reused[name]:
                 with self.store.update():
-                    self.store.notes["training"] = settings
+                    self._claim_store()
                     self.store.write(name, build())
             if name == until:
                 break
@@ -74,6 +66,10 @@ class Training:
         self.run(until=stage)
         return self.store.read(stage)
 
+    def _claim_store(self) -> None:
+        topics = {"weighting": self.weighting, "passes": self.passes}
+        self.store.claim(inputs=self.inputs.folder.rstrip("/"), period=str(self.period), holdout=self.holdout, **topics)
+
     def _stages(self) -> dict[str, Callable[[], DataFrame]]:
         stages = {
             "chart_ingest": self._ingest_charts,

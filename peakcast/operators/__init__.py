@@ -1 +1,5 @@
-"""Table operators. Each takes DataFrames and returns a DataFrame, so they compose with ``DataFrame.transform``."""
+"""Table operators. Each takes DataFrames and returns a DataFrame, so they compose with ``DataFrame.transform``.
+
+Most only build a plan. Those that must first measure their input, read a small word table or store an intermediate
+result run that part at once.
+"""

@@ -72,13 +72,13 @@ def _titled_tracks(metadata: DataFrame, guest_markers: Sequence[str]) -> DataFra
 
 
 def _chart_side(history: DataFrame, *extra: str) -> DataFrame:
-    renamed = (f"{name} AS chart_{name}" for name in (*CHART_ROW, *CREDITED_SONG, *extra))
-    return history.selectExpr(*renamed, *STANDING)
+    renamed = (f"{name} AS chart_{name}" for name in ("week", "song_id", *CREDITED_SONG, *extra))
+    return history.selectExpr("chart_id AS chart", *renamed, *STANDING)
 
 
 def _matches(tracks: DataFrame, chart: DataFrame, titles_fit: str) -> DataFrame:
-    fits = f"chart_id = chart_chart_id AND week = chart_week AND {titles_fit} AND contains(chart_performer, performer)"
-    return tracks.join(chart, F.expr(fits), "left").drop("chart_chart_id", "chart_week", "chart_song")
+    fits = f"chart_id = chart AND week = chart_week AND {titles_fit} AND contains(chart_performer, performer)"
+    return tracks.join(chart, F.expr(fits), "left").drop("chart", "chart_week", "chart_song")
 
 
 def _last_match(matches: DataFrame) -> DataFrame:

@@ -29,9 +29,14 @@ from peakcast.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 DEFAULT_SHARDS = 8
+MAX_FOLDERS_PER_PART = 64
 _WHOLE_TABLE = ""
 
 
+class WrongFolderError(ValueError):
+    """A folder already holds the output of a job with other settings."""
+
+
 class TableStore:
     """The tables, saved models and ``notes`` (small JSON values) of one output folder.
 
@@ -70,7 +75,13 @@ class TableStore:
             raise
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables or name in self._models
+        return name in self._tables
+
+    def claim(self, **settings: Any) -> None:
+        """Note whose output this is, refusing a folder that was claimed with other settings."""
+        claimed = self.notes.setdefault("settings", settings)
+        if claimed != settings:
+            raise WrongFolderError(f"{self.root} holds a run with other settings: {claimed}")
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
@@ -95,15 +106,22 @@ class TableStore:
     def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str], by: str | None = None) -> DataFrame:
         """Add one row for each key that the table does not hold yet, and return the added rows.
 
-        Rows with the same key must be copies of each other. Only the parts that occur in ``rows`` are searched.
+        Rows with the same key must be copies of each other. Only the parts that occur in ``rows`` are searched, and
+        a part that has become scattered over many folders is gathered into one.
         """
         fresh = rows.dropDuplicates(list(keys))
         if name in self:
             stored = self.read(name, distinct_parts(rows, by) if by else None)
-            fresh = fresh.join(stored, list(keys), "left_anti").select(*rows.columns)
+            # Narrowing the stored keys first lets a small delivery be sent to them, so that they need not be shuffled.
+            known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+            fresh = fresh.join(known, list(keys), "left_anti").select(*rows.columns)
         written = self._write_files(name, fresh, by)
+        current = self._tables[name]["parts"]
         for part, folder in written.items():
-            self._tables[name]["parts"].setdefault(part, []).append(folder)
+            current.setdefault(part, []).append(folder)
+        scattered = [part for part in written if len(current[part]) > MAX_FOLDERS_PER_PART]
+        if scattered:
+            self.write(name, self.read(name, scattered), by)
         return self._scan(name, list(written.values()))
 
     def merge(self, name: str, rows: DataFrame, by: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -41,6 +41,7 @@ def start_weekly_shortlist(
     metadata, features = materialize(inputs.track_metadata), materialize(inputs.audio_features)
 
     def fold(batch: DataFrame) -> None:
+        store.claim(shortlist="playlist")
         runs = chart_runs(batch)
         touched = distinct_parts(runs, "week")
         span = Period(date.fromisoformat(min(touched)), date.fromisoformat(max(touched))) if touched else weeks
