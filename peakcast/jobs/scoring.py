@@ -141,4 +141,4 @@ def shortlist_from_playlists(
 
 def _select_runs(rows: DataFrame, weeks: Period, as_of: date | None) -> DataFrame:
     rows = filter_period(rows, weeks)
-    return charts.stamp_week(charts.chart_snapshot(filter_period(rows, Period(end=as_of))), as_of) if as_of else rows
+    return charts.editions_as_of(rows, as_of) if as_of else rows

@@ -78,6 +78,11 @@ def stamp_week(rows: DataFrame, as_of: date) -> DataFrame:
     return rows.withColumn("week", F.lit(as_of))
 
 
+def editions_as_of(rows: DataFrame, as_of: date) -> DataFrame:
+    """The rows of each chart's latest week up to ``as_of``, dated with that day."""
+    return stamp_week(chart_snapshot(rows.where(F.col("week") <= as_of)), as_of)
+
+
 def chart_runs(rows: DataFrame) -> DataFrame:
     """The distinct pairs of chart and week."""
     return rows.select(*RUN).distinct()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peakcast.columns import CONTINUOUS_AUDIO_FEATURES, CREDITED_SONG
+from peakcast.functions.dates import utc_day
 from peakcast.inputs import Inputs
 from peakcast.jobs import candidates as candidate_jobs
 from peakcast.jobs.ingest import ingest_audio_payloads
 from peakcast.operators import candidates, catalog, resolution, sketches
-from peakcast.operators.charts import charted_songs, largest_edition
+from peakcast.operators.charts import charted_songs, editions_as_of, largest_edition
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore, save_table
 from peakcast.sources.tables import spread
@@ -121,6 +124,15 @@ def chart_candidates(spark: SparkSession, folder: str) -> DataFrame:
         return store.write("candidates", rows, by="week")
 
 
+def current_candidates(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """The scoring rows of each chart's latest edition, dated ``as_of`` or else with the day of the last post fetch."""
+    inputs = Inputs(spark, folder)
+    as_of = as_of or inputs.table("posts").agg(utc_day(F.max("fetched_at"))).first()[0] or date.today()
+    history = materialize(editions_as_of(inputs.history, as_of))
+    resolved = candidate_jobs.resolve_chart(history, inputs.search_candidates)
+    return candidate_jobs.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+
+
 def playlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Store, by week, the scoring rows of every week's playlists."""
     inputs = Inputs(spark, folder)

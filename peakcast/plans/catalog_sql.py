@@ -2,7 +2,7 @@
 
 from peakcast.columns import AUDIO_FEATURE_TYPES
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, RISING_AT_PEAK
-from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, without_guests
+from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, utc_day, without_guests
 
 
 def _feature(name: str, kind: str) -> str:
@@ -179,3 +179,13 @@ CONTAINED_TITLE_MATCHES = _matched_to_chart(CHART_TRACKS, "feat|with", "contains
 EXACT_TITLE_MATCHES = _matched_to_chart(PLAYLIST_UNION, "feat", "t.song = h.song")
 CHART_CANDIDATES = _candidates(CONTAINED_TITLE_MATCHES)
 PLAYLIST_CANDIDATES = _candidates(EXACT_TITLE_MATCHES)
+
+_LAST_FETCH_DAY = f"(SELECT {utc_day('max(fetched_at)')} FROM posts)"
+
+CURRENT_CANDIDATES = f"""
+SELECT * REPLACE ({_LAST_FETCH_DAY} AS week)
+FROM ({CHART_CANDIDATES})
+SEMI JOIN (
+    SELECT chart_id, max(week) AS week FROM ({CHART_HISTORY}) WHERE week <= {_LAST_FETCH_DAY} GROUP BY chart_id
+) USING (chart_id, week)
+"""

@@ -44,6 +44,7 @@ STATED_IN_SQL = {
     catalog.match_chart_contains: catalog_sql.CONTAINED_TITLE_MATCHES,
     catalog.match_chart_exact: catalog_sql.EXACT_TITLE_MATCHES,
     catalog.chart_candidates: catalog_sql.CHART_CANDIDATES,
+    catalog.current_candidates: catalog_sql.CURRENT_CANDIDATES,
     catalog.playlist_candidates: catalog_sql.PLAYLIST_CANDIDATES,
     lyrics.lyric_corpus_csv: lyrics_sql.LYRIC_CORPUS,
     lyrics.load_lyrics: lyrics_sql.SONG_PAGES,
