@@ -28,7 +28,7 @@ from peakcast.sources.schemas import TABLES
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import DEFAULT_SHARDS, TableStore, WrongFolderError
 from peakcast.streaming import charts, posts, settled, shortlists
-from peakcast.streaming.feeds import read_feed
+from peakcast.streaming.feeds import FEED_FORMATS, read_feed
 
 # Each streaming job, the table that it reads as a stream, and the options that it cannot do without.
 _STREAMS = {
@@ -205,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_store_options(stream)
     stream.add_argument("--inputs", help="folder of the raw tables that stand still")
     stream.add_argument("--models", help="output folder of a training run")
-    stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    stream.add_argument("--format", choices=list(FEED_FORMATS), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help='keep running and look for new files this often, such as "5 minutes"')
     return parser

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How many days before a song's week its posts are taken from.
 LOOKBACK_DAYS = 14
 
 _MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|19[0-9]{2}|[2-9][0-9]{3})\z"

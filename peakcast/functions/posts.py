@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.text import NOT_SPACE, strip_space
 
+# The markup of a post. Each runs up to the next white space.
 _LINK = rf"(?:www\.|https?://){NOT_SPACE}+"
 _MENTION = rf"@{NOT_SPACE}+"
 _HASHTAG = rf"#({NOT_SPACE}+)"
+
 _KEYWORD = r"[\p{L}\p{Nd}]+"
 
 

@@ -17,6 +17,7 @@ EXCLAMATION_EMPHASIS = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALISING_CONSTANT = 15
 
+# The score from which a text counts as positive, and from whose opposite down as negative.
 BUCKET_THRESHOLD = 0.5
 
 _TOKEN_EDGE = rf"[^{SPACE}\p{{Punct}}]"

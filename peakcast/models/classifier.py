@@ -15,6 +15,7 @@ from peakcast.models.features import FeatureMismatchError, FeatureSet
 from peakcast.models.sampling import SEED, stable_layout
 from peakcast.sources.store import TableStore
 
+# The size of the forest: its trees, their depth, and the bins into which each feature is cut.
 N_TREES = 25
 MAX_DEPTH = 10
 MAX_BINS = 32

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The seed of splits and forests, and the share of the songs that they learn from.
 SEED = 13579
 TRAIN_SHARE = 0.8
 

@@ -17,11 +17,13 @@ from peakcast.sources.store import TableStore
 
 Weighting = Literal["tfidf", "counts"]
 
+# The seed of the fit, and how often it reads the corpus.
 TOPIC_SEED = 2018
 PASSES = 2
 # Pass n moves the topics by (offset + n) ** -decay of the way to what the corpus suggests.
 LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.5
+# A topic with less weight than this counts as absent from a text.
 MIN_TOPIC_WEIGHT = 0.01
 TERMS_PER_TOPIC = 10
 

@@ -25,6 +25,7 @@ CANDIDATE_COLUMNS = (
     *CHART_AUDIO_FEATURES,
 )
 
+# Up to this many rows, comparing a track with each row of its edition is cheaper than cutting titles into pieces.
 MAX_SCANNED_EDITION = 250
 _PIECE_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 

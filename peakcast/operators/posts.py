@@ -17,6 +17,7 @@ from peakcast.operators.joins import salted_join
 from peakcast.operators.ranking import top_rows
 from peakcast.periods import Period
 
+# A song's post sentiment rests on this many of its newest posts.
 POSTS_PER_SONG = 100
 # Posts depend on these alone, so songs that agree in them are looked up once, on however many charts they stand.
 SONG_WEEK = (*CREDITED_SONG, "week")

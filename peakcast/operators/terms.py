@@ -18,10 +18,13 @@ from peakcast.functions.stems import SuffixRule, stem_words
 from peakcast.operators.lookup import map_words
 from peakcast.operators.ranking import leading_rows
 
+# A stem that occurs more often than this in the whole corpus is a stop word.
 MAX_OCCURRENCES = 750
+# The bounds of the vocabulary: the fewest and the most documents that may hold a term, and the most terms.
 MIN_DOCUMENTS = 15
 MAX_DOCUMENT_SHARE = 0.5
 MAX_VOCABULARY = 100_000
+# The rules become part of the plan, so their number is checked.
 MAX_SUFFIX_RULES = 1_000
 
 

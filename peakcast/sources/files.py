@@ -23,9 +23,11 @@ _CSV_DIALECT = {
 # In the files, null is an empty field and the empty string is "". Spark tells the two apart only if its own name
 # for an empty field is some other text, so it is given one that no file holds.
 _EMPTY_FIELD = uuid4().hex
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "nullValue": _EMPTY_FIELD}
 # The headings under which data-frame tools save their row index.
 _INDEX_HEADINGS = ("", "Unnamed: 0")
-_JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark's writers would otherwise stop at milliseconds.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A CSV file with line breaks inside its values cannot be split, so each file has to stay small enough for one task.
 _ROWS_PER_CSV_FILE = 250_000
 
@@ -42,7 +44,8 @@ def write_csv_table(rows: DataFrame, path: str, index: bool = False) -> None:
     columns = [F.to_json(field.name).alias(field.name) if _is_nested(field) else field.name for field in rows.schema]
     if index:
         columns.insert(0, F.monotonically_increasing_id().alias(""))
-    rows.select(*columns).write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+    writer = rows.select(*columns).write.options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    writer.csv(path, timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) ->
     header_line = header.value if header else ""
     headings = next(csv.reader([header_line]))
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
-    reader = spark.read.options(**_CSV_DIALECT).options(lineSep=line_end, multiLine=True, nullValue=_EMPTY_FIELD)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("lineSep", line_end)
 
     if schema is None:
         rows = reader.csv(path, inferSchema=True)
@@ -77,7 +80,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) ->
 
 def write_json_table(rows: DataFrame, path: str) -> None:
     """Write one JSON record per line into a new folder, with timestamps to the microsecond."""
-    rows.write.json(path, timestampFormat=_JSON_TIMESTAMP)
+    rows.write.json(path, timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def read_json_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

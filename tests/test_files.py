@@ -1,4 +1,7 @@
-"""CSV and JSON files, and the raw tables of an input folder."""
+"""CSV and JSON files, and the raw tables of an input folder.
+
+The garbled texts here are made up for the tests.
+"""
 
 import itertools
 import math

@@ -1,4 +1,7 @@
-"""Column expressions, on hand-worked cases and against plain Python."""
+"""Column expressions, on hand-worked cases and against plain Python.
+
+The posts, titles and broken responses here are made up for the tests.
+"""
 
 import json
 import unicodedata

@@ -1,4 +1,7 @@
-"""From playlists and search results to the scoring rows of a week."""
+"""From playlists and search results to the scoring rows of a week.
+
+The songs and the broken responses here are made up for the tests.
+"""
 
 import random
 from datetime import date

@@ -1,4 +1,7 @@
-"""Loading files and merging deliveries: in any order, more than once, and after a stop."""
+"""Loading files and merging deliveries: in any order, more than once, and after a stop.
+
+The rows written out here, the broken ones included, are made up for the tests.
+"""
 
 import random
 
