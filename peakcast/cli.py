@@ -18,15 +18,14 @@ from peakcast.functions.tiers import HIT_TIERS, N_TIERS
 from peakcast.inputs import Inputs
 from peakcast.jobs import ingest, scoring, upserts
 from peakcast.jobs.training import train_and_evaluate
-from peakcast.models.features import FeatureMismatchError
 from peakcast.models.topics import PASSES
 from peakcast.operators.charts import charted_songs
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
-from peakcast.sources.files import MissingColumnsError, write_csv_table, write_json_table
+from peakcast.sources.files import write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
 from peakcast.sources.scratch import materialize
-from peakcast.sources.store import DEFAULT_SHARDS, TableStore, WrongFolderError
+from peakcast.sources.store import DEFAULT_SHARDS, TableStore
 from peakcast.streaming import charts, posts, settled, shortlists
 from peakcast.streaming.feeds import FEED_FORMATS, read_feed
 
@@ -70,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session({"spark.log.level": "WARN"})
     try:
         args.run(spark, args)
-    except (FileNotFoundError, MissingColumnsError, FeatureMismatchError, WrongFolderError) as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

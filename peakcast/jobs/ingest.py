@@ -12,7 +12,7 @@ from peakcast.functions.dates import month_of
 from peakcast.operators import catalog, charts
 from peakcast.sources import schemas
 from peakcast.sources.files import conform_columns, read_csv_table, write_csv_table
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore
 
 CHART_HISTORY = "chart_history"
@@ -54,7 +54,7 @@ def merge_chart_entries(store: TableStore, entries: DataFrame) -> DataFrame:
 
 def ingest_chart_files(store: TableStore, csv_path: str) -> DataFrame:
     """Load headed chart CSV files into the stored history, and return the whole history."""
-    with store.update():
+    with scratch_scope(store.spark), store.update():
         merge_chart_entries(store, read_csv_table(store.spark, csv_path, schemas.CHART_ENTRIES))
     return store.read(CHART_HISTORY).drop("month")
 

@@ -22,7 +22,7 @@ from peakcast.operators.joins import lookup_join
 from peakcast.operators.shortlist import format_digest
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 
 log = logging.getLogger(__name__)
@@ -108,12 +108,12 @@ def shortlist_from_chart(
     by the posts of the two weeks before it.
     """
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
-    history = materialize(_select_runs(inputs.history, weeks, as_of))
-    resolved = candidates.resolve_chart(history, inputs.search_candidates)
-    rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
-    scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
-    with TableStore(spark, outbox_folder).update() as store:
+    with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="chart")
+        history = materialize(_select_runs(inputs.history, weeks, as_of))
+        resolved = candidates.resolve_chart(history, inputs.search_candidates)
+        rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+        scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
         return publish(store, charts.chart_runs(history), scored, hit_tiers)
 
 
@@ -131,11 +131,11 @@ def shortlist_from_playlists(
     With ``as_of``, only each chart's latest playlists up to that day are scored, against its latest edition.
     """
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
-    history, playlists = (_select_runs(rows, weeks, as_of) for rows in (inputs.history, inputs.table("playlists")))
-    rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
-    scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
-    with TableStore(spark, outbox_folder).update() as store:
+    with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="playlist")
+        history, playlists = (_select_runs(rows, weeks, as_of) for rows in (inputs.history, inputs.table("playlists")))
+        rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
+        scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
         return publish(store, charts.chart_runs(playlists), scored, hit_tiers)
 
 

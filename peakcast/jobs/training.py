@@ -18,7 +18,7 @@ from peakcast.models.topics import PASSES, TopicModel, Weighting, topic_columns
 from peakcast.operators import charts, enrichment, lyrics, metrics, sentiment
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import materialize, new_folder
+from peakcast.sources.scratch import materialize, new_folder, scratch_scope
 from peakcast.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class Training:
             reused[name] = name in self.store
             log.info("stage %s: %s", name, "already finished" if reused[name] else "running")
             if not reused[name]:
-                with self.store.update():
+                with scratch_scope(self.store.spark), self.store.update():
                     self._claim_store()
                     self.store.write(name, build())
             if name == until:

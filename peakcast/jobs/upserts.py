@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import AUDIO_FEATURES, TRACK_FACTS
 from peakcast.jobs.ingest import CHART_HISTORY, merge_chart_entries
 from peakcast.operators import catalog, charts, lyrics, terms
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore
 
 STAY_STATISTICS = "stay_statistics"
@@ -27,7 +27,7 @@ _FETCHED = ("name", "performer", *TRACK_FACTS)
 
 def merge_chart_delivery(store: TableStore, entries: DataFrame) -> None:
     """Merge raw chart rows into the history, and work out again the statistics of the songs that they touch."""
-    with store.update():
+    with scratch_scope(store.spark), store.update():
         shard = store.shard(*_SONG_ON_CHART)
         touched = merge_chart_entries(store, entries).select(*_SONG_ON_CHART).distinct()
         statistics = charts.stay_statistics(store.read(CHART_HISTORY).join(touched, _SONG_ON_CHART, "left_semi"))
@@ -47,7 +47,7 @@ def merge_catalog_delivery(store: TableStore, tracks: DataFrame, payloads: DataF
         "track_id", "fetch_id", *_FETCHED, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"
     )
     facts = fetches.unionByName(catalog.audio_features(payloads), allowMissingColumns=True)
-    with store.update():
+    with scratch_scope(store.spark), store.update():
         sharded = materialize(facts.withColumn("shard", store.shard("track_id")))
         store.merge(TRACK_CATALOG, sharded, "shard", _combine_track_facts)
 
@@ -64,7 +64,7 @@ def merge_lyric_delivery(store: TableStore, lyric_pages: DataFrame, rules: terms
     Every term is counted, also one that is a corpus stop word, since any term may yet become one.
     """
     pages = lyrics.filter_language(lyrics.load_lyrics(lyric_pages)).select("lyric_id", "lyrics")
-    with store.update():
+    with scratch_scope(store.spark), store.update():
         ids = pages.select("lyric_id", store.shard("lyric_id").alias("shard"))
         new_ids = store.insert_new(COUNTED_PAGES, ids, ["lyric_id"], "shard")
         new_pages = pages.join(new_ids, "lyric_id", "left_semi").distinct()

@@ -68,7 +68,10 @@ class TopicModel:
         if self.lda is None:
             return docs.select(*kept, F.lit(0).cast("bigint").alias("n_known"), uniform.alias("mixture"))
         inferred = self.lda.transform(self.vocabulary.count_vectors(docs, "_bag")).withColumn("n_known", _total("_bag"))
-        weights = F.transform(vector_to_array("_topics"), lambda w: F.when(w >= min_weight, w).otherwise(0.0))
+        # Cutting off the last digits keeps floating-point error from lifting a mixture's sum above 1.
+        weights = F.transform(
+            vector_to_array("_topics"), lambda w: F.when(w >= min_weight, F.floor(w * 1e12) / 1e12).otherwise(0.0)
+        )
         mixture = F.when(F.col("n_known") > 0, weights).otherwise(uniform)
         return inferred.select(*kept, "n_known", mixture.alias("mixture"))
 
