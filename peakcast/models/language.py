@@ -7,19 +7,24 @@ words and hashed to a fixed number of features, so the model does not grow with
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.functions.arrays import nested_literal
 from peakcast.functions.text import has_letter
 from peakcast.models.sampling import split_train_test
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
 UNKNOWN_TAG = "und"
-MAX_LANGUAGES = 200
 N_FEATURES = 2**16
+# One aggregation keeps a running sum for this many tags. More tags take more aggregations.
+TAGS_PER_PASS = 64
 
 _SMOOTHING = 0.1
 # Log-probabilities are kept as integers, whose sums do not depend on the order in which they are added up.
@@ -41,24 +46,24 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, column: str) -> LanguageModel:
-        """Learn the ``MAX_LANGUAGES`` commonest values of ``lang`` from the texts whose ``split`` is ``train``."""
+        """Learn every value of ``lang`` from the texts whose ``split`` is ``train``."""
         trigrams = _trigrams(texts.where("split = 'train'"), "lang", column)
         counts = materialize(
             trigrams.groupBy("lang", "feature").agg(F.expr("count(*) AS n"), F.expr("count_if(start = 1) AS n_texts"))
         )
         totals = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
-        languages = totals.orderBy(F.desc("n_texts"), "lang").limit(MAX_LANGUAGES).collect()
+        languages = totals.orderBy(F.desc("n_texts"), "lang").collect()
         n_texts = sum(language.n_texts for language in languages)
         priors = {language.lang: int(math.log(language.n_texts / n_texts) * _LOG_SCALE) for language in languages}
 
-        def log_probability(tag: str, n_trigrams: int) -> Column:
-            smoothed = F.coalesce(F.col("counts")[tag], F.lit(0)) + _SMOOTHING
-            return (F.log(smoothed / (n_trigrams + _SMOOTHING * N_FEATURES)) * _LOG_SCALE).cast("int")
+        def log_probability(language: Column) -> Column:
+            smoothed = F.coalesce(F.col("counts")[language.lang], F.lit(0)) + _SMOOTHING
+            return (F.log(smoothed / (language.n + _SMOOTHING * N_FEATURES)) * _LOG_SCALE).cast("int")
 
-        by_tag = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-        per_feature = counts.where(F.col("lang").isin(list(priors))).groupBy("feature").agg(by_tag.alias("counts"))
-        weights = F.array(*(log_probability(language.lang, language.n) for language in languages)).cast("array<int>")
-        return cls(priors, per_feature.select("feature", weights.alias("weights")))
+        sizes = nested_literal([language.asDict() for language in languages], "array<struct<lang: string, n: bigint>>")
+        by_tag = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")
+        weights = F.transform(sizes, log_probability).alias("weights")
+        return cls(priors, counts.groupBy("feature").agg(by_tag).select("feature", weights))
 
     def identify(self, texts: DataFrame, key: str, column: str) -> DataFrame:
         """Add the language ``detected`` in each whole text; null if it has no letter or nothing that was ever seen.
@@ -67,12 +72,13 @@ class LanguageModel:
         """
         if not self.priors:
             return texts.withColumn("detected", F.lit(None).cast("string"))
-        # The profile has at most N_FEATURES rows of MAX_LANGUAGES integers.
-        known = _trigrams(texts, key, column).join(F.broadcast(self.profile), "feature")
-        sums = (F.sum(F.col("weights")[place]) + prior for place, prior in enumerate(self.priors.values()))
-        scores = known.groupBy(key).agg(F.array(*sums).alias("scores"))
-        likeliest = F.get(F.lit(list(self.priors)), F.expr("int(array_position(scores, array_max(scores))) - 1"))
-        return texts.join(scores.select(key, likeliest.alias("detected")), key, "left")
+        known = _trigrams(texts, key, column).join(self.profile, "feature")
+        passes = [_best_tag(known, key, tags) for tags in batched(enumerate(self.priors.values()), TAGS_PER_PASS)]
+        best = reduce(DataFrame.union, passes)
+        if len(passes) > 1:
+            best = best.groupBy(key).agg(F.min("best").alias("best"))
+        likeliest = F.get(nested_literal(list(self.priors), "array<string>"), F.col("best.place"))
+        return texts.join(best.select(key, likeliest.alias("detected")), key, "left")
 
     def save(self, store: TableStore, name: str) -> None:
         store.notes[name] = self.priors
@@ -83,6 +89,12 @@ class LanguageModel:
         return cls(store.notes[name], store.read(name))
 
 
+def _best_tag(known: DataFrame, key: str, tags: Iterable[tuple[int, int]]) -> DataFrame:
+    """The ``best`` of some tags, given by place and prior, for each text: the one with the least ``cost``."""
+    costs = (F.expr(f"struct(-(sum(weights[{place}]) + {prior}) AS cost, {place} AS place)") for place, prior in tags)
+    return known.groupBy(key).agg(F.array_min(F.array(*costs)).alias("best"))
+
+
 def _trigrams(texts: DataFrame, kept: str, column: str) -> DataFrame:
     """One row per trigram of each text that has a letter, with its ``start`` and its hashed ``feature``."""
     words = F.regexp_replace(F.concat(F.lit(" "), F.lower(column), F.lit(" ")), r"\P{L}+", " ")

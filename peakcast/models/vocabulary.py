@@ -10,25 +10,37 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
 
-from peakcast.operators.terms import build_dictionary, corpus_stop_words, prune_vocabulary, term_statistics
+from peakcast.operators import terms as term_operators
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
 
+@dataclass(frozen=True)
+class VocabularyLimits:
+    """Which terms are kept. The defaults suit some thousands of lyrics; raise ``max_occurrences`` with the corpus."""
+
+    max_occurrences: int = term_operators.MAX_OCCURRENCES
+    min_documents: int = term_operators.MIN_DOCUMENTS
+    max_document_share: float = term_operators.MAX_DOCUMENT_SHARE
+    max_terms: int = term_operators.MAX_VOCABULARY
+
+
 @dataclass
 class Vocabulary:
-    """``terms`` (``term, term_id, df``; at most 100,000), the corpus's ``stop_stems`` and its number of documents."""
+    """A bounded table of ``terms`` (``term, term_id, df``), the corpus's ``stop_stems`` and its number of documents."""
 
     terms: DataFrame
     stop_stems: DataFrame
     n_docs: int
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> Vocabulary:
+    def fit(cls, docs: DataFrame, limits: VocabularyLimits = VocabularyLimits()) -> Vocabulary:
         """Choose the vocabulary of documents with an array of ``terms``. Those without any term count too."""
-        statistics = materialize(term_statistics(docs))
-        n_docs = docs.count()
-        return cls(prune_vocabulary(build_dictionary(statistics), n_docs), corpus_stop_words(statistics), n_docs)
+        statistics, n_docs = materialize(term_operators.term_statistics(docs)), docs.count()
+        dictionary = term_operators.build_dictionary(statistics, limits.max_occurrences)
+        bounds = (limits.min_documents, limits.max_document_share, limits.max_terms)
+        terms = materialize(term_operators.prune_vocabulary(dictionary, n_docs, *bounds))
+        return cls(terms, term_operators.corpus_stop_words(statistics, limits.max_occurrences), n_docs)
 
     def __len__(self) -> int:
         return len(self._entries)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -47,8 +48,9 @@ def _inline_lookup(entries: list[Row], entry_type: str) -> Callable[[Column], Co
 
 def _map_by_join(rows: DataFrame, words: Column, entries: DataFrame, rewrite: Rewrite, into: str) -> DataFrame:
     """Gather the entries that each text needs. Texts that happen to share a hash just get some spare entries."""
-    texts = rows.withColumn("_words", words).withColumn("_text", F.xxhash64("_words"))
-    needed = lookup_join(texts.select("_text", F.explode(F.array_distinct("_words")).alias("word")), entries, ["word"])
-    found = needed.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("word", "entry"))).alias("_found"))
-    rewritten = F.transform("_words", lambda word: rewrite(word, F.col("_found")[word]))
-    return lookup_join(texts, found, ["_text"], "left").withColumn(into, rewritten).drop("_text", "_words", "_found")
+    spelled, digest, found = (f"_{part}_{uuid4().hex}" for part in ("words", "digest", "entries"))
+    texts = rows.withColumn(spelled, words).withColumn(digest, F.xxhash64(spelled))
+    needed = lookup_join(texts.select(digest, F.explode(F.array_distinct(spelled)).alias("word")), entries, ["word"])
+    maps = needed.groupBy(digest).agg(F.map_from_entries(F.collect_set(F.struct("word", "entry"))).alias(found))
+    rewritten = F.transform(spelled, lambda word: rewrite(word, F.col(found)[word]))
+    return lookup_join(texts, maps, [digest], "left").withColumn(into, rewritten).drop(digest, spelled, found)

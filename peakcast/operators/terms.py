@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from peakcast.functions.arrays import term_counts
 from peakcast.functions.lyrics import lyric_words
 from peakcast.functions.stems import SuffixRule, stem_words
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.lookup import map_words
 from peakcast.operators.ranking import leading_rows
+from peakcast.sources.scratch import materialize
 
 # A stem that occurs more often than this in the whole corpus is a stop word.
 MAX_OCCURRENCES = 750
@@ -24,8 +26,8 @@ MAX_OCCURRENCES = 750
 MIN_DOCUMENTS = 15
 MAX_DOCUMENT_SHARE = 0.5
 MAX_VOCABULARY = 100_000
-# The rules become part of the plan, so their number is checked.
-MAX_SUFFIX_RULES = 1_000
+# Up to this many suffix rules become part of the plan. More stay a table, which is joined.
+MAX_INLINE_RULES = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,14 +35,12 @@ class WordRules:
     """What is known about a language's words: stop words and lemmas, and the suffix rules."""
 
     word_forms: DataFrame
-    suffix_rules: Sequence[SuffixRule]
+    suffix_rules: Sequence[SuffixRule] | DataFrame
 
     @classmethod
     def from_tables(cls, word_forms: DataFrame, suffix_rules: DataFrame) -> WordRules:
-        rules = suffix_rules.select(*SuffixRule._fields).limit(MAX_SUFFIX_RULES + 1).collect()
-        if len(rules) > MAX_SUFFIX_RULES:
-            raise ValueError(f"a stemmer may have at most {MAX_SUFFIX_RULES} suffix rules")
-        return cls(word_forms, [SuffixRule(*rule) for rule in rules])
+        head = suffix_rules.select(*SuffixRule._fields).limit(MAX_INLINE_RULES + 1).collect()
+        return cls(word_forms, suffix_rules if len(head) > MAX_INLINE_RULES else [SuffixRule(*rule) for rule in head])
 
 
 def remove_stop_words(docs: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
@@ -60,7 +60,10 @@ def stem_tokens(docs: DataFrame, rules: WordRules) -> DataFrame:
     """Add the ``lemmas`` of the ``tokens``, and their stems as ``terms``."""
     lemmas = rules.word_forms.where("lemma IS NOT NULL").select("token", "lemma")
     docs = map_words(docs, F.col("tokens"), lemmas, lambda token, entry: F.coalesce(entry.lemma, token), "lemmas")
-    return docs.withColumn("terms", stem_words(F.col("lemmas"), rules.suffix_rules))
+    if not isinstance(rules.suffix_rules, DataFrame):
+        return docs.withColumn("terms", stem_words(F.col("lemmas"), rules.suffix_rules))
+    stems = _stem_by_join(docs.select(F.explode("lemmas").alias("word")).distinct(), rules.suffix_rules)
+    return map_words(docs, F.col("lemmas"), stems, lambda _, entry: entry.stem, "terms")
 
 
 def stem_corpus(docs: DataFrame, rules: WordRules) -> DataFrame:
@@ -108,8 +111,8 @@ def prune_vocabulary(
 
 
 def bag_of_words(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``count_terms`` for the terms of a pruned, and so bounded, vocabulary, with their ``term_id`` and ``df``."""
-    return count_terms(docs).join(F.broadcast(vocabulary), "term")
+    """``count_terms`` for the terms of a vocabulary, with their ``term_id`` and ``df``."""
+    return lookup_join(count_terms(docs), vocabulary, ["term"])
 
 
 def tfidf(bag: DataFrame, n_docs: int, key: str) -> DataFrame:
@@ -117,3 +120,15 @@ def tfidf(bag: DataFrame, n_docs: int, key: str) -> DataFrame:
     raw = bag.withColumn("weight", F.col("tf") * F.log2(n_docs / F.col("df")))
     length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(key)))
     return raw.withColumn("weight", F.try_divide("weight", length))
+
+
+def _stem_by_join(words: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``stem`` of each distinct ``word``. In every step, the endings of a word meet the rules that name them."""
+    stems = materialize(words.withColumn("stem", F.col("word")))
+    for (step,) in sorted(rules.select("step").distinct().collect()):
+        cuts = stems.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("stem"))))
+        endings = cuts.withColumn("suffix", F.expr("substr(stem, kept + 1)"))
+        fitting = lookup_join(endings, rules.where(F.col("step") == step), ["suffix"]).where("kept >= min_stem")
+        changed = fitting.groupBy("word").agg(F.expr("min_by(left(stem, kept) || replacement, rule_id) AS changed"))
+        stems = materialize(stems.join(changed, "word", "left").selectExpr("word", "coalesce(changed, stem) AS stem"))
+    return stems

@@ -33,6 +33,13 @@ def test_a_text_is_judged_by_its_letters_or_not_at_all(spark, store):
     assert dict(tuples(LanguageModel.load(store, "model").identify(texts, "n", "text"), "text", "detected")) == expected
 
 
+def test_every_one_of_many_tags_is_learned(spark):
+    rows = [(n, f"tag{n}", chr(0x4E00 + 67 * n) * 20, "train") for n in range(250)]
+    texts = table(spark, TEXTS, rows)
+    judged = LanguageModel.fit(texts, "text").identify(texts, "n", "text")
+    assert tuples(judged, "n", "detected") == [row[:2] for row in rows]
+
+
 def test_without_tagged_texts_nothing_is_detected(spark):
     rows = [(1, None, "hello", None), (2, "und", "hello", None), (3, "en", "123", None), (4, "en", None, None)]
     texts = split_by_tag(table(spark, TEXTS, rows), "n", "text")

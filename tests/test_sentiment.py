@@ -112,3 +112,11 @@ def test_a_song_without_posts_gets_zeros(spark, lexicon):
         [("A", "x", week, text) for text in ("love", "?")],
     )
     assert tuples(sentiment.post_sentiment(songs, opinions, lexicon)) == [("a", 2, 50.0, 50.0, 0.0), ("b", 0, 0, 0, 0)]
+
+
+def test_a_lexicon_too_large_for_the_plan_gives_the_same_scores(spark, lexicon):
+    large = lexicon.union(spark.range(25_000).selectExpr("'unused' || id", "'valence'", "1D"))
+    texts = ["not very GOOD, but love!", "bad\nmeh\n\nlove", "bad\nmeh\n\nlove", "", None]
+    assert scores(spark, large, texts) == scores(spark, lexicon, texts)
+    pages = table(spark, "lyric_id int, lyrics string", enumerate(texts))
+    assert tuples(sentiment.lyric_sentiment(pages, large)) == tuples(sentiment.lyric_sentiment(pages, lexicon))

@@ -2,10 +2,11 @@
 
 import pytest
 
-from peakcast.models.vocabulary import Vocabulary
+from peakcast.inputs import Inputs
+from peakcast.models.vocabulary import Vocabulary, VocabularyLimits
 from peakcast.operators import terms
 from peakcast.sources import schemas
-from tests.support import planted_corpus, table, tuples
+from tests.support import assert_same_rows, planted_corpus, table, tuples
 
 STATISTICS = "term string, df long, n_occurrences long"
 
@@ -47,3 +48,17 @@ def test_vectors_hold_the_same_weights_as_the_table(spark):
         for term_id, weight in zip(row.vector.indices.tolist(), row.vector.values.tolist())
     }
     assert in_vectors == pytest.approx({row[:2]: row[2] for row in tuples(weights, "doc", "term_id", "weight")})
+
+
+def test_rules_too_many_for_the_plan_give_the_same_stems(spark, sample_folder):
+    inputs = Inputs(spark, sample_folder)
+    rules = inputs.table("suffix_rules").union(table(spark, schemas.SUFFIX_RULES, [(-1, 99, "", "é", 9)]))
+    unused = spark.range(10**6, 10**6 + terms.MAX_INLINE_RULES).selectExpr("id", "99", "string(id)", "''", "0")
+    few, many = (terms.WordRules.from_tables(inputs.table("word_forms"), rows) for rows in (rules, rules.union(unused)))
+    assert isinstance(few.suffix_rules, list) and not isinstance(many.suffix_rules, list)
+    assert_same_rows(terms.stem_corpus(inputs.english_pages, many), terms.stem_corpus(inputs.english_pages, few))
+
+
+def test_the_limits_of_the_vocabulary_can_be_set(spark):
+    assert len(Vocabulary.fit(planted_corpus(spark), VocabularyLimits(max_terms=7))) == 7
+    assert len(Vocabulary.fit(planted_corpus(spark), VocabularyLimits(max_occurrences=50))) == 0
