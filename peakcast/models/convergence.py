@@ -1,132 +1,55 @@
-"""Fitting the topics one pass at a time, to see how many passes they need.
+"""Fitting the topics with more and more passes, to see how many they need.
 
-Spark's LDA estimator cannot go on from a fitted model, and starting over for every further pass would make the work
-quadratic. This module takes the same variational step with the same priors and learning rate: tasks work out the
-expected topic counts of their documents, Spark adds them up, and the topics, ten numbers for each term of the bounded
-vocabulary, move towards the sum. Every pass reads the same stored table, so no lineage builds up.
+Spark's estimator cannot go on from a fitted model. Doubling the passes each time keeps all the fits together under
+twice the work of the last, and every fit reads the same stored vectors.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from peakcast.columns import N_TOPICS
-from peakcast.models.sampling import split_train_test
-from peakcast.models.topics import LEARNING_DECAY, LEARNING_OFFSET, TOPIC_SEED, Weighting
+from peakcast.models.sampling import split_train_test, stable_layout
+from peakcast.models.topics import TopicModel, Weighting, has_known_terms, topic_vectors
 from peakcast.models.vocabulary import Vocabulary
-from peakcast.operators.terms import bag_of_words, tfidf
 from peakcast.sources.scratch import materialize
 from peakcast.sources.tables import small_table
 
-# Tasks get this module's functions along with their code, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PRIOR = 1 / N_TOPICS
-_MIXTURE_STEPS = 20
 _REPORT = "passes int, perplexity double, improvement double, converged boolean, above_best double"
 
 
 def fit_until_converged(
-    docs: DataFrame, key: str, weighting: Weighting = "tfidf", tolerance: float = 0.01, max_passes: int = 100
+    docs: DataFrame, key: str, weighting: Weighting = "tfidf", tolerance: float = 0.01, max_passes: float = math.inf
 ) -> DataFrame:
-    """Make passes over four fifths of the documents until the perplexity of the others falls by under ``tolerance``.
+    """Fit to four fifths of the documents until the perplexity of the others falls by under ``tolerance`` a pass.
 
-    One row per number of ``passes`` gives the held-out ``perplexity``, its relative ``improvement``, whether the fit
-    has ``converged``, and by what share it is ``above_best``. There are no rows if no held-out term is known.
+    One row per number of ``passes`` gives the held-out ``perplexity``, its relative ``improvement`` per added pass,
+    whether the fit has ``converged``, and by what share it is ``above_best``. There are no rows if no held-out term is
+    known.
     """
-    docs = split_train_test(docs, key)
-    vocabulary = Vocabulary.fit(docs.where("split = 'train'"))
-    bags = _stored_bags(docs, key, vocabulary, weighting)
-    train, held_out = bags.where("split = 'train'"), bags.where("split = 'test'")
-
     rows: list[tuple] = []
-    if not held_out.isEmpty():
-        topics = np.random.default_rng(TOPIC_SEED).gamma(100, 1 / 100, (len(vocabulary), N_TOPICS))
-        previous = None
-        for passes in range(1, max_passes + 1):
-            expected = _sum_over_documents(train, _expected_counts, topics, topics.size).reshape(topics.shape)
-            rate = (LEARNING_OFFSET + passes) ** -LEARNING_DECAY
-            topics = (1 - rate) * topics + rate * (_PRIOR + expected)
-
-            log_likelihood, n_terms = _sum_over_documents(held_out, _likelihood_and_size, topics, 2)
-            perplexity = math.exp(-log_likelihood / n_terms)
-            improvement = None if previous is None else 1 - perplexity / previous
-            converged = improvement is not None and improvement < tolerance
-            rows.append((passes, perplexity, improvement, converged))
-            if converged:
-                break
-            previous = perplexity
-
+    for passes, perplexity in _perplexities(split_train_test(docs, key), key, weighting):
+        improvement = 1 - (perplexity / rows[-1][1]) ** (1 / (passes - rows[-1][0])) if rows else None
+        converged = improvement is not None and improvement < tolerance
+        rows.append((passes, perplexity, improvement, converged))
+        if converged or 2 * passes > max_passes:
+            break
     best = min((row[1] for row in rows), default=math.nan)
     return small_table(docs.sparkSession, [(*row, row[1] / best - 1) for row in rows], _REPORT)
 
 
-def _stored_bags(docs: DataFrame, key: str, vocabulary: Vocabulary, weighting: Weighting) -> DataFrame:
-    """The ``terms`` of each document that has any. Held-out ones keep raw counts, which is how topics are used."""
-    weighted = tfidf(bag_of_words(docs, vocabulary.terms), vocabulary.n_docs, key)
-    fitted = {"tfidf": "weight", "counts": "tf"}[weighting]
-    term = F.struct("term_id", F.expr(f"double(IF(split = 'train', {fitted}, tf)) AS weight"))
-    return materialize(weighted.groupBy(key, "split").agg(F.collect_list(term).alias("terms")).drop(key))
-
-
-def _sum_over_documents(bags: DataFrame, measure: Callable, topics: np.ndarray, size: int) -> np.ndarray:
-    """Add up, over all batches of documents, the ``size`` numbers that ``measure`` gives for a batch."""
-    shared = bags.sparkSession.sparkContext.broadcast(topics)
-    cells = bags.mapInArrow(partial(_sum_partition, measure, shared, size), "cell bigint, amount double")
-    sums = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    shared.unpersist()
-    return np.bincount(sums["cell"].to_numpy(), sums["amount"].to_numpy(), size)
-
-
-def _sum_partition(
-    measure: Callable, topics: Broadcast, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(size)
-    for batch in batches:
-        term_ids, weights = (field.to_numpy() for field in batch["terms"].flatten().flatten())
-        total += measure(topics.value, batch["terms"].value_parent_indices().to_numpy(), term_ids, weights)
-    cells = total.nonzero()[0]
-    yield pa.record_batch({"cell": cells, "amount": total[cells]})
-
-
-def _expected_counts(topics: np.ndarray, docs: np.ndarray, term_ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    _, shares = _infer(topics, docs, term_ids, weights)
-    cells = term_ids[:, None] * N_TOPICS + np.arange(N_TOPICS)
-    return np.bincount(cells.ravel(), shares.ravel(), topics.size)
-
-
-def _likelihood_and_size(topics: np.ndarray, docs: np.ndarray, term_ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    mixtures, _ = _infer(topics, docs, term_ids, weights)
-    mixtures /= mixtures.sum(axis=1, keepdims=True)
-    chances = np.einsum("ij,ij->i", mixtures[docs], topics[term_ids] / topics.sum(axis=0))
-    return np.array([weights @ np.log(chances), weights.sum()])
-
-
-def _infer(
-    topics: np.ndarray, docs: np.ndarray, term_ids: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's unscaled mixture, and how the weight of each of its terms is shared among the topics."""
-    term_pull = _exp_digamma(topics[term_ids]) / _exp_digamma(topics.sum(axis=0))
-    starts = np.flatnonzero(np.diff(docs, prepend=-1))
-    mixtures = np.ones((len(starts), N_TOPICS))
-    for _ in range(_MIXTURE_STEPS):
-        shares = _exp_digamma(mixtures)[docs] * term_pull
-        shares *= (weights / shares.sum(axis=1))[:, None]
-        mixtures = _PRIOR + np.add.reduceat(shares, starts)
-    return mixtures, shares
-
-
-def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """``exp(digamma(x))`` to six digits: the recurrence moves ``x`` up by four, where a short series is enough."""
-    moved = x + 4
-    series = -1 / (2 * moved) - 1 / (12 * moved**2) + 1 / (120 * moved**4)
-    return moved * np.exp(series - sum(1 / (x + step) for step in range(4)))
+def _perplexities(docs: DataFrame, key: str, weighting: Weighting) -> Iterator[tuple[int, float]]:
+    train, test = docs.where("split = 'train'"), docs.where("split = 'test'")
+    vocabulary = Vocabulary.fit(train)
+    if not vocabulary:
+        return
+    held_out = materialize(topic_vectors(vocabulary, test, key, "counts")).where(has_known_terms())
+    if not (n_held_out := held_out.count()):
+        return
+    vectors = materialize(topic_vectors(vocabulary, train, key, weighting))
+    for passes in (2**doublings for doublings in count()):
+        model = TopicModel.fit_vectors(vocabulary, vectors, key, passes)
+        yield passes, model.perplexity(stable_layout(held_out, key, n_held_out))

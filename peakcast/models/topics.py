@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peakcast.columns import N_TOPICS, TOPIC_WEIGHTS
 from peakcast.models.sampling import stable_layout
-from peakcast.models.vocabulary import Vocabulary
+from peakcast.models.vocabulary import Vocabulary, VocabularyLimits
 from peakcast.sources.store import TableStore
 
 Weighting = Literal["tfidf", "counts"]
@@ -26,6 +27,7 @@ LEARNING_DECAY = 0.5
 # A topic with less weight than this counts as absent from a text.
 MIN_TOPIC_WEIGHT = 0.01
 TERMS_PER_TOPIC = 10
+TERMS_PER_EXPLANATION = 5
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,33 @@ class TopicModel:
     lda: LocalLDAModel | None
 
     @classmethod
-    def fit(cls, docs: DataFrame, key: str, weighting: Weighting = "tfidf", passes: int = PASSES) -> TopicModel:
+    def fit(
+        cls,
+        docs: DataFrame,
+        key: str,
+        weighting: Weighting = "tfidf",
+        passes: int = PASSES,
+        limits: VocabularyLimits = VocabularyLimits(),
+    ) -> TopicModel:
         """Learn vocabulary and topics from documents with a unique ``key`` and an array of ``terms``."""
-        vocabulary = Vocabulary.fit(docs)
+        vocabulary = Vocabulary.fit(docs, limits)
         if not vocabulary:
             return cls(vocabulary, None)
-        vectorize = {"tfidf": vocabulary.tfidf_vectors, "counts": vocabulary.count_vectors}[weighting]
-        corpus = stable_layout(vectorize(docs, "_bag").select(key, "_bag"), key, vocabulary.n_docs)
-        return cls(vocabulary, _estimator(passes).fit(corpus))
+        return cls.fit_vectors(vocabulary, topic_vectors(vocabulary, docs, key, weighting), key, passes)
+
+    @classmethod
+    def fit_vectors(cls, vocabulary: Vocabulary, vectors: DataFrame, key: str, passes: int) -> TopicModel:
+        """Learn topics from the ``topic_vectors`` of the documents that the vocabulary was chosen from."""
+        return cls(vocabulary, _estimator(passes).fit(stable_layout(vectors, key, vocabulary.n_docs)))
+
+    def perplexity(self, counts: DataFrame) -> float:
+        """Spark's bound on the perplexity per term of some ``topic_vectors`` of counts, which must hold a term.
+
+        The bound includes a penalty on the topics themselves, which would swamp a small set of documents. It is all
+        that is left of the bound for no documents at all, and is taken off.
+        """
+        log_likelihood = self.lda.logLikelihood(counts) - self.lda.logLikelihood(counts.limit(0))
+        return math.exp(-log_likelihood / counts.agg(F.sum(_total("_bag"))).first()[0])
 
     def describe(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
         """Each topic's likeliest terms, ranked from 1, with their probability in the topic as ``weight``."""
@@ -75,6 +96,22 @@ class TopicModel:
         mixture = F.when(F.col("n_known") > 0, weights).otherwise(uniform)
         return inferred.select(*kept, "n_known", mixture.alias("mixture"))
 
+    def explain(self, docs: DataFrame, n_terms: int = TERMS_PER_EXPLANATION) -> DataFrame:
+        """One row per document and topic that has weight, ranked from 1, with the topic's likeliest terms."""
+        listed = F.sort_array(F.collect_list(F.struct("term_rank", "term", "weight"))).alias("top")
+        top = F.coalesce("top", F.array())
+        ranked = rank_topics(self.infer(docs)).select("*", F.posexplode("topics").alias("place", "topic"))
+        # There is one description for each of the ten topics.
+        return ranked.join(F.broadcast(self.describe(n_terms).groupBy("topic").agg(listed)), "topic", "left").select(
+            *docs.drop("terms").columns,
+            F.expr("place + 1 AS topic_rank"),
+            "n_known",
+            "topic",
+            F.expr("weights[place] AS weight"),
+            top["term"].alias("top_terms"),
+            top["weight"].alias("term_weights"),
+        )
+
     def save(self, store: TableStore) -> None:
         self.vocabulary.save(store)
         store.notes["has_topics"] = self.lda is not None
@@ -83,10 +120,23 @@ class TopicModel:
 
     @classmethod
     def load(cls, store: TableStore) -> TopicModel:
+        if "has_topics" not in store.notes:
+            raise FileNotFoundError(f"{store.root} holds no topic model")
         vocabulary = Vocabulary.load(store)
         return cls(vocabulary, LocalLDAModel.load(store.model_folder("topics")) if store.notes["has_topics"] else None)
 
 
+def topic_vectors(vocabulary: Vocabulary, docs: DataFrame, key: str, weighting: Weighting) -> DataFrame:
+    """Each document's key and its terms as the sparse vector that topics are fitted to."""
+    vectorize = {"tfidf": vocabulary.tfidf_vectors, "counts": vocabulary.count_vectors}[weighting]
+    return vectorize(docs, "_bag").select(key, "_bag")
+
+
+def has_known_terms() -> Column:
+    """Whether one of the ``topic_vectors`` of counts holds any term."""
+    return _total("_bag") > 0
+
+
 def topic_columns(inferred: DataFrame) -> DataFrame:
     """Spread the ``mixture`` over the feature columns ``topic_0`` to ``topic_9``."""
     weights = (f"mixture[{topic}] AS {name}" for topic, name in enumerate(TOPIC_WEIGHTS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.inputs import Inputs
+from peakcast.jobs.training import Training
 from peakcast.models import topics
 from peakcast.models.convergence import fit_until_converged
 from peakcast.models.topics import TopicModel, Weighting
@@ -40,6 +41,16 @@ def rank_unseen_topics(spark: SparkSession, folder: str) -> DataFrame:
     return topics.rank_topics(_fit_and_reload(inputs, "tfidf").infer(docs))
 
 
+def explain_unseen_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """What each lyric outside the training set is about: its topics in the classifier's model, with their terms."""
+    inputs, store = Inputs(spark, folder), TableStore.create(spark, "training")
+    trained_on = Training(inputs, store).result("training_features").select("song_id")
+    songs = store.read("song_summary").join(trained_on, "song_id", "left_semi")
+    seen = attach_lyrics(songs, inputs.pages.drop("lyrics")).select("lyric_id").dropna().distinct()
+    unseen = inputs.english_pages.join(seen, "lyric_id", "left_anti")
+    return TopicModel.load(store).explain(stem_corpus(unseen, inputs.word_rules))
+
+
 def topics_by_tier_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics go with high chart peaks, year by year."""
     inputs = Inputs(spark, folder)
@@ -48,7 +59,7 @@ def topics_by_tier_and_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_fit_convergence(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out perplexity of the topics after each pass, until it stops improving."""
+    """The held-out perplexity of the topics after more and more passes, until it stops improving."""
     return fit_until_converged(materialize(Inputs(spark, folder).stemmed_pages), "lyric_id")
 
 
