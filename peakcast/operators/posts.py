@@ -13,9 +13,11 @@ from peakcast.functions.arrays import once
 from peakcast.functions.dates import LOOKBACK_DAYS, utc_day
 from peakcast.functions.posts import clean_post, remove_song_mentions
 from peakcast.functions.titles import post_query
+from peakcast.operators.bitmaps import bitmap_filter
 from peakcast.operators.joins import salted_join
 from peakcast.operators.ranking import top_rows
 from peakcast.periods import Period
+from peakcast.sources.scratch import materialize
 
 # A song's post sentiment rests on this many of its newest posts.
 POSTS_PER_SONG = 100
@@ -89,10 +91,18 @@ def cap_posts(song_posts: DataFrame, keys: Sequence[str] = SONG_WEEK, n: int = P
     return top_rows(song_posts, keys, [F.desc("ts"), "post_id"], n, "post_rank")
 
 
+def fetch_texts(chosen: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add the ``lang`` and ``clean_text`` of each ``post_id``. Texts cross one shuffle, and most others none at all."""
+    chosen = materialize(chosen)
+    may_be_chosen = bitmap_filter(chosen.select(F.xxhash64("post_id")))
+    texts = posts.where(may_be_chosen(F.xxhash64("post_id"))).select("post_id", "lang", "text")
+    return with_clean_text(chosen.join(texts.dropDuplicates(["post_id"]), "post_id")).drop("text")
+
+
 def newest_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
-    """The 100 newest posts of the two weeks before each song's week, with their cleaned text."""
-    found = posts_for_songs(songs, posts.select("query", "post_id", "ts", "lang", "text"))
-    return with_clean_text(cap_posts(found))
+    """The 100 newest posts of the two weeks before each song's week. They are picked by id and time alone."""
+    searched = posts.where("query IS NOT NULL")
+    return fetch_texts(cap_posts(posts_for_songs(songs, searched.select("query", "post_id", "ts"))), searched)
 
 
 def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from peakcast.columns import CREDITED_SONG, POST_SHARES, SENTIMENT_BUCKETS
 from peakcast.functions.dates import utc_day, weeks_looking_back_on
 from peakcast.functions.sentiment import compound_score, sentiment_bucket, sentiment_tokens
+from peakcast.operators.keywords import keyword_index, mentions_before_week
 from peakcast.operators.lookup import map_words
 from peakcast.operators.lyrics import filter_language, lyric_lines
-from peakcast.operators.posts import SONG_WEEK, all_song_posts, post_opinions
+from peakcast.operators.posts import SONG_WEEK, all_song_posts, cap_posts, fetch_texts, post_opinions
+from peakcast.sources.scratch import materialize
 
 BUCKET_COUNTS = tuple(f"n_{bucket}" for bucket in SENTIMENT_BUCKETS)
 
@@ -22,7 +24,7 @@ _LEXICON_KINDS = ("valence", "booster", "negator")
 def score_sentiment(texts: DataFrame, lexicon: DataFrame, column: str = "text") -> DataFrame:
     """Add each text's ``compound`` score and its ``bucket``. A text without a known word is neutral.
 
-    Every text is scored within its own row, so this needs no shuffle and also works on a stream.
+    Every text is scored within its own row, so this needs no shuffle unless the lexicon is very large.
     """
     entries = lexicon.selectExpr("token", *(f"IF(kind = '{kind}', value, NULL) AS {kind}" for kind in _LEXICON_KINDS))
     text, tokens, words = F.col(column), F.col("_tokens"), F.col("_words")
@@ -65,6 +67,21 @@ def post_sentiment(songs: DataFrame, opinions: DataFrame, lexicon: DataFrame) ->
     return shares.select("song_id", "n_posts", *POST_SHARES).fillna(0)
 
 
+def keyword_post_sentiment(song_weeks: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each row of a stored table of distinct titles, credits and weeks: the sentiment of the posts that name it.
+
+    ``n_found`` counts the posts of the two weeks before, and ``n_feed`` those of them that no search fetched. The
+    shares rest on the English opinions among the 100 newest, and are 0 without any.
+    """
+    index = keyword_index(song_weeks.select(*CREDITED_SONG).distinct(), keys=CREDITED_SONG)
+    index = materialize(song_weeks.join(index, list(CREDITED_SONG)))
+    flagged = posts.withColumn("is_feed", F.isnull("query"))
+    found = materialize(mentions_before_week(index, flagged, keys=SONG_WEEK, post_columns=("post_id", "ts", "is_feed")))
+    counts = found.groupBy(*SONG_WEEK).agg(F.count("*").alias("n_found"), F.count_if("is_feed").alias("n_feed"))
+    shares = opinion_shares(post_opinions(fetch_texts(cap_posts(found), filter_language(posts))), lexicon)
+    return song_weeks.join(counts, list(SONG_WEEK), "left").join(shares, list(SONG_WEEK), "left").fillna(0)
+
+
 def score_song_posts(songs: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The bucket of every English opinion about one of the distinct ``songs``, once per post."""
     opinions = post_opinions(all_song_posts(songs, filter_language(posts)))

@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from peakcast.jobs.training import train_and_evaluate
 from peakcast.session import local_session
 from peakcast.sources.store import TableStore
 from tests.rough_tables import write_rough_tables
-from tests.support import data_folder
+from tests.support import data_folder, executed_plan
 
 # Every example is a whole table and costs a Spark job, so there are few of them.
 settings.register_profile(
@@ -56,3 +56,17 @@ def rough_folder(sample_folder: str, tmp_path_factory: pytest.TempPathFactory) -
 def trained(spark: SparkSession, rough_folder: str, tmp_path_factory: pytest.TempPathFactory) -> TableStore:
     """One finished training run on the rough tables."""
     return train_and_evaluate(spark, rough_folder, str(tmp_path_factory.mktemp("models")))
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all the tables that a query writes on its way."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -6,6 +6,8 @@ import io
 import math
 import os
 import random
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -25,6 +27,8 @@ from peakcast.sources.schemas import CHART_ENTRIES, TABLES
 from peakcast.sources.store import TableStore
 
 WORDS_PER_THEME = 12
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def data_folder(name: str) -> str:
@@ -118,6 +122,20 @@ def executed_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_partition_share(rows: DataFrame, column: str) -> float:
+    """Reading ``column`` keeps the optimizer from dropping the step that computes it."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), column).collect()).values()
+    return max(sizes) / sum(sizes)
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that cross each shuffle of the plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
     """The value of an expression on the column ``text`` for each of ``texts``."""
     rows = table(spark, "n int, text string", enumerate(texts)).select("n", expression).collect()

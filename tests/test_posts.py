@@ -11,7 +11,7 @@ from peakcast.operators import keywords, posts
 from peakcast.operators.enrichment import english_opinions
 from peakcast.periods import Period
 from peakcast.sources import schemas
-from tests.support import configured, executed_plan, post, table, tuples
+from tests.support import NO_BROADCAST, configured, executed_plan, post, shuffled_columns, table, tuples
 
 WEEK = date(2020, 1, 18)
 MIDNIGHT = datetime(2020, 1, 18, tzinfo=UTC)
@@ -77,3 +77,24 @@ def test_scoring_one_week_scans_only_its_posts(spark, sample_folder):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(Inputs(spark, sample_folder).posts_before(Period(WEEK, WEEK)))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
+
+
+def test_a_keyword_search_shuffles_no_text_and_only_the_posts_with_an_anchor(spark, tmp_path):
+    yesterday = MIDNIGHT - timedelta(1)
+    rows = [post(n, yesterday, f"the word{n}") for n in range(2_000)] + [post(-1, yesterday, "Glow, the one by Ana")]
+    table(spark, schemas.POSTS, rows).write.parquet(str(tmp_path / "posts"))
+    index = keywords.keyword_index(table(spark, SONGS, [("g", "The Glow", "Ana", WEEK)]))
+    with configured(spark, NO_BROADCAST):
+        found = keywords.mentions_before_week(index, spark.read.parquet(str(tmp_path / "posts")))
+        assert not any("text" in columns for columns in shuffled_columns(found))
+        assert tuples(found, "post_id") == [(-1,)]
+    passed_on = spark.read.parquet(*found.inputFiles())
+    assert "text" not in passed_on.columns and passed_on.count() < 20
+
+
+def test_post_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder):
+    inputs = Inputs(spark, sample_folder)
+    with configured(spark, NO_BROADCAST):
+        opinions = english_opinions(inputs.training_song_weeks(), inputs.posts_before())
+        # While copies of a post are dropped, its text travels as the aggregate "first".
+        assert sum(bool(columns & {"text", "clean_text", "first"}) for columns in shuffled_columns(opinions)) == 1

@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 import statistics
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +12,16 @@ from peakcast.operators import ranking
 from peakcast.operators.components import group_by_shared_values
 from peakcast.operators.joins import lookup_join, salted_join
 from peakcast.operators.lookup import map_words
-from tests.support import assert_same_rows, configured, executed_plan, table, tuples
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import (
+    NO_BROADCAST,
+    NO_COALESCING,
+    assert_same_rows,
+    configured,
+    executed_plan,
+    largest_partition_share,
+    table,
+    tuples,
+)
 
 
 def skewed_rows(spark, n):
@@ -24,12 +29,6 @@ def skewed_rows(spark, n):
     return spark.range(n, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id % 999) AS key")
 
 
-def largest_partition_share(rows, column):
-    """Reading ``column`` keeps the optimizer from dropping the step that computes it."""
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), column).collect()).values()
-    return max(sizes) / sum(sizes)
-
-
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = ranking.top_rows(skewed_rows(spark, 1_000), ["key"], [F.desc("id")], 2, "place").where("key = 0")
     assert tuples(top) == [(998, 0, 2), (999, 0, 1)]
