@@ -30,5 +30,6 @@ def playlist_candidates(
     history: DataFrame, playlists: DataFrame, metadata: DataFrame, features: DataFrame
 ) -> DataFrame:
     """The scoring rows of each week's playlists: their tracks that are uncharted or rising."""
-    matched = candidates.match_chart_exact(catalog.union_playlists(playlists), metadata, history)
-    return candidates.candidate_records(matched, features, catalog.largest_playlist_run(playlists))
+    size = catalog.largest_playlist_run(playlists)
+    matched = candidates.match_chart_exact(catalog.union_playlists(playlists, size), metadata, history)
+    return candidates.candidate_records(matched, features, size)

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import CHART_AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, RUN
+from peakcast.functions.arrays import let
+from peakcast.functions.tiers import peak_tier
 from peakcast.functions.titles import GUEST_MARKERS, make_song_id, normalize_title, strip_featured
 from peakcast.operators.catalog import PLAYLIST_GUEST_MARKERS, attach_audio
-from peakcast.operators.charts import STANDING, rising_at_peak
+from peakcast.operators.charts import STANDING, largest_edition, rising_at_peak
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, number_rows
+from peakcast.sources.scratch import materialize
 
 MATCH_COLUMNS = (*RUN, "track_id", "list_rank", *CREDITED_SONG, "chart_song_id", "position")
 CANDIDATE_COLUMNS = (
@@ -30,31 +33,64 @@ MAX_SCANNED_EDITION = 250
 _PIECE_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 
 
-def match_chart_exact(listed: DataFrame, metadata: DataFrame, history: DataFrame) -> DataFrame:
-    """Match each listed track to the row of its run with the same title, whose credit contains its lead artist."""
+def match_chart_exact(
+    listed: DataFrame, metadata: DataFrame, history: DataFrame, edition_size: int | None = None
+) -> DataFrame:
+    """Match each listed track to the row of its run with the same title, whose credit contains its lead artist.
+
+    ``edition_size`` is the number of rows of the largest edition, which is measured if it is not given. In a crowded
+    edition, where any number of rows may share a title, the join is also on a piece of the artist's name.
+    """
     tracks = lookup_join(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS), ["track_id"])
-    # All later steps rank rows within a run, so this one shuffle serves them all.
-    return _last_match(_matches(tracks, _chart_side(history), "song = chart_song").repartition(*RUN))
+    size = largest_edition(history) if edition_size is None else edition_size
+    return _match(tracks.withColumn("title", F.col("song")), history, "title = chart_song", size)
 
 
 def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFrame, edition_size: int) -> DataFrame:
     """Like ``match_chart_exact``, but the track's normalised title need only contain the chart's title.
 
-    Containment gives a join no key, so the way depends on ``edition_size``, the number of rows of the largest
-    edition. An edition of the usual size is simply scanned for each of its tracks. A crowded one is joined on pieces of
-    text, for title and artist at once: if one text contains another, the other's opening is among its pieces.
+    Containment gives a join no key. An edition of the usual size is simply scanned for each of its tracks. A crowded
+    one is joined on pieces of text, for title and artist at once: if one text contains another, the other's opening is
+    among its pieces.
     """
-    titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("norm_title", normalize_title(F.col("song")))
-    tracks, titles_fit = lookup_join(listed, titled, ["track_id"]), "contains(norm_title, chart_song)"
-    if edition_size <= MAX_SCANNED_EDITION:
-        return _last_match(_matches(tracks, _chart_side(history), titles_fit)).drop("norm_title")
+    titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("title", normalize_title(F.col("song")))
+    return _match(lookup_join(listed, titled, ["track_id"]), history, "contains(title, chart_song)", edition_size)
 
-    crowded = history.groupBy(*RUN).agg((F.count("*") > MAX_SCANNED_EDITION).alias("crowded")).where("crowded")
-    tracks = _with_pieces(tracks, crowded, containing="norm_title", contained="performer")
-    chart = _chart_side(_with_pieces(history, crowded, containing="performer", contained="song"), "piece", "opening")
-    # Size estimates ignore exploded rows, and would let Spark broadcast a hundred times more than it thinks.
-    matches = _matches(tracks, chart.hint("merge"), f"piece = chart_opening AND opening = chart_piece AND {titles_fit}")
-    return _last_match(matches.drop("norm_title", "piece", "opening", "chart_piece", "chart_opening"))
+
+def track_outcomes(listed: DataFrame, metadata: DataFrame, history: DataFrame) -> DataFrame:
+    """For each chart and listed track: when it was first listed and first charted, and its peak after the listing.
+
+    A track's chart rows are those that ``match_chart_exact`` would accept, in any week. Only distinct artists and
+    credits of a title are compared, by pieces if it has very many, and each is reduced to a best position per week.
+    """
+    title = ["chart_id", "song"]
+    firsts = listed.groupBy("chart_id", "track_id").agg(F.min("week").alias("first_listed"))
+    titled = _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS).selectExpr("track_id", "song", "performer AS artist")
+    tracks = materialize(lookup_join(firsts, titled, ["track_id"]))
+
+    credits = history.select(*title, "performer").distinct()
+    crowded, is_crowded = _crowded(credits, title), F.col("crowded")
+    pieces = F.explode(F.when(is_crowded, _all_pieces(F.col("performer"))).otherwise(F.lit([""])))
+    opening = F.when(is_crowded, _opening_piece(F.col("artist"))).otherwise("")
+    credits = lookup_join(credits, crowded, title, "left").select(*title, "performer", pieces.alias("piece"))
+    artists = lookup_join(tracks, crowded, title, "left").select(*title, "artist", opening.alias("piece")).distinct()
+    fitting = artists.join(credits.hint("merge"), [*title, "piece"]).where("contains(performer, artist)")
+
+    rows = lookup_join(fitting, history, [*title, "performer"])
+    weekly = rows.groupBy(*title, "artist", "week").agg(F.min("position").alias("position"))
+    careers = weekly.groupBy(*title, "artist").agg(F.collect_list(F.struct("position", "week")).alias("weeks"))
+    first_charted = F.array_min("weeks.week")
+    peak = F.array_min(F.filter("weeks", lambda row: row.week > F.col("first_listed")))
+    return lookup_join(tracks, careers, [*title, "artist"], "left").select(
+        "chart_id",
+        "track_id",
+        "first_listed",
+        first_charted.alias("first_charted"),
+        F.datediff(first_charted, "first_listed").alias("lead_days"),
+        peak["position"].alias("later_peak"),
+        peak["week"].alias("later_peak_week"),
+        let(peak["position"], lambda position: peak_tier(position)).alias("later_tier"),
+    )
 
 
 def candidate_records(matched: DataFrame, features: DataFrame, run_size: int) -> DataFrame:
@@ -72,6 +108,21 @@ def _titled_tracks(metadata: DataFrame, guest_markers: Sequence[str]) -> DataFra
     return usable.withColumn("song", strip_featured(F.col("name"), guest_markers)).drop("name", "artists")
 
 
+def _match(tracks: DataFrame, history: DataFrame, titles_fit: str, edition_size: int) -> DataFrame:
+    if edition_size <= MAX_SCANNED_EDITION:
+        return _last_match(_matches(tracks, _chart_side(history), titles_fit).drop("title"))
+    crowded = _crowded(history, RUN)
+    tracks = _with_pieces(tracks, crowded, containing="title", contained="performer")
+    chart = _chart_side(_with_pieces(history, crowded, containing="performer", contained="song"), "piece", "opening")
+    # Size estimates ignore exploded rows, and would let Spark broadcast a hundred times more than it thinks.
+    matches = _matches(tracks, chart.hint("merge"), f"piece = chart_opening AND opening = chart_piece AND {titles_fit}")
+    return _last_match(matches.drop("title", "piece", "opening", "chart_piece", "chart_opening"))
+
+
+def _crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg((F.count("*") > MAX_SCANNED_EDITION).alias("crowded")).where("crowded")
+
+
 def _chart_side(history: DataFrame, *extra: str) -> DataFrame:
     renamed = (f"{name} AS chart_{name}" for name in ("week", "song_id", *CREDITED_SONG, *extra))
     return history.selectExpr("chart_id AS chart", *renamed, *STANDING)

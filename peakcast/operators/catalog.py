@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import AUDIO_FEATURE_SCHEMA, RUN, TRACK_FACTS
+from peakcast.functions.arrays import once
 from peakcast.functions.payloads import first_record, is_json_array
 from peakcast.functions.text import fold_accents
 from peakcast.functions.titles import normalize_title, strip_featured
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import first_row, latest_row, place_in_group
+from peakcast.operators.ranking import MAX_WINDOW_ROWS, first_row, latest_row, number_rows
 
 # Playlist titles are cut only at a featured artist, and keep a "(with …)".
 PLAYLIST_GUEST_MARKERS = ("feat",)
@@ -39,11 +40,23 @@ def title_forms(metadata: DataFrame) -> DataFrame:
     )
 
 
-def audio_features(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Add whether each response ``is_readable``. If it is, its ``features`` take the place of its text."""
+    text, is_readable = F.col("payload"), F.col("is_readable")
+    features = F.when(is_readable, first_record(text, AUDIO_FEATURE_SCHEMA))
+    flagged = payloads.withColumn("is_readable", once(is_json_array(text)))
+    return flagged.withColumn("features", once(features)).withColumn("payload", F.when(~is_readable, text))
+
+
+def latest_features(parsed: DataFrame) -> DataFrame:
     """One row per track, from its last readable response. A failed retry does not undo an earlier success."""
-    text = F.col("payload")
-    parsed = payloads.where(is_json_array(text)).withColumn("features", first_record(text, AUDIO_FEATURE_SCHEMA))
-    return latest_row(parsed.select("track_id", "payload_id", "features.*"), ["track_id"], "payload_id")
+    readable = parsed.where("is_readable").select("track_id", "payload_id", "features.*")
+    return latest_row(readable, ["track_id"], "payload_id")
+
+
+def audio_features(payloads: DataFrame) -> DataFrame:
+    """The ``latest_features`` of raw responses."""
+    return latest_features(parse_payloads(payloads))
 
 
 def unreadable_payloads(payloads: DataFrame) -> DataFrame:
@@ -90,17 +103,24 @@ def largest_playlist_run(playlists: DataFrame) -> int:
 
 def playlist_tracks(playlists: DataFrame) -> DataFrame:
     """One row per track of each current snapshot, with its place in the list. Empty places are skipped."""
-    # Bringing a run's lists together while each is still one row spares the steps that follow their own shuffles.
-    snapshots = current_snapshots(playlists).repartition(*RUN)
-    items = snapshots.select(*RUN, "list_no", F.posexplode("items.track.id").alias("item_pos", "track_id"))
-    return items.where("track_id IS NOT NULL").select(*RUN, "track_id", "list_no", "item_pos")
+    return _listed_tracks(current_snapshots(playlists))
+
+
+def union_playlists(playlists: DataFrame, run_size: int | None = None) -> DataFrame:
+    """Each run's distinct playlist tracks, numbered in ``list_rank`` in the order of their first occurrence.
 
+    ``run_size`` is the ``largest_playlist_run``, which is measured if it is not given. A huge run is shared among many
+    tasks. Small ones are brought together while each list is still one row, which spares all further shuffles.
+    """
+    run_size = largest_playlist_run(playlists) if run_size is None else run_size
+    snapshots, order = current_snapshots(playlists), ["list_no", "item_pos"]
+    tracks = _listed_tracks(snapshots.repartition(*RUN) if run_size <= MAX_WINDOW_ROWS else snapshots)
+    return number_rows(first_row(tracks, [*RUN, "track_id"], order), RUN, order, "list_rank", run_size)
 
-def union_playlists(playlists: DataFrame) -> DataFrame:
-    """Each run's distinct playlist tracks, numbered in ``list_rank`` in the order of their first occurrence."""
-    order = ["list_no", "item_pos"]
-    first_occurrences = first_row(playlist_tracks(playlists), [*RUN, "track_id"], order)
-    return first_occurrences.withColumn("list_rank", place_in_group(RUN, order))
+
+def _listed_tracks(snapshots: DataFrame) -> DataFrame:
+    items = snapshots.select(*RUN, "list_no", F.posexplode("items.track.id").alias("item_pos", "track_id"))
+    return items.where("track_id IS NOT NULL").select(*RUN, "track_id", "list_no", "item_pos")
 
 
 def _names(artists: Column) -> Column:

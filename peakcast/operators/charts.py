@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.columns import CHART_ROW, CREDITED_SONG, RUN, TRACK_FEATURES
-from peakcast.functions.arrays import once
-from peakcast.functions.dates import parse_week
+from peakcast.functions.arrays import nested_literal, once
+from peakcast.functions.dates import month_of, parse_week
 from peakcast.functions.tiers import CHART_SIZE, UNRANKED, peak_tier, tier_name
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import first_row, largest_group, latest_row
@@ -83,6 +84,14 @@ def editions_as_of(rows: DataFrame, as_of: date) -> DataFrame:
     return stamp_week(chart_snapshot(rows.where(F.col("week") <= as_of)), as_of)
 
 
+def editions_on_days(history: DataFrame, days: Iterable[date]) -> DataFrame:
+    """For each chart and each of ``days``, as ``as_of``: the ``week`` of its latest edition up to that day."""
+    every_day = nested_literal([day.isoformat() for day in sorted(set(days))], "array<date>")
+    next_week = F.lead("week").over(Window.partitionBy("chart_id").orderBy("week"))
+    current = F.filter(every_day, lambda day: (day >= F.col("week")) & ~(day >= F.col("until")).eqNullSafe(True))
+    return chart_runs(history).withColumn("until", next_week).select(*RUN, F.explode(current).alias("as_of"))
+
+
 def chart_runs(rows: DataFrame) -> DataFrame:
     """The distinct pairs of chart and week."""
     return rows.select(*RUN).distinct()
@@ -109,24 +118,28 @@ def join_chart_audio(chart: DataFrame, audio: DataFrame) -> DataFrame:
     return lookup_join(chart, audio.drop("audio_id", "track_id"), _SONG).select(*chart.columns, *AUDIO_COLUMNS)
 
 
-def song_careers(history: DataFrame) -> DataFrame:
+def song_careers(history: DataFrame, fill_peaks: bool = True) -> DataFrame:
     """Each song's row with the most weeks on chart, and its ``debut_position`` on that same chart.
 
     Ties go to the latest week, then to the least chart id. The debut is the earliest row in a song's first week, and
-    null if that lies outside the history. One aggregation finds both rows.
+    null if that lies outside the history. One aggregation finds both rows. With ``fill_peaks``, a peak that the row
+    does not report is the best position that the song was seen in on that chart.
     """
     first_week = F.when(F.col("weeks_on_chart") == 1, F.col("week"))
     per_chart = history.groupBy(*_SONG, "chart_id").agg(
         F.max(F.struct("weeks_on_chart", "week", "peak_position")).alias("latest"),
         F.min_by("position", first_week).alias("debut_position"),
+        F.min("position").alias("best_position"),
     )
-    careers = per_chart.select(*_SONG, "chart_id", "latest.*", "debut_position")
-    return first_row(careers, _SONG, [F.desc("weeks_on_chart"), F.desc("week"), "chart_id"])
+    careers = per_chart.select(*_SONG, "chart_id", "latest.*", "debut_position", "best_position")
+    if fill_peaks:
+        careers = careers.withColumn("peak_position", F.expr("IF(peak_position > 0, peak_position, best_position)"))
+    return first_row(careers.drop("best_position"), _SONG, [F.desc("weeks_on_chart"), F.desc("week"), "chart_id"])
 
 
 def song_summary(history: DataFrame, audio: DataFrame) -> DataFrame:
     """One training row per song that debuts within ``history``: its peak, weeks on chart, debut and audio."""
-    debuted = song_careers(history).where("debut_position IS NOT NULL")
+    debuted = song_careers(history, fill_peaks=False).where("debut_position IS NOT NULL")
     columns = ("song_id", *RUN, *CREDITED_SONG, "peak_position", "weeks_on_chart", "debut_position")
     return join_chart_audio(debuted.select(*columns), audio)
 
@@ -188,6 +201,37 @@ def stay_statistics(history: DataFrame) -> DataFrame:
     )
 
 
+def monthly_stays(history: DataFrame) -> DataFrame:
+    """What ``add_up_stays`` needs of each chart, song and month. ``days`` has a bit for each day with a chart row."""
+    return history.groupBy("chart_id", "song_id", month_of("week").alias("month")).agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.min("position").alias("best_position"),
+        F.max_by("position", "week").alias("last_position"),
+        F.expr("bit_or(shiftleft(1L, day(week) - 1)) AS days"),
+    )
+
+
+def add_up_stays(months: DataFrame) -> DataFrame:
+    """The ``stay_statistics`` of the history that these ``monthly_stays`` describe."""
+    in_order = Window.partitionBy("chart_id", "song_id").orderBy("month")
+    gap = F.datediff("month", F.lag("month").over(in_order))
+    # The days that come a week after a chart row, of this month or of the end of the month before.
+    continued = "shiftleft(days, 7) | IF(gap <= 31, shiftright(days_before, gap - 7), 0)"
+    return (
+        months.withColumns({"gap": gap, "days_before": F.lag("days").over(in_order)})
+        .groupBy("chart_id", "song_id")
+        .agg(
+            F.min("first_week").alias("first_week"),
+            F.max("last_week").alias("last_week"),
+            F.sum(F.bit_count("days")).alias("n_weeks"),
+            F.min("best_position").alias("best_position"),
+            F.max_by("last_position", "month").alias("last_position"),
+            F.expr(f"sum(bit_count(days & ~({continued}))) AS n_runs"),
+        )
+    )
+
+
 def following_week(history: DataFrame) -> DataFrame:
     """Each row's position as ``next_position``, keyed by the week before it."""
     return history.selectExpr("chart_id", "date_sub(week, 7) AS week", "song_id", "position AS next_position")

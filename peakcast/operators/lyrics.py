@@ -40,11 +40,23 @@ def lyric_lines(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     return pages.select("*", explode(split_lines(F.col("lyrics"))).alias("line_no", "line")).drop("lyrics")
 
 
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The newest page of each title and performer, under the keys by which songs find it, and without its text."""
+    findable = _with_lookup_keys(pages.drop("lyrics")).where("title_key != '' AND performer_key != ''")
+    return latest_row(findable.drop(*CREDITED_SONG), _LOOKUP_KEYS, "lyric_id")
+
+
+def attach_page(songs: DataFrame, newest: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of each song's row of ``newest_pages``. Case, accents and guest credits do not matter."""
+    return lookup_join(_with_lookup_keys(songs), newest, _LOOKUP_KEYS, how).drop(*_LOOKUP_KEYS)
+
+
 def attach_lyrics(songs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the columns of each song's newest page, or nulls. Case, accents and guest credits do not matter."""
-    findable = _with_lookup_keys(pages).where("title_key != '' AND performer_key != ''").drop(*CREDITED_SONG)
-    newest = latest_row(findable, _LOOKUP_KEYS, "lyric_id")
-    return lookup_join(_with_lookup_keys(songs), newest, _LOOKUP_KEYS, "left").drop(*_LOOKUP_KEYS)
+    """Add the columns of each song's newest page, or nulls. The page is chosen first, so its text is shuffled once."""
+    paged = attach_page(songs, newest_pages(pages), "left")
+    if "lyrics" not in pages.columns:
+        return paged
+    return lookup_join(paged, pages.select("lyric_id", "lyrics"), ["lyric_id"], "left").select(*paged.columns, "lyrics")
 
 
 def apply_lyric_fixes(songs: DataFrame, edits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import CREDITED_SONG, RUN
 from peakcast.functions.tiers import HIT_TIERS, TIER_BOUNDS
 from peakcast.operators.charts import chart_runs, following_week
-from peakcast.operators.ranking import top_rows
+from peakcast.operators.ranking import largest_group, number_rows, top_rows
 
 SHORTLIST_LENGTH = 5
 # The opening of every message. The blank is the worst position of the hit tiers.
@@ -55,6 +55,19 @@ def format_digest(runs: DataFrame, scored: DataFrame, tiers: Sequence[int] = HIT
     )
 
 
+def format_messages(runs: DataFrame, scored: DataFrame, tiers: Sequence[int] = HIT_TIERS) -> DataFrame:
+    """Just the ``n_songs`` and ``message`` of each run's digest, for which at most five hits are gathered."""
+    return format_digest(runs, top_hits(select_hits(scored, tiers)), tiers).select(*RUN, "n_songs", "message")
+
+
+def rank_hits(scored: DataFrame, tiers: Sequence[int] = HIT_TIERS) -> DataFrame:
+    """Add ``hit_rank``, which numbers all the hits of a run from 1 in shortlist order, and is null for other rows."""
+    hits = select_hits(scored, tiers)
+    ranked = number_rows(hits, RUN, _shortlist_order(), "hit_rank", largest_group(hits, RUN))
+    others = scored.where(~F.col("prediction").isin(*tiers))
+    return ranked.withColumn("hit_rank", F.col("hit_rank") + 1).unionByName(others, allowMissingColumns=True)
+
+
 def shortlist_backtest(shortlists: DataFrame, history: DataFrame, tiers: Sequence[int] = HIT_TIERS) -> DataFrame:
     """Whether a song of each shortlist ranked as promised a week later; null if that week's chart is unknown."""
     upcoming = following_week(history).withColumnRenamed("song_id", "chart_song_id")

@@ -109,7 +109,15 @@ def match_chart_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's playlist tracks, matched to that week's chart by equal title and contained artist."""
     inputs = Inputs(spark, folder)
     listed = catalog.union_playlists(inputs.table("playlists"))
-    return candidates.match_chart_exact(listed, inputs.track_metadata, inputs.history).select(*candidates.MATCH_COLUMNS)
+    matched = candidates.match_chart_exact(listed, inputs.track_metadata, materialize(inputs.history))
+    return matched.select(*candidates.MATCH_COLUMNS)
+
+
+def playlist_track_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How early the playlists found each of their tracks, and the peak and tier that it reached afterwards."""
+    inputs = Inputs(spark, folder)
+    listed = catalog.playlist_tracks(inputs.table("playlists"))
+    return candidates.track_outcomes(listed, inputs.track_metadata, materialize(inputs.history))
 
 
 def chart_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +135,9 @@ def chart_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def current_candidates(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The scoring rows of each chart's latest edition, dated ``as_of`` or else with the day of the last post fetch."""
     inputs = Inputs(spark, folder)
-    as_of = as_of or inputs.table("posts").agg(utc_day(F.max("fetched_at"))).first()[0] or date.today()
-    history = materialize(editions_as_of(inputs.history, as_of))
+    as_of = as_of or inputs.table("posts").agg(utc_day(F.max("fetched_at"))).first()[0]
+    as_of = as_of or inputs.history.agg(F.max("week")).first()[0]
+    history = materialize(editions_as_of(inputs.history, as_of) if as_of else inputs.history)
     resolved = candidate_jobs.resolve_chart(history, inputs.search_candidates)
     return candidate_jobs.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
 
@@ -136,6 +145,6 @@ def current_candidates(spark: SparkSession, folder: str, as_of: date | None = No
 def playlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Store, by week, the scoring rows of every week's playlists."""
     inputs = Inputs(spark, folder)
-    playlists = inputs.table("playlists")
-    rows = candidate_jobs.playlist_candidates(inputs.history, playlists, inputs.track_metadata, inputs.audio_features)
+    history, playlists = materialize(inputs.history), inputs.table("playlists")
+    rows = candidate_jobs.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
     return save_table(rows, "playlist_candidates", by="week")

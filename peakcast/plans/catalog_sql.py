@@ -2,7 +2,7 @@
 
 from peakcast.columns import AUDIO_FEATURE_TYPES
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, RISING_AT_PEAK
-from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, utc_day, without_guests
+from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, tier, utc_day, without_guests
 
 
 def _feature(name: str, kind: str) -> str:
@@ -189,3 +189,18 @@ SEMI JOIN (
     SELECT chart_id, max(week) AS week FROM ({CHART_HISTORY}) WHERE week <= {_LAST_FETCH_DAY} GROUP BY chart_id
 ) USING (chart_id, week)
 """
+
+TRACK_OUTCOMES = f"""
+WITH listed AS (
+    SELECT chart_id, track_id, min(week) AS first_listed FROM ({EXACT_TITLE_MATCHES}) GROUP BY ALL
+), followed AS (
+    SELECT l.chart_id, track_id, first_listed, min(week) AS first_charted,
+        (min(week) - first_listed)::INT AS lead_days, min(position) FILTER (week > first_listed) AS later_peak,
+        first(week ORDER BY position, week) FILTER (week > first_listed) AS later_peak_week
+    FROM listed l JOIN ({TRACK_METADATA}) t USING (track_id) JOIN ({TITLE_FORMS}) USING (track_id)
+    LEFT JOIN ({CHART_HISTORY}) h
+        ON h.chart_id = l.chart_id AND h.song = feat_title AND contains(h.performer, t.performer)
+    GROUP BY l.chart_id, track_id, first_listed
+)
+SELECT *, {tier("later_peak")} AS later_tier FROM followed
+"""

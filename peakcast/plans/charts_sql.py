@@ -59,7 +59,9 @@ WHERE week BETWEEN DATE '2015-01-01' AND DATE '2019-12-28'
 """
 
 SONG_CAREERS = f"""
-SELECT song_id, song, performer, chart_id, weeks_on_chart, week, peak_position,
+SELECT song_id, song, performer, chart_id, weeks_on_chart, week,
+    IF(peak_position > 0, peak_position, min(position) OVER (PARTITION BY song_id, song, performer, chart_id))
+        AS peak_position,
     arg_min(position, week) FILTER (weeks_on_chart = 1) OVER (PARTITION BY song_id, song, performer, chart_id)
         AS debut_position
 FROM ({CHART_HISTORY})

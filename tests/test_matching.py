@@ -10,7 +10,16 @@ import pytest
 
 from peakcast.operators import candidates, catalog, resolution
 from peakcast.sources import schemas
-from tests.support import chart_entry, history_of, playlist, table, tuples
+from tests.support import (
+    NO_COALESCING,
+    chart_entry,
+    configured,
+    history_of,
+    largest_partition_share,
+    playlist,
+    table,
+    tuples,
+)
 
 WEEK = date(2019, 1, 5)
 LISTED = "chart_id long, week date, track_id string, list_rank int"
@@ -123,3 +132,27 @@ def test_candidates_are_uncharted_or_rising_and_counted_once(spark):
         (0, "GlowAna & Bo", 9, 3),
         (1, "Glow (with Bo)Ana", None, None),
     ]
+
+
+def test_a_huge_playlist_run_is_merged_and_matched_by_many_tasks(spark):
+    ids = [f"t{n}" for n in range(40_000)]
+    playlists = table(spark, schemas.PLAYLISTS, [playlist(1, WEEK, 1, ids[:30_000]), playlist(2, WEEK, 2, ids[9_000:])])
+    _, metadata = listed_tracks(spark, [("Glow", "Ana")] * len(ids))
+    with configured(spark, NO_COALESCING):
+        merged = catalog.union_playlists(playlists)
+        assert tuples(merged, "list_rank", "track_id") == list(enumerate(ids))
+        assert largest_partition_share(merged, "list_rank") < 0.3
+        matched = candidates.match_chart_exact(merged, metadata, history_of(spark, chart_entry(1, "1/5/19", "Glow")))
+        assert largest_partition_share(matched, "chart_song_id") < 0.3
+
+
+@pytest.mark.parametrize("size", [100, 300], ids=["usual edition", "crowded edition"])
+def test_one_title_under_many_credits_is_matched_and_followed_by_artist(spark, size):
+    rows = [(day, f"Ana & Guest {n};", (n + shift) % 100 + 1) for shift, day in ((0, 5), (7, 12)) for n in range(size)]
+    entries = [chart_entry(n, f"1/{day}/19", "Glow", credit, position=at) for n, (day, credit, at) in enumerate(rows)]
+    arguments = (*listed_tracks(spark, [("Glow", "Guest 7;"), ("Glow", "Bo")]), history_of(spark, *entries))
+    assert tuples(candidates.match_chart_exact(*arguments), "track_id", "position") == [("t0", 8), ("t1", None)]
+    assert tuples(candidates.track_outcomes(*arguments)) == [
+        (1, "t0", WEEK, WEEK, 0, 15, date(2019, 1, 12), 2),
+        (1, "t1", WEEK, None, None, None, None, -1),
+    ]
