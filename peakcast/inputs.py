@@ -11,7 +11,7 @@ from peakcast.operators import catalog, charts, lyrics
 from peakcast.operators.posts import SONG_WEEK, posts_before_weeks
 from peakcast.operators.terms import WordRules, stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
-from peakcast.sources.tables import read_table, spread
+from peakcast.sources.tables import locate_table, read_table, spread
 
 
 @dataclass
@@ -25,6 +25,11 @@ class Inputs:
         """A raw table, with its declared schema."""
         return read_table(self.spark, self.folder, name)
 
+    def fingerprint(self, name: str) -> str:
+        """A text that changes when a raw table does, found without reading the table."""
+        path = locate_table(self.spark, self.folder, name)
+        return f"{path.location}, {path.size()} bytes, modified at {path.modified()}"
+
     @cached_property
     def history(self) -> DataFrame:
         """One current, valid row per chart, week and song."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,34 @@ CHART_QUARANTINE = "chart_quarantine"
 PAYLOAD_QUARANTINE = "payload_quarantine"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A family of CSV files: the column that each heading holds, and ``defaults`` for the columns that they lack.
+
+    A default is a constant, or an expression over the mapped columns.
+    """
+
+    path: str
+    columns: Mapping[str, str]
+    defaults: Mapping[str, Column | str | float | None] = field(default_factory=dict)
+
+
+def conform_files(store: TableStore, name: str, schema: str, layouts: Iterable[Layout]) -> DataFrame:
+    """Store the files of several layouts as one table with ``schema``, and return it.
+
+    Headings that are not mapped are dropped, and files that lack a mapped one are refused. No type is inferred, so
+    text stays exactly as it was written.
+    """
+
+    def read(layout: Layout) -> DataFrame:
+        headings = ", ".join("`{}` string".format(heading.replace("`", "``")) for heading in layout.columns)
+        rows = read_csv_table(store.spark, layout.path, headings).toDF(*layout.columns.values())
+        return conform_columns(rows, schema, defaults=layout.defaults)
+
+    with store.update():
+        return store.write(name, reduce(DataFrame.union, map(read, layouts)))
+
+
 def import_csv_table(
     spark: SparkSession,
     csv_path: str,
@@ -42,21 +72,26 @@ def import_csv_table(
 def merge_chart_entries(store: TableStore, entries: DataFrame) -> DataFrame:
     """Within an update, merge raw chart rows into the stored history and quarantine the invalid ones.
 
-    The history has one folder per month, and only the months that the rows fall in are rewritten. Merging the same
+    The rows are appended to their months, where they supersede older ones when the history is read. Merging the same
     rows again changes nothing. Returns the valid rows of ``entries``.
     """
     checked = materialize(charts.validate_entries(entries))
     store.insert_new(CHART_QUARANTINE, checked.where("reason IS NOT NULL").drop("week"), ["entry_id"])
     valid = checked.where("reason IS NULL").select(*charts.HISTORY_COLUMNS, month_of("week").alias("month"))
-    store.merge(CHART_HISTORY, valid, "month", charts.current_entries)
+    store.append(CHART_HISTORY, valid, "month", charts.current_entries)
     return valid
 
 
+def read_chart_history(store: TableStore, months: Iterable[str] | None = None) -> DataFrame:
+    """The current row of every chart, week and song; of all months, or of the given ones."""
+    return charts.current_entries(store.read(CHART_HISTORY, months)).drop("month")
+
+
 def ingest_chart_files(store: TableStore, csv_path: str) -> DataFrame:
     """Load headed chart CSV files into the stored history, and return the whole history."""
     with scratch_scope(store.spark), store.update():
         merge_chart_entries(store, read_csv_table(store.spark, csv_path, schemas.CHART_ENTRIES))
-    return store.read(CHART_HISTORY).drop("month")
+    return read_chart_history(store)
 
 
 def ingest_audio_files(store: TableStore, csv_path: str) -> DataFrame:
@@ -68,9 +103,10 @@ def ingest_audio_files(store: TableStore, csv_path: str) -> DataFrame:
 
 def ingest_audio_payloads(store: TableStore, payloads: DataFrame) -> DataFrame:
     """Store the audio features of each track and return them. Unreadable responses are quarantined with their text."""
-    with store.update():
-        store.write(PAYLOAD_QUARANTINE, catalog.unreadable_payloads(payloads))
-        return store.write("audio_features", catalog.audio_features(payloads))
+    with scratch_scope(store.spark), store.update():
+        parsed = materialize(catalog.parse_payloads(payloads))
+        store.write(PAYLOAD_QUARANTINE, parsed.where("NOT is_readable").select(*payloads.columns))
+        return store.write("audio_features", catalog.latest_features(parsed))
 
 
 def export_lyric_corpus(pages: DataFrame, csv_path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping stored tables current as deliveries arrive.
 
-Each delivery becomes one new version of its store. Deliveries may come in any order and more than once.
+Each delivery becomes one new version of its store, and writes about as many rows as it holds: they are appended as
+changes, which the ``read_*`` functions combine. Deliveries may come in any order and more than once.
 """
 
 from __future__ import annotations
@@ -11,34 +12,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import AUDIO_FEATURES, TRACK_FACTS
-from peakcast.jobs.ingest import CHART_HISTORY, merge_chart_entries
+from peakcast.functions.dates import month_of
+from peakcast.jobs.ingest import merge_chart_entries, read_chart_history
 from peakcast.operators import catalog, charts, lyrics, terms
-from peakcast.sources.scratch import materialize, scratch_scope
-from peakcast.sources.store import TableStore
+from peakcast.operators.ranking import latest_row
+from peakcast.sources.scratch import scratch_scope
+from peakcast.sources.store import TableStore, distinct_parts
 
 STAY_STATISTICS = "stay_statistics"
 TRACK_CATALOG = "track_catalog"
 TERM_COUNTS = "term_counts"
 COUNTED_PAGES = "counted_pages"
 
-_SONG_ON_CHART = ["chart_id", "song_id"]
+_SONG_MONTH = ["chart_id", "song_id", "month"]
 _FETCHED = ("name", "performer", *TRACK_FACTS)
 
 
 def merge_chart_delivery(store: TableStore, entries: DataFrame) -> None:
-    """Merge raw chart rows into the history, and work out again the statistics of the songs that they touch."""
+    """Merge raw chart rows into the history, and work out again the statistics of the songs that they touch.
+
+    Statistics are stored per song and month, so only the months of the delivery are read.
+    """
     with scratch_scope(store.spark), store.update():
-        shard = store.shard(*_SONG_ON_CHART)
-        touched = merge_chart_entries(store, entries).select(*_SONG_ON_CHART).distinct()
-        statistics = charts.stay_statistics(store.read(CHART_HISTORY).join(touched, _SONG_ON_CHART, "left_semi"))
-        store.replace_rows(
-            STAY_STATISTICS, statistics.withColumn("shard", shard), touched.withColumn("shard", shard), "shard"
-        )
+        touched = merge_chart_entries(store, entries).select(*_SONG_MONTH).distinct()
+        history = read_chart_history(store, distinct_parts(touched, "month")).withColumn("month", month_of("week"))
+        stays = charts.monthly_stays(history.join(touched, _SONG_MONTH, "left_semi"))
+        store.notes["n_deliveries"] = revision = store.notes.get("n_deliveries", 0) + 1
+        store.append(STAY_STATISTICS, stays.withColumn("revision", F.lit(revision)), combine=_latest_stays)
 
 
 def read_stay_statistics(store: TableStore) -> DataFrame:
     """The current statistics of every chart and song."""
-    return store.read(STAY_STATISTICS).drop("shard")
+    return charts.add_up_stays(_latest_stays(store.read(STAY_STATISTICS)))
 
 
 def merge_catalog_delivery(store: TableStore, tracks: DataFrame, payloads: DataFrame) -> None:
@@ -47,14 +52,13 @@ def merge_catalog_delivery(store: TableStore, tracks: DataFrame, payloads: DataF
         "track_id", "fetch_id", *_FETCHED, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"
     )
     facts = fetches.unionByName(catalog.audio_features(payloads), allowMissingColumns=True)
-    with scratch_scope(store.spark), store.update():
-        sharded = materialize(facts.withColumn("shard", store.shard("track_id")))
-        store.merge(TRACK_CATALOG, sharded, "shard", _combine_track_facts)
+    with store.update():
+        store.append(TRACK_CATALOG, _combine_track_facts(facts), combine=_combine_track_facts)
 
 
 def read_track_catalog(store: TableStore) -> DataFrame:
     """The current record and audio features of every track that has been fetched."""
-    fetched = store.read(TRACK_CATALOG).where("fetch_id IS NOT NULL")
+    fetched = _combine_track_facts(store.read(TRACK_CATALOG)).where("fetch_id IS NOT NULL")
     return fetched.select("track_id", *_FETCHED, *AUDIO_FEATURES, "first_fetched_at", "last_fetched_at")
 
 
@@ -65,31 +69,33 @@ def merge_lyric_delivery(store: TableStore, lyric_pages: DataFrame, rules: terms
     """
     pages = lyrics.filter_language(lyrics.load_lyrics(lyric_pages)).select("lyric_id", "lyrics")
     with scratch_scope(store.spark), store.update():
-        ids = pages.select("lyric_id", store.shard("lyric_id").alias("shard"))
-        new_ids = store.insert_new(COUNTED_PAGES, ids, ["lyric_id"], "shard")
+        new_ids = store.insert_new(COUNTED_PAGES, pages.select("lyric_id"), ["lyric_id"])
         new_pages = pages.join(new_ids, "lyric_id", "left_semi").distinct()
-        counts = terms.term_statistics(terms.stem_corpus(new_pages, rules))
-        store.merge(TERM_COUNTS, materialize(counts.withColumn("shard", store.shard("term"))), "shard", _add_counts)
+        store.append(TERM_COUNTS, terms.term_statistics(terms.stem_corpus(new_pages, rules)), combine=_add_counts)
         store.notes["n_docs"] = store.notes.get("n_docs", 0) + new_ids.count()
 
 
 def read_dictionary(store: TableStore) -> DataFrame:
     """The current dictionary: every counted term that is not a corpus stop word."""
-    return terms.build_dictionary(store.read(TERM_COUNTS))
+    return terms.build_dictionary(_add_counts(store.read(TERM_COUNTS)))
+
+
+def _latest_stays(stays: DataFrame) -> DataFrame:
+    return latest_row(stays, _SONG_MONTH, "revision")
 
 
 def _combine_track_facts(facts: DataFrame) -> DataFrame:
     def last_landed(landing_id: str, columns: Sequence[str]) -> Column:
         return F.max_by(F.struct(landing_id, *columns), landing_id)
 
-    combined = facts.groupBy("track_id", "shard").agg(
+    combined = facts.groupBy("track_id").agg(
         last_landed("fetch_id", _FETCHED).alias("record"),
         last_landed("payload_id", AUDIO_FEATURES).alias("features"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
-    return combined.select("track_id", "record.*", "features.*", "first_fetched_at", "last_fetched_at", "shard")
+    return combined.select("track_id", "record.*", "features.*", "first_fetched_at", "last_fetched_at")
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term", "shard").agg(F.sum("df").alias("df"), F.sum("n_occurrences").alias("n_occurrences"))
+    return counts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("n_occurrences").alias("n_occurrences"))

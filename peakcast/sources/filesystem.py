@@ -18,6 +18,14 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When this file was written, or this folder last gained or lost a file, in milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +28,11 @@ from peakcast.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-DEFAULT_SHARDS = 8
 MAX_FOLDERS_PER_PART = 64
 _WHOLE_TABLE = ""
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class WrongFolderError(ValueError):
     """A folder already holds the output of a job with other settings."""
@@ -42,14 +43,11 @@ class TableStore:
 
     A table written ``by`` a date or integer column has one folder per value, called a part, and is changed part by
     part. Changes take effect for other readers when the surrounding ``update`` block ends.
-
-    ``shards`` is the number of parts for tables that have no date to go by. The first version fixes it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._shards = shards
         names = SharedPath(spark, f"{self.root}/_versions").children()
         self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         self._load_latest_version()
@@ -67,7 +65,7 @@ class TableStore:
         self._load_latest_version()
         try:
             yield self
-            state = {"tables": self._tables, "models": self._models, "notes": self.notes, "shards": self._shards}
+            state = {"tables": self._tables, "models": self._models, "notes": self.notes}
             self._version_file(self._version + 1).publish_text(json.dumps(state))
             self._version += 1
         except BaseException:
@@ -106,8 +104,7 @@ class TableStore:
     def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str], by: str | None = None) -> DataFrame:
         """Add one row for each key that the table does not hold yet, and return the added rows.
 
-        Rows with the same key must be copies of each other. Only the parts that occur in ``rows`` are searched, and
-        a part that has become scattered over many folders is gathered into one.
+        Rows with the same key must be copies of each other. Only the parts that occur in ``rows`` are searched.
         """
         fresh = rows.dropDuplicates(list(keys))
         if name in self:
@@ -115,16 +112,35 @@ class TableStore:
             # Narrowing the stored keys first lets a small delivery be sent to them, so that they need not be shuffled.
             known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
             fresh = fresh.join(known, list(keys), "left_anti").select(*rows.columns)
-        written = self._write_files(name, fresh, by)
-        current = self._tables[name]["parts"]
+        return self.append(name, fresh, by)
+
+    def append(self, name: str, rows: DataFrame, by: str | None = None, combine: Combine | None = None) -> DataFrame:
+        """Add ``rows`` in folders of their own, leaving the stored ones as they are, and return the added rows.
+
+        With ``combine``, the table is a base and a log of changes, and its readers apply ``combine`` to them all. It
+        must keep the columns, and give the same result if some of the rows were combined beforehand.
+
+        A part is compacted when its changes outgrow its base. If it is merely scattered over many folders, its newest
+        ones are gathered. Either way a row is rewritten only when the data around it has doubled.
+        """
+        written = self._write_files(name, rows, by)
+        current, due = self._tables[name]["parts"], {}
         for part, folder in written.items():
-            current.setdefault(part, []).append(folder)
-        scattered = [part for part in written if len(current[part]) > MAX_FOLDERS_PER_PART]
-        if scattered:
-            self.write(name, self.read(name, scattered), by)
+            folders = current.setdefault(part, [])
+            folders.append(folder)
+            is_scattered = len(folders) > MAX_FOLDERS_PER_PART
+            if is_scattered or (combine and len(folders) > 2):
+                first = self._first_outgrown(name, folders)
+                if first == 0 or (is_scattered and first is not None):
+                    due[part] = first
+        if due:
+            gathered = self._scan(name, [folder for part, first in due.items() for folder in current[part][first:]])
+            compacted = self._write_files(name, combine(gathered) if combine else gathered, by)
+            for part, first in due.items():
+                current[part][first:] = [compacted[part]] if part in compacted else []
         return self._scan(name, list(written.values()))
 
-    def merge(self, name: str, rows: DataFrame, by: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(self, name: str, rows: DataFrame, by: str, combine: Combine) -> DataFrame:
         """Rewrite the parts that occur in ``rows`` as ``combine`` of their old and new rows, and return them."""
         if name in self:
             rows = rows.unionByName(self.read(name, distinct_parts(rows, by)).select(*rows.columns))
@@ -138,10 +154,6 @@ class TableStore:
             rows = rows.unionByName(self.read(name, parts).join(scope, scope.columns, "left_anti"))
         self.write(name, rows, by, parts)
 
-    def shard(self, *keys: str) -> Column:
-        """The part in which a key lives, for tables that have no date to go by."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self._shards)).cast("int")
-
     def new_model_folder(self, name: str) -> str:
         """A new folder to save the model ``name`` in."""
         self._models[name] = f"{name}/write={uuid4().hex}"
@@ -176,6 +188,11 @@ class TableStore:
         self._tables.setdefault(name, {"parts": {}})["schema"] = rows.schema.jsonValue()
         return written
 
+    def _first_outgrown(self, name: str, folders: list[str]) -> int | None:
+        """The place of the first folder that is smaller than all later ones together."""
+        sizes = [SharedPath(self.spark, f"{self.root}/{name}/{folder}").size() for folder in folders]
+        return next((place for place, size in enumerate(sizes) if size < sum(sizes[place + 1 :])), None)
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         base = f"{self.root}/{name}"
@@ -191,7 +208,6 @@ class TableStore:
         state = json.loads(self._version_file(self._version).read_text()) if self._version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self._models: dict[str, str] = state.get("models", {})
-        self._shards = state.get("shards", self._shards)
         self.notes: dict[str, Any] = state.get("notes", {})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +18,34 @@ from peakcast.sources.schemas import TABLES
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``name.parquet``, ``name.csv`` or ``name.json``, a file or a folder of files, with its declared schema."""
-    schema = TABLES[name]
-    stem = f"{folder}/{name}"
-    if SharedPath(spark, f"{stem}.parquet").exists():
-        return spark.read.schema(schema).parquet(f"{stem}.parquet")
-    if SharedPath(spark, f"{stem}.csv").exists():
-        return read_csv_table(spark, f"{stem}.csv", schema)
-    if SharedPath(spark, f"{stem}.json").exists():
-        return read_json_table(spark, f"{stem}.json", schema)
+def locate_table(spark: SparkSession, folder: str, name: str) -> SharedPath:
+    """The first that exists of ``name.parquet``, ``name.csv`` and ``name.json``: a file or a folder of files."""
+    for file_format in ("parquet", "csv", "json"):
+        if (path := SharedPath(spark, f"{folder}/{name}.{file_format}")).exists():
+            return path
     raise FileNotFoundError(f"{folder} holds no {name}.parquet, {name}.csv or {name}.json")
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of ``folder`` with its declared schema."""
+    path, schema = locate_table(spark, folder, name).location, TABLES[name]
+    if path.endswith(".csv"):
+        return read_csv_table(spark, path, schema)
+    if path.endswith(".json"):
+        return read_json_table(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its files are too small to occupy them. Large inputs are left alone.
 
     A few megabytes of compressed text are seconds of work once every word has to be looked at.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores and sum(SharedPath(spark, unquote(f)).size() for f in files) < cores * _SMALLEST_SPLIT_BYTES:
+        return scan.repartition(cores)
+    return scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

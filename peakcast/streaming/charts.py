@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.functions.dates import month_of
-from peakcast.jobs.ingest import CHART_HISTORY, merge_chart_entries
+from peakcast.jobs.ingest import merge_chart_entries, read_chart_history
 from peakcast.operators.charts import rising_lists
 from peakcast.sources.store import TableStore, distinct_parts
 from peakcast.streaming.feeds import fold_into
@@ -19,7 +19,7 @@ def start_rising_songs(feed: DataFrame, store: TableStore, every: str | None = N
 
     def fold(batch: DataFrame) -> None:
         months = distinct_parts(merge_chart_entries(store, batch), "month")
-        lists = rising_lists(store.read(CHART_HISTORY, months))
+        lists = rising_lists(read_chart_history(store, months))
         store.write(RISING_LISTS, lists.withColumn("month", month_of("week")), "month")
 
     return fold_into(feed, store, fold, every)

@@ -4,7 +4,9 @@ The rows written out here, the broken ones included, are made up for the tests.
 """
 
 import random
+from datetime import date, timedelta
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,16 @@ from peakcast.plans import catalog_sql, charts_sql, terms_sql
 from peakcast.sources import schemas
 from peakcast.sources.files import write_csv_table
 from peakcast.sources.store import TableStore
-from tests.support import assert_same_rows, chart_entry, deliveries, duckdb_over, failing_write, table, tuples
+from tests.support import (
+    assert_same_rows,
+    chart_entry,
+    deliveries,
+    duckdb_over,
+    failing_write,
+    history_of,
+    table,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -61,7 +72,7 @@ def test_chart_statistics_do_not_depend_on_the_deliveries(spark, store):
         upserts.merge_chart_delivery(TableStore(spark, store.root), delivery)
 
     store, history = TableStore(spark, store.root), charts.chart_history(entries)
-    assert_same_rows(store.read(ingest.CHART_HISTORY).drop("month"), history)
+    assert_same_rows(ingest.read_chart_history(store), history)
     assert_same_rows(upserts.read_stay_statistics(store), charts.stay_statistics(history))
 
 
@@ -73,7 +84,7 @@ def test_a_correction_leaves_no_trace_and_a_stop_no_half_merge(spark, store):
 
     with failing_write(upserts.STAY_STATISTICS):
         upserts.merge_chart_delivery(store, correction)
-    assert tuples(TableStore(spark, store.root).read(ingest.CHART_HISTORY), "position") == [(1,), (20,)]
+    assert tuples(ingest.read_chart_history(TableStore(spark, store.root)), "position") == [(1,), (20,)]
 
     upserts.merge_chart_delivery(store, correction)
     assert tuples(upserts.read_stay_statistics(store), "n_weeks", "best_position") == [(2, 20)]
@@ -107,3 +118,31 @@ def test_a_term_leaves_the_dictionary_when_it_becomes_a_stop_word(spark, store):
     assert tuples(upserts.read_dictionary(store)) == [("love", 1, 750), ("rain", 1, 1)]
     upserts.merge_lyric_delivery(store, table(spark, schemas.LYRIC_PAGES, [first, second]), rules)
     assert tuples(upserts.read_dictionary(store)) == [("rain", 2, 2)]
+
+
+def test_monthly_statistics_add_up_across_the_ends_of_months(spark):
+    chance = random.Random(15)
+    days = [date(2019, 12, 1) + timedelta(n) for n in range(200)]
+    weeks = [(song, day) for song, share in zip("ABC", (0.8, 0.3, 0.03)) for day in days if chance.random() < share]
+    entries = (chart_entry(n, f"{day:%m/%d/%Y}", song, position=n % 97 + 1) for n, (song, day) in enumerate(weeks))
+    history = history_of(spark, *entries)
+    assert_same_rows(charts.add_up_stays(charts.monthly_stays(history)), charts.stay_statistics(history))
+
+
+@pytest.mark.parametrize("name", ["chart_entries", "tracks", "lyric_pages"])
+def test_a_small_delivery_writes_about_its_own_rows_and_keeps_all_others(inputs, store, name):
+    def merge(rows):
+        if name == "chart_entries":
+            upserts.merge_chart_delivery(store, rows)
+        elif name == "tracks":
+            upserts.merge_catalog_delivery(store, rows, inputs.table("audio_payloads").limit(0))
+        else:
+            upserts.merge_lyric_delivery(store, rows, inputs.word_rules)
+        return set(store.current_folders())
+
+    rows = inputs.table(name)
+    base = merge(rows)
+    forty = rows.limit(40).withColumns({rows.columns[0]: rows[0] + 10**9, "lyrics": F.lit("rain")})
+    current = merge(forty.select(*rows.columns))
+    assert base < current
+    assert 30 <= sum(ds.dataset(folder).count_rows() for folder in current - base) <= 80
