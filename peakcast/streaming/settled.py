@@ -1,51 +1,79 @@
 """Post sentiment that is published once per window and never revised.
 
-``posts.start_post_sentiment`` counts every post, however late, so its figures can always still change. This job
-suits readers who need final figures in a plain append-only table. It waits a fixed time for late posts, after which
-the window's state is released and any later post is left out.
+``posts.start_post_sentiment`` counts every post, however late, so its figures can always still change. This job keeps
+the same running tables, and appends a window's figures to a final table once collection has moved far enough past it.
+
+No post is dropped. The clock is the time of collection, which a wrongly dated post cannot move; posts with impossible
+times are quarantined, and those that miss a settled window are stored with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.columns import CREDITED_SONG, POST_SHARES
-from peakcast.functions.dates import LOOKBACK_DAYS, utc_day
-from peakcast.operators import sentiment
-from peakcast.operators.lyrics import filter_language
-from peakcast.operators.posts import post_opinions, with_clean_text, with_post_query
-from peakcast.streaming.feeds import checkpointed_writer
+from peakcast.columns import POST_SHARES
+from peakcast.functions.dates import utc_day, weeks_looking_back_on
+from peakcast.operators.posts import SONG_WEEK
+from peakcast.sources.scratch import materialize
+from peakcast.sources.store import TableStore
+from peakcast.streaming.feeds import fold_into
+from peakcast.streaming.posts import WEEKLY_SHARES, merge_post_sentiment
+
+SETTLED_SHARES = "settled_shares"
+MISDATED_POSTS = "misdated_posts"
+MISSED_POSTS = "missed_posts"
 
 # Posts are collected up to two months after they are written.
-ALLOWED_LATENESS = "70 days"
+ALLOWED_LATENESS = timedelta(days=70)
 
-# Windows are counted from 1 January 1970, a Thursday.
-_OFFSET_TO_SATURDAY = "2 days"
-_SHARES = ", ".join(f"{share} double" for share in POST_SHARES)
-_SCHEMA = f"song string, performer string, week date, n_posts bigint, {_SHARES}"
+_BEFORE_ALL_WEEKS = "1900-01-01"
 
 
 def start_settled_sentiment(
     feed: DataFrame,
-    output_folder: str,
+    store: TableStore,
     songs: DataFrame,
     lexicon: DataFrame,
-    lateness: str = ALLOWED_LATENESS,
+    lateness: timedelta = ALLOWED_LATENESS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the shares of each of the distinct ``songs`` for a Saturday, once the feed is ``lateness`` past it."""
-    posts = filter_language(feed).withWatermark("ts", lateness).dropDuplicates(["post_id", "ts"])
-    opinions = post_opinions(with_clean_text(posts.join(with_post_query(songs), "query")))
-    window = F.window("ts", f"{LOOKBACK_DAYS} days", "7 days", _OFFSET_TO_SATURDAY)
-    counts = sentiment.count_buckets(sentiment.score_sentiment(opinions, lexicon, "opinion"), [*CREDITED_SONG, window])
-    shares = sentiment.bucket_shares(counts, "post", "n_posts").select(
-        *CREDITED_SONG, utc_day("window.end").alias("week"), "n_posts", *POST_SHARES
-    )
-    return checkpointed_writer(shares, output_folder, every).start(f"{output_folder}/shares", format="parquet")
-
-
-def read_settled_sentiment(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The shares of all windows that have closed."""
-    return spark.read.schema(_SCHEMA).parquet(f"{output_folder}/shares")
+    """Append the shares of each of the distinct ``songs`` for a Saturday, once collection is ``lateness`` past it."""
+    songs = materialize(songs)
+
+    def fold(batch: DataFrame) -> None:
+        misdated = batch.where("ts > fetched_at OR fetched_at > now() + INTERVAL 1 DAY")
+        store.insert_new(MISDATED_POSTS, misdated, ["post_id"])
+        plausible = batch.where("ts <= fetched_at AND fetched_at <= now() + INTERVAL 1 DAY")
+        new_posts = merge_post_sentiment(store, plausible, songs, lexicon)
+
+        week, before = F.col("week"), _settled_until(store)
+        by_week = new_posts.drop("month").withColumn("week", F.explode(weeks_looking_back_on(utc_day("ts"))))
+        store.append(MISSED_POSTS, by_week.where(week <= before))
+
+        collected = plausible.agg(utc_day(F.max("fetched_at"))).first()[0]
+        until = max(before, collected - lateness) if collected else before
+        closing = (F.col("month") >= before.replace(day=1)) & (week > before) & (week <= until)
+        store.append(SETTLED_SHARES, store.read(WEEKLY_SHARES).where(closing))
+        store.notes["settled_until"] = until.isoformat()
+
+    return fold_into(feed, store, fold, every)
+
+
+def read_settled_sentiment(store: TableStore) -> DataFrame:
+    """The shares of every window: final ones if it ``is_settled``, and running ones if it is still open.
+
+    ``n_missed`` counts the posts that came too late for the final figures.
+    """
+    settled = store.read(SETTLED_SHARES).withColumn("is_settled", F.lit(True))
+    running = store.read(WEEKLY_SHARES).where(F.col("week") > _settled_until(store))
+    missed = store.read(MISSED_POSTS).groupBy(*SONG_WEEK).agg(F.count("*").alias("n_missed"))
+    windows = settled.unionByName(running.withColumn("is_settled", F.lit(False))).join(missed, list(SONG_WEEK), "full")
+    return windows.select(*SONG_WEEK, "n_posts", *POST_SHARES, "is_settled", "n_missed").fillna(0).fillna(True)
+
+
+def _settled_until(store: TableStore) -> date:
+    return date.fromisoformat(store.notes.get("settled_until", _BEFORE_ALL_WEEKS))
