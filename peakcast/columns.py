@@ -33,7 +33,8 @@ N_TOPICS = 10
 TOPIC_WEIGHTS = tuple(f"topic_{topic}" for topic in range(N_TOPICS))
 
 CHART_AUDIO_FEATURES = ("weeks_on_chart", *TRACK_FEATURES, "debut_position")
-MODEL_FEATURES = (*CHART_AUDIO_FEATURES, *LYRIC_SHARES, *POST_SHARES, *TOPIC_WEIGHTS)
+ENRICHED_FEATURES = (*CHART_AUDIO_FEATURES, *LYRIC_SHARES, *POST_SHARES)
+MODEL_FEATURES = (*ENRICHED_FEATURES, *TOPIC_WEIGHTS)
 FEATURE_FAMILIES = {
     "chart": ("weeks_on_chart", "debut_position"),
     "audio": TRACK_FEATURES,

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from peakcast.columns import LYRIC_SHARES, POST_SHARES
 from peakcast.inputs import Inputs
 from peakcast.models.language import LanguageModel, split_by_tag
-from peakcast.operators import lyrics, posts
-from peakcast.operators.enrichment import join_sentiment
+from peakcast.operators.enrichment import BY_TAG, EnglishFilter, english_opinions, join_sentiment
+from peakcast.operators.lyrics import curate_songs, filter_language
+from peakcast.operators.posts import clean_posts
 from peakcast.operators.sentiment import post_sentiment
 from peakcast.periods import TRAINING_PERIOD, Period
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -22,6 +25,51 @@ POST_MODEL = "post_language"
 LYRIC_MODEL = "lyric_language"
 
 
+@dataclass(frozen=True)
+class DetectedEnglish(EnglishFilter):
+    """Tells English by two saved models, drops the texts that they cannot judge, and counts those in ``unjudged``."""
+
+    lyric_model: LanguageModel
+    post_model: LanguageModel
+    unjudged: Counter[str] = field(default_factory=Counter)
+
+    @classmethod
+    def fit(cls, store: TableStore, inputs: Inputs) -> DetectedEnglish:
+        """Within an update, learn both models from the tagged texts and save them."""
+        LanguageModel.fit(split_by_tag(inputs.pages, "lyric_id", "lyrics"), "lyrics").save(store, LYRIC_MODEL)
+        LanguageModel.fit(_split_posts(inputs.table("posts")), "clean_text").save(store, POST_MODEL)
+        return cls.load(store)
+
+    @classmethod
+    def load(cls, store: TableStore) -> DetectedEnglish:
+        return cls(LanguageModel.load(store, LYRIC_MODEL), LanguageModel.load(store, POST_MODEL))
+
+    def lyrics(self, texts: DataFrame, key: str) -> DataFrame:
+        return self._english(self.lyric_model.identify(texts, key, "lyrics"), "lyrics")
+
+    def posts(self, song_posts: DataFrame) -> DataFrame:
+        song_posts = materialize(song_posts)
+        judged = self.post_model.identify(song_posts.dropDuplicates(["post_id"]), "post_id", "clean_text")
+        return song_posts.join(self._english(judged.select("post_id", "detected"), "posts"), "post_id")
+
+    def _english(self, judged: DataFrame, kind: str) -> DataFrame:
+        judged = materialize(judged)
+        self.unjudged[kind] += judged.where("detected IS NULL").count()
+        log.info("%s whose language could not be judged: %d", kind, self.unjudged[kind])
+        return filter_language(judged, column="detected").drop("detected")
+
+
+def english_filter_of(store: TableStore) -> EnglishFilter:
+    """How the training run in ``store`` tells English: by its language models if it has them, and else by tags."""
+    return DetectedEnglish.load(store) if POST_MODEL in store else BY_TAG
+
+
+def note_unjudged(store: TableStore, english: EnglishFilter) -> None:
+    """Within an update, keep the numbers of lyrics and posts that could not be judged in the note ``unjudged``."""
+    if isinstance(english, DetectedEnglish):
+        store.notes.setdefault("unjudged", {}).update(english.unjudged)
+
+
 def identify_post_language(store: TableStore, raw_posts: DataFrame) -> DataFrame:
     """Fit and save the model for posts, and return each distinct post with its ``split`` and ``detected`` language."""
     cleaned = _split_posts(raw_posts)
@@ -43,31 +91,16 @@ def identify_lyric_language(store: TableStore, pages: DataFrame) -> DataFrame:
 
 
 def enrich_by_detected_language(store: TableStore, inputs: Inputs, period: Period = TRAINING_PERIOD) -> DataFrame:
-    """Store and return the sentiment shares of the training songs, counting only texts that are judged English.
-
-    The numbers of lyrics and posts that could not be judged are kept in the note ``unjudged``.
-    """
-    lyric_model = LanguageModel.fit(split_by_tag(inputs.pages, "lyric_id", "lyrics"), "lyrics")
-    curated = materialize(lyrics.curate_songs(inputs.training_songs(period), inputs.pages, inputs.table("song_edits")))
-    judged_songs = materialize(lyric_model.identify(curated, "song_id", "lyrics"))
-    english_songs = lyrics.filter_language(judged_songs, column="detected")
-
-    post_model = LanguageModel.fit(_split_posts(inputs.table("posts")), "clean_text")
-    newest = materialize(posts.newest_posts(english_songs, inputs.posts_before(period)).drop("text"))
-    texts = newest.select("post_id", "clean_text").distinct()
-    judged_posts = materialize(post_model.identify(texts, "post_id", "clean_text").drop("clean_text"))
-    opinions = posts.post_opinions(lyrics.filter_language(newest.join(judged_posts, "post_id"), column="detected"))
-
-    lexicon = inputs.table("lexicon")
-    shares = join_sentiment(english_songs, post_sentiment(english_songs, opinions, lexicon), lexicon)
-    with store.update():
-        store.notes["unjudged"] = {
-            "lyrics": judged_songs.where("detected IS NULL").count(),
-            "posts": judged_posts.where("detected IS NULL").count(),
-        }
-        log.info("texts whose language could not be judged: %s", store.notes["unjudged"])
+    """Store and return the sentiment shares of the training songs, counting only texts that are judged English."""
+    lexicon, edits = inputs.table("lexicon"), inputs.table("song_edits")
+    with scratch_scope(store.spark), store.update():
+        english = DetectedEnglish.fit(store, inputs)
+        songs = english.lyrics(materialize(curate_songs(inputs.training_songs(period), inputs.pages, edits)), "song_id")
+        opinions = english_opinions(songs, inputs.posts_before(period), english)
+        shares = join_sentiment(songs, post_sentiment(songs, opinions, lexicon), lexicon)
+        note_unjudged(store, english)
         return store.write("enriched_songs", shares.select("song_id", "n_posts", *LYRIC_SHARES, *POST_SHARES))
 
 
 def _split_posts(raw_posts: DataFrame) -> DataFrame:
-    return materialize(split_by_tag(posts.clean_posts(raw_posts), "post_id", "clean_text"))
+    return materialize(split_by_tag(clean_posts(raw_posts), "post_id", "clean_text"))

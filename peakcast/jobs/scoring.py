@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.columns import CHART_ROW, CREDITED_SONG, MODEL_FEATURES
+from peakcast.columns import CHART_ROW, CREDITED_SONG, LYRIC_SHARES, RUN, TOPIC_WEIGHTS
 from peakcast.functions.tiers import CHART_SIZE, HIT_TIERS, UNRANKED
 from peakcast.inputs import Inputs
 from peakcast.jobs import candidates
+from peakcast.jobs.languages import english_filter_of, note_unjudged
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.topics import TopicModel, topic_columns
 from peakcast.operators import charts, metrics
-from peakcast.operators.enrichment import enrich_candidates
+from peakcast.operators.enrichment import BY_TAG, EnglishFilter, enrich_candidates, page_shares
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.shortlist import format_digest
+from peakcast.operators.lyrics import newest_pages
+from peakcast.operators.shortlist import format_digest, format_messages, rank_hits
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
 from peakcast.sources.scratch import materialize, scratch_scope
@@ -33,50 +36,78 @@ OUTBOX = "outbox"
 PLAYLIST_HIT_TIERS = (1,)
 # An uncharted song has spent no week on the chart, and stands just below it.
 UNCHARTED_FEATURES = {"weeks_on_chart": 0, "debut_position": CHART_SIZE + 1}
-SCORE_COLUMNS = ("source", *CHART_ROW, "ordinal", *CREDITED_SONG, "popularity", "label", "prediction", "hit_score")
+SOURCE_HIT_TIERS = {"chart": HIT_TIERS, "playlist": PLAYLIST_HIT_TIERS}
+
+_CANDIDATE = ("source", *CHART_ROW, "ordinal", *CREDITED_SONG, "popularity")
+SCORE_COLUMNS = (*_CANDIDATE, "lang", *LYRIC_SHARES, "n_posts", "label", "prediction", "hit_score")
 
 
 @dataclass(frozen=True)
 class Models:
-    """The topic model and the classifier of one training run. Topic numbers mean nothing across runs."""
+    """What one training run saved in ``folder``. Topic numbers mean nothing across runs.
+
+    Scoring follows the classifier's own feature list, so ``topics`` is ``None`` if that names no topic, and it tells
+    English in the way that training did.
+    """
 
-    topics: TopicModel
+    folder: str
+    topics: TopicModel | None
     classifier: TierClassifier
+    english: EnglishFilter
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Models:
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Models:
+        """Load the models, refusing them if ``features`` is given and is not their list."""
         store = TableStore(spark, folder)
-        classifier = TierClassifier.load(store, MODEL_FEATURES)
-        return cls(TopicModel.load(store), classifier)
+        classifier = TierClassifier.load(store, features)
+        topics = TopicModel.load(store) if set(TOPIC_WEIGHTS) & set(classifier.features.names) else None
+        return cls(store.root, topics, classifier, english_filter_of(store))
 
 
-def enrich(rows: DataFrame, inputs: Inputs, weeks: Period) -> DataFrame:
+def enrich(rows: DataFrame, inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG) -> DataFrame:
     """Add sentiment to candidates that have a ``source`` and lie in ``weeks``, and drop those that get none."""
-    return enrich_candidates(rows, inputs.pages, inputs.posts_before(weeks), inputs.table("lexicon"))
+    return enrich_candidates(rows, inputs.pages, inputs.posts_before(weeks), inputs.table("lexicon"), english)
+
+
+def charted_candidates(inputs: Inputs, history: DataFrame) -> DataFrame:
+    """The candidates of the editions in the stored table ``history``, with the ``source`` ``chart``."""
+    resolved = candidates.resolve_chart(history, inputs.search_candidates)
+    rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+    return rows.withColumn("source", F.lit("chart"))
 
 
-def enrich_both_sources(inputs: Inputs, weeks: Period) -> DataFrame:
+def enrich_both_sources(inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG) -> DataFrame:
     """The enriched chart and playlist candidates of ``weeks``. What the two have in common is scored once."""
     history = materialize(filter_period(inputs.history, weeks))
-    resolved = candidates.resolve_chart(history, inputs.search_candidates)
-    charted = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
     playlists = filter_period(inputs.table("playlists"), weeks)
     listed = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
-    rows = charted.withColumn("source", F.lit("chart")).unionByName(listed.withColumn("source", F.lit("playlist")))
-    return enrich(rows, inputs, weeks)
+    rows = charted_candidates(inputs, history).unionByName(listed.withColumn("source", F.lit("playlist")))
+    return enrich(rows, inputs, weeks, english)
+
+
+def page_features(inputs: Inputs, models: Models) -> DataFrame:
+    """All that scoring needs of the lyrics, without their text: the shares and topics of every page that can count."""
+    newest = materialize(newest_pages(inputs.pages))
+    pages = models.english.lyrics(inputs.pages.join(newest, "lyric_id", "left_semi"), "lyric_id")
+    return _with_topics(newest.join(page_shares(pages, inputs.table("lexicon")), "lyric_id"), pages, inputs, models)
+
+
+def classify(features: DataFrame, models: Models) -> DataFrame:
+    """Predict the tiers of candidates that have all their features. ``label`` is the tier that they stand in now."""
+    predicted = models.classifier.predict(features.fillna(UNCHARTED_FEATURES))
+    return charts.with_tier(predicted, "label").select(*SCORE_COLUMNS)
 
 
 def predict_tiers(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
-    """Add topics to enriched candidates and predict their tiers. ``label`` is the tier that they stand in now."""
-    pages = inputs.english_pages.join(enriched.select("lyric_id").distinct(), "lyric_id", "left_semi")
-    topics = topic_columns(models.topics.infer(stem_corpus(pages, inputs.word_rules)))
-    features = lookup_join(enriched, topics, ["lyric_id"]).fillna(UNCHARTED_FEATURES)
-    return charts.with_tier(models.classifier.predict(features), "label").select(*SCORE_COLUMNS)
+    """Add topics to a stored table of enriched candidates, and ``classify`` them."""
+    pages = inputs.pages.join(enriched.select("lyric_id").distinct(), "lyric_id", "left_semi")
+    return classify(_with_topics(enriched, pages, inputs, models), models)
 
 
 def score_candidates(rows: DataFrame, source: str, inputs: Inputs, models: Models, weeks: Period) -> DataFrame:
     """Enrich the candidates of one source, which lie in ``weeks``, and predict their tiers."""
-    return predict_tiers(materialize(enrich(rows.withColumn("source", F.lit(source)), inputs, weeks)), inputs, models)
+    enriched = enrich(rows.withColumn("source", F.lit(source)), inputs, weeks, models.english)
+    return predict_tiers(materialize(enriched), inputs, models)
 
 
 def write_outbox(store: TableStore, digests: DataFrame) -> DataFrame:
@@ -111,9 +142,9 @@ def shortlist_from_chart(
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="chart")
         history = materialize(_select_runs(inputs.history, weeks, as_of))
-        resolved = candidates.resolve_chart(history, inputs.search_candidates)
-        rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+        rows = charted_candidates(inputs, history)
         scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
+        note_unjudged(store, models.english)
         return publish(store, charts.chart_runs(history), scored, hit_tiers)
 
 
@@ -133,12 +164,73 @@ def shortlist_from_playlists(
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="playlist")
-        history, playlists = (_select_runs(rows, weeks, as_of) for rows in (inputs.history, inputs.table("playlists")))
+        history = materialize(_select_runs(inputs.history, weeks, as_of))
+        playlists = _select_runs(inputs.table("playlists"), weeks, as_of)
         rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
         scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
+        note_unjudged(store, models.english)
         return publish(store, charts.chart_runs(playlists), scored, hit_tiers)
 
 
+def shortlist_both_sources(
+    spark: SparkSession, input_folder: str, model_folder: str, outbox_folder: str, weeks: Period = SCORING_PERIOD
+) -> DataFrame:
+    """Publish a digest per source, chart and week, and return the scored candidates with their ``hit_rank``."""
+    inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
+    with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
+        store.claim(shortlist="both")
+        enriched = materialize(enrich_both_sources(inputs, weeks, models.english))
+        scored = materialize(predict_tiers(enriched, inputs, models))
+        note_unjudged(store, models.english)
+        ranked, digests = [], []
+        for source, rows in (("chart", inputs.history), ("playlist", inputs.table("playlists"))):
+            own, runs = scored.where(F.col("source") == source), charts.chart_runs(filter_period(rows, weeks))
+            ranked.append(rank_hits(own, SOURCE_HIT_TIERS[source]))
+            digests.append(format_messages(runs, own, SOURCE_HIT_TIERS[source]).withColumn("source", F.lit(source)))
+        published = write_outbox(store, reduce(DataFrame.union, digests))
+        return store.write(SCORES, reduce(DataFrame.union, ranked), "week", distinct_parts(published, "week"))
+
+
+def shortlist_on_days(
+    spark: SparkSession, input_folder: str, model_folder: str, outbox_folder: str, run_days: Collection[date]
+) -> DataFrame:
+    """On each of ``run_days``, score each chart's latest edition with the posts of the two weeks before that day.
+
+    Scores and digests are stored by their day, ``as_of``, and a rerun replaces only its own days. The digests, which
+    are returned, also list the ids of all candidates and count their posts.
+    """
+    inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
+    days = Period(min(run_days, default=None), max(run_days, default=None))
+    parts = [day.isoformat() for day in run_days]
+    # While a run is scored, its day stands in for the week, so that all that is looked up ends on that day.
+    as_run, as_stored = {"week": "edition", "as_of": "week"}, {"week": "as_of", "edition": "week"}
+
+    with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
+        store.claim(shortlist="run days")
+        history = materialize(filter_period(inputs.history, Period(end=days.end)))
+        editions = materialize(charts.editions_on_days(history, run_days))
+        rows = charted_candidates(inputs, materialize(lookup_join(history, editions, RUN, "left_semi")))
+        rows = lookup_join(rows, editions, RUN).withColumnsRenamed(as_run)
+        runs = editions.withColumnsRenamed(as_run)
+        scored = lookup_join(score_candidates(rows, "chart", inputs, models, days), runs, RUN)
+        scored = store.write(SCORES, scored.withColumnsRenamed(as_stored), "as_of", parts).withColumnsRenamed(as_run)
+        note_unjudged(store, models.english)
+
+        in_order = F.sort_array(F.collect_list(F.struct("ordinal", "song_id")))["song_id"]
+        lists = scored.groupBy(*RUN).agg(in_order.alias("ids"), F.sum("n_posts").alias("n_posts"))
+        digests = format_digest(runs, scored).join(runs, list(RUN)).join(lists, list(RUN), "left").fillna(0)
+        digests = digests.withColumn("candidate_ids", F.coalesce("ids", F.array())).withColumnsRenamed(as_stored)
+        columns = ("chart_id", "as_of", "week", "candidate_ids", "n_posts", "hit_ids", "message")
+        return store.write(OUTBOX, digests.select(*columns), "as_of", parts)
+
+
+def _with_topics(rows: DataFrame, pages: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
+    if models.topics is None:
+        return rows
+    docs = stem_corpus(pages.select("lyric_id", "lyrics"), inputs.word_rules)
+    return lookup_join(rows, topic_columns(models.topics.infer(docs)), ["lyric_id"])
+
+
 def _select_runs(rows: DataFrame, weeks: Period, as_of: date | None) -> DataFrame:
     rows = filter_period(rows, weeks)
     return charts.editions_as_of(rows, as_of) if as_of else rows

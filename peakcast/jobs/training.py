@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.columns import MODEL_FEATURES
 from peakcast.inputs import Inputs
+from peakcast.jobs.languages import DetectedEnglish, english_filter_of, note_unjudged
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.features import FeatureSet, impute_key
 from peakcast.models.sampling import split_train_test
 from peakcast.models.topics import PASSES, TopicModel, Weighting, topic_columns
+from peakcast.models.vocabulary import VocabularyLimits
 from peakcast.operators import charts, enrichment, lyrics, metrics, sentiment
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
+from peakcast.sources.files import read_csv_table
 from peakcast.sources.scratch import materialize, new_folder, scratch_scope
 from peakcast.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# Writes the table of a stage and returns it read back.
+Save = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class Training:
@@ -32,7 +39,8 @@ class Training:
     A stage is therefore either finished or absent, and running again takes up the work where it stopped.
 
     With ``holdout``, a fifth of the songs are kept from the forest to evaluate it. Without, it learns from them all.
-    ``weighting`` and ``passes`` say what the topics are fitted to, and for how long.
+    ``weighting``, ``passes`` and ``limits`` say what the topics are fitted to, for how long, and over which terms.
+    With ``detect_language``, English is judged from the texts by models that are saved for scoring too.
     """
 
     inputs: Inputs
@@ -41,6 +49,8 @@ class Training:
     holdout: bool = True
     weighting: Weighting = "tfidf"
     passes: int = PASSES
+    limits: VocabularyLimits = VocabularyLimits()
+    detect_language: bool = False
 
     def run(self, until: str | None = None) -> dict[str, bool]:
         """Finish all stages, or those up to ``until``, and say of each whether it was already there."""
@@ -56,7 +66,7 @@ class Training:
             if not reused[name]:
                 with scratch_scope(self.store.spark), self.store.update():
                     self._claim_store()
-                    self.store.write(name, build())
+                    build(partial(self.store.write, name))
             if name == until:
                 break
         return reused
@@ -67,10 +77,11 @@ class Training:
         return self.store.read(stage)
 
     def _claim_store(self) -> None:
-        topics = {"weighting": self.weighting, "passes": self.passes}
-        self.store.claim(inputs=self.inputs.folder.rstrip("/"), period=str(self.period), holdout=self.holdout, **topics)
+        settings = {"weighting": self.weighting, "passes": self.passes, **asdict(self.limits)}
+        settings |= {"period": str(self.period), "holdout": self.holdout, "detect_language": self.detect_language}
+        self.store.claim(inputs=self.inputs.folder.rstrip("/"), **settings)
 
-    def _stages(self) -> dict[str, Callable[[], DataFrame]]:
+    def _stages(self) -> dict[str, Callable[[Save], None]]:
         stages = {
             "chart_ingest": self._ingest_charts,
             "song_summary": self._summarise_songs,
@@ -82,47 +93,49 @@ class Training:
         }
         return stages | {"evaluation": self._evaluate} if self.holdout else stages
 
-    def _ingest_charts(self) -> DataFrame:
-        self.store.write("chart_quarantine", charts.invalid_entries(self.inputs.table("chart_entries")))
-        return self.inputs.history
+    def _ingest_charts(self, save: Save) -> None:
+        checked = materialize(charts.validate_entries(self.inputs.table("chart_entries")))
+        self.store.write("chart_quarantine", checked.where("reason IS NOT NULL").drop("week"))
+        save(charts.current_entries(checked.where("reason IS NULL").select(*charts.HISTORY_COLUMNS)))
 
-    def _summarise_songs(self) -> DataFrame:
-        return charts.song_summary(filter_period(self.store.read("chart_ingest"), self.period), self.inputs.audio)
+    def _summarise_songs(self, save: Save) -> None:
+        save(charts.song_summary(filter_period(self.store.read("chart_ingest"), self.period), self.inputs.audio))
 
-    def _curate_songs(self) -> DataFrame:
-        return lyrics.curate_songs(self.store.read("song_summary"), self.inputs.pages, self.inputs.table("song_edits"))
+    def _curate_songs(self, save: Save) -> None:
+        save(lyrics.curate_songs(self.store.read("song_summary"), self.inputs.pages, self.inputs.table("song_edits")))
 
-    def _score_posts(self) -> DataFrame:
+    def _score_posts(self, save: Save) -> None:
+        english = DetectedEnglish.fit(self.store, self.inputs) if self.detect_language else enrichment.BY_TAG
         songs = self.store.read("song_summary")
-        opinions = enrichment.english_opinions(songs, self.inputs.posts_before(self.period))
-        return sentiment.post_sentiment(songs, opinions, self.inputs.table("lexicon"))
+        opinions = enrichment.english_opinions(songs, self.inputs.posts_before(self.period), english)
+        save(sentiment.post_sentiment(songs, opinions, self.inputs.table("lexicon")))
+        note_unjudged(self.store, english)
 
-    def _enrich_songs(self) -> DataFrame:
+    def _enrich_songs(self, save: Save) -> None:
         songs, curated, post_shares = map(self.store.read, ("song_summary", "curate_songs", "post_sentiment"))
-        enriched = materialize(enrichment.enrich_songs(songs, curated, post_shares, self.inputs.table("lexicon")))
+        english = english_filter_of(self.store)
+        enriched = save(enrichment.enrich_songs(songs, curated, post_shares, self.inputs.table("lexicon"), english))
         self.store.write("topic_corpus", enrichment.topic_corpus(curated, enriched))
         self.store.notes["n_unscored"] = curated.count() - enriched.count()
         log.info("dropped %d curated songs as unscored", self.store.notes["n_unscored"])
-        return enriched
+        note_unjudged(self.store, english)
 
-    def _fit_topics(self) -> DataFrame:
+    def _fit_topics(self, save: Save) -> None:
         songs = impute_key(charts.labelled_songs(self.store.read("enrich_songs")))
         corpus = self.store.read("topic_corpus").join(songs, "song_id", "left_semi").select("song_id", "lyrics")
         docs = materialize(stem_corpus(corpus, self.inputs.word_rules))
-        model = TopicModel.fit(docs, "song_id", self.weighting, self.passes)
+        model = TopicModel.fit(docs, "song_id", self.weighting, self.passes, self.limits)
         model.save(self.store)
-        return songs.join(topic_columns(model.infer(docs)), "song_id").select("song_id", *MODEL_FEATURES, "label")
+        save(songs.join(topic_columns(model.infer(docs)), "song_id").select("song_id", *MODEL_FEATURES, "label"))
 
-    def _fit_classifier(self) -> DataFrame:
+    def _fit_classifier(self, save: Save) -> None:
         songs = self.store.read("training_features")
         songs = split_train_test(songs) if self.holdout else songs.withColumn("split", F.lit("train"))
-        train = songs.where("split = 'train'")
-        classifier = TierClassifier.fit(train, FeatureSet.fit(train, MODEL_FEATURES))
-        classifier.save(self.store)
-        return classifier.predict(songs).select("song_id", "label", "split", "prediction", "hit_score")
+        predicted = _fit_and_predict(self.store, songs, MODEL_FEATURES)
+        save(predicted.select("song_id", "label", "split", "prediction", "hit_score"))
 
-    def _evaluate(self) -> DataFrame:
-        return metrics.evaluate(self.store.read("predictions"))
+    def _evaluate(self, save: Save) -> None:
+        save(metrics.evaluate(self.store.read("predictions")))
 
 
 def train_and_evaluate(
@@ -133,13 +146,50 @@ def train_and_evaluate(
     holdout: bool = True,
     weighting: Weighting = "tfidf",
     passes: int = PASSES,
+    limits: VocabularyLimits = VocabularyLimits(),
+    detect_language: bool = False,
 ) -> TableStore:
     """Run or resume the whole training job, and return its output folder, which the scoring jobs take as models."""
     store = TableStore(spark, output_folder)
-    Training(Inputs(spark, input_folder), store, period, holdout, weighting, passes).run()
+    Training(Inputs(spark, input_folder), store, period, holdout, weighting, passes, limits, detect_language).run()
     return store
 
 
-def train_for_scoring(spark: SparkSession, input_folder: str) -> str:
+def train_for_scoring(spark: SparkSession, input_folder: str, detect_language: bool = False) -> str:
     """Train on all songs, holding none out, in a new folder under ``spark.checkpoint.dir``, and return that folder."""
-    return train_and_evaluate(spark, input_folder, new_folder(spark, "training"), holdout=False).root
+    folder = new_folder(spark, "training")
+    return train_and_evaluate(spark, input_folder, folder, holdout=False, detect_language=detect_language).root
+
+
+def train_from_feature_table(
+    spark: SparkSession, csv_path: str, features: Sequence[str], output_folder: str, topics_from: str | None = None
+) -> TableStore:
+    """Train and evaluate on chosen ``features`` of a CSV table with a ``song_id`` and a ``label`` for each song.
+
+    The output folder gets ``predictions`` and ``evaluation``, and serves the scoring jobs as models. If the list holds
+    topics, scoring also needs the topic model of the run that made the table, which is copied from ``topics_from``.
+    """
+    if not features or len(set(features) - {"song_id", "label"}) < len(features):
+        raise ValueError(f"features must be distinct columns other than song_id and label, not {list(features)}")
+    as_text = ", ".join(f"`{name}` string" for name in features)
+    numbers = (f"coalesce(try_cast(`{n}` AS DOUBLE), double(try_cast(`{n}` AS BOOLEAN))) AS `{n}`" for n in features)
+    rows = read_csv_table(spark, csv_path, f"song_id string, label int, {as_text}")
+
+    with scratch_scope(spark), TableStore(spark, output_folder).update() as store:
+        store.claim(feature_table=csv_path, features=list(features))
+        songs = materialize(split_train_test(rows.selectExpr("song_id", "label", *numbers)))
+        values = F.array(*(f"`{name}`" for name in features)).alias("features")
+        predicted = _fit_and_predict(store, songs, features)
+        store.write("predictions", predicted.select("song_id", "label", values, "split", "prediction", "hit_score"))
+        store.write("evaluation", metrics.evaluate(store.read("predictions")))
+        if topics_from:
+            TopicModel.load(TableStore(spark, topics_from)).save(store)
+    return store
+
+
+def _fit_and_predict(store: TableStore, songs: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fit and save a classifier on the songs whose ``split`` is ``train``, and predict all of them."""
+    train = songs.where("split = 'train'")
+    classifier = TierClassifier.fit(train, FeatureSet.fit(train, features))
+    classifier.save(store)
+    return classifier.predict(songs)

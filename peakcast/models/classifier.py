@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.columns import CHART_ROW
 from peakcast.functions.tiers import HIT_TIERS, N_TIERS
 from peakcast.models.features import FeatureMismatchError, FeatureSet
 from peakcast.models.sampling import SEED, stable_layout
@@ -20,29 +22,30 @@ N_TREES = 25
 MAX_DEPTH = 10
 MAX_BINS = 32
 
-# Declaring the classes keeps all seven, even if the highest has no training song.
-_TIER_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": N_TIERS}}
-
 
 @dataclass(frozen=True)
 class TierClassifier:
     """A feature set and a forest on it. Without training songs ``forest`` is ``None`` and all tiers are as likely."""
 
+    KEYS: ClassVar[Sequence[str]] = ("song_id",)
+    N_CLASSES: ClassVar[int] = N_TIERS
+    HIT_CLASSES: ClassVar[Sequence[int]] = HIT_TIERS
+
     features: FeatureSet
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(
-        cls, songs: DataFrame, features: FeatureSet, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH
-    ) -> TierClassifier:
-        """Learn the ``label`` of songs with a unique ``song_id``. Every feature is taken as a number."""
+    def fit(cls, songs: DataFrame, features: FeatureSet, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH) -> Self:
+        """Learn the ``label`` of rows that are unique in ``KEYS``. Every feature is taken as a number."""
         n_songs = songs.count()
         if n_songs == 0:
             return cls(features, None)
+        # Declaring the classes keeps them all, even if the highest has no example.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": cls.N_CLASSES}}
         examples = features.assemble(songs).select(
-            "song_id",
+            F.struct(*cls.KEYS).alias("_key"),
             array_to_vector(F.col("features")).alias("_vector"),
-            F.col("label").cast("double").alias("label", metadata=_TIER_CLASSES),
+            F.col("label").cast("double").alias("label", metadata=classes),
         )
         estimator = RandomForestClassifier(
             featuresCol="_vector",
@@ -55,16 +58,16 @@ class TierClassifier:
             impurity="gini",
             seed=SEED,
         )
-        return cls(features, estimator.fit(stable_layout(examples, "song_id", n_songs)))
+        return cls(features, estimator.fit(stable_layout(examples, "_key", n_songs)))
 
     def predict(self, songs: DataFrame) -> DataFrame:
         """Add the tiers' ``probabilities``, the likeliest as ``prediction``, and the top 15's as ``hit_score``."""
         if self.forest is None:
-            scored = songs.withColumn("probabilities", F.array_repeat(F.lit(1 / N_TIERS), N_TIERS))
+            scored = songs.withColumn("probabilities", F.array_repeat(F.lit(1 / self.N_CLASSES), self.N_CLASSES))
         else:
             vectors = self.features.assemble(songs).withColumn("_vector", array_to_vector(F.col("features")))
             scored = self.forest.transform(vectors).withColumn("probabilities", vector_to_array("_probabilities"))
-        hit_chance = " + ".join(f"probabilities[{tier}]" for tier in HIT_TIERS)
+        hit_chance = " + ".join(f"probabilities[{tier}]" for tier in self.HIT_CLASSES)
         return scored.selectExpr(
             *(f"`{name}`" for name in songs.columns),
             "int(array_position(probabilities, array_max(probabilities)) - 1) AS prediction",
@@ -85,13 +88,24 @@ class TierClassifier:
             self.forest.save(store.new_model_folder("forest"))
 
     @classmethod
-    def load(cls, store: TableStore, expected: Sequence[str]) -> TierClassifier:
-        """Load a saved classifier, refusing one whose features are not exactly the ``expected`` ones."""
+    def load(cls, store: TableStore, expected: Sequence[str] | None = None) -> Self:
+        """Load a saved classifier with its own feature list, refusing it if that is not the ``expected`` one."""
         if "has_forest" not in store.notes:
             raise FileNotFoundError(f"{store.root} holds no trained classifier")
         features = FeatureSet.load(store)
-        if features.names != list(expected):
+        if expected is not None and features.names != list(expected):
             raise FeatureMismatchError(f"{store.root} was trained on {features.names}, not on {list(expected)}")
         if not store.notes["has_forest"]:
             return cls(features, None)
-        return cls(features, RandomForestClassificationModel.load(store.model_folder("forest")))
+        forest = RandomForestClassificationModel.load(store.model_folder("forest"))
+        if forest.numClasses != cls.N_CLASSES:
+            raise ValueError(f"{store.root} holds a forest of {forest.numClasses} classes, not {cls.N_CLASSES}")
+        return cls(features, forest)
+
+
+class NextWeekClassifier(TierClassifier):
+    """The same forest on weekly candidates, with two classes: 1 for those that rank in next week's top 15."""
+
+    KEYS = CHART_ROW
+    N_CLASSES = 2
+    HIT_CLASSES = (1,)

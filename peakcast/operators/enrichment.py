@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.lyrics import attach_lyrics, filter_language
+from peakcast.operators.lyrics import attach_page, filter_language, newest_pages
 from peakcast.operators.posts import SONG_WEEK, newest_posts, post_opinions
 from peakcast.operators.ranking import largest_group, number_rows
 from peakcast.operators.sentiment import lyric_sentiment, opinion_shares
@@ -15,9 +15,24 @@ from peakcast.sources.scratch import materialize
 _CAREER = ("song_id", "week", *CREDITED_SONG, "peak_position", "weeks_on_chart", "debut_position")
 
 
-def english_opinions(songs: DataFrame, posts: DataFrame) -> DataFrame:
-    """The opinions among each song's 100 newest posts that are tagged as English. The cap comes first."""
-    return post_opinions(filter_language(newest_posts(songs, posts)))
+class EnglishFilter:
+    """Tells which texts are English. This one trusts their tags."""
+
+    def lyrics(self, texts: DataFrame, key: str) -> DataFrame:
+        """The English ones among rows that have ``lyrics`` and a unique ``key``."""
+        return filter_language(texts)
+
+    def posts(self, song_posts: DataFrame) -> DataFrame:
+        """The English ones among rows that have a ``post_id`` and its ``clean_text``."""
+        return filter_language(song_posts)
+
+
+BY_TAG = EnglishFilter()
+
+
+def english_opinions(songs: DataFrame, posts: DataFrame, english: EnglishFilter = BY_TAG) -> DataFrame:
+    """The English opinions among each song's 100 newest posts. The cap comes first."""
+    return post_opinions(english.posts(newest_posts(songs, posts)))
 
 
 def drop_unscored(shares: DataFrame, prefix: str) -> DataFrame:
@@ -31,9 +46,11 @@ def join_sentiment(english_lyrics: DataFrame, post_shares: DataFrame, lexicon: D
     return lyric_shares.join(drop_unscored(post_shares, "post"), "song_id")
 
 
-def enrich_songs(songs: DataFrame, curated: DataFrame, post_shares: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich_songs(
+    songs: DataFrame, curated: DataFrame, post_shares: DataFrame, lexicon: DataFrame, english: EnglishFilter = BY_TAG
+) -> DataFrame:
     """The curated songs that have English lyrics and posts, with their summary and their six shares."""
-    shares = join_sentiment(filter_language(curated), post_shares, lexicon)
+    shares = join_sentiment(english.lyrics(curated, "song_id"), post_shares, lexicon)
     return songs.join(shares, "song_id").select(*_CAREER, *TRACK_FEATURES, *LYRIC_SHARES, *POST_SHARES)
 
 
@@ -42,16 +59,30 @@ def topic_corpus(curated: DataFrame, enriched: DataFrame) -> DataFrame:
     return curated.join(enriched, "song_id", "left_semi").select("week", *CREDITED_SONG, "song_id", "lyrics")
 
 
-def enrich_candidates(candidates: DataFrame, pages: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The candidates that have English lyrics and recent posts, with ``lyric_id``, ``n_posts`` and their six shares.
+def page_shares(english_pages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The three lyric shares of each ``lyric_id`` that has a line to score."""
+    return drop_unscored(lyric_sentiment(english_pages, lexicon), "lyric").drop("n_lines")
+
+
+def add_post_shares(
+    candidates: DataFrame, posts: DataFrame, lexicon: DataFrame, english: EnglishFilter = BY_TAG
+) -> DataFrame:
+    """The candidates that have recent opinions, with ``n_posts`` and its shares, numbered anew per source and run."""
+    candidates, run = materialize(candidates), ["source", *RUN]
+    shares = opinion_shares(english_opinions(candidates, posts, english), lexicon)
+    enriched = lookup_join(candidates, shares, SONG_WEEK)
+    return number_rows(enriched, run, ["ordinal"], "ordinal", largest_group(candidates, run))
+
+
+def enrich_candidates(
+    candidates: DataFrame, pages: DataFrame, posts: DataFrame, lexicon: DataFrame, english: EnglishFilter = BY_TAG
+) -> DataFrame:
+    """The candidates that have English lyrics and recent posts, with their page's id and tag and their six shares.
 
-    The survivors of each ``source`` and run are numbered anew. A page is scored once however many weeks and charts
-    use it, and posts are looked up only for candidates that have a page.
+    A page is scored once however many weeks and charts use it, and posts are looked up only for candidates whose page
+    could be scored.
     """
-    with_page = materialize(filter_language(attach_lyrics(candidates, pages.drop("lyrics"))).drop("lang"))
+    with_page = materialize(attach_page(candidates, newest_pages(pages)))
     used_pages = pages.join(with_page.select("lyric_id").distinct(), "lyric_id", "left_semi")
-    lyric_shares = drop_unscored(lyric_sentiment(used_pages, lexicon), "lyric").drop("n_lines")
-    post_shares = opinion_shares(english_opinions(with_page, posts), lexicon)
-    enriched = lookup_join(lookup_join(with_page, lyric_shares, ["lyric_id"]), post_shares, SONG_WEEK)
-    run = ["source", *RUN]
-    return number_rows(enriched, run, ["ordinal"], "ordinal", largest_group(with_page, run))
+    lyric_shares = page_shares(english.lyrics(used_pages, "lyric_id"), lexicon)
+    return add_post_shares(lookup_join(with_page, lyric_shares, ["lyric_id"]), posts, lexicon, english)

@@ -6,21 +6,27 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.columns import RUN
 from peakcast.inputs import Inputs
 from peakcast.jobs.candidates import playlist_candidates
-from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, score_candidates
+from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, classify, page_features
 from peakcast.operators.catalog import current_snapshots
 from peakcast.operators.charts import chart_runs
+from peakcast.operators.enrichment import add_post_shares
+from peakcast.operators.lyrics import attach_page
 from peakcast.operators.shortlist import format_digest
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import materialize
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 from peakcast.streaming.feeds import fold_into
 
 SNAPSHOTS = "snapshots"
+PAGE_FEATURES = "page_features"
+
+_PAGE_INPUTS = ("lyric_pages", "lexicon", "word_forms", "suffix_rules")
 
 
 def start_weekly_shortlist(
@@ -35,19 +41,22 @@ def start_weekly_shortlist(
     """Score playlist snapshots as they arrive, and keep one current digest per chart and week in the outbox.
 
     A run's two lists may arrive apart, and a retaken snapshot replaces its list. So the current snapshots are stored,
-    and every run that a micro-batch touches is scored anew from them. Charts and catalogue are read once, at the start.
+    and every run that a micro-batch touches is scored anew from them. Charts and catalogue are read once, at the start,
+    and the lyrics not even then: their features are stored until the models or the lyric tables change.
     """
+    pages, lexicon = _stored_page_features(store, inputs, models), inputs.table("lexicon")
     history = materialize(filter_period(inputs.history, weeks))
     metadata, features = materialize(inputs.track_metadata), materialize(inputs.audio_features)
 
     def fold(batch: DataFrame) -> None:
-        store.claim(shortlist="playlist")
         runs = chart_runs(batch)
         touched = distinct_parts(runs, "week")
         span = Period(date.fromisoformat(min(touched)), date.fromisoformat(max(touched))) if touched else weeks
         snapshots = store.merge(SNAPSHOTS, batch, "week", current_snapshots).join(runs, list(RUN), "left_semi")
         candidates = playlist_candidates(filter_period(history, span), snapshots, metadata, features)
-        store.replace_rows(SCORES, score_candidates(candidates, "playlist", inputs, models, span), runs, "week")
+        with_page = attach_page(candidates.withColumn("source", F.lit("playlist")), pages)
+        enriched = add_post_shares(with_page, inputs.posts_before(span), lexicon, models.english)
+        store.replace_rows(SCORES, classify(enriched, models), runs, "week")
         digests = format_digest(runs, store.read(SCORES, touched), hit_tiers).drop("n_songs")
         store.replace_rows(OUTBOX, digests, runs, "week")
 
@@ -57,3 +66,14 @@ def start_weekly_shortlist(
 def read_outbox(store: TableStore) -> DataFrame:
     """The current digest of every chart and week."""
     return store.read(OUTBOX)
+
+
+def _stored_page_features(store: TableStore, inputs: Inputs, models: Models) -> DataFrame:
+    """The ``page_features``, which are worked out again only if the files that they rest on have changed."""
+    origin = {"models": models.folder, **{name: inputs.fingerprint(name) for name in _PAGE_INPUTS}}
+    if store.notes.get(PAGE_FEATURES) != origin:
+        with scratch_scope(store.spark), store.update():
+            store.claim(shortlist="playlist")
+            store.write(PAGE_FEATURES, page_features(inputs, models))
+            store.notes[PAGE_FEATURES] = origin
+    return store.read(PAGE_FEATURES)
