@@ -16,16 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast import plans
 from peakcast.functions.tiers import HIT_TIERS, N_TIERS
 from peakcast.inputs import Inputs
-from peakcast.jobs import ingest, scoring, upserts
-from peakcast.jobs.training import train_and_evaluate
+from peakcast.jobs import forecast, ingest, scoring, upserts
+from peakcast.jobs.training import train_and_evaluate, train_from_feature_table
 from peakcast.models.topics import PASSES
+from peakcast.models.vocabulary import VocabularyLimits
 from peakcast.operators.charts import charted_songs
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
 from peakcast.sources.files import write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
-from peakcast.sources.scratch import materialize
-from peakcast.sources.store import DEFAULT_SHARDS, TableStore
+from peakcast.sources.store import TableStore
 from peakcast.streaming import charts, posts, settled, shortlists
 from peakcast.streaming.feeds import FEED_FORMATS, read_feed
 
@@ -40,6 +40,15 @@ _STREAMS = {
     "shortlist": ("playlists", ("inputs", "models")),
 }
 
+# The tables that are stored as a base with changes, and what reads the current state of each.
+_COMBINED_TABLES = {
+    ingest.CHART_HISTORY: ingest.read_chart_history,
+    upserts.STAY_STATISTICS: upserts.read_stay_statistics,
+    upserts.TRACK_CATALOG: upserts.read_track_catalog,
+    upserts.TERM_COUNTS: upserts.read_dictionary,
+    posts.NEWEST_POSTS: posts.read_newest_posts,
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``peakcast.plans`` by name."""
@@ -58,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in available_queries().items():
-            print(f"{name:26}{query.__doc__}")
+            print(f"{name:30}{query.__doc__}")
         return
     if args.command == "stream":
         for option in _STREAMS[args.job][1]:
@@ -78,7 +87,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(TableStore(spark, args.store).read(args.table), args)
+    store = TableStore(spark, args.store)
+    _deliver(_COMBINED_TABLES[args.table](store) if args.table in _COMBINED_TABLES else store.read(args.table), args)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -98,7 +108,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    delivery, store = Inputs(spark, args.delivery), TableStore(spark, args.store, args.shards)
+    delivery, store = Inputs(spark, args.delivery), TableStore(spark, args.store)
     if args.into == "charts":
         upserts.merge_chart_delivery(store, delivery.table("chart_entries"))
     elif args.into == "catalog":
@@ -108,12 +118,26 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    period = Period(args.start, args.end)
-    store = train_and_evaluate(spark, args.inputs, args.models, period, args.holdout, args.weighting, args.passes)
+    common = (spark, args.inputs, args.models, Period(args.start, args.end), args.holdout)
+    limits = VocabularyLimits(args.max_occurrences, args.min_documents)
+    store = train_and_evaluate(*common, args.weighting, args.passes, limits, args.detect_language)
     if args.holdout:
         store.read("evaluation").show()
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    train_from_feature_table(spark, args.csv, args.features, args.models, args.topics_from).read("evaluation").show()
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    forecast.forecast_next_week(spark, args.inputs, args.output, args.known_until).read("evaluation").show()
+
+
+def _shortlist_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    digests = scoring.shortlist_on_days(spark, args.inputs, args.models, args.outbox, args.days)
+    print(f"Published {digests.count()} digests.")
+
+
 def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
     common = (spark, args.inputs, args.models, args.outbox, Period(args.start, args.end))
     if args.source == "chart":
@@ -126,7 +150,7 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.feed, _STREAMS[args.job][0], args.format, args.files_per_batch)
-    _start_stream(feed, TableStore(spark, args.store, args.shards), Inputs(spark, args.inputs), args).awaitTermination()
+    _start_stream(feed, TableStore(spark, args.store), Inputs(spark, args.inputs), args).awaitTermination()
 
 
 def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argparse.Namespace) -> StreamingQuery:
@@ -145,7 +169,7 @@ def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argp
     songs, lexicon = charted_songs(inputs.history), inputs.table("lexicon")
     if args.job == "sentiment":
         return posts.start_post_sentiment(feed, store, songs, lexicon, args.every)
-    return settled.start_settled_sentiment(feed, store.root, materialize(songs), lexicon, every=args.every)
+    return settled.start_settled_sentiment(feed, store, songs, lexicon, every=args.every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -179,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, "merge a delivery into stored tables")
     merge.add_argument("into", choices=["charts", "catalog", "dictionary"])
     merge.add_argument("delivery", help="folder with the delivered raw tables")
-    _add_store_options(merge)
+    merge.add_argument("store", help="output folder")
 
     train = command("train", _train, "train the models, or resume a stopped training run")
     train.add_argument("inputs", help="folder of raw tables")
@@ -188,6 +212,27 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--no-holdout", dest="holdout", action="store_false", help="learn from all songs")
     train.add_argument("--weighting", choices=["tfidf", "counts"], default="tfidf", help="what topics are fitted to")
     train.add_argument("--passes", type=int, default=PASSES, help="passes of the topic model over the lyrics")
+    limits = VocabularyLimits()
+    train.add_argument("--max-occurrences", type=int, default=limits.max_occurrences, help="commoner stems are dropped")
+    train.add_argument("--min-documents", type=int, default=limits.min_documents, help="rarer stems are dropped")
+    train.add_argument("--detect-language", action="store_true", help="judge English from the texts, not their tags")
+
+    retrain = command("retrain", _retrain, "train the classifier on chosen columns of a stored feature table")
+    retrain.add_argument("csv", help="CSV files with song_id, label and the features")
+    retrain.add_argument("models", help="output folder")
+    retrain.add_argument("features", nargs="+")
+    retrain.add_argument("--topics-from", help="training run whose topics are among the features")
+
+    next_week = command("forecast", _forecast, "forecast which candidates will rank in next week's top 15")
+    next_week.add_argument("inputs", help="folder of raw tables")
+    next_week.add_argument("output", help="output folder")
+    next_week.add_argument("--known-until", type=date.fromisoformat, default=TRAINING_PERIOD.end, help="%(default)s")
+
+    days = command("shortlist-days", _shortlist_days, "publish a digest of every chart for each given day")
+    days.add_argument("inputs", help="folder of raw tables")
+    days.add_argument("models", help="output folder of a training run")
+    days.add_argument("outbox", help="output folder")
+    days.add_argument("days", type=date.fromisoformat, nargs="+")
 
     shortlist = command("shortlist", _shortlist, "score candidates and publish weekly digests")
     shortlist.add_argument("source", choices=["chart", "playlists"])
@@ -201,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "keep stored tables current from a landing folder")
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("feed", help="landing folder")
-    _add_store_options(stream)
+    stream.add_argument("store", help="output folder")
     stream.add_argument("--inputs", help="folder of the raw tables that stand still")
     stream.add_argument("--models", help="output folder of a training run")
     stream.add_argument("--format", choices=list(FEED_FORMATS), default="parquet")
@@ -216,11 +261,6 @@ def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
 
-def _add_store_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("store", help="output folder")
-    parser.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="parts per keyed table of a new folder")
-
-
 def _add_period_options(parser: argparse.ArgumentParser, default: Period) -> None:
     parser.add_argument("--start", type=date.fromisoformat, default=default.start, help="first week; %(default)s")
     parser.add_argument("--end", type=date.fromisoformat, default=default.end, help="last week; %(default)s")

@@ -12,6 +12,9 @@ from peakcast.functions.numbers import finite_numbers
 from peakcast.operators.charts import with_tier
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.posts import SONG_WEEK
+from peakcast.operators.ranking import running_totals
+from peakcast.sources.scratch import materialize
+from peakcast.sources.tables import small_table
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
@@ -54,6 +57,33 @@ def tier_feature_profile(songs: DataFrame, features: Sequence[str]) -> DataFrame
     return profile.withColumn("place", F.get(F.lit(list(features)), "place")).withColumnRenamed("place", "feature")
 
 
+def feature_drift(train: DataFrame, scoring: DataFrame, features: Sequence[str], sources: Sequence[str]) -> DataFrame:
+    """How each feature differs between the training rows and the scoring rows of each ``source``.
+
+    Each side has its counts of finite and of missing values and its mean. ``distance`` is the exact Kolmogorov-Smirnov
+    statistic: the widest gap between the two cumulative distributions, or null if a side has no values.
+    """
+    sides, keys = ("train", "scoring"), ["source", "place"]
+    values = F.posexplode(finite_numbers(features)).alias("place", "value")
+    train = train.withColumn("source", F.explode(F.lit(list(sources))))
+    cells = (rows.select("source", F.lit(side).alias("side"), values) for side, rows in zip(sides, (train, scoring)))
+    by_value = DataFrame.union(*cells).groupBy(*keys, "value")
+    counts = materialize(by_value.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides)))
+
+    summaries = counts.groupBy(*keys).agg(
+        *(F.expr(f"sum({side}) FILTER (WHERE value IS NOT NULL) AS n_{side}") for side in sides),
+        *(F.expr(f"sum({side}) FILTER (WHERE value IS NULL) AS n_{side}_missing") for side in sides),
+        *(F.expr(f"try_divide(sum({side} * value), sum(nvl2(value, {side}, 0))) AS mean_{side}") for side in sides),
+    )
+    gap = F.expr("abs(try_divide(running_train, total_train) - try_divide(running_scoring, total_scoring))")
+    distances = running_totals(counts.dropna(), ["value"], sides, keys).groupBy(*keys).agg(F.max(gap).alias("distance"))
+
+    grid = [(source, place, feature) for source in sources for place, feature in enumerate(features)]
+    report = small_table(train.sparkSession, grid, "source string, place int, feature string")
+    report = report.join(summaries, keys, "left").join(distances, keys, "left").drop("place")
+    return report.fillna(0, [name for name in report.columns if name.startswith("n_")])
+
+
 def sentiment_by_move(moves: DataFrame, weekly_shares: DataFrame) -> DataFrame:
     """For each chart and move, the mean post sentiment in the two weeks before the move."""
     return (

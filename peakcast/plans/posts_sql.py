@@ -58,28 +58,34 @@ SELECT count(*) AS n_songs, count(*) FILTER (n_posts = 0) AS n_unscored,
 FROM (SELECT n_posts, song_id IN (SELECT song_id FROM ({TRAINING_POSTS})) AS posted FROM ({POST_LISTS}))
 """
 
-MENTIONS = rf"""
-WITH song_words AS (
-    SELECT song_id, week, len(words) AS n_words, unnest(words) AS word
-    FROM (
-        SELECT *, list_distinct(regexp_extract_all(lower(song || ' ' || performer), '[\pL\p{{Nd}}]+')) AS words
-        FROM ({SONG_SUMMARY})
+
+def mentions(songs: str) -> str:
+    """The posts that name each row of the statement ``songs``, which has a unique ``song_id`` and a ``week``."""
+    return rf"""
+    WITH song_words AS (
+        SELECT song_id, week, len(words) AS n_words, unnest(words) AS word
+        FROM (
+            SELECT *, list_distinct(regexp_extract_all(lower(song || ' ' || performer), '[\pL\p{{Nd}}]+')) AS words
+            FROM ({songs})
+        )
+    ), post_words AS (
+        SELECT post_id, ts, day, unnest(list_distinct(regexp_extract_all(lower(text), '[\pL\p{{Nd}}]+'))) AS word
+        FROM ({DATED_POSTS})
+    ), rarest AS (
+        SELECT song_id, arg_min(word, n_posts) AS word
+        FROM song_words JOIN (SELECT word, count(*) AS n_posts FROM post_words GROUP BY word) USING (word)
+        GROUP BY song_id
+    ), pairs AS MATERIALIZED (
+        SELECT song_id, post_id, week, n_words, song_words.word
+        FROM rarest JOIN post_words USING (word) JOIN song_words USING (song_id)
     )
-), post_words AS (
-    SELECT post_id, ts, day, unnest(list_distinct(regexp_extract_all(lower(text), '[\pL\p{{Nd}}]+'))) AS word
-    FROM ({DATED_POSTS})
-), rarest AS (
-    SELECT song_id, arg_min(word, n_posts) AS word
-    FROM song_words JOIN (SELECT word, count(*) AS n_posts FROM post_words GROUP BY word) USING (word)
-    GROUP BY song_id
-), pairs AS MATERIALIZED (
-    SELECT song_id, post_id, week, n_words, song_words.word
-    FROM rarest JOIN post_words USING (word) JOIN song_words USING (song_id)
-)
-SELECT song_id, post_id, ts, day, week
-FROM pairs JOIN post_words USING (post_id, word)
-GROUP BY song_id, post_id, ts, day, week, n_words
-HAVING count(*) = n_words
-"""
+    SELECT song_id, post_id, ts, day, week
+    FROM pairs JOIN post_words USING (post_id, word)
+    GROUP BY song_id, post_id, ts, day, week, n_words
+    HAVING count(*) = n_words
+    """
+
+
+MENTIONS = mentions(SONG_SUMMARY)
 
 KEYWORD_MATCHES = f"SELECT song_id, post_id, ts FROM ({MENTIONS}) WHERE day >= week - 14 AND day < week"

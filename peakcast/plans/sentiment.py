@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakcast.columns import CHART_AUDIO_FEATURES, CHART_ROW, CREDITED_SONG, LYRIC_SHARES, POST_SHARES
+from peakcast.columns import CHART_ROW, CREDITED_SONG, ENRICHED_FEATURES, LYRIC_SHARES, POST_SHARES
 from peakcast.inputs import Inputs
-from peakcast.jobs.scoring import enrich_both_sources
+from peakcast.jobs.scoring import SOURCE_HIT_TIERS, enrich_both_sources
 from peakcast.jobs.training import Training
 from peakcast.operators import charts, enrichment, reports, sentiment
 from peakcast.operators.lyrics import curate_songs, lyric_lines
-from peakcast.periods import ALL_WEEKS
+from peakcast.periods import ALL_WEEKS, SCORING_PERIOD
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore, save_table
+from peakcast.sources.tables import spread
 
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +50,14 @@ def weekly_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.weekly_post_sentiment(songs, inputs.table("posts"), inputs.table("lexicon"))
 
 
+def keyword_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Store, for every charted song and week, the sentiment of the posts whose text names it and its performer."""
+    inputs = Inputs(spark, folder)
+    song_weeks = materialize(inputs.history.select(*CREDITED_SONG, "week").distinct())
+    shares = sentiment.keyword_post_sentiment(song_weeks, spread(inputs.table("posts")), inputs.table("lexicon"))
+    return save_table(shares, "keyword_post_sentiment")
+
+
 def sentiment_by_chart_move(spark: SparkSession, folder: str) -> DataFrame:
     """The recent post sentiment of songs that then climb, hold, fall or leave the chart."""
     inputs = Inputs(spark, folder)
@@ -65,12 +74,14 @@ def enrich_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How the chart, audio and sentiment features of the enriched songs differ between peak tiers."""
+    return reports.tier_feature_profile(_enriched_songs(Inputs(spark, folder)), ENRICHED_FEATURES)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the weekly candidates lies from that of the songs that the classifier learned from."""
     inputs = Inputs(spark, folder)
-    songs, lexicon = materialize(inputs.training_songs()), inputs.table("lexicon")
-    curated = curate_songs(songs, inputs.pages, inputs.table("song_edits"))
-    post_shares = sentiment.post_sentiment(songs, enrichment.english_opinions(songs, inputs.posts_before()), lexicon)
-    enriched = enrichment.enrich_songs(songs, curated, post_shares, lexicon)
-    return reports.tier_feature_profile(enriched, (*CHART_AUDIO_FEATURES, *LYRIC_SHARES, *POST_SHARES))
+    songs, candidates = charts.labelled_songs(_enriched_songs(inputs)), enrich_both_sources(inputs, SCORING_PERIOD)
+    return reports.feature_drift(songs, candidates, ENRICHED_FEATURES, list(SOURCE_HIT_TIERS))
 
 
 def enrich_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +89,10 @@ def enrich_candidates(spark: SparkSession, folder: str) -> DataFrame:
     columns = ("source", *CHART_ROW, "ordinal", *CREDITED_SONG, "popularity", "n_posts", *LYRIC_SHARES, *POST_SHARES)
     enriched = enrich_both_sources(Inputs(spark, folder), ALL_WEEKS)
     return save_table(enriched.select(*columns), "enriched_candidates", by="week")
+
+
+def _enriched_songs(inputs: Inputs) -> DataFrame:
+    songs, lexicon = materialize(inputs.training_songs()), inputs.table("lexicon")
+    curated = curate_songs(songs, inputs.pages, inputs.table("song_edits"))
+    post_shares = sentiment.post_sentiment(songs, enrichment.english_opinions(songs, inputs.posts_before()), lexicon)
+    return enrichment.enrich_songs(songs, curated, post_shares, lexicon)

@@ -4,7 +4,14 @@ from peakcast.plans.catalog_sql import CHART_CANDIDATES, PLAYLIST_CANDIDATES
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, SONG_SUMMARY
 from peakcast.plans.expressions_sql import AUDIO, NOT_SPACE, tier
 from peakcast.plans.lyrics_sql import CURATED_SONGS, SONG_PAGES, with_page
-from peakcast.plans.posts_sql import POSTS_BY_WEEK, TRAINING_POSTS, english_opinions, newest_posts
+from peakcast.plans.posts_sql import (
+    DATED_POSTS,
+    POSTS_BY_WEEK,
+    TRAINING_POSTS,
+    english_opinions,
+    mentions,
+    newest_posts,
+)
 
 _SHARES = "lyric_positive, lyric_neutral, lyric_negative, post_positive, post_neutral, post_negative"
 
@@ -134,15 +141,63 @@ GROUP BY ALL
 
 _CANDIDATE_POSTS = newest_posts("SELECT DISTINCT song, performer, week FROM candidates", "song, performer, week")
 
-ENRICHED_CANDIDATES = f"""
+_ENRICHED_WITH_FEATURES = f"""
 WITH candidates AS MATERIALIZED (
     SELECT 'chart' AS source, * FROM ({CHART_CANDIDATES}) UNION ALL SELECT 'playlist', * FROM ({PLAYLIST_CANDIDATES})
 )
 SELECT source, chart_id, week, song_id,
     (row_number() OVER (PARTITION BY source, chart_id, week ORDER BY c.ordinal) - 1)::INT AS ordinal,
-    song, performer, popularity, n_posts, {_SHARES}
+    song, performer, n_posts, weeks_on_chart, debut_position, {AUDIO}, {_SHARES}
 FROM ({with_page("SELECT * FROM candidates")}) c
 JOIN ({_PAGE_SHARES}) USING (lyric_id)
 JOIN ({_shares(english_opinions(_CANDIDATE_POSTS), "song, performer, week", "post", "n_posts")})
     USING (song, performer, week)
 """
+
+ENRICHED_CANDIDATES = f"""
+SELECT source, chart_id, week, song_id, ordinal, song, performer, popularity, n_posts, {_SHARES}
+FROM ({_ENRICHED_WITH_FEATURES})
+"""
+
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT unnest(['chart', 'playlist']) AS source, true AS is_train, weeks_on_chart, debut_position, {AUDIO}, {_SHARES}
+    FROM ({ENRICHED_SONGS}) WHERE peak_position BETWEEN 1 AND 100
+    UNION ALL
+    SELECT source, false, weeks_on_chart, debut_position, {AUDIO}, {_SHARES}
+    FROM ({_ENRICHED_WITH_FEATURES}) WHERE week > DATE '2019-12-28'
+), cells AS (
+    SELECT source, is_train, feature, CASE WHEN isfinite(cell) THEN cell END AS value,
+        CASE WHEN is_train THEN value END AS train, CASE WHEN NOT is_train THEN value END AS scoring
+    FROM (SELECT source, is_train, COLUMNS(* EXCLUDE (source, is_train))::DOUBLE FROM sides)
+    UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (source, is_train))))
+), gaps AS (
+    SELECT *, count(train) OVER so_far / nullif(count(train) OVER whole, 0)
+        - count(scoring) OVER so_far / nullif(count(scoring) OVER whole, 0) AS gap
+    FROM cells
+    WINDOW whole AS (PARTITION BY source, feature), so_far AS (PARTITION BY source, feature ORDER BY value)
+)
+SELECT source, feature, count(train) AS n_train, count(scoring) AS n_scoring,
+    count(*) FILTER (is_train AND value IS NULL) AS n_train_missing,
+    count(*) FILTER (NOT is_train AND value IS NULL) AS n_scoring_missing,
+    avg(train) AS mean_train, avg(scoring) AS mean_scoring, max(abs(gap)) AS distance
+FROM gaps
+GROUP BY ALL
+"""
+
+_NAMED_SONGS = f"SELECT *, struct_pack(song, performer) AS song_id, NULL::DATE AS week FROM ({CHARTED_SONGS})"
+_NEWEST_FOUND = english_opinions("SELECT * FROM found WHERE post_rank <= 100")
+
+KEYWORD_POST_SENTIMENT = f"""
+WITH song_weeks AS (SELECT DISTINCT song, performer, week FROM ({CHART_HISTORY})), found AS MATERIALIZED (
+    SELECT w.*, query, lang, text,
+        row_number() OVER (PARTITION BY song, performer, w.week ORDER BY m.ts DESC, post_id) AS post_rank
+    FROM ({mentions(_NAMED_SONGS)}) m JOIN ({DATED_POSTS}) USING (post_id)
+    JOIN song_weeks w ON song_id = struct_pack(song, performer) AND m.day >= w.week - 14 AND m.day < w.week
+), counts AS (
+    SELECT song, performer, week, count(*) AS n_found, count(*) - count(query) AS n_feed FROM found GROUP BY ALL
+)
+SELECT song, performer, week, coalesce(COLUMNS('^n_|^post_'), 0)
+FROM song_weeks LEFT JOIN counts USING (song, performer, week)
+LEFT JOIN ({_shares(_NEWEST_FOUND, "song, performer, week", "post", "n_posts")}) USING (song, performer, week)
+"""

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peakcast.columns import CHART_ROW
+from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES
 from peakcast.inputs import Inputs
-from peakcast.jobs import scoring
+from peakcast.jobs import forecast, scoring
 from peakcast.jobs.training import train_for_scoring
-from peakcast.periods import SCORING_PERIOD
+from peakcast.periods import SCORING_PERIOD, filter_period
 from peakcast.sources.scratch import materialize, new_folder
-from peakcast.sources.store import save_table
+from peakcast.sources.store import TableStore, save_table
 
 
 def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the predicted peak tier of every chart and playlist candidate."""
     inputs = Inputs(spark, folder)
-    models = scoring.Models.load(spark, train_for_scoring(spark, folder))
+    models = scoring.Models.load(spark, train_for_scoring(spark, folder), MODEL_FEATURES)
     scored = scoring.predict_tiers(materialize(scoring.enrich_both_sources(inputs, SCORING_PERIOD)), inputs, models)
     return save_table(scored.select("source", *CHART_ROW, "label", "prediction", "hit_score"), "predictions")
 
@@ -31,3 +32,24 @@ def shortlist_from_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Top 5 digest for every week's playlists."""
     models = train_for_scoring(spark, folder)
     return scoring.shortlist_from_playlists(spark, folder, models, new_folder(spark, "outbox"))
+
+
+def shortlist_as_of(spark: SparkSession, folder: str, weekday: str = "Wednesday") -> DataFrame:
+    """Publish, on the Wednesday after each new edition, a Top 15 digest of every chart from the freshest posts."""
+    weeks = filter_period(Inputs(spark, folder).history, SCORING_PERIOD)
+    days = [day for (day,) in weeks.select(F.next_day(F.date_sub("week", 1), weekday)).distinct().collect()]
+    return scoring.shortlist_on_days(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "outbox"), days)
+
+
+def train_and_shortlist_detected(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, score and publish with English judged from the texts, so that untagged songs and posts count too."""
+    models = train_for_scoring(spark, folder, detect_language=True)
+    scored = scoring.shortlist_both_sources(spark, folder, models, new_folder(spark, "outbox"))
+    n_train = F.lit(TableStore(spark, models).read("training_features").count()).cast("bigint").alias("n_train")
+    evidence = ("lang", *LYRIC_SHARES, "n_posts")
+    return scored.select("source", *CHART_ROW, *evidence, n_train, "prediction", "hit_score", "hit_rank")
+
+
+def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each charted candidate's chance of ranking in next week's top 15, learned from earlier weeks' candidates."""
+    return forecast.forecast_next_week(spark, folder, new_folder(spark, "forecast")).read("forecasts")

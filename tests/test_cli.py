@@ -28,9 +28,9 @@ def test_a_foreign_chart_file_is_imported_merged_and_shown(spark, tmp_path, caps
     unknown = [f"--default={name}=" for name in ("previous_position", "peak_position", "instance", "url")]
     renames = ["--rename=Week=week_text", "--rename=Rank=position"]
     main(["import", "chart_entries", str(path), inputs, *renames, "--default=chart_id=1", *unknown])
-    main(["merge", "charts", inputs, store, "--shards", "1"])
+    main(["merge", "charts", inputs, store])
     main(["show", store, "stay_statistics"])
-    assert "|1|GlowAna|2019-01-05|2019-01-05|1|4|4|1|0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|1|GlowAna|2019-01-05|2019-01-05|1|4|4|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_finished_training_run_is_reported_and_used(rough_folder, trained, tmp_path, capsys):

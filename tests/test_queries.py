@@ -1,8 +1,11 @@
 """Every ready-made query with an exact result, against its SQL, on tables full of nulls, repeats and odd rows."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from peakcast.inputs import Inputs
+from peakcast.operators.lyrics import attach_lyrics, load_lyrics
 from peakcast.plans import (
     catalog,
     catalog_sql,
@@ -19,7 +22,7 @@ from peakcast.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_same_rows, configured, duckdb_over, executed_plan
+from tests.support import NO_BROADCAST, assert_same_rows, configured, duckdb_over, executed_plan, shuffled_columns
 
 STATED_IN_SQL = {
     charts.profile_inputs: charts_sql.INPUT_PROFILE,
@@ -43,6 +46,7 @@ STATED_IN_SQL = {
     catalog.song_identity_groups: catalog_sql.SONG_IDENTITY_GROUPS,
     catalog.match_chart_contains: catalog_sql.CONTAINED_TITLE_MATCHES,
     catalog.match_chart_exact: catalog_sql.EXACT_TITLE_MATCHES,
+    catalog.playlist_track_outcomes: catalog_sql.TRACK_OUTCOMES,
     catalog.chart_candidates: catalog_sql.CHART_CANDIDATES,
     catalog.current_candidates: catalog_sql.CURRENT_CANDIDATES,
     catalog.playlist_candidates: catalog_sql.PLAYLIST_CANDIDATES,
@@ -68,6 +72,8 @@ STATED_IN_SQL = {
     sentiment.enrich_songs: sentiment_sql.ENRICHED_SONGS,
     sentiment.tier_feature_profile: sentiment_sql.TIER_FEATURE_PROFILE,
     sentiment.enrich_candidates: sentiment_sql.ENRICHED_CANDIDATES,
+    sentiment.keyword_post_sentiment: sentiment_sql.KEYWORD_POST_SENTIMENT,
+    sentiment.feature_drift: sentiment_sql.FEATURE_DRIFT,
     terms.tokenize_lyrics: terms_sql.LYRIC_TOKENS,
     terms.normalize_terms: terms_sql.NORMALIZED_TERMS,
     terms.corpus_stop_words: terms_sql.CORPUS_STOP_WORDS,
@@ -82,20 +88,6 @@ STATED_IN_SQL = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all the tables that a query writes on its way."""
-    plans = []
-    write = DataFrameWriter.parquet
-
-    def record_and_write(writer, *args, **kwargs):
-        plans.append(executed_plan(writer._df))
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql_without_pairing_all_rows(spark, rough_folder, written_plans, query):
     result = query(spark, rough_folder)
@@ -116,3 +108,20 @@ def test_the_class_balance_reads_no_audio_features(spark, sample_folder):
 def test_texts_are_scored_and_tokenised_without_a_join_or_a_keyed_shuffle(spark, sample_folder, query):
     plan = executed_plan(query(spark, sample_folder))
     assert not [step for step in ("hashpartitioning", "Join", "Python") if step in plan]
+
+
+def test_lyric_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder):
+    inputs = Inputs(spark, sample_folder)
+    with configured(spark, NO_BROADCAST):
+        attached = attach_lyrics(inputs.history, load_lyrics(inputs.table("lyric_pages")))
+        assert sum("lyrics" in columns for columns in shuffled_columns(attached)) == 1
+
+
+def test_without_posts_the_current_candidates_bear_the_latest_chart_week(spark, sample_folder, tmp_path):
+    for path in Path(sample_folder).glob("*.parquet"):
+        if path.stem != "posts":
+            (tmp_path / path.name).symlink_to(path)
+    inputs = Inputs(spark, sample_folder)
+    inputs.table("posts").limit(0).write.parquet(str(tmp_path / "posts.parquet"))
+    weeks = catalog.current_candidates(spark, str(tmp_path)).select("week").distinct()
+    assert_same_rows(weeks, inputs.history.selectExpr("max(week) AS week"))
