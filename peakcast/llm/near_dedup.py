@@ -51,34 +51,42 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept
 
 
+def _row_key() -> Column:
+    """What a text goes by until it is compared, so that the texts of a repeated id are dealt out like any others."""
+    return F.xxhash64("doc_id", "text").alias("key")
+
+
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
     sketch = text_function(minhash.sketch, "n_shingles bigint, digest binary, buckets array<bigint>", _CHUNK_BYTES)
-    return materialize(with_fields(docs.select(F.col("doc_id").cast("bigint"), "text"), sketch("text")).drop("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", _row_key(), F.monotonically_increasing_id().alias("row"))
+    return materialize(with_fields(rows, sketch("text")).drop("text"))
 
 
 def _find_parents(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Every document that has a near copy with a lesser id, as ``node``, and the least id of its group."""
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = materialize(lookup_join(sketches.select("doc_id", "digest"), firsts, ["digest"]).where("doc_id > first"))
-    this_set = F.struct("doc_id", "digest")
-    _, distinct = split_by_keys(sketches, this_set, copies.select(this_set))
-
+    firsts = sketches.groupBy("digest").agg(F.expr("min(struct(doc_id, row, key)) AS first"), F.expr("count(*) AS n"))
+    copies = lookup_join(sketches.drop("buckets"), firsts.where("n > 1"), ["digest"]).where("row != first.row")
+    copies = materialize(copies.selectExpr("row", "doc_id", "first.doc_id AS first", "key = first.key AS is_repeat"))
+    _, distinct = split_by_keys(sketches, F.col("row"), copies.select("row"))
     weight = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("weight")
-    members = _shared_buckets(distinct.select("doc_id", weight, F.explode("buckets").alias("bucket")))
-    candidates, _ = split_by_keys(docs.select("doc_id", "text"), F.col("doc_id"), members.select("doc_id"))
+    members = _shared_buckets(distinct.select("key", weight, F.explode("buckets").alias("bucket")))
+
+    candidates, _ = split_by_keys(docs.select("doc_id", "text", _row_key()), F.col("key"), members.select("key"))
+    if copies.where("is_repeat").count():
+        candidates = candidates.distinct()
     describe = text_function(minhash.evidence, "signature binary, shingles binary", _CHUNK_BYTES)
-    evidence = materialize(with_fields(candidates, describe("text")).drop("text").where("length(shingles) > 0"))
+    evidence = materialize(with_fields(candidates, describe("text")).drop("text"))
 
     links = copies.select("doc_id", "first")
-    core = F.lit(None).cast("bigint")
+    no_core = F.lit(None).cast("bigint")
     if members.where(_is_crowded()).count():
         members = _shared_buckets(_without_loners(members, evidence, minhash))
-        early = connected_components(_compare(_seats(members.withColumn("core", core), True), evidence, minhash))
-        links = links.union(early)
-        members = look_up(members, F.col("doc_id"), _cores(early, members), "core")
+        scouts = _seats(members.withColumn("core", no_core), scouting=True)
+        early = connected_components(_compare(scouts, evidence, minhash))
+        links, members = links.union(early), look_up(members, F.col("key"), _cores(early, evidence), "core")
     else:
-        members = members.withColumn("core", core)
+        members = members.withColumn("core", no_core)
     return connected_components(links.union(_compare(_seats(members), evidence, minhash)))
 
 
@@ -90,26 +98,27 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that have several, with the ``load`` of the bucket."""
     loads = members.groupBy("bucket").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
     shared = loads.where("n > 1").drop("n")
-    return materialize(lookup_join(members.select("doc_id", "weight", "bucket"), shared, ["bucket"]))
+    return materialize(lookup_join(members.select("key", "weight", "bucket"), shared, ["bucket"]))
 
 
 def _without_loners(members: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
     """Take a document out of the crowded buckets if too many of its shingles occur in no other of their members."""
-    crowd, _ = split_by_keys(evidence, F.col("doc_id"), members.where(_is_crowded()).select("doc_id"))
+    crowd, _ = split_by_keys(evidence, F.col("key"), members.where(_is_crowded()).select("key"))
     each_hash = "transform(sequence(1, length(shingles), 8), at -> xxhash64(substring(shingles, at, 8)))"
-    shingles = crowd.selectExpr("doc_id", "length(shingles) div 8 AS size", f"explode({each_hash}) AS shingle")
-    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "size")))
-    private = owners.where("n = 1").groupBy("doc_id", "size").count()
-    loners = private.where(f"100 * (size - count) < {minhash.percent} * size").select("doc_id")
-    _, others = split_by_keys(members, F.when(_is_crowded(), F.col("doc_id")), loners)
+    shingles = crowd.selectExpr("key", "length(shingles) div 8 AS size", f"explode({each_hash}) AS shingle")
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("key", "size")))
+    private = owners.where("n = 1").groupBy("key", "size").count()
+    loners = private.where(f"100 * (size - count) < {minhash.percent} * size").select("key")
+    _, others = split_by_keys(members, F.when(_is_crowded(), F.col("key")), loners)
     return others
 
 
-def _cores(parents: DataFrame, members: DataFrame) -> DataFrame:
-    """The documents of the components that fill more than a tile, each with the id of its component."""
-    weights = members.groupBy(F.col("doc_id").alias("node")).agg(F.max("weight").alias("weight"))
-    loads = parents.join(weights, "node").groupBy("parent").agg(F.sum("weight").alias("load"))
-    return lookup_join(parents, loads.where(F.col("load") > TILE_LOAD), ["parent"]).select("node", "parent")
+def _cores(parents: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The texts of the components that fill more than a tile, each with the id of its component."""
+    weights = evidence.selectExpr("key", "doc_id AS node", f"length(shingles) div 8 + {_DOCUMENT_LOAD} AS weight")
+    grouped = materialize(weights.join(parents, "node"))
+    loads = grouped.groupBy("parent").agg(F.sum("weight").alias("load"))
+    return lookup_join(grouped, loads.where(F.col("load") > TILE_LOAD), ["parent"]).select("key", "parent")
 
 
 def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
@@ -123,17 +132,17 @@ def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
         return F.ceil(F.sum("weight") / TILE_LOAD).cast("int").alias(name)
 
     def one_of(n: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(n)), F.col(n)).cast("int")
+        return F.pmod(F.xxhash64("key", F.lit(n)), F.col(n)).cast("int")
 
     def each_below(n: Column) -> Column:
         return F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1)))
 
     home = F.max(F.struct("load", "bucket", "core")).alias("home")
-    residents = materialize(members.groupBy("doc_id").agg(home, F.max("weight").alias("weight")))
-    placed = members.select("doc_id", "bucket").join(residents, "doc_id")
+    residents = materialize(members.groupBy("key").agg(home, F.max("weight").alias("weight")))
+    placed = members.select("key", "bucket").join(residents, "key")
     hosts = placed.select("bucket", F.col("home").alias("host")).distinct()
     visits = lookup_join(placed, hosts, ["bucket"]).where("host >= home AND (host.core = home.core) IS NOT TRUE")
-    visitor = ("doc_id", "weight", "home")
+    visitor = ("key", "weight", "home")
     visits = visits.groupBy(*visitor).agg(F.max("host").alias("host")) if scouting else visits.select(*visitor, "host")
     guests = materialize(visits.distinct()).withColumn("stays", F.lit(False))
 
@@ -148,13 +157,13 @@ def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
         n_seats = F.when(~stays, F.least(n_seats, F.lit(1))).when(piece == 0, n_seats)
     seat = F.col("seat")
     tile = F.when(stays, F.xxhash64("host", piece, seat)).otherwise(F.xxhash64("host", seat, one_of("batches")))
-    node = F.coalesce("home.core", "doc_id")
     return everyone.withColumn("seat", each_below(n_seats)).select(
-        "doc_id", tile.alias("tile"), stays, (~stays | (seat == 0)).alias("probes"), node.alias("node")
+        "key", tile.alias("tile"), stays, (~stays | (seat == 0)).alias("probes"), "home.core"
     )
 
 
 def _compare(seats: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links of all tiles."""
-    seated = seats.join(evidence, "doc_id").select("tile", "stays", "probes", "node", "signature", "shingles")
+    node = F.coalesce("core", "doc_id").alias("node")
+    seated = seats.join(evidence, "key").select("tile", "stays", "probes", node, "signature", "shingles")
     return stream_groups(seated, [F.desc("stays")], minhash.link_tile, "node bigint, parent bigint")

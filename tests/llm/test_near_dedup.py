@@ -9,6 +9,7 @@ from peakcast.llm.components import connected_components
 from peakcast.llm.minhash import MinHash
 from peakcast.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.support import (
+    DOCS,
     assert_clashing_columns_are_intact,
     documents,
     odd_documents,
@@ -99,6 +100,13 @@ def test_odd_rows_extra_columns_and_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_a_repeated_id_is_one_document_linked_through_any_of_its_texts(spark):
+    one, other = (" ".join(random_words(random.Random(seed), 60)) for seed in (1, 2))
+    rows = [(5, one + " a")] * 50 + [(5, other + " b"), (7, one), (3, other), (9, "alone")]
+    found = near_duplicates(table(spark, DOCS, rows))
+    assert tuples(found, "doc_id", "component_id") == [(3, 3), *[(5, 3)] * 51, (7, 3), (9, 9)]
+
+
 def test_the_report_equals_its_sql_on_the_sample(spark, sample_folder):
     expected = sql_result(sample_folder, queries_sql.NEAR_COPY_GROUPS)
     assert not all(expected["kept"].to_pylist())
