@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.llm.cuckoo import CuckooFilter
@@ -99,9 +99,8 @@ class DigestIndex:
         suspects = materialize(lookup_join(self.entries, hits, ["key"]).select("doc_id"))
         _, unique = split_by_keys(self.entries, F.col("doc_id"), suspects)
         content = _content(self.docs, suspects)
-        verified = lookup_join(content, _groups(content), ["digest", "content"]).drop("content")
-        is_first = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("keep_id")) == 1
-        verified = verified.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first)
+        verified = lookup_join(content, _groups(content), ["digest", "content"])
+        verified = verified.selectExpr("digest", "doc_id", "keep_id", "group_size", "row = keep_row AS kept")
         alone = unique.selectExpr("digest", "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
         sha256 = F.lower(F.hex("digest")).alias("text_sha256")
         return alone.unionByName(verified).select("doc_id", "keep_id", "group_size", "kept", sha256)
@@ -175,15 +174,17 @@ def _entries(docs: DataFrame) -> DataFrame:
 
 
 def _content(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The normalized texts of the rows with these ids."""
+    """The normalized texts of the rows with these ids, each with a ``row`` number of its own."""
     chosen, _ = split_by_keys(docs.select("doc_id", "text"), F.col("doc_id"), ids)
     texts = chosen.select("doc_id", normalized_text().alias("content"))
-    return materialize(texts.select("*", _digest(F.col("content"))))
+    return materialize(texts.select("*", _digest(F.col("content")), F.monotonically_increasing_id().alias("row")))
 
 
 def _groups(content: DataFrame) -> DataFrame:
     """One row per distinct text. Each task folds its copies together before they are shuffled."""
-    return content.groupBy("digest", "content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    keeper = F.expr("min(struct(doc_id IS NULL, doc_id AS keep_id, row AS keep_row)) AS keeper")
+    groups = content.groupBy("digest", "content").agg(keeper, F.count("*").alias("group_size"))
+    return groups.select("digest", "content", "keeper.keep_id", "keeper.keep_row", "group_size")
 
 
 def _with_buckets(keys: DataFrame, buckets: DataFrame, n_buckets: int) -> DataFrame:
