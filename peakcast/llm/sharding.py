@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.llm.frames import look_up, unused_name
 from peakcast.llm.texts import scramble
+from peakcast.operators.ranking import running_totals
 from peakcast.sources.scratch import materialize
 
+MAX_RANGE_ROWS = 10_000
+
 _ROUNDS = 8
 _RANGE_BITS = 16
 
@@ -94,15 +97,21 @@ def _number_rows(docs: DataFrame, into: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 in the order of their ids' hashes, and how many there are.
 
     The hashes are cut into 65,536 ranges. A pass over the ids alone tells where each range starts, and after that the
-    ranges are numbered apart from each other.
+    ranges are numbered apart from each other. If one id is so frequent that its range would hold up a task, the rows
+    are cut at sampled bounds instead, which takes longer but parts even equal rows. The numbers are the same.
     """
-    hashed = F.xxhash64("doc_id")
-    hash_range = F.shiftright(hashed, 64 - _RANGE_BITS)
+    hash_range = F.shiftright(F.xxhash64("doc_id"), 64 - _RANGE_BITS)
     sizes = materialize(docs.groupBy(hash_range.alias("range")).count())
+    n_rows, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+    whole_row = F.struct(*(F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns))
+    order = (F.xxhash64("doc_id"), F.col("doc_id"), F.xxhash64(whole_row.cast("string")))
+
+    if largest > MAX_RANGE_ROWS + 4 * (n_rows >> _RANGE_BITS):
+        rank = F.struct(*order, F.monotonically_increasing_id()).alias("rank")
+        packed = materialize(docs.select(whole_row.alias("row"), rank, F.lit(1).alias("n")))
+        return running_totals(packed, ["rank"], ["n"]).selectExpr("row.*", f"running_n - 1 AS {into}"), n_rows
+
     so_far = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     starts = sizes.select("range", F.sum("count").over(so_far) - F.col("count"))
-    whole_row = F.struct(*(F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns))
-    order = (hashed, "doc_id", F.xxhash64(whole_row.cast("string")))
     within = F.row_number().over(Window.partitionBy(hash_range).orderBy(*order)) - 1
-    numbered = look_up(docs, hash_range, starts, into).withColumn(into, F.col(into) + within)
-    return numbered, sizes.agg(F.sum("count")).first()[0] or 0
+    return look_up(docs, hash_range, starts, into).withColumn(into, F.col(into) + within), n_rows

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from peakcast.llm import queries
+from peakcast.llm import queries, sharding
 from peakcast.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import (
+    DOCS,
     assert_clashing_columns_are_intact,
     by_id,
     documents,
@@ -15,7 +16,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import tuples
+from tests.support import NO_COALESCING, assert_same_rows, configured, largest_partition_share, table, tuples
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 17, 64, 65, 1_000, 4_097])
@@ -45,6 +46,16 @@ def test_odd_rows_fill_the_shards_evenly_whatever_the_partitioning(spark):
     assert assign_shards(documents(spark, []), 5).collect() == []
 
 
+def test_a_hot_id_is_numbered_alike_but_by_many_tasks(spark, monkeypatch):
+    docs = table(spark, DOCS, [(n, "own") if n % 2 else (None, "copy" if n % 10 else str(n)) for n in range(2_000)])
+    with configured(spark, NO_COALESCING):
+        plain = assign_shards(with_clashing_columns(docs), 7)
+        monkeypatch.setattr(sharding, "MAX_RANGE_ROWS", 100)
+        split = assign_shards(with_clashing_columns(docs), 7)
+        assert_same_rows(split, plain)
+        assert largest_partition_share(split, "slot") < 0.25 < largest_partition_share(plain, "slot")
+
+
 def test_a_slot_names_its_file_and_row(spark, tmp_path):
     write_shards(assign_shards(documents(spark, "abcdefghijklmnopqrst"), 2), str(tmp_path / "shards"), rows_per_file=4)
     (file,) = (tmp_path / "shards" / "shard=1" / "part=1").glob("*.parquet")
