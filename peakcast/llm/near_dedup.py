@@ -72,22 +72,29 @@ def _find_parents(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> Dat
     weight = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("weight")
     members = _shared_buckets(distinct.select("key", weight, F.explode("buckets").alias("bucket")))
 
-    candidates, _ = split_by_keys(docs.select("doc_id", "text", _row_key()), F.col("key"), members.select("key"))
+    texts = docs.select("doc_id", "text", _row_key())
     if copies.where("is_repeat").count():
-        candidates = candidates.distinct()
-    describe = text_function(minhash.evidence, "signature binary, shingles binary", _CHUNK_BYTES)
-    evidence = materialize(with_fields(candidates, describe("text")).drop("text"))
+        texts = split_by_keys(texts, F.col("key"), members.select("key"))[0].distinct()
 
     links = copies.select("doc_id", "first")
     no_core = F.lit(None).cast("bigint")
     if members.where(_is_crowded()).count():
-        members = _shared_buckets(_without_loners(members, evidence, minhash))
-        scouts = _seats(members.withColumn("core", no_core), scouting=True)
-        early = connected_components(_compare(scouts, evidence, minhash))
-        links, members = links.union(early), look_up(members, F.col("key"), _cores(early, evidence), "core")
+        crowd, _ = split_by_keys(texts, F.col("key"), members.where(_is_crowded()).select("key"))
+        crowd = materialize(_with_evidence(crowd, minhash))
+        members = _shared_buckets(_without_loners(members, crowd, minhash))
+        scouts = _seats(members.where(_is_crowded()).withColumn("core", no_core), scouting=True)
+        early = connected_components(_compare(_seated(crowd, scouts), minhash))
+        links, members = links.union(early), look_up(members, F.col("key"), _cores(early, crowd), "core")
     else:
         members = members.withColumn("core", no_core)
-    return connected_components(links.union(_compare(_seats(members), evidence, minhash)))
+    confirmed = _compare(_with_evidence(_seated(texts, _seats(members)), minhash), minhash)
+    return connected_components(links.union(confirmed))
+
+
+def _with_evidence(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Put each text's ``signature`` and its full set of ``shingles`` in its place."""
+    describe = text_function(minhash.evidence, "signature binary, shingles binary", _CHUNK_BYTES)
+    return with_fields(texts, describe("text")).drop("text").where("length(shingles) > 0")
 
 
 def _is_crowded() -> Column:
@@ -101,9 +108,8 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup_join(members.select("key", "weight", "bucket"), shared, ["bucket"]))
 
 
-def _without_loners(members: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
+def _without_loners(members: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
     """Take a document out of the crowded buckets if too many of its shingles occur in no other of their members."""
-    crowd, _ = split_by_keys(evidence, F.col("key"), members.where(_is_crowded()).select("key"))
     each_hash = "transform(sequence(1, length(shingles), 8), at -> xxhash64(substring(shingles, at, 8)))"
     shingles = crowd.selectExpr("key", "length(shingles) div 8 AS size", f"explode({each_hash}) AS shingle")
     owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("key", "size")))
@@ -162,8 +168,14 @@ def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
     )
 
 
-def _compare(seats: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
+def _seated(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """The rows that have any ``seats``, with the list of them."""
+    lists = seats.groupBy("key").agg(F.collect_list(F.struct("tile", "stays", "probes", "core")))
+    return look_up(rows, F.col("key"), lists, "seats").where("seats IS NOT NULL")
+
+
+def _compare(seated: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links of all tiles."""
-    node = F.coalesce("core", "doc_id").alias("node")
-    seated = seats.join(evidence, "key").select("tile", "stays", "probes", node, "signature", "shingles")
-    return stream_groups(seated, [F.desc("stays")], minhash.link_tile, "node bigint, parent bigint")
+    rows = seated.select("doc_id", "signature", "shingles", F.inline("seats"))
+    rows = rows.select("tile", "stays", "probes", F.coalesce("core", "doc_id"), "signature", "shingles")
+    return stream_groups(rows, [F.desc("stays")], minhash.link_tile, "node bigint, parent bigint")
