@@ -70,8 +70,8 @@ def load_tagger(spark: SparkSession, path: str) -> LanguageTagger:
 def _least_draws(draws: DataFrame, quota: int) -> DataFrame:
     """About ``quota`` draws of each language, and no more.
 
-    Spark cuts a ranking before its shuffle only up to a thousand rows a key, so a larger quota is split into lots.
+    They are picked ten at a time from separate lots, so that no task has to rank a whole language.
     """
-    n_lots = math.ceil(quota / 1_000)
+    n_lots = math.ceil(quota / 10)
     lots = draws.withColumn("lot", F.pmod("draw", F.lit(n_lots)))
     return top_rows(lots, ["lang", "lot"], ["draw"], quota // n_lots, "rank").select("draw")
