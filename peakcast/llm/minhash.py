@@ -6,7 +6,9 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,59 +87,67 @@ class MinHash:
         signatures[sizes > 0] = minima.T >> 32
         return signatures
 
-    def is_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test, on two full sets."""
-        shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
-    def link_tile(self, seats: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+    def link_tile(self, rows: Iterable[tuple]) -> Iterator[tuple[int, int]]:
         """Compare the documents of one tile, and yield just enough links to connect those that belong together.
 
-        The rows are ``(tile, stays, probes, node, signature, shingles)``, with those that stay first. A row that
-        probes is compared with all that stayed before it: by signature, and then by its full set, unless the two are
-        connected already.
+        The rows are ``Seat``s, with those that stay first. One that probes is compared with all that stayed before it:
+        by signature, and then by its full set, unless the two are connected already.
         """
         n_hashes, share = self.bands * self.rows, self.percent / 100
         min_agreement = n_hashes * share - _SIGNATURE_SLACK * math.sqrt(n_hashes * share * (1 - share))
-        nodes, sets, signatures = [], [], bytearray()
-        forest = _Forest()
-        for _, stays, probes, node, signature, shingles in seats:
-            shingles = np.frombuffer(shingles, np.uint64)
-            if probes and nodes:
-                agreement = _agreement(signatures, signature)
-                likely = np.flatnonzero(agreement >= min_agreement)
-                for host in likely[np.argsort(-agreement[likely])].tolist():
-                    if forest.root(nodes[host]) != forest.root(node) and self.is_linked(shingles, sets[host]):
-                        forest.join(nodes[host], node)
+        tile = None
+        for stays, seats in groupby(map(Seat._make, rows), attrgetter("stays")):
             if stays:
-                nodes.append(node)
-                sets.append(shingles)
-                signatures += signature
-        return forest.links()
-
-
-def _agreement(signatures: bytearray, signature: bytes) -> np.ndarray:
-    others = np.frombuffer(signatures, np.uint8).reshape(-1, len(signature))
-    return (others == np.frombuffer(signature, np.uint8)).sum(axis=1, dtype=np.int32)
-
-
-class _Forest:
-    """Union-find in which the least node of a tree is its root."""
-
-    def __init__(self) -> None:
-        self._parent: dict[int, int] = {}
-
-    def root(self, node: int) -> int:
-        root = node
-        while root in self._parent:
-            root = self._parent[root]
-        while node != root:
-            self._parent[node], node = root, self._parent[node]
-        return root
-
-    def join(self, one: int, other: int) -> None:
-        low, high = sorted((self.root(one), self.root(other)))
-        self._parent[high] = low
-
-    def links(self) -> Iterator[tuple[int, int]]:
-        return ((node, self.root(node)) for node in self._parent)
+                tile = _Tile(seats := list(seats))
+            for place, seat in enumerate(seats if tile else ()):
+                if seat.probes:
+                    group = tile.groups[place] if stays else seat.node
+                    likely = np.flatnonzero((tile.agreement(seat) >= min_agreement) & (tile.groups != group))
+                    likely = likely[likely < place] if stays else likely
+                    if len(likely):
+                        yield from tile.connect(group, likely[tile.are_linked(seat, likely, self.percent)])
+
+
+class Seat(NamedTuple):
+    """A document in a tile. It ``stays`` to be compared with, or ``probes`` those that do, or both."""
+
+    tile: int
+    stays: bool
+    probes: bool
+    node: int
+    signature: bytes
+    shingles: bytes
+
+
+class _Tile:
+    """The documents that stay in a tile: their signatures, their sets as rows of bits, and their ``groups`` so far."""
+
+    def __init__(self, hosts: list[Seat]) -> None:
+        sets = [np.frombuffer(host.shingles, np.uint64) for host in hosts]
+        self.groups = np.array([host.node for host in hosts])
+        self._signatures = np.array([np.frombuffer(host.signature, np.uint8) for host in hosts])
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._shingles, rows = np.unique(np.concatenate(sets), return_inverse=True)
+        owners = np.repeat(np.arange(len(hosts)), self._sizes)
+        self._holders = np.zeros((len(self._shingles), (len(hosts) + 7) // 8), np.uint8)
+        np.add.at(self._holders, (rows, owners >> 3), (128 >> (owners & 7)).astype(np.uint8))
+
+    def agreement(self, seat: Seat) -> np.ndarray:
+        """In how many minima each host agrees with the document."""
+        return (self._signatures == np.frombuffer(seat.signature, np.uint8)).sum(axis=1, dtype=np.int32)
+
+    def are_linked(self, seat: Seat, hosts: np.ndarray, percent: int) -> np.ndarray:
+        """The exact test of the document's full set against those of some hosts."""
+        shingles = np.frombuffer(seat.shingles, np.uint64)
+        rows = self._shingles.searchsorted(shingles)
+        rows = rows[self._shingles.take(rows, mode="clip") == shingles]
+        blocks = (self._holders[rows[start : start + 255]] for start in range(0, len(rows), 255))
+        shared = sum(np.unpackbits(block, axis=1).sum(axis=0, dtype=np.uint8)[hosts].astype(int) for block in blocks)
+        return 100 * shared >= percent * (len(shingles) + self._sizes[hosts] - shared)
+
+    def connect(self, group: int, hosts: np.ndarray) -> list[tuple[int, int]]:
+        """Merge a group with those of some hosts, and return the links that do so."""
+        least, *others = sorted({int(group), *self.groups[hosts].tolist()})
+        for other in others:
+            self.groups[self.groups == other] = least
+        return [(other, least) for other in others]

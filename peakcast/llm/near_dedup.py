@@ -33,9 +33,10 @@ _CHUNK_BYTES = 256 * 1024
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
 
-    Words are the runs between ASCII white space, and the case of A to Z is ignored. A text without words is linked
-    with nothing. Rows that share an id are one document, linked through any of their texts. A row without an id is
-    compared with nothing, has no component and is kept.
+    Words are the runs between ASCII white space, and the case of A to Z is ignored. Texts are compared whole, and
+    one that is null or has no words is linked with nothing. Rows that share an id are one document, linked through any
+    of their texts. A row without an id is compared with nothing, has no component and is kept. Other columns are
+    ignored, and an empty table gives no rows.
     """
     sketches = _sketch(docs, minhash)
     parents = _find_parents(docs, sketches, minhash)
@@ -109,20 +110,28 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take a document out of the crowded buckets if too many of its shingles occur in no other of their members."""
+    """Take a document out of each crowded bucket in which it cannot reach the threshold with any member.
+
+    It can share at most those of its shingles that also occur elsewhere in the crowd, and the smallest member of the
+    bucket is the partner for which they would count most.
+    """
     each_hash = "transform(sequence(1, length(shingles), 8), at -> xxhash64(substring(shingles, at, 8)))"
-    shingles = crowd.selectExpr("key", "length(shingles) div 8 AS size", f"explode({each_hash}) AS shingle")
-    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("key", "size")))
-    private = owners.where("n = 1").groupBy("key", "size").count()
-    loners = private.where(f"100 * (size - count) < {minhash.percent} * size").select("key")
-    _, others = split_by_keys(members, F.when(_is_crowded(), F.col("key")), loners)
-    return others
+    shingles = crowd.selectExpr("key", f"explode({each_hash}) AS shingle")
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key"))
+    private = owners.where("n = 1").groupBy("key").agg(F.count("*").alias("n_private"))
+
+    size = F.col("weight") - _DOCUMENT_LOAD
+    smallest = members.where(_is_crowded()).groupBy("bucket").agg(F.min(size).alias("smallest"))
+    shared = size - F.col("n_private")
+    is_hopeless = 100 * shared < minhash.percent * F.greatest(size, size + F.col("smallest") - shared)
+    rated = lookup_join(members.join(private, "key", "left"), smallest, ["bucket"], "left")
+    return materialize(rated.where(~(_is_crowded() & is_hopeless).eqNullSafe(True)))
 
 
 def _cores(parents: DataFrame, evidence: DataFrame) -> DataFrame:
     """The texts of the components that fill more than a tile, each with the id of its component."""
     weights = evidence.selectExpr("key", "doc_id AS node", f"length(shingles) div 8 + {_DOCUMENT_LOAD} AS weight")
-    grouped = materialize(weights.join(parents, "node"))
+    grouped = materialize(weights.join(parents, "node", "left").withColumn("parent", F.coalesce("parent", "node")))
     loads = grouped.groupBy("parent").agg(F.sum("weight").alias("load"))
     return lookup_join(grouped, loads.where(F.col("load") > TILE_LOAD), ["parent"]).select("key", "parent")
 
@@ -135,7 +144,9 @@ def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
     """
 
     def parts(name: str) -> Column:
-        return F.ceil(F.sum("weight") / TILE_LOAD).cast("int").alias(name)
+        """A crowded home gets tiles up to four times as large, since each part is sent to a row of tiles."""
+        n_tiles = F.sum("weight") / TILE_LOAD
+        return F.ceil(F.greatest(F.least(n_tiles, F.lit(CROWDED_TILES)), n_tiles / 4)).cast("int").alias(name)
 
     def one_of(n: str) -> Column:
         return F.pmod(F.xxhash64("key", F.lit(n)), F.col(n)).cast("int")
