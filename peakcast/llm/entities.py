@@ -74,16 +74,27 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
             yield row, text, mentions
 
 
+def luhn_digit(digits: str) -> str:
+    """The check digit that completes a card number."""
+    doubled = (sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits)))
+    return str(-sum(doubled) % 10)
+
+
 def _emails(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text):
         yield Mention(*match.span(), "email", match[0].lower())
 
 
 def _numbers(text: str) -> Iterator[Mention]:
-    """Numbers go by their digits, and a phone number by its last ten, so that a country code makes no difference."""
+    """Numbers go by their digits, and a phone number by its last ten at most, without its country code.
+
+    Any sixteen digits count as a card, since a mistyped one is still personal. Other lengths, which time stamps also
+    have, must pass the Luhn check.
+    """
     for match in _NUMBER.finditer(text):
-        kind, digits = match.lastgroup, re.sub(r"\D", "", match[0])
-        yield Mention(*match.span(), kind, {"ip": match[0], "phone": digits[-10:]}.get(kind, digits))
+        kind, digits = match.lastgroup, re.sub(r"^\+\d{1,3}[ .(-]|\D", "", match[0])
+        if kind != "card" or len(digits) == 16 or digits[-1] == luhn_digit(digits[:-1]):
+            yield Mention(*match.span(), kind, {"ip": match[0], "phone": digits[-10:]}.get(kind, digits))
 
 
 def _names(text: str) -> Iterator[Mention]:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.entities import NAME_LISTS, Mention, find_mentions
+from peakcast.llm.entities import NAME_LISTS, Mention, find_mentions, luhn_digit
 from peakcast.llm.frames import look_up, unused_name, with_fields
 from peakcast.llm.texts import MEGABYTE, records, text_function
 from peakcast.operators.joins import lookup_join
@@ -48,8 +48,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     none gets a value that occurs in the corpus. Listed given names are the exception to the latter: they are permuted
     within their list, and none stays itself. Where a format has too few values left, the surrogate is longer.
 
-    A text without personal data, null or empty ones included, stays as it is. Ids play no part, and equal texts give
-    equal results. Whoever holds ``key`` can test guesses of the original values, so keep it secret.
+    Texts are read whole, and one without personal data, null or empty ones included, stays as it is. Other columns play
+    no part and are kept, but for an earlier ``surrogates``. Equal texts give equal results, and an empty table an empty
+    one. Whoever holds ``key`` can test guesses of the original values, so keep it secret.
     """
     if not key:
         raise ValueError("surrogates need a key")
@@ -87,7 +88,7 @@ class Entity(NamedTuple):
         drawn = "".join(members[next(luck) % len(members)] for members in map(_class_of, shape))
         if self.kind in ("card", "phone", "ssn"):
             drawn = "23456"[next(luck) % 5] + drawn[1:]
-        return drawn[:-1] + _luhn_digit(drawn[:-1]) if self.kind == "card" else drawn + self.ending
+        return drawn[:-1] + luhn_digit(drawn[:-1]) if self.kind == "card" else drawn + self.ending
 
 
 @dataclass(frozen=True)
@@ -187,11 +188,6 @@ def _class_of(char: str) -> str:
     return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(char))
 
 
-def _luhn_digit(digits: str) -> str:
-    doubled = (sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits)))
-    return str(-sum(doubled) % 10)
-
-
 def _draw_address(shape: str, luck: Iterator[int], used_up: bool) -> str:
     """An IP address whose parts are as long as in ``shape``, or else one from the IPv6 range for documentation."""
     if used_up:

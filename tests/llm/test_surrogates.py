@@ -35,7 +35,8 @@ def pieces(row):
     [
         ("mail Zoé.7@mail.example.com.", [("email", "zoé.7@mail.example.com")]),
         ("+1 (499) 555-6503%%% or 499.555.6503", [("phone", "4995556503")] * 2),
-        ("call +49 30 1234567.", [("phone", "9301234567")]),
+        ("call +49 30 1234567.", [("phone", "301234567")]),
+        ("378282246310005 at 1700000000001", [("card", "378282246310005")]),
         ("at 10.0.213.7. Not 1.2.3.4.5 or 300.1.1.1", [("ip", "10.0.213.7")]),
         ("4111 1111 1111 1111, 4111111111111111!!", [("card", "4111111111111111")] * 2),
         ("no. 123-45-6789", [("ssn", "123456789")]),
