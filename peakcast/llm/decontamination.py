@@ -44,8 +44,9 @@ def find_contamination(
     - ``spans``, the occurrences merged where they overlap or touch, in code points with the end excluded;
     - ``contaminated``: whether some words, and at least ``percent`` of all, are hit.
 
-    Documents are judged by their text alone, so null and repeated ids make no difference. An item without words hits
-    nothing. An item without an id hits words but is not listed.
+    Documents are judged by their whole text alone, so null and repeated ids make no difference, and a null or empty
+    text has no words. An item without words hits nothing, one without an id hits words but is not listed, and a
+    repeated one counts once. An empty table on either side gives no hits. Columns with the new names are replaced.
     """
     docs, name = _with_hits(docs, benchmark, window)
     hits = F.col(name)

@@ -36,7 +36,12 @@ def normalized_text(text: Column | str = "text") -> Column:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Index ``docs`` and return ``DigestIndex.duplicates``."""
+    """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, through a new index.
+
+    Whole texts are equal if ``normalized_text`` makes them so, null counting as empty, and of equal texts the row with
+    the least id is kept. Every row counts, and exactly one of a group is kept even if its id is repeated. A null id is
+    kept only if the whole group has no other. Other columns are ignored, and an empty table gives no rows.
+    """
     return DigestIndex.of(docs).duplicates()
 
 
@@ -89,12 +94,7 @@ class DigestIndex:
         return DigestIndex(docs, entries, _apply(self.buckets, self.n_buckets, gone, -1), self.n_buckets)
 
     def duplicates(self) -> DataFrame:
-        """Each live row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
-
-        Texts are equal if ``normalized_text`` makes them so, and of equal texts the row with the least id is kept.
-        Every row counts, and exactly one of a group is kept even if its id is repeated. A null id is kept only if the
-        whole group has no other.
-        """
+        """What ``exact_duplicates`` returns, for the live documents."""
         hits = self.buckets.select(F.explode("hits").alias("key"))
         suspects = materialize(lookup_join(self.entries, hits, ["key"]).select("doc_id"))
         _, unique = split_by_keys(self.entries, F.col("doc_id"), suspects)

@@ -49,7 +49,8 @@ def label_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     The prediction is the language with the greatest expected share of the words, and the score is that share; a tie
     goes to the first by code point. A segment is a run of words that are likeliest in the same ``lang``, with its
     ``start`` and ``end`` in code points. A text that is null or has no letter gets ``und``, 0 and no segments, as does
-    every text if no language was learned. Nothing but the text plays a part, so repeated rows get equal results.
+    every text if no language was learned. Nothing but the whole text plays a part, so repeated rows get equal results.
+    Columns with the new names are replaced, and an empty table stays empty.
     """
     chunk_bytes = 24 * MEGABYTE // max(len(tagger.languages), 4)
     return with_fields(docs, text_function(tagger.label_texts, _LABELLED, chunk_bytes)("text"))

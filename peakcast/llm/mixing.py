@@ -50,8 +50,9 @@ def plan_mix(
     order that ``seed`` and ``doc_id`` fix, until the source is within half a document of its target.
 
     Null is a source like any other. A source without a positive weight or without any size gets no copies, and the
-    weights of a repeated source add up. A null size counts as 0. Rows that share a source and an id, null included,
-    are drawn as one document.
+    weights of a repeated source add up. A null size or text counts as 0, and no text is cut. Rows that share a source
+    and an id, null included, are drawn as one document. Columns with the new names are replaced, and an empty table
+    stays empty.
     """
     docs, name = _with_plan(docs, weights, size, total_share, max_epochs, seed)
     plan = F.col(name)

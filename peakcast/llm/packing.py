@@ -47,7 +47,8 @@ def pack_documents(
     - ``segments`` names each one's document, that document's number within the pool, and which piece of it this is.
 
     A null or empty text is a segment of just the end mark. Every row is packed, whether its id is null or repeated,
-    and pieces of equal length are placed in input order. The layout follows the input's partitions.
+    and pieces of equal length are placed in input order. The layout follows the input's partitions. Other columns are
+    ignored, and an empty table gives no sequences.
     """
     if not 0 < length <= np.iinfo(tokenizer.dtype).max + 1:
         raise ValueError(f"positions of a sequence of {length} tokens do not fit {tokenizer.dtype}")

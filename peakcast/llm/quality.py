@@ -99,7 +99,11 @@ class QualityModel:
         return text_function(score_quality, "double", MEGABYTE)(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each row's ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5."""
+        """Add each row's ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
+
+        Whole texts are measured, so repeated rows score alike, and a null text like an empty one. Columns with the new
+        names are replaced, and an empty table stays empty.
+        """
         return docs.withColumn("score", self.probability()).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
     def keep_good(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:

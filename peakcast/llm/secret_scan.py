@@ -74,7 +74,8 @@ def scan_secrets(
     candidate in which a pattern of ``allow_list`` is found is suppressed; matches of rules never are.
 
     Finds may overlap. They are ordered by start, and then as rules and classes are listed. A null or empty text has
-    none. Each row is scanned on its own, so ids and repeats make no difference.
+    none. Each text is scanned whole and on its own, so other columns and repeated rows make no difference. An earlier
+    ``secrets`` column is replaced, and an empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
     finds = [_rule_finds(text, rule, place) for place, rule in enumerate(rules)]

@@ -66,7 +66,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     shards differ by one row at most, and the result depends on the rows and the seed but not on their partitioning.
 
     Rows with a null or repeated ``doc_id`` get places of their own, told apart by their other columns. Rows that are
-    equal in everything can swap places, which changes nothing.
+    equal in everything can swap places, which changes nothing. Texts of any length, and nulls, are just carried along.
+    Columns with the new names are replaced, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
