@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark.
 Its result is written as Parquet and read again as the next stage's documents.
+
+Every stage reads whole texts, passes further columns on untouched, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,27 +22,42 @@ from peakcast.sources.store import TableStore
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop all that the model rejects."""
+    """Learn quality from the labelled documents, and drop all that the model rejects.
+
+    A null text is judged like an empty one, and repeated rows alike. If no document is labelled, all stay.
+    """
     return QualityModel.fit(docs, read_labels(spark, sf_dir)).keep_good(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Rows without words or without an id stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut stray benchmark passages out of the others."""
+    """Drop contaminated documents, and cut stray benchmark passages out of the others.
+
+    Rows without a hit, null and empty texts included, stay as they are. Repeated rows are treated alike.
+    """
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words. Repeats keep their id."""
+    """Leave out and repeat documents until each source has its share of the words. Repeats keep their id.
+
+    Null is a source of its own, and a source without any word is left out. Rows that share an id are drawn together.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and every repeat of it, a shard and a slot of its own."""
+    """Give every row, and every repeat of it, a shard and a slot of its own.
+
+    Nulls make no difference. Earlier columns named ``shard`` or ``slot`` are replaced.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
