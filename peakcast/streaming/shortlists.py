@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,12 +19,11 @@ from peakcast.operators.enrichment import add_post_shares
 from peakcast.operators.lyrics import attach_page
 from peakcast.operators.shortlist import format_digest
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import materialize, scratch_scope
+from peakcast.sources.scratch import scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 from peakcast.streaming.feeds import fold_into
 
 SNAPSHOTS = "snapshots"
-PAGE_FEATURES = "page_features"
 
 _PAGE_INPUTS = ("lyric_pages", "lexicon", "word_forms", "suffix_rules")
 
@@ -41,12 +40,24 @@ def start_weekly_shortlist(
     """Score playlist snapshots as they arrive, and keep one current digest per chart and week in the outbox.
 
     A run's two lists may arrive apart, and a retaken snapshot replaces its list. So the current snapshots are stored,
-    and every run that a micro-batch touches is scored anew from them. Charts and catalogue are read once, at the start,
-    and the lyrics not even then: their features are stored until the models or the lyric tables change.
+    and every run that a micro-batch touches is scored anew from them. What scoring needs of the charts, the catalogue
+    and the lyrics is stored too, and is worked out again only at a start that finds its files or the models changed.
     """
-    pages, lexicon = _stored_page_features(store, inputs, models), inputs.table("lexicon")
-    history = materialize(filter_period(inputs.history, weeks))
-    metadata, features = materialize(inputs.track_metadata), materialize(inputs.audio_features)
+
+    def prepared(name: str, build: Callable[[], DataFrame], *tables: str) -> DataFrame:
+        origin = [models.folder, str(weeks), *map(inputs.fingerprint, tables)]
+        if store.notes.get(name) != origin:
+            with scratch_scope(store.spark), store.update():
+                store.claim(shortlist="playlist")
+                store.write(name, build())
+                store.notes[name] = origin
+        return store.read(name)
+
+    history = prepared("scored_charts", lambda: filter_period(inputs.history, weeks), "chart_entries")
+    metadata = prepared("track_metadata", lambda: inputs.track_metadata, "tracks")
+    features = prepared("audio_features", lambda: inputs.audio_features, "audio_payloads")
+    pages = prepared("page_features", lambda: page_features(inputs, models), *_PAGE_INPUTS)
+    lexicon = inputs.table("lexicon")
 
     def fold(batch: DataFrame) -> None:
         runs = chart_runs(batch)
@@ -66,14 +77,3 @@ def start_weekly_shortlist(
 def read_outbox(store: TableStore) -> DataFrame:
     """The current digest of every chart and week."""
     return store.read(OUTBOX)
-
-
-def _stored_page_features(store: TableStore, inputs: Inputs, models: Models) -> DataFrame:
-    """The ``page_features``, which are worked out again only if the files that they rest on have changed."""
-    origin = {"models": models.folder, **{name: inputs.fingerprint(name) for name in _PAGE_INPUTS}}
-    if store.notes.get(PAGE_FEATURES) != origin:
-        with scratch_scope(store.spark), store.update():
-            store.claim(shortlist="playlist")
-            store.write(PAGE_FEATURES, page_features(inputs, models))
-            store.notes[PAGE_FEATURES] = origin
-    return store.read(PAGE_FEATURES)
