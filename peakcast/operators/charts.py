@@ -141,7 +141,8 @@ def song_summary(history: DataFrame, audio: DataFrame) -> DataFrame:
     """One training row per song that debuts within ``history``: its peak, weeks on chart, debut and audio."""
     debuted = song_careers(history, fill_peaks=False).where("debut_position IS NOT NULL")
     columns = ("song_id", *RUN, *CREDITED_SONG, "peak_position", "weeks_on_chart", "debut_position")
-    return join_chart_audio(debuted.select(*columns), audio)
+    # Both sides have one row per song, so no key is hot and the join can reuse the careers' partitioning.
+    return debuted.join(audio, list(_SONG)).select(*columns, *AUDIO_COLUMNS)
 
 
 def with_tier(songs: DataFrame, into: str = "tier") -> DataFrame:

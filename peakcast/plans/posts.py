@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from peakcast.inputs import Inputs
 from peakcast.operators import keywords, posts, sketches
 from peakcast.operators.enrichment import english_opinions
-from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import save_table
 from peakcast.sources.tables import spread
@@ -23,7 +22,7 @@ def newest_song_posts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     songs = materialize(inputs.training_song_weeks())
     newest = posts.cap_posts(posts.posts_for_songs(songs, inputs.posts_before().select("query", "post_id", "ts")))
-    found = lookup_join(posts.lookback_bounds(songs), newest, posts.SONG_WEEK)
+    found = posts.lookback_bounds(songs).join(newest, list(posts.SONG_WEEK))
     return found.select("song_id", "post_id", "post_rank", "ts", "since_date", "until_date")
 
 

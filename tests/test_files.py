@@ -11,11 +11,12 @@ from uuid import uuid4
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from peakcast.jobs.ingest import import_csv_table
+from peakcast.jobs.ingest import Layout, conform_files, import_csv_table
 from peakcast.sources import files, schemas
-from peakcast.sources.tables import read_table
-from tests.support import assert_same_rows, table, tuples
+from peakcast.sources.tables import read_table, spread
+from tests.support import assert_same_rows, executed_plan, table, tuples
 
 PAIR = "song string, position int"
 awkward = st.none() | st.text('",\\\r\n\t #\0\N{BYTE ORDER MARK}\x85a😀', max_size=6)
@@ -102,3 +103,22 @@ def test_a_foreign_file_becomes_an_input_table(spark, tmp_path):
     import_csv_table(*arguments, {"lang": "en"})
     imported = read_table(spark, str(tmp_path), "lyric_pages")
     assert tuples(imported) == [(0, "Glow", "Ana", "en", "la\nla"), (1, "Dim", "Bo", "en", None)]
+
+
+def test_layouts_are_conformed_without_guessing_types(spark, store, tmp_path):
+    (tmp_path / "old.csv").write_text('Notes,Week Position,Song\nx,0,007\nx,,""\n')
+    (tmp_path / "new.csv").write_text("title,rank\n N/A,3\n")
+    old = Layout(str(tmp_path / "old.csv"), {"Song": "song", "Week Position": "position"}, {"origin": "old"})
+    new = Layout(str(tmp_path / "new.csv"), {"rank": "position", "title": "song"}, {"origin": F.lower("song")})
+    schema = "song string, position int, origin string"
+    expected = [("", None, "old"), (" N/A", 3, " n/a"), ("007", 0, "old")]
+    assert tuples(conform_files(store, "songs", schema, [old, new])) == expected
+    with pytest.raises(ValueError, match="rank"):
+        conform_files(store, "songs", schema, [Layout(old.path, new.columns)])
+
+
+def test_only_a_scan_of_few_small_files_is_dealt_out(spark, tmp_path):
+    for n_files in (1, spark.sparkContext.defaultParallelism + 1):
+        spark.range(1_000, numPartitions=n_files).write.parquet(path := str(tmp_path / f"{n_files} files"))
+        assert ("Exchange" in executed_plan(rows := spread(spark.read.parquet(path)))) == (n_files == 1)
+        assert rows.count() == 1_000

@@ -156,3 +156,10 @@ def test_one_title_under_many_credits_is_matched_and_followed_by_artist(spark, s
         (1, "t0", WEEK, WEEK, 0, 15, date(2019, 1, 12), 2),
         (1, "t1", WEEK, None, None, None, None, -1),
     ]
+
+
+def test_tracks_are_listed_alike_in_usual_and_huge_editions(spark):
+    history = history_of(spark, *(chart_entry(n, "1/5/19", f"S{n}", position=50 - n // 2) for n in range(40)))
+    resolved = table(spark, "song string, performer string, track_id int", [(f"S{n}", "Ana", n % 9) for n in range(40)])
+    usual, huge = (tuples(resolution.distinct_tracks(history, resolved, size)) for size in (40, 10**9))
+    assert usual == huge and sorted(row[-1] for row in usual) == list(range(9))

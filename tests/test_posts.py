@@ -9,6 +9,7 @@ import pytest
 from peakcast.inputs import Inputs
 from peakcast.operators import keywords, posts
 from peakcast.operators.enrichment import english_opinions
+from peakcast.operators.joins import HOT_KEY_ROWS
 from peakcast.periods import Period
 from peakcast.sources import schemas
 from tests.support import NO_BROADCAST, configured, executed_plan, post, shuffled_columns, table, tuples
@@ -98,3 +99,12 @@ def test_post_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder
         opinions = english_opinions(inputs.training_song_weeks(), inputs.posts_before())
         # While copies of a post are dropped, its text travels as the aggregate "first".
         assert sum(bool(columns & {"text", "clean_text", "first"}) for columns in shuffled_columns(opinions)) == 1
+
+
+@pytest.mark.parametrize("n_posts", [HOT_KEY_ROWS, HOT_KEY_ROWS + 1], ids=["plain", "salted"])
+def test_a_much_discussed_song_gets_all_its_posts_by_search_and_by_keywords(spark, n_posts):
+    songs = table(spark, SONGS, [("g", "Glow", "Ana", WEEK)])
+    feed = table(spark, schemas.POSTS, [post(n, MIDNIGHT - timedelta(1), "ana glow") for n in range(n_posts)])
+    index = keywords.keyword_index(songs)
+    for found in (posts.posts_for_songs(songs, feed), keywords.mentions_before_week(index, feed)):
+        assert tuples(found, "post_id") == [(n,) for n in range(n_posts)]

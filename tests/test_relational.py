@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from peakcast.operators import ranking
+from peakcast.operators import bitmaps, ranking
 from peakcast.operators.components import group_by_shared_values
 from peakcast.operators.joins import lookup_join, salted_join
 from peakcast.operators.lookup import map_words
@@ -117,3 +117,11 @@ def test_groups_follow_chains_of_any_length(spark):
     members += [(2_000, None), (2_001, None), (2_002, "alone")]
     groups = group_by_shared_values(table(spark, "node int, value string", members), "node", "value")
     assert dict(tuples(groups)) == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(range(1_001, 1_500), 1_000)
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(1 << 17, 1_400), (4, 10_000)], ids=["roomy", "overfull"])
+def test_a_bitmap_passes_all_its_keys(spark, monkeypatch, max_words, most_passed):
+    monkeypatch.setattr(bitmaps, "MAX_WORDS", max_words)
+    may_hold = bitmaps.bitmap_filter(spark.range(1_000).select(F.xxhash64("id")))
+    passed = spark.range(10_000).where(may_hold(F.xxhash64("id")))
+    assert passed.where("id < 1000").count() == 1_000 and passed.count() <= most_passed
