@@ -3,9 +3,8 @@
 Nothing is capped, and no pairs of documents are listed:
 
 1. Documents with equal sets are linked to the first of them, which stands in for all.
-2. The others meet in band buckets. Each lives in the fullest bucket that it is in, and visits the homes of its bucket
-   mates, so a small group ends up in one place however many bands it shares.
-3. Homes and their visitors are cut into tiles of bounded size. A task compares a tile and returns a spanning forest.
+2. The others meet in band buckets, which are dealt out to tiles of bounded size.
+3. A task compares the documents of a tile, by signature and then by full set, and returns a spanning forest.
 4. If some buckets are crowded, two exact shortcuts come first. Documents that only share boilerplate leave them, and
    a cheap pass finds the large groups, whose members are then not compared with each other again.
 """
@@ -19,13 +18,12 @@ from peakcast.llm.components import connected_components
 from peakcast.llm.frames import look_up, split_by_keys, stream_groups, with_fields
 from peakcast.llm.minhash import MinHash
 from peakcast.llm.texts import text_function
+from peakcast.llm.tiles import deal_seats, fills_a_tile, is_crowded, shared_buckets, with_seats
 from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 
 # Loads are counted in shingles, and a document weighs this many more than it has, for its share of the comparisons.
 _DOCUMENT_LOAD = 512
-TILE_LOAD = 1 << 18
-CROWDED_TILES = 8
 # Small enough for the shingles to stay in the processor's cache during all the hash functions.
 _CHUNK_BYTES = 256 * 1024
 
@@ -66,47 +64,44 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
 def _find_parents(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Every document that has a near copy with a lesser id, as ``node``, and the least id of its group."""
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    firsts = sketches.groupBy("digest").agg(F.expr("min(struct(doc_id, row, key)) AS first"), F.expr("count(*) AS n"))
-    copies = lookup_join(sketches.drop("buckets"), firsts.where("n > 1"), ["digest"]).where("row != first.row")
-    copies = materialize(copies.selectExpr("row", "doc_id", "first.doc_id AS first", "key = first.key AS is_repeat"))
+    copies = _later_equal_sets(sketches)
     _, distinct = split_by_keys(sketches, F.col("row"), copies.select("row"))
     weight = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("weight")
-    members = _shared_buckets(distinct.select("key", weight, F.explode("buckets").alias("bucket")))
+    members = shared_buckets(distinct.select("key", weight, F.explode("buckets").alias("bucket")))
 
     texts = docs.select("doc_id", "text", _row_key())
     if copies.where("is_repeat").count():
         texts = split_by_keys(texts, F.col("key"), members.select("key"))[0].distinct()
 
     links = copies.select("doc_id", "first")
-    no_core = F.lit(None).cast("bigint")
-    if members.where(_is_crowded()).count():
-        crowd, _ = split_by_keys(texts, F.col("key"), members.where(_is_crowded()).select("key"))
-        crowd = materialize(_with_evidence(crowd, minhash))
-        members = _shared_buckets(_without_loners(members, crowd, minhash))
-        scouts = _seats(members.where(_is_crowded()).withColumn("core", no_core), scouting=True)
-        early = connected_components(_compare(_seated(crowd, scouts), minhash))
-        links, members = links.union(early), look_up(members, F.col("key"), _cores(early, crowd), "core")
-    else:
-        members = members.withColumn("core", no_core)
-    confirmed = _compare(_with_evidence(_seated(texts, _seats(members)), minhash), minhash)
-    return connected_components(links.union(confirmed))
+    if members.where(is_crowded()).count():
+        members, early_links = _thin_crowds(members, texts, minhash)
+        links = links.union(early_links)
+    seated = _with_evidence(with_seats(texts, deal_seats(members)), minhash)
+    return connected_components(links.union(_compare(seated, minhash)))
 
 
-def _with_evidence(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Put each text's ``signature`` and its full set of ``shingles`` in its place."""
-    describe = text_function(minhash.evidence, "signature binary, shingles binary", _CHUNK_BYTES)
-    return with_fields(texts, describe("text")).drop("text").where("length(shingles) > 0")
+def _later_equal_sets(sketches: DataFrame) -> DataFrame:
+    """All but one of the rows with the same set, each with the ``first`` id and whether it repeats that very row."""
+    firsts = sketches.groupBy("digest").agg(F.expr("min(struct(doc_id, row, key)) AS first"), F.expr("count(*) AS n"))
+    later = lookup_join(sketches.drop("buckets"), firsts.where("n > 1"), ["digest"]).where("row != first.row")
+    return materialize(later.selectExpr("row", "doc_id", "first.doc_id AS first", "key = first.key AS is_repeat"))
 
 
-def _is_crowded() -> Column:
-    return F.col("load") > CROWDED_TILES * TILE_LOAD
+def _thin_crowds(members: DataFrame, texts: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
+    """The members that may still have a link, with the ``core`` of those in a large group, and the links found."""
+    crowd, _ = split_by_keys(texts, F.col("key"), members.where(is_crowded()).select("key"))
+    crowd = materialize(_with_evidence(crowd, minhash))
+    members = shared_buckets(_without_loners(members, crowd, minhash))
+    scouts = with_seats(crowd, deal_seats(members.where(is_crowded()), scouting=True))
+    links = connected_components(_compare(scouts, minhash))
+    return look_up(members, F.col("key"), _cores(links, crowd), "core"), links
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, with the ``load`` of the bucket."""
-    loads = members.groupBy("bucket").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
-    shared = loads.where("n > 1").drop("n")
-    return materialize(lookup_join(members.select("key", "weight", "bucket"), shared, ["bucket"]))
+def _with_evidence(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Put each text's ``signature`` and its full set of ``shingles`` in its place."""
+    describe = text_function(minhash.evidence, "signature binary, shingles binary", _CHUNK_BYTES)
+    return with_fields(texts, describe("text")).drop("text").where("length(shingles) > 0")
 
 
 def _without_loners(members: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
@@ -121,11 +116,11 @@ def _without_loners(members: DataFrame, crowd: DataFrame, minhash: MinHash) -> D
     private = owners.where("n = 1").groupBy("key").agg(F.count("*").alias("n_private"))
 
     size = F.col("weight") - _DOCUMENT_LOAD
-    smallest = members.where(_is_crowded()).groupBy("bucket").agg(F.min(size).alias("smallest"))
+    smallest = members.where(is_crowded()).groupBy("bucket").agg(F.min(size).alias("smallest"))
     shared = size - F.col("n_private")
     is_hopeless = 100 * shared < minhash.percent * F.greatest(size, size + F.col("smallest") - shared)
     rated = lookup_join(members.join(private, "key", "left"), smallest, ["bucket"], "left")
-    return materialize(rated.where(~(_is_crowded() & is_hopeless).eqNullSafe(True)))
+    return materialize(rated.where(~(is_crowded() & is_hopeless).eqNullSafe(True)))
 
 
 def _cores(parents: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -133,56 +128,7 @@ def _cores(parents: DataFrame, evidence: DataFrame) -> DataFrame:
     weights = evidence.selectExpr("key", "doc_id AS node", f"length(shingles) div 8 + {_DOCUMENT_LOAD} AS weight")
     grouped = materialize(weights.join(parents, "node", "left").withColumn("parent", F.coalesce("parent", "node")))
     loads = grouped.groupBy("parent").agg(F.sum("weight").alias("load"))
-    return lookup_join(grouped, loads.where(F.col("load") > TILE_LOAD), ["parent"]).select("key", "parent")
-
-
-def _seats(members: DataFrame, scouting: bool = False) -> DataFrame:
-    """Deal the documents to tiles, so that any two that share a bucket but not a ``core`` meet in one.
-
-    The residents of a home are cut into pieces and its visitors into batches, and a tile is a piece with a batch.
-    When ``scouting``, a document meets only the first piece of the fullest home in its reach, which is linear work.
-    """
-
-    def parts(name: str) -> Column:
-        """A crowded home gets tiles up to four times as large, since each part is sent to a row of tiles."""
-        n_tiles = F.sum("weight") / TILE_LOAD
-        return F.ceil(F.greatest(F.least(n_tiles, F.lit(CROWDED_TILES)), n_tiles / 4)).cast("int").alias(name)
-
-    def one_of(n: str) -> Column:
-        return F.pmod(F.xxhash64("key", F.lit(n)), F.col(n)).cast("int")
-
-    def each_below(n: Column) -> Column:
-        return F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1)))
-
-    home = F.max(F.struct("load", "bucket", "core")).alias("home")
-    residents = materialize(members.groupBy("key").agg(home, F.max("weight").alias("weight")))
-    placed = members.select("key", "bucket").join(residents, "key")
-    hosts = placed.select("bucket", F.col("home").alias("host")).distinct()
-    visits = lookup_join(placed, hosts, ["bucket"]).where("host >= home AND (host.core = home.core) IS NOT TRUE")
-    visitor = ("key", "weight", "home")
-    visits = visits.groupBy(*visitor).agg(F.max("host").alias("host")) if scouting else visits.select(*visitor, "host")
-    guests = materialize(visits.distinct()).withColumn("stays", F.lit(False))
-
-    everyone = guests.unionByName(residents.withColumns({"host": F.col("home"), "stays": F.lit(True)}))
-    sizes = everyone.groupBy("host").pivot("stays", [True, False]).agg(parts("n")).toDF("host", "pieces", "batches")
-    everyone = lookup_join(everyone, sizes.dropna(), ["host"])
-
-    # Residents sit in every batch of their piece. At home, a visitor needs only the pieces before its own.
-    stays, piece = F.col("stays"), one_of("pieces")
-    n_seats = F.when(stays, F.col("batches")).when(F.col("host") == F.col("home"), piece).otherwise(F.col("pieces"))
-    if scouting:
-        n_seats = F.when(~stays, F.least(n_seats, F.lit(1))).when(piece == 0, n_seats)
-    seat = F.col("seat")
-    tile = F.when(stays, F.xxhash64("host", piece, seat)).otherwise(F.xxhash64("host", seat, one_of("batches")))
-    return everyone.withColumn("seat", each_below(n_seats)).select(
-        "key", tile.alias("tile"), stays, (~stays | (seat == 0)).alias("probes"), "home.core"
-    )
-
-
-def _seated(rows: DataFrame, seats: DataFrame) -> DataFrame:
-    """The rows that have any ``seats``, with the list of them."""
-    lists = seats.groupBy("key").agg(F.collect_list(F.struct("tile", "stays", "probes", "core")))
-    return look_up(rows, F.col("key"), lists, "seats").where("seats IS NOT NULL")
+    return lookup_join(grouped, loads.where(fills_a_tile()), ["parent"]).select("key", "parent")
 
 
 def _compare(seated: DataFrame, minhash: MinHash) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from peakcast.llm import near_dedup, queries, queries_sql
+from peakcast.llm import near_dedup, queries, queries_sql, tiles
 from peakcast.llm.components import connected_components
 from peakcast.llm.frames import stream_groups
 from peakcast.llm.minhash import MinHash
@@ -60,26 +60,26 @@ def hard_corpus():
 
 @pytest.mark.parametrize("tile_load, crowded_tiles", [(1 << 18, 8), (5_000, 1_000), (5_000, 2)])
 def test_groups_equal_brute_force_however_buckets_are_cut(spark, monkeypatch, tile_load, crowded_tiles):
-    monkeypatch.setattr(near_dedup, "TILE_LOAD", tile_load)
-    monkeypatch.setattr(near_dedup, "CROWDED_TILES", crowded_tiles)
+    monkeypatch.setattr(tiles, "TILE_LOAD", tile_load)
+    monkeypatch.setattr(tiles, "CROWDED_TILES", crowded_tiles)
     texts = hard_corpus()
     assert tuples(near_duplicates(documents(spark, texts))) == brute_force(texts)
 
 
 def test_a_huge_group_and_shared_boilerplate_cost_linear_work_in_small_tiles(spark, monkeypatch):
-    chance, tiles = random.Random(16), []
+    chance, sizes = random.Random(16), []
     base, boilerplate = random_words(chance, 100), random_words(chance, 70)
     docs = [edited(chance, base, 1) if n % 2 else boilerplate + random_words(chance, 30) for n in range(3_000)]
 
     def count_seats(rows, *arguments):
-        tiles.extend(size for _, size in tuples(rows.groupBy("tile").count()))
+        sizes.extend(size for _, size in tuples(rows.groupBy("tile").count()))
         return stream_groups(rows, *arguments)
 
-    monkeypatch.setattr(near_dedup, "TILE_LOAD", 3_000)
+    monkeypatch.setattr(tiles, "TILE_LOAD", 3_000)
     monkeypatch.setattr(near_dedup, "stream_groups", count_seats)
     found = near_duplicates(documents(spark, map(" ".join, docs)))
     assert tuples(found, "doc_id", "component_id") == [(n, 1 if n % 2 else n) for n in range(len(docs))]
-    assert max(tiles) < 100 and sum(tiles) < 2 * len(docs)
+    assert max(sizes) < 100 and sum(sizes) < 2 * len(docs)
 
 
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
