@@ -28,7 +28,7 @@ def fit_language_tagger(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, see
 
     The languages share ``max_documents`` equally, and each gets at least one. Documents are picked by a seeded hash
     of their text, so copies count once, and each gives four runs of 4 to 40 words from random places. Only those runs
-    reach the driver.
+    are collected.
     """
     draw = F.xxhash64("text", "lang", F.lit(f"language {seed}"))
     tagged = docs.select("lang", "text").where(F.isnotnull("lang") & has_letter(F.col("text")))

@@ -56,9 +56,9 @@ class QualityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> QualityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1.
 
-        At most ``max_examples`` of them are used, picked by a seeded hash of the id; only their features reach the
-        driver. Labels with a null id or another value are ignored, and of conflicting ones the lower counts. Repeated
-        rows count once. Without any example every text scores 0.5.
+        At most ``max_examples`` of them are used, picked by a seeded hash of the id; only their features are
+        collected. Labels with a null id or another value are ignored, and of conflicting ones the lower counts.
+        Repeated rows count once. Without any example every text scores 0.5.
         """
         draw = F.xxhash64("doc_id", F.lit(f"quality {seed}"))
         marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))

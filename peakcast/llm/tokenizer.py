@@ -25,7 +25,7 @@ class Tokenizer:
     """A lossless tokenizer. ``end_of_text``, the first id after the ranks, closes each text and pads sequences."""
 
     def __init__(self, rank_file: str) -> None:
-        """Load a local ``.tiktoken`` file: on each line, a token in Base64 and its rank. Only the driver reads it."""
+        """Load a local ``.tiktoken`` file: on each line, a token in Base64 and its rank. Executors need no copy."""
         lines = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_of_text = max(ranks.values()) + 1

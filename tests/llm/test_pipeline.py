@@ -6,6 +6,7 @@ import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
+from peakcast.llm import frames, queries
 from peakcast.llm.minhash import MinHash
 from peakcast.llm.surrogates import SurrogateMaker
 from peakcast.llm.tables import read_documents
@@ -14,7 +15,7 @@ from peakcast.sources.store import TableStore
 from tests.llm.support import by_id, odd_documents, sample_table, spaced_words, with_clashing_columns
 from tests.llm.test_decontamination import brute_force as contamination
 from tests.llm.test_near_dedup import brute_force as near_copies
-from tests.support import failing_write, tuples
+from tests.support import NO_BROADCAST, assert_same_rows, configured, data_folder, failing_write, tuples
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,20 @@ def test_the_mix_keeps_its_size_and_every_repeat_gets_a_slot(stages):
     assert tuples(stages.read("sharding"), "slot", "shard") == [divmod(n, 40) for n in range(len(mixed))]
 
 
+def test_the_shards_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, sample_folder, stages, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    with configured(spark, NO_BROADCAST):
+        assert_same_rows(corpus_pipeline.run(spark, sample_folder), stages.read("sharding"))
+
+
+@pytest.mark.parametrize("report", [queries.surrogate_texts, queries.exact_copy_groups, queries.document_languages])
+def test_a_report_is_the_same_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch, report):
+    expected = by_id(report(spark, data_folder("sf0.001")))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    with configured(spark, NO_BROADCAST):
+        assert by_id(report(spark, data_folder("sf0.001"))) == expected
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, sample_folder, name, stage):
     blanks = ("string(null) AS lang", "string(null) AS source", "bigint(null) AS n_chars")
