@@ -106,9 +106,9 @@ def newest_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
-    """The distinct posts, of any time, that the search for each title and credit found, with their cleaned text."""
+    """The posts, of any time and with their repeats, that the search for each title and credit found, cleaned."""
     found = salted_join(posts, with_post_query(songs), ["query"], "post_id")
-    return with_clean_text(found.select(*CREDITED_SONG, "post_id", "ts", "text").distinct())
+    return with_clean_text(found.select(*CREDITED_SONG, "post_id", "ts", "text"))
 
 
 def post_opinions(song_posts: DataFrame) -> DataFrame:
