@@ -49,10 +49,11 @@ CHARACTER_CLASSES = (
 )
 
 # Strings that look random and are no secrets: UUIDs, integrity hashes, marked samples and spelled-out alphabets.
+# A folder of a path that is called "example" does not make a sample of the key after it.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
-    r"(?i)example|sample|dummy|placeholder|changeme",
+    r"(?i)(example|sample|dummy|placeholder|changeme)(?!s?/)",
     r"(?i)abcdefghij|0123456789",
 )
 
@@ -69,9 +70,10 @@ def scan_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every find, in code points with the end excluded.
 
     Each rule reports its leftmost, non-overlapping matches, whole. Beyond those, a candidate is a run of at least
-    ``window`` characters of the classes' alphabets that mixes letters and digits. It belongs to the first class that
-    can spell it, and is reported with its ``bits`` if its most random window reaches that class's threshold. A
-    candidate in which a pattern of ``allow_list`` is found is suppressed; matches of rules never are.
+    ``window`` characters of the classes' alphabets. Each class looks in it for its own runs of that length, which mix
+    letters and digits and which no earlier class can spell, so a prefix or a path does not hide a key. A run is
+    reported with its ``bits`` if its most random window reaches the class's threshold. A candidate in which a pattern
+    of ``allow_list`` is found is suppressed; matches of rules never are.
 
     Finds may overlap. They are ordered by start, and then as rules and classes are listed. A null or empty text has
     none. Each text is scanned whole and on its own, so other columns and repeated rows make no difference. An earlier
@@ -147,26 +149,36 @@ def _rule_finds(text: Column, rule: Rule, place: int) -> Column:
 def _entropy_finds(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], window: int, first_place: int
 ) -> Column:
-    def is_suspect(match: Column) -> Column:
-        suspect = match["found"].rlike("[0-9]") & match["found"].rlike("[A-Za-z]")
-        for pattern in allow_list:
-            suspect &= ~match["found"].rlike(pattern)
-        return suspect
+    def judge(candidate: Column) -> Column:
+        each = (_class_finds(candidate, kind, classes[:n], window, first_place + n) for n, kind in enumerate(classes))
+        return F.concat(*each)
 
-    def judge_as(match: Column, place: int, kind: CharacterClass) -> Column:
-        bits = peak_entropy(match["found"], kind.alphabet, window)
-        return let(bits, lambda bits: F.when(bits >= kind.min_bits, _find(match, place, kind.kind, bits)))
+    characters = "".join(sorted({char for kind in classes for char in kind.alphabet}))
+    return F.flatten(F.transform(_mixed_runs(text, characters, window, allow_list), judge))
 
-    def judge(match: Column) -> Column:
-        verdict = F.lit(None)
-        for place, kind in reversed(list(enumerate(classes, first_place))):
-            can_spell = ~match["found"].rlike(f"[^{re.escape(kind.alphabet)}]")
-            verdict = F.when(can_spell, judge_as(match, place, kind)).otherwise(verdict)
-        return verdict
 
-    characters = "".join(sorted({char for kind in classes for char in kind.alphabet}))
-    candidates = _matches(text, f"[{re.escape(characters)}]{{{window},}}")
-    return F.array_compact(F.transform(F.filter(candidates, is_suspect), judge))
+def _class_finds(
+    candidate: Column, kind: CharacterClass, earlier: Sequence[CharacterClass], window: int, place: int
+) -> Column:
+    def judge(run: Column) -> Column:
+        span = F.struct(*((candidate["start"] + run[edge]).alias(edge) for edge in ("start", "end")))
+        bits = peak_entropy(run["found"], kind.alphabet, window)
+        return let(bits, lambda bits: F.when(bits >= kind.min_bits, _find(span, place, kind.kind, bits)))
+
+    spelled_earlier = [f"^[{re.escape(other.alphabet)}]++$" for other in earlier]
+    return F.array_compact(F.transform(_mixed_runs(candidate["found"], kind.alphabet, window, spelled_earlier), judge))
+
+
+def _mixed_runs(text: Column, alphabet: str, min_length: int, excluded: Sequence[str]) -> Column:
+    """The long runs of an alphabet that hold both letters and digits, and none of the ``excluded`` patterns."""
+
+    def is_suspect(run: Column) -> Column:
+        suspect = run["found"].rlike("[0-9]") & run["found"].rlike("[A-Za-z]")
+        for pattern in excluded:
+            suspect &= ~run["found"].rlike(pattern)
+        return suspect
+
+    return F.filter(_matches(text, f"[{re.escape(alphabet)}]{{{min_length},}}"), is_suspect)
 
 
 def _find(match: Column, place: int, kind: str, bits: Column) -> Column:

@@ -76,6 +76,16 @@ def test_each_class_has_its_own_threshold_and_padding_hides_nothing(spark):
     ]
 
 
+def test_neither_a_prefix_nor_a_path_hides_a_key(spark):
+    key = "9F3A61C0B9F3A61C0B7E"
+    texts = [f"é key-{key.lower()}", f"https://host/a/b/{key}/x/{key}", f"https://host/examples/{RANDOM}"]
+    assert scanned(spark, texts) == [
+        [("entropy_hex", 6, 26)],
+        [("entropy_hex", 17, 37), ("entropy_hex", 40, 60)],
+        [("entropy_base64", 6, 46)],
+    ]
+
+
 def test_the_allow_list_suppresses_candidates_but_no_rule(spark):
     texts = ["9f3a61c0-b7e2-d845-a1c9-0e5b7d24f863", f"token={RANDOM}EXAMPLE", "thequickbrownfoxjumpsoverlazydog"]
     assert scanned(spark, texts) == [[], [("assign", 0, 37)], []]
