@@ -17,7 +17,6 @@ MEGABYTE = 1024 * 1024
 # Sets of bytes that part words. Bytes of non-ASCII characters are in none of them.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
-NOT_LETTER = bytes(code for code in range(128) if not chr(code).isalpha())
 
 # 2**64 divided by the golden ratio: an odd multiplier whose bits show no pattern.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

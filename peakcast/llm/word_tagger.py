@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from peakcast.llm.crf import Lattice
-from peakcast.llm.texts import GOLDEN, NOT_LETTER, Texts, lists_by_row, offsets_of, ranges, records, scramble
+from peakcast.llm.letters import letter_words
+from peakcast.llm.texts import GOLDEN, Texts, lists_by_row, offsets_of, ranges, records, scramble
 
 UNDETERMINED = "und"
 
@@ -119,7 +120,7 @@ def _weight_gradient(features: Features, errors: np.ndarray) -> np.ndarray:
 
 def _split_words(texts: Texts) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The words that hold a letter: their numbers, the lower-cased vocabulary, and their texts, starts and ends."""
-    words = texts.lower().words(NOT_LETTER)
+    words = letter_words(texts.lower())
     numbers, spelled = words.numbered()
     readable = Texts.of(spelled, end=b" ").data.decode(errors="replace").lower()
     vocabulary = pc.split_pattern(pa.array([readable], pa.large_string()), " ").flatten()[:-1]

@@ -3,13 +3,18 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from peakcast.llm import queries
 from peakcast.llm.crf import Lattice
 from peakcast.llm.language_id import fit_language_tagger, label_languages, load_tagger, save_tagger
+from peakcast.llm.letters import letter_words
+from peakcast.llm.texts import Texts
 from tests.llm.support import (
+    ODD_TEXTS,
     assert_clashing_columns_are_intact,
     by_id,
     documents,
@@ -63,6 +68,33 @@ def test_switches_are_found_and_a_shared_word_follows_its_neighbours(spark, tagg
     assert (tagger.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+@pytest.mark.parametrize("alphabet", ["ab 1.", "aé жς\u0301\xa0—«😀世界かカ，。कि\u200c\n7"])
+def test_words_equal_those_of_a_regular_expression(alphabet):
+    chance = random.Random(15)
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(30))) for _ in range(300)] + ODD_TEXTS[:4]
+    words = letter_words(Texts.of(pa.array(texts)))
+    numbers, vocabulary = words.numbered()
+    spelled = vocabulary.take(numbers).cast(pa.string()).to_pylist()
+    expected = [regex.findall(r"[世界かカ]|[abéжς\u0301कि\u200c]+|one", text or "") for text in texts]
+    assert [spelled[start:end] for start, end in pairwise(words.bounds)] == expected
+
+
+def test_broken_bytes_part_words():
+    # Deliberately corrupted text, made up for the test.
+    words = letter_words(Texts.of(pa.array([b"\x80ab\xe4\xb8cd\xf0"])))
+    assert words.numbered()[1].to_pylist() == [b"ab", b"cd"]
+
+
+def test_a_script_without_spaces_outweighs_a_few_foreign_words(spark):
+    chance = random.Random(16)
+    unspaced = ["".join(chance.choices("山川日月木火水金土，", k=80)) for _ in range(21)]
+    rows = [("aa", speak(chance, "aa", 60)) for _ in range(20)] + [("zz", text) for text in unspaced[1:]]
+    docs = documents(spark, [f"{unspaced[0]}—kami\xa0mika\xa0réka"])
+    (row,) = by_id(label_languages(docs, fit_language_tagger(table(spark, TAGGED, rows))))
+    assert row["lang_pred"] == "zz" and row["score"] > 0.9
+    assert [(part["lang"], part["n_words"]) for part in row["segments"]][1:] == [("aa", 3)]
+
+
 def test_a_long_text_is_judged_whole(spark, tagger):
     chance = random.Random(14)
     text = speak(chance, "aa", 20_000) + " " + speak(chance, "bb", 30_000)
