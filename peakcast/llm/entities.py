@@ -1,9 +1,11 @@
-"""Finding personal data in texts: e-mail and IP addresses, card, phone and social security numbers, and names."""
+"""Finding personal data: names, e-mail, IP and street addresses, and bank, phone and identity numbers."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +26,13 @@ GIVEN_NAMES = {
 NAME_LISTS = {name: names for names in (text.lower().split() for text in GIVEN_NAMES.values()) for name in names}
 # Forms of address, after which capitalised words are a name whether or not they are listed.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra г-жа г-н κυρία κύριος".split()
+# Kinds of street in English, German, French and Spanish addresses.
+STREET_KINDS = {
+    "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
+    "de": "allee|gasse|platz|strasse|straße|weg",
+    "fr": "allée|avenue|boulevard|chemin|rue",
+    "es": "Avenida|Calle|Paseo|Plaza",
+}
 
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -33,16 +42,26 @@ _NUMBER = re.compile(
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
         | (?P<card>(?<!\d\.)\d{{13,19}} | \d{{4}}(?:[ -]\d{{4}}){{3}} | \d{{4}}[ -]\d{{6}}[ -]\d{{5}})
         | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}
-                  | \+\d(?:[ .-]?\d){{7,14}})
+                  | \+\d(?:\d{{0,2}}[ ]?\(0\))?(?:[ .-]?\d){{7,14}})
     )(?![\dA-Za-z])""",
     re.ASCII | re.VERBOSE,
 )
+_IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?!\w|[:.]\w)")
+_IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.ASCII)
+_MIN_IBAN_LENGTH = 15
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(name.title() for name in NAME_LISTS)
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
 _TITLED_NAME = rf"(?:{_TITLE})\.? (?P<name>{_NAME_WORD}(?: {_NAME_WORD})?)"
 _FULL_NAME = rf"(?P<name>(?:(?:{_GIVEN}) ){{1,2}}{_NAME_WORD})"
 _PERSON = rf"\b(?:{_TITLED_NAME}|{_FULL_NAME})\b"
+_STREET_NAME = rf"(?:(?:de la|del|des|de|du) )?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+_STREET = r"\b(?:{})\b".format(
+    rf"[0-9]{{1,5}} {_STREET_NAME} (?:{STREET_KINDS['en']})"
+    rf"|{_NAME_WORD}(?:{STREET_KINDS['de']}) [0-9]{{1,3}}"
+    rf"|[0-9]{{1,4}},? (?:{STREET_KINDS['fr']}) {_STREET_NAME}"
+    rf"|(?:{STREET_KINDS['es']}) {_STREET_NAME},? [0-9]{{1,3}}"
+)
 
 
 class Mention(NamedTuple):
@@ -59,7 +78,14 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
 
     A fast vectorised test picks the texts on which each finder has to run at all.
     """
-    finders = {"@": _emails, r"\d{3}|\d\.\d+\.\d|\+\d": _numbers, rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}": _names}
+    finders = {
+        "@": _emails,
+        r"\d{3}|\d\.\d+\.\d|\+\d": _numbers,
+        r":[[:xdigit:]]{0,4}:": _ipv6_addresses,
+        r"[A-Z]{2}\d\d": _accounts,
+        r"\pL (?:{en})\b|(?:{de}) \d|\d,? (?:{fr}) |(?:{es}) ".format(**STREET_KINDS): _streets,
+        rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}": _names,
+    }
     wanted = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in finders))
     for row, flags in enumerate(wanted):
         if not any(flags):
@@ -80,6 +106,12 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(doubled) % 10)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits of an international bank account number, by ISO 7064's rule modulo 97."""
+    number = int("".join(str(int(char, 36)) for char in f"{account}{country}00"))
+    return f"{98 - number % 97:02d}"
+
+
 def _emails(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text):
         yield Mention(*match.span(), "email", match[0].lower())
@@ -92,11 +124,35 @@ def _numbers(text: str) -> Iterator[Mention]:
     have, must pass the Luhn check.
     """
     for match in _NUMBER.finditer(text):
-        kind, digits = match.lastgroup, re.sub(r"^\+\d{1,3}[ .(-]|\D", "", match[0])
+        kind, digits = match.lastgroup, re.sub(r"^\+\d{1,3}(?: ?\(0\)|[ .(-])|\D", "", match[0])
         if kind != "card" or len(digits) == 16 or digits[-1] == luhn_digit(digits[:-1]):
             yield Mention(*match.span(), kind, {"ip": match[0], "phone": digits[-10:]}.get(kind, digits))
 
 
+def _ipv6_addresses(text: str) -> Iterator[Mention]:
+    """Addresses go by their shortest spelling. Three groups must be written, which ``a::b`` in program code lacks."""
+    for match in _IPV6.finditer(text):
+        with suppress(AddressValueError):
+            address = IPv6Address(match[0])
+            yield Mention(*match.span(), "ip", str(address.ipv4_mapped or address))
+
+
+def _accounts(text: str) -> Iterator[Mention]:
+    """IBANs whose check digits fit. A word in capitals after one looks like a further group, so groups are given up."""
+    for match in _IBAN.finditer(text):
+        written = match[0]
+        while len(value := written.replace(" ", "").lower()) >= _MIN_IBAN_LENGTH:
+            if value[2:4] == iban_digits(value[:2], value[4:]):
+                yield Mention(match.start(), match.start() + len(written), "iban", value)
+                break
+            written = written.rpartition(" ")[0]
+
+
+def _streets(text: str) -> Iterator[Mention]:
+    for match in regex.finditer(_STREET, text):
+        yield Mention(*match.span(), "street", match[0].lower())
+
+
 def _names(text: str) -> Iterator[Mention]:
     """The words of every full or titled name, wherever the text has them with a capital."""
     people = [match["name"].lower().split() for match in regex.finditer(_PERSON, text)]

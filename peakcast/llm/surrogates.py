@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.entities import NAME_LISTS, Mention, find_mentions, luhn_digit
+from peakcast.llm.entities import NAME_LISTS, STREET_KINDS, Mention, find_mentions, iban_digits, luhn_digit
 from peakcast.llm.frames import look_up, unused_name, with_fields
 from peakcast.llm.texts import MEGABYTE, records, text_function
 from peakcast.operators.joins import lookup_join
@@ -34,19 +34,27 @@ SAME_FORMAT_DRAWS = 8
 # A character is replaced by one of its own class: digits, then vowels and consonants of each script.
 _CLASSES = "0123456789 aeiou bcdfghjklmnpqrstvwxyz аеиоуыэюя бвгджзклмнпрстфхцчш αεηιουω βγδζθκλμνξπρστφχψ".split()
 _CLASS_OF = {char: members for members in _CLASSES for char in members}
-# Endings that show the gender of a name in Slavic, Greek and Romance languages.
-_GENDERED_ENDING = re.compile(r"(?<=..)(?:[оеё]ва?|ина?|ская|ский|ova?|sk[ai]|[οό]ς|[ηή]ς|[αά]ς|ο[υύ]|[aoаηα])$")
-_ENTITY = pa.struct({"digest": pa.binary(), "kind": pa.string(), "shape": pa.string(), "ending": pa.string()})
+# The part of a value that its surrogate keeps: the top-level domain, the bank's country, an ending that shows the
+# gender of a Slavic, Greek or Romance name, and the kind of street.
+_KEPT_PARTS = {
+    "email": r"\.[^.]+$",
+    "iban": r"^..",
+    "name": r"(?<=..)(?:[оеё]ва?|ина?|ская|ский|ova?|sk[ai]|[οό]ς|[ηή]ς|[αά]ς|ο[υύ]|[aoаηα])$",
+    "street": r"(?i)^(?:{es})\b|\b(?:{fr})\b|\b(?:{en})$|(?:{de})(?= \d)".format(**STREET_KINDS),
+}
+_KEPT_MARK = "*"
+_ENTITY = pa.struct({"digest": pa.binary(), "kind": pa.string(), "shape": pa.string(), "kept": pa.string()})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the ``kind``, ``start`` and ``end`` of each in the new text.
 
-    Numbers keep their layout, and card numbers pass the Luhn check. Addresses and names keep their script, case and
-    pattern of vowels, consonants and digits, and names their gender. Different entities get different surrogates, and
-    none gets a value that occurs in the corpus. Listed given names are the exception to the latter: they are permuted
-    within their list, and none stays itself. Where a format has too few values left, the surrogate is longer.
+    Numbers keep their layout, and card and account numbers get check digits that fit. Addresses and names keep their
+    script, case and pattern of vowels, consonants and digits; names keep their gender, and streets their kind.
+    Different entities get different surrogates, and none gets a value that occurs in the corpus. Listed given names
+    are the exception to the latter: they are permuted within their list, and none stays itself. Where a format has too
+    few values left, the surrogate is longer.
 
     Texts are read whole, and one without personal data, null or empty ones included, stays as it is. Other columns play
     no part and are kept, but for an earlier ``surrogates``. Equal texts give equal results, and an empty table an empty
@@ -55,7 +63,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key")
     maker = SurrogateMaker(key)
-    fields = "digest: binary, kind: string, shape: string, ending: string"
+    fields = "digest: binary, kind: string, shape: string, kept: string"
     list_entities = text_function(maker.list_entities, f"array<struct<{fields}>>", 4 * MEGABYTE)
     text_key = F.xxhash64("text")
     found = docs.select(text_key.alias("text_key"), list_entities("text").alias("entities"))
@@ -71,12 +79,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 class Entity(NamedTuple):
-    """All that drawing a surrogate needs: a keyed digest, the classes of the characters, and an ending that stays."""
+    """All that drawing a surrogate needs: a keyed digest, the classes of the characters, and the part that is kept."""
 
     digest: bytes
     kind: str
     shape: str
-    ending: str
+    kept: str
 
     def draw(self, attempt: int) -> str:
         """The surrogate of the given attempt, in lower case and without the layout of any one mention."""
@@ -86,9 +94,12 @@ class Entity(NamedTuple):
             return _draw_address(self.shape, luck, extra > 0)
         shape = (self.shape[:1] if self.shape[:1].isalnum() else "b") * extra + self.shape
         drawn = "".join(members[next(luck) % len(members)] for members in map(_class_of, shape))
-        if self.kind in ("card", "phone", "ssn"):
-            drawn = "23456"[next(luck) % 5] + drawn[1:]
-        return drawn[:-1] + luhn_digit(drawn[:-1]) if self.kind == "card" else drawn + self.ending
+        if self.kind == "iban":
+            account = drawn.replace(_KEPT_MARK, "")[2:]
+            return self.kept + iban_digits(self.kept, account) + account
+        if self.kind in ("card", "phone", "ssn", "street"):
+            drawn = re.sub(r"\d", "23456"[next(luck) % 5], drawn, count=1)
+        return drawn[:-1] + luhn_digit(drawn[:-1]) if self.kind == "card" else drawn.replace(_KEPT_MARK, self.kept)
 
 
 @dataclass(frozen=True)
@@ -101,13 +112,10 @@ class SurrogateMaker:
         return hmac.digest(self.key, f"{kind}:{value}".encode(), "sha256")[:16]
 
     def entity(self, kind: str, value: str) -> Entity:
-        ending = ""
-        if kind == "email":
-            ending = value[value.rindex(".") :]
-        elif kind == "name" and (match := _GENDERED_ENDING.search(value)):
-            ending = match[0]
-        shape = "".join(_class_of(char)[0] for char in value.removesuffix(ending))
-        return Entity(self.digest(kind, value), kind, shape, ending)
+        kept = re.search(_KEPT_PARTS[kind], value) if kind in _KEPT_PARTS else None
+        rest = value[: kept.start()] + _KEPT_MARK + value[kept.end() :] if kept else value
+        shape = "".join(_class_of(char)[0] for char in rest)
+        return Entity(self.digest(kind, value), kind, shape, kept[0] if kept else "")
 
     def list_entities(self, texts: pa.Array) -> pa.Array:
         """The distinct entities of each text whose surrogates are drawn."""
@@ -192,6 +200,8 @@ def _draw_address(shape: str, luck: Iterator[int], used_up: bool) -> str:
     """An IP address whose parts are as long as in ``shape``, or else one from the IPv6 range for documentation."""
     if used_up:
         return "2001:db8::" + ":".join(f"{next(luck) % 0x10000:x}" for _ in range(4))
+    if ":" in shape:
+        return re.sub("[^:]", lambda _: f"{1 + next(luck) % 15:x}", shape)
     octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
     choices = (octets[len(part)] for part in shape.split("."))
     return ".".join(str(values[next(luck) % len(values)]) for values in choices)
@@ -199,12 +209,12 @@ def _draw_address(shape: str, luck: Iterator[int], used_up: bool) -> str:
 
 def _lay_out(surrogate: str, original: str, mention: Mention) -> str:
     """Write a surrogate as this mention was written: with its punctuation and country code, or in its case."""
-    if mention.kind in ("card", "phone", "ssn"):
+    if mention.kind in ("card", "iban", "phone", "ssn"):
         chars = list(original)
-        places = [at for at, char in enumerate(chars) if char.isdigit()][-len(mention.value) :]
-        for at, digit in zip(places, surrogate):
-            chars[at] = digit
-        return "".join(chars) + surrogate[len(places) :]
+        places = [at for at, char in enumerate(chars) if char.isalnum()][-len(mention.value) :]
+        for at, char in zip(places, surrogate):
+            chars[at] = char
+        return ("".join(chars) + surrogate[len(places) :]).upper()
     if original.isupper():
         return surrogate.upper()
     capitals = {at for at, char in enumerate(original) if char.isupper()}

@@ -1,6 +1,7 @@
 """All names, addresses, numbers and keys here are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pytest
@@ -36,6 +37,11 @@ def pieces(row):
         ("mail Zoé.7@mail.example.com.", [("email", "zoé.7@mail.example.com")]),
         ("+1 (499) 555-6503%%% or 499.555.6503", [("phone", "4995556503")] * 2),
         ("call +49 30 1234567.", [("phone", "301234567")]),
+        ("call +49 (0)30 1234567.", [("phone", "301234567")]),
+        ("AT61 1904 3002 3457 3201 BIC, not AT62190430023457320", [("iban", "at611904300234573201")]),
+        ("2001:0DB8:0:0:0:0:0:7a. Not a::b, x[1::2] or 12:30:45", [("ip", "2001:db8::7a")]),
+        ("at 12 Quill Hollow Road or Tannweg 7", [("street", "12 quill hollow road"), ("street", "tannweg 7")]),
+        ("The Long Road of 1990 led 3 men to the Plaza. Er ging weg 2 Tage", []),
         ("378282246310005 at 1700000000001", [("card", "378282246310005")]),
         ("at 10.0.213.7. Not 1.2.3.4.5 or 300.1.1.1", [("ip", "10.0.213.7")]),
         ("4111 1111 1111 1111, 4111111111111111!!", [("card", "4111111111111111")] * 2),
@@ -60,6 +66,34 @@ def test_numbers_keep_their_layout_and_one_number_stays_one():
     assert not any(piece in text for piece in pieces(row))
 
 
+def test_an_account_keeps_its_country_and_gets_check_digits_that_fit():
+    grouped, compact = pieces(rewrite("GB82 WEST 1234 5698 7654 32 is GB82WEST12345698765432"))
+    assert re.fullmatch(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", grouped) and grouped.replace(" ", "") == compact
+    assert int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1
+    assert "12345698765432" not in compact
+
+
+def test_two_spellings_of_an_address_stay_one_address():
+    short, long, mapped = pieces(rewrite("2001:db8::7a, 2001:0DB8:0:0:0:0:0:007A and 0:0:0:0:0:ffff:c000:207"))
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address("2001:db8::7a")
+    assert mapped == pieces(rewrite("192.0.2.7"))[0]
+
+
+@pytest.mark.parametrize(
+    "street, form",
+    [
+        ("221 Quill Street", r"[1-9]\d\d [A-Z][a-z]{4} Street"),
+        ("Tannhofstraße 14", r"[A-Z][a-z]{6}straße [1-9]\d"),
+        ("8, rue Plumier", r"[1-9], rue [A-Z][a-z]{6}"),
+        ("Calle Plumero 31", r"Calle [A-Z][a-z]{6} [1-9]\d"),
+    ],
+)
+def test_a_street_keeps_its_kind_and_layout(street, form):
+    for key in range(1, 30):
+        first, again = pieces(rewrite(f"to {street} and back from {street}.", bytes([key])))
+        assert first == again != street and re.fullmatch(form, first)
+
+
 @pytest.mark.parametrize(
     "name, script, gender, surname",
     [
