@@ -7,7 +7,6 @@ of the benchmark at once. Words are compared exactly, not by hash, and no text i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ SHARD_BYTES = 4 * MEGABYTE
 BENCHMARK_BLOCK_BYTES = 16 * MEGABYTE
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
-_HITS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
+_HITS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, closes_up boolean"
 # Symbols of the index beside its terminator: the end of a document, a word that the shard lacks, and the first word.
 _END, _ABSENT, _FIRST_WORD = 1, 2, 3
 
@@ -50,7 +49,7 @@ def find_contamination(
     """
     docs, name = _with_hits(docs, benchmark, window)
     hits = F.col(name)
-    found = {field: hits[field] for field in docs.schema[name].dataType.names}
+    found = {field: hits[field] for field in ("n_words", "n_hit", "item_ids", "spans")}
     return docs.withColumns({**found, "contaminated": _is_contaminated(hits, percent)}).drop(name)
 
 
@@ -59,11 +58,14 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the documents that ``find_contamination`` calls contaminated, and cut its spans out of the other texts.
 
+    No phrase is left in the result: where one passage interrupts another, so that the cut would close up to a new
+    phrase, the document is dropped as well.
+
     Rows without a hit, those with a null text included, stay as they are. An ``n_chars`` column follows the cut.
     """
-    docs, name = _with_hits(docs, benchmark, window)
+    docs, name = _with_hits(docs, benchmark, window, check_cuts=True)
     hits = F.col(name)
-    docs = docs.where(~_is_contaminated(hits, percent))
+    docs = docs.where(~_is_contaminated(hits, percent) & ~hits["closes_up"])
     for column, cut in (("text", _without_spans(F.col("text"), hits["spans"])), ("n_chars", F.length("text"))):
         if column in docs.columns:
             docs = docs.withColumn(column, F.when(hits["n_hit"] > 0, cut).otherwise(F.col(column)))
@@ -79,35 +81,39 @@ def _without_spans(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
-    """The documents with a working column of their hits, and its name. Each block of the benchmark takes one pass."""
+def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, check_cuts: bool = False) -> tuple[DataFrame, str]:
+    """The documents with a working column of their hits, and its name. Each block of the benchmark takes one pass.
+
+    Cuts can be checked only once all spans are known, so every block but the last then takes a second pass.
+    """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    name = unused_name(docs)
-    item_ids, spans = F.array().cast("array<string>"), F.array().cast(_SPANS)
-    for number, items in enumerate(_blocks(benchmark)):
-        search = text_function(Phrases(items, window).search, _HITS, SHARD_BYTES)
+    name, blocks = unused_name(docs), _blocks(benchmark)
+    item_ids, spans, closes_up = F.array().cast("array<string>"), F.array().cast(_SPANS), F.lit(False)
+    for number, items in enumerate(blocks + blocks[:-1] if check_cuts else blocks):
+        phrases = Phrases(items.toArrow(), window, check_cuts and number >= len(blocks) - 1)
+        search = text_function(phrases.search, _HITS, SHARD_BYTES)
         found = unused_name(docs, name)
         docs = (materialize(docs) if number else docs).withColumn(found, search("text", spans))
-        all_items = F.array_sort(F.array_union(item_ids, F.col(found)["item_ids"]))
-        docs = docs.withColumn(name, F.col(found).withField("item_ids", all_items)).drop(found)
-        item_ids, spans = F.col(name)["item_ids"], F.col(name)["spans"]
+        hits = F.col(found).withField("item_ids", F.array_sort(F.array_union(item_ids, F.col(found)["item_ids"])))
+        docs = docs.withColumn(name, hits.withField("closes_up", closes_up | F.col(found)["closes_up"])).drop(found)
+        item_ids, spans, closes_up = (F.col(name)[field] for field in ("item_ids", "spans", "closes_up"))
     return docs, name
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The distinct items, in as many blocks as it takes for each to be small enough to send to every task."""
     items = materialize(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     n_blocks = math.ceil(total_bytes / BENCHMARK_BLOCK_BYTES)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) for block in range(n_blocks)]
 
 
 class Phrases:
     """The windows of some benchmark items, as slices of the items' numbered words."""
 
-    def __init__(self, items: pa.Table, window: int) -> None:
+    def __init__(self, items: pa.Table, window: int, check_cuts: bool = False) -> None:
+        self._check_cuts = check_cuts
         words = Texts.of(items["text"].combine_chunks()).lower().words(NOT_ALPHANUMERIC)
         self._words, self._vocabulary = words.numbered()
         self._item_ids = items["item_id"].combine_chunks()
@@ -123,9 +129,10 @@ class Phrases:
         numbers, vocabulary = words.numbered()
         # Where each document starts in the indexed sequence, which has an end symbol after every one.
         origins = words.bounds + np.arange(len(texts) + 1)
-        index = FMIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END), len(vocabulary) + _FIRST_WORD)
+        symbols, n_symbols = np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END), len(vocabulary) + _FIRST_WORD
         in_shard = pc.index_in(self._vocabulary, vocabulary).fill_null(_ABSENT - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        low, high = index.search(in_shard[self._words], self._starts, self._lengths)
+        index, pattern = FMIndex(symbols, n_symbols), in_shard[self._words]
+        low, high = index.search(pattern, self._starts, self._lengths)
 
         # Windows with the same words have the same rows and length, and are located once.
         found = np.flatnonzero(low < high)
@@ -146,13 +153,26 @@ class Phrases:
             first_word=(starts - origins[row]).astype(np.int32),
             n_words=(ends - starts).astype(np.int32),
         )
+        closes_up = np.zeros(len(texts), bool)
+        if self._check_cuts and len(row):
+            is_left = np.repeat(np.bincount(row, minlength=len(texts)) > 0, words.counts + 1)
+            is_left[ranges(starts, ends - starts)] = False
+            new_places = np.flatnonzero(is_left)[self._places(FMIndex(symbols[is_left], n_symbols), pattern)]
+            closes_up[np.searchsorted(origins, new_places, "right") - 1] = True
         return records(
             n_words=words.counts,
             n_hit=np.bincount(row, ends - starts, len(texts)).astype(np.int64),
             item_ids=self._items_by_text(np.stack([phrase, doc]), phrase_of_window, found, len(texts)),
             spans=lists_by_row(row, spans, len(texts)),
+            closes_up=closes_up,
         )
 
+    def _places(self, index: FMIndex, pattern: np.ndarray) -> np.ndarray:
+        """Where any of the windows starts in an indexed sequence."""
+        low, high = index.search(pattern, self._starts, self._lengths)
+        low, high = np.unique(np.stack([low, high])[:, low < high], axis=1)
+        return index.locate(ranges(low, high - low))
+
     def _items_by_text(self, hits: np.ndarray, phrases: np.ndarray, windows: np.ndarray, n_texts: int) -> pa.ListArray:
         """The item ids of each text, from the pairs of phrase and text and from the phrase of each found window."""
         phrase, doc = np.unique(hits, axis=1)

@@ -93,6 +93,16 @@ def test_one_word_in_twenty_contaminates_and_less_is_cut_out(spark):
     assert "Exchange" not in executed_plan(kept) and executed_plan(kept).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 16])
+def test_no_cut_closes_up_to_a_new_phrase(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+    phrases = ["red green", "salt pepper", "up down"]
+    nested = [outer.replace(" ", f" {inner} ") for outer in phrases for inner in phrases]
+    texts = [text + " w" * 99 for text in ["red up down pepper", *nested, "green red"]]
+    kept = decontaminate(documents(spark, texts), table(spark, ITEMS, enumerate(phrases)))
+    assert tuples(kept) == [(0, "red  pepper" + " w" * 99), (10, texts[10])]
+
+
 def test_odd_rows_extra_columns_and_empty_tables(spark):
     items, docs = table(spark, ITEMS, [(1, "one")]), with_clashing_columns(odd_documents(spark))
     assert_clashing_columns_are_intact(find_contamination(docs, items))
