@@ -47,6 +47,8 @@ _COMBINED_TABLES = {
     upserts.TRACK_CATALOG: upserts.read_track_catalog,
     upserts.TERM_COUNTS: upserts.read_dictionary,
     posts.NEWEST_POSTS: posts.read_newest_posts,
+    posts.WEEKLY_SHARES: posts.read_post_sentiment,
+    posts.DAILY_MENTIONS: posts.read_keyword_mentions,
 }
 
 

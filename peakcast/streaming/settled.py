@@ -21,7 +21,7 @@ from peakcast.operators.posts import SONG_WEEK
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 from peakcast.streaming.feeds import fold_into
-from peakcast.streaming.posts import WEEKLY_SHARES, merge_post_sentiment
+from peakcast.streaming.posts import merge_post_sentiment, read_post_sentiment
 
 SETTLED_SHARES = "settled_shares"
 MISDATED_POSTS = "misdated_posts"
@@ -56,8 +56,7 @@ def start_settled_sentiment(
 
         collected = plausible.agg(utc_day(F.max("fetched_at"))).first()[0]
         until = max(before, collected - lateness) if collected else before
-        closing = (F.col("month") >= before.replace(day=1)) & (week > before) & (week <= until)
-        store.append(SETTLED_SHARES, store.read(WEEKLY_SHARES).where(closing))
+        store.append(SETTLED_SHARES, read_post_sentiment(store, after=before).where(week <= until))
         store.notes["settled_until"] = until.isoformat()
 
     return fold_into(feed, store, fold, every)
@@ -69,7 +68,7 @@ def read_settled_sentiment(store: TableStore) -> DataFrame:
     ``n_missed`` counts the posts that came too late for the final figures.
     """
     settled = store.read(SETTLED_SHARES).withColumn("is_settled", F.lit(True))
-    running = store.read(WEEKLY_SHARES).where(F.col("week") > _settled_until(store))
+    running = read_post_sentiment(store, after=_settled_until(store))
     missed = store.read(MISSED_POSTS).groupBy(*SONG_WEEK).agg(F.count("*").alias("n_missed"))
     windows = settled.unionByName(running.withColumn("is_settled", F.lit(False))).join(missed, list(SONG_WEEK), "full")
     return windows.select(*SONG_WEEK, "n_posts", *POST_SHARES, "is_settled", "n_missed").fillna(0).fillna(True)
