@@ -84,7 +84,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, check_cuts: bool = False) -> tuple[DataFrame, str]:
     """The documents with a working column of their hits, and its name. Each block of the benchmark takes one pass.
 
-    Cuts can be checked only once all spans are known, so every block but the last then takes a second pass.
+    Cuts can be checked only once all spans are known, so all blocks but the last then meet the texts with hits again.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -94,7 +94,8 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, check_cuts: b
         phrases = Phrases(items.toArrow(), window, check_cuts and number >= len(blocks) - 1)
         search = text_function(phrases.search, _HITS, SHARD_BYTES)
         found = unused_name(docs, name)
-        docs = (materialize(docs) if number else docs).withColumn(found, search("text", spans))
+        text = F.col("text") if number < len(blocks) else F.when(F.size(spans) > 0, F.col("text"))
+        docs = (materialize(docs) if number else docs).withColumn(found, search(text, spans))
         hits = F.col(found).withField("item_ids", F.array_sort(F.array_union(item_ids, F.col(found)["item_ids"])))
         docs = docs.withColumn(name, hits.withField("closes_up", closes_up | F.col(found)["closes_up"])).drop(found)
         item_ids, spans, closes_up = (F.col(name)[field] for field in ("item_ids", "spans", "closes_up"))
