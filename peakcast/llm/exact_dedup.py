@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,6 +46,23 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return DigestIndex.of(docs).duplicates()
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """The ``docs`` and ``entries`` that came since the save with this ``stamp``, and the entries that are ``gone``."""
+
+    stamp: str
+    docs: DataFrame
+    entries: DataFrame
+    gone: DataFrame
+
+    def adding(self, docs: DataFrame, entries: DataFrame) -> _Changes:
+        return replace(self, docs=self.docs.union(docs), entries=self.entries.union(entries))
+
+    def removing(self, gone: DataFrame) -> _Changes:
+        docs, entries = (_split_by_ids(rows, gone)[1] for rows in (self.docs, self.entries))
+        return _Changes(self.stamp, docs, entries, self.gone.union(gone))
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """The live ``docs``, one of the ``entries`` (id and digest) for each, and the ``buckets`` of their keys.
@@ -58,6 +76,7 @@ class DigestIndex:
     entries: DataFrame
     buckets: DataFrame
     n_buckets: int
+    unsaved: _Changes | None = None
 
     @classmethod
     def of(cls, docs: DataFrame) -> DigestIndex:
@@ -68,36 +87,49 @@ class DigestIndex:
     def load(cls, spark: SparkSession, folder: str) -> DigestIndex:
         """The index that was last saved in ``folder``."""
         store = TableStore(spark, folder)
-        return cls(store.read("docs"), store.read("entries"), store.read("buckets"), store.notes["n_buckets"])
+        docs, entries = (_live_rows(store.read(name), store.read("deletions")) for name in ("docs", "entries"))
+        buckets = _newest_buckets(store.read("buckets")).drop("version")
+        no_changes = _Changes(store.notes["stamp"], docs.limit(0), entries.limit(0), entries.limit(0))
+        return cls(docs, entries, buckets, store.notes["n_buckets"], no_changes)
 
     def save(self, folder: str) -> DigestIndex:
-        """Write the index and its texts as one version of ``folder``, and return it as loaded from there."""
+        """Write the index and its texts as one version of ``folder``, and return it as loaded from there.
+
+        An index that was loaded from the folder's latest version adds only its new texts, its deleted ids and the
+        buckets that they touched. Any other replaces what the folder holds, as does one that was dealt into new
+        buckets or has lost half of its stored texts. Until then, deleted texts stay in the files.
+        """
         with TableStore(self.docs.sparkSession, folder).update() as store:
-            store.write("docs", self.docs)
-            store.write("entries", self.entries)
-            store.write("buckets", self.buckets)
-            store.notes["n_buckets"] = self.n_buckets
+            version = store.notes.get("version", 0) + 1
+            if self._continues(store):
+                self._append_changes(store, F.lit(version).alias("version"))
+            else:
+                self._write_whole(store, F.lit(version).alias("version"))
+            store.notes.update(version=version, stamp=uuid4().hex, n_buckets=self.n_buckets)
         return self.load(self.docs.sparkSession, folder)
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add documents. An index that has far outgrown its buckets is dealt anew from its entries."""
-        added = _entries(docs)
-        docs, entries = self.docs.union(docs.select("doc_id", "text")), self.entries.union(added)
+        texts, added = docs.select("doc_id", "text"), _entries(docs)
+        docs, entries = self.docs.union(texts), self.entries.union(added)
         if entries.count() > 4 * KEYS_PER_BUCKET * self.n_buckets:
             return self._build(docs, entries)
-        return DigestIndex(docs, entries, _apply(self.buckets, self.n_buckets, added, 1), self.n_buckets)
+        buckets = _apply(self.buckets, self.n_buckets, added, 1)
+        return DigestIndex(docs, entries, buckets, self.n_buckets, self.unsaved and self.unsaved.adding(texts, added))
 
     def delete(self, ids: DataFrame) -> DigestIndex:
         """Remove the documents whose ``doc_id`` is in ``ids``. A key leaves its filter with its last document."""
-        gone, entries = split_by_keys(self.entries, F.col("doc_id"), ids.select("doc_id"))
-        _, docs = split_by_keys(self.docs, F.col("doc_id"), ids.select("doc_id"))
-        return DigestIndex(docs, entries, _apply(self.buckets, self.n_buckets, gone, -1), self.n_buckets)
+        gone, entries = _split_by_ids(self.entries, ids)
+        gone = materialize(gone)
+        _, docs = _split_by_ids(self.docs, gone)
+        buckets = _apply(self.buckets, self.n_buckets, gone, -1)
+        return DigestIndex(docs, entries, buckets, self.n_buckets, self.unsaved and self.unsaved.removing(gone))
 
     def duplicates(self) -> DataFrame:
         """What ``exact_duplicates`` returns, for the live documents."""
         hits = self.buckets.select(F.explode("hits").alias("key"))
         suspects = materialize(lookup_join(self.entries, hits, ["key"]).select("doc_id"))
-        _, unique = split_by_keys(self.entries, F.col("doc_id"), suspects)
+        _, unique = _split_by_ids(self.entries, suspects)
         content = _content(self.docs, suspects)
         verified = lookup_join(content, _groups(content), ["digest", "content"])
         verified = verified.selectExpr("digest", "doc_id", "keep_id", "group_size", "row = keep_row AS kept")
@@ -120,6 +152,26 @@ class DigestIndex:
         copies = found.select(this_row, F.struct("keep_id", "group_size")).distinct()
         return look_up(probes, this_row, copies, "copies").select("doc_id", "copies.*")
 
+    def _continues(self, store: TableStore) -> bool:
+        """Whether adding the unsaved changes to the store gives this index, without too many dead rows."""
+        if not self.unsaved or self.unsaved.stamp != store.notes.get("stamp"):
+            return False
+        return store.read("entries").count() < 2 * (self.entries.count() - self.unsaved.entries.count())
+
+    def _append_changes(self, store: TableStore, version: Column) -> None:
+        keys = self.unsaved.entries.union(self.unsaved.gone)
+        touched = self.buckets.join(keys.select(_bucket_number(self.n_buckets)).distinct(), "bucket", "left_semi")
+        store.append("docs", self.unsaved.docs.select("*", version))
+        store.append("entries", self.unsaved.entries.select("*", version))
+        store.append("deletions", self.unsaved.gone.select("doc_id", version).distinct())
+        store.append("buckets", touched.select("*", version), combine=_newest_buckets)
+
+    def _write_whole(self, store: TableStore, version: Column) -> None:
+        store.write("docs", self.docs.select("*", version))
+        store.write("entries", self.entries.select("*", version))
+        store.write("deletions", self.entries.select("doc_id", version).limit(0))
+        store.write("buckets", self.buckets.select("*", version))
+
     @classmethod
     def _build(cls, docs: DataFrame, entries: DataFrame) -> DigestIndex:
         spark = docs.sparkSession
@@ -173,9 +225,24 @@ def _entries(docs: DataFrame) -> DataFrame:
     return entries.withColumn("key", F.conv(F.substring(F.hex("digest"), 1, KEY_HEX_DIGITS), 16, 10).cast("bigint"))
 
 
+def _split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_by_keys(rows, F.col("doc_id"), ids.select("doc_id"))
+
+
+def _live_rows(stored: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The stored rows whose id no later version has deleted."""
+    marked = look_up(stored, F.col("doc_id"), deletions.groupBy("doc_id").agg(F.max("version")), "deleted_in")
+    return marked.where("deleted_in IS NULL OR deleted_in <= version").drop("version", "deleted_in")
+
+
+def _newest_buckets(stored: DataFrame) -> DataFrame:
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["bucket", "version"], "left_semi").select(*stored.columns)
+
+
 def _content(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The normalized texts of the rows with these ids, each with a ``row`` number of its own."""
-    chosen, _ = split_by_keys(docs.select("doc_id", "text"), F.col("doc_id"), ids)
+    chosen, _ = _split_by_ids(docs.select("doc_id", "text"), ids)
     texts = chosen.select("doc_id", normalized_text().alias("content"))
     return materialize(texts.select("*", _digest(F.col("content")), F.monotonically_increasing_id().alias("row")))
 
@@ -187,9 +254,13 @@ def _groups(content: DataFrame) -> DataFrame:
     return groups.select("digest", "content", "keeper.keep_id", "keeper.keep_row", "group_size")
 
 
+def _bucket_number(n_buckets: int) -> Column:
+    return (F.col("key") % n_buckets).cast("int").alias("bucket")
+
+
 def _with_buckets(keys: DataFrame, buckets: DataFrame, n_buckets: int) -> DataFrame:
     """The keys and the stored buckets that they fall into, as rows of one table. Sorting by key puts a bucket first."""
-    keys = keys.select((F.col("key") % n_buckets).cast("int").alias("bucket"), "*")
+    keys = keys.select(_bucket_number(n_buckets), "*")
     touched = buckets.join(keys.select("bucket").distinct(), "bucket", "left_semi")
     return keys.unionByName(touched, allowMissingColumns=True)
 

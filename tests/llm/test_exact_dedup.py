@@ -7,6 +7,7 @@ import pytest
 from peakcast.llm import exact_dedup, queries, queries_sql
 from peakcast.llm.cuckoo import CuckooFilter
 from peakcast.llm.exact_dedup import Bucket, DigestIndex, exact_duplicates
+from peakcast.sources.store import TableStore
 from tests.llm.support import DOCS, ODD_TEXTS, documents, odd_documents, sql_result, with_clashing_columns
 from tests.support import assert_same_rows, table, tuples
 
@@ -62,6 +63,31 @@ def test_an_index_follows_insertions_and_deletions_across_a_save(spark, tmp_path
     assert tuples(index.match(probes)) == [(0, 2, 2), (1, None, None), (2, None, None)]
 
 
+def test_a_later_save_writes_only_what_changed(spark, tmp_path):
+    folder, rows = str(tmp_path), [(n, f"text {n % 150}") for n in range(200)]
+    index = DigestIndex.of(table(spark, DOCS, [*rows, (None, "no id")])).save(folder)
+    base = set(TableStore(spark, folder).current_folders())
+
+    index = index.insert(table(spark, DOCS, [(200, "text 1"), (201, "short-lived")]))
+    index = index.delete(table(spark, "doc_id bigint", [(0,), (1,), (201,), (None,)]))
+    index = index.insert(table(spark, DOCS, [(0, "text 2")])).save(folder)
+
+    store = TableStore(spark, folder)
+    assert base < set(store.current_folders())
+    assert tuples(store.read("docs").where("version = 2"), "doc_id", "text") == [(0, "text 2"), (200, "text 1")]
+    assert store.read("buckets").where("version = 2").count() <= 5
+    assert tuples(index.duplicates()) == list(brute_force([(0, "text 2"), *rows[2:], (200, "text 1")]))
+    assert sum(sum(Bucket(*row[1:]).counts.values()) for row in index.buckets.collect()) == 200
+
+
+def test_a_mostly_deleted_or_outdated_index_replaces_the_stored_one(spark, tmp_path):
+    folder, rows = str(tmp_path), [(1, "a"), (2, "a"), (3, "b")]
+    whole = DigestIndex.of(table(spark, DOCS, rows)).save(folder)
+    whole.delete(table(spark, "doc_id bigint", [(1,), (3,)])).save(folder)
+    assert tuples(TableStore(spark, folder).read("docs"), "doc_id", "text") == [(2, "a")]
+    assert tuples(whole.save(folder).duplicates()) == list(brute_force(rows))
+
+
 def test_an_outgrown_index_is_dealt_into_more_buckets(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "KEYS_PER_BUCKET", 1)
     rows = [(n, str(n % 150)) for n in range(200)]
