@@ -26,6 +26,8 @@ GIVEN_NAMES = {
 NAME_LISTS = {name: names for names in (text.lower().split() for text in GIVEN_NAMES.values()) for name in names}
 # Forms of address, after which capitalised words are a name whether or not they are listed.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra г-жа г-н κυρία κύριος".split()
+# Small words that can lead a surname in Dutch, German and the Romance languages.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
 # Kinds of street in English, German, French and Spanish addresses.
 STREET_KINDS = {
     "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
@@ -52,8 +54,10 @@ _MIN_IBAN_LENGTH = 15
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(name.title() for name in NAME_LISTS)
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-_TITLED_NAME = rf"(?:{_TITLE})\.? (?P<name>{_NAME_WORD}(?: {_NAME_WORD})?)"
-_FULL_NAME = rf"(?P<name>(?:(?:{_GIVEN}) ){{1,2}}{_NAME_WORD})"
+_PARTICLE = "|".join(PARTICLES)
+_NEXT_WORD = rf" (?:\p{{Lu}}\.[ -]?){{0,3}}(?:(?:{_PARTICLE}) )?(?!(?:{_TITLE})\b)(?P<word>{_NAME_WORD})"
+_TITLED_NAME = rf"(?:{_TITLE})\.?(?:{_NEXT_WORD}){{1,3}}"
+_FULL_NAME = rf"(?P<word>{_GIVEN})(?: (?P<word>{_GIVEN}))?(?:{_NEXT_WORD}){{1,2}}"
 _PERSON = rf"\b(?:{_TITLED_NAME}|{_FULL_NAME})\b"
 _STREET_NAME = rf"(?:(?:de la|del|des|de|du) )?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 _STREET = r"\b(?:{})\b".format(
@@ -84,7 +88,7 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
         r":[[:xdigit:]]{0,4}:": _ipv6_addresses,
         r"[A-Z]{2}\d\d": _accounts,
         r"\pL (?:{en})\b|(?:{de}) \d|\d,? (?:{fr}) |(?:{es}) ".format(**STREET_KINDS): _streets,
-        rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}": _names,
+        rf"(?:{_TITLE}|{_GIVEN})\.? (?:(?:{_PARTICLE}) )?\p{{Lu}}": _names,
     }
     wanted = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in finders))
     for row, flags in enumerate(wanted):
@@ -154,9 +158,13 @@ def _streets(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """The words of every full or titled name, wherever the text has them with a capital."""
-    people = [match["name"].lower().split() for match in regex.finditer(_PERSON, text)]
-    known = {word for words in people if len(set(words)) == len(words) for word in words}
+    """The words of every full or titled name, wherever the text has them with a capital.
+
+    Titles, initials and particles lead on to the next word of a name, but single out nobody and are no mentions.
+    Matches may overlap, since in a bare list one name runs on into the next. A word said twice is no name.
+    """
+    people = (match.captures("word") for match in regex.finditer(_PERSON, text, overlapped=True))
+    known = {word.lower() for words in people if words[:1] != words[1:2] for word in words}
     for match in regex.finditer(r"\b\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)*", text) if known else ():
         if (word := match[0].lower()) in known:
             yield Mention(*match.span(), "given_name" if word in NAME_LISTS else "name", word)

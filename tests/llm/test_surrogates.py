@@ -47,6 +47,10 @@ def pieces(row):
         ("4111 1111 1111 1111, 4111111111111111!!", [("card", "4111111111111111")] * 2),
         ("no. 123-45-6789", [("ssn", "123456789")]),
         ("Dr. Quillon met Mary O'Dell", [("name", "quillon"), ("given_name", "mary"), ("name", "o'dell")]),
+        ("John F. Birch met Mr. J.R. Quillon", [("given_name", "john"), ("name", "birch"), ("name", "quillon")]),
+        ("Mary Beth Quillon sat. Then", [("given_name", "mary"), ("name", "beth"), ("name", "quillon")]),
+        ("con Maria de la Plumera", [("given_name", "maria"), ("name", "plumera")]),
+        ("Frau Prof. Dr. van der Plume", [("name", "plume")]),
         ("Version 2.0 of 2020-01-05 costs 1,000,000, pi is 3.141592653589793. Paul ran @home", []),
     ],
 )
@@ -112,6 +116,12 @@ def test_names_keep_gender_script_and_coreference(name, script, gender, surname)
     assert (shouted, again) == (last.upper(), first)
 
 
+def test_no_surname_of_a_bare_list_is_left():
+    text = rewrite("Paul Birch Paul Tannhof Mary Quillon John F. Plume")["text"]
+    assert not re.search("Birch|Tannhof|Quillon|Plume", text) and " F. " in text
+    assert rewrite("Anna Anna Anna")["surrogates"] == []
+
+
 def test_given_names_stay_distinct_and_the_key_decides():
     names = GIVEN_NAMES["Latin", "female"].split()
     text = ", ".join(f"{name} Birch" for name in names)
