@@ -13,6 +13,9 @@ from peakcast.llm.texts import Texts, byte_strings, offsets_of, ranges
 
 # How byte-level vocabularies of the GPT-2 family cut a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Looking ahead takes a stack entry per blank, and the stack overflows at a million. So longer runs go piece by piece.
+MAX_BLANK_RUN = 1 << 16
+_BOUNDED_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", rf"\s{{1,{MAX_BLANK_RUN}}}(?!\S)")
 
 _SPACES = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
 _ONE_BYTE_SPACES = [space[0] for space in _SPACES if len(space) == 1]
@@ -32,7 +35,7 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
         self._encoding = tiktoken.Encoding(
             Path(rank_file).name,
-            pat_str=SPLIT_PATTERN,
+            pat_str=_BOUNDED_PATTERN,
             mergeable_ranks=ranks,
             special_tokens={_BETWEEN_WORDS: self.end_of_text},
         )
@@ -42,6 +45,7 @@ class Tokenizer:
 
         No piece of ``SPLIT_PATTERN`` runs on from a visible character into a space, so the words between such places
         can be encoded on their own, with the same result. Most words repeat, which saves most of the merging.
+        White space is merged ``MAX_BLANK_RUN`` characters at a time, and none of it is lost.
         """
         buffer = Texts.of(texts, end=b"")
         cuts = _word_cuts(buffer)

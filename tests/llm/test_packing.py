@@ -89,3 +89,10 @@ def test_the_sample_corpus_packs_tightly_and_losslessly(spark, tokenizer, sample
     assert packed.agg(F.avg("n_tokens")).first()[0] > 0.98 * 2048
     assert packed.select("pool", "sequence").distinct().count() == packed.count()
     assert_same_rows(unpack_documents(packed, tokenizer), read_documents(spark, sample_folder).select("doc_id", "text"))
+
+
+@pytest.mark.parametrize("char", [" ", "\n", "\u3000", "x", "7", "."])
+def test_a_run_of_over_a_million_characters_is_encoded_without_loss(tokenizer, char):
+    text = f"before{char * 1_100_000}after"
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert tokenizer.decode(ids) == text
