@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from contextlib import suppress
 from ipaddress import AddressValueError, IPv6Address
@@ -52,8 +53,10 @@ _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?!\w
 _IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.ASCII)
 _MIN_IBAN_LENGTH = 15
 _TITLE = "|".join(TITLES)
-_GIVEN = "|".join(name.title() for name in NAME_LISTS)
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
+_SPELLINGS = {unicodedata.normalize(form, name.title()) for name in NAME_LISTS for form in ("NFC", "NFD")}
+_GIVEN = "|".join(sorted(_SPELLINGS))
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:-?\p{Lu}[\p{Ll}\p{M}]+)?"
+_CAPITALISED = r"\b\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
 _PARTICLE = "|".join(PARTICLES)
 _NEXT_WORD = rf" (?:\p{{Lu}}\.[ -]?){{0,3}}(?:(?:{_PARTICLE}) )?(?!(?:{_TITLE})\b)(?P<word>{_NAME_WORD})"
 _TITLED_NAME = rf"(?:{_TITLE})\.?(?:{_NEXT_WORD}){{1,3}}"
@@ -164,7 +167,12 @@ def _names(text: str) -> Iterator[Mention]:
     Matches may overlap, since in a bare list one name runs on into the next. A word said twice is no name.
     """
     people = (match.captures("word") for match in regex.finditer(_PERSON, text, overlapped=True))
-    known = {word.lower() for words in people if words[:1] != words[1:2] for word in words}
-    for match in regex.finditer(r"\b\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)*", text) if known else ():
-        if (word := match[0].lower()) in known:
+    known = {_plain_spelling(word) for words in people if words[:1] != words[1:2] for word in words}
+    for match in regex.finditer(_CAPITALISED, text) if known else ():
+        if (word := _plain_spelling(match[0])) in known:
             yield Mention(*match.span(), "given_name" if word in NAME_LISTS else "name", word)
+
+
+def _plain_spelling(word: str) -> str:
+    """One form for a name in any case and with composed or separate accents. In capitals, ß is written SS."""
+    return unicodedata.normalize("NFC", word).replace("İ", "I").lower().replace("ß", "ss")

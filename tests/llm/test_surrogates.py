@@ -116,6 +116,13 @@ def test_names_keep_gender_script_and_coreference(name, script, gender, surname)
     assert (shouted, again) == (last.upper(), first)
 
 
+def test_spellings_of_one_name_get_one_surrogate():
+    first, shouted = pieces(rewrite("Herr Tannweiß, or TANNWEISS"))
+    assert shouted == first.upper() != "TANNWEISS"
+    assert rewrite("Jose\u0301 Plu\u0308mer") == rewrite("José Plümer")
+    assert len(pieces(rewrite("José Plümer"))) == 2
+
+
 def test_no_surname_of_a_bare_list_is_left():
     text = rewrite("Paul Birch Paul Tannhof Mary Quillon John F. Plume")["text"]
     assert not re.search("Birch|Tannhof|Quillon|Plume", text) and " F. " in text
