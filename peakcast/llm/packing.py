@@ -1,22 +1,24 @@
 """Token sequences of one length, packed by best-fit decreasing, after Ding et al. (2024), "Fewer Truncations Improve
 Language Modeling".
 
-Each task packs the documents that it reads, a pool at a time, so neither texts nor tokens are shuffled.
+Documents are dealt by a hash into pools of some megabytes, and each pool is packed on its own. That costs one shuffle of
+the texts, and makes the sequences depend on the corpus alone: neither on its files nor on the machines.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.texts import MEGABYTE, Texts, byte_strings, chunks, lists_by_row, ranges, records, text_function
+from peakcast.llm.texts import MEGABYTE, Texts, byte_strings, lists_by_row, ranges, records, text_function
 from peakcast.llm.tokenizer import Tokenizer
 
 SEQUENCES = (
@@ -24,6 +26,10 @@ SEQUENCES = (
     "segments array<struct<doc_id: bigint, doc_no: int, piece: int>>"
 )
 
+# What a row weighs in its pool besides its text.
+_ROW_BYTES = 16
+_POOLS_PER_TASK = 16
+
 
 class Batch(NamedTuple):
     """Sequences as a trainer takes them: two matrices with a row per sequence, and each row's segment borders."""
@@ -47,18 +53,23 @@ def pack_documents(
     - ``segments`` names each one's document, that document's number within the pool, and which piece of it this is.
 
     A null or empty text is a segment of just the end mark. Every row is packed, whether its id is null or repeated,
-    and pieces of equal length are placed in input order. The layout follows the input's partitions. Other columns are
-    ignored, and an empty table gives no sequences.
+    and pieces of equal length are placed in the order of their ids. The order and the partitions of the rows make no
+    difference. Other columns are ignored, and an empty table gives no sequences.
     """
     if not 0 < length <= np.iinfo(tokenizer.dtype).max + 1:
         raise ValueError(f"positions of a sequence of {length} tokens do not fit {tokenizer.dtype}")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pools = (batch[part] for batch in batches for part in chunks(batch["text"], pool_bytes))
-        for number, pool in enumerate(pools, TaskContext.get().partitionId() << 32):
-            yield _pack_pool(pool, number, tokenizer, length)
+        for number, pieces in groupby(_cut_into_pools(batches, 2 * pool_bytes), itemgetter(0)):
+            yield _pack_pool(pa.concat_batches([piece for _, piece in pieces]), number, tokenizer, length)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, SEQUENCES)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    weighed = rows.withColumns({"weight": F.octet_length("text") + _ROW_BYTES, "digest": F.xxhash64("doc_id", "text")})
+    n_pools = (weighed.agg(F.sum("weight")).first()[0] or 0) // pool_bytes + 1
+    dealt = weighed.withColumn("lot", F.pmod("digest", F.lit(n_pools)).cast("int"))
+    n_tasks = min(n_pools, max(n_pools // _POOLS_PER_TASK, 4 * docs.sparkSession.sparkContext.defaultParallelism))
+    ordered = dealt.repartitionById(n_tasks, "lot").sortWithinPartitions("lot", "doc_id", "digest")
+    return ordered.mapInArrow(pack, SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, path: str, per_file: int = 65_536) -> DataFrame:
@@ -140,6 +151,20 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return chosen
 
 
+def _cut_into_pools(batches: Iterator[pa.RecordBatch], max_weight: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of rows with the number of their pool. A lot is one pool, unless repeats of a row have made it too heavy."""
+    lot, weight_so_far = None, 0
+    for batch in batches:
+        numbers = []
+        for own_lot, weight in zip(batch["lot"].to_numpy().tolist(), batch["weight"].to_numpy().tolist()):
+            if own_lot != lot:
+                lot, weight_so_far = own_lot, 0
+            numbers.append(lot << 32 | weight_so_far // max_weight)
+            weight_so_far += weight
+        for start, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers)]):
+            yield numbers[start], batch[start:end]
+
+
 def _pack_pool(pool: pa.RecordBatch, number: int, tokenizer: Tokenizer, length: int) -> pa.RecordBatch:
     tokens, offsets = tokenizer.encode(pool["text"])
     n_pieces = -(-np.diff(offsets) // length)

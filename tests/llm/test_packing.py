@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -15,21 +16,36 @@ from peakcast.llm import queries
 from peakcast.llm.packing import as_matrices, best_fit_decreasing, pack_documents, unpack_documents, write_sequences
 from peakcast.llm.tables import read_documents
 from peakcast.llm.tokenizer import SPLIT_PATTERN, Tokenizer
-from tests.llm.support import documents, odd_documents, with_clashing_columns
-from tests.support import assert_same_rows, executed_plan
+from tests.llm.support import documents, odd_documents, random_words, sample_table, with_clashing_columns
+from tests.support import assert_same_rows, shuffled_columns, tuples
 
-RANK_FILE = Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
 PIECES = [" ", "  ", "\n", " ", " ", "\x85", "à", "è", "😀", "'s", "|", "| ", "12", "the", "<|endoftext|>"]
 
 
+def plain_loads(sizes, capacity):
+    filled = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((load for load in filled if load + size <= capacity), default=None)
+        if fullest is None:
+            filled.append(size)
+        else:
+            filled[filled.index(fullest)] += size
+    return sorted(filled)
+
+
+@pytest.fixture(scope="module")
+def rank_file():
+    return Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
+
+
 @pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer(str(RANK_FILE))
+def tokenizer(rank_file):
+    return Tokenizer(str(rank_file))
 
 
 @pytest.fixture(scope="module")
-def plain_encoding():
-    lines = map(bytes.split, RANK_FILE.read_bytes().splitlines())
+def plain_encoding(rank_file):
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -46,14 +62,7 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(tokenizer, plain_en
 @given(st.sampled_from([1, 7, 16]).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), min_size=1))))
 def test_the_tree_fills_sequences_as_a_linear_search_would(case):
     capacity, sizes = case
-    filled = []
-    for size in sorted(sizes, reverse=True):
-        fullest = max((load for load in filled if load + size <= capacity), default=None)
-        if fullest is None:
-            filled.append(size)
-        else:
-            filled[filled.index(fullest)] += size
-    assert sorted(np.bincount(best_fit_decreasing(np.array(sizes), capacity), sizes)) == sorted(filled)
+    assert sorted(np.bincount(best_fit_decreasing(np.array(sizes), capacity), sizes)) == plain_loads(sizes, capacity)
 
 
 def test_odd_rows_come_back_whole(spark, tokenizer):
@@ -80,8 +89,28 @@ def test_an_empty_table_gives_no_sequences_and_a_length_must_fit(spark, tokenize
         pack_documents(documents(spark, []), tokenizer, length=70_000)
 
 
-def test_packing_needs_no_shuffle(spark, tokenizer):
-    assert "Exchange" not in executed_plan(pack_documents(odd_documents(spark), tokenizer))
+def test_one_shuffle_makes_the_sequences_independent_of_the_partitions(spark, tokenizer):
+    chance = random.Random(3)
+    docs = documents(spark, [" ".join(random_words(chance, chance.randrange(40))) for _ in range(300)])
+    assert len(shuffled_columns(pack_documents(docs, tokenizer))) == 1
+    layouts = [
+        pack_documents(docs.repartition(n), tokenizer, 64, 5_000).orderBy("pool", "sequence").collect()
+        for n in (1, 4, 32)
+    ]
+    assert layouts[0] == layouts[1] == layouts[2] and len({row.pool for row in layouts[0]}) > 5
+
+
+def test_repeats_of_one_row_make_no_large_pool(spark, tokenizer):
+    packed = pack_documents(spark.range(3_000).selectExpr("7 AS doc_id", "'same' AS text"), tokenizer, 16, 1_000)
+    sizes = [n for _, n in packed.groupBy("pool").agg(F.sum(F.size("segments"))).collect()]
+    assert sum(sizes) == 3_000 and max(sizes) <= 100
+
+
+def test_the_report_fills_its_sequences_as_a_plain_linear_packer_does(spark, plain_encoding, sample_folder):
+    lengths = [len(plain_encoding.encode_ordinary(doc["text"] or "")) + 1 for doc in sample_table(sample_folder)]
+    sizes = [min(length - start, 2048) for length in lengths for start in range(0, length, 2048)]
+    loads = tuples(queries.packed_sequences(spark, sample_folder), "n_tokens")
+    assert [load for (load,) in loads] == plain_loads(sizes, 2048)
 
 
 def test_the_sample_corpus_packs_tightly_and_losslessly(spark, tokenizer, sample_folder):
