@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peakcast.functions.text import has_letter
 from peakcast.llm.frames import split_by_keys, with_fields
 from peakcast.llm.texts import MEGABYTE, text_function
-from peakcast.llm.word_tagger import LanguageTagger, random_runs, train_tagger
+from peakcast.llm.word_tagger import LanguageTagger, cut_into_runs, train_tagger
 from peakcast.operators.ranking import top_rows
 from peakcast.sources.filesystem import SharedPath
 from peakcast.sources.scratch import materialize
@@ -27,8 +27,7 @@ def fit_language_tagger(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, see
     """Learn every ``lang`` that tags a document with letters. Rows with a null tag are ignored.
 
     The languages share ``max_documents`` equally, and each gets at least one. Documents are picked by a seeded hash
-    of their text, so copies count once, and each gives four runs of 4 to 40 words from random places. Only those runs
-    are collected.
+    of their text, so copies count once. That is the only bound: every word of a picked document is learned from.
     """
     draw = F.xxhash64("text", "lang", F.lit(f"language {seed}"))
     tagged = docs.select("lang", "text").where(F.isnotnull("lang") & has_letter(F.col("text")))
@@ -36,8 +35,8 @@ def fit_language_tagger(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, see
     quota = max(max_documents // max(draws.select("lang").distinct().count(), 1), 1)
     chosen, _ = split_by_keys(tagged, draw, _least_draws(draws, quota))
 
-    cut_runs = text_function(random_runs, "array<array<string>>", MEGABYTE)
-    runs = chosen.select("lang", draw.alias("draw"), cut_runs("text", draw).alias("runs")).distinct()
+    cut_runs = text_function(cut_into_runs, "array<array<string>>", MEGABYTE)
+    runs = chosen.select("lang", draw.alias("draw"), cut_runs("text").alias("runs")).distinct()
     sample = runs.select("lang", "draw", F.posexplode("runs").alias("number", "run")).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("number", "ascending")])
     return train_tagger(sample["lang"].to_pylist(), sample["run"].combine_chunks(), np.random.default_rng(seed))

@@ -18,6 +18,7 @@ from peakcast.llm.texts import GOLDEN, Texts, lists_by_row, offsets_of, ranges,
 
 UNDETERMINED = "und"
 
+# A training text is cut into runs of these lengths in turn, from its first word to its last.
 _RUN_WORDS = (4, 10, 20, 40)
 _RUNS_PER_CHAIN = 3
 _CHAINS_PER_STEP = 128
@@ -131,16 +132,14 @@ def _split_words(texts: Texts) -> tuple[np.ndarray, pa.Array, np.ndarray, np.nda
     return numbers[kept], vocabulary, words.rows[kept], words.starts[kept], words.ends[kept]
 
 
-def random_runs(column: pa.Array, draws: pa.Array) -> pa.ListArray:
-    """For each text, runs of ``_RUN_WORDS`` words from places that its draw picks."""
+def cut_into_runs(column: pa.Array) -> pa.ListArray:
+    """All the words of each text, in consecutive runs."""
     numbers, vocabulary, rows, _, _ = _split_words(Texts.of(column))
-    counts = np.bincount(rows, minlength=len(column))[:, None]
-    sizes = np.minimum(counts, _RUN_WORDS)
-    luck = scramble(draws.to_numpy().view(np.uint64)[:, None] + np.array(_RUN_WORDS, np.uint64)) >> 1
-    starts = offsets_of(counts)[:-1, None] + luck.astype(np.int64) % (counts - sizes + 1)
-    words = vocabulary.take(numbers[ranges(starts.ravel(), sizes.ravel())]).cast(pa.string())
-    runs = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), words)
-    return pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(_RUN_WORDS), runs)
+    counts = np.bincount(rows, minlength=len(column))
+    starts = np.flatnonzero(np.isin(ranges(np.zeros_like(counts), counts) % sum(_RUN_WORDS), offsets_of(_RUN_WORDS)))
+    words = vocabulary.take(numbers).cast(pa.string())
+    runs = pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), words)
+    return lists_by_row(rows[starts], runs, len(column))
 
 
 def _build_lexicon(vocabulary: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +153,7 @@ def _build_lexicon(vocabulary: pa.Array, counts: np.ndarray) -> tuple[np.ndarray
 
 
 def train_tagger(tags: list[str], runs: pa.ListArray, chance: np.random.Generator) -> LanguageTagger:
-    """Maximise the conditional likelihood of randomly spliced runs with AdaGrad."""
+    """Maximise the conditional likelihood of randomly spliced runs with AdaGrad. Every run is used."""
     languages, label_of_run = np.unique(np.array(tags, dtype=str), return_inverse=True)
     n_labels = max(len(languages), 1)
     run_sizes = runs.value_lengths().to_numpy().astype(np.int64)
@@ -171,8 +170,8 @@ def train_tagger(tags: list[str], runs: pa.ListArray, chance: np.random.Generato
 
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     runs_per_step = _CHAINS_PER_STEP * _RUNS_PER_CHAIN
-    for _ in range(max(_EPOCHS * len(runs) // runs_per_step, _MIN_STEPS)):
-        picked = chance.integers(len(runs), size=runs_per_step)
+    n_picks = max(-(-_EPOCHS * len(runs) // runs_per_step), _MIN_STEPS) * runs_per_step
+    for picked in (chance.permutation(n_picks) % len(runs)).reshape(-1, runs_per_step):
         positions = ranges(run_starts[picked], run_sizes[picked])
         lengths = run_sizes[picked].reshape(_CHAINS_PER_STEP, -1).sum(axis=1)
         distinct, words = np.unique(numbers[positions], return_inverse=True)

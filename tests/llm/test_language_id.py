@@ -13,12 +13,14 @@ from peakcast.llm.crf import Lattice
 from peakcast.llm.language_id import fit_language_tagger, label_languages, load_tagger, save_tagger
 from peakcast.llm.letters import letter_words
 from peakcast.llm.texts import Texts
+from peakcast.llm.word_tagger import cut_into_runs
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_are_intact,
     by_id,
     documents,
     odd_documents,
+    random_words,
     sample_table,
     with_clashing_columns,
 )
@@ -95,6 +97,15 @@ def test_a_script_without_spaces_outweighs_a_few_foreign_words(spark):
     assert [(part["lang"], part["n_words"]) for part in row["segments"]][1:] == [("aa", 3)]
 
 
+def test_every_word_of_a_picked_text_is_learned_from(spark):
+    chance = random.Random(17)
+    words = {lang: random_words(chance, 700) for lang in ("aa", "bb")}
+    runs = cut_into_runs(pa.array([" ".join(words["aa"]), None, "12", "one two"])).to_pylist()
+    assert [sum(own, []) for own in runs] == [words["aa"], [], [], ["one", "two"]]
+    learned = fit_language_tagger(table(spark, TAGGED, [(lang, " ".join(own * 3)) for lang, own in words.items()]))
+    assert len(learned.lexicon) - 1 == len({*words["aa"], *words["bb"]})
+
+
 def test_a_long_text_is_judged_whole(spark, tagger):
     chance = random.Random(14)
     text = speak(chance, "aa", 20_000) + " " + speak(chance, "bb", 30_000)
