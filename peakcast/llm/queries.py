@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from peakcast.llm.decontamination import find_contamination
 from peakcast.llm.exact_dedup import exact_duplicates
+from peakcast.llm.filter_audit import audit_filters, judge_texts
 from peakcast.llm.language_id import fit_language_tagger, label_languages
 from peakcast.llm.mixing import cyclic_weights, plan_mix, word_count
 from peakcast.llm.near_dedup import near_duplicates
@@ -18,13 +19,21 @@ from peakcast.llm.quality import QualityModel
 from peakcast.llm.secret_scan import RULES, scan_secrets
 from peakcast.llm.sharding import assign_shards
 from peakcast.llm.surrogates import replace_personal_data
-from peakcast.llm.tables import read_benchmark, read_documents, read_labels
+from peakcast.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels
+from peakcast.llm.token_alignment import align_documents, count_links
 from peakcast.llm.tokenizer import Tokenizer
+from peakcast.llm.tokenizer_pair import TokenizerPair
+from peakcast.llm.vector_search import VectorIndex, quantize
 from peakcast.sources.scratch import materialize, new_folder
 
 N_SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+AUDITED_FILTERS = {"A": "is_short", "B": "is_repetitive", "C": "is_shouting", "D": "has_symbols", "E": "is_copy"}
+N_NEIGHBOURS = 5
+# One vector in this many is a query, and is compared with all the others.
+QUERY_SPACING = 50
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.peakcast.surrogates.secret"
 # Public, and so only good for trying things out.
@@ -33,7 +42,7 @@ SAMPLE_SURROGATE_KEY = "peakcast sample key"
 
 def packed_sequences(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """The corpus written as packed sequences of 2,048 tokens. The vocabulary defaults to one in ``TOKENIZER_DIR``."""
-    tokenizer = Tokenizer(rank_file or str(Path(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    tokenizer = Tokenizer(rank_file or _vocabulary_file(RANK_FILE))
     return write_sequences(pack_documents(read_documents(spark, folder), tokenizer), new_folder(spark, "sequences"))
 
 
@@ -110,5 +119,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "segments")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of all their 120 orders."""
+    judged = judge_texts(read_documents(spark, folder), keep=["source"])
+    marks = (F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    labelled = judged.join(read_labels(spark, folder).groupBy("doc_id").agg(*marks), "doc_id", "left")
+    fails = {letter: F.col(verdict) for letter, verdict in AUDITED_FILTERS.items()}
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    report = audit_filters(labelled, fails, F.col("source"), losses)
+    return report.select(*report.drop("filter").columns, "filter")
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how firmly the corpus supports their links."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    pair = TokenizerPair(*(_vocabulary_file(name, tokenizer_folder) for name in ALIGNED_TOKENIZER_FILES))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return align_documents(docs, count_links(docs, pair), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner product, in steps of 1/256."""
+    vectors = read_embeddings(spark, folder).select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), N_NEIGHBOURS)
+
+
+def _vocabulary_file(name: str, folder: str | None = None) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return str(Path(folder, name))
+
+
 def _is_in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the reports whose result SQL can state. It reads the view ``documents``."""
+"""DuckDB SQL for the reports whose result SQL can state. It reads the corpus tables as views."""
 
 EXACT_COPY_GROUPS = r"""
 WITH normal AS (
@@ -44,3 +44,58 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part, quality, toxic,
+           IF(len(words) < 200, 'A', '') || IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+           || IF(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', '')
+           || IF(regexp_matches(content, '[#$%&*|]'), 'D', '')
+           || IF(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '') AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), kinds AS (
+    SELECT *, count(*) AS n FROM verdicts GROUP BY ALL
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), fates AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           NOT regexp_matches(failed, '[_' || left(filter_order, step - 1) || ']') AS arrives
+    FROM kinds, orders, range(1, 6) steps(step)
+    WHERE length(filter_order) = 5
+), figures AS (
+    SELECT part, filter_order, step::INT AS step, sum(IF(arrives AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(IF(arrives AND fails, n, 0))::BIGINT AS removed,
+           sum(IF(fails AND NOT arrives, n, 0))::BIGINT AS redundant,
+           sum(IF(fails AND length(failed) = 1, n, 0))::BIGINT AS unique_fails,
+           sum(IF(arrives AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+           sum(IF(arrives AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley, filter_order[step] AS filter
+FROM figures
+"""
+
+# Brute force over all pairs, so only for small tables.
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), lambda p: p[1] * p[2])), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""

@@ -20,3 +20,8 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Judgements of some of the documents."""
     return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A ``vec_id`` and an ``embedding`` in each row."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")

@@ -21,7 +21,7 @@ _SPACES = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
 _ONE_BYTE_SPACES = [space[0] for space in _SPACES if len(space) == 1]
 _ENDINGS_OF_LONGER_SPACES = [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]
 # Words are cut wherever a space follows a visible character, so no word can hold this.
-_BETWEEN_WORDS = "| "
+BETWEEN_WORDS = "| "
 
 
 class Tokenizer:
@@ -37,7 +37,7 @@ class Tokenizer:
             Path(rank_file).name,
             pat_str=_BOUNDED_PATTERN,
             mergeable_ranks=ranks,
-            special_tokens={_BETWEEN_WORDS: self.end_of_text},
+            special_tokens={BETWEEN_WORDS: self.end_of_text},
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +48,9 @@ class Tokenizer:
         White space is merged ``MAX_BLANK_RUN`` characters at a time, and none of it is lost.
         """
         buffer = Texts.of(texts, end=b"")
-        cuts = _word_cuts(buffer)
+        cuts = word_cuts(buffer)
         words = byte_strings(buffer.data, cuts).dictionary_encode()
-        listed = Texts.of(words.dictionary, end=_BETWEEN_WORDS.encode()).data.decode(errors="replace")
+        listed = Texts.of(words.dictionary, end=BETWEEN_WORDS.encode()).data.decode(errors="replace")
         spelled = self._encoding.encode_to_numpy(listed, allowed_special="all").astype(self.dtype)
         ends = np.flatnonzero(spelled == self.end_of_text)
         sizes = np.diff(ends, prepend=-1) - 1
@@ -65,7 +65,7 @@ class Tokenizer:
         return self._encoding.decode(ids[ids != self.end_of_text].tolist())
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
+def word_cuts(texts: Texts) -> np.ndarray:
     """The borders of the texts, and the spaces that surely follow a visible character."""
     codes = texts.codes
     spaces = np.flatnonzero(codes[1:] == ord(" ")) + 1

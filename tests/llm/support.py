@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -56,7 +57,9 @@ def sample_table(folder: str, name: str = "documents") -> list[dict]:
 
 def sql_result(folder: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    for name in ("documents", "labels", "embeddings"):
+        if Path(folder, f"{name}.parquet").exists():
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection.sql(sql).to_arrow_table()
 
 
