@@ -11,6 +11,8 @@ LOOKBACK_DAYS = 14
 _MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|19[0-9]{2}|[2-9][0-9]{3})\z"
 _FIRST_YEAR_OF_1900S = "69"
 _SECONDS_PER_DAY = 86_400
+# The first Saturday of 1970, in days since that year began.
+_FIRST_SATURDAY = 2
 
 
 def parse_week(text: Column) -> Column:
@@ -29,6 +31,21 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
+def week_number(day: Column) -> Column:
+    """Number the weeks that run from Saturday to Friday."""
+    return F.floor((F.unix_date(day) - _FIRST_SATURDAY) / 7).cast("int")
+
+
+def week_start(number: Column) -> Column:
+    """The Saturday of a ``week_number``."""
+    return F.date_from_unix_date(number * 7 + _FIRST_SATURDAY)
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -27,6 +27,11 @@ def remove_song_mentions(clean_text: Column, song: Column, performer: Column) ->
     return strip_space(F.replace(opinion, F.lit("-")))
 
 
+def tokens(text: Column) -> Column:
+    """The runs of letters and digits in a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_KEYWORD), 0)
+
+
 def keywords(text: Column) -> Column:
-    """The distinct runs of letters and digits in a text, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_KEYWORD), 0))
+    """The distinct ``tokens`` of a text."""
+    return F.array_distinct(tokens(text))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peakcast.functions.text import SPACE, fold_accents, strip_space
+from peakcast.functions.posts import tokens
+from peakcast.functions.text import SPACE, fold_accents, remove_marks, strip_space
 
 # The words that open a bracketed guest credit in a catalogue title.
 GUEST_MARKERS = ("feat", "with")
@@ -59,3 +60,8 @@ def track_query(song: Column, performer: Column, artists: Column) -> Column:
 def lookup_key(text: Column) -> Column:
     """A title or credit without case, accents and outer white space."""
     return strip_space(F.lower(fold_accents(text)))
+
+
+def plain_words(text: Column) -> Column:
+    """The words of a title or credit in any script, without case and accents, repeats included."""
+    return tokens(remove_marks(text))

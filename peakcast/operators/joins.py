@@ -1,6 +1,6 @@
 """Joining many rows to a table with few rows per key, when some keys are hot.
 
-Neither join forces a broadcast. Spark still chooses one by itself where it knows that the table is small.
+No join here forces a broadcast. Spark still chooses one by itself where it knows that the table is small.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.sources.scratch import materialize
+
 HOT_KEY_ROWS = 10_000
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 10_000
@@ -23,7 +25,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     join's partitioning. A table that was just reduced to one row per key fails the first test, since the join reuses
     its partitioning. One more key, which is always 0 though the optimizer cannot tell, makes both tests pass.
     """
-    zero = F.hash(keys[0]).bitwiseAND(0)
+    zero = _opaque_zero(keys[0])
     return _join_with_salt(rows, zero, table, zero, keys, how)
 
 
@@ -49,6 +51,26 @@ def salted_join(
     return _join_with_salt(rows, one_salt, table, every_salt, keys, "inner")
 
 
+def fetch_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that match a row of ``keys`` in all its columns, as a stored table.
+
+    Each key is asked for once, so none is hot. If the table is bucketed by these columns, only the keys are shuffled.
+    They are made distinct along with a zero, or Spark might keep their partitioning and shuffle the table to fit it.
+    """
+    asked = keys.withColumn("_salt", _opaque_zero(keys.columns[0])).distinct().drop("_salt")
+    return materialize(table.join(asked, keys.columns, "left_semi"))
+
+
+def fill_gaps(rows: DataFrame, table: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Where ``column`` is null, take its value from a table with at most one row per key."""
+    offered = lookup_join(rows, table.select(*keys, F.col(column).alias("_offered")), keys, "left")
+    return offered.withColumn(column, F.coalesce(column, "_offered")).select(*rows.columns)
+
+
+def _opaque_zero(key: str) -> Column:
+    return F.hash(key).bitwiseAND(0)
+
+
 def _join_with_salt(
     rows: DataFrame, row_salt: Column, table: DataFrame, table_salt: Column, keys: Sequence[str], how: str
 ) -> DataFrame:

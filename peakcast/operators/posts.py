@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,18 @@ def posts_before_weeks(posts: DataFrame, weeks: Period, days: int = LOOKBACK_DAY
     return posts
 
 
+def posts_before_days(posts: DataFrame, ends: Iterable[date], days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The posts that one of the days ``ends`` can look back on. The scan skips the times between their ranges too."""
+    ranges: list[list[date]] = []
+    for end in sorted(ends):
+        if ranges and end - timedelta(days) <= ranges[-1][1]:
+            ranges[-1][1] = end
+        else:
+            ranges.append([end - timedelta(days), end])
+    tests = ((F.col("ts") >= _midnight(start)) & (F.col("ts") < _midnight(end)) for start, end in ranges)
+    return posts.where(reduce(or_, tests, F.lit(False)))
+
+
 def with_post_query(songs: DataFrame) -> DataFrame:
     """Add the ``query`` under which the posts about each song were fetched."""
     return songs.withColumn("query", post_query(F.col("song"), F.col("performer")))
@@ -99,10 +113,16 @@ def fetch_texts(chosen: DataFrame, posts: DataFrame) -> DataFrame:
     return with_clean_text(chosen.join(texts.dropDuplicates(["post_id"]), "post_id")).drop("text")
 
 
-def newest_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
-    """The 100 newest posts of the two weeks before each song's week. They are picked by id and time alone."""
-    searched = posts.where("query IS NOT NULL")
-    return fetch_texts(cap_posts(posts_for_songs(songs, searched.select("query", "post_id", "ts"))), searched)
+def newest_posts(songs: DataFrame, posts: DataFrame, on_the_day: bool = False) -> DataFrame:
+    """The 100 newest posts of the two weeks before each song's week. They are picked by id and time alone.
+
+    With ``on_the_day``, they are picked among the posts that had been fetched by the end of that week's UTC day.
+    """
+    searched, times = posts.where("query IS NOT NULL"), ["ts", "fetched_at"] if on_the_day else ["ts"]
+    found = posts_for_songs(songs, searched.select("query", "post_id", *times))
+    if on_the_day:
+        found = found.where(utc_day("fetched_at") <= F.col("week"))
+    return fetch_texts(cap_posts(found), searched)
 
 
 def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:

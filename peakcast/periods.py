@@ -20,6 +20,9 @@ class Period:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"period {self} ends before it starts")
 
+    def __contains__(self, day: date) -> bool:
+        return (self.start or day) <= day <= (self.end or day)
+
     def __str__(self) -> str:
         return f"{self.start or ''}..{self.end or ''}"
 

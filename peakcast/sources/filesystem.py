@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_of(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -26,6 +28,10 @@ class SharedPath:
         """When this file was written, or this folder last gained or lost a file, in milliseconds."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def fingerprint(self) -> str:
+        """A text that changes when this file or folder does, found without reading it."""
+        return f"{self.location}, {self.size()} bytes, modified at {self.modified()}"
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -39,15 +45,30 @@ class SharedPath:
         finally:
             stream.close()
 
+    def qualified(self) -> str:
+        """This location with its file system and from its root."""
+        return self._system.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def publish_text(self, text: str) -> None:
-        """Create this file under a draft name and then rename it, so that nobody sees it half written."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
+        """Create this file so that nobody sees it half written."""
+
+        def write(draft: str) -> None:
+            stream = self._system.create(self._path_of(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        self.publish(write)
+
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` make this file or folder under a draft name that Spark's readers skip, then rename it."""
+        draft = f"{self._path.getParent().toString()}/_{uuid4().hex}.draft"
+        write(draft)
+        if self.exists() or not self._system.rename(self._path_of(draft), self._path):
             raise FileExistsError(f"{self.location} was published by another writer")
 
 
@@ -56,7 +77,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

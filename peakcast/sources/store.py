@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peakcast.sources.buckets import read_buckets, write_buckets
 from peakcast.sources.filesystem import SharedPath
 from peakcast.sources.scratch import new_folder
 
@@ -81,11 +82,18 @@ class TableStore:
         if claimed != settings:
             raise WrongFolderError(f"{self.root} holds a run with other settings: {claimed}")
 
+    def parts(self, name: str) -> list[str]:
+        """The parts that a table has; none if it does not exist."""
+        return sorted(self._tables[name]["parts"]) if name in self else []
+
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
         if name not in self._tables:
             raise FileNotFoundError(f"{self.root} holds no table {name!r}, only {sorted(self._tables)}")
         table = self._tables[name]
+        if "buckets" in table:
+            path = SharedPath(self.spark, f"{self.root}/{name}/{table['parts'][_WHOLE_TABLE][0]}").qualified()
+            return read_buckets(self.spark, path, StructType.fromJson(table["schema"]), **table["buckets"])
         chosen = table["parts"] if parts is None else parts
         return self._scan(name, [folder for part in chosen for folder in table["parts"].get(part, [])])
 
@@ -101,6 +109,12 @@ class TableStore:
         current.update({part: [folder] for part, folder in written.items()})
         return self._scan(name, list(written.values()))
 
+    def write_bucketed(self, name: str, rows: DataFrame, keys: Sequence[str], n_buckets: int) -> None:
+        """Replace a table by one that is bucketed by ``keys``. It stays so until it is changed in another way."""
+        folder, buckets = f"write={uuid4().hex}", {"keys": list(keys), "n_buckets": n_buckets}
+        write_buckets(rows, SharedPath(self.spark, f"{self.root}/{name}/{folder}").qualified(), **buckets)
+        self._tables[name] = {"parts": {_WHOLE_TABLE: [folder]}, "schema": rows.schema.jsonValue(), "buckets": buckets}
+
     def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str], by: str | None = None) -> DataFrame:
         """Add one row for each key that the table does not hold yet, and return the added rows.
 
@@ -114,7 +128,14 @@ class TableStore:
             fresh = fresh.join(known, list(keys), "left_anti").select(*rows.columns)
         return self.append(name, fresh, by)
 
-    def append(self, name: str, rows: DataFrame, by: str | None = None, combine: Combine | None = None) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str | None = None,
+        combine: Combine | None = None,
+        order: Sequence[str] = (),
+    ) -> DataFrame:
         """Add ``rows`` in folders of their own, leaving the stored ones as they are, and return the added rows.
 
         With ``combine``, the table is a base and a log of changes, and its readers apply ``combine`` to them all. It
@@ -122,8 +143,10 @@ class TableStore:
 
         A part is compacted when its changes outgrow its base. If it is merely scattered over many folders, its newest
         ones are gathered. Either way a row is rewritten only when the data around it has doubled.
+
+        Each file is sorted by the columns ``order``, so that a filter on them skips most of it.
         """
-        written = self._write_files(name, rows, by)
+        written = self._write_files(name, rows, by, order)
         current, due = self._tables[name]["parts"], {}
         for part, folder in written.items():
             folders = current.setdefault(part, [])
@@ -135,7 +158,7 @@ class TableStore:
                     due[part] = first
         if due:
             gathered = self._scan(name, [folder for part, first in due.items() for folder in current[part][first:]])
-            compacted = self._write_files(name, combine(gathered) if combine else gathered, by)
+            compacted = self._write_files(name, combine(gathered) if combine else gathered, by, order)
             for part, first in due.items():
                 current[part][first:] = [compacted[part]] if part in compacted else []
         return self._scan(name, list(written.values()))
@@ -173,19 +196,24 @@ class TableStore:
         )
         return sorted(f"{self.root}/{folder}" for folder in (*tables, *self._models.values()))
 
-    def _write_files(self, name: str, rows: DataFrame, by: str | None) -> dict[str, str]:
+    def _write_files(self, name: str, rows: DataFrame, by: str | None, order: Sequence[str] = ()) -> dict[str, str]:
         """Write ``rows`` to a new sub-folder of the table and return the folder of each part."""
         folder = f"write={uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
+        if by:
+            # Rebalancing gives a small part one file, and shares a large part among many tasks.
+            rows = rows.hint("rebalance", by)
+        if order:
+            rows = rows.sortWithinPartitions(*filter(None, [by, *order]))
         if by is None:
             rows.write.parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
-            # Rebalancing gives a small part one file, and shares a large part among many tasks.
-            rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
+            rows.write.partitionBy(by).parquet(path)
             children = [child for child in SharedPath(self.spark, path).children() if child.startswith(f"{by}=")]
             written = {child.removeprefix(f"{by}="): f"{folder}/{child}" for child in children}
         self._tables.setdefault(name, {"parts": {}})["schema"] = rows.schema.jsonValue()
+        self._tables[name].pop("buckets", None)
         return written
 
     def _first_outgrown(self, name: str, folders: list[str]) -> int | None:

@@ -122,6 +122,17 @@ def executed_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def is_shuffled(plan: str, scan: str) -> bool:
+    """Whether any exchange lies between the root of a printed plan and the line that holds ``scan``."""
+    ancestors: list[tuple[int, str]] = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = [*(step for step in ancestors if step[0] < depth), (depth, line)]
+        if scan in line:
+            return any("Exchange" in step for _, step in ancestors)
+    raise AssertionError(f"the plan does not read {scan}")
+
+
 def largest_partition_share(rows: DataFrame, column: str) -> float:
     """Reading ``column`` keeps the optimizer from dropping the step that computes it."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), column).collect()).values()
