@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.functions.arrays import nested_literal
 
 MAX_WORDS = 1 << 17
+_MIN_WORDS = 256
 _BITS_PER_KEY = 32
 
 
@@ -20,7 +21,7 @@ def bitmap_filter(hashes: DataFrame) -> Callable[[Column], Column]:
     """
     word, bit = f"pmod(shiftright(hash, 6), {MAX_WORDS})", "shiftleft(1L, int(hash & 63))"
     filled = hashes.toDF("hash").groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit})")).toArrow()
-    n_words = min(1 << (len(filled) * _BITS_PER_KEY // 64).bit_length(), MAX_WORDS)
+    n_words = min(max(1 << (len(filled) * _BITS_PER_KEY // 64).bit_length(), _MIN_WORDS), MAX_WORDS)
     words = [0] * n_words
     for place, bits in zip(*(column.to_pylist() for column in filled.columns)):
         words[place % n_words] |= bits

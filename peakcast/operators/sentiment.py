@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.columns import CREDITED_SONG, POST_SHARES, SENTIMENT_BUCKETS
 from peakcast.functions.dates import utc_day, weeks_looking_back_on
 from peakcast.functions.sentiment import compound_score, sentiment_bucket, sentiment_tokens
-from peakcast.operators.keywords import keyword_index, mentions_before_week
+from peakcast.operators.keywords import mentions_before_week
 from peakcast.operators.lookup import map_words
 from peakcast.operators.lyrics import filter_language, lyric_lines
 from peakcast.operators.posts import SONG_WEEK, all_song_posts, cap_posts, fetch_texts, post_opinions
@@ -73,10 +73,8 @@ def keyword_post_sentiment(song_weeks: DataFrame, posts: DataFrame, lexicon: Dat
     ``n_found`` counts the posts of the two weeks before, and ``n_feed`` those of them that no search fetched. The
     shares rest on the English opinions among the 100 newest, and are 0 without any.
     """
-    index = keyword_index(song_weeks.select(*CREDITED_SONG).distinct(), keys=CREDITED_SONG)
-    index = materialize(song_weeks.join(index, list(CREDITED_SONG)))
-    flagged = posts.withColumn("is_feed", F.isnull("query"))
-    found = materialize(mentions_before_week(index, flagged, keys=SONG_WEEK, post_columns=("post_id", "ts", "is_feed")))
+    flagged, shown = posts.withColumn("is_feed", F.isnull("query")), ("post_id", "ts", "is_feed")
+    found = materialize(mentions_before_week(song_weeks, flagged, keys=SONG_WEEK, post_columns=shown))
     counts = found.groupBy(*SONG_WEEK).agg(F.count("*").alias("n_found"), F.count_if("is_feed").alias("n_feed"))
     shares = opinion_shares(post_opinions(fetch_texts(cap_posts(found), filter_language(posts))), lexicon)
     return song_weeks.join(counts, list(SONG_WEEK), "left").join(shares, list(SONG_WEEK), "left").fillna(0)

@@ -45,3 +45,11 @@ def tier_name(number: str) -> str:
 
 def utc_day(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))::DATE"
+
+
+def tokens(text: str) -> str:
+    return rf"regexp_extract_all(lower({text}), '[\pL\p{{Nd}}]+')"
+
+
+def plain_words(text: str) -> str:
+    return tokens(f"strip_accents({text})")

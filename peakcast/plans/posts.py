@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.inputs import Inputs
+from peakcast.jobs import post_index
 from peakcast.operators import keywords, posts, sketches
 from peakcast.operators.enrichment import english_opinions
 from peakcast.sources.scratch import materialize
-from peakcast.sources.store import save_table
+from peakcast.sources.store import TableStore, save_table
 from peakcast.sources.tables import spread
 
 
@@ -29,8 +30,14 @@ def newest_song_posts(spark: SparkSession, folder: str) -> DataFrame:
 def match_posts_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """All posts that name a training song and its performer in the two weeks before its chart week."""
     inputs = Inputs(spark, folder)
-    index = materialize(keywords.keyword_index(materialize(inputs.training_song_weeks())))
-    return keywords.mentions_before_week(index, spread(inputs.posts_before()))
+    return keywords.mentions_before_week(materialize(inputs.training_song_weeks()), spread(inputs.posts_before()))
+
+
+def search_post_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a word index of all posts, and find from it alone those that name a training song before its week."""
+    inputs, store = Inputs(spark, folder), TableStore.create(spark, "post_index")
+    post_index.merge_post_delivery(store, spread(inputs.table("posts")))
+    return post_index.search_song_posts(store, inputs.training_song_weeks()).select("song_id", "post_id", "ts")
 
 
 def collect_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries on posts."""
 
 from peakcast.plans.charts_sql import SONG_SUMMARY
-from peakcast.plans.expressions_sql import NOT_SPACE, stripped, utc_day
+from peakcast.plans.expressions_sql import NOT_SPACE, stripped, tokens, utc_day
 
 CLEAN_TEXT = rf"""regexp_replace(regexp_replace(regexp_replace(lower(text),
     '(www\.|https?://){NOT_SPACE}+', '', 'g'), '@{NOT_SPACE}+', '', 'g'), '#({NOT_SPACE}+)', '\1', 'g')"""
@@ -89,3 +89,10 @@ def mentions(songs: str) -> str:
 MENTIONS = mentions(SONG_SUMMARY)
 
 KEYWORD_MATCHES = f"SELECT song_id, post_id, ts FROM ({MENTIONS}) WHERE day >= week - 14 AND day < week"
+
+INDEX_SUMMARY = f"""
+SELECT token, day - ((dayofweek(day) + 1) % 7)::INT AS week_start, count(*) AS n_posts, min(post_id) AS min_post_id,
+    max(post_id) AS max_post_id, max(ts) AS last_ts
+FROM (SELECT post_id, ts, day, unnest(list_distinct({tokens("text")})) AS token FROM ({DATED_POSTS}))
+GROUP BY ALL
+"""

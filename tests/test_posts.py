@@ -5,6 +5,7 @@ import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from peakcast.inputs import Inputs
 from peakcast.operators import keywords, posts
@@ -45,8 +46,8 @@ def test_the_newest_hundred_are_taken_before_any_filter(spark):
     assert tuples(posts.count_unscored(songs, posts.newest_posts(songs, feed))) == [(3, 2, 1, 1)]
 
 
-@pytest.mark.parametrize("max_per_anchor", [1_000, 6, 0], ids=["one word", "mixed", "two words"])
-def test_keyword_matches_equal_a_test_of_every_pair(spark, max_per_anchor):
+@pytest.mark.parametrize("max_readers", [1_000, 3, 0], ids=["one word", "mixed", "two words"])
+def test_keyword_matches_equal_a_test_of_every_pair(spark, max_readers):
     chance = random.Random(5)
     vocabulary = ["the", "Glow", "glowing", "ANA", "bo", "24", "zoé", "zoe", "?!", *(f"w{n}" for n in range(6))]
 
@@ -66,12 +67,12 @@ def test_keyword_matches_equal_a_test_of_every_pair(spark, max_per_anchor):
         if set() < words(f"{song} {performer}") <= words(row["text"])
     ]
 
-    index = keywords.keyword_index(table(spark, SONGS, songs), max_per_anchor)
-    assert index.where("partner IS NOT NULL").isEmpty() == (max_per_anchor == 1_000)
+    asked = table(spark, SONGS, songs)
     feed = table(spark, schemas.POSTS, [*rows, *rows[:50], post(-1, MIDNIGHT, None)])
-    assert tuples(keywords.mentions(index, feed), "song_id", "post_id") == sorted(pair[:2] for pair in named)
+    at_any_time = keywords.mentions(asked, feed, max_readers)
+    assert tuples(at_any_time, "song_id", "post_id") == sorted(pair[:2] for pair in named)
     recent = sorted(pair[:2] for pair in named if 0 < pair[2] <= 14)
-    assert tuples(keywords.mentions_before_week(index, feed), "song_id", "post_id") == recent
+    assert tuples(keywords.mentions_before_week(asked, feed, max_readers=max_readers), "song_id", "post_id") == recent
 
 
 def test_scoring_one_week_scans_only_its_posts(spark, sample_folder):
@@ -80,17 +81,31 @@ def test_scoring_one_week_scans_only_its_posts(spark, sample_folder):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
 
 
-def test_a_keyword_search_shuffles_no_text_and_only_the_posts_with_an_anchor(spark, tmp_path):
+def test_a_keyword_search_shuffles_no_text_and_opens_only_the_rarest_list_for_candidates(spark, tmp_path):
     yesterday = MIDNIGHT - timedelta(1)
     rows = [post(n, yesterday, f"the word{n}") for n in range(2_000)] + [post(-1, yesterday, "Glow, the one by Ana")]
     table(spark, schemas.POSTS, rows).write.parquet(str(tmp_path / "posts"))
-    index = keywords.keyword_index(table(spark, SONGS, [("g", "The Glow", "Ana", WEEK)]))
+    songs = table(spark, SONGS, [("g", "The Glow", "Ana", WEEK)])
     with configured(spark, NO_BROADCAST):
-        found = keywords.mentions_before_week(index, spark.read.parquet(str(tmp_path / "posts")))
+        found = keywords.mentions_before_week(songs, spark.read.parquet(str(tmp_path / "posts")))
         assert not any("text" in columns for columns in shuffled_columns(found))
         assert tuples(found, "post_id") == [(-1,)]
-    passed_on = spark.read.parquet(*found.inputFiles())
+    passed_on = spark.read.parquet(*found.inputFiles(), mergeSchema=True)
     assert "text" not in passed_on.columns and passed_on.count() < 20
+    assert tuples(passed_on.where("search IS NOT NULL"), "token", "second", "others") == [("ana", "glow", ["the"])]
+
+
+def test_with_a_full_bitmap_a_post_leaves_one_entry_per_word(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "bitmap_filter", lambda _: lambda _: F.lit(True))
+    chance, vocabulary = random.Random(6), [f"w{n}" for n in range(60)]
+    texts = [set(chance.sample(vocabulary, 30)) for _ in range(100)]
+    names = [chance.sample(vocabulary, 5) for _ in range(500)]
+    songs = table(spark, SONGS, [(str(n), " ".join(name[1:]), name[0], WEEK) for n, name in enumerate(names)])
+    feed = table(spark, schemas.POSTS, [post(n, MIDNIGHT - timedelta(1), " ".join(t)) for n, t in enumerate(texts)])
+    found = keywords.mentions_before_week(songs, feed)
+    assert found.count() == sum(text.issuperset(name) for text in texts for name in names)
+    stored = spark.read.parquet(*found.inputFiles(), mergeSchema=True)
+    assert tuples(stored.selectExpr("sum(size(posts))", "count(search)")) == [(100 * 30, 500)]
 
 
 def test_post_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder):
@@ -105,6 +120,5 @@ def test_post_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder
 def test_a_much_discussed_song_gets_all_its_posts_by_search_and_by_keywords(spark, n_posts):
     songs = table(spark, SONGS, [("g", "Glow", "Ana", WEEK)])
     feed = table(spark, schemas.POSTS, [post(n, MIDNIGHT - timedelta(1), "ana glow") for n in range(n_posts)])
-    index = keywords.keyword_index(songs)
-    for found in (posts.posts_for_songs(songs, feed), keywords.mentions_before_week(index, feed)):
+    for found in (posts.posts_for_songs(songs, feed), keywords.mentions_before_week(songs, feed)):
         assert tuples(found, "post_id") == [(n,) for n in range(n_posts)]
