@@ -1,10 +1,15 @@
 """Post sentiment that is published once per window and never revised.
 
-``posts.start_post_sentiment`` counts every post, however late, so its figures can always still change. This job keeps
-the same running tables, and appends a window's figures to a final table once collection has moved far enough past it.
+``posts.start_post_sentiment`` counts every post, however late, so its figures can always still change. Here a window is
+closed once collection has moved far enough past it. Two streams share the work:
 
-No post is dropped. The clock is the time of collection, which a wrongly dated post cannot move; posts with impossible
-times are quarantined, and those that miss a settled window are stored with it.
+1. The first scores each delivery's new posts, adds them up by song and week, and hands the sums on together with a
+   tick: the day up to which windows are due. A song that everybody talks about is thus one row per delivery.
+2. The second keeps the sums of the open windows as keyed state. Its watermark follows the ticks alone, so that no post
+   can move it. When it passes a window, the final figures are stored and the state is freed.
+
+No post is dropped. Those with impossible times are quarantined, and those that miss a window are stored with it.
+Nothing depends on the time of the run, so the same deliveries always give the same result.
 """
 
 from __future__ import annotations
@@ -15,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.columns import POST_SHARES
-from peakcast.functions.dates import utc_day, weeks_looking_back_on
+from peakcast.columns import CREDITED_SONG, POST_SHARES
+from peakcast.functions.dates import utc_day, utc_midnight, weeks_looking_back_on
 from peakcast.operators.posts import SONG_WEEK
+from peakcast.operators.sentiment import BUCKET_COUNTS, bucket_shares, count_buckets
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
+from peakcast.sources.tables import small_table
+from peakcast.streaming import relay
+from peakcast.streaming.clock import CollectionClock
 from peakcast.streaming.feeds import fold_into
-from peakcast.streaming.posts import merge_post_sentiment, read_post_sentiment
+from peakcast.streaming.posts import score_new_posts
 
 SETTLED_SHARES = "settled_shares"
 MISDATED_POSTS = "misdated_posts"
@@ -30,7 +39,12 @@ MISSED_POSTS = "missed_posts"
 # Posts are collected up to two months after they are written.
 ALLOWED_LATENESS = timedelta(days=70)
 
-_BEFORE_ALL_WEEKS = "1900-01-01"
+# Where every watermark starts.
+_EPOCH = "1970-01-01"
+_COUNTS = ", ".join(f"{name} bigint" for name in BUCKET_COUNTS)
+# A tick is a row with nothing but a week.
+_SUMS = f"song string, performer string, week date, {_COUNTS}"
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 def start_settled_sentiment(
@@ -40,26 +54,32 @@ def start_settled_sentiment(
     lexicon: DataFrame,
     lateness: timedelta = ALLOWED_LATENESS,
     every: str | None = None,
-) -> StreamingQuery:
-    """Append the shares of each of the distinct ``songs`` for a Saturday, once collection is ``lateness`` past it."""
-    songs = materialize(songs)
+    clock: CollectionClock = CollectionClock(),
+) -> relay.Relay:
+    """Store the shares of each of the distinct ``songs`` for a Saturday, once collection is ``lateness`` past it.
 
-    def fold(batch: DataFrame) -> None:
-        misdated = batch.where("ts > fetched_at OR fetched_at > now() + INTERVAL 1 DAY")
-        store.insert_new(MISDATED_POSTS, misdated, ["post_id"])
-        plausible = batch.where("ts <= fetched_at AND fetched_at <= now() + INTERVAL 1 DAY")
-        new_posts = merge_post_sentiment(store, plausible, songs, lexicon)
+    Without ``every``, the first stream works off the waiting files before the second is started.
+    """
+    if store.spark.conf.get(_WATERMARK_POLICY).lower() != "min":
+        raise ValueError(f"windows would close too early unless {_WATERMARK_POLICY} is min")
+    songs = materialize(songs)
 
-        week, before = F.col("week"), _settled_until(store)
+    def add_up(batch: DataFrame) -> None:
+        before, today = _settled_until(store), clock.read(batch.where("ts <= fetched_at"))
+        until = max(before, today - lateness) if today else before
+        new_posts = score_new_posts(store, _plausible_posts(store, batch, until + 2 * lateness), songs, lexicon)
         by_week = new_posts.drop("month").withColumn("week", F.explode(weeks_looking_back_on(utc_day("ts"))))
-        store.append(MISSED_POSTS, by_week.where(week <= before))
-
-        collected = plausible.agg(utc_day(F.max("fetched_at"))).first()[0]
-        until = max(before, collected - lateness) if collected else before
-        store.append(SETTLED_SHARES, read_post_sentiment(store, after=before).where(week <= until))
+        store.append(MISSED_POSTS, by_week.where(F.col("week") <= before))
+        sums = count_buckets(by_week.where(F.col("week") > before), SONG_WEEK)
+        tick = small_table(store.spark, [[until.isoformat()]], "week date")
+        relay.hand_over(store, sums.unionByName(tick, allowMissingColumns=True))
         store.notes["settled_until"] = until.isoformat()
 
-    return fold_into(feed, store, fold, every)
+    relay.send(store)
+    adding = fold_into(feed, store, add_up, every, afterwards=lambda: relay.send(store))
+    if not every:
+        adding.awaitTermination()
+    return relay.Relay([adding, _start_closing(store, every)])
 
 
 def read_settled_sentiment(store: TableStore) -> DataFrame:
@@ -67,12 +87,50 @@ def read_settled_sentiment(store: TableStore) -> DataFrame:
 
     ``n_missed`` counts the posts that came too late for the final figures.
     """
-    settled = store.read(SETTLED_SHARES).withColumn("is_settled", F.lit(True))
-    running = read_post_sentiment(store, after=_settled_until(store))
+    final = _final_store(store)
+    state = store.spark.read.format("statestore").load(f"{final.root}/_checkpoint")
+    sums = state.select("key.*", F.col("value").cast(f"struct<{_COUNTS}>")).select("*", "value.*")
+    windows = final.read(SETTLED_SHARES).withColumn("is_settled", F.lit(True))
+    windows = windows.unionByName(_shares_after(sums, _settled_until(final)).withColumn("is_settled", F.lit(False)))
     missed = store.read(MISSED_POSTS).groupBy(*SONG_WEEK).agg(F.count("*").alias("n_missed"))
-    windows = settled.unionByName(running.withColumn("is_settled", F.lit(False))).join(missed, list(SONG_WEEK), "full")
-    return windows.select(*SONG_WEEK, "n_posts", *POST_SHARES, "is_settled", "n_missed").fillna(0).fillna(True)
+    return windows.join(missed, list(SONG_WEEK), "full").fillna(0).fillna(True)
+
+
+def _plausible_posts(store: TableStore, batch: DataFrame, horizon: date) -> DataFrame:
+    """Quarantine the posts written after their fetch or after ``horizon``, and release those that it has reached."""
+    is_plausible = (F.col("ts") <= F.col("fetched_at")) & (utc_day("ts") <= horizon)
+    store.insert_new(MISDATED_POSTS, batch.where(~is_plausible), ["post_id"])
+    held = store.read(MISDATED_POSTS)
+    if not held.where(is_plausible).isEmpty():
+        store.write(MISDATED_POSTS, held.where(~is_plausible))
+    return batch.unionByName(held).where(is_plausible)
+
+
+def _start_closing(store: TableStore, every: str | None) -> StreamingQuery:
+    """Spark follows the slower of two watermarks. That of all rows is never behind that of the ticks among them."""
+    final = _final_store(store)
+    rows = relay.receive(store, _SUMS).withColumn("end", utc_midnight(F.col("week")))
+    ticks = rows.where("song IS NULL")
+    timed = rows.withWatermark("end", "0 seconds").union(ticks.withWatermark("end", "0 seconds"))
+    windows = timed.groupBy(*CREDITED_SONG, "end").agg(*(F.sum(name).alias(name) for name in BUCKET_COUNTS))
+
+    def publish(closed: DataFrame) -> None:
+        before = _settled_until(final)
+        shares = final.append(SETTLED_SHARES, _shares_after(closed, before))
+        final.notes["settled_until"] = (shares.agg(F.max("week")).first()[0] or before).isoformat()
+
+    return fold_into(windows, final, publish, every)
+
+
+def _shares_after(sums: DataFrame, day: date) -> DataFrame:
+    windows = sums.withColumn("week", utc_day("end")).where(F.isnotnull("song") & (F.col("week") > day))
+    return bucket_shares(windows, "post", "n_posts").select(*SONG_WEEK, "n_posts", *POST_SHARES)
+
+
+def _final_store(store: TableStore) -> TableStore:
+    """A folder has one writer, so the second stream has one of its own."""
+    return TableStore(store.spark, f"{store.root}/final")
 
 
 def _settled_until(store: TableStore) -> date:
-    return date.fromisoformat(store.notes.get("settled_until", _BEFORE_ALL_WEEKS))
+    return date.fromisoformat(store.notes.get("settled_until", _EPOCH))
