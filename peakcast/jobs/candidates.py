@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from peakcast.columns import CREDITED_SONG, RUN
 from peakcast.operators import candidates, catalog, charts, resolution
+from peakcast.operators.joins import fill_gaps, lookup_join
 from peakcast.sources.scratch import materialize
 
 
-def resolve_chart(history: DataFrame, search_candidates: DataFrame) -> DataFrame:
-    """The catalogue track, or null, of each distinct title and credit of ``history``."""
-    return materialize(resolution.resolve_tracks(charts.charted_songs(history), search_candidates))
+def resolve_chart(history: DataFrame, search_candidates: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The catalogue track, or null, of each distinct title and credit of ``history``. ``links`` can fill the nulls."""
+    resolved = resolution.resolve_tracks(charts.charted_songs(history), search_candidates)
+    return materialize(resolved if links is None else fill_gaps(resolved, links, CREDITED_SONG, "track_id"))
+
+
+def weekly_tracks(history: DataFrame, resolved: DataFrame, playlists: DataFrame) -> DataFrame:
+    """The distinct tracks of every run, with the ``source`` that lists them: its chart or its playlists."""
+    charted = lookup_join(history, resolved.where("track_id IS NOT NULL"), CREDITED_SONG)
+    charted, played = (
+        rows.select(F.lit(source).alias("source"), *RUN, "track_id")
+        for source, rows in (("chart", charted), ("playlist", catalog.playlist_tracks(playlists)))
+    )
+    return charted.union(played).distinct()
 
 
 def count_resolved_tracks(resolved: DataFrame) -> int:

@@ -40,8 +40,9 @@ def match_chart_exact(
 
     ``edition_size`` is the number of rows of the largest edition, which is measured if it is not given. In a crowded
     edition, where any number of rows may share a title, the join is also on a piece of the artist's name.
+    ``metadata`` has one row per track, or one per track and ``week``.
     """
-    tracks = lookup_join(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS), ["track_id"])
+    tracks = _with_records(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS))
     size = largest_edition(history) if edition_size is None else edition_size
     return _match(tracks.withColumn("title", F.col("song")), history, "title = chart_song", size)
 
@@ -54,7 +55,7 @@ def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFr
     among its pieces.
     """
     titled = _titled_tracks(metadata, GUEST_MARKERS).withColumn("title", normalize_title(F.col("song")))
-    return _match(lookup_join(listed, titled, ["track_id"]), history, "contains(title, chart_song)", edition_size)
+    return _match(_with_records(listed, titled), history, "contains(title, chart_song)", edition_size)
 
 
 def track_outcomes(listed: DataFrame, metadata: DataFrame, history: DataFrame) -> DataFrame:
@@ -103,6 +104,10 @@ def candidate_records(matched: DataFrame, features: DataFrame, run_size: int) ->
     return attach_audio(numbered, features).select(*CANDIDATE_COLUMNS)
 
 
+def _with_records(listed: DataFrame, records: DataFrame) -> DataFrame:
+    return lookup_join(listed, records, [key for key in ("track_id", "week") if key in records.columns])
+
+
 def _titled_tracks(metadata: DataFrame, guest_markers: Sequence[str]) -> DataFrame:
     usable = metadata.where("name IS NOT NULL AND performer IS NOT NULL")
     return usable.withColumn("song", strip_featured(F.col("name"), guest_markers)).drop("name", "artists")

@@ -9,9 +9,11 @@ from peakcast.columns import AUDIO_FEATURE_SCHEMA, RUN, TRACK_FACTS
 from peakcast.functions.arrays import once
 from peakcast.functions.payloads import first_record, is_json_array
 from peakcast.functions.text import fold_accents
-from peakcast.functions.titles import normalize_title, strip_featured
+from peakcast.functions.titles import normalize_title, plain_words, strip_featured
+from peakcast.operators.as_of import as_of_join
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.ranking import MAX_WINDOW_ROWS, first_row, latest_row, number_rows
+from peakcast.operators.retrieval import N_RESULTS, bm25_search
 
 # Playlist titles are cut only at a featured artist, and keep a "(with …)".
 PLAYLIST_GUEST_MARKERS = ("feat",)
@@ -28,6 +30,18 @@ def track_metadata(tracks: DataFrame) -> DataFrame:
     return current.select("track_id", "name", "artists", "performer", *TRACK_FACTS)
 
 
+def track_metadata_as_of(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add to each ``track_id`` and ``week`` the last fetch that was in by the end of that UTC day, and ``n_known``."""
+    return as_of_join(rows, flatten_fetches(tracks), ["track_id"], "week", "fetched_at", "fetch_id")
+
+
+def search_catalog(queries: DataFrame, metadata: DataFrame, k: int = N_RESULTS) -> DataFrame:
+    """For each distinct ``query``, the ``k`` tracks whose name and artists fit it best; see ``bm25_search``."""
+    asked = queries.select("query").distinct().withColumn("words", plain_words(F.col("query")))
+    described = metadata.select("track_id", plain_words(F.concat_ws(" ", "name", "artists")).alias("words"))
+    return bm25_search(asked, described, k)
+
+
 def title_forms(metadata: DataFrame) -> DataFrame:
     """Each track's name without guest credits, in chart spelling, and without accents."""
     name = F.col("name")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG
 from peakcast.functions.arrays import once
 from peakcast.functions.lyrics import is_song_title, remove_section_headers, split_lines
-from peakcast.functions.titles import lookup_key, strip_featured
-from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import latest_row
+from peakcast.functions.titles import lookup_key, plain_words, strip_featured
+from peakcast.operators.joins import fill_gaps, lookup_join
+from peakcast.operators.ranking import largest_group, latest_row, number_rows
+from peakcast.operators.similarity import MIN_SIMILARITY, similarity_join
+from peakcast.sources.scratch import materialize
 
 MAX_LIST_DASHES = 10
-
-_LOOKUP_KEYS = ("title_key", "performer_key")
+PAGE_KEYS = ("title_key", "performer_key")
 
 
 def load_lyrics(lyric_pages: DataFrame) -> DataFrame:
@@ -43,17 +46,47 @@ def lyric_lines(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
 def newest_pages(pages: DataFrame) -> DataFrame:
     """The newest page of each title and performer, under the keys by which songs find it, and without its text."""
     findable = _with_lookup_keys(pages.drop("lyrics")).where("title_key != '' AND performer_key != ''")
-    return latest_row(findable.drop(*CREDITED_SONG), _LOOKUP_KEYS, "lyric_id")
+    return latest_row(findable.drop(*CREDITED_SONG), PAGE_KEYS, "lyric_id")
 
 
 def attach_page(songs: DataFrame, newest: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of each song's row of ``newest_pages``. Case, accents and guest credits do not matter."""
-    return lookup_join(_with_lookup_keys(songs), newest, _LOOKUP_KEYS, how).drop(*_LOOKUP_KEYS)
+    return lookup_join(_with_lookup_keys(songs), newest, PAGE_KEYS, how).drop(*PAGE_KEYS)
+
+
+def page_keys(songs: DataFrame) -> DataFrame:
+    """The keys under which each song looks for its row of ``newest_pages``."""
+    return _with_lookup_keys(songs).select(*PAGE_KEYS)
+
+
+def find_pages(songs: DataFrame, pages: DataFrame, links: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Add the columns of each song's newest page, but for its text.
+
+    A song that has none gets the page that ``links``, a table of one of its columns and a ``lyric_id``, gives it.
+    """
+    if links is None:
+        return attach_page(songs, newest_pages(pages), how)
+    exact = attach_page(songs, newest_pages(pages.select("lyric_id", *CREDITED_SONG)), "left")
+    linked = fill_gaps(exact, links, links.drop("lyric_id").columns, "lyric_id")
+    return lookup_join(linked, pages.drop(*CREDITED_SONG, "lyrics"), ["lyric_id"], how)
+
+
+def similar_pages(songs: DataFrame, pages: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """Each of the distinct ``songs`` with every page whose title and credit are alike; see ``similarity_join``.
+
+    Case, accents and guest credits in the title do not matter. ``match_rank`` numbers a song's pages from 1: the most
+    similar first, then by title, then the newest.
+    """
+    words = (plain_words(strip_featured(F.col("song"))).alias("title"), plain_words(F.col("performer")).alias("credit"))
+    pairs = similarity_join(songs.select(*CREDITED_SONG, *words), pages.select("lyric_id", *words), threshold)
+    pairs, order = materialize(pairs), [F.desc(name) for name in ("similarity", "title_similarity", "lyric_id")]
+    ranked = number_rows(pairs, CREDITED_SONG, order, "match_rank", largest_group(pairs, CREDITED_SONG))
+    return ranked.withColumn("match_rank", F.col("match_rank") + 1).drop("similarity")
 
 
-def attach_lyrics(songs: DataFrame, pages: DataFrame) -> DataFrame:
+def attach_lyrics(songs: DataFrame, pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Add the columns of each song's newest page, or nulls. The page is chosen first, so its text is shuffled once."""
-    paged = attach_page(songs, newest_pages(pages), "left")
+    paged = find_pages(songs, pages, links, "left")
     if "lyrics" not in pages.columns:
         return paged
     return lookup_join(paged, pages.select("lyric_id", "lyrics"), ["lyric_id"], "left").select(*paged.columns, "lyrics")
@@ -88,10 +121,10 @@ def drop_missing_audio(songs: DataFrame) -> DataFrame:
     return songs.where("duration_ms IS NOT NULL")
 
 
-def curate_songs(songs: DataFrame, pages: DataFrame, edits: DataFrame) -> DataFrame:
+def curate_songs(songs: DataFrame, pages: DataFrame, edits: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """The songs that have audio and lyrics and are not blocked, with their lyrics as the editors corrected them."""
     allowed = exclude_songs(drop_missing_audio(songs), edits)
-    curated = drop_missing_lyrics(apply_lyric_fixes(attach_lyrics(allowed, pages), edits))
+    curated = drop_missing_lyrics(apply_lyric_fixes(attach_lyrics(allowed, pages, links), edits))
     return curated.select("song_id", "week", *CREDITED_SONG, "lang", "lyrics", "is_fixed")
 
 

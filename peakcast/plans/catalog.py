@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.columns import CONTINUOUS_AUDIO_FEATURES, CREDITED_SONG
+from peakcast.columns import CONTINUOUS_AUDIO_FEATURES, CREDITED_SONG, TRACK_FACTS
 from peakcast.functions.dates import utc_day
 from peakcast.inputs import Inputs
 from peakcast.jobs import candidates as candidate_jobs
 from peakcast.jobs.ingest import ingest_audio_payloads
 from peakcast.operators import candidates, catalog, resolution, sketches
 from peakcast.operators.charts import charted_songs, editions_as_of, largest_edition
+from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore, save_table
 from peakcast.sources.tables import spread
@@ -64,6 +65,25 @@ def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.search_queries(charted_songs(Inputs(spark, folder).history))
 
 
+def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tracks of the stored catalogue that fit each charted song's search text best, by BM25."""
+    inputs = Inputs(spark, folder)
+    queries = resolution.search_queries(charted_songs(inputs.history)).selectExpr("track_query AS query")
+    return catalog.search_catalog(queries, inputs.track_metadata)
+
+
+def tracks_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every track of every chart edition and playlist with its record as known on that day, and today's popularity."""
+    inputs = Inputs(spark, folder)
+    history = materialize(inputs.history)
+    resolved = candidate_jobs.resolve_chart(history, inputs.search_candidates)
+    listed = materialize(candidate_jobs.weekly_tracks(history, resolved, inputs.table("playlists")))
+    today = inputs.track_metadata.selectExpr("track_id", "popularity AS current_popularity")
+    known = lookup_join(catalog.track_metadata_as_of(listed, inputs.table("tracks")), today, ["track_id"], "left")
+    record = ("fetch_id", "fetched_at", "name", "performer", *TRACK_FACTS)
+    return known.select(*listed.columns, "n_known", *record, "current_popularity")
+
+
 def resolve_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue track of every charted song: the first search hit whose title and artists fit."""
     inputs = Inputs(spark, folder)

@@ -2,7 +2,7 @@
 
 from peakcast.columns import AUDIO_FEATURE_TYPES
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, RISING_AT_PEAK
-from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, tier, utc_day, without_guests
+from peakcast.plans.expressions_sql import AUDIO, folded, names, normalized, plain_words, tier, utc_day, without_guests
 
 
 def _feature(name: str, kind: str) -> str:
@@ -15,11 +15,11 @@ def _reduced(text: str) -> str:
     return f"nullif(lower(strip_accents({normalized(text)})), '')"
 
 
-def _first_passing_hit(passes: str) -> str:
+def _first_passing_hit(hits: str, passes: str) -> str:
     return f"""
     WITH songs AS ({SEARCH_QUERIES}), passing AS (
         SELECT song, performer, arg_min(track_id, result_pos) AS track_id, min(result_pos) AS result_pos
-        FROM songs s JOIN ({SEARCH_CANDIDATES}) c ON c.query = s.track_query
+        FROM songs s JOIN ({hits}) c ON c.query = s.track_query
         WHERE {passes}
         GROUP BY ALL
     )
@@ -125,19 +125,74 @@ FROM (
 )
 """
 
-RESOLVED_TRACKS = _first_passing_hit(f"""
+_HIT_FITS = f"""
     (contains({normalized("name")}, song) OR contains(song, {normalized("name")}))
     AND (list_has_any(s.artists, list_transform(c.artists, lambda artist: {folded("artist")}))
         OR {normalized(folded("c.artists[1]"))} = {normalized("performer")})
-""")
+"""
+
+RESOLVED_TRACKS = _first_passing_hit(SEARCH_CANDIDATES, _HIT_FITS)
+
+# Brute force over all pairs that share a word, so only for small tables.
+CATALOG_HITS = f"""
+WITH described AS (
+    SELECT track_id, {plain_words("concat_ws(' ', name, array_to_string(artists, ' '))")} AS words
+    FROM ({TRACK_METADATA})
+), totals AS (
+    SELECT count(*) AS n_tracks, avg(len(words)) AS mean_length FROM described
+), held AS (
+    SELECT track_id, n_words, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df
+    FROM (SELECT track_id, len(words) AS n_words, unnest(words) AS word FROM described)
+    GROUP BY track_id, n_words, word
+), asked AS (
+    SELECT query, len(words) AS n_asked, unnest(words) AS word
+    FROM (SELECT query, list_distinct({plain_words("query")}) AS words FROM (
+        SELECT DISTINCT track_query AS query FROM ({SEARCH_QUERIES})
+    ))
+), scored AS (
+    SELECT query, track_id, sum(
+        ln(1 + (n_tracks - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * n_words / mean_length))
+    ) AS score
+    FROM asked JOIN held USING (word), totals
+    GROUP BY query, track_id, n_asked
+    HAVING 2 * count(*) >= n_asked
+)
+SELECT query, (row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, track_id) - 1)::INT AS result_pos,
+    track_id, score
+FROM scored
+QUALIFY result_pos < 10
+"""
+
+CATALOG_RESOLUTION = _first_passing_hit(
+    f"SELECT h.*, name, artists FROM ({CATALOG_HITS}) h JOIN ({TRACK_METADATA}) USING (track_id)", _HIT_FITS
+)
 
-_SYMMETRIC_TRACKS = _first_passing_hit(f"""
+TRACKS_AS_OF = f"""
+WITH listed AS (
+    SELECT 'chart' AS source, chart_id, week, track_id
+    FROM ({CHART_HISTORY}) JOIN ({RESOLVED_TRACKS}) USING (song, performer)
+    WHERE track_id IS NOT NULL
+    UNION
+    SELECT 'playlist', chart_id, week, track_id FROM ({PLAYLIST_UNION})
+), known AS (
+    SELECT l.*, count(fetch_id) AS n_known, max(fetch_id) AS fetch_id
+    FROM listed l LEFT JOIN tracks t ON t.track_id = l.track_id AND {utc_day("fetched_at")} <= week
+    GROUP BY ALL
+)
+SELECT known.*, t.fetched_at, t.name, {names("t.artists")}[1] AS performer, t.explicit, t.duration_ms, t.popularity,
+    today.popularity AS current_popularity
+FROM known LEFT JOIN tracks t USING (fetch_id) LEFT JOIN ({TRACK_METADATA}) today ON today.track_id = known.track_id
+"""
+
+_HIT_FITS_LOOSELY = f"""
     (contains({_reduced("name")}, {_reduced("song")}) OR contains({_reduced("song")}, {_reduced("name")}))
     AND (list_has_any(
             list_transform(s.artists, lambda artist: {_reduced("artist")}),
             list_transform(c.artists, lambda artist: {_reduced("artist")}))
         OR {_reduced("c.artists[1]")} = {_reduced("performer")})
-""")
+"""
+
+_SYMMETRIC_TRACKS = _first_passing_hit(SEARCH_CANDIDATES, _HIT_FITS_LOOSELY)
 
 SYMMETRIC_RESOLUTION = f"""
 SELECT s.*, CASE

@@ -2,7 +2,7 @@
 
 from peakcast.plans.catalog_sql import RESOLVED_TRACKS
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, CURRENT_AUDIO, SONG_SUMMARY
-from peakcast.plans.expressions_sql import folded, stripped, without_guests
+from peakcast.plans.expressions_sql import folded, plain_words, stripped, without_guests
 
 LYRIC_CORPUS = "SELECT lyric_id, song, performer, lang, lyrics FROM lyric_pages"
 
@@ -34,6 +34,32 @@ def with_page(songs: str) -> str:
 
 ATTACHED_LYRICS = with_page(CHARTED_SONGS)
 
+_NAME_WORDS = f"""list_distinct({plain_words(without_guests("song"))}) AS title,
+    list_distinct({plain_words("performer")}) AS credit"""
+
+# Brute force over all pairs that share a title word, so only for small tables.
+SIMILAR_PAGES = f"""
+WITH songs AS (
+    SELECT *, unnest(title) AS word FROM (SELECT song, performer, {_NAME_WORDS} FROM ({CHARTED_SONGS}))
+), pages AS (
+    SELECT *, unnest(title) AS word FROM (SELECT lyric_id, {_NAME_WORDS} FROM ({SONG_PAGES}))
+), pairs AS (
+    SELECT song, performer, lyric_id, count(*) AS in_titles, max(len(s.title) + len(p.title)) - count(*) AS of_titles,
+        max(len(list_intersect(s.credit, p.credit))) AS in_credits,
+        max(least(len(s.credit), len(p.credit))) AS of_credits
+    FROM songs s JOIN pages p USING (word)
+    GROUP BY song, performer, lyric_id
+)
+SELECT song, performer, lyric_id, in_titles / of_titles AS title_similarity,
+    in_credits / of_credits AS credit_similarity,
+    row_number() OVER (
+        PARTITION BY song, performer
+        ORDER BY in_titles * in_credits / (of_titles * of_credits) DESC, in_titles / of_titles DESC, lyric_id DESC
+    )::INT AS match_rank
+FROM pairs
+WHERE of_credits > 0 AND 2 * in_titles * in_credits >= of_titles * of_credits
+"""
+
 SUSPECT_LYRICS = f"""
 SELECT lyric_id, song, performer, (len(string_split(lyrics, ' - ')) - 1)::INT AS n_hits
 FROM ({SONG_PAGES})
