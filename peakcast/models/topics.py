@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -78,6 +79,16 @@ class TopicModel:
             "topic", "place + 1 AS term_rank", "term", "termWeights[place] AS weight"
         )
 
+    def top_terms(self, n_terms: int = TERMS_PER_TOPIC) -> list[list[str]]:
+        """The terms that ``describe`` lists, topic by topic."""
+        names, topics = self.vocabulary.names, self.lda.describeTopics(n_terms).collect() if self.lda else []
+        return [[names[term_id] for term_id in topic.termIndices] for topic in sorted(topics)]
+
+    def probabilities(self) -> np.ndarray:
+        """Each topic's probability of each term of the vocabulary, with a row per topic."""
+        weights = self.lda.topicsMatrix().toArray().T if self.lda else np.empty((0, 0))
+        return weights / weights.sum(axis=1, keepdims=True)
+
     def infer(self, docs: DataFrame, min_weight: float = MIN_TOPIC_WEIGHT) -> DataFrame:
         """Put ``n_known``, the number of vocabulary terms, and the topic ``mixture`` in place of the ``terms``.
 

@@ -45,6 +45,11 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self._entries)
 
+    @property
+    def names(self) -> list[str]:
+        """The terms in the order of their ids."""
+        return [entry.term for entry in self._entries]
+
     def count_vectors(self, docs: DataFrame, into: str) -> DataFrame:
         """Add each document's term counts as a sparse vector indexed by ``term_id``."""
         return self._counter.transform(docs).withColumnRenamed("_counts", into)
@@ -72,5 +77,4 @@ class Vocabulary:
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        terms = [entry.term for entry in self._entries]
-        return CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_counts")
+        return CountVectorizerModel.from_vocabulary(self.names, inputCol="terms", outputCol="_counts")

@@ -8,6 +8,7 @@ from peakcast.inputs import Inputs
 from peakcast.jobs.training import Training
 from peakcast.models import topics
 from peakcast.models.convergence import fit_until_converged
+from peakcast.models.topic_comparison import compare_topics
 from peakcast.models.topics import TopicModel, Weighting
 from peakcast.operators import reports
 from peakcast.operators.joins import lookup_join
@@ -27,6 +28,13 @@ def fit_topics_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_and_reload(Inputs(spark, folder), "tfidf").describe()
 
 
+def compare_topic_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How coherent the topics of counts and those of TF-IDF weights are, and which of them correspond."""
+    docs = materialize(Inputs(spark, folder).stemmed_pages)
+    compared = compare_topics(_saved_model(docs, "counts"), _saved_model(docs, "tfidf"), docs)
+    return compared.toDF(*(name.replace("first_", "count_").replace("second_", "tfidf_") for name in compared.columns))
+
+
 def topic_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each lyric's topic mixture as ten feature columns."""
     docs = materialize(Inputs(spark, folder).stemmed_pages)
@@ -64,6 +72,10 @@ def topic_fit_convergence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_and_reload(inputs: Inputs, weighting: Weighting) -> TopicModel:
-    with TableStore.create(inputs.spark, "topics").update() as store:
-        TopicModel.fit(materialize(inputs.stemmed_pages), "lyric_id", weighting).save(store)
+    return _saved_model(materialize(inputs.stemmed_pages), weighting)
+
+
+def _saved_model(docs: DataFrame, weighting: Weighting) -> TopicModel:
+    with TableStore.create(docs.sparkSession, "topics").update() as store:
+        TopicModel.fit(docs, "lyric_id", weighting).save(store)
     return TopicModel.load(store)
