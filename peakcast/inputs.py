@@ -11,24 +11,35 @@ from peakcast.operators import catalog, charts, lyrics
 from peakcast.operators.posts import SONG_WEEK, posts_before_weeks
 from peakcast.operators.terms import WordRules, stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
+from peakcast.sources.store import TableStore
 from peakcast.sources.tables import locate_table, read_table, spread
 
+SONG_LINKS = "song_links"
+PAGE_LINKS = "page_links"
+
 
 @dataclass
 class Inputs:
-    """The raw tables in ``folder``. All DataFrames here are lazy; a job stores those that it uses more than once."""
+    """The raw tables in ``folder``. All DataFrames here are lazy; a job stores those that it uses more than once.
+
+    ``links`` is the output folder of the repair job, if songs are to get the tracks and pages that it found for them.
+    """
 
     spark: SparkSession
     folder: str
+    links: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """A raw table, with its declared schema."""
         return read_table(self.spark, self.folder, name)
 
+    def size(self, name: str) -> int:
+        """The bytes of a raw table's files."""
+        return locate_table(self.spark, self.folder, name).size()
+
     def fingerprint(self, name: str) -> str:
         """A text that changes when a raw table does, found without reading the table."""
-        path = locate_table(self.spark, self.folder, name)
-        return f"{path.location}, {path.size()} bytes, modified at {path.modified()}"
+        return locate_table(self.spark, self.folder, name).fingerprint()
 
     @cached_property
     def history(self) -> DataFrame:
@@ -55,6 +66,16 @@ class Inputs:
         """The hits of the last catalogue search for each query."""
         return catalog.search_candidates(self.table("search_results"))
 
+    @cached_property
+    def track_links(self) -> DataFrame | None:
+        """The ``track_id`` that the repair job found for a title and credit."""
+        return self.links and TableStore(self.spark, self.links).read(SONG_LINKS).where("track_source = 'catalog'")
+
+    @cached_property
+    def page_links(self) -> DataFrame | None:
+        """The ``lyric_id`` that the repair job found for a ``song_id``."""
+        return self.links and TableStore(self.spark, self.links).read(PAGE_LINKS)
+
     @cached_property
     def pages(self) -> DataFrame:
         """The lyric pages that are songs, without section headers."""

@@ -16,10 +16,11 @@ from peakcast.functions.tiers import CHART_SIZE, HIT_TIERS, UNRANKED
 from peakcast.inputs import Inputs
 from peakcast.jobs import candidates
 from peakcast.jobs.languages import english_filter_of, note_unjudged
+from peakcast.models.attribution import explain_scores
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.topics import TopicModel, topic_columns
 from peakcast.operators import charts, metrics
-from peakcast.operators.enrichment import BY_TAG, EnglishFilter, enrich_candidates, page_shares
+from peakcast.operators.enrichment import BY_TAG, EnglishFilter, add_lyric_shares, add_post_shares, page_shares
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import newest_pages
 from peakcast.operators.shortlist import format_digest, format_messages, rank_hits
@@ -65,13 +66,18 @@ class Models:
 
 
 def enrich(rows: DataFrame, inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG) -> DataFrame:
-    """Add sentiment to candidates that have a ``source`` and lie in ``weeks``, and drop those that get none."""
-    return enrich_candidates(rows, inputs.pages, inputs.posts_before(weeks), inputs.table("lexicon"), english)
+    """Add sentiment to candidates that have a ``source`` and lie in ``weeks``, and drop those that get none.
+
+    Posts are looked up only for the candidates whose lyrics could be scored.
+    """
+    lexicon = inputs.table("lexicon")
+    worded = add_lyric_shares(rows, inputs.pages, lexicon, english, inputs.page_links)
+    return add_post_shares(worded, inputs.posts_before(weeks), lexicon, english)
 
 
 def charted_candidates(inputs: Inputs, history: DataFrame) -> DataFrame:
     """The candidates of the editions in the stored table ``history``, with the ``source`` ``chart``."""
-    resolved = candidates.resolve_chart(history, inputs.search_candidates)
+    resolved = candidates.resolve_chart(history, inputs.search_candidates, inputs.track_links)
     rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
     return rows.withColumn("source", F.lit("chart"))
 
@@ -92,16 +98,30 @@ def page_features(inputs: Inputs, models: Models) -> DataFrame:
     return _with_topics(newest.join(page_shares(pages, inputs.table("lexicon")), "lyric_id"), pages, inputs, models)
 
 
-def classify(features: DataFrame, models: Models) -> DataFrame:
+def classify(features: DataFrame, models: Models, more_columns: Sequence[str] = ()) -> DataFrame:
     """Predict the tiers of candidates that have all their features. ``label`` is the tier that they stand in now."""
     predicted = models.classifier.predict(features.fillna(UNCHARTED_FEATURES))
-    return charts.with_tier(predicted, "label").select(*SCORE_COLUMNS)
+    return charts.with_tier(predicted, "label").select(*SCORE_COLUMNS, *more_columns)
+
+
+def candidate_features(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
+    """Add topics to a stored table of enriched candidates."""
+    pages = inputs.pages.join(enriched.select("lyric_id").distinct(), "lyric_id", "left_semi")
+    return _with_topics(enriched, pages, inputs, models)
 
 
 def predict_tiers(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
     """Add topics to a stored table of enriched candidates, and ``classify`` them."""
-    pages = inputs.pages.join(enriched.select("lyric_id").distinct(), "lyric_id", "left_semi")
-    return classify(_with_topics(enriched, pages, inputs, models), models)
+    return classify(candidate_features(enriched, inputs, models), models)
+
+
+def explain_candidates(inputs: Inputs, model_folder: str, weeks: Period = SCORING_PERIOD) -> DataFrame:
+    """The hit score of each chart and playlist candidate of ``weeks``, split by feature; see ``explain_scores``."""
+    models = Models.load(inputs.spark, model_folder)
+    features = candidate_features(materialize(enrich_both_sources(inputs, weeks, models.english)), inputs, models)
+    saved = TableStore(inputs.spark, model_folder)
+    explained = explain_scores(features.fillna(UNCHARTED_FEATURES), models.classifier, saved)
+    return explained.select("source", *CHART_ROW, "hit_score", "base_score", "features", "contributions")
 
 
 def score_candidates(rows: DataFrame, source: str, inputs: Inputs, models: Models, weeks: Period) -> DataFrame:
@@ -132,13 +152,14 @@ def shortlist_from_chart(
     weeks: Period = SCORING_PERIOD,
     hit_tiers: Sequence[int] = HIT_TIERS,
     as_of: date | None = None,
+    links: str | None = None,
 ) -> DataFrame:
     """Score the rising songs of every chart edition in ``weeks``, and publish and return their digests.
 
     With ``as_of``, only each chart's latest edition up to that day is scored. It is dated with that day, and judged
-    by the posts of the two weeks before it.
+    by the posts of the two weeks before it. ``links`` is an output folder of the repair job.
     """
-    inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
+    inputs, models = Inputs(spark, input_folder, links), Models.load(spark, model_folder)
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="chart")
         history = materialize(_select_runs(inputs.history, weeks, as_of))
@@ -156,12 +177,14 @@ def shortlist_from_playlists(
     weeks: Period = SCORING_PERIOD,
     hit_tiers: Sequence[int] = PLAYLIST_HIT_TIERS,
     as_of: date | None = None,
+    links: str | None = None,
 ) -> DataFrame:
     """Score the uncharted and rising tracks of the playlists in ``weeks``, and publish and return their digests.
 
     With ``as_of``, only each chart's latest playlists up to that day are scored, against its latest edition.
+    ``links`` is an output folder of the repair job.
     """
-    inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
+    inputs, models = Inputs(spark, input_folder, links), Models.load(spark, model_folder)
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="playlist")
         history = materialize(_select_runs(inputs.history, weeks, as_of))

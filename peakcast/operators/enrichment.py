@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.lyrics import attach_page, filter_language, newest_pages
+from peakcast.operators.lyrics import filter_language, find_pages
 from peakcast.operators.posts import SONG_WEEK, newest_posts, post_opinions
 from peakcast.operators.ranking import largest_group, number_rows
 from peakcast.operators.sentiment import lyric_sentiment, opinion_shares
@@ -30,9 +30,11 @@ class EnglishFilter:
 BY_TAG = EnglishFilter()
 
 
-def english_opinions(songs: DataFrame, posts: DataFrame, english: EnglishFilter = BY_TAG) -> DataFrame:
+def english_opinions(
+    songs: DataFrame, posts: DataFrame, english: EnglishFilter = BY_TAG, on_the_day: bool = False
+) -> DataFrame:
     """The English opinions among each song's 100 newest posts. The cap comes first."""
-    return post_opinions(english.posts(newest_posts(songs, posts)))
+    return post_opinions(english.posts(newest_posts(songs, posts, on_the_day)))
 
 
 def drop_unscored(shares: DataFrame, prefix: str) -> DataFrame:
@@ -65,24 +67,34 @@ def page_shares(english_pages: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def add_post_shares(
-    candidates: DataFrame, posts: DataFrame, lexicon: DataFrame, english: EnglishFilter = BY_TAG
+    candidates: DataFrame,
+    posts: DataFrame,
+    lexicon: DataFrame,
+    english: EnglishFilter = BY_TAG,
+    on_the_day: bool = False,
 ) -> DataFrame:
-    """The candidates that have recent opinions, with ``n_posts`` and its shares, numbered anew per source and run."""
+    """The candidates that have recent opinions, with ``n_posts`` and its shares, numbered anew per source and run.
+
+    With ``on_the_day``, posts that were fetched after a candidate's week do not count.
+    """
     candidates, run = materialize(candidates), ["source", *RUN]
-    shares = opinion_shares(english_opinions(candidates, posts, english), lexicon)
+    shares = opinion_shares(english_opinions(candidates, posts, english, on_the_day), lexicon)
     enriched = lookup_join(candidates, shares, SONG_WEEK)
     return number_rows(enriched, run, ["ordinal"], "ordinal", largest_group(candidates, run))
 
 
-def enrich_candidates(
-    candidates: DataFrame, pages: DataFrame, posts: DataFrame, lexicon: DataFrame, english: EnglishFilter = BY_TAG
+def add_lyric_shares(
+    candidates: DataFrame,
+    pages: DataFrame,
+    lexicon: DataFrame,
+    english: EnglishFilter = BY_TAG,
+    page_links: DataFrame | None = None,
 ) -> DataFrame:
-    """The candidates that have English lyrics and recent posts, with their page's id and tag and their six shares.
+    """The candidates that have English lyrics, with their page's id and tag and its three shares.
 
-    A page is scored once however many weeks and charts use it, and posts are looked up only for candidates whose page
-    could be scored.
+    A page is scored once however many weeks and charts use it. A charted candidate follows its song's ``page_links``.
     """
-    with_page = materialize(attach_page(candidates, newest_pages(pages)))
+    links = page_links and page_links.withColumnRenamed("song_id", "chart_song_id")
+    with_page = materialize(find_pages(candidates, pages, links))
     used_pages = pages.join(with_page.select("lyric_id").distinct(), "lyric_id", "left_semi")
-    lyric_shares = page_shares(english.lyrics(used_pages, "lyric_id"), lexicon)
-    return add_post_shares(lookup_join(with_page, lyric_shares, ["lyric_id"]), posts, lexicon, english)
+    return lookup_join(with_page, page_shares(english.lyrics(used_pages, "lyric_id"), lexicon), ["lyric_id"])
