@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.columns import MODEL_FEATURES
+from peakcast.functions.tiers import CHART_SIZE, peak_tier
 from peakcast.inputs import Inputs
 from peakcast.jobs.languages import DetectedEnglish, english_filter_of, note_unjudged
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.features import FeatureSet, impute_key
-from peakcast.models.sampling import split_train_test
+from peakcast.models.sampling import SEED, split_train_test
 from peakcast.models.topics import PASSES, TopicModel, Weighting, topic_columns
 from peakcast.models.vocabulary import VocabularyLimits
-from peakcast.operators import charts, enrichment, lyrics, metrics, sentiment
+from peakcast.operators import bootstrap, charts, enrichment, lyrics, metrics, sentiment
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
 from peakcast.sources.files import read_csv_table
@@ -79,6 +80,7 @@ class Training:
     def _claim_store(self) -> None:
         settings = {"weighting": self.weighting, "passes": self.passes, **asdict(self.limits)}
         settings |= {"period": str(self.period), "holdout": self.holdout, "detect_language": self.detect_language}
+        settings |= {"links": self.inputs.links.rstrip("/")} if self.inputs.links else {}
         self.store.claim(inputs=self.inputs.folder.rstrip("/"), **settings)
 
     def _stages(self) -> dict[str, Callable[[Save], None]]:
@@ -102,7 +104,8 @@ class Training:
         save(charts.song_summary(filter_period(self.store.read("chart_ingest"), self.period), self.inputs.audio))
 
     def _curate_songs(self, save: Save) -> None:
-        save(lyrics.curate_songs(self.store.read("song_summary"), self.inputs.pages, self.inputs.table("song_edits")))
+        songs, edits = self.store.read("song_summary"), self.inputs.table("song_edits")
+        save(lyrics.curate_songs(songs, self.inputs.pages, edits, self.inputs.page_links))
 
     def _score_posts(self, save: Save) -> None:
         english = DetectedEnglish.fit(self.store, self.inputs) if self.detect_language else enrichment.BY_TAG
@@ -148,10 +151,14 @@ def train_and_evaluate(
     passes: int = PASSES,
     limits: VocabularyLimits = VocabularyLimits(),
     detect_language: bool = False,
+    links: str | None = None,
 ) -> TableStore:
-    """Run or resume the whole training job, and return its output folder, which the scoring jobs take as models."""
-    store = TableStore(spark, output_folder)
-    Training(Inputs(spark, input_folder), store, period, holdout, weighting, passes, limits, detect_language).run()
+    """Run or resume the whole training job, and return its output folder, which the scoring jobs take as models.
+
+    With ``links``, an output folder of the repair job, songs also get the lyrics that it found for them.
+    """
+    inputs, store = Inputs(spark, input_folder, links), TableStore(spark, output_folder)
+    Training(inputs, store, period, holdout, weighting, passes, limits, detect_language).run()
     return store
 
 
@@ -161,6 +168,22 @@ def train_for_scoring(spark: SparkSession, input_folder: str, detect_language: b
     return train_and_evaluate(spark, input_folder, folder, holdout=False, detect_language=detect_language).root
 
 
+def evaluate_with_intervals(store: TableStore, n_replicates: int = bootstrap.N_REPLICATES) -> DataFrame:
+    """The accuracy and curve areas of a finished training run with 95% intervals, beside those of a simple guess.
+
+    The scorer ``forest`` is judged on the held-out songs. ``debut`` takes a song's first position for its peak, has
+    learned nothing, and is judged on all songs. ``gain`` is the forest's lead over it on the held-out songs.
+    """
+    held_out = store.read("predictions").where("split = 'test'")
+    debut = F.col("debut_position")
+    guesses = {"prediction": peak_tier(debut), "hit_score": (CHART_SIZE + 1 - debut) / CHART_SIZE}
+    guessed = store.read("training_features").withColumns(guesses)
+    scorers = {"forest": held_out, "debut": guessed, "rival": guessed.join(held_out, "song_id", "left_semi")}
+    replicates = bootstrap.replicate_metrics(scorers, SEED, n_replicates)
+    gains = bootstrap.paired_differences(replicates, "forest", "rival", "gain")
+    return bootstrap.percentile_intervals(replicates.union(gains), ["forest", "debut", "gain"])
+
+
 def train_from_feature_table(
     spark: SparkSession, csv_path: str, features: Sequence[str], output_folder: str, topics_from: str | None = None
 ) -> TableStore:

@@ -43,20 +43,27 @@ def curve_areas(scored: DataFrame, score: str = "hit_score", positive: Column |
     if positive is None:
         positive = F.col("label").isin(*HIT_TIERS)
     thresholds = scored.groupBy(score).agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
-    points = running_totals(thresholds, [F.desc(score)], ["pos", "neg"]).selectExpr(
+    return areas_at_thresholds(thresholds, score)
+
+
+def areas_at_thresholds(thresholds: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``curve_areas`` of each group, from the numbers ``pos`` and ``neg`` of its rows at each distinct score."""
+    points = running_totals(thresholds, [F.desc(score)], ["pos", "neg"], by).selectExpr(
+        *by,
         "pos",
         "neg",
         "running_pos - pos / 2 AS mean_true_positives",
         "try_divide(running_pos, running_pos + running_neg) AS precision",
         "try_divide(running_pos - pos, running_pos + running_neg - pos - neg) AS previous_precision",
     )
-    sums = points.selectExpr(
-        "coalesce(sum(pos), 0) AS n_positive",
-        "coalesce(sum(neg), 0) AS n_negative",
-        "sum(neg * mean_true_positives) AS roc",
-        "sum(pos * (precision + coalesce(previous_precision, precision)) / 2) AS pr",
+    sums = points.groupBy(*by).agg(
+        F.expr("coalesce(sum(pos), 0) AS n_positive"),
+        F.expr("coalesce(sum(neg), 0) AS n_negative"),
+        F.expr("sum(neg * mean_true_positives) AS roc"),
+        F.expr("sum(pos * (precision + coalesce(previous_precision, precision)) / 2) AS pr"),
     )
     return sums.selectExpr(
+        *by,
         "n_positive",
         "n_negative",
         "IF(n_positive > 0 AND n_negative > 0, roc / n_positive / n_negative, NULL) AS area_roc",

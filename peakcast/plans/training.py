@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.columns import CHART_AUDIO_FEATURES, MODEL_FEATURES
 from peakcast.inputs import Inputs
-from peakcast.jobs.training import Training, train_and_evaluate
+from peakcast.jobs.training import Training, evaluate_with_intervals, train_and_evaluate
 from peakcast.models import experiments, sampling
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.features import FeatureSet
@@ -65,6 +65,11 @@ def evaluate_tier_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_and_evaluate(spark, folder, new_folder(spark, "training")).read("evaluation")
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95% intervals for the held-out accuracy and curve areas, and for their lead over guessing from the debut."""
+    return evaluate_with_intervals(train_and_evaluate(spark, folder, new_folder(spark, "training")))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much the trained classifier relies on each of its 33 features."""
     train = sampling.split_train_test(training_features(spark, folder)).where("split = 'train'")
