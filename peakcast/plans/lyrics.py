@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG
 from peakcast.functions.titles import post_query
-from peakcast.inputs import Inputs
+from peakcast.inputs import SONG_LINKS, Inputs
+from peakcast.jobs import recovery
 from peakcast.jobs.ingest import export_lyric_corpus
 from peakcast.operators import lyrics, reports
 from peakcast.operators.charts import charted_songs
@@ -41,6 +42,17 @@ def attach_lyrics(spark: SparkSession, folder: str) -> DataFrame:
     return lyrics.attach_lyrics(charted_songs(inputs.history), inputs.pages)
 
 
+def match_lyrics_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lyric page whose title and credit resemble those of a charted song, most similar first."""
+    inputs = Inputs(spark, folder)
+    return lyrics.similar_pages(charted_songs(inputs.history), inputs.pages)
+
+
+def recover_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a track and a lyric page for every charted song, searching further where the exact lookups fail."""
+    return recovery.recover_failed_lookups(spark, folder, new_folder(spark, "links")).read(SONG_LINKS)
+
+
 def curate_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the training songs that have audio and lyrics, after the editors' fixes and blocks."""
     inputs = Inputs(spark, folder)

@@ -11,6 +11,7 @@ from peakcast.plans import (
     catalog_sql,
     charts,
     charts_sql,
+    links_sql,
     lyrics,
     lyrics_sql,
     posts,
@@ -40,6 +41,8 @@ STATED_IN_SQL = {
     catalog.union_playlists: catalog_sql.PLAYLIST_UNION,
     catalog.search_candidates: catalog_sql.SEARCH_CANDIDATES,
     catalog.search_queries: catalog_sql.SEARCH_QUERIES,
+    catalog.search_catalog: catalog_sql.CATALOG_HITS,
+    catalog.tracks_as_of: catalog_sql.TRACKS_AS_OF,
     catalog.resolve_tracks: catalog_sql.RESOLVED_TRACKS,
     catalog.resolve_tracks_symmetric: catalog_sql.SYMMETRIC_RESOLUTION,
     catalog.distinct_tracks: catalog_sql.CHART_TRACKS,
@@ -54,6 +57,8 @@ STATED_IN_SQL = {
     lyrics.load_lyrics: lyrics_sql.SONG_PAGES,
     lyrics.suspect_lyrics: lyrics_sql.SUSPECT_LYRICS,
     lyrics.attach_lyrics: lyrics_sql.ATTACHED_LYRICS,
+    lyrics.match_lyrics_similar: lyrics_sql.SIMILAR_PAGES,
+    lyrics.recover_failed_lookups: links_sql.SONG_LINKS,
     lyrics.curate_songs: lyrics_sql.CURATED_SONGS,
     lyrics.find_songs: lyrics_sql.EDITED_SONGS,
     lyrics.slice_songs: lyrics_sql.WORKING_SET,
@@ -61,6 +66,7 @@ STATED_IN_SQL = {
     posts.clean_posts: posts_sql.CLEAN_POSTS,
     posts.newest_song_posts: posts_sql.NEWEST_SONG_POSTS,
     posts.match_posts_by_keywords: posts_sql.KEYWORD_MATCHES,
+    posts.search_post_index: posts_sql.KEYWORD_MATCHES,
     posts.collect_posts: posts_sql.POST_LISTS,
     posts.count_unscored: posts_sql.UNSCORED_COUNTS,
     sentiment.score_sentiment: sentiment_sql.POST_SCORES,
