@@ -1,7 +1,8 @@
 """Forecasting what the digest promises: which of a week's candidates will rank in next week's top 15.
 
 The tier classifier learns from songs at the end of their run. This job learns from past candidates just as scoring
-saw them, so it knows nothing that would not be known on the day.
+sees them, so it knows nothing of their later chart weeks. Catalogue records and posts are those at hand now, though;
+``jobs.replay`` goes back to what had been fetched on the day.
 """
 
 from __future__ import annotations

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES
+from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES, POST_SHARES
 from peakcast.inputs import Inputs
-from peakcast.jobs import forecast, scoring
+from peakcast.jobs import forecast, replay, scoring
 from peakcast.jobs.training import train_for_scoring
 from peakcast.periods import SCORING_PERIOD, filter_period
 from peakcast.sources.scratch import materialize, new_folder
@@ -22,6 +22,11 @@ def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(scored.select("source", *CHART_ROW, "label", "prediction", "hit_score"), "predictions")
 
 
+def explain_hit_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each candidate got its hit score: a base score, and a contribution from each of the 33 features."""
+    return scoring.explain_candidates(Inputs(spark, folder), train_for_scoring(spark, folder))
+
+
 def shortlist_from_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Top 15 digest for every chart edition."""
     models = train_for_scoring(spark, folder)
@@ -50,6 +55,13 @@ def train_and_shortlist_detected(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("source", *CHART_ROW, *evidence, n_train, "prediction", "hit_score", "hit_rank")
 
 
+def replay_shortlists(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every scoring week from what had been fetched by its day, and check its shortlists a week later."""
+    scored = replay.replay_shortlists(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "replay"))
+    evidence = ("ordinal", "fetch_id", "popularity", "n_posts", *POST_SHARES)
+    return scored.select("source", *CHART_ROW, *evidence, "prediction", "hit_score", "hit_rank", "next_position")
+
+
 def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     """Each charted candidate's chance of ranking in next week's top 15, learned from earlier weeks' candidates."""
     return forecast.forecast_next_week(spark, folder, new_folder(spark, "forecast")).read("forecasts")
