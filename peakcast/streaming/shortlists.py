@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.columns import RUN
+from peakcast.columns import AUDIO_FEATURES, RUN
 from peakcast.inputs import Inputs
 from peakcast.jobs.candidates import playlist_candidates
 from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, classify, page_features
 from peakcast.operators.catalog import current_snapshots
 from peakcast.operators.charts import chart_runs
 from peakcast.operators.enrichment import add_post_shares
-from peakcast.operators.lyrics import attach_page
+from peakcast.operators.joins import fetch_rows
+from peakcast.operators.lyrics import PAGE_KEYS, attach_page, page_keys
+from peakcast.operators.posts import posts_before_days
 from peakcast.operators.shortlist import format_digest
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
-from peakcast.sources.scratch import scratch_scope
+from peakcast.sources.buckets import buckets_for
+from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 from peakcast.streaming.feeds import fold_into
 
 SNAPSHOTS = "snapshots"
+CHARTS = "scored_charts"
+CATALOG = "scored_tracks"
+PAGES = "page_features"
 
 _PAGE_INPUTS = ("lyric_pages", "lexicon", "word_forms", "suffix_rules")
 
@@ -42,31 +48,40 @@ def start_weekly_shortlist(
     A run's two lists may arrive apart, and a retaken snapshot replaces its list. So the current snapshots are stored,
     and every run that a micro-batch touches is scored anew from them. What scoring needs of the charts, the catalogue
     and the lyrics is stored too, and is worked out again only at a start that finds its files or the models changed.
+
+    A micro-batch reads only the charts and posts of its own weeks. The catalogue and the pages are bucketed by their
+    keys, so the batch's keys go to them, and they are never shuffled.
     """
 
-    def prepared(name: str, build: Callable[[], DataFrame], *tables: str) -> DataFrame:
-        origin = [models.folder, str(weeks), *map(inputs.fingerprint, tables)]
+    def prepare(name: str, build: Callable[[], DataFrame], tables: Sequence[str], keys: Sequence[str] = ()) -> None:
+        origin = [models.folder, str(weeks), list(keys), *map(inputs.fingerprint, tables)]
         if store.notes.get(name) != origin:
             with scratch_scope(store.spark), store.update():
                 store.claim(shortlist="playlist")
-                store.write(name, build())
+                if keys:
+                    store.write_bucketed(name, build(), keys, buckets_for(store.spark, inputs.size(tables[0])))
+                else:
+                    store.write(name, build(), "week", store.parts(name))
                 store.notes[name] = origin
-        return store.read(name)
 
-    history = prepared("scored_charts", lambda: filter_period(inputs.history, weeks), "chart_entries")
-    metadata = prepared("track_metadata", lambda: inputs.track_metadata, "tracks")
-    features = prepared("audio_features", lambda: inputs.audio_features, "audio_payloads")
-    pages = prepared("page_features", lambda: page_features(inputs, models), *_PAGE_INPUTS)
-    lexicon = inputs.table("lexicon")
+    def catalog_rows() -> DataFrame:
+        return inputs.track_metadata.join(inputs.audio_features.drop("payload_id"), "track_id", "left")
+
+    prepare(CHARTS, lambda: filter_period(inputs.history, weeks), ["chart_entries"])
+    prepare(CATALOG, catalog_rows, ["tracks", "audio_payloads"], ["track_id"])
+    prepare(PAGES, lambda: page_features(inputs, models), _PAGE_INPUTS, PAGE_KEYS)
+    catalog, pages, lexicon = store.read(CATALOG), store.read(PAGES), inputs.table("lexicon")
 
     def fold(batch: DataFrame) -> None:
         runs = chart_runs(batch)
         touched = distinct_parts(runs, "week")
-        span = Period(date.fromisoformat(min(touched)), date.fromisoformat(max(touched))) if touched else weeks
         snapshots = store.merge(SNAPSHOTS, batch, "week", current_snapshots).join(runs, list(RUN), "left_semi")
-        candidates = playlist_candidates(filter_period(history, span), snapshots, metadata, features)
-        with_page = attach_page(candidates.withColumn("source", F.lit("playlist")), pages)
-        enriched = add_post_shares(with_page, inputs.posts_before(span), lexicon, models.english)
+        tracks = fetch_rows(catalog, snapshots.select(F.explode("items.track.id").alias("track_id")))
+        records = tracks.drop(*AUDIO_FEATURES), tracks.select("track_id", *AUDIO_FEATURES)
+        candidates = materialize(playlist_candidates(store.read(CHARTS, touched), snapshots, *records))
+        with_page = attach_page(candidates, fetch_rows(pages, page_keys(candidates)))
+        posts = posts_before_days(inputs.table("posts"), map(date.fromisoformat, touched))
+        enriched = add_post_shares(with_page.withColumn("source", F.lit("playlist")), posts, lexicon, models.english)
         store.replace_rows(SCORES, classify(enriched, models), runs, "week")
         digests = format_digest(runs, store.read(SCORES, touched), hit_tiers).drop("n_songs")
         store.replace_rows(OUTBOX, digests, runs, "week")
