@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,22 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast import plans
 from peakcast.functions.tiers import HIT_TIERS, N_TIERS
 from peakcast.inputs import Inputs
-from peakcast.jobs import forecast, ingest, scoring, upserts
-from peakcast.jobs.training import train_and_evaluate, train_from_feature_table
-from peakcast.models.topics import PASSES
+from peakcast.jobs import forecast, ingest, post_index, recovery, replay, scoring, upserts
+from peakcast.jobs.training import evaluate_with_intervals, train_and_evaluate, train_from_feature_table
+from peakcast.models.topic_comparison import compare_topics
+from peakcast.models.topics import PASSES, TopicModel
 from peakcast.models.vocabulary import VocabularyLimits
 from peakcast.operators.charts import charted_songs
+from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
 from peakcast.sources.files import write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
 from peakcast.sources.store import TableStore
+from peakcast.sources.tables import small_table
 from peakcast.streaming import charts, posts, settled, shortlists
 from peakcast.streaming.feeds import FEED_FORMATS, read_feed
 
 # Each streaming job, the table that it reads as a stream, and the options that it cannot do without.
 _STREAMS = {
     "archive": ("posts", ()),
+    "index": ("posts", ()),
     "newest-posts": ("posts", ()),
     "sentiment": ("posts", ("inputs",)),
     "settled-sentiment": ("posts", ("inputs",)),
@@ -49,6 +53,8 @@ _COMBINED_TABLES = {
     posts.NEWEST_POSTS: posts.read_newest_posts,
     posts.WEEKLY_SHARES: posts.read_post_sentiment,
     posts.DAILY_MENTIONS: posts.read_keyword_mentions,
+    post_index.POSTING_LISTS: post_index.read_index_summary,
+    settled.SETTLED_SHARES: settled.read_settled_sentiment,
 }
 
 
@@ -115,14 +121,47 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
         upserts.merge_chart_delivery(store, delivery.table("chart_entries"))
     elif args.into == "catalog":
         upserts.merge_catalog_delivery(store, delivery.table("tracks"), delivery.table("audio_payloads"))
+    elif args.into == "index":
+        post_index.merge_post_delivery(store, delivery.table("posts"))
     else:
         upserts.merge_lyric_delivery(store, delivery.table("lyric_pages"), delivery.word_rules)
 
 
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = "query string, since timestamp, until timestamp"
+    search = small_table(spark, [(args.query, args.since, args.until)], schema)
+    _deliver(post_index.search_posts(TableStore(spark, args.index), search).select("post_id", "ts"), args)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    n_songs = recovery.recover_failed_lookups(spark, args.inputs, args.links).notes["n_songs"]
+    print(", ".join(f"{n_songs.get(status, 0)} {status}" for status in ("found", "recovered", "open")))
+
+
+def _intervals(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(evaluate_with_intervals(TableStore(spark, args.models)).orderBy("metric", "scorer"), args)
+
+
+def _compare_topics(spark: SparkSession, args: argparse.Namespace) -> None:
+    first, second = (TableStore(spark, folder) for folder in (args.first, args.second))
+    docs = stem_corpus(first.read("topic_corpus").select("song_id", "lyrics"), Inputs(spark, args.inputs).word_rules)
+    _deliver(compare_topics(TopicModel.load(first), TopicModel.load(second), docs).where("is_match"), args)
+
+
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(scoring.explain_candidates(Inputs(spark, args.inputs), args.models, Period(args.start, args.end)), args)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    replay.replay_shortlists(spark, args.inputs, args.models, args.output, Period(args.start, args.end))
+    outcomes = TableStore(spark, args.output).read(replay.REPLAYED_OUTCOMES)
+    outcomes.groupBy("source", "came_true").count().orderBy("source", "came_true").show()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     common = (spark, args.inputs, args.models, Period(args.start, args.end), args.holdout)
     limits = VocabularyLimits(args.max_occurrences, args.min_documents)
-    store = train_and_evaluate(*common, args.weighting, args.passes, limits, args.detect_language)
+    store = train_and_evaluate(*common, args.weighting, args.passes, limits, args.detect_language, args.links)
     if args.holdout:
         store.read("evaluation").show()
 
@@ -143,9 +182,10 @@ def _shortlist_days(spark: SparkSession, args: argparse.Namespace) -> None:
 def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
     common = (spark, args.inputs, args.models, args.outbox, Period(args.start, args.end))
     if args.source == "chart":
-        digests = scoring.shortlist_from_chart(*common, args.tiers or HIT_TIERS, args.as_of)
+        digests = scoring.shortlist_from_chart(*common, args.tiers or HIT_TIERS, args.as_of, args.links)
     else:
-        digests = scoring.shortlist_from_playlists(*common, args.tiers or scoring.PLAYLIST_HIT_TIERS, args.as_of)
+        tiers = args.tiers or scoring.PLAYLIST_HIT_TIERS
+        digests = scoring.shortlist_from_playlists(*common, tiers, args.as_of, args.links)
     latest = digests.orderBy(digests.week.desc(), "chart_id").first()
     print(f"Chart {latest.chart_id}, {latest.week}\n{latest.message}" if latest else "No runs in these weeks.")
 
@@ -203,10 +243,21 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--default", type=_assignment, action="append", default=[], metavar="COLUMN=[VALUE]")
 
     merge = command("merge", _merge, "merge a delivery into stored tables")
-    merge.add_argument("into", choices=["charts", "catalog", "dictionary"])
+    merge.add_argument("into", choices=["charts", "catalog", "dictionary", "index"])
     merge.add_argument("delivery", help="folder with the delivered raw tables")
     merge.add_argument("store", help="output folder")
 
+    search = command("search", _search, "find the indexed posts that hold all of some words")
+    search.add_argument("index", help="output folder of the post index")
+    search.add_argument("query")
+    search.add_argument("--since", type=_instant, help="first time, in UTC unless it says otherwise")
+    search.add_argument("--until", type=_instant, help="first time that no longer counts")
+    _add_output_options(search)
+
+    repair = command("repair", _repair, "find tracks and lyrics for the songs whose exact lookups fail")
+    repair.add_argument("inputs", help="folder of raw tables")
+    repair.add_argument("links", help="output folder")
+
     train = command("train", _train, "train the models, or resume a stopped training run")
     train.add_argument("inputs", help="folder of raw tables")
     train.add_argument("models", help="output folder")
@@ -218,6 +269,29 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--max-occurrences", type=int, default=limits.max_occurrences, help="commoner stems are dropped")
     train.add_argument("--min-documents", type=int, default=limits.min_documents, help="rarer stems are dropped")
     train.add_argument("--detect-language", action="store_true", help="judge English from the texts, not their tags")
+    train.add_argument("--links", help="output folder of a repair run")
+
+    intervals = command("intervals", _intervals, "give a training run's held-out figures confidence intervals")
+    intervals.add_argument("models", help="output folder of a training run")
+    _add_output_options(intervals)
+
+    topics = command("compare-topics", _compare_topics, "pair the topics of two training runs on the same songs")
+    topics.add_argument("inputs", help="folder of raw tables")
+    topics.add_argument("first", help="output folder of a training run")
+    topics.add_argument("second", help="output folder of another")
+    _add_output_options(topics)
+
+    explain = command("explain", _explain, "split each candidate's hit score by feature")
+    explain.add_argument("inputs", help="folder of raw tables")
+    explain.add_argument("models", help="output folder of a training run")
+    _add_period_options(explain, SCORING_PERIOD)
+    _add_output_options(explain)
+
+    past = command("replay", _replay, "score past weeks from what was known then, and check their shortlists")
+    past.add_argument("inputs", help="folder of raw tables")
+    past.add_argument("models", help="output folder of a training run")
+    past.add_argument("output", help="output folder")
+    _add_period_options(past, SCORING_PERIOD)
 
     retrain = command("retrain", _retrain, "train the classifier on chosen columns of a stored feature table")
     retrain.add_argument("csv", help="CSV files with song_id, label and the features")
@@ -244,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_period_options(shortlist, SCORING_PERIOD)
     shortlist.add_argument("--tiers", type=int, nargs="+", choices=range(N_TIERS), help="tiers that count as hits")
     shortlist.add_argument("--as-of", type=date.fromisoformat, help="score only what is current on this day")
+    shortlist.add_argument("--links", help="output folder of a repair run")
 
     stream = command("stream", _stream, "keep stored tables current from a landing folder")
     stream.add_argument("job", choices=list(_STREAMS))
@@ -268,6 +343,11 @@ def _add_period_options(parser: argparse.ArgumentParser, default: Period) -> Non
     parser.add_argument("--end", type=date.fromisoformat, default=default.end, help="last week; %(default)s")
 
 
+def _instant(text: str) -> str:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.rpartition("=")
     if not equals:
