@@ -17,6 +17,7 @@ from peakcast.llm.quality import QualityModel
 from peakcast.llm.queries import N_SHARDS, SOURCE_WEIGHTS
 from peakcast.llm.sharding import assign_shards
 from peakcast.llm.tables import read_benchmark, read_documents, read_labels
+from peakcast.sources.filesystem import SharedPath
 from peakcast.sources.scratch import new_folder, scratch_scope
 from peakcast.sources.store import TableStore
 
@@ -74,11 +75,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Take the documents of ``sf_dir`` through all stages, and return the sharded mix.
 
     Every stage's result stays in the store ``output``, by default a new one under ``spark.checkpoint.dir``. A run
-    that was stopped goes on after its last finished stage when it is given the same store.
+    that was stopped goes on after its last finished stage when it is given the same store. A store that was
+    begun on other input files is refused.
     """
     store = TableStore(spark, output or new_folder(spark, "corpus"))
     with store.update():
-        store.claim(job="corpus", corpus=sf_dir)
+        inputs = (SharedPath(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark"))
+        store.claim(job="corpus", inputs=[table.fingerprint() for table in inputs])
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         if name not in store:
