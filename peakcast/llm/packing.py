@@ -1,8 +1,8 @@
 """Token sequences of one length, packed by best-fit decreasing, after Ding et al. (2024), "Fewer Truncations Improve
 Language Modeling".
 
-Documents are dealt by a hash into pools of some megabytes, and each pool is packed on its own. That costs one shuffle of
-the texts, and makes the sequences depend on the corpus alone: neither on its files nor on the machines.
+Documents are dealt by a hash into pools of some megabytes, and each pool is packed on its own. That costs one shuffle
+of the texts, and makes the sequences depend on the corpus alone: neither on its files nor on the machines.
 """
 
 from __future__ import annotations

@@ -71,15 +71,14 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> LinkCounts:
 
     Every row counts, whether its id or its text is repeated. Texts without tokens, like an empty table, add nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pair)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twins, pending = np.zeros(shared.value.n_a_ids, np.int64), []
+        twins, pending = np.zeros(pair.n_a_ids, np.int64), []
         for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
             if sum(len(keys) for keys, _ in pending) > _MAX_PENDING_PAIRS:
                 yield _tally_row(None, pending)
                 pending = []
-            alignment = shared.value.align(texts)
+            alignment = pair.align(texts)
             between_twins, irregular = alignment.links()
             np.add.at(twins, *alignment.count_texts(between_twins))
             pending.append(alignment.count_texts(irregular))
@@ -116,11 +115,10 @@ def align_documents(
     keys, n_docs, is_complete = counts.commonest(max_shared_pairs)
     # A last key that no pair has keeps every binary search within the arrays.
     support = _Support(counts.twins, counts.highest(), np.append(keys, np.iinfo(np.int64).max), np.append(n_docs, 0))
-    shared = docs.sparkSession.sparkContext.broadcast((counts.pair, support))
-    rest = unused_name(docs, unused_name(docs))
+    pair, rest = counts.pair, unused_name(docs, unused_name(docs))
 
     def score(texts: pa.Array) -> pa.StructArray:
-        return _score_texts(texts, *shared.value, rest)
+        return _score_texts(texts, pair, support, rest)
 
     figures = text_function(score, f"{_FIGURES}, {rest} array<struct<key: bigint, times: bigint>>", _CHUNK_BYTES)
     scored = with_fields(docs, figures("text")).drop("text").withColumn("groups", render_groups(F.col("groups")))
