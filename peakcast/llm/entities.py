@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
 from contextlib import suppress
 from ipaddress import AddressValueError, IPv6Address
@@ -13,22 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names by script and gender. A surrogate comes from the same list as the name that it replaces.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Greta Hannah Isabel Jane "
-    "Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Sarah Sofia Susan Ursula",
-    ("Latin", "male"): "Antonio Bob Carlos Charles Daniel David Diego Felix François Hans Jacques James Javier John "
-    "José Joseph Juan Klaus Lukas Michael Miguel Paul Peter Pierre Richard Robert Thomas William",
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-NAME_LISTS = {name: names for names in (text.lower().split() for text in GIVEN_NAMES.values()) for name in names}
-# Forms of address, after which capitalised words are a name whether or not they are listed.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra г-жа г-н κυρία κύριος".split()
-# Small words that can lead a surname in Dutch, German and the Romance languages.
-PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
+from peakcast.llm.names import NAME_HINT, NameFinder
+
 # Kinds of street in English, German, French and Spanish addresses.
 STREET_KINDS = {
     "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St",
@@ -37,7 +22,13 @@ STREET_KINDS = {
     "es": "Avenida|Calle|Paseo|Plaza",
 }
 
-_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+# Some scripts put no spaces around an address, so each of its parts ends where the text changes to or from them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}ー]"
+_LOCAL, _DOMAIN, _TOP = (f"[[{chars}]--{_UNSPACED}]" for chars in (r"\w.%+\-", r"\w\-", r"\p{L}"))
+_EMAIL = (
+    rf"(?V1)(?:(?<!{_LOCAL}){_LOCAL}++|(?<!{_UNSPACED}){_UNSPACED}++)"
+    rf"@(?:(?:{_DOMAIN}++|{_UNSPACED}++)\.)+(?:{_TOP}{{2,}}|{_UNSPACED}{{2,}})"
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBER = re.compile(
     rf"""(?=[\d+(])(?<![\dA-Za-z])(?:
@@ -45,23 +36,15 @@ _NUMBER = re.compile(
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
         | (?P<card>(?<!\d\.)\d{{13,19}} | \d{{4}}(?:[ -]\d{{4}}){{3}} | \d{{4}}[ -]\d{{6}}[ -]\d{{5}})
         | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}
-                  | \+\d(?:\d{{0,2}}[ ]?\(0\))?(?:[ .-]?\d){{7,14}})
+                  | \+\d(?:\d{{0,2}}[ ]?\(0\))?(?:[ .-]?\d){{7,14}}
+                  | 0[1-9](?:\d[ -]\d{{4}}[ -]\d{{4}} | \d\d[ -]\d{{3}}[ -]\d{{4}} | (?:[ ]\d\d){{4}}))
     )(?![\dA-Za-z])""",
     re.ASCII | re.VERBOSE,
 )
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?!\w|[:.]\w)")
 _IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.ASCII)
 _MIN_IBAN_LENGTH = 15
-_TITLE = "|".join(TITLES)
-_SPELLINGS = {unicodedata.normalize(form, name.title()) for name in NAME_LISTS for form in ("NFC", "NFD")}
-_GIVEN = "|".join(sorted(_SPELLINGS))
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:-?\p{Lu}[\p{Ll}\p{M}]+)?"
-_CAPITALISED = r"\b\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
-_PARTICLE = "|".join(PARTICLES)
-_NEXT_WORD = rf" (?:\p{{Lu}}\.[ -]?){{0,3}}(?:(?:{_PARTICLE}) )?(?!(?:{_TITLE})\b)(?P<word>{_NAME_WORD})"
-_TITLED_NAME = rf"(?:{_TITLE})\.?(?:{_NEXT_WORD}){{1,3}}"
-_FULL_NAME = rf"(?P<word>{_GIVEN})(?: (?P<word>{_GIVEN}))?(?:{_NEXT_WORD}){{1,2}}"
-_PERSON = rf"\b(?:{_TITLED_NAME}|{_FULL_NAME})\b"
 _STREET_NAME = rf"(?:(?:de la|del|des|de|du) )?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 _STREET = r"\b(?:{})\b".format(
     rf"[0-9]{{1,5}} {_STREET_NAME} (?:{STREET_KINDS['en']})"
@@ -78,20 +61,25 @@ class Mention(NamedTuple):
     end: int
     kind: str
     value: str
+    gender: str = ""
 
 
-def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
+def find_mentions(texts: pa.Array, names: NameFinder = NameFinder()) -> Iterator[tuple[int, str, list[Mention]]]:
     """The number, the text and the mentions of each row that has any. Of overlapping ones the first and longest wins.
 
     A fast vectorised test picks the texts on which each finder has to run at all.
     """
+
+    def people(text: str) -> Iterator[Mention]:
+        return (Mention(start, end, part.kind, word, part.gender) for start, end, word, part in names.find(text))
+
     finders = {
         "@": _emails,
-        r"\d{3}|\d\.\d+\.\d|\+\d": _numbers,
+        r"\d{3}|\d\.\d+\.\d|\+\d|0\d \d\d ": _numbers,
         r":[[:xdigit:]]{0,4}:": _ipv6_addresses,
         r"[A-Z]{2}\d\d": _accounts,
         r"\pL (?:{en})\b|(?:{de}) \d|\d,? (?:{fr}) |(?:{es}) ".format(**STREET_KINDS): _streets,
-        rf"(?:{_TITLE}|{_GIVEN})\.? (?:(?:{_PARTICLE}) )?\p{{Lu}}": _names,
+        NAME_HINT: people,
     }
     wanted = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in finders))
     for row, flags in enumerate(wanted):
@@ -120,12 +108,12 @@ def iban_digits(country: str, account: str) -> str:
 
 
 def _emails(text: str) -> Iterator[Mention]:
-    for match in _EMAIL.finditer(text):
+    for match in regex.finditer(_EMAIL, text):
         yield Mention(*match.span(), "email", match[0].lower())
 
 
 def _numbers(text: str) -> Iterator[Mention]:
-    """Numbers go by their digits, and a phone number by its last ten at most, without its country code.
+    """Numbers go by their digits, and a phone number by its last ten at most, without a country or trunk code.
 
     Any sixteen digits count as a card, since a mistyped one is still personal. Other lengths, which time stamps also
     have, must pass the Luhn check.
@@ -133,7 +121,8 @@ def _numbers(text: str) -> Iterator[Mention]:
     for match in _NUMBER.finditer(text):
         kind, digits = match.lastgroup, re.sub(r"^\+\d{1,3}(?: ?\(0\)|[ .(-])|\D", "", match[0])
         if kind != "card" or len(digits) == 16 or digits[-1] == luhn_digit(digits[:-1]):
-            yield Mention(*match.span(), kind, {"ip": match[0], "phone": digits[-10:]}.get(kind, digits))
+            values = {"ip": match[0], "phone": digits.removeprefix("0")[-10:]}
+            yield Mention(*match.span(), kind, values.get(kind, digits))
 
 
 def _ipv6_addresses(text: str) -> Iterator[Mention]:
@@ -158,21 +147,3 @@ def _accounts(text: str) -> Iterator[Mention]:
 def _streets(text: str) -> Iterator[Mention]:
     for match in regex.finditer(_STREET, text):
         yield Mention(*match.span(), "street", match[0].lower())
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """The words of every full or titled name, wherever the text has them with a capital.
-
-    Titles, initials and particles lead on to the next word of a name, but single out nobody and are no mentions.
-    Matches may overlap, since in a bare list one name runs on into the next. A word said twice is no name.
-    """
-    people = (match.captures("word") for match in regex.finditer(_PERSON, text, overlapped=True))
-    known = {_plain_spelling(word) for words in people if words[:1] != words[1:2] for word in words}
-    for match in regex.finditer(_CAPITALISED, text) if known else ():
-        if (word := _plain_spelling(match[0])) in known:
-            yield Mention(*match.span(), "given_name" if word in NAME_LISTS else "name", word)
-
-
-def _plain_spelling(word: str) -> str:
-    """One form for a name in any case and with composed or separate accents. In capitals, ß is written SS."""
-    return unicodedata.normalize("NFC", word).replace("İ", "I").lower().replace("ß", "ss")

@@ -2,19 +2,17 @@
 
 A surrogate is a function of a secret key and the entity, so every mention of an entity, in any document, gets the same
 one. A first pass checks the draws of the whole corpus against each other and against the real values, and draws again
-where they collide. Only keyed digests and shapes are stored or shuffled, never the values.
+where they collide. Only keyed digests and formats are stored or shuffled, never the values.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
-import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,39 +20,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.entities import NAME_LISTS, STREET_KINDS, Mention, find_mentions, iban_digits, luhn_digit
+from peakcast.llm.entities import Mention, find_mentions
+from peakcast.llm.formats import Format
 from peakcast.llm.frames import look_up, unused_name, with_fields
+from peakcast.llm.names import NAME_LISTS, NameFinder, plain_spelling
 from peakcast.llm.texts import MEGABYTE, records, text_function
 from peakcast.operators.joins import lookup_join
+from peakcast.operators.ranking import number_rows
 from peakcast.sources.scratch import materialize
 
-# After this many collisions the format counts as used up, and each further draw is one character longer.
-SAME_FORMAT_DRAWS = 8
-
-# A character is replaced by one of its own class: digits, then vowels and consonants of each script.
-_CLASSES = "0123456789 aeiou bcdfghjklmnpqrstvwxyz аеиоуыэюя бвгджзклмнпрстфхцчш αεηιουω βγδζθκλμνξπρστφχψ".split()
-_CLASS_OF = {char: members for members in _CLASSES for char in members}
-# The part of a value that its surrogate keeps: the top-level domain, the bank's country, an ending that shows the
-# gender of a Slavic, Greek or Romance name, and the kind of street.
-_KEPT_PARTS = {
-    "email": r"\.[^.]+$",
-    "iban": r"^..",
-    "name": r"(?<=..)(?:[оеё]ва?|ина?|ская|ский|ova?|sk[ai]|[οό]ς|[ηή]ς|[αά]ς|ο[υύ]|[aoаηα])$",
-    "street": r"(?i)^(?:{es})\b|\b(?:{fr})\b|\b(?:{en})$|(?:{de})(?= \d)".format(**STREET_KINDS),
-}
-_KEPT_MARK = "*"
-_ENTITY = pa.struct({"digest": pa.binary(), "kind": pa.string(), "shape": pa.string(), "kept": pa.string()})
+# In attempt n, a format is searched whole if it has at most this number to the n-th of values per waiting entity.
+_SEARCH_GROWTH = 8
+_VALUES_PER_TASK = 10_000
+# The size that stands for any format too large to number in 64 bits.
+_VAST = 1 << 62
+
+_FORMAT = list(Format._fields)
+_ENTITIES = "array<struct<digest: binary, kind: string, shape: string, kept: string, extra: int>>"
+_ENTITY = pa.struct({"digest": pa.binary(), **dict.fromkeys(_FORMAT[:-1], pa.string()), "extra": pa.int32()})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes, given_names: Mapping[str, str] | None = None) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the ``kind``, ``start`` and ``end`` of each in the new text.
 
-    Numbers keep their layout, and card and account numbers get check digits that fit. Addresses and names keep their
-    script, case and pattern of vowels, consonants and digits; names keep their gender, and streets their kind.
-    Different entities get different surrogates, and none gets a value that occurs in the corpus. Listed given names
-    are the exception to the latter: they are permuted within their list, and none stays itself. Where a format has too
-    few values left, the surrogate is longer.
+    Numbers keep their layout, and card and account numbers get check digits that fit. Addresses and surnames keep their
+    script, case and pattern of vowels, consonants and digits, and streets their kind. A given name becomes a real one
+    of its script, and of the gender that the corpus mostly shows for it. ``given_names`` maps further names to
+    ``female``, ``male`` or the empty string; they are then found without any other sign of a person. Every task gets
+    that table.
+
+    Different entities get different surrogates, and none gets a value that occurs in the corpus. The built-in given
+    names are the exception to the latter: they are permuted within their list, and none stays itself. Only when every
+    value of a format is taken does a surrogate get a further digit, letter or syllable.
 
     Texts are read whole, and one without personal data, null or empty ones included, stays as it is. Other columns play
     no part and are kept, but for an earlier ``surrogates``. Equal texts give equal results, and an empty table an empty
@@ -62,88 +60,63 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a key")
-    maker = SurrogateMaker(key)
-    fields = "digest: binary, kind: string, shape: string, kept: string"
-    list_entities = text_function(maker.list_entities, f"array<struct<{fields}>>", 4 * MEGABYTE)
-    text_key = F.xxhash64("text")
+    genders = {plain_spelling(name): gender for name, gender in (given_names or {}).items()}
+    if not set(genders.values()) <= {"female", "male", ""}:
+        raise ValueError("the gender of a given name must be 'female', 'male' or ''")
+    maker, text_key = SurrogateMaker(key, NameFinder(genders)), F.xxhash64("text")
+    list_entities = text_function(maker.list_entities, _ENTITIES, 4 * MEGABYTE)
     found = docs.select(text_key.alias("text_key"), list_entities("text").alias("entities"))
     mentions = materialize(found.select("text_key", F.inline("entities")))
 
-    redraws = _settle_collisions(mentions.select(*Entity._fields).distinct(), maker)
-    affected = lookup_join(mentions.select("text_key", "digest"), redraws, ["digest"])
-    by_text = affected.groupBy("text_key").agg(F.collect_set(F.struct("digest", "attempt")))
+    # Mentions of one entity differ only in the gender that they show, and a shape that shows none ends in a space.
+    votes = mentions.groupBy("digest", *_FORMAT).count().withColumn("is_shown", ~F.col("shape").endswith(" "))
+    likeliest = F.max_by(F.struct(*_FORMAT), F.struct("is_shown", "count", "shape")).alias("format")
+    rulings = _settle_collisions(votes.groupBy("digest").agg(likeliest).select("digest", "format.*"), maker)
+    affected = lookup_join(mentions.select("text_key", "digest").distinct(), rulings, ["digest"])
+    by_text = affected.groupBy("text_key").agg(F.collect_list(F.struct(*rulings.columns)))
     name = unused_name(docs)
     result = "text string, surrogates array<struct<kind: string, start: int, end: int>>"
     rewrite = text_function(maker.rewrite, result, 4 * MEGABYTE)
     return with_fields(look_up(docs, text_key, by_text, name), rewrite("text", name)).drop(name)
 
 
-class Entity(NamedTuple):
-    """All that drawing a surrogate needs: a keyed digest, the classes of the characters, and the part that is kept."""
-
-    digest: bytes
-    kind: str
-    shape: str
-    kept: str
-
-    def draw(self, attempt: int) -> str:
-        """The surrogate of the given attempt, in lower case and without the layout of any one mention."""
-        extra = max(attempt - SAME_FORMAT_DRAWS + 1, 0)
-        luck = _numbers_from(self.digest + attempt.to_bytes(4))
-        if self.kind == "ip":
-            return _draw_address(self.shape, luck, extra > 0)
-        shape = (self.shape[:1] if self.shape[:1].isalnum() else "b") * extra + self.shape
-        drawn = "".join(members[next(luck) % len(members)] for members in map(_class_of, shape))
-        if self.kind == "iban":
-            account = drawn.replace(_KEPT_MARK, "")[2:]
-            return self.kept + iban_digits(self.kept, account) + account
-        if self.kind in ("card", "phone", "ssn", "street"):
-            drawn = re.sub(r"\d", "23456"[next(luck) % 5], drawn, count=1)
-        return drawn[:-1] + luhn_digit(drawn[:-1]) if self.kind == "card" else drawn.replace(_KEPT_MARK, self.kept)
-
-
 @dataclass(frozen=True)
 class SurrogateMaker:
     """The work of the tasks, under one key."""
 
     key: bytes = field(repr=False)
+    names: NameFinder = field(default_factory=NameFinder)
 
     def digest(self, kind: str, value: str) -> bytes:
         return hmac.digest(self.key, f"{kind}:{value}".encode(), "sha256")[:16]
 
-    def entity(self, kind: str, value: str) -> Entity:
-        kept = re.search(_KEPT_PARTS[kind], value) if kind in _KEPT_PARTS else None
-        rest = value[: kept.start()] + _KEPT_MARK + value[kept.end() :] if kept else value
-        shape = "".join(_class_of(char)[0] for char in rest)
-        return Entity(self.digest(kind, value), kind, shape, kept[0] if kept else "")
-
     def list_entities(self, texts: pa.Array) -> pa.Array:
-        """The distinct entities of each text whose surrogates are drawn."""
-        lists: list[list[Entity]] = [[]] * len(texts)
-        for row, _, mentions in find_mentions(texts):
-            values = {(mention.kind, mention.value) for mention in mentions if mention.kind != "given_name"}
-            lists[row] = [self.entity(kind, value) for kind, value in values]
+        """The digest and the format of each text's distinct entities whose surrogates are drawn."""
+        lists: list[list[tuple]] = [[]] * len(texts)
+        for row, _, mentions in find_mentions(texts, self.names):
+            drawn = {mention[2:]: mention for mention in mentions if mention.kind != "given_name"}
+            lists[row] = [(self.digest(mention.kind, mention.value), *Format.of(mention)) for mention in drawn.values()]
         return pa.array(lists, pa.list_(_ENTITY))
 
-    def claim(self, attempt: int) -> Column:
-        """For a table of entities, the digest that each one's draw would have as a real value."""
+    def claim(self) -> Column:
+        """For a table of draws, the digest that each one would have as a real value."""
 
         @F.arrow_udf("binary")
         def claim(*columns: pa.Array) -> pa.Array:
-            entities = map(Entity, *(column.to_pylist() for column in columns))
-            return pa.array([self.digest(entity.kind, entity.draw(attempt)) for entity in entities], pa.binary())
+            draws = zip(*(column.to_pylist() for column in columns))
+            return pa.array([self.digest(draw[2], _drawn_value(*draw)) for draw in draws], pa.binary())
 
-        return claim(*Entity._fields)
+        return claim("digest", "number", *_FORMAT)
 
-    def rewrite(self, texts: pa.Array, redraws: pa.Array) -> pa.StructArray:
-        """The texts with their surrogates, given the attempts of those of their entities that had to draw again."""
+    def rewrite(self, texts: pa.Array, rulings: pa.Array) -> pa.StructArray:
+        """The texts with their surrogates, given the draws of those entities that a text cannot settle alone."""
         changed, new_texts = np.zeros(len(texts), bool), []
         spans: list[list[tuple]] = [[]] * len(texts)
-        for row, text, mentions in find_mentions(texts):
-            attempts = {redraw["digest"]: redraw["attempt"] for redraw in redraws[row].as_py() or ()}
+        for row, text, mentions in find_mentions(texts, self.names):
+            settled = {draw["digest"]: _drawn_value(*draw.values()) for draw in rulings[row].as_py() or ()}
             pieces, spans[row], done, shift = [], [], 0, 0
             for mention in mentions:
-                written = _lay_out(self._surrogate(mention, attempts), text[mention.start : mention.end], mention)
+                written = _lay_out(self._surrogate(mention, settled), text[mention.start : mention.end], mention)
                 pieces += text[done : mention.start], written
                 spans[row].append((mention.kind, mention.start + shift, mention.start + shift + len(written)))
                 done, shift = mention.end, shift + len(written) - (mention.end - mention.start)
@@ -152,59 +125,72 @@ class SurrogateMaker:
         rewritten = pc.replace_with_mask(texts, pa.array(changed), pa.array(new_texts, texts.type))
         return records(text=rewritten, surrogates=pa.array(spans, _SPANS))
 
-    def _surrogate(self, mention: Mention, attempts: dict[bytes, int]) -> str:
+    def _surrogate(self, mention: Mention, settled: dict[bytes, str]) -> str:
         if mention.kind == "given_name":
             circle = sorted(NAME_LISTS[mention.value], key=lambda name: self.digest(mention.kind, name))
             return circle[circle.index(mention.value) - 1]
-        entity = self.entity(mention.kind, mention.value)
-        return entity.draw(attempts.get(entity.digest, 0))
+        digest = self.digest(mention.kind, mention.value)
+        return settled.get(digest) or _drawn_value(digest, None, *Format.of(mention))
+
+
+def _drawn_value(digest: bytes, number: int | None, *format_fields: str | int) -> str:
+    """The value of a format with this number. Without one, or if the format is vast, the entity's digest picks it."""
+    form = Format(*format_fields)
+    size = form.size()
+    if number is None or size >= _VAST:
+        number = int.from_bytes(hashlib.shake_256(digest + repr(number).encode()).digest(size.bit_length() // 8 + 8))
+    return form.value(number)
 
 
 def _settle_collisions(entities: DataFrame, maker: SurrogateMaker) -> DataFrame:
-    """The ``digest`` and the successful ``attempt`` of every entity whose first draw failed.
+    """The final draw of every entity whose first one failed, and of every name whose gender the corpus has decided.
 
     A draw fails if it is a real value or an earlier draw. Of equal draws in one attempt, the least digest wins.
     """
-    pending = materialize(entities)
-    listed = [maker.digest("name", name) for name in NAME_LISTS]
-    reserved = entities.sparkSession.createDataFrame(pa.table({"claim": listed}))
-    taken = reserved.union(pending.select("digest"))
-    failures = pending.select("digest").limit(0)
-    for attempt in count():
-        drawn = materialize(pending.withColumn("claim", maker.claim(attempt)))
+    offers = materialize(entities.select("digest", F.lit(None).cast("bigint").alias("number"), *_FORMAT))
+    listed = [maker.digest(kind, name) for kind in ("name", "first_name") for name in NAME_LISTS]
+    taken = entities.sparkSession.createDataFrame(pa.table({"claim": listed})).union(offers.select("digest"))
+    columns, settled = offers.columns, []
+    for attempt in count(1):
+        drawn = materialize(offers.withColumn("claim", maker.claim()))
         firsts = drawn.groupBy("claim").agg(F.min("digest").alias("digest"))
-        winners = firsts.join(taken, "claim", "left_anti")
-        pending = materialize(drawn.join(winners, "digest", "left_anti").drop("claim"))
-        if not pending.count():
-            return failures.groupBy("digest").agg(F.count("*").alias("attempt"))
-        taken, failures = taken.union(firsts.select("claim")), failures.union(pending.select("digest"))
-
-
-def _numbers_from(seed: bytes) -> Iterator[int]:
-    """An endless, repeatable stream of random 32-bit numbers."""
-    for block in count():
-        yield from np.frombuffer(hashlib.sha512(seed + block.to_bytes(4)).digest(), "<u4").tolist()
-
-
-def _class_of(char: str) -> str:
-    """The characters that may stand for this one. Letters of other scripts are replaced by their Unicode neighbours."""
-    if members := _CLASS_OF.get(unicodedata.normalize("NFD", char)[0].replace("ς", "σ")):
-        return members
-    if not char.isalnum():
-        return char
-    block = map(chr, range(ord(char) & ~63, (ord(char) | 63) + 1))
-    return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(char))
-
-
-def _draw_address(shape: str, luck: Iterator[int], used_up: bool) -> str:
-    """An IP address whose parts are as long as in ``shape``, or else one from the IPv6 range for documentation."""
-    if used_up:
-        return "2001:db8::" + ":".join(f"{next(luck) % 0x10000:x}" for _ in range(4))
-    if ":" in shape:
-        return re.sub("[^:]", lambda _: f"{1 + next(luck) % 15:x}", shape)
-    octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-    choices = (octets[len(part)] for part in shape.split("."))
-    return ".".join(str(values[next(luck) % len(values)]) for values in choices)
+        waiting = materialize(drawn.join(firsts.join(taken, "claim", "left_anti"), "digest", "left_anti"))
+        ruled = drawn.where("number IS NOT NULL OR kind IN ('first_name', 'han_name')")
+        settled.append(ruled.join(waiting, "digest", "left_anti").select(*columns))
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, settled)
+        taken = taken.union(drawn.select("claim"))
+        offers = _draw_again(waiting.select("digest", *_FORMAT), taken, attempt, maker)
+
+
+def _draw_again(waiting: DataFrame, taken: DataFrame, attempt: int, maker: SurrogateMaker) -> DataFrame:
+    """A new ``number`` for each waiting entity.
+
+    In a roomy format that is another random one. The free values of a crowded one are listed in the order of their
+    keyed digests and handed out in turn, and whoever is left over moves on to the next wider format.
+    """
+
+    @F.arrow_udf("bigint")
+    def size_of(*columns: pa.Array) -> pa.Array:
+        formats = map(Format, *(column.to_pylist() for column in columns))
+        return pa.array([min(form.size(), _VAST) for form in formats], pa.int64())
+
+    at_random = F.shiftrightunsigned(F.xxhash64("digest", F.lit(attempt)), 1)
+    formats = waiting.groupBy(*_FORMAT).count().withColumn("size", size_of(*_FORMAT))
+    crowded = materialize(formats.where(F.col("size") <= F.col("count") * float(_SEARCH_GROWTH**attempt)))
+    largest, n_values = crowded.agg(F.max(F.greatest("size", "count")), F.sum("size")).first()
+    if not largest:
+        return waiting.withColumn("number", at_random)
+
+    starts = crowded.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {_VALUES_PER_TASK}L))"))
+    numbers = F.expr(f"explode(sequence(start, least(start + {_VALUES_PER_TASK}, size) - 1))")
+    values = starts.repartition(n_values // _VALUES_PER_TASK + 1).select(*_FORMAT, numbers.alias("number"))
+    claims = materialize(values.withColumn("digest", F.lit(b"")).withColumn("claim", maker.claim()).drop("digest"))
+    free = number_rows(claims.join(taken, "claim", "left_anti"), _FORMAT, ["claim"], "turn", largest).drop("claim")
+    served = number_rows(lookup_join(waiting, crowded, _FORMAT, "left_semi"), _FORMAT, ["digest"], "turn", largest)
+    widened = {"extra": F.col("extra") + F.isnull("number").cast("int"), "number": F.coalesce("number", at_random)}
+    served = served.join(free, [*_FORMAT, "turn"], "left").withColumns(widened).drop("turn")
+    return served.unionByName(lookup_join(waiting, crowded, _FORMAT, "left_anti").withColumn("number", at_random))
 
 
 def _lay_out(surrogate: str, original: str, mention: Mention) -> str:

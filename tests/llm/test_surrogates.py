@@ -1,16 +1,21 @@
 """All names, addresses, numbers and keys here are made up for the tests."""
 
+import random
 import re
-from ipaddress import IPv6Address
+from ipaddress import IPv4Address, IPv6Address
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peakcast.llm import queries, surrogates
-from peakcast.llm.entities import GIVEN_NAMES, find_mentions
+from peakcast.llm import queries
+from peakcast.llm.entities import Mention, find_mentions
+from peakcast.llm.formats import HAN_GIVEN_CHARACTERS, SPARE_NAMES, Format
+from peakcast.llm.names import GIVEN_NAMES, HAN_SURNAMES
 from peakcast.llm.surrogates import SurrogateMaker, replace_personal_data
 from tests.llm.support import (
+    DOCS,
     assert_clashing_columns_are_intact,
     by_id,
     documents,
@@ -18,7 +23,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table, tuples
 
 KEY = b"test key"
 
@@ -136,15 +141,90 @@ def test_given_names_stay_distinct_and_the_key_decides():
     assert rewrite(text) == rewrite(text) != rewrite(text, b"another test key")
 
 
-def test_a_crowded_format_still_gives_distinct_surrogates_that_are_no_real_values(spark, monkeypatch):
-    monkeypatch.setattr(surrogates, "SAME_FORMAT_DRAWS", 2)
+def test_a_crowded_format_still_gives_distinct_surrogates_that_are_no_real_values(spark):
     # Sixty of the 105 names of this shape are real, so that most draws collide.
     names = [consonant + vowel for consonant in "BCDFGHJKLMNPQRSTVWXZ" for vowel in "eiu"]
     texts = [f"Ask Mr. {name}." for name in names] + [f"Mr. {name} is here" for name in names]
     drawn = [pieces(row)[0] for row in by_id(replace_personal_data(documents(spark, texts), KEY))]
     assert drawn[:60] == drawn[60:]
     assert len(set(drawn)) == 60 and not set(drawn) & set(names)
-    assert {len(name) for name in drawn} > {2}
+    assert sorted(map(len, drawn[:60])) == [2] * 45 + [3] * 15
+
+
+def test_crowded_addresses_keep_their_shape_while_any_of_it_is_free(spark):
+    real = random.Random(8).sample([".".join(map(str, parts)) for parts in product(range(1, 10), repeat=4)], 4_000)
+    drawn = [row["text"] for row in by_id(replace_personal_data(documents(spark, real), KEY))]
+    assert all(re.fullmatch(r"\d(\.\d){3}", address) for address in drawn) and len({*drawn, *real}) == 8_000
+
+
+def test_an_address_widens_within_its_type():
+    narrow = Format.of(Mention(0, 0, "ip", "1.2.3.44"))
+    widened = [narrow._replace(extra=extra) for extra in range(9)]
+    assert [len(str(IPv4Address(form.value(form.size() - 1)))) for form in widened] == [*range(8, 16), 15]
+    assert widened[-1].size() == 255 * 256**3
+
+
+@pytest.mark.parametrize(
+    "text, left",
+    [
+        ("Kevin Miller and Jessica Brown met Priya Sharma.", "* * and * * met * *."),
+        ("Signed in ink: JOHN SMITH", "Signed in ink: * *"),
+        ("Smith, John", "*, *"),
+        ("However, John left. Thanks, Mary!", None),
+        ("Yesterday Tariq Okonkwo said no.", "Yesterday * * said no."),
+        ("王伟先生来了。王伟说好。", "*先生来了。*说好。"),
+        ("ring 020 7946 0958 or 01 99 00 12 34", "ring * or *"),
+        ("请联系我们的客服ann@example.com获取帮助", "请联系我们的客服*获取帮助"),
+        ("The Thomas Cook Group. Group sales rose", None),
+        ("Mary Brown wore brown. Brown suits her, Brown says.", "* * wore brown. Brown suits her, * says."),
+        ("New York and San Marino are far. The White House said so. All Rights Reserved", None),
+        ("BUY NOW AT BOB CHEAP PILLS ONLINE", None),
+    ],
+)
+def test_names_are_found_by_context_and_shape_and_prose_is_left(text, left):
+    row = rewrite(text)
+    masked = row["text"]
+    for span in reversed(row["surrogates"]):
+        masked = f"{masked[: span['start']]}*{masked[span['end'] :]}"
+    assert masked == (left or text)
+
+
+@pytest.mark.parametrize(
+    "given_names, surnames, sentences",
+    [
+        ("Tariq Ingrid Oluwaseun", "Okonkwo Lindqvist Nakamura", ["{} wrote it.", "We spoke to {} today", "Dear {},"]),
+        ("Тимур Аркадий Ефим", "Голубев Шевченко Ясенский", ["Вчера {} уехал.", "Это {}, наш сосед."]),
+        ("Αχιλλέας Ορέστης Ηλίας", "Μαυρόπουλος Σαρρίδης Ζερβάκης", ["Ο {} έφυγε.", "Ήρθε ο {} σπίτι"]),
+    ],
+)
+def test_names_outside_all_lists_are_replaced_in_three_scripts(given_names, surnames, sentences):
+    for given, family, sentence in product(given_names.split(), surnames.split(), sentences):
+        row = rewrite(sentence.format(f"{given} {family}"))
+        assert row["text"] == sentence.format(" ".join(pieces(row))) and not {given, family} & set(pieces(row))
+
+
+def test_an_unlisted_name_gets_a_real_one_of_the_gender_that_the_corpus_shows(spark):
+    texts = ["Mrs. Ingrid Brown", "Ingrid Brown said so", "Ефим Голубев", "Zed Quillon sat", "李娜女士", "Lee Tann wrote"]
+    rows = by_id(replace_personal_data(documents(spark, texts), KEY, given_names={"Zed": "male"}))
+    titled, plain, russian, supplied, chinese, unknown = (pieces(row)[0] for row in rows)
+    assert titled == plain and titled in SPARE_NAMES["Latin female"].split()
+    assert russian in SPARE_NAMES["Cyrillic male"].split() and supplied in SPARE_NAMES["Latin male"].split()
+    assert chinese[0] in HAN_SURNAMES and chinese[1] in HAN_GIVEN_CHARACTERS["female"]
+    assert unknown in SPARE_NAMES["Latin "].split()
+
+
+def test_an_address_or_number_is_one_entity_in_any_surroundings():
+    assert pieces(rewrite("客服ann@example.com获取")) == pieces(rewrite("write to ann@example.com."))
+    national, international = pieces(rewrite("020 7946 0958 is +44 20 7946 0958"))
+    assert national == "0" + international.removeprefix("+44 ")
+
+
+def test_odd_rows_that_hold_personal_data_equal_rewriting_each_text_alone(spark):
+    rows = [(None, "ann@example.org")] * 2 + [(1, "Mr. Tannhof at 192.0.2.177")] * 2 + [(1, "call 499-555-6503")]
+    replaced = replace_personal_data(with_clashing_columns(table(spark, DOCS, rows)), KEY)
+    assert_clashing_columns_are_intact(replaced)
+    expected = table(spark, DOCS, [(doc_id, rewrite(text)["text"]) for doc_id, text in rows])
+    assert tuples(replaced, "doc_id", "text") == tuples(expected) and not set(tuples(expected)) & set(rows)
 
 
 def test_odd_rows_extra_columns_and_an_empty_table(spark):
