@@ -5,13 +5,14 @@ Nothing is capped, and no pairs of documents are listed:
 1. Documents with equal sets are linked to the first of them, which stands in for all.
 2. The others meet in band buckets, which are dealt out to tiles of bounded size.
 3. A task compares the documents of a tile, by signature and then by full set, and returns a spanning forest.
-4. If some buckets are crowded, two exact shortcuts come first. Documents that only share boilerplate leave them, and
-   a cheap pass finds the large groups, whose members are then not compared with each other again.
+4. If some buckets are crowded, two exact shortcuts come first. The large buckets are split by their members' rarest
+   shingles, which parts documents that only share boilerplate. Then a cheap pass finds the large groups, whose
+   members are not compared with each other again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.llm.components import connected_components
@@ -90,9 +91,9 @@ def _later_equal_sets(sketches: DataFrame) -> DataFrame:
 
 def _thin_crowds(members: DataFrame, texts: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
     """The members that may still have a link, with the ``core`` of those in a large group, and the links found."""
-    crowd, _ = split_by_keys(texts, F.col("key"), members.where(is_crowded()).select("key"))
+    crowd, _ = split_by_keys(texts, F.col("key"), members.where(fills_a_tile()).select("key"))
     crowd = materialize(_with_evidence(crowd, minhash))
-    members = shared_buckets(_without_loners(members, crowd, minhash))
+    members = members.where(~fills_a_tile()).unionByName(shared_buckets(_by_rare_shingles(crowd, minhash)))
     scouts = with_seats(crowd, deal_seats(members.where(is_crowded()), scouting=True))
     links = connected_components(_compare(scouts, minhash))
     return look_up(members, F.col("key"), _cores(links, crowd), "core"), links
@@ -104,23 +105,23 @@ def _with_evidence(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return with_fields(texts, describe("text")).drop("text").where("length(shingles) > 0")
 
 
-def _without_loners(members: DataFrame, crowd: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take a document out of each crowded bucket in which it cannot reach the threshold with any member.
+def _by_rare_shingles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets in which any two linked documents of the crowd meet: one for each shingle that can be their rarest.
 
-    It can share at most those of its shingles that also occur elsewhere in the crowd, and the smallest member of the
-    bucket is the partner for which they would count most.
+    Two documents share at most their rarest common shingle and those that are commoner. In a document's own order,
+    that number says how large a partner can be. It stays in a bucket only if that leaves it a partner there.
     """
     each_hash = "transform(sequence(1, length(shingles), 8), at -> xxhash64(substring(shingles, at, 8)))"
-    shingles = crowd.selectExpr("key", f"explode({each_hash}) AS shingle")
-    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key"))
-    private = owners.where("n = 1").groupBy("key").agg(F.count("*").alias("n_private"))
-
-    size = F.col("weight") - _DOCUMENT_LOAD
-    smallest = members.where(is_crowded()).groupBy("bucket").agg(F.min(size).alias("smallest"))
-    shared = size - F.col("n_private")
-    is_hopeless = 100 * shared < minhash.percent * F.greatest(size, size + F.col("smallest") - shared)
-    rated = lookup_join(members.join(private, "key", "left"), smallest, ["bucket"], "left")
-    return materialize(rated.where(~(is_crowded() & is_hopeless).eqNullSafe(True)))
+    shingles = crowd.selectExpr("key", "length(shingles) div 8 AS size", f"explode({each_hash}) AS bucket")
+    counted = look_up(shingles, F.col("bucket"), shingles.groupBy("bucket").count().where("count > 1"), "n")
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("n"), "bucket")
+    ranked = counted.where("n IS NOT NULL").withColumn("most_shared", F.row_number().over(commonest_first))
+    largest_partner = f"most_shared * {100 + minhash.percent}L div {minhash.percent} - size AS largest_partner"
+    early = ranked.where(f"100L * most_shared >= {minhash.percent} * size")
+    early = materialize(early.selectExpr("key", "size", "bucket", largest_partner))
+    limits = early.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"))
+    hopeful = lookup_join(early, limits, ["bucket"]).where("largest_partner >= smallest AND size <= largest")
+    return materialize(hopeful.withColumn("weight", F.col("size") + _DOCUMENT_LOAD).select("key", "weight", "bucket"))
 
 
 def _cores(parents: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -82,6 +82,29 @@ def test_a_huge_group_and_shared_boilerplate_cost_linear_work_in_small_tiles(spa
     assert max(sizes) < 100 and sum(sizes) < 2 * len(docs)
 
 
+def test_templated_pages_with_a_twin_each_cost_a_few_seats_each(spark, monkeypatch):
+    chance, seats = random.Random(18), []
+    template = random_words(chance, 70)
+    pages = [template + random_words(chance, 30) for _ in range(1_500)]
+
+    def count_seats(rows, *arguments):
+        seats.append(rows.count())
+        return stream_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "TILE_LOAD", 10_000)
+    monkeypatch.setattr(near_dedup, "stream_groups", count_seats)
+    texts = [" ".join(words) for page in pages for words in (page, edited(chance, page, 1))]
+    found = tuples(near_duplicates(documents(spark, texts)))
+    assert [component for _, _, component, _ in found] == [n - n % 2 for n in range(len(texts))]
+    assert found[:200] == brute_force(texts[:200]) and sum(seats) < 3 * len(texts)
+
+
+def test_texts_that_each_outweigh_a_tile_are_compared_whole(spark):
+    words = [f"w{n}" for n in range(tiles.TILE_LOAD + 10_000)]
+    texts = [" ".join(part) for part in (words, words[20_000:], words[:150_000])]
+    assert tuples(near_duplicates(documents(spark, texts)), "component_id") == [(0,), (0,), (2,)]
+
+
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     one, other = random_words(random.Random(6), 104), random_words(random.Random(7), 104)
     texts = [" ".join(words) for words in (one, one[:79], other, other[:78])]
