@@ -1,12 +1,15 @@
 """Finding and removing passages of benchmark items in training documents.
 
-Each task cuts its documents into shards, builds an FM-index over the words of a shard, and searches it for all phrases
-of the benchmark at once. Words are compared exactly, not by hash, and no text is shuffled.
+Each task cuts its documents into shards, builds an FM-index over the words of a shard, and searches it backwards for
+the phrases of the benchmark. Phrases are filed by their ending, and a shard is not searched for those whose ending it
+lacks, so its cost hardly grows with the benchmark. The index compares words exactly, and no text is shuffled or stored.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.llm.fm_index import FMIndex
-from peakcast.llm.frames import unused_name
-from peakcast.llm.texts import MEGABYTE, NOT_ALPHANUMERIC, Texts, lists_by_row, ranges, records, text_function
+from peakcast.llm.frames import look_up, unused_name
+from peakcast.llm.texts import (
+    MEGABYTE,
+    NOT_ALPHANUMERIC,
+    Texts,
+    lists_by_row,
+    offsets_of,
+    ranges,
+    records,
+    rolling_hashes,
+    text_function,
+)
 from peakcast.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 SHARD_BYTES = 4 * MEGABYTE
 BENCHMARK_BLOCK_BYTES = 16 * MEGABYTE
+# A task holds this many blocks at most, in about three times as much memory as their text.
+BLOCKS_PER_PASS = 4
 
+_ENDING_WORDS = 4
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 _HITS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, closes_up boolean"
 # Symbols of the index beside its terminator: the end of a document, a word that the shard lacks, and the first word.
@@ -82,24 +98,28 @@ def _without_spans(text: Column, spans: Column) -> Column:
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, check_cuts: bool = False) -> tuple[DataFrame, str]:
-    """The documents with a working column of their hits, and its name. Each block of the benchmark takes one pass.
+    """The documents with a working column of their hits, and its name.
 
-    Cuts can be checked only once all spans are known, so all blocks but the last then meet the texts with hits again.
+    A benchmark of more than ``BLOCKS_PER_PASS`` blocks takes several passes, each of which hands on only its hits. Cuts
+    can be checked only once all spans are known, so the earlier blocks then meet the texts with hits again.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    name, blocks = unused_name(docs), _blocks(benchmark)
-    item_ids, spans, closes_up = F.array().cast("array<string>"), F.array().cast(_SPANS), F.lit(False)
-    for number, items in enumerate(blocks + blocks[:-1] if check_cuts else blocks):
-        phrases = Phrases(items.toArrow(), window, check_cuts and number >= len(blocks) - 1)
-        search = text_function(phrases.search, _HITS, SHARD_BYTES)
-        found = unused_name(docs, name)
-        text = F.col("text") if number < len(blocks) else F.when(F.size(spans) > 0, F.col("text"))
-        docs = (materialize(docs) if number else docs).withColumn(found, search(text, spans))
-        hits = F.col(found).withField("item_ids", F.array_sort(F.array_union(item_ids, F.col(found)["item_ids"])))
-        docs = docs.withColumn(name, hits.withField("closes_up", closes_up | F.col(found)["closes_up"])).drop(found)
-        item_ids, spans, closes_up = (F.col(name)[field] for field in ("item_ids", "spans", "closes_up"))
-    return docs, name
+    name, passes = unused_name(docs), list(batched(_blocks(benchmark), BLOCKS_PER_PASS))
+    found, text_key, earlier = unused_name(docs, name), F.sha2("text", 256), F.col(name)
+    item_ids, spans = (F.coalesce(earlier[field], F.array()) for field in ("item_ids", "spans"))
+    searched = docs.withColumn(name, F.lit(None).cast(f"struct<{_HITS}>"))
+    for number, blocks in enumerate(passes + passes[:-1] if check_cuts else passes):
+        if number:
+            hits = searched.where(earlier["n_hit"] > 0).select(text_key.alias(found), name).dropDuplicates([found])
+            searched = look_up(docs, text_key, hits, name)
+        phrases = [Phrases(items.toArrow(), window) for items in blocks]
+        search = text_function(Searcher(phrases, check_cuts and number >= len(passes) - 1).search, _HITS, SHARD_BYTES)
+        text = F.col("text") if number < len(passes) else F.when(F.size(spans) > 0, F.col("text"))
+        merged = F.col(found).withField("item_ids", F.array_sort(F.array_union(item_ids, F.col(found)["item_ids"])))
+        merged = merged.withField("closes_up", earlier["closes_up"].eqNullSafe(True) | F.col(found)["closes_up"])
+        searched = searched.withColumn(found, search(text, spans)).withColumn(name, merged).drop(found)
+    return searched, name
 
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
@@ -111,17 +131,43 @@ def _blocks(benchmark: DataFrame) -> list[DataFrame]:
 
 
 class Phrases:
-    """The windows of some benchmark items, as slices of the items' numbered words."""
+    """The windows of some benchmark items, as places among the items' numbered words, filed by their endings."""
 
-    def __init__(self, items: pa.Table, window: int, check_cuts: bool = False) -> None:
-        self._check_cuts = check_cuts
+    def __init__(self, items: pa.Table, window: int) -> None:
         words = Texts.of(items["text"].combine_chunks()).lower().words(NOT_ALPHANUMERIC)
         self._words, self._vocabulary = words.numbered()
-        self._item_ids = items["item_id"].combine_chunks()
-        n_windows = np.maximum(words.counts - window + 1, words.counts > 0)
-        self._item = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
-        self._starts = ranges(words.bounds[:-1], n_windows).astype(np.int32)
-        self._lengths = np.minimum(words.counts, window).astype(np.int32)[self._item]
+        self._item_ids, self._bounds = items["item_id"].combine_chunks(), words.bounds
+        self._lengths, hashes = np.minimum(words.counts, window), _word_hashes(self._words, self._vocabulary)
+        # For each length of an ending: the sorted hashes of such endings, and where their windows start.
+        self.by_ending: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        ending_lengths = np.minimum(self._lengths, _ENDING_WORDS)
+        for n_last in np.unique(ending_lengths[ending_lengths > 0]).tolist():
+            n_windows = (words.counts - self._lengths + 1) * (ending_lengths == n_last)
+            starts = ranges(words.bounds[:-1], n_windows)
+            endings = _ending_hashes(hashes, n_last)[starts + np.repeat(self._lengths - n_last, n_windows)]
+            order = np.argsort(endings)
+            self.by_ending[n_last] = endings[order], starts[order].astype(np.int32)
+
+    def ending_in(self, present: dict[int, np.ndarray], vocabulary: pa.Array) -> tuple:
+        """The windows with one of the ``present`` endings: their words as a shard's symbols, lengths and items."""
+        chosen = [np.empty(0, np.int32)]
+        for n_last, (endings, starts) in self.by_ending.items():
+            first = np.searchsorted(endings, present[n_last])
+            first = np.unique(first[endings.take(first, mode="clip") == present[n_last]])
+            chosen.append(starts[ranges(first, np.searchsorted(endings, endings[first], "right") - first)])
+        starts = np.concatenate(chosen)
+        item = np.searchsorted(self._bounds, starts, "right") - 1
+        used, words = np.unique(self._words[ranges(starts, self._lengths[item])], return_inverse=True)
+        in_shard = pc.index_in(self._vocabulary.take(used), vocabulary).fill_null(_ABSENT - _FIRST_WORD).to_numpy()
+        return in_shard[words] + _FIRST_WORD, self._lengths[item], self._item_ids.take(item)
+
+
+@dataclass(frozen=True)
+class Searcher:
+    """Indexes a shard once, and runs the phrases of all ``blocks`` through that index."""
+
+    blocks: list[Phrases]
+    check_cuts: bool = False
 
     def search(self, shard: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
         """The hits in each text of a shard, with the spans that other items left merged in."""
@@ -130,14 +176,11 @@ class Phrases:
         numbers, vocabulary = words.numbered()
         # Where each document starts in the indexed sequence, which has an end symbol after every one.
         origins = words.bounds + np.arange(len(texts) + 1)
-        symbols, n_symbols = np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END), len(vocabulary) + _FIRST_WORD
-        in_shard = pc.index_in(self._vocabulary, vocabulary).fill_null(_ABSENT - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        index, pattern = FMIndex(symbols, n_symbols), in_shard[self._words]
-        low, high = index.search(pattern, self._starts, self._lengths)
+        symbols = np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END)
+        index, low, high, lengths, item_ids = self._find_windows(symbols, vocabulary)
 
         # Windows with the same words have the same rows and length, and are located once.
-        found = np.flatnonzero(low < high)
-        same = np.stack([low[found], high[found] - low[found], self._lengths[found]])
+        same = np.stack([low, high - low, lengths])
         (low, n_rows, lengths), phrase_of_window = np.unique(same, axis=1, return_inverse=True)
         phrase = np.repeat(np.arange(len(low)), n_rows)
         places = index.locate(ranges(low, n_rows))
@@ -155,33 +198,50 @@ class Phrases:
             n_words=(ends - starts).astype(np.int32),
         )
         closes_up = np.zeros(len(texts), bool)
-        if self._check_cuts and len(row):
+        if self.check_cuts and len(row):
             is_left = np.repeat(np.bincount(row, minlength=len(texts)) > 0, words.counts + 1)
             is_left[ranges(starts, ends - starts)] = False
-            new_places = np.flatnonzero(is_left)[self._places(FMIndex(symbols[is_left], n_symbols), pattern)]
+            index, low, high, *_ = self._find_windows(symbols[is_left], vocabulary)
+            low, high = np.unique(np.stack([low, high]), axis=1)
+            new_places = np.flatnonzero(is_left)[index.locate(ranges(low, high - low))]
             closes_up[np.searchsorted(origins, new_places, "right") - 1] = True
         return records(
             n_words=words.counts,
             n_hit=np.bincount(row, ends - starts, len(texts)).astype(np.int64),
-            item_ids=self._items_by_text(np.stack([phrase, doc]), phrase_of_window, found, len(texts)),
+            item_ids=_items_by_text(np.stack([phrase, doc]), phrase_of_window, item_ids, len(texts)),
             spans=lists_by_row(row, spans, len(texts)),
             closes_up=closes_up,
         )
 
-    def _places(self, index: FMIndex, pattern: np.ndarray) -> np.ndarray:
-        """Where any of the windows starts in an indexed sequence."""
-        low, high = index.search(pattern, self._starts, self._lengths)
-        low, high = np.unique(np.stack([low, high])[:, low < high], axis=1)
-        return index.locate(ranges(low, high - low))
-
-    def _items_by_text(self, hits: np.ndarray, phrases: np.ndarray, windows: np.ndarray, n_texts: int) -> pa.ListArray:
-        """The item ids of each text, from the pairs of phrase and text and from the phrase of each found window."""
-        phrase, doc = np.unique(hits, axis=1)
-        owned, item = np.unique(np.stack([phrases, self._item[windows]]), axis=1)
-        first, stop = np.searchsorted(owned, phrase), np.searchsorted(owned, phrase, "right")
-        doc, item = np.unique(np.stack([np.repeat(doc, stop - first), item[ranges(first, stop - first)]]), axis=1)
-        item_ids = self._item_ids.take(item)
-        return lists_by_row(doc[np.asarray(item_ids.is_valid())], item_ids.drop_null(), n_texts)
+    def _find_windows(self, symbols: np.ndarray, vocabulary: pa.Array) -> tuple:
+        """The index of some symbols, and for each window that occurs in it: its range of rows, its length, its item."""
+        hashes = _word_hashes(symbols[symbols >= _FIRST_WORD] - _FIRST_WORD, vocabulary)
+        ending_lengths = {n_last for block in self.blocks for n_last in block.by_ending}
+        present = {n_last: np.sort(_ending_hashes(hashes, n_last)) for n_last in ending_lengths}
+        patterns, lengths, item_ids = zip(*(block.ending_in(present, vocabulary) for block in self.blocks))
+        index, lengths = FMIndex(symbols, len(vocabulary) + _FIRST_WORD), np.concatenate(lengths)
+        low, high = index.search(np.concatenate(patterns), offsets_of(lengths)[:-1], lengths)
+        found = np.flatnonzero(low < high)
+        return index, low[found], high[found], lengths[found], pa.concat_arrays(item_ids).take(found)
+
+
+def _word_hashes(numbers: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
+    return Texts.of(vocabulary).words(b"\n").hashes()[numbers]
+
+
+def _ending_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
+    return rolling_hashes(word_hashes, n_words).astype(np.uint32)
+
+
+def _items_by_text(hits: np.ndarray, phrases: np.ndarray, item_ids: pa.Array, n_texts: int) -> pa.ListArray:
+    """The item ids of each text, from the pairs of phrase and text and from the phrase and item of each window."""
+    phrase, doc = np.unique(hits, axis=1)
+    items = item_ids.dictionary_encode(null_encoding="encode")
+    owned, item = np.unique(np.stack([phrases, items.indices.to_numpy()]), axis=1)
+    first, stop = np.searchsorted(owned, phrase), np.searchsorted(owned, phrase, "right")
+    doc, item = np.unique(np.stack([np.repeat(doc, stop - first), item[ranges(first, stop - first)]]), axis=1)
+    listed = items.dictionary.take(item)
+    return lists_by_row(doc[np.asarray(listed.is_valid())], listed.drop_null(), n_texts)
 
 
 def _merge(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

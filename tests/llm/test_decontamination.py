@@ -65,6 +65,7 @@ def test_the_index_locates_every_occurrence(symbols, pattern):
 def test_hits_equal_brute_force_however_items_and_documents_are_cut(spark, monkeypatch, block_bytes, shard_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
     chance = random.Random(1)
 
     def babble(n):
@@ -96,6 +97,7 @@ def test_one_word_in_twenty_contaminates_and_less_is_cut_out(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 16])
 def test_no_cut_closes_up_to_a_new_phrase(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 1)
     phrases = ["red green", "salt pepper", "up down"]
     nested = [outer.replace(" ", f" {inner} ") for outer in phrases for inner in phrases]
     texts = [text + " w" * 99 for text in ["red up down pepper", *nested, "green red"]]
@@ -103,6 +105,17 @@ def test_no_cut_closes_up_to_a_new_phrase(spark, monkeypatch, block_bytes):
     assert tuples(kept) == [(0, "red  pepper" + " w" * 99), (10, texts[10])]
 
 
+@pytest.mark.parametrize("blocks_per_pass, n_passes", [(4, 1), (2, 2)])
+def test_blocks_share_a_pass_and_no_text_is_stored(spark, monkeypatch, written_plans, blocks_per_pass, n_passes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 25)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", blocks_per_pass)
+    items = table(spark, ITEMS, [(n, f"phrase {n}") for n in range(10)])
+    found = find_contamination(documents(spark, [f"a phrase {n}" for n in range(20)]), items)
+    assert tuples(found.where("contaminated"), "doc_id") == [(n,) for n in range(10)]
+    assert "".join([*written_plans, executed_plan(found)]).count("ArrowEvalPython") == n_passes
+    assert not any("text" in spark.read.parquet(path).columns for path in found.inputFiles())
+
+
 def test_odd_rows_extra_columns_and_empty_tables(spark):
     items, docs = table(spark, ITEMS, [(1, "one")]), with_clashing_columns(odd_documents(spark))
     assert_clashing_columns_are_intact(find_contamination(docs, items))
