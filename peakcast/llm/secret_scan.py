@@ -41,10 +41,13 @@ RULES = (
 )
 
 WINDOW = 20
-# Narrowest first. Twenty random characters have on average 3.4, 3.8 and 4.0 bits each in these alphabets.
+# Narrowest first. Twenty random characters have on average 3.4 bits each in hex, 3.8 in one case and 4.0 in both.
+# The signs of Base64 also occur in paths and identifiers, so a run that needs them has to clear a higher bar.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base36", string.digits + string.ascii_uppercase, 3.5),
+    CharacterClass("entropy_base36_lower", string.digits + string.ascii_lowercase, 3.5),
+    CharacterClass("entropy_base64", string.digits + string.ascii_letters, 3.8),
     CharacterClass("entropy_base64", string.digits + string.ascii_letters + "+/_-", 3.9),
 )
 

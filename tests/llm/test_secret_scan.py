@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -76,6 +77,13 @@ def test_each_class_has_its_own_threshold_and_padding_hides_nothing(spark):
     ]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters])
+def test_nine_in_ten_random_keys_of_24_characters_are_found(spark, letters):
+    chance = random.Random(4)
+    keys = ["".join(chance.choices(letters + string.digits, k=24)) for _ in range(400)]
+    assert sum(map(bool, scanned(spark, keys))) >= 0.9 * len(keys)
+
+
 def test_neither_a_prefix_nor_a_path_hides_a_key(spark):
     key = "9F3A61C0B9F3A61C0B7E"
     texts = [f"é key-{key.lower()}", f"https://host/a/b/{key}/x/{key}", f"https://host/examples/{RANDOM}"]
