@@ -7,15 +7,18 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from peakcast.llm import frames, queries
+from peakcast.llm.m_tree import Search
 from peakcast.llm.minhash import MinHash
+from peakcast.llm.quality import QualityModel
 from peakcast.llm.surrogates import SurrogateMaker
-from peakcast.llm.tables import read_documents
+from peakcast.llm.tables import read_documents, read_labels
+from peakcast.llm.tokenizer_pair import TokenizerPair
 from peakcast.llm.word_tagger import LanguageTagger
-from peakcast.sources.store import TableStore
-from tests.llm.support import by_id, odd_documents, sample_table, spaced_words, with_clashing_columns
+from peakcast.sources.store import TableStore, WrongFolderError
+from tests.llm.support import DOCS, by_id, odd_documents, sample_table, spaced_words, with_clashing_columns
 from tests.llm.test_decontamination import brute_force as contamination
 from tests.llm.test_near_dedup import brute_force as near_copies
-from tests.support import NO_BROADCAST, assert_same_rows, configured, data_folder, failing_write, tuples
+from tests.support import NO_BROADCAST, assert_same_rows, configured, data_folder, failing_write, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,11 @@ def test_every_stage_keeps_the_columns_of_documents(spark, sample_folder, stages
     assert filters == [columns] * 4 and last == [*columns, ("shard", "int"), ("slot", "bigint")]
 
 
+def test_a_store_is_not_continued_on_other_inputs(spark, stages):
+    with pytest.raises(WrongFolderError, match="modified at"):
+        corpus_pipeline.run(spark, data_folder("sf0.001"), stages.root)
+
+
 def test_junk_goes_and_prose_stays(sample_folder, stages):
     kept = {row["doc_id"] for row in by_id(stages.read("quality"))}
     labels = sample_table(sample_folder, "labels")
@@ -84,14 +92,21 @@ def test_a_report_is_the_same_when_no_table_is_small_enough_to_broadcast(spark,
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, sample_folder, name, stage):
     blanks = ("string(null) AS lang", "string(null) AS source", "bigint(null) AS n_chars")
-    docs = with_clashing_columns(odd_documents(spark).selectExpr("*", *blanks))
+    many_words = table(spark, DOCS, [(9, " ".join(f"w{n}" for n in range(300_000)))])
+    docs = with_clashing_columns(odd_documents(spark).union(many_words).selectExpr("*", *blanks))
     result = stage(spark, docs, sample_folder).drop("shard", "slot")
     assert result.dtypes == docs.dtypes
-    assert set() < set(tuples(result)) <= set(tuples(docs))
+    # A single source is mixed into itself, and no text repeats the benchmark.
+    expected = docs.where("doc_id IS DISTINCT FROM 7") if name == "near_dedup" else docs
+    if name == "quality":
+        scored = QualityModel.fit(docs, read_labels(spark, sample_folder)).score(docs)
+        assert scored.selectExpr("coalesce(text, '')", "score").distinct().count() == 9
+        expected = scored.where("predicted = 1").drop("score", "predicted")
+    assert tuples(result) == tuples(expected) != []
     assert stage(spark, docs.limit(0), sample_folder).collect() == []
 
 
 def test_task_code_loads_without_the_package(tmp_path):
-    pickled = cloudpickle.dumps([MinHash(), SurrogateMaker(b"test key"), LanguageTagger])
+    pickled = cloudpickle.dumps([MinHash(), SurrogateMaker(b"test key"), LanguageTagger, TokenizerPair, Search])
     load = [sys.executable, "-c", "import pickle, sys; sys.modules['peakcast'] = None; pickle.load(sys.stdin.buffer)"]
     subprocess.run(load, input=pickled, cwd=tmp_path, check=True)

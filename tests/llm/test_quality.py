@@ -1,5 +1,8 @@
+import json
+import math
 import random
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,25 @@ def test_a_lookup_table_follows_an_effect_that_rises_and_falls():
     assert hump.table[2] < -2 and hump.table[32] > 2 and hump.table[-3] < -2 and abs(noise.table).max() < 1
 
 
+def test_scores_equal_adding_up_the_saved_tables_in_a_plain_loop(spark, tmp_path):
+    texts = prose_and_junk(120)
+    model = QualityModel.fit(documents(spark, texts), table(spark, LABELS, [(n, n % 2) for n in range(80)]))
+    model.save(spark, str(tmp_path / "model.json"))
+    saved = json.loads((tmp_path / "model.json").read_text())
+
+    def plain_score(text):
+        values, log_odds = dict(zip(FEATURES, measure_texts(pa.array([text]))[0])), saved["intercept"]
+        for term in saved["terms"]:
+            entry = term["table"]
+            for name in term["features"]:
+                entry = entry[bisect_left(saved["edges"][name], values[name]) * len(entry) // 64]
+            log_odds += entry
+        return 1 / (1 + math.exp(-log_odds))
+
+    scores = [row["score"] for row in by_id(model.score(documents(spark, texts)))]
+    assert scores == pytest.approx([plain_score(text) for text in texts])
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = pa.array(["Go go go go!\n| 12", "12 go go", *ODD_TEXTS])
     together = measure_texts(texts)

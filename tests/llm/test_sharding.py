@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 
 import numpy as np
@@ -36,6 +37,26 @@ def test_the_permutation_scatters_neighbours_at_any_size():
         Permutation(5).forward(np.array([5]))
 
 
+def test_the_report_equals_a_plain_feistel_shuffle_of_the_sorted_rows(spark, sample_folder):
+    in_order = spark.read.parquet(f"{sample_folder}/documents.parquet").select(F.xxhash64("doc_id"), "doc_id")
+    ids = [doc_id for _, doc_id in tuples(in_order)]
+    keys, half = hashlib.shake_128(b"shuffle 0").digest(64), next(2**n for n in range(32) if 4**n >= len(ids))
+
+    def mix(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def place(number):
+        left, right = divmod(number, half)
+        for at in range(0, 64, 8):
+            left, right = right, left ^ mix((right + int.from_bytes(keys[at : at + 8], "little")) % 2**64) % half
+        return right * half + left if right * half + left < len(ids) else place(right * half + left)
+
+    expected = sorted((doc_id, *divmod(place(number), 40)) for number, doc_id in enumerate(ids))
+    assert tuples(queries.shard_layout(spark, sample_folder), "doc_id", "slot", "shard") == expected
+
+
 def test_odd_rows_fill_the_shards_evenly_whatever_the_partitioning(spark):
     docs = with_clashing_columns(odd_documents(spark)).withColumn("slot", F.create_map(F.lit(1), F.lit(2)))
     sharded = assign_shards(docs, 5)
