@@ -235,15 +235,20 @@ def _ending_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
 
 def _items_by_text(hits: np.ndarray, phrases: np.ndarray, item_ids: pa.Array, n_texts: int) -> pa.ListArray:
     """The item ids of each text, from the pairs of phrase and text and from the phrase and item of each window."""
-    phrase, doc = np.unique(hits, axis=1)
+    phrase, doc = _distinct_pairs(*hits)
     items = item_ids.dictionary_encode(null_encoding="encode")
-    owned, item = np.unique(np.stack([phrases, items.indices.to_numpy()]), axis=1)
+    owned, item = _distinct_pairs(phrases, items.indices.to_numpy())
     first, stop = np.searchsorted(owned, phrase), np.searchsorted(owned, phrase, "right")
-    doc, item = np.unique(np.stack([np.repeat(doc, stop - first), item[ranges(first, stop - first)]]), axis=1)
+    doc, item = _distinct_pairs(np.repeat(doc, stop - first), item[ranges(first, stop - first)])
     listed = items.dictionary.take(item)
     return lists_by_row(doc[np.asarray(listed.is_valid())], listed.drop_null(), n_texts)
 
 
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(firsts << 32 | seconds)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+
+
 def _merge(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs that these intervals cover together."""
     starts, ends = np.sort(starts), np.sort(starts + lengths)
