@@ -5,7 +5,7 @@ from peakcast.plans.lyrics_sql import ATTACHED_LYRICS, SIMILAR_PAGES
 from peakcast.plans.sentiment_sql import LYRIC_SENTIMENT
 
 SONG_LINKS = f"""
-WITH closest AS (
+WITH searched AS ({CATALOG_RESOLUTION}), closest AS (
     SELECT song, performer, arg_min(lyric_id, match_rank) AS lyric_id
     FROM ({SIMILAR_PAGES})
     WHERE title_similarity >= 0.75
@@ -15,7 +15,7 @@ WITH closest AS (
         IF(r.track_id IS NOT NULL, 'response', IF(c.track_id IS NOT NULL, 'catalog', NULL)) AS track_source,
         coalesce(e.lyric_id, s.lyric_id) AS lyric_id,
         IF(e.lyric_id IS NOT NULL, 'exact', IF(s.lyric_id IS NOT NULL, 'similar', NULL)) AS lyric_source
-    FROM ({RESOLVED_TRACKS}) r JOIN ({CATALOG_RESOLUTION}) c USING (song, performer)
+    FROM ({RESOLVED_TRACKS}) r JOIN searched c USING (song, performer)
     JOIN ({ATTACHED_LYRICS}) e USING (song, performer) LEFT JOIN closest s USING (song, performer)
 )
 SELECT links.*, duration_ms, popularity, lyric_positive, lyric_neutral, lyric_negative, CASE
