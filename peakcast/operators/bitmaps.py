@@ -12,6 +12,8 @@ from peakcast.functions.arrays import nested_literal
 MAX_WORDS = 1 << 17
 _MIN_WORDS = 256
 _BITS_PER_KEY = 32
+# With up to this many keys, only some three in a hundred others pass.
+MAX_SELECTIVE_KEYS = MAX_WORDS * 64 // _BITS_PER_KEY
 
 
 def bitmap_filter(hashes: DataFrame) -> Callable[[Column], Column]:

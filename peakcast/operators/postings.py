@@ -8,9 +8,8 @@ holds makes no hot key, and its list is opened once however many searches ask fo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.posts import keywords
@@ -23,35 +22,31 @@ POSTS_PER_PIECE = 32_768
 MAX_READERS = 32
 
 _LIST = ("token", "slot")
-_N_LANES = 1024
 
 
-def posting_lists(
-    posts: DataFrame, is_wanted: Callable[[Column], Column] | None = None, per_piece: int = POSTS_PER_PIECE
-) -> DataFrame:
+def posting_lists(posts: DataFrame, per_piece: int = POSTS_PER_PIECE) -> DataFrame:
     """The pieces of the list of each ``token`` and ``slot``, from rows with a ``post_id``, a ``slot`` and a ``text``.
 
     A piece holds about ``per_piece`` ``posts`` at most, as records of all columns but slot and text, and counts them
-    in ``n_posts``. Copies of a post are listed once. A piece's ``lane`` spreads the readers of a long list over many
-    tasks. With ``is_wanted``, only the tokens that pass it get lists.
+    in ``n_posts``. Copies of a post are listed once. A list has a ``lane`` for about every ``per_piece`` of its posts,
+    so that many tasks can read it.
     """
     n_pieces = max(math.ceil(largest_group(posts, ["slot"]) / per_piece), 1)
     post, piece = F.struct(*posts.drop("slot", "text").columns), F.pmod(F.hash("post_id"), F.lit(n_pieces))
     postings = posts.withColumn("token", F.explode(keywords(F.col("text"))))
-    if is_wanted:
-        postings = postings.where(is_wanted(F.col("token")))
     pieces = postings.groupBy(*_LIST, piece.alias("piece")).agg(F.sort_array(F.collect_set(post)).alias("posts"))
-    return pieces.selectExpr(*_LIST, f"piece % {_N_LANES} AS lane", "size(posts) AS n_posts", "posts")
+    lane = f"int(piece % ceil(size(posts) / {per_piece} * {n_pieces})) AS lane"
+    return pieces.selectExpr(*_LIST, lane, "size(posts) AS n_posts", "posts")
 
 
-def intersect_lists(lists: DataFrame, searches: DataFrame, max_readers: int = MAX_READERS) -> DataFrame:
+def intersect_lists(lists: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search with every post of its ``slot`` that is in the stored ``lists`` of all its distinct ``keywords``.
 
     The result has the other columns of ``searches`` and those of the posts. A search without keywords finds nothing,
     and repeated searches count once.
     """
     plans = materialize(_plan(lists, searches))
-    candidates = _candidates(lists, plans, max_readers).withColumn("post_id", F.col("post.post_id"))
+    candidates = _candidates(lists, plans).withColumn("post_id", F.col("post.post_id"))
     others = _postings(lists, plans.select(F.explode("others").alias("token"), "slot")).drop("post", "slot")
     confirmed = candidates.withColumn("token", F.explode("others")).join(others, ["token", "post_id"], "left_semi")
     counted = confirmed.groupBy("search", "post", F.size("others").alias("n_others")).count()
@@ -60,41 +55,40 @@ def intersect_lists(lists: DataFrame, searches: DataFrame, max_readers: int = MA
 
 
 def _plan(lists: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each search's rarest ``token`` with its ``lanes``, its ``second`` rarest, and the ``others``.
+    """Each search's rarest ``token`` with its ``last_lane``, its ``second`` rarest, and the ``others``.
 
-    With fewer than three keywords, the commonest fills the places that are left. A search that lacks a list is dropped.
+    With fewer than three keywords, the commonest fills the places left. Searches for unknown words are dropped.
     """
-    sizes = lists.groupBy(*_LIST).agg(F.sum("n_posts").alias("n_posts"), F.collect_set("lane").alias("lanes"))
-    search = F.struct(*(f"`{name}`" for name in searches.drop("slot").columns)).alias("search")
-    asked = lookup_join(searches.select(search, "slot", F.explode("keywords").alias("token")), sizes, _LIST)
-    rarity = F.struct("n_posts", "token")
-    ranked = asked.groupBy("search", "slot").agg(
-        F.sort_array(F.collect_set(rarity))["token"].alias("tokens"), F.min_by("lanes", rarity).alias("lanes")
-    )
-    return ranked.where("size(tokens) = size(search.keywords)").selectExpr(
-        "search",
-        "slot",
-        "lanes",
-        "tokens[0] AS token",
-        "tokens[least(size(tokens) - 1, 1)] AS second",
-        "slice(tokens, least(size(tokens), 3), size(tokens)) AS others",
+    sizes = lists.groupBy("token").agg(F.sum("n_posts").alias("n_posts"), F.max("lane").alias("last_lane"))
+    phrased = searches.withColumn("keywords", F.array_join("keywords", " "))
+    asked = phrased.select("keywords").distinct().withColumn("token", F.explode(F.split("keywords", " ")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_posts", "token", "last_lane"))).alias("ranked")
+    ranked = lookup_join(asked, sizes, ["token"]).groupBy("keywords").agg(rarest_first)
+    orders = ranked.where("size(ranked) = size(split(keywords, ' '))").selectExpr(
+        "keywords",
+        "ranked[0].token AS token",
+        "ranked[0].last_lane AS last_lane",
+        "ranked[least(size(ranked) - 1, 1)].token AS second",
+        "slice(ranked.token, least(size(ranked), 3), size(ranked)) AS others",
     )
+    search = F.struct(*(f"`{name}`" for name in searches.drop("slot").columns)).alias("search")
+    return lookup_join(phrased.distinct().select(search, "slot", "keywords"), orders, ["keywords"]).drop("keywords")
 
 
-def _candidates(lists: DataFrame, plans: DataFrame, max_readers: int) -> DataFrame:
+def _candidates(lists: DataFrame, plans: DataFrame) -> DataFrame:
     """Each plan with the posts that hold its two rarest tokens.
 
     If very many plans start from one list, it is cheaper to read it once, find out which of the wanted second tokens
     each of its posts holds, and only then hand the post to the plans.
     """
-    crowded = plans.groupBy(*_LIST).count().where(F.col("count") > max_readers).drop("count")
+    crowded = plans.groupBy(*_LIST).count().where(F.col("count") > MAX_READERS).drop("count")
     is_any_crowded = not crowded.isEmpty()
 
     def seconds(of: DataFrame) -> DataFrame:
         return _postings(lists, of.selectExpr("second AS token", "slot")).selectExpr("token AS second", "post_id")
 
     few = lookup_join(plans, crowded, _LIST, "left_anti") if is_any_crowded else plans
-    read = few.withColumn("lane", F.explode("lanes")).join(lists, [*_LIST, "lane"])
+    read = few.withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane"))).join(lists, [*_LIST, "lane"])
     read = read.withColumn("post", F.explode("posts")).withColumn("post_id", F.col("post.post_id"))
     found = read.join(seconds(few), ["second", "post_id"], "left_semi").select("search", "others", "post")
     if not is_any_crowded:

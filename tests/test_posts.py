@@ -5,10 +5,9 @@ import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from peakcast.inputs import Inputs
-from peakcast.operators import keywords, posts
+from peakcast.operators import keywords, postings, posts
 from peakcast.operators.enrichment import english_opinions
 from peakcast.operators.joins import HOT_KEY_ROWS
 from peakcast.periods import Period
@@ -46,8 +45,11 @@ def test_the_newest_hundred_are_taken_before_any_filter(spark):
     assert tuples(posts.count_unscored(songs, posts.newest_posts(songs, feed))) == [(3, 2, 1, 1)]
 
 
-@pytest.mark.parametrize("max_readers", [1_000, 3, 0], ids=["one word", "mixed", "two words"])
-def test_keyword_matches_equal_a_test_of_every_pair(spark, max_readers):
+@pytest.mark.parametrize("max_readers", [None, 1_000, 3, 0], ids=["anchors", "one list", "mixed", "two lists"])
+def test_keyword_matches_equal_a_test_of_every_pair(spark, monkeypatch, max_readers):
+    if max_readers is not None:
+        monkeypatch.setattr(keywords, "MAX_SONGS_PER_ANCHOR", 0)
+        monkeypatch.setattr(postings, "MAX_READERS", max_readers)
     chance = random.Random(5)
     vocabulary = ["the", "Glow", "glowing", "ANA", "bo", "24", "zoé", "zoe", "?!", *(f"w{n}" for n in range(6))]
 
@@ -69,10 +71,9 @@ def test_keyword_matches_equal_a_test_of_every_pair(spark, max_readers):
 
     asked = table(spark, SONGS, songs)
     feed = table(spark, schemas.POSTS, [*rows, *rows[:50], post(-1, MIDNIGHT, None)])
-    at_any_time = keywords.mentions(asked, feed, max_readers)
-    assert tuples(at_any_time, "song_id", "post_id") == sorted(pair[:2] for pair in named)
+    assert tuples(keywords.mentions(asked, feed), "song_id", "post_id") == sorted(pair[:2] for pair in named)
     recent = sorted(pair[:2] for pair in named if 0 < pair[2] <= 14)
-    assert tuples(keywords.mentions_before_week(asked, feed, max_readers=max_readers), "song_id", "post_id") == recent
+    assert tuples(keywords.mentions_before_week(asked, feed), "song_id", "post_id") == recent
 
 
 def test_scoring_one_week_scans_only_its_posts(spark, sample_folder):
@@ -81,7 +82,7 @@ def test_scoring_one_week_scans_only_its_posts(spark, sample_folder):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
 
 
-def test_a_keyword_search_shuffles_no_text_and_opens_only_the_rarest_list_for_candidates(spark, tmp_path):
+def test_a_keyword_search_shuffles_no_text_and_only_the_posts_with_an_anchor(spark, tmp_path):
     yesterday = MIDNIGHT - timedelta(1)
     rows = [post(n, yesterday, f"the word{n}") for n in range(2_000)] + [post(-1, yesterday, "Glow, the one by Ana")]
     table(spark, schemas.POSTS, rows).write.parquet(str(tmp_path / "posts"))
@@ -92,11 +93,10 @@ def test_a_keyword_search_shuffles_no_text_and_opens_only_the_rarest_list_for_ca
         assert tuples(found, "post_id") == [(-1,)]
     passed_on = spark.read.parquet(*found.inputFiles(), mergeSchema=True)
     assert "text" not in passed_on.columns and passed_on.count() < 20
-    assert tuples(passed_on.where("search IS NOT NULL"), "token", "second", "others") == [("ana", "glow", ["the"])]
 
 
-def test_with_a_full_bitmap_a_post_leaves_one_entry_per_word(spark, monkeypatch):
-    monkeypatch.setattr(keywords, "bitmap_filter", lambda _: lambda _: F.lit(True))
+def test_with_too_many_songs_for_the_bitmap_a_post_leaves_one_entry_per_word(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "MAX_SELECTIVE_KEYS", 100)
     chance, vocabulary = random.Random(6), [f"w{n}" for n in range(60)]
     texts = [set(chance.sample(vocabulary, 30)) for _ in range(100)]
     names = [chance.sample(vocabulary, 5) for _ in range(500)]
@@ -105,7 +105,7 @@ def test_with_a_full_bitmap_a_post_leaves_one_entry_per_word(spark, monkeypatch)
     found = keywords.mentions_before_week(songs, feed)
     assert found.count() == sum(text.issuperset(name) for text in texts for name in names)
     stored = spark.read.parquet(*found.inputFiles(), mergeSchema=True)
-    assert tuples(stored.selectExpr("sum(size(posts))", "count(search)")) == [(100 * 30, 500)]
+    assert tuples(stored.selectExpr("sum(size(posts))", "count(search)")) == [(100 * 30, 2 * 500)]
 
 
 def test_post_text_crosses_one_shuffle_on_its_way_to_a_song(spark, sample_folder):
