@@ -33,13 +33,15 @@ ROOT_COMPONENTS = 1 << 20
 
 _MIN_COUNTED_WIDTH = 64
 _QUERIES_IN_STEP = 1024
+# Beyond this many, a task takes several trees or blocks, one after the other.
+_MAX_TASKS = 65_536
 _PAGES = (
     "cell int, tree int, page int, ids array<bigint>, vectors binary, to_parent array<double>, radii array<double>, "
     "children array<int>"
 )
 _HIT = "struct<vec_id: bigint, score: bigint>"
 _FOUND = f"query_no bigint, query_id bigint, found array<{_HIT}>"
-_PLANS = f"{_FOUND}, vector array<bigint>, cell int, tree int, to_beat {_HIT}, cells array<int>"
+_PLANS = f"{_FOUND}, vector array<bigint>, cell int, tree int, to_beat {_HIT}, cell_bits array<bigint>"
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -113,7 +115,7 @@ class VectorIndex:
             return _page_rows(cell, tree, pages)
 
         trees = routed.select("cell", _dealt("row_no", n_trees).alias("tree"), "vec_id", "vector")
-        grouped = trees.repartition(max(int(n_trees.sum()), 1), "cell", "tree").groupBy("cell", "tree")
+        grouped = trees.repartition(_n_tasks(n_trees.sum()), "cell", "tree").groupBy("cell", "tree")
         return cls(root, materialize(grouped.applyInArrow(load, _PAGES)))
 
     def search(self, queries: DataFrame, k: int, block_size: int | None = None) -> DataFrame:
@@ -135,10 +137,11 @@ class VectorIndex:
         home_blocks = _count_by_cell(at_home, root) / np.maximum(root.n_trees, 1) / block_size
         first = materialize(self._visit(at_home, home_blocks, k, _search_at_home, _PLANS))
 
-        away = first.withColumn("home", F.array("cell", "tree")).withColumn("cell", F.explode("cells"))
+        cells = "filter(sequence(0, 64 * size(cell_bits) - 1), c -> getbit(cell_bits[int(c div 64)], c % 64) = 1)"
+        away = first.withColumn("home", F.array("cell", "tree")).withColumn("cell", F.explode(F.expr(cells)))
         away_blocks = _count_by_cell(away, root) / block_size
         away = away.withColumn("tree", _each_below(root.n_trees)).where(F.array("cell", "tree") != F.col("home"))
-        second = self._visit(away.drop("found", "cells", "home"), away_blocks, k, _search_away, _FOUND)
+        second = self._visit(away.drop("found", "cell_bits", "home"), away_blocks, k, _search_away, _FOUND)
 
         found = first.select(*second.columns).union(second).select("query_no", "query_id", F.inline("found"))
         best = top_rows(found, ["query_no"], [F.desc("score"), "vec_id"], k, "rank")
@@ -172,7 +175,7 @@ class VectorIndex:
                 results.append(pa.table({"query_no": some["query_no"], "query_id": some["query_id"], **outcome}))
             return pa.concat_tables(results)
 
-        n_tasks, keys = max(int(n_blocks @ root.n_trees), 1), ("cell", "tree", "block")
+        n_tasks, keys = _n_tasks(n_blocks @ root.n_trees), ("cell", "tree", "block")
         pages = self.pages.where(_by_cell(n_blocks) > 0).withColumn("block", _each_below(n_blocks))
         sides = (pages, visitors.withColumn("block", _dealt(F.struct("query_no", "tree"), n_blocks)))
         pages, visitors = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
@@ -180,14 +183,15 @@ class VectorIndex:
 
 
 def _search_at_home(search: Search, visitors: pa.Table, tree: Tree, root: RootPage) -> dict[str, pa.Array]:
-    """What each visitor finds in its first tree, the hit that others have ``to_beat``, and the ``cells`` that might."""
+    """What each visitor finds in its first tree, the hit that others have ``to_beat``, and the cells that might."""
     search.run(tree)
-    rows, cells = np.nonzero(search.may_gain_from(root.points, root.radii, root.least_ids) & (root.n_trees > 0))
+    is_wanted = search.may_gain_from(root.points, root.radii, root.least_ids) & (root.n_trees > 0)
+    bits = np.packbits(np.pad(is_wanted, [(0, 0), (0, -len(root.points) % 64)]), axis=1, bitorder="little").view("<i8")
     return {
         "found": _found(search, search.scores != NO_SCORE),
         **{name: visitors[name] for name in ("vector", "cell", "tree")},
         "to_beat": records(vec_id=search.ids[:, -1], score=search.scores[:, -1]),
-        "cells": lists_by_row(rows, pa.array(cells, pa.int32()), len(visitors)),
+        "cell_bits": pa.array(list(bits)),
     }
 
 
@@ -209,6 +213,10 @@ def _rows_that_fit(n_components: int, width: int) -> int:
     return max(n_components // max(width, _MIN_COUNTED_WIDTH), 1)
 
 
+def _n_tasks(n_groups: float) -> int:
+    return int(np.clip(n_groups, 1, _MAX_TASKS))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of ``width``. Components beyond that meet only zeros in the index, and are left out."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

@@ -12,7 +12,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from peakcast.llm import queries
+from peakcast.llm import queries, token_alignment
 from peakcast.llm.token_alignment import align_documents, count_links
 from peakcast.llm.tokenizer_pair import TokenizerPair
 from tests.llm.support import (
@@ -121,9 +121,11 @@ def test_a_twin_is_the_piece_of_the_same_bytes_rather_than_the_lone_byte(pair, p
     assert list(twins.values()) == [*map(plain.b.piece_to_id, ("▁the", "a", "<0x0A>")), -1]
 
 
-def test_pairs_are_counted_once_per_document_and_twins_stay_out_of_the_pair_table(spark, pair, plain):
+def test_pairs_are_counted_once_per_document_and_twins_stay_out_of_the_pair_table(spark, pair, plain, monkeypatch):
+    monkeypatch.setattr(token_alignment, "_CHUNK_BYTES", 200)
+    monkeypatch.setattr(token_alignment, "_MAX_PENDING_PAIRS", 150)
     texts = tricky_texts(300)
-    counts = count_links(documents(spark, texts), pair)
+    counts = count_links(documents(spark, texts).coalesce(3), pair)
     assert tuples(counts.table()) == sorted((*ids, n_docs) for ids, n_docs in plain.counts(texts).items())
     irregular = [divmod(key, pair.n_b_ids) for (key,) in tuples(counts.irregular, "key")]
     assert counts.twins.any() and irregular and all(pair.twins[a] != b for a, b in irregular)
