@@ -32,7 +32,8 @@ def poisson_draw(key: Column, replicate: Column, seed: int) -> Column:
     """A Poisson(1) number that depends on nothing but its arguments: the quantile at their 64-bit hash."""
     chances = accumulate(math.exp(-1) / math.factorial(draw) for draw in range(_MAX_DRAW))
     luck = F.xxhash64(key, F.lit(seed), replicate)
-    return sum((luck >= int(chance * 2**64) - 2**63).cast("int") for chance in chances)
+    draws = (F.when(luck < int(chance * 2**64) - 2**63, draw) for draw, chance in enumerate(chances))
+    return F.coalesce(*draws, F.lit(_MAX_DRAW))
 
 
 def replicate_metrics(
@@ -47,7 +48,10 @@ def replicate_metrics(
     columns = (key, "label", "prediction", "hit_score")
     named = (rows.select(F.lit(name).alias("scorer"), *columns) for name, rows in scorers.items())
     replicate, group = F.col("replicate"), ["scorer", "replicate"]
-    drawn = reduce(DataFrame.union, named).withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(n_replicates))))
+    songs = reduce(DataFrame.union, named)
+    # The work is a thousand times what the size of the files suggests.
+    songs = songs.repartition(int(songs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    drawn = songs.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(n_replicates))))
     drawn = drawn.withColumn("draw", poisson_draw(F.col(key), replicate, seed))
     drawn = drawn.withColumn("times", F.when(replicate == 0, 1).otherwise(F.col("draw"))).where("times > 0")
 

@@ -50,7 +50,7 @@ def start_weekly_shortlist(
     and the lyrics is stored too, and is worked out again only at a start that finds its files or the models changed.
 
     A micro-batch reads only the charts and posts of its own weeks. The catalogue and the pages are bucketed by their
-    keys, so the batch's keys go to them, and they are never shuffled.
+    keys, so the batch's keys go to them, and they are never shuffled. The repair job's links are not followed.
     """
 
     def prepare(name: str, build: Callable[[], DataFrame], tables: Sequence[str], keys: Sequence[str] = ()) -> None:
