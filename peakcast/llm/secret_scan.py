@@ -27,11 +27,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which secrets are written, and the bits per character from which a window of it looks random."""
+    """An alphabet in which secrets are written, and the bits per character from which a window of it looks random.
+
+    Signs also occur in paths and identifiers, so a run that is not all letters and digits needs ``sign_bits`` more.
+    """
 
     kind: str
     alphabet: str
     min_bits: float
+    sign_bits: float = 0.0
 
 
 RULES = (
@@ -42,13 +46,11 @@ RULES = (
 
 WINDOW = 20
 # Narrowest first. Twenty random characters have on average 3.4 bits each in hex, 3.8 in one case and 4.0 in both.
-# The signs of Base64 also occur in paths and identifiers, so a run that needs them has to clear a higher bar.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base36", string.digits + string.ascii_uppercase, 3.5),
     CharacterClass("entropy_base36_lower", string.digits + string.ascii_lowercase, 3.5),
-    CharacterClass("entropy_base64", string.digits + string.ascii_letters, 3.8),
-    CharacterClass("entropy_base64", string.digits + string.ascii_letters + "+/_-", 3.9),
+    CharacterClass("entropy_base64", string.digits + string.ascii_letters + "+/_-", 3.8, sign_bits=0.1),
 )
 
 # Strings that look random and are no secrets: UUIDs, integrity hashes, marked samples and spelled-out alphabets.
@@ -166,7 +168,8 @@ def _class_finds(
     def judge(run: Column) -> Column:
         span = F.struct(*((candidate["start"] + run[edge]).alias(edge) for edge in ("start", "end")))
         bits = peak_entropy(run["found"], kind.alphabet, window)
-        return let(bits, lambda bits: F.when(bits >= kind.min_bits, _find(span, place, kind.kind, bits)))
+        bar = F.when(run["found"].rlike("[^0-9A-Za-z]"), kind.min_bits + kind.sign_bits).otherwise(kind.min_bits)
+        return let(bits, lambda bits: F.when(bits >= bar, _find(span, place, kind.kind, bits)))
 
     spelled_earlier = [f"^[{re.escape(other.alphabet)}]++$" for other in earlier]
     return F.array_compact(F.transform(_mixed_runs(candidate["found"], kind.alphabet, window, spelled_earlier), judge))
