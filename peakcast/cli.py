@@ -199,6 +199,8 @@ def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argp
     match args.job:
         case "archive":
             return posts.start_archive(feed, store, args.every)
+        case "index":
+            return posts.start_post_index(feed, store, args.every)
         case "newest-posts":
             return posts.start_newest_posts(feed, store, args.every)
         case "mentions":

@@ -107,3 +107,9 @@ def test_the_list_of_a_word_in_every_post_is_cut_into_pieces(spark):
 def test_the_command_line_searches_the_index(index, capsys):
     main(["search", index.root, "Glow", "--until", "1970-01-01"])
     assert re.findall(r"\|\s*(-?\d+)\|", capsys.readouterr().out) == ["-2"]
+
+
+def test_the_command_line_streams_posts_into_an_index(spark, store, tmp_path):
+    table(spark, schemas.POSTS, [post(1, SATURDAY, "Glow on")]).write.parquet(str(tmp_path / "landing"))
+    main(["stream", "index", str(tmp_path / "landing"), store.root])
+    assert tuples(read_index_summary(TableStore(spark, store.root)), "token", "n_posts") == [("glow", 1), ("on", 1)]
