@@ -2,39 +2,48 @@
 
 The index holds, for every token and week, the ids and times of the posts with that token. Its folders go by month and
 its files are sorted by token. A post's text is read when it arrives, and never again.
+
+A delivery only adds files; a month's pieces are merged once the later ones outweigh the first. A withdrawn post is
+hidden at once, and leaves the lists when the index is next compacted.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.functions.dates import LOOKBACK_DAYS, month_of, utc_day, utc_midnight, week_number, week_start
 from peakcast.functions.posts import keywords
-from peakcast.operators.postings import intersect_lists, posting_lists
-from peakcast.operators.posts import with_post_query
+from peakcast.operators.joins import lookup_join
+from peakcast.operators.postings import intersect_lists, merge_pieces, posting_lists
+from peakcast.operators.posts import SONG_WEEK, PostSearch, cap_posts, fetch_texts, newest_posts, with_post_query
 from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 
 INDEXED_POSTS = "indexed_posts"
 POSTING_LISTS = "posting_lists"
+WITHDRAWN_POSTS = "withdrawn_posts"
+# The withdrawn posts that the lists still hold.
+HIDDEN_POSTS = "hidden_posts"
 
 # Up to this many keywords are named in the scan, which then skips the row groups of all other tokens.
 _MAX_PUSHED_KEYWORDS = 1_000
+_FILE_ORDER = ("token", "slot")
 
 
 def index_posts(store: TableStore, posts: DataFrame) -> None:
-    """Within an update, add the posts that the index does not hold yet. Stored lists are neither read nor rewritten."""
+    """Within an update, add the posts that the index does not hold yet, unless they have been withdrawn."""
     store.claim(index="posts")
     fresh = _with_month(posts.select("post_id", "ts", "text", week_number(utc_day("ts")).alias("slot")))
     if INDEXED_POSTS in store:
-        stored = store.read(INDEXED_POSTS, distinct_parts(fresh, "month")).select("post_id")
-        repeats = materialize(stored.join(fresh.select("post_id").distinct(), "post_id", "left_semi"))
-        fresh = fresh.join(repeats, "post_id", "left_anti")
+        fresh = _leave_out(fresh, store.read(INDEXED_POSTS, distinct_parts(fresh, "month")))
+    if WITHDRAWN_POSTS in store:
+        fresh = _leave_out(fresh, store.read(WITHDRAWN_POSTS))
     store.append(INDEXED_POSTS, fresh.select("post_id", "month").distinct(), "month")
-    store.append(POSTING_LISTS, _with_month(posting_lists(fresh.drop("month"))), "month", order=("token", "slot"))
+    store.append(POSTING_LISTS, _with_month(posting_lists(fresh.drop("month"))), "month", _merged, _FILE_ORDER)
 
 
 def merge_post_delivery(store: TableStore, posts: DataFrame) -> None:
@@ -43,9 +52,36 @@ def merge_post_delivery(store: TableStore, posts: DataFrame) -> None:
         index_posts(store, posts)
 
 
+def withdraw_posts(store: TableStore, posts: DataFrame) -> None:
+    """Keep each ``post_id`` out of all searches from now on, whether the post is indexed, still to come or comes again.
+
+    Only ids are read, and no list is rewritten. Null ids are ignored.
+    """
+    with scratch_scope(store.spark), store.update():
+        store.claim(index="posts")
+        ids = materialize(posts.select(F.col("post_id").cast("bigint")).dropna().distinct())
+        new_ids = store.insert_new(WITHDRAWN_POSTS, ids, ["post_id"])
+        if INDEXED_POSTS in store:
+            store.append(HIDDEN_POSTS, store.read(INDEXED_POSTS).join(new_ids, "post_id", "left_semi"), "month")
+
+
+def compact_index(store: TableStore) -> list[str]:
+    """Rewrite the months that still hold withdrawn posts without them, and return those months. No result changes."""
+    with store.update():
+        if months := store.parts(HIDDEN_POSTS):
+            lists = _merged(store.read(POSTING_LISTS, months), store.read(HIDDEN_POSTS))
+            store.write(POSTING_LISTS, lists, "month", months, _FILE_ORDER)
+            store.write(HIDDEN_POSTS, store.read(HIDDEN_POSTS, []), "month", months)
+    return months
+
+
 def read_index_summary(store: TableStore) -> DataFrame:
     """For each token and week from Saturday to Friday: its posts' number, least and greatest id, and last time."""
-    weekly = store.read(POSTING_LISTS).groupBy("token", week_start(F.col("slot")).alias("week_start"))
+    stale = store.parts(HIDDEN_POSTS)
+    lists = store.read(POSTING_LISTS, [month for month in store.parts(POSTING_LISTS) if month not in stale])
+    if stale:
+        lists = lists.unionByName(_merged(store.read(POSTING_LISTS, stale), store.read(HIDDEN_POSTS)))
+    weekly = lists.groupBy("token", week_start(F.col("slot")).alias("week_start"))
     return weekly.agg(
         F.sum("n_posts").alias("n_posts"),
         F.min(F.array_min("posts.post_id")).alias("min_post_id"),
@@ -66,17 +102,56 @@ def search_posts(store: TableStore, searches: DataFrame) -> DataFrame:
     slots = F.when(first_day <= last_day, F.sequence(week_number(first_day), week_number(last_day)))
     weekly = materialize(searches.withColumn("keywords", keywords(F.col("query"))).withColumn("slot", F.explode(slots)))
 
-    lists = store.read(POSTING_LISTS, distinct_parts(_with_month(weekly.select("slot")), "month")).drop("month")
+    searched = distinct_parts(_with_month(weekly.select("slot")), "month")
+    lists = store.read(POSTING_LISTS, searched).drop("month")
     tokens = weekly.select(F.explode("keywords")).distinct().limit(_MAX_PUSHED_KEYWORDS + 1).collect()
     if len(tokens) <= _MAX_PUSHED_KEYWORDS:
         lists = lists.where(F.col("token").isin([token for (token,) in tokens]))
-    return intersect_lists(lists, weekly).where("(ts < since) IS NOT TRUE AND (ts >= until) IS NOT TRUE")
+    found = intersect_lists(lists, weekly).where("(ts < since) IS NOT TRUE AND (ts >= until) IS NOT TRUE")
+    if store.parts(HIDDEN_POSTS):
+        return found.join(store.read(HIDDEN_POSTS, searched), "post_id", "left_anti").select(*found.columns)
+    return found
 
 
 def search_song_posts(store: TableStore, songs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each song with the indexed posts that name it and its performer in the days before its week."""
+    """Each song with the indexed posts that name it and its performer in the days before its week, if it has one."""
     bounds = {"since": utc_midnight(F.date_sub("week", days)), "until": utc_midnight(F.col("week"))}
-    return search_posts(store, with_post_query(songs).withColumns(bounds)).drop("query", *bounds)
+    searches = with_post_query(songs.where("week IS NOT NULL")).withColumns(bounds)
+    return search_posts(store, searches).drop("query", *bounds)
+
+
+def newest_mentions(index_folder: str, songs: DataFrame, posts: DataFrame, on_the_day: bool = False) -> DataFrame:
+    """As ``newest_posts``, but among all posts that name a song, whichever search fetched them, if any.
+
+    They are picked from the latest version of the index. ``posts`` supplies their texts, so it should hold them all.
+    """
+    found = search_song_posts(TableStore(songs.sparkSession, index_folder), songs.select(*SONG_WEEK).distinct())
+    if on_the_day:
+        fetches = posts.select("post_id", "fetched_at").distinct()
+        found = lookup_join(found, fetches, ["post_id"]).where(utc_day("fetched_at") <= F.col("week"))
+    return fetch_texts(cap_posts(found), posts)
+
+
+def post_search(index_folder: str | None) -> PostSearch:
+    """How songs get their posts: by their words in an index, or without one by the search that fetched each post."""
+    return partial(newest_mentions, index_folder) if index_folder else newest_posts
+
+
+def build_index(spark: SparkSession, posts: DataFrame) -> TableStore:
+    """Index ``posts`` in a new folder under ``spark.checkpoint.dir``."""
+    store = TableStore.create(spark, "post_index")
+    merge_post_delivery(store, posts)
+    return store
+
+
+def _leave_out(posts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Narrowing the stored ids first lets a small delivery be sent to them, so that they need not be shuffled."""
+    known = materialize(stored.select("post_id").join(posts.select("post_id").distinct(), "post_id", "left_semi"))
+    return posts.join(known, "post_id", "left_anti")
+
+
+def _merged(lists: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    return _with_month(merge_pieces(lists, without))
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

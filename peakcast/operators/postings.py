@@ -39,6 +39,22 @@ def posting_lists(posts: DataFrame, per_piece: int = POSTS_PER_PIECE) -> DataFra
     return pieces.selectExpr(*_LIST, lane, "size(posts) AS n_posts", "posts")
 
 
+def merge_pieces(lists: DataFrame, without: DataFrame | None = None, per_piece: int = POSTS_PER_PIECE) -> DataFrame:
+    """The stored ``lists`` with one piece per lane, and ``without`` the posts whose ``post_id`` is in that table.
+
+    Each delivery brings pieces of its own, and those of small deliveries all lie in the first lane. Here a list gets
+    the lanes that its whole length calls for: a rare word's becomes one row, and a common word's is dealt out evenly.
+    """
+    lanes = lists.groupBy(*_LIST).agg(F.ceil(F.sum("n_posts") / per_piece).cast("int").alias("n_lanes"))
+    postings = lookup_join(lists, lanes, _LIST).select(*_LIST, "n_lanes", F.explode("posts").alias("post"))
+    postings = postings.withColumn("post_id", F.col("post.post_id"))
+    if without is not None:
+        postings = postings.join(without, "post_id", "left_anti")
+    lane = F.pmod(F.hash("post_id"), "n_lanes").alias("lane")
+    pieces = postings.groupBy(*_LIST, lane).agg(F.sort_array(F.collect_list("post")).alias("posts"))
+    return pieces.selectExpr(*_LIST, "lane", "size(posts) AS n_posts", "posts")
+
+
 def intersect_lists(lists: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search with every post of its ``slot`` that is in the stored ``lists`` of all its distinct ``keywords``.
 

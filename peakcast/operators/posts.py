@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 from operator import or_
@@ -16,7 +16,7 @@ from peakcast.functions.dates import LOOKBACK_DAYS, utc_day
 from peakcast.functions.posts import clean_post, remove_song_mentions
 from peakcast.functions.titles import post_query
 from peakcast.operators.bitmaps import bitmap_filter
-from peakcast.operators.joins import salted_join
+from peakcast.operators.joins import lookup_join, salted_join
 from peakcast.operators.ranking import top_rows
 from peakcast.periods import Period
 from peakcast.sources.scratch import materialize
@@ -25,6 +25,11 @@ from peakcast.sources.scratch import materialize
 POSTS_PER_SONG = 100
 # Posts depend on these alone, so songs that agree in them are looked up once, on however many charts they stand.
 SONG_WEEK = (*CREDITED_SONG, "week")
+# An account floods the feed if it has more than this many times the posts of the average one.
+FLOOD_FACTOR = 10
+
+# A function with the arguments and the result of ``newest_posts``.
+PostSearch = Callable[[DataFrame, DataFrame, bool], DataFrame]
 
 
 def with_clean_text(posts: DataFrame) -> DataFrame:
@@ -37,6 +42,15 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     return with_clean_text(posts.select("post_id", "lang", "text").distinct()).drop("text")
 
 
+def flood_posts(posts: DataFrame, factor: int = FLOOD_FACTOR) -> DataFrame:
+    """The ids of all posts by accounts with over ``factor`` times the average number. Posts without an author pass."""
+    authored = materialize(posts.select("post_id", "author_id").dropna().distinct())
+    counts = materialize(authored.groupBy("author_id").count())
+    n_posts, n_authors = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
+    flooding = counts.where(F.col("count") > factor * n_posts // max(n_authors, 1))
+    return lookup_join(authored, flooding, ["author_id"], "left_semi").select("post_id")
+
+
 def posts_before_weeks(posts: DataFrame, weeks: Period, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The posts that a week in ``weeks`` can look back on. The bounds reach the scan, which skips all other times."""
     if weeks.start:
@@ -125,10 +139,10 @@ def newest_posts(songs: DataFrame, posts: DataFrame, on_the_day: bool = False) -
     return fetch_texts(cap_posts(found), searched)
 
 
-def all_song_posts(songs: DataFrame, posts: DataFrame) -> DataFrame:
+def all_song_posts(songs: DataFrame, posts: DataFrame, times: Sequence[str] = ("ts",)) -> DataFrame:
     """The posts, of any time and with their repeats, that the search for each title and credit found, cleaned."""
     found = salted_join(posts, with_post_query(songs), ["query"], "post_id")
-    return with_clean_text(found.select(*CREDITED_SONG, "post_id", "ts", "text"))
+    return with_clean_text(found.select(*CREDITED_SONG, "post_id", *times, "text"))
 
 
 def post_opinions(song_posts: DataFrame) -> DataFrame:

@@ -97,12 +97,14 @@ class TableStore:
         chosen = table["parts"] if parts is None else parts
         return self._scan(name, [folder for part in chosen for folder in table["parts"].get(part, [])])
 
-    def write(self, name: str, rows: DataFrame, by: str | None = None, parts: Iterable[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, by: str | None = None, parts: Iterable[str] = (), order: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table, or with ``by`` only the parts that occur in ``rows`` or are listed in ``parts``.
 
-        Returns the written rows, read back from their files.
+        Returns the written rows, read back from their files, each of which is sorted by the columns ``order``.
         """
-        written = self._write_files(name, rows, by)
+        written = self._write_files(name, rows, by, order)
         current = self._tables[name]["parts"]
         for part in parts if by else list(current):
             current.pop(part, None)
