@@ -69,7 +69,8 @@ def candidates_on_the_day(
     played = candidates.playlist_candidates(history, playlists, known, features).withColumn("source", F.lit("playlist"))
     rows = lookup_join(charted.unionByName(played), known.select("track_id", "week", "fetch_id"), ["track_id", "week"])
     worded = add_lyric_shares(rows, inputs.pages, lexicon, models.english)
-    return add_post_shares(worded, inputs.posts_before(weeks), lexicon, models.english, on_the_day=True)
+    posts = inputs.posts_before(weeks)
+    return add_post_shares(worded, posts, lexicon, models.english, on_the_day=True, search=models.search)
 
 
 def _judge(source: str, runs: DataFrame, scored: DataFrame, charts: DataFrame) -> list[DataFrame]:

@@ -16,13 +16,14 @@ from peakcast.functions.tiers import CHART_SIZE, HIT_TIERS, UNRANKED
 from peakcast.inputs import Inputs
 from peakcast.jobs import candidates
 from peakcast.jobs.languages import english_filter_of, note_unjudged
+from peakcast.jobs.post_index import post_search
 from peakcast.models.attribution import explain_scores
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.topics import TopicModel, topic_columns
 from peakcast.operators import charts, metrics
 from peakcast.operators.enrichment import BY_TAG, EnglishFilter, add_lyric_shares, add_post_shares, page_shares
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.lyrics import newest_pages
+from peakcast.operators.posts import PostSearch, newest_posts
 from peakcast.operators.shortlist import format_digest, format_messages, rank_hits
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
@@ -48,13 +49,14 @@ class Models:
     """What one training run saved in ``folder``. Topic numbers mean nothing across runs.
 
     Scoring follows the classifier's own feature list, so ``topics`` is ``None`` if that names no topic, and it tells
-    English in the way that training did.
+    English and finds posts in the way that training did.
     """
 
     folder: str
     topics: TopicModel | None
     classifier: TierClassifier
     english: EnglishFilter
+    search: PostSearch = newest_posts
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> Models:
@@ -62,17 +64,20 @@ class Models:
         store = TableStore(spark, folder)
         classifier = TierClassifier.load(store, features)
         topics = TopicModel.load(store) if set(TOPIC_WEIGHTS) & set(classifier.features.names) else None
-        return cls(store.root, topics, classifier, english_filter_of(store))
+        search = post_search(store.notes.get("settings", {}).get("post_index"))
+        return cls(store.root, topics, classifier, english_filter_of(store), search)
 
 
-def enrich(rows: DataFrame, inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG) -> DataFrame:
+def enrich(
+    rows: DataFrame, inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG, search: PostSearch = newest_posts
+) -> DataFrame:
     """Add sentiment to candidates that have a ``source`` and lie in ``weeks``, and drop those that get none.
 
     Posts are looked up only for the candidates whose lyrics could be scored.
     """
     lexicon = inputs.table("lexicon")
     worded = add_lyric_shares(rows, inputs.pages, lexicon, english, inputs.page_links)
-    return add_post_shares(worded, inputs.posts_before(weeks), lexicon, english)
+    return add_post_shares(worded, inputs.posts_before(weeks), lexicon, english, search=search)
 
 
 def charted_candidates(inputs: Inputs, history: DataFrame) -> DataFrame:
@@ -82,20 +87,23 @@ def charted_candidates(inputs: Inputs, history: DataFrame) -> DataFrame:
     return rows.withColumn("source", F.lit("chart"))
 
 
-def enrich_both_sources(inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG) -> DataFrame:
+def enrich_both_sources(
+    inputs: Inputs, weeks: Period, english: EnglishFilter = BY_TAG, search: PostSearch = newest_posts
+) -> DataFrame:
     """The enriched chart and playlist candidates of ``weeks``. What the two have in common is scored once."""
     history = materialize(filter_period(inputs.history, weeks))
     playlists = filter_period(inputs.table("playlists"), weeks)
     listed = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
     rows = charted_candidates(inputs, history).unionByName(listed.withColumn("source", F.lit("playlist")))
-    return enrich(rows, inputs, weeks, english)
+    return enrich(rows, inputs, weeks, english, search)
 
 
-def page_features(inputs: Inputs, models: Models) -> DataFrame:
-    """All that scoring needs of the lyrics, without their text: the shares and topics of every page that can count."""
-    newest = materialize(newest_pages(inputs.pages))
-    pages = models.english.lyrics(inputs.pages.join(newest, "lyric_id", "left_semi"), "lyric_id")
-    return _with_topics(newest.join(page_shares(pages, inputs.table("lexicon")), "lyric_id"), pages, inputs, models)
+def page_features(rows: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
+    """Add all that scoring needs of each row's ``lyric_id``: its shares and topics, or nulls if it cannot count."""
+    rows = materialize(rows)
+    pages = models.english.lyrics(inputs.pages.join(rows, "lyric_id", "left_semi"), "lyric_id")
+    features = _with_topics(page_shares(pages, inputs.table("lexicon")), pages, inputs, models)
+    return lookup_join(rows, features, ["lyric_id"], "left")
 
 
 def classify(features: DataFrame, models: Models, more_columns: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +126,8 @@ def predict_tiers(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFr
 def explain_candidates(inputs: Inputs, model_folder: str, weeks: Period = SCORING_PERIOD) -> DataFrame:
     """The hit score of each chart and playlist candidate of ``weeks``, split by feature; see ``explain_scores``."""
     models = Models.load(inputs.spark, model_folder)
-    features = candidate_features(materialize(enrich_both_sources(inputs, weeks, models.english)), inputs, models)
+    enriched = materialize(enrich_both_sources(inputs, weeks, models.english, models.search))
+    features = candidate_features(enriched, inputs, models)
     saved = TableStore(inputs.spark, model_folder)
     explained = explain_scores(features.fillna(UNCHARTED_FEATURES), models.classifier, saved)
     return explained.select("source", *CHART_ROW, "hit_score", "base_score", "features", "contributions")
@@ -126,7 +135,7 @@ def explain_candidates(inputs: Inputs, model_folder: str, weeks: Period = SCORIN
 
 def score_candidates(rows: DataFrame, source: str, inputs: Inputs, models: Models, weeks: Period) -> DataFrame:
     """Enrich the candidates of one source, which lie in ``weeks``, and predict their tiers."""
-    enriched = enrich(rows.withColumn("source", F.lit(source)), inputs, weeks, models.english)
+    enriched = enrich(rows.withColumn("source", F.lit(source)), inputs, weeks, models.english, models.search)
     return predict_tiers(materialize(enriched), inputs, models)
 
 
@@ -202,7 +211,7 @@ def shortlist_both_sources(
     inputs, models = Inputs(spark, input_folder), Models.load(spark, model_folder)
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="both")
-        enriched = materialize(enrich_both_sources(inputs, weeks, models.english))
+        enriched = materialize(enrich_both_sources(inputs, weeks, models.english, models.search))
         scored = materialize(predict_tiers(enriched, inputs, models))
         note_unjudged(store, models.english)
         ranked, digests = [], []

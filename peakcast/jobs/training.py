@@ -14,6 +14,7 @@ from peakcast.columns import MODEL_FEATURES
 from peakcast.functions.tiers import CHART_SIZE, peak_tier
 from peakcast.inputs import Inputs
 from peakcast.jobs.languages import DetectedEnglish, english_filter_of, note_unjudged
+from peakcast.jobs.post_index import post_search
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.features import FeatureSet, impute_key
 from peakcast.models.sampling import SEED, split_train_test
@@ -42,6 +43,7 @@ class Training:
     With ``holdout``, a fifth of the songs are kept from the forest to evaluate it. Without, it learns from them all.
     ``weighting``, ``passes`` and ``limits`` say what the topics are fitted to, for how long, and over which terms.
     With ``detect_language``, English is judged from the texts by models that are saved for scoring too.
+    With ``post_index``, the folder of a word index, a song's posts are all that name it, in scoring too.
     """
 
     inputs: Inputs
@@ -52,6 +54,7 @@ class Training:
     passes: int = PASSES
     limits: VocabularyLimits = VocabularyLimits()
     detect_language: bool = False
+    post_index: str | None = None
 
     def run(self, until: str | None = None) -> dict[str, bool]:
         """Finish all stages, or those up to ``until``, and say of each whether it was already there."""
@@ -81,6 +84,7 @@ class Training:
         settings = {"weighting": self.weighting, "passes": self.passes, **asdict(self.limits)}
         settings |= {"period": str(self.period), "holdout": self.holdout, "detect_language": self.detect_language}
         settings |= {"links": self.inputs.links.rstrip("/")} if self.inputs.links else {}
+        settings |= {"post_index": self.post_index.rstrip("/")} if self.post_index else {}
         self.store.claim(inputs=self.inputs.folder.rstrip("/"), **settings)
 
     def _stages(self) -> dict[str, Callable[[Save], None]]:
@@ -109,8 +113,8 @@ class Training:
 
     def _score_posts(self, save: Save) -> None:
         english = DetectedEnglish.fit(self.store, self.inputs) if self.detect_language else enrichment.BY_TAG
-        songs = self.store.read("song_summary")
-        opinions = enrichment.english_opinions(songs, self.inputs.posts_before(self.period), english)
+        songs, posts = self.store.read("song_summary"), self.inputs.posts_before(self.period)
+        opinions = enrichment.english_opinions(songs, posts, english, search=post_search(self.post_index))
         save(sentiment.post_sentiment(songs, opinions, self.inputs.table("lexicon")))
         note_unjudged(self.store, english)
 
@@ -152,20 +156,23 @@ def train_and_evaluate(
     limits: VocabularyLimits = VocabularyLimits(),
     detect_language: bool = False,
     links: str | None = None,
+    post_index: str | None = None,
 ) -> TableStore:
     """Run or resume the whole training job, and return its output folder, which the scoring jobs take as models.
 
     With ``links``, an output folder of the repair job, songs also get the lyrics that it found for them.
     """
     inputs, store = Inputs(spark, input_folder, links), TableStore(spark, output_folder)
-    Training(inputs, store, period, holdout, weighting, passes, limits, detect_language).run()
+    Training(inputs, store, period, holdout, weighting, passes, limits, detect_language, post_index).run()
     return store
 
 
-def train_for_scoring(spark: SparkSession, input_folder: str, detect_language: bool = False) -> str:
+def train_for_scoring(
+    spark: SparkSession, input_folder: str, detect_language: bool = False, post_index: str | None = None
+) -> str:
     """Train on all songs, holding none out, in a new folder under ``spark.checkpoint.dir``, and return that folder."""
-    folder = new_folder(spark, "training")
-    return train_and_evaluate(spark, input_folder, folder, holdout=False, detect_language=detect_language).root
+    common = (spark, input_folder, new_folder(spark, "training"))
+    return train_and_evaluate(*common, holdout=False, detect_language=detect_language, post_index=post_index).root
 
 
 def evaluate_with_intervals(store: TableStore, n_replicates: int = bootstrap.N_REPLICATES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import filter_language, find_pages
-from peakcast.operators.posts import SONG_WEEK, newest_posts, post_opinions
+from peakcast.operators.posts import SONG_WEEK, PostSearch, newest_posts, post_opinions
 from peakcast.operators.ranking import largest_group, number_rows
 from peakcast.operators.sentiment import lyric_sentiment, opinion_shares
 from peakcast.sources.scratch import materialize
@@ -31,10 +31,14 @@ BY_TAG = EnglishFilter()
 
 
 def english_opinions(
-    songs: DataFrame, posts: DataFrame, english: EnglishFilter = BY_TAG, on_the_day: bool = False
+    songs: DataFrame,
+    posts: DataFrame,
+    english: EnglishFilter = BY_TAG,
+    on_the_day: bool = False,
+    search: PostSearch = newest_posts,
 ) -> DataFrame:
-    """The English opinions among each song's 100 newest posts. The cap comes first."""
-    return post_opinions(english.posts(newest_posts(songs, posts, on_the_day)))
+    """The English opinions among the 100 newest posts that ``search`` finds for each song. The cap comes first."""
+    return post_opinions(english.posts(search(songs, posts, on_the_day)))
 
 
 def drop_unscored(shares: DataFrame, prefix: str) -> DataFrame:
@@ -72,13 +76,14 @@ def add_post_shares(
     lexicon: DataFrame,
     english: EnglishFilter = BY_TAG,
     on_the_day: bool = False,
+    search: PostSearch = newest_posts,
 ) -> DataFrame:
     """The candidates that have recent opinions, with ``n_posts`` and its shares, numbered anew per source and run.
 
     With ``on_the_day``, posts that were fetched after a candidate's week do not count.
     """
     candidates, run = materialize(candidates), ["source", *RUN]
-    shares = opinion_shares(english_opinions(candidates, posts, english, on_the_day), lexicon)
+    shares = opinion_shares(english_opinions(candidates, posts, english, on_the_day, search), lexicon)
     enriched = lookup_join(candidates, shares, SONG_WEEK)
     return number_rows(enriched, run, ["ordinal"], "ordinal", largest_group(candidates, run))
 

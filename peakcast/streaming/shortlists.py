@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.columns import AUDIO_FEATURES, RUN
+from peakcast.columns import AUDIO_FEATURES, LYRIC_SHARES, RUN
 from peakcast.inputs import Inputs
 from peakcast.jobs.candidates import playlist_candidates
 from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, classify, page_features
 from peakcast.operators.catalog import current_snapshots
 from peakcast.operators.charts import chart_runs
 from peakcast.operators.enrichment import add_post_shares
-from peakcast.operators.joins import fetch_rows
-from peakcast.operators.lyrics import PAGE_KEYS, attach_page, page_keys
+from peakcast.operators.joins import fetch_rows, lookup_join
+from peakcast.operators.lyrics import PAGE_KEYS, attach_page, newest_pages, page_keys
 from peakcast.operators.posts import posts_before_days
 from peakcast.operators.shortlist import format_digest
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
@@ -30,8 +30,10 @@ SNAPSHOTS = "snapshots"
 CHARTS = "scored_charts"
 CATALOG = "scored_tracks"
 PAGES = "page_features"
+LINKED_PAGES = "linked_page_features"
 
 _PAGE_INPUTS = ("lyric_pages", "lexicon", "word_forms", "suffix_rules")
+_LINK_KEYS = ("chart_song_id",)
 
 
 def start_weekly_shortlist(
@@ -50,11 +52,14 @@ def start_weekly_shortlist(
     and the lyrics is stored too, and is worked out again only at a start that finds its files or the models changed.
 
     A micro-batch reads only the charts and posts of its own weeks. The catalogue and the pages are bucketed by their
-    keys, so the batch's keys go to them, and they are never shuffled. The repair job's links are not followed.
+    keys, so the batch's keys go to them, and they are never shuffled. If ``inputs`` has the repair job's links, a
+    charted candidate without a page of its own gets the linked one, from a third such table.
     """
 
-    def prepare(name: str, build: Callable[[], DataFrame], tables: Sequence[str], keys: Sequence[str] = ()) -> None:
-        origin = [models.folder, str(weeks), list(keys), *map(inputs.fingerprint, tables)]
+    def prepare(
+        name: str, build: Callable[[], DataFrame], tables: Sequence[str], keys: Sequence[str] = (), *made_from: str
+    ) -> None:
+        origin = [models.folder, str(weeks), list(keys), *map(inputs.fingerprint, tables), *made_from]
         if store.notes.get(name) != origin:
             with scratch_scope(store.spark), store.update():
                 store.claim(shortlist="playlist")
@@ -67,10 +72,18 @@ def start_weekly_shortlist(
     def catalog_rows() -> DataFrame:
         return inputs.track_metadata.join(inputs.audio_features.drop("payload_id"), "track_id", "left")
 
+    def linked_rows() -> DataFrame:
+        links = inputs.page_links.withColumnRenamed("song_id", "chart_song_id")
+        return page_features(lookup_join(links, inputs.pages.select("lyric_id", "lang"), ["lyric_id"]), inputs, models)
+
     prepare(CHARTS, lambda: filter_period(inputs.history, weeks), ["chart_entries"])
     prepare(CATALOG, catalog_rows, ["tracks", "audio_payloads"], ["track_id"])
-    prepare(PAGES, lambda: page_features(inputs, models), _PAGE_INPUTS, PAGE_KEYS)
+    prepare(PAGES, lambda: page_features(newest_pages(inputs.pages), inputs, models), _PAGE_INPUTS, PAGE_KEYS)
+    if inputs.links:
+        repaired = TableStore(store.spark, inputs.links).current_folders()
+        prepare(LINKED_PAGES, linked_rows, _PAGE_INPUTS, _LINK_KEYS, *repaired)
     catalog, pages, lexicon = store.read(CATALOG), store.read(PAGES), inputs.table("lexicon")
+    linked_pages = store.read(LINKED_PAGES) if inputs.links else None
 
     def fold(batch: DataFrame) -> None:
         runs = chart_runs(batch)
@@ -79,9 +92,10 @@ def start_weekly_shortlist(
         tracks = fetch_rows(catalog, snapshots.select(F.explode("items.track.id").alias("track_id")))
         records = tracks.drop(*AUDIO_FEATURES), tracks.select("track_id", *AUDIO_FEATURES)
         candidates = materialize(playlist_candidates(store.read(CHARTS, touched), snapshots, *records))
-        with_page = attach_page(candidates, fetch_rows(pages, page_keys(candidates)))
+        with_page = _with_page_features(candidates, pages, linked_pages).dropna(subset=list(LYRIC_SHARES))
         posts = posts_before_days(inputs.table("posts"), map(date.fromisoformat, touched))
-        enriched = add_post_shares(with_page.withColumn("source", F.lit("playlist")), posts, lexicon, models.english)
+        listed = with_page.withColumn("source", F.lit("playlist"))
+        enriched = add_post_shares(listed, posts, lexicon, models.english, search=models.search)
         store.replace_rows(SCORES, classify(enriched, models), runs, "week")
         digests = format_digest(runs, store.read(SCORES, touched), hit_tiers).drop("n_songs")
         store.replace_rows(OUTBOX, digests, runs, "week")
@@ -92,3 +106,13 @@ def start_weekly_shortlist(
 def read_outbox(store: TableStore) -> DataFrame:
     """The current digest of every chart and week."""
     return store.read(OUTBOX)
+
+
+def _with_page_features(candidates: DataFrame, pages: DataFrame, linked_pages: DataFrame | None) -> DataFrame:
+    """The candidates that have a page, with its features. A page of their own goes first, even if it cannot count."""
+    own_pages = fetch_rows(pages, page_keys(candidates))
+    found = attach_page(candidates, own_pages)
+    if linked_pages is None:
+        return found
+    pageless = attach_page(candidates, own_pages, "left_anti")
+    return found.unionByName(lookup_join(pageless, fetch_rows(linked_pages, pageless.select(*_LINK_KEYS)), _LINK_KEYS))
