@@ -80,13 +80,15 @@ def keyword_post_sentiment(song_weeks: DataFrame, posts: DataFrame, lexicon: Dat
     return song_weeks.join(counts, list(SONG_WEEK), "left").join(shares, list(SONG_WEEK), "left").fillna(0)
 
 
-def score_song_posts(songs: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The bucket of every English opinion about one of the distinct ``songs``, once per post.
+def score_song_posts(
+    songs: DataFrame, posts: DataFrame, lexicon: DataFrame, times: Sequence[str] = ("ts",)
+) -> DataFrame:
+    """The ``times`` and bucket of every English opinion about one of the distinct ``songs``, once per post.
 
     Repeats are dropped after scoring, so that the texts need no shuffle for it.
     """
-    opinions = post_opinions(all_song_posts(songs, filter_language(posts)))
-    return score_sentiment(opinions, lexicon, "opinion").select(*CREDITED_SONG, "post_id", "ts", "bucket").distinct()
+    opinions = post_opinions(all_song_posts(songs, filter_language(posts), times))
+    return score_sentiment(opinions, lexicon, "opinion").select(*CREDITED_SONG, "post_id", *times, "bucket").distinct()
 
 
 def count_buckets_by_week(scored_posts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from peakcast.operators.lateness import lateness_costs
 from peakcast.operators.sentiment import weekly_post_sentiment
 from peakcast.sources import schemas
 from peakcast.sources.filesystem import SharedPath
@@ -105,3 +106,29 @@ def test_a_running_job_holds_a_post_from_the_future_until_its_time_has_come(job)
         running.stop()
     job.assert_equal_to_the_batch_result(date(2020, 3, 30))
     assert job.store.read(settled.MISDATED_POSTS).isEmpty()
+
+
+def test_the_lateness_costs_foretell_what_the_stream_misses(spark, job):
+    def on_day(day, *texts):
+        moment = START + timedelta(day)
+        witnesses = [post(100 * day + n, moment, query=None) for n in (98, 99)]
+        return [*witnesses, *(post(100 * day + n, START, text, fetched_at=moment) for n, text in enumerate(texts))]
+
+    # The two windows of the first day end on days 3 and 10.
+    for delivery in ([*on_day(0, "love"), *on_day(13, "love", "so")], on_day(14, "so")):
+        job.land(delivery)
+        job.start().awaitTermination()
+    windows = tuples(settled.read_settled_sentiment(job.store), "week", "n_posts", "n_missed", "post_positive")
+    assert windows == [(date(2020, 1, 4), 3, 1, pytest.approx(200 / 3)), (date(2020, 1, 11), 4, 0, 50)]
+
+    costs = lateness_costs(job.songs, spark.read.parquet(job.landing), job.lexicon, [0, LATENESS.days, 11, 11])
+    expected = [(0, 2, 6, 50), (10, 1, 1, pytest.approx(200 / 3 - 50)), (11, 0, 0, 0)]
+    assert tuples(costs, "wait_days", "n_incomplete", "n_missed", "max_shift") == expected
+
+
+def test_a_window_that_misses_all_its_posts_has_no_shift(spark, job):
+    posts = table(spark, schemas.POSTS, [post(1, START, "love", fetched_at=START + timedelta(30))] * 2)
+    assert tuples(lateness_costs(job.songs, posts, job.lexicon, [0])) == [(0, 2, 2, 2, 2, 2, None, None)]
+    assert lateness_costs(job.songs, posts.limit(0), job.lexicon).isEmpty()
+    with pytest.raises(ValueError, match="negative"):
+        lateness_costs(job.songs, posts, job.lexicon, [-1])
