@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +25,7 @@ from peakcast.operators.charts import charted_songs
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, TRAINING_PERIOD, Period
 from peakcast.session import build_session
-from peakcast.sources.files import write_csv_table, write_json_table
+from peakcast.sources.files import read_csv_table, write_csv_table, write_json_table
 from peakcast.sources.schemas import TABLES
 from peakcast.sources.store import TableStore
 from peakcast.sources.tables import small_table
@@ -133,6 +133,14 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(post_index.search_posts(TableStore(spark, args.index), search).select("post_id", "ts"), args)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    post_index.withdraw_posts(TableStore(spark, args.index), read_csv_table(spark, args.csv, "post_id bigint"))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"Months rewritten: {len(post_index.compact_index(TableStore(spark, args.index)))}")
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     n_songs = recovery.recover_failed_lookups(spark, args.inputs, args.links).notes["n_songs"]
     print(", ".join(f"{n_songs.get(status, 0)} {status}" for status in ("found", "recovered", "open")))
@@ -161,7 +169,8 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     common = (spark, args.inputs, args.models, Period(args.start, args.end), args.holdout)
     limits = VocabularyLimits(args.max_occurrences, args.min_documents)
-    store = train_and_evaluate(*common, args.weighting, args.passes, limits, args.detect_language, args.links)
+    lookups = (args.detect_language, args.links, args.post_index)
+    store = train_and_evaluate(*common, args.weighting, args.passes, limits, *lookups)
     if args.holdout:
         store.read("evaluation").show()
 
@@ -192,7 +201,7 @@ def _shortlist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.feed, _STREAMS[args.job][0], args.format, args.files_per_batch)
-    _start_stream(feed, TableStore(spark, args.store), Inputs(spark, args.inputs), args).awaitTermination()
+    _start_stream(feed, TableStore(spark, args.store), Inputs(spark, args.inputs, args.links), args).awaitTermination()
 
 
 def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argparse.Namespace) -> StreamingQuery:
@@ -213,7 +222,7 @@ def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argp
     songs, lexicon = charted_songs(inputs.history), inputs.table("lexicon")
     if args.job == "sentiment":
         return posts.start_post_sentiment(feed, store, songs, lexicon, args.every)
-    return settled.start_settled_sentiment(feed, store, songs, lexicon, every=args.every)
+    return settled.start_settled_sentiment(feed, store, songs, lexicon, timedelta(args.wait_days), args.every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -256,6 +265,13 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--until", type=_instant, help="first time that no longer counts")
     _add_output_options(search)
 
+    withdraw = command("withdraw", _withdraw, "keep some posts out of all searches of an index from now on")
+    withdraw.add_argument("index", help="output folder of the post index")
+    withdraw.add_argument("csv", help="CSV files with the column post_id")
+
+    compact = command("compact", _compact, "rewrite the months of an index that still hold withdrawn posts")
+    compact.add_argument("index", help="output folder of the post index")
+
     repair = command("repair", _repair, "find tracks and lyrics for the songs whose exact lookups fail")
     repair.add_argument("inputs", help="folder of raw tables")
     repair.add_argument("links", help="output folder")
@@ -272,6 +288,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--min-documents", type=int, default=limits.min_documents, help="rarer stems are dropped")
     train.add_argument("--detect-language", action="store_true", help="judge English from the texts, not their tags")
     train.add_argument("--links", help="output folder of a repair run")
+    train.add_argument("--post-index", help="find a song's posts by their words in this index, in scoring too")
 
     intervals = command("intervals", _intervals, "give a training run's held-out figures confidence intervals")
     intervals.add_argument("models", help="output folder of a training run")
@@ -328,6 +345,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("store", help="output folder")
     stream.add_argument("--inputs", help="folder of the raw tables that stand still")
     stream.add_argument("--models", help="output folder of a training run")
+    stream.add_argument("--links", help="output folder of a repair run")
+    wait = settled.ALLOWED_LATENESS.days
+    stream.add_argument("--wait-days", type=int, default=wait, help="days until a window is settled; %(default)s")
     stream.add_argument("--format", choices=list(FEED_FORMATS), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help='keep running and look for new files this often, such as "5 minutes"')

@@ -9,7 +9,7 @@ from peakcast.jobs import post_index
 from peakcast.operators import keywords, posts, sketches
 from peakcast.operators.enrichment import english_opinions
 from peakcast.sources.scratch import materialize
-from peakcast.sources.store import TableStore, save_table
+from peakcast.sources.store import save_table
 from peakcast.sources.tables import spread
 
 
@@ -35,11 +35,20 @@ def match_posts_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_post_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store a word index of all posts, and find from it alone those that name a training song before its week."""
-    inputs, store = Inputs(spark, folder), TableStore.create(spark, "post_index")
-    post_index.merge_post_delivery(store, spread(inputs.table("posts")))
+    inputs = Inputs(spark, folder)
+    store = post_index.build_index(spark, spread(inputs.table("posts")))
     return post_index.search_song_posts(store, inputs.training_song_weeks()).select("song_id", "post_id", "ts")
 
 
+def purge_post_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all posts, withdraw those of the accounts that flood the feed, and summarise the compacted index."""
+    archive = Inputs(spark, folder).table("posts")
+    store = post_index.build_index(spark, spread(archive))
+    post_index.withdraw_posts(store, posts.flood_posts(archive))
+    post_index.compact_index(store)
+    return post_index.read_index_summary(store)
+
+
 def collect_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Store each training song's cleaned English posts, without the song's own name, as a list."""
     inputs = Inputs(spark, folder)

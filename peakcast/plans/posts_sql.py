@@ -90,9 +90,24 @@ MENTIONS = mentions(SONG_SUMMARY)
 
 KEYWORD_MATCHES = f"SELECT song_id, post_id, ts FROM ({MENTIONS}) WHERE day >= week - 14 AND day < week"
 
-INDEX_SUMMARY = f"""
-SELECT token, day - ((dayofweek(day) + 1) % 7)::INT AS week_start, count(*) AS n_posts, min(post_id) AS min_post_id,
-    max(post_id) AS max_post_id, max(ts) AS last_ts
-FROM (SELECT post_id, ts, day, unnest(list_distinct({tokens("text")})) AS token FROM ({DATED_POSTS}))
-GROUP BY ALL
+
+def _index_summary(dated_posts: str) -> str:
+    return f"""
+    SELECT token, day - ((dayofweek(day) + 1) % 7)::INT AS week_start, count(*) AS n_posts, min(post_id) AS min_post_id,
+        max(post_id) AS max_post_id, max(ts) AS last_ts
+    FROM (SELECT post_id, ts, day, unnest(list_distinct({tokens("text")})) AS token FROM ({dated_posts}))
+    GROUP BY ALL
+    """
+
+
+INDEX_SUMMARY = _index_summary(DATED_POSTS)
+
+_FLOODING_AUTHORS = f"""
+SELECT author_id
+FROM (SELECT author_id, count(*) AS n_posts FROM ({DATED_POSTS}) WHERE author_id IS NOT NULL GROUP BY author_id)
+QUALIFY n_posts * count(*) OVER () > 10 * sum(n_posts) OVER ()
 """
+
+PURGED_INDEX_SUMMARY = _index_summary(
+    f"SELECT * FROM ({DATED_POSTS}) ANTI JOIN ({_FLOODING_AUTHORS}) USING (author_id)"
+)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.columns import CHART_ROW, CREDITED_SONG, ENRICHED_FEATURES, LYRIC_SHARES, POST_SHARES
 from peakcast.inputs import Inputs
+from peakcast.jobs.post_index import build_index, post_search
 from peakcast.jobs.scoring import SOURCE_HIT_TIERS, enrich_both_sources
 from peakcast.jobs.training import Training
-from peakcast.operators import charts, enrichment, reports, sentiment
+from peakcast.operators import charts, enrichment, lateness, reports, sentiment
 from peakcast.operators.lyrics import curate_songs, lyric_lines
 from peakcast.periods import ALL_WEEKS, SCORING_PERIOD
 from peakcast.sources.scratch import materialize
@@ -43,6 +44,22 @@ def post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(sentiment.post_sentiment(songs, opinions, inputs.table("lexicon")), "post_sentiment")
 
 
+def indexed_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training song's post sentiment, from the 100 newest posts that a word index of the archive finds for it."""
+    inputs = Inputs(spark, folder)
+    search = post_search(build_index(spark, spread(inputs.table("posts"))).root)
+    songs = materialize(inputs.training_song_weeks())
+    opinions = enrichment.english_opinions(songs, inputs.posts_before(), search=search)
+    return sentiment.post_sentiment(songs, opinions, inputs.table("lexicon"))
+
+
+def sentiment_lateness_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many posts the sentiment windows would miss, and how far their shares would be off, if closed sooner."""
+    inputs = Inputs(spark, folder)
+    songs = materialize(charts.charted_songs(inputs.history))
+    return lateness.lateness_costs(songs, inputs.table("posts"), inputs.table("lexicon"))
+
+
 def weekly_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every charted song's post sentiment over the 14 days before each Saturday, from the whole archive at once."""
     inputs = Inputs(spark, folder)

@@ -2,10 +2,11 @@
 
 from peakcast.plans.catalog_sql import CHART_CANDIDATES, PLAYLIST_CANDIDATES
 from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, SONG_SUMMARY
-from peakcast.plans.expressions_sql import AUDIO, NOT_SPACE, tier
+from peakcast.plans.expressions_sql import AUDIO, NOT_SPACE, tier, utc_day
 from peakcast.plans.lyrics_sql import CURATED_SONGS, SONG_PAGES, with_page
 from peakcast.plans.posts_sql import (
     DATED_POSTS,
+    KEYWORD_MATCHES,
     POSTS_BY_WEEK,
     TRAINING_POSTS,
     english_opinions,
@@ -99,12 +100,45 @@ SELECT song_id, coalesce(COLUMNS('^n_posts|^post_'), 0)
 FROM ({SONG_SUMMARY}) LEFT JOIN ({_SONG_POST_SHARES}) USING (song_id)
 """
 
-WEEKLY_POST_SENTIMENT = _shares(
-    english_opinions(f"SELECT * FROM ({POSTS_BY_WEEK}) JOIN ({CHARTED_SONGS}) ON query = song || ' ' || performer"),
-    "song, performer, week",
-    "post",
-    "n_posts",
+_NEWEST_MENTIONS = f"""
+SELECT song_id, song, performer, lang, text
+FROM ({KEYWORD_MATCHES}) m JOIN ({DATED_POSTS}) USING (post_id) JOIN ({SONG_SUMMARY}) USING (song_id)
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY m.ts DESC, post_id) <= 100
+"""
+
+MENTION_SENTIMENT = f"""
+SELECT song_id, coalesce(COLUMNS('^n_posts|^post_'), 0)
+FROM ({SONG_SUMMARY})
+LEFT JOIN ({_shares(english_opinions(_NEWEST_MENTIONS), "song_id", "post", "n_posts")}) USING (song_id)
+"""
+
+_WEEKLY_OPINIONS = english_opinions(
+    f"SELECT * FROM ({POSTS_BY_WEEK}) JOIN ({CHARTED_SONGS}) ON query = song || ' ' || performer"
+)
+
+WEEKLY_POST_SENTIMENT = _shares(_WEEKLY_OPINIONS, "song, performer, week", "post", "n_posts")
+
+LATENESS_COSTS = f"""
+WITH buckets AS (
+    SELECT wait_days, song, performer, week, bucket, count(*) AS n_final,
+        count(*) FILTER ({utc_day("fetched_at")} - week <= wait_days) AS n_early
+    FROM (SELECT *, unnest([0, 1, 3, 7, 14, 28, 42, 56, 70]) AS wait_days FROM ({_scored(_WEEKLY_OPINIONS)}))
+    GROUP BY ALL
+), errors AS (
+    SELECT *, abs(n_early / nullif(sum(n_early) OVER w, 0) * 100 - n_final / sum(n_final) OVER w * 100) AS error
+    FROM buckets
+    WINDOW w AS (PARTITION BY wait_days, song, performer, week)
+), windows AS (
+    SELECT wait_days, sum(n_final) AS n_final, sum(n_early) AS n_early, max(error) AS shift
+    FROM errors
+    GROUP BY wait_days, song, performer, week
 )
+SELECT wait_days, count(*) AS n_windows, count(*) FILTER (n_early < n_final) AS n_incomplete,
+    count(*) FILTER (n_early = 0) AS n_empty, sum(n_final)::BIGINT AS n_posts,
+    sum(n_final - n_early)::BIGINT AS n_missed, avg(shift) AS mean_shift, max(shift) AS max_shift
+FROM windows
+GROUP BY wait_days
+"""
 
 SENTIMENT_BY_CHART_MOVE = f"""
 WITH history AS ({CHART_HISTORY}), moves AS (

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES, POST_SHARES
 from peakcast.inputs import Inputs
-from peakcast.jobs import forecast, replay, scoring
+from peakcast.jobs import forecast, post_index, replay, scoring
 from peakcast.jobs.training import train_for_scoring
 from peakcast.periods import SCORING_PERIOD, filter_period
 from peakcast.sources.scratch import materialize, new_folder
 from peakcast.sources.store import TableStore, save_table
+from peakcast.sources.tables import spread
 
 
 def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,14 @@ def train_and_shortlist_detected(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("source", *CHART_ROW, *evidence, n_train, "prediction", "hit_score", "hit_rank")
 
 
+def train_and_shortlist_indexed(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all posts, then train, score and publish from those that name each song, the general feed included."""
+    index = post_index.build_index(spark, spread(Inputs(spark, folder).table("posts")))
+    models = train_for_scoring(spark, folder, post_index=index.root)
+    scored = scoring.shortlist_both_sources(spark, folder, models, new_folder(spark, "outbox"))
+    return scored.select("source", *CHART_ROW, "n_posts", "prediction", "hit_score", "hit_rank")
+
+
 def replay_shortlists(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every scoring week from what had been fetched by its day, and check its shortlists a week later."""
     scored = replay.replay_shortlists(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "replay"))

@@ -10,8 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakcast.cli import main
-from peakcast.jobs.post_index import POSTING_LISTS, merge_post_delivery, read_index_summary, search_posts
-from peakcast.operators.postings import intersect_lists, posting_lists
+from peakcast.jobs.post_index import (
+    POSTING_LISTS,
+    compact_index,
+    merge_post_delivery,
+    newest_mentions,
+    read_index_summary,
+    search_posts,
+    withdraw_posts,
+)
+from peakcast.operators.postings import intersect_lists, merge_pieces, posting_lists
+from peakcast.operators.posts import flood_posts
 from peakcast.sources import schemas
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
@@ -104,6 +113,68 @@ def test_the_list_of_a_word_in_every_post_is_cut_into_pieces(spark):
     assert tuples(intersect_lists(lists, searches)) == [(n,) for n in range(1, 3_000, 3)]
 
 
+def test_the_pieces_of_many_small_deliveries_are_merged_and_dealt_into_lanes(spark):
+    words = "explode(array('all', 'n' || id % 30)) AS token"
+    single = ("0 AS slot", "0 AS lane", "1 AS n_posts", "array(named_struct('post_id', id)) AS posts")
+    lists = materialize(merge_pieces(spark.range(3_000).selectExpr(words, *single), per_piece=200))
+    lanes = dict(tuples(lists.where("token = 'all'"), "lane", "n_posts"))
+    assert list(lanes) == list(range(15)) and sum(lanes.values()) == 3_000 and max(lanes.values()) < 260
+    assert tuples(lists.where("token != 'all'"), "lane", "n_posts") == [(0, 100)] * 30
+    searches = table(spark, "n int, keywords array<string>, slot int", [(0, ["all", "n1"], 0), (1, ["all"], 0)])
+    assert tuples(intersect_lists(lists, searches).groupBy("n").count()) == [(0, 100), (1, 3_000)]
+
+
+def test_a_month_is_merged_once_later_deliveries_outweigh_the_first(index):
+    january = index.read(POSTING_LISTS, ["2020-01-01"])
+    assert set(tuples(january.groupBy("token", "slot").count(), "count")) == {(1,)}
+
+
+def test_withdrawn_posts_stay_out_before_and_after_compaction(spark, store, tmp_path):
+    march, may = SATURDAY + timedelta(49), SATURDAY + timedelta(105)
+    made = [(1, SATURDAY, "glow"), (2, SATURDAY, "glow spam"), (3, march, "glow"), (4, march, "glow"), (5, may, "glow")]
+    posts = table(spark, schemas.POSTS, [post(*values) for values in made])
+
+    def assert_only_the_others_are_found():
+        index = TableStore(spark, store.root)
+        assert tuples(search_posts(index, table(spark, SEARCHES, [(0, "glow", None, None)])), "post_id") == [(1,), (3,)]
+        assert tuples(read_index_summary(index), "token", "n_posts", "max_post_id") == [("glow", 1, 1), ("glow", 1, 3)]
+
+    withdraw_posts(store, table(spark, "post_id int", [(4,), (4,), (None,), (99,)]))
+    merge_post_delivery(store, posts)
+    lists = {folder for folder in store.current_folders() if POSTING_LISTS in folder}
+    (tmp_path / "ids.csv").write_text("post_id\n2\n5\n")
+    main(["withdraw", store.root, str(tmp_path / "ids.csv")])
+    assert lists <= set(TableStore(spark, store.root).current_folders())
+    assert_only_the_others_are_found()
+
+    with failing_write(POSTING_LISTS):
+        compact_index(store)
+    main(["compact", store.root])
+    assert compact_index(store) == []
+    merge_post_delivery(store, posts)
+    assert [folder[-10:] for folder in lists & set(store.current_folders())] == ["2020-03-01"]
+    assert tuples(store.read(POSTING_LISTS).select(F.explode("posts.post_id"))) == [(1,), (3,)]
+    assert_only_the_others_are_found()
+
+
+def test_only_accounts_far_above_the_average_flood_the_feed(spark):
+    authors = [7] * 5 + [8] * 4 + [1, 2, 3, 4, 5] + [None] * 9
+    posts = table(spark, "post_id bigint, author_id bigint", [*enumerate(authors), *[(9, 1)] * 9])
+    assert tuples(flood_posts(posts, factor=2)) == [(n,) for n in range(5)]
+    assert flood_posts(posts.limit(0)).isEmpty()
+
+
+def test_a_song_gets_its_newest_mentions_and_on_the_day_only_those_fetched_by_then(spark, store):
+    prompt = [post(n, SATURDAY - timedelta(hours=n), "Ana: GLOW", query=None) for n in range(2, 110)]
+    late = post(1, SATURDAY - timedelta(hours=1), "glow, ana", fetched_at=SATURDAY + timedelta(1))
+    posts = table(spark, schemas.POSTS, [*prompt, *prompt, late, post(0, SATURDAY - timedelta(minutes=1), "glow")])
+    merge_post_delivery(store, posts)
+    named = [("Glow", "Ana", SATURDAY.date())] * 2 + [(None, "Ana", SATURDAY.date())]
+    songs = table(spark, "song string, performer string, week date", [*named, ("Glow", "Ana", None)])
+    assert tuples(newest_mentions(store.root, songs, posts), "post_id") == [(n,) for n in range(1, 101)]
+    assert tuples(newest_mentions(store.root, songs, posts, True), "post_id") == [(n,) for n in range(2, 102)]
+
+
 def test_the_command_line_searches_the_index(index, capsys):
     main(["search", index.root, "Glow", "--until", "1970-01-01"])
     assert re.findall(r"\|\s*(-?\d+)\|", capsys.readouterr().out) == ["-2"]

@@ -67,12 +67,15 @@ STATED_IN_SQL = {
     posts.newest_song_posts: posts_sql.NEWEST_SONG_POSTS,
     posts.match_posts_by_keywords: posts_sql.KEYWORD_MATCHES,
     posts.search_post_index: posts_sql.KEYWORD_MATCHES,
+    posts.purge_post_index: posts_sql.PURGED_INDEX_SUMMARY,
     posts.collect_posts: posts_sql.POST_LISTS,
     posts.count_unscored: posts_sql.UNSCORED_COUNTS,
     sentiment.score_sentiment: sentiment_sql.POST_SCORES,
     sentiment.score_lyric_lines: sentiment_sql.LINE_SCORES,
     sentiment.lyric_sentiment: sentiment_sql.LYRIC_SENTIMENT,
     sentiment.post_sentiment: sentiment_sql.POST_SENTIMENT,
+    sentiment.indexed_post_sentiment: sentiment_sql.MENTION_SENTIMENT,
+    sentiment.sentiment_lateness_costs: sentiment_sql.LATENESS_COSTS,
     sentiment.weekly_post_sentiment: sentiment_sql.WEEKLY_POST_SENTIMENT,
     sentiment.sentiment_by_chart_move: sentiment_sql.SENTIMENT_BY_CHART_MOVE,
     sentiment.enrich_songs: sentiment_sql.ENRICHED_SONGS,
