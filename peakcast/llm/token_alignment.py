@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peakcast.llm.frames import unused_name, with_fields
 from peakcast.llm.texts import MEGABYTE, chunks, lists_by_row, records, text_function
-from peakcast.llm.tokenizer_pair import Links, TokenizerPair, sums
+from peakcast.llm.tokenizer_pair import Alignment, Links, TokenizerPair, WordMemory, sums
 from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
 
@@ -73,12 +73,12 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> LinkCounts:
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twins, pending = np.zeros(pair.n_a_ids, np.int64), []
+        twins, pending, memory = np.zeros(pair.n_a_ids, np.int64), [], WordMemory(pair)
         for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
             if sum(len(keys) for keys, _ in pending) > _MAX_PENDING_PAIRS:
                 yield _tally_row(None, pending)
                 pending = []
-            alignment = pair.align(texts)
+            alignment = pair.align(texts, memory)
             between_twins, irregular = alignment.links()
             np.add.at(twins, *alignment.count_texts(between_twins))
             pending.append(alignment.count_texts(irregular))
@@ -115,10 +115,10 @@ def align_documents(
     keys, n_docs, is_complete = counts.commonest(max_shared_pairs)
     # A last key that no pair has keeps every binary search within the arrays.
     support = _Support(counts.twins, counts.highest(), np.append(keys, np.iinfo(np.int64).max), np.append(n_docs, 0))
-    pair, rest = counts.pair, unused_name(docs, unused_name(docs))
+    pair, memory, rest = counts.pair, WordMemory(counts.pair), unused_name(docs, unused_name(docs))
 
     def score(texts: pa.Array) -> pa.StructArray:
-        return _score_texts(texts, pair, support, rest)
+        return _score_texts(pair.align(texts, memory), pair, support, rest)
 
     figures = text_function(score, f"{_FIGURES}, {rest} array<struct<key: bigint, times: bigint>>", _CHUNK_BYTES)
     scored = with_fields(docs, figures("text")).drop("text").withColumn("groups", render_groups(F.col("groups")))
@@ -150,9 +150,8 @@ def _tally_row(twins: np.ndarray | None, pending: list[tuple[np.ndarray, np.ndar
     return pa.record_batch({"twins": vector, "pairs": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
 
 
-def _score_texts(texts: pa.Array, pair: TokenizerPair, support: _Support, rest: str) -> pa.StructArray:
+def _score_texts(alignment: Alignment, pair: TokenizerPair, support: _Support, rest: str) -> pa.StructArray:
     """The figures of each text as far as ``support`` tells, and in ``rest`` the links whose counts it lacks."""
-    alignment = pair.align(texts)
     between_twins, irregular = alignment.links()
     place = np.searchsorted(support.keys, irregular.keys)
     is_known = support.keys[place] == irregular.keys
@@ -175,7 +174,7 @@ def _score_texts(texts: pa.Array, pair: TokenizerPair, support: _Support, rest:
         n_best=n_best,
         count_sum=count_sum,
         groups=alignment.spelled_groups(),
-        **{rest: lists_by_row(rows, left_over, len(texts))},
+        **{rest: lists_by_row(rows, left_over, len(n_links))},
     )
 
 

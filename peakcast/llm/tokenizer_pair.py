@@ -1,7 +1,8 @@
 """A byte-level BPE tokenizer, A, and a SentencePiece one, B, applied side by side to the distinct words of a batch.
 
 Neither makes a token that runs on from a visible character into a space. So a text is cut before such spaces, each
-distinct word is encoded and aligned once, and a text's figures are gathered from those of its words.
+distinct word is encoded and aligned once, and a text's figures are gathered from those of its words. Encoding is most
+of the work, so a task also remembers the words of its earlier batches.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from peakcast.llm.texts import Texts, byte_strings, offsets_of, ranges
+from peakcast.llm.texts import MEGABYTE, Texts, byte_strings, offsets_of, ranges
 from peakcast.llm.tokenizer import BETWEEN_WORDS, MAX_BLANK_RUN, SPLIT_PATTERN, word_cuts
 
+# A word has at most one token of each kind per byte, so this bounds the remembered tokens too.
+REMEMBERED_BYTES = 4 * MEGABYTE
+
 # The bytes that a byte-level vocabulary spells as themselves. The others are spelled U+0100, U+0101, … in their order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -37,7 +41,14 @@ class TokenizerPair:
         self.twins = np.array([b_ids.get(entry, -1) for entry in self._a.entries.to_pylist()], np.int32)
         self.n_a_ids, self.n_b_ids = len(self._a.entries), len(self._b.entries)
 
-    def align(self, texts: pa.Array) -> Alignment:
+    def encode(self, words: pa.Array) -> EncodedWords:
+        """The tokens of words that each begin with a space. A word that either tokenizer alters has none."""
+        spelled = Texts.of(words, end=BETWEEN_WORDS.encode()).data.decode(errors="replace").split(BETWEEN_WORDS)[:-1]
+        a, b = self._a.encode(spelled), self._b.encode(spelled)
+        is_intact = np.asarray(pc.and_(*(pc.equal(side.joined(), words) for side in (a, b))))
+        return EncodedWords(words, a.only(is_intact), b.only(is_intact))
+
+    def align(self, texts: pa.Array, memory: WordMemory | None = None) -> Alignment:
         """Encode a space and each text. One that is null or empty, or that either tokenizer alters, has no tokens."""
         texts = texts.cast(pa.large_binary())
         space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
@@ -45,15 +56,55 @@ class TokenizerPair:
         buffer = Texts.of(spaced, end=b"")
         cuts = word_cuts(buffer)
         words = byte_strings(buffer.data, cuts).dictionary_encode()
-        listed = Texts.of(words.dictionary, end=BETWEEN_WORDS.encode()).data.decode(errors="replace")
-        spelled = listed.split(BETWEEN_WORDS)[:-1]
-        a, b = self._a.encode(spelled), self._b.encode(spelled)
+        encoded = (memory or self).encode(words.dictionary)
 
-        is_intact = np.asarray(pc.and_(*(pc.equal(side.joined(), words.dictionary) for side in (a, b))))
         numbers, n_words = words.indices.to_numpy(), np.diff(np.searchsorted(cuts, buffer.offsets))
-        is_whole = sums(~is_intact[numbers], n_words) == 0
+        is_whole = sums((encoded.a.counts == 0)[numbers], n_words) == 0
         numbers = numbers[np.repeat(is_whole, n_words)]
-        return Alignment(numbers, n_words * is_whole, a.only(is_intact), b.only(is_intact), self)
+        return Alignment(numbers, n_words * is_whole, encoded.a, encoded.b, self)
+
+
+class WordMemory:
+    """The words that one task has encoded, up to ``max_bytes`` of them.
+
+    When they outgrow that, it starts again from the latest batch, and so follows a change of language or source.
+    """
+
+    def __init__(self, pair: TokenizerPair, max_bytes: int = REMEMBERED_BYTES) -> None:
+        self._pair, self._max_bytes = pair, max_bytes
+        self._known: EncodedWords | None = None
+
+    def encode(self, words: pa.Array) -> EncodedWords:
+        """What the pair gives for these distinct words, though only the new ones reach its tokenizers."""
+        if self._known is None:
+            known = encoded = self._pair.encode(words)
+        else:
+            places = pc.index_in(words, self._known.words).fill_null(-1).to_numpy()
+            is_new = places < 0
+            known = self._known.followed_by(self._pair.encode(words.filter(is_new)))
+            encoded = known.take(np.where(is_new, len(self._known.words) + np.cumsum(is_new) - 1, places))
+        self._known = next((kept for kept in (known, encoded) if kept.n_bytes <= self._max_bytes), None)
+        return encoded
+
+
+@dataclass(frozen=True)
+class EncodedWords:
+    """Some distinct words, and their tokens in A and in B."""
+
+    words: pa.Array
+    a: Tokens
+    b: Tokens
+
+    @property
+    def n_bytes(self) -> int:
+        return self.words.total_values_length
+
+    def take(self, places: np.ndarray) -> EncodedWords:
+        return EncodedWords(self.words.take(places), self.a.take(places), self.b.take(places))
+
+    def followed_by(self, more: EncodedWords) -> EncodedWords:
+        words = pa.concat_arrays([self.words, more.words])
+        return EncodedWords(words, self.a.followed_by(more.a), self.b.followed_by(more.b))
 
 
 @dataclass(frozen=True)
@@ -68,6 +119,14 @@ class Tokens:
         """The same words, with the tokens of the kept ones alone."""
         return Tokens(self.ids[np.repeat(is_kept, self.counts)], self.counts * is_kept, self.entries)
 
+    def take(self, places: np.ndarray) -> Tokens:
+        """The tokens of the words at these places."""
+        counts = self.counts[places]
+        return Tokens(self.ids[ranges(offsets_of(self.counts)[places], counts)], counts, self.entries)
+
+    def followed_by(self, more: Tokens) -> Tokens:
+        return Tokens(np.concatenate([self.ids, more.ids]), np.concatenate([self.counts, more.counts]), self.entries)
+
     def joined(self) -> pa.Array:
         """The bytes that the tokens of each word stand for."""
         return _join(self.entries.take(self.ids), self.counts, b"")

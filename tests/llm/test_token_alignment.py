@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from peakcast.llm import queries, token_alignment
 from peakcast.llm.token_alignment import align_documents, count_links
-from peakcast.llm.tokenizer_pair import TokenizerPair
+from peakcast.llm.tokenizer_pair import TokenizerPair, WordMemory
 from tests.llm.support import (
     DOCS,
     assert_clashing_columns_are_intact,
@@ -192,3 +192,24 @@ def test_the_report_equals_brute_force(spark, plain, sample_folder):
     report = queries.token_alignments(spark, sample_folder)
     assert report.columns == ["doc_id", *FIGURES[:-1], "groups_sha256"]
     assert tuples(report) == expected
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2_000, 10**6])
+def test_remembered_words_get_the_same_tokens_whatever_the_memory_holds(pair, plain, max_bytes):
+    texts, memory = tricky_texts(300), WordMemory(pair, max_bytes)
+    for batch in ([None], *(texts[start : start + 40] for start in range(0, 304, 10)), texts[-4:], [""], texts):
+        groups = pair.align(pa.array(batch, pa.string()), memory).spelled_groups()
+        assert groups.to_pylist() == [spelled(plain.groups(text)) for text in batch]
+
+
+def test_only_new_words_are_encoded_and_a_full_memory_starts_again(pair, monkeypatch):
+    asked, encode, memory = [], TokenizerPair.encode, WordMemory(pair, max_bytes=6)
+
+    def record(self, words):
+        asked.append(b"".join(words.to_pylist()))
+        return encode(self, words)
+
+    monkeypatch.setattr(TokenizerPair, "encode", record)
+    for text in ("a b a", "b c", "c d", "a d"):
+        pair.align(pa.array([text]), memory)
+    assert asked == [b" a b", b" c", b" d", b" a"]
