@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from peakcast.operators import catalog, charts, lyrics
 from peakcast.operators.posts import SONG_WEEK, posts_before_weeks
 from peakcast.operators.terms import WordRules, stem_corpus
 from peakcast.periods import TRAINING_PERIOD, Period, filter_period
+from peakcast.sources.arrivals import landed_after
 from peakcast.sources.store import TableStore
 from peakcast.sources.tables import locate_table, read_table, spread
 
@@ -23,15 +25,18 @@ class Inputs:
     """The raw tables in ``folder``. All DataFrames here are lazy; a job stores those that it uses more than once.
 
     ``links`` is the output folder of the repair job, if songs are to get the tracks and pages that it found for them.
+    Of a table in ``newer_than``, only the files are read that were written after that time, in milliseconds.
     """
 
     spark: SparkSession
     folder: str
     links: str | None = None
+    newer_than: Mapping[str, int] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """A raw table, with its declared schema."""
-        return read_table(self.spark, self.folder, name)
+        rows = read_table(self.spark, self.folder, name)
+        return landed_after(rows, self.newer_than[name]) if name in self.newer_than else rows
 
     def size(self, name: str) -> int:
         """The bytes of a raw table's files."""

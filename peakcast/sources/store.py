@@ -179,6 +179,10 @@ class TableStore:
             rows = rows.unionByName(self.read(name, parts).join(scope, scope.columns, "left_anti"))
         self.write(name, rows, by, parts)
 
+    def forget(self, name: str) -> None:
+        """Take a table out of the next version. Its files are left to retention."""
+        del self._tables[name]
+
     def new_model_folder(self, name: str) -> str:
         """A new folder to save the model ``name`` in."""
         self._models[name] = f"{name}/write={uuid4().hex}"

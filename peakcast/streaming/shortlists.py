@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.columns import AUDIO_FEATURES, LYRIC_SHARES, RUN
+from peakcast.columns import AUDIO_FEATURES, LYRIC_SHARES, RUN, TRACK_FACTS
 from peakcast.inputs import Inputs
 from peakcast.jobs.candidates import playlist_candidates
 from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, classify, page_features
-from peakcast.operators.catalog import current_snapshots
-from peakcast.operators.charts import chart_runs
+from peakcast.operators.catalog import current_snapshots, flatten_fetches
+from peakcast.operators.charts import chart_runs, current_entries
 from peakcast.operators.enrichment import add_post_shares
-from peakcast.operators.joins import fetch_rows, lookup_join
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.lyrics import PAGE_KEYS, attach_page, newest_pages, page_keys
 from peakcast.operators.posts import posts_before_days
+from peakcast.operators.ranking import latest_row
 from peakcast.operators.shortlist import format_digest
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
-from peakcast.sources.buckets import buckets_for
 from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
 from peakcast.streaming.feeds import fold_into
+from peakcast.streaming.lookups import Lookup, unseen_inputs
 
 SNAPSHOTS = "snapshots"
 CHARTS = "scored_charts"
@@ -32,8 +34,9 @@ CATALOG = "scored_tracks"
 PAGES = "page_features"
 LINKED_PAGES = "linked_page_features"
 
-_PAGE_INPUTS = ("lyric_pages", "lexicon", "word_forms", "suffix_rules")
+_LANGUAGE_TABLES = ("lexicon", "word_forms", "suffix_rules")
 _LINK_KEYS = ("chart_song_id",)
+_RECORD = ("name", "artists", "performer", *TRACK_FACTS)
 
 
 def start_weekly_shortlist(
@@ -49,57 +52,57 @@ def start_weekly_shortlist(
 
     A run's two lists may arrive apart, and a retaken snapshot replaces its list. So the current snapshots are stored,
     and every run that a micro-batch touches is scored anew from them. What scoring needs of the charts, the catalogue
-    and the lyrics is stored too, and is worked out again only at a start that finds its files or the models changed.
+    and the lyrics is stored too. At the start and before each micro-batch, it takes in the files that ``inputs`` has
+    gained. A run whose chart comes late or is corrected is then scored again; new records and pages count only for
+    the runs that are scored from then on.
 
     A micro-batch reads only the charts and posts of its own weeks. The catalogue and the pages are bucketed by their
     keys, so the batch's keys go to them, and they are never shuffled. If ``inputs`` has the repair job's links, a
     charted candidate without a page of its own gets the linked one, from a third such table.
     """
-
-    def prepare(
-        name: str, build: Callable[[], DataFrame], tables: Sequence[str], keys: Sequence[str] = (), *made_from: str
-    ) -> None:
-        origin = [models.folder, str(weeks), list(keys), *map(inputs.fingerprint, tables), *made_from]
-        if store.notes.get(name) != origin:
-            with scratch_scope(store.spark), store.update():
-                store.claim(shortlist="playlist")
-                if keys:
-                    store.write_bucketed(name, build(), keys, buckets_for(store.spark, inputs.size(tables[0])))
-                else:
-                    store.write(name, build(), "week", store.parts(name))
-                store.notes[name] = origin
-
-    def catalog_rows() -> DataFrame:
-        return inputs.track_metadata.join(inputs.audio_features.drop("payload_id"), "track_id", "left")
-
-    def linked_rows() -> DataFrame:
-        links = inputs.page_links.withColumnRenamed("song_id", "chart_song_id")
-        return page_features(lookup_join(links, inputs.pages.select("lyric_id", "lang"), ["lyric_id"]), inputs, models)
-
-    prepare(CHARTS, lambda: filter_period(inputs.history, weeks), ["chart_entries"])
-    prepare(CATALOG, catalog_rows, ["tracks", "audio_payloads"], ["track_id"])
-    prepare(PAGES, lambda: page_features(newest_pages(inputs.pages), inputs, models), _PAGE_INPUTS, PAGE_KEYS)
-    if inputs.links:
-        repaired = TableStore(store.spark, inputs.links).current_folders()
-        prepare(LINKED_PAGES, linked_rows, _PAGE_INPUTS, _LINK_KEYS, *repaired)
-    catalog, pages, lexicon = store.read(CATALOG), store.read(PAGES), inputs.table("lexicon")
-    linked_pages = store.read(LINKED_PAGES) if inputs.links else None
-
-    def fold(batch: DataFrame) -> None:
-        runs = chart_runs(batch)
+    catalog, (pages, linked_pages) = catalog_lookup(), _page_lookups(models)
+
+    def catch_up() -> None:
+        store.claim(shortlist="playlist")
+        catalog.refresh(store, inputs)
+        origin = [models.folder, *map(inputs.fingerprint, _LANGUAGE_TABLES)]
+        pages.refresh(store, inputs, origin)
+        if inputs.links:
+            linked_pages.refresh(store, inputs, [*origin, *TableStore(store.spark, inputs.links).current_folders()])
+        outdated = _take_in_charts(store, inputs, weeks)
+        if outdated is not None and not outdated.isEmpty():
+            score(chart_runs(outdated), outdated)
+
+    def with_page_features(candidates: DataFrame) -> DataFrame:
+        """A page of a candidate's own goes first, even if it cannot count."""
+        own_pages = pages.fetch(store, page_keys(candidates))
+        found = attach_page(candidates, own_pages)
+        if not inputs.links:
+            return found
+        pageless = attach_page(candidates, own_pages, "left_anti")
+        linked = linked_pages.fetch(store, pageless.select(*_LINK_KEYS))
+        return found.unionByName(lookup_join(pageless, linked, _LINK_KEYS))
+
+    def score(runs: DataFrame, snapshots: DataFrame) -> None:
         touched = distinct_parts(runs, "week")
-        snapshots = store.merge(SNAPSHOTS, batch, "week", current_snapshots).join(runs, list(RUN), "left_semi")
-        tracks = fetch_rows(catalog, snapshots.select(F.explode("items.track.id").alias("track_id")))
+        tracks = listed_tracks(store, snapshots)
         records = tracks.drop(*AUDIO_FEATURES), tracks.select("track_id", *AUDIO_FEATURES)
         candidates = materialize(playlist_candidates(store.read(CHARTS, touched), snapshots, *records))
-        with_page = _with_page_features(candidates, pages, linked_pages).dropna(subset=list(LYRIC_SHARES))
+        with_page = with_page_features(candidates).dropna(subset=list(LYRIC_SHARES))
         posts = posts_before_days(inputs.table("posts"), map(date.fromisoformat, touched))
         listed = with_page.withColumn("source", F.lit("playlist"))
-        enriched = add_post_shares(listed, posts, lexicon, models.english, search=models.search)
+        enriched = add_post_shares(listed, posts, inputs.table("lexicon"), models.english, search=models.search)
         store.replace_rows(SCORES, classify(enriched, models), runs, "week")
         digests = format_digest(runs, store.read(SCORES, touched), hit_tiers).drop("n_songs")
         store.replace_rows(OUTBOX, digests, runs, "week")
 
+    def fold(batch: DataFrame) -> None:
+        catch_up()
+        runs = chart_runs(batch)
+        score(runs, store.merge(SNAPSHOTS, batch, "week", current_snapshots).join(runs, list(RUN), "left_semi"))
+
+    with scratch_scope(store.spark), store.update():
+        catch_up()
     return fold_into(filter_period(feed, weeks), store, fold, every)
 
 
@@ -108,11 +111,57 @@ def read_outbox(store: TableStore) -> DataFrame:
     return store.read(OUTBOX)
 
 
-def _with_page_features(candidates: DataFrame, pages: DataFrame, linked_pages: DataFrame | None) -> DataFrame:
-    """The candidates that have a page, with its features. A page of their own goes first, even if it cannot count."""
-    own_pages = fetch_rows(pages, page_keys(candidates))
-    found = attach_page(candidates, own_pages)
-    if linked_pages is None:
-        return found
-    pageless = attach_page(candidates, own_pages, "left_anti")
-    return found.unionByName(lookup_join(pageless, fetch_rows(linked_pages, pageless.select(*_LINK_KEYS)), _LINK_KEYS))
+def catalog_lookup() -> Lookup:
+    """Each track's last fetch and its last readable audio response, of which either may land first."""
+
+    def build(inputs: Inputs) -> DataFrame:
+        fetches = flatten_fetches(latest_row(inputs.table("tracks"), ["track_id"], "fetch_id"))
+        return fetches.select("track_id", "fetch_id", *_RECORD).join(inputs.audio_features, "track_id", "full")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        record = F.max_by(F.struct("fetch_id", *_RECORD), "fetch_id").alias("record")
+        features = F.max_by(F.struct("payload_id", *AUDIO_FEATURES), "payload_id").alias("features")
+        return rows.groupBy("track_id").agg(record, features).select("track_id", "record.*", "features.*")
+
+    return Lookup(CATALOG, ["track_id"], ["tracks", "audio_payloads"], build, combine)
+
+
+def listed_tracks(store: TableStore, snapshots: DataFrame) -> DataFrame:
+    """From the stored ``catalog_lookup``, the record and audio features of each fetched track in ``snapshots``."""
+    found = catalog_lookup().fetch(store, snapshots.select(F.explode("items.track.id").alias("track_id")))
+    return found.where("fetch_id IS NOT NULL").select("track_id", *_RECORD, *AUDIO_FEATURES)
+
+
+def _page_lookups(models: Models) -> list[Lookup]:
+    """The features of each title's and performer's newest page, and those of each song's linked page."""
+
+    def own(inputs: Inputs) -> DataFrame:
+        return page_features(newest_pages(inputs.pages), inputs, models)
+
+    def linked(inputs: Inputs) -> DataFrame:
+        links = inputs.page_links.withColumnRenamed("song_id", "chart_song_id")
+        return page_features(lookup_join(links, inputs.pages.select("lyric_id", "lang"), ["lyric_id"]), inputs, models)
+
+    return [
+        Lookup(name, keys, ["lyric_pages"], build, partial(latest_row, keys=keys, landing_id="lyric_id"))
+        for name, keys, build in ((PAGES, PAGE_KEYS, own), (LINKED_PAGES, _LINK_KEYS, linked))
+    ]
+
+
+def _take_in_charts(store: TableStore, inputs: Inputs, weeks: Period) -> DataFrame | None:
+    """Store the chart rows that have landed, and return the stored snapshots, if any, of the runs that they change."""
+    unseen = unseen_inputs(store, CHARTS, inputs, ["chart_entries"], [str(weeks)])
+    if unseen is None:
+        return None
+    landed = filter_period(unseen.history, weeks)
+    if unseen.newer_than:
+        landed = materialize(landed)
+        before = store.read(CHARTS, distinct_parts(landed, "week"))
+        after = store.merge(CHARTS, landed, "week", current_entries)
+    else:
+        before = store.read(CHARTS) if CHARTS in store else landed.limit(0)
+        after = store.write(CHARTS, landed, "week", store.parts(CHARTS))
+    if SNAPSHOTS not in store:
+        return None
+    changed = materialize(chart_runs(filter_period(after.subtract(before).union(before.subtract(after)), weeks)))
+    return materialize(store.read(SNAPSHOTS, distinct_parts(changed, "week")).join(changed, list(RUN), "left_semi"))
