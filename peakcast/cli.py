@@ -31,6 +31,7 @@ from peakcast.sources.store import TableStore
 from peakcast.sources.tables import small_table
 from peakcast.streaming import charts, posts, settled, shortlists
 from peakcast.streaming.feeds import FEED_FORMATS, read_feed
+from peakcast.streaming.watchlist import Watchlist
 
 # Each streaming job, the table that it reads as a stream, and the options that it cannot do without.
 _STREAMS = {
@@ -219,7 +220,7 @@ def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argp
         case "shortlist":
             models = scoring.Models.load(store.spark, args.models)
             return shortlists.start_weekly_shortlist(feed, store, inputs, models, every=args.every)
-    songs, lexicon = charted_songs(inputs.history), inputs.table("lexicon")
+    songs, lexicon = Watchlist(inputs) if args.follow_charts else charted_songs(inputs.history), inputs.table("lexicon")
     if args.job == "sentiment":
         return posts.start_post_sentiment(feed, store, songs, lexicon, args.every)
     return settled.start_settled_sentiment(feed, store, songs, lexicon, timedelta(args.wait_days), args.every)
@@ -343,7 +344,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("feed", help="landing folder")
     stream.add_argument("store", help="output folder")
-    stream.add_argument("--inputs", help="folder of the raw tables that stand still")
+    stream.add_argument("--inputs", help="folder of the other raw tables")
+    stream.add_argument("--follow-charts", action="store_true", help="give newly charted songs their earlier posts too")
     stream.add_argument("--models", help="output folder of a training run")
     stream.add_argument("--links", help="output folder of a repair run")
     wait = settled.ALLOWED_LATENESS.days

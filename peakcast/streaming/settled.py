@@ -24,13 +24,13 @@ from peakcast.columns import CREDITED_SONG, POST_SHARES
 from peakcast.functions.dates import utc_day, utc_midnight, weeks_looking_back_on
 from peakcast.operators.posts import SONG_WEEK
 from peakcast.operators.sentiment import BUCKET_COUNTS, bucket_shares, count_buckets
-from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 from peakcast.sources.tables import small_table
 from peakcast.streaming import relay
 from peakcast.streaming.clock import CollectionClock
 from peakcast.streaming.feeds import fold_into
-from peakcast.streaming.posts import score_new_posts
+from peakcast.streaming.posts import new_post_scorer
+from peakcast.streaming.watchlist import Watchlist
 
 SETTLED_SHARES = "settled_shares"
 MISDATED_POSTS = "misdated_posts"
@@ -50,7 +50,7 @@ _WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 def start_settled_sentiment(
     feed: DataFrame,
     store: TableStore,
-    songs: DataFrame,
+    songs: DataFrame | Watchlist,
     lexicon: DataFrame,
     lateness: timedelta = ALLOWED_LATENESS,
     every: str | None = None,
@@ -58,16 +58,17 @@ def start_settled_sentiment(
 ) -> relay.Relay:
     """Store the shares of each of the distinct ``songs`` for a Saturday, once collection is ``lateness`` past it.
 
-    Without ``every``, the first stream works off the waiting files before the second is started.
+    Without ``every``, the first stream works off the waiting files before the second is started. If a song joins a
+    ``Watchlist`` after some of its windows were due, their posts count as missed.
     """
     if store.spark.conf.get(_WATERMARK_POLICY).lower() != "min":
         raise ValueError(f"windows would close too early unless {_WATERMARK_POLICY} is min")
-    songs = materialize(songs)
+    score_new_posts = new_post_scorer(store, songs, lexicon)
 
     def add_up(batch: DataFrame) -> None:
         before, today = _settled_until(store), clock.read(batch.where("ts <= fetched_at"))
         until = max(before, today - lateness) if today else before
-        new_posts = score_new_posts(store, _plausible_posts(store, batch, until + 2 * lateness), songs, lexicon)
+        new_posts = score_new_posts(_plausible_posts(store, batch, until + 2 * lateness))
         by_week = new_posts.drop("month").withColumn("week", F.explode(weeks_looking_back_on(utc_day("ts"))))
         store.append(MISSED_POSTS, by_week.where(F.col("week") <= before))
         sums = count_buckets(by_week.where(F.col("week") > before), SONG_WEEK)
