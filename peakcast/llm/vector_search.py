@@ -10,8 +10,8 @@ only their trees. Visitors meet a tree in blocks of bounded size, and take just
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ _PAGES = (
     "cell int, tree int, page int, ids array<bigint>, vectors binary, to_parent array<double>, radii array<double>, "
     "children array<int>"
 )
+_CELL_FIELDS = ("points", "radii", "least_ids", "n_trees")
 _HIT = "struct<vec_id: bigint, score: bigint>"
 _FOUND = f"query_no bigint, query_id bigint, found array<{_HIT}>"
 _PLANS = f"{_FOUND}, vector array<bigint>, cell int, tree int, to_beat {_HIT}, cell_bits array<bigint>"
@@ -88,12 +89,43 @@ class VectorIndex:
         A tree holds about ``tree_size`` vectors at most. By default that is what fits a task, or less if cores would
         otherwise stay idle. Only the routing vectors of the root page are a sample, and no result depends on them.
         """
-        if capacity < 2:
-            raise ValueError(f"a page must hold at least two entries, not {capacity}")
         rows = _usable(rows)
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-        n_rows, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-        width, longest = width or 1, longest or 1.0
+        return cls._grow(rows, *_extent(rows), tree_size, capacity)
+
+    def insert(self, rows: DataFrame, tree_size: int | None = None, capacity: int = PAGE_CAPACITY) -> VectorIndex:
+        """An index that also holds ``rows``, even those whose id it holds already. This one stays as it is.
+
+        The new vectors get cells and trees of their own, so no stored page is read. All is indexed anew only if one
+        of them is longer or wider than any before, which moves every point, or if the root page would overflow.
+        """
+        rows, root = _usable(rows), self.root
+        n_rows, width, longest = _extent(rows)
+        if not n_rows:
+            return self
+        if len(root.points) and width <= root.width and longest <= root.longest:
+            more = self._grow(rows, n_rows, root.width, root.longest, tree_size, capacity)
+            cells = {name: np.concatenate([getattr(root, name), getattr(more.root, name)]) for name in _CELL_FIELDS}
+            if len(cells["points"]) <= _rows_that_fit(ROOT_COMPONENTS, root.width):
+                renumbered = more.pages.withColumn("cell", F.col("cell") + len(root.points))
+                return VectorIndex(replace(root, **cells), self.pages.union(renumbered))
+        return self.build(materialize(_members(self.pages, root).drop("cell", "tree").union(rows)), tree_size, capacity)
+
+    def delete(self, rows: DataFrame, capacity: int = PAGE_CAPACITY) -> VectorIndex:
+        """An index without any vector whose ``vec_id`` is in ``rows``. Null, repeated and unknown ids do no harm.
+
+        Only the trees that lose a vector are built anew. A cell keeps its radius and least id, which stay true bounds.
+        """
+        ids, tree = materialize(rows.select(F.col("vec_id").cast("bigint")).distinct()), ["cell", "tree"]
+        entries = self.pages.where("size(children) = 0").select(*tree, F.explode("ids").alias("vec_id"))
+        touched = materialize(entries.join(ids, "vec_id", "left_semi").select(*tree).distinct())
+        left = _members(self.pages.join(touched, tree, "left_semi"), self.root).join(ids, "vec_id", "left_anti")
+        rebuilt = _load_trees(left, self.root, touched.count(), capacity)
+        return VectorIndex(self.root, self.pages.join(touched, tree, "left_anti").union(rebuilt))
+
+    @classmethod
+    def _grow(
+        cls, rows: DataFrame, n_rows: int, width: int, longest: float, tree_size: int | None, capacity: int
+    ) -> VectorIndex:
         per_core = max(math.ceil(n_rows / rows.sparkSession.sparkContext.defaultParallelism), 4 * capacity)
         tree_size = tree_size or min(_rows_that_fit(TASK_COMPONENTS, width), per_core)
 
@@ -107,16 +139,8 @@ class VectorIndex:
             np.array([cells[cell][place] if cell in cells else 0 for cell in range(len(points))]) for place in range(3)
         )
         root = RootPage(width, longest, points, radii, least_ids, n_trees)
-
-        def load(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-            cell, tree = (part.as_py() for part in key)
-            vectors = _matrix(members["vector"], width).astype(root.dtype)
-            pages = bulk_load(members["vec_id"].to_numpy(), vectors, longest, points[cell], capacity)
-            return _page_rows(cell, tree, pages)
-
         trees = routed.select("cell", _dealt("row_no", n_trees).alias("tree"), "vec_id", "vector")
-        grouped = trees.repartition(_n_tasks(n_trees.sum()), "cell", "tree").groupBy("cell", "tree")
-        return cls(root, materialize(grouped.applyInArrow(load, _PAGES)))
+        return cls(root, _load_trees(trees, root, n_trees.sum(), capacity))
 
     def search(self, queries: DataFrame, k: int, block_size: int | None = None) -> DataFrame:
         """Each query's ``k`` greatest inner products, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -149,7 +173,7 @@ class VectorIndex:
 
     def save(self, store: TableStore) -> None:
         """Within an update, store the index for later searches."""
-        cells = [getattr(self.root, name).tolist() for name in ("points", "radii", "least_ids", "n_trees")]
+        cells = [getattr(self.root, name).tolist() for name in _CELL_FIELDS]
         layout = "cell int, points array<double>, radii double, least_ids bigint, n_trees int"
         store.write("root_page", store.spark.createDataFrame(zip(range(len(self.root.points)), *cells), layout))
         store.write("pages", self.pages)
@@ -182,6 +206,43 @@ class VectorIndex:
         return pages.cogroup(visitors).applyInArrow(meet, schema)
 
 
+def _load_trees(members: DataFrame, root: RootPage, n_trees: int, capacity: int) -> DataFrame:
+    """A stored table of the pages of the ``n_trees`` trees that ``members`` are dealt into."""
+    if capacity < 2:
+        raise ValueError(f"a page must hold at least two entries, not {capacity}")
+
+    def load(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        cell, tree = (part.as_py() for part in key)
+        vectors = _matrix(own["vector"], root.width).astype(root.dtype)
+        pages = bulk_load(own["vec_id"].to_numpy(), vectors, root.longest, root.points[cell], capacity)
+        return _page_rows(cell, tree, pages)
+
+    grouped = members.repartition(_n_tasks(n_trees), "cell", "tree").groupBy("cell", "tree")
+    return materialize(grouped.applyInArrow(load, _PAGES))
+
+
+def _members(pages: DataFrame, root: RootPage) -> DataFrame:
+    """The ``cell``, ``tree``, ``vec_id`` and ``vector`` of every entry of the leaves."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell, tree, ids, data in zip(*batch.columns):
+                components = np.frombuffer(data.as_py(), root.dtype).astype(np.int64)
+                vectors = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * root.width, components)
+                places = {"cell": pa.repeat(cell, len(ids)), "tree": pa.repeat(tree, len(ids))}
+                yield pa.record_batch({**places, "vec_id": ids.values, "vector": vectors})
+
+    leaves = pages.where("size(children) = 0").select("cell", "tree", "ids", "vectors")
+    return leaves.mapInArrow(unpack, "cell int, tree int, vec_id bigint, vector array<bigint>")
+
+
+def _extent(rows: DataFrame) -> tuple[int, int, float]:
+    """The number of vectors, and the greatest width and length among them, both at least 1."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    n_rows, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
+    return n_rows, width or 1, longest or 1.0
+
+
 def _search_at_home(search: Search, visitors: pa.Table, tree: Tree, root: RootPage) -> dict[str, pa.Array]:
     """What each visitor finds in its first tree, the hit that others have ``to_beat``, and the cells that might."""
     search.run(tree)
