@@ -7,25 +7,29 @@ after the task has added them up. Texts are never shuffled or stored: they are r
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakcast.functions.arrays import nested_literal
 from peakcast.llm.frames import unused_name, with_fields
 from peakcast.llm.texts import MEGABYTE, chunks, lists_by_row, records, text_function
 from peakcast.llm.tokenizer_pair import Alignment, Links, TokenizerPair, WordMemory, sums
 from peakcast.operators.joins import lookup_join
 from peakcast.sources.scratch import materialize
+from peakcast.sources.store import TableStore
 
 # Two 64-bit numbers for each of this many pairs are 32 MB.
 MAX_SHARED_PAIRS = 2_000_000
 
 _CHUNK_BYTES = 4 * MEGABYTE
 _MAX_PENDING_PAIRS = 2_000_000
+_STORED_LINKS = "token_links"
 _TALLIES = "twins array<bigint>, pairs array<struct<key: bigint, n_docs: bigint>>"
 _FIGURES = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
@@ -61,6 +65,38 @@ class LinkCounts:
         chosen = self.irregular.where(magnitude > (0 if is_complete else levels[n_fitting][0])).toArrow().sort_by("key")
         return chosen["key"].to_numpy(), chosen["n_docs"].to_numpy(), is_complete
 
+    def projection(self) -> DataFrame:
+        """The ``table`` as a sparse matrix that carries probabilities or embeddings from A's vocabulary to B's.
+
+        An A id's ``weight``s add up to 1, and its links have a ``rank`` from 1 by count and then by B id. It has at
+        most as many links as B has ids, however large the corpus.
+        """
+        links = Window.partitionBy("a_id")
+        weight = F.col("n_docs") / F.sum("n_docs").over(links)
+        rank = F.row_number().over(links.orderBy(F.desc("n_docs"), "b_id"))
+        return self.table().withColumns({"weight": weight, "rank": rank})
+
+    def add_to(self, store: TableStore, delivery: str) -> None:
+        """Add these counts to those in ``store``, so that a growing corpus is counted piece by piece.
+
+        A ``delivery`` whose name the store knows changes nothing. A store of other vocabularies is refused.
+        """
+        with store.update():
+            _claim(store, self.pair)
+            if delivery not in store.notes.setdefault("deliveries", []):
+                store.append(_STORED_LINKS, self.table(), combine=_added_up)
+                store.notes["deliveries"].append(delivery)
+
+    @classmethod
+    def load(cls, store: TableStore, pair: TokenizerPair) -> LinkCounts:
+        """The counts of all deliveries in ``store`` together."""
+        _claim(store, pair)
+        links = materialize(_added_up(store.read(_STORED_LINKS)))
+        is_twin = F.col("b_id") == F.get(nested_literal(pair.twins.tolist(), "array<int>"), "a_id")
+        irregular = links.where(~is_twin).selectExpr(f"a_id * {pair.n_b_ids}L + b_id AS key", "n_docs")
+        twins = _as_vector(links.where(is_twin).select("a_id", "n_docs"), pair.n_a_ids)
+        return cls(pair, twins, materialize(irregular))
+
     def _irregular_ids(self) -> DataFrame:
         n_ids = self.pair.n_b_ids
         return self.irregular.selectExpr(f"int(key div {n_ids}) AS a_id", f"int(key % {n_ids}) AS b_id", "n_docs")
@@ -135,6 +171,14 @@ class _Support:
     n_docs: np.ndarray
 
 
+def _claim(store: TableStore, pair: TokenizerPair) -> None:
+    store.claim(vocabularies=[pair.n_a_ids, pair.n_b_ids, zlib.crc32(pair.twins.astype("<i8").tobytes())])
+
+
+def _added_up(links: DataFrame) -> DataFrame:
+    return links.groupBy("a_id", "b_id").agg(F.sum("n_docs").alias("n_docs"))
+
+
 def _as_vector(by_id: DataFrame, length: int) -> np.ndarray:
     """A table of distinct A ids and a number for each, as a vector with 0 for all other ids."""
     vector, (ids, numbers) = np.zeros(length, np.int64), by_id.toArrow().columns

@@ -5,6 +5,7 @@ from collections import Counter
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from peakcast.llm import queries, token_alignment
-from peakcast.llm.token_alignment import align_documents, count_links
+from peakcast.llm.token_alignment import LinkCounts, align_documents, count_links
 from peakcast.llm.tokenizer_pair import TokenizerPair, WordMemory
 from tests.llm.support import (
     DOCS,
@@ -131,6 +132,28 @@ def test_pairs_are_counted_once_per_document_and_twins_stay_out_of_the_pair_tabl
     assert counts.twins.any() and irregular and all(pair.twins[a] != b for a, b in irregular)
 
 
+def test_counts_stored_delivery_by_delivery_score_like_those_of_the_whole(spark, store, pair, plain):
+    texts = tricky_texts(120)
+    parts = {"first": texts[:20], "second": texts[20:70], "empty": [], "third": texts[70:]}
+    for name in [*parts, "first"]:
+        count_links(documents(spark, parts[name]).coalesce(1), pair).add_to(store, name)
+    counts = LinkCounts.load(store, pair)
+    assert figures_of(by_id(align_documents(documents(spark, texts), counts))) == plain.figures(texts)
+    renumbered = SimpleNamespace(n_a_ids=pair.n_a_ids, n_b_ids=pair.n_b_ids, twins=pair.twins[::-1])
+    with pytest.raises(ValueError, match="other settings"):
+        LinkCounts.load(store, renumbered)
+
+
+def test_the_projection_shares_each_id_out_among_its_links(spark, pair, plain):
+    texts = tricky_texts(60)
+    counts, expected = plain.counts(texts), []
+    for a_id in {a for a, _ in counts}:
+        own = sorted((-n_docs, b) for (a, b), n_docs in counts.items() if a == a_id)
+        total = sum(n for n, _ in own)
+        expected += [(a_id, b, -n, n / total, rank) for rank, (n, b) in enumerate(own, start=1)]
+    assert tuples(count_links(documents(spark, texts), pair).projection()) == sorted(expected)
+
+
 @pytest.mark.parametrize("max_shared_pairs", [0, 40, 10**6])
 def test_scores_equal_brute_force_however_many_pairs_are_joined(spark, pair, plain, max_shared_pairs):
     texts = tricky_texts(200) + ["tokenization 1234 tokenization"] * 100
