@@ -101,6 +101,22 @@ def audit_filters(
     return tensors.mapInArrow(report, f"part string, filter_order string, step int, filter string, {counted}")
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each ``part`` of an ``audit_filters`` result, the ``filter_order`` with the least ``cost``.
+
+    All orders keep the same rows, but a filter has to judge only those that reach it. ``costs`` gives each letter's
+    price per row, and a filter without one is free. Ties go to the order that sorts first. ``worst_cost`` is that of
+    the dearest order.
+    """
+    prices = (F.when(F.col("filter") == letter, float(price)) for letter, price in costs.items())
+    spent = F.sum(F.coalesce(*prices, F.lit(0.0)) * (F.col("kept") + F.col("removed")))
+    orders = audit.groupBy("part", "filter_order").agg(spent.alias("cost"))
+    best = F.min(F.struct("cost", "filter_order"))
+    return orders.groupBy("part").agg(
+        best["filter_order"].alias("filter_order"), best["cost"].alias("cost"), F.max("cost").alias("worst_cost")
+    )
+
+
 class Steps:
     """Every step of every order of some filters, and the selectors that pick its rows from a contingency tensor."""
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakcast.llm import queries, queries_sql
-from peakcast.llm.filter_audit import audit_filters, judge_texts
+from peakcast.llm.filter_audit import audit_filters, cheapest_orders, judge_texts
 from tests.llm.support import DOCS, by_id, documents, odd_documents, sql_result, with_clashing_columns
 from tests.support import NO_BROADCAST, assert_same_rows, configured, shuffled_columns, table, tuples
 
@@ -46,6 +46,21 @@ def test_the_audit_equals_running_the_filters_in_every_order(spark, letters):
     assert tuples(report) == plain_audit([*plain, ("odd", set(), False)], letters)
 
 
+def test_the_cheapest_order_is_that_of_paying_row_by_row(spark):
+    divisors, costs = {"A": 7, "B": 2, "C": 3, "D": 5}, {"A": 1, "B": 8, "C": 2.5}
+
+    def paid(order, number):
+        n_run = next((step for step, letter in enumerate(order, start=1) if number % divisors[letter] == 0), 4)
+        return sum(costs.get(letter, 0) for letter in order[:n_run])
+
+    expected = []
+    for part in range(3):
+        bills = [(sum(paid(order, n) for n in range(part, 500, 3)), "".join(order)) for order in permutations(divisors)]
+        expected.append((str(part), *reversed(min(bills)), max(bills)[0]))
+    fails = {letter: F.col("id") % divisor == 0 for letter, divisor in divisors.items()}
+    assert tuples(cheapest_orders(audit_filters(spark.range(500), fails, F.col("id") % 3), costs)) == expected
+
+
 def test_very_many_parts_are_reported_in_batches(spark):
     fails = {letter: F.col("id") % divisor == 0 for letter, divisor in zip("ABCDE", (2, 3, 5, 7, 11))}
     report = audit_filters(spark.range(2310), fails, F.col("id") % 401)
