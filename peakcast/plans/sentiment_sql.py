@@ -1,7 +1,7 @@
 """DuckDB SQL for the sentiment queries."""
 
 from peakcast.plans.catalog_sql import CHART_CANDIDATES, PLAYLIST_CANDIDATES
-from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, SONG_SUMMARY
+from peakcast.plans.charts_sql import CHART_HISTORY, CHARTED_SONGS, CHECKED_ENTRIES, SONG_SUMMARY
 from peakcast.plans.expressions_sql import AUDIO, NOT_SPACE, tier, utc_day
 from peakcast.plans.lyrics_sql import CURATED_SONGS, SONG_PAGES, with_page
 from peakcast.plans.posts_sql import (
@@ -118,6 +118,14 @@ _WEEKLY_OPINIONS = english_opinions(
 
 WEEKLY_POST_SENTIMENT = _shares(_WEEKLY_OPINIONS, "song, performer, week", "post", "n_posts")
 
+_WATCHED_SONGS = f"SELECT DISTINCT song, performer FROM ({CHECKED_ENTRIES}) WHERE reason IS NULL"
+
+_WATCHED_OPINIONS = english_opinions(
+    f"SELECT * FROM ({POSTS_BY_WEEK}) JOIN ({_WATCHED_SONGS}) ON query = song || ' ' || performer"
+)
+
+WATCHLIST_SENTIMENT = _shares(_WATCHED_OPINIONS, "song, performer, week", "post", "n_posts")
+
 LATENESS_COSTS = f"""
 WITH buckets AS (
     SELECT wait_days, song, performer, week, bucket, count(*) AS n_final,

@@ -13,6 +13,7 @@ from peakcast.inputs import Inputs
 from peakcast.jobs import scoring
 from peakcast.operators.sentiment import weekly_post_sentiment
 from peakcast.periods import Period
+from peakcast.plans.sentiment_sql import WATCHLIST_SENTIMENT
 from peakcast.sources import schemas
 from peakcast.sources.arrivals import Bookmark, advance
 from peakcast.sources.store import TableStore
@@ -25,6 +26,7 @@ from tests.support import (
     assert_same_rows,
     chart_entry,
     configured,
+    duckdb_over,
     failing_write,
     is_shuffled,
     playlist,
@@ -130,7 +132,8 @@ def test_a_running_shortlist_takes_in_tracks_pages_and_late_charts(spark, rough_
     for name in (*growing, "chart_entries"):
         deliver(name, ~is_late(name))
     Path(landing).mkdir()
-    arguments = (read_feed(spark, landing, "playlists"), store, inputs, scoring.Models.load(spark, trained.root), AUTUMN)
+    models = scoring.Models.load(spark, trained.root)
+    arguments = (read_feed(spark, landing, "playlists"), store, inputs, models, AUTUMN)
     running = start_weekly_shortlist(*arguments, every="1 second")
     try:
         for name in growing:
@@ -175,14 +178,23 @@ def test_a_song_that_charts_later_gets_its_earlier_posts(spark, store, inputs, m
     assert_same_rows(posts.read_post_sentiment(store), weekly_post_sentiment(songs, inputs.table("posts"), lexicon))
 
 
+def test_the_watched_songs_shares_match_their_sql(spark, rough_folder, store, tmp_path):
+    whole = Inputs(spark, rough_folder)
+    whole.table("posts").write.parquet(str(tmp_path / "landing"))
+    feed = read_feed(spark, str(tmp_path / "landing"), "posts")
+    posts.start_post_sentiment(feed, store, watchlist.Watchlist(whole), whole.table("lexicon")).awaitTermination()
+    expected = duckdb_over(rough_folder).sql(WATCHLIST_SENTIMENT).to_arrow_table()
+    assert_same_rows(posts.read_post_sentiment(store), expected)
+
+
 def test_a_newcomer_joins_the_open_windows_and_misses_the_settled_ones(spark, store, inputs):
     land(inputs, "lexicon", [("love", "valence", 3.2)])
     land(inputs, "chart_entries", [])
     options = ["--inputs", inputs.folder, "--follow-charts", "--wait-days", "10"]
     # The two windows of the first day end on days 3 and 10.
     for number, texts in enumerate((["love", "so"], [None, None])):
-        fetched_at = START + timedelta(14 + number)
-        land(inputs, "posts", [post(2 * number + n, START, text, fetched_at=fetched_at) for n, text in enumerate(texts)])
+        today = START + timedelta(14 + number)
+        land(inputs, "posts", [post(2 * number + n, START, text, fetched_at=today) for n, text in enumerate(texts)])
         main(["stream", "settled-sentiment", f"{inputs.folder}/posts.parquet", store.root, *options])
         land(inputs, "chart_entries", [chart_entry(number, "1/11/20", "Glow")])
     windows = settled.read_settled_sentiment(TableStore(spark, store.root))
