@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast import plans
@@ -131,6 +132,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     schema = "query string, since timestamp, until timestamp"
     search = small_table(spark, [(args.query, args.since, args.until)], schema)
+    if args.without:
+        search = search.withColumn("excluded", F.lit(args.without))
     _deliver(post_index.search_posts(TableStore(spark, args.index), search).select("post_id", "ts"), args)
 
 
@@ -262,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     search = command("search", _search, "find the indexed posts that hold all of some words")
     search.add_argument("index", help="output folder of the post index")
     search.add_argument("query")
+    search.add_argument("--without", help="words of which a post must hold none")
     search.add_argument("--since", type=_instant, help="first time, in UTC unless it says otherwise")
     search.add_argument("--until", type=_instant, help="first time that no longer counts")
     _add_output_options(search)

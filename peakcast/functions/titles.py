@@ -37,9 +37,14 @@ def normalize_title(title: Column) -> Column:
     return F.replace(F.initcap(opened), F.lit("\t "))
 
 
+def credited_artists(credit: Column) -> Column:
+    """The artists of a chart credit as it spells them, in order."""
+    return F.split(credit, "|".join(ARTIST_SEPARATORS))
+
+
 def split_artists(credit: Column) -> Column:
     """The normalised artists of a chart credit, in order."""
-    return F.transform(F.split(credit, "|".join(ARTIST_SEPARATORS)), normalize_title)
+    return F.transform(credited_artists(credit), normalize_title)
 
 
 def make_song_id(song: Column, performer: Column) -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.dates import LOOKBACK_DAYS, month_of, utc_day, utc_midnight, week_number, week_start
 from peakcast.functions.posts import keywords
+from peakcast.functions.titles import credited_artists
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.postings import intersect_lists, merge_pieces, posting_lists
+from peakcast.operators.postings import intersect_lists, merge_pieces, posting_lists, subtract_lists
 from peakcast.operators.posts import SONG_WEEK, PostSearch, cap_posts, fetch_texts, newest_posts, with_post_query
 from peakcast.sources.scratch import materialize, scratch_scope
 from peakcast.sources.store import TableStore, distinct_parts
@@ -94,7 +95,8 @@ def search_posts(store: TableStore, searches: DataFrame) -> DataFrame:
     """Each distinct search with the ``post_id`` and ``ts`` of every post that holds all words of its ``query``.
 
     Posts count from the time ``since``, included, to ``until``, excluded; null leaves that end open. A query without
-    words finds nothing. Only the months in question are read.
+    words finds nothing. If there is a column ``excluded``, a post must hold none of its words. Only the months in
+    question are read.
     """
     months = [date.fromisoformat(month) for month in store.parts(POSTING_LISTS)] or [date(1970, 1, 1)]
     first_day = F.greatest(utc_day("since"), F.lit(min(months)))
@@ -104,10 +106,11 @@ def search_posts(store: TableStore, searches: DataFrame) -> DataFrame:
 
     searched = distinct_parts(_with_month(weekly.select("slot")), "month")
     lists = store.read(POSTING_LISTS, searched).drop("month")
-    tokens = weekly.select(F.explode("keywords")).distinct().limit(_MAX_PUSHED_KEYWORDS + 1).collect()
-    if len(tokens) <= _MAX_PUSHED_KEYWORDS:
-        lists = lists.where(F.col("token").isin([token for (token,) in tokens]))
-    found = intersect_lists(lists, weekly).where("(ts < since) IS NOT TRUE AND (ts >= until) IS NOT TRUE")
+    found = intersect_lists(_lists_of(lists, weekly, "query"), weekly)
+    found = found.where("(ts < since) IS NOT TRUE AND (ts >= until) IS NOT TRUE")
+    if "excluded" in searches.columns:
+        found = materialize(found.withColumn("slot", week_number(utc_day("ts"))))
+        found = subtract_lists(found, _lists_of(lists, weekly, "excluded"), "excluded").drop("slot")
     if store.parts(HIDDEN_POSTS):
         return found.join(store.read(HIDDEN_POSTS, searched), "post_id", "left_anti").select(*found.columns)
     return found
@@ -120,6 +123,18 @@ def search_song_posts(store: TableStore, songs: DataFrame, days: int = LOOKBACK_
     return search_posts(store, searches).drop("query", *bounds)
 
 
+def search_artist_posts(store: TableStore, songs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """As ``search_song_posts``, but the title and any one artist are enough, since few people spell out a credit.
+
+    Each post comes once per song, with the sorted ``artists`` that it names. An artist without words is never named.
+    """
+    alone = songs.withColumn("credit", F.col("performer"))
+    alone = alone.withColumn("performer", F.explode(credited_artists(F.col("credit"))))
+    found = search_song_posts(store, alone.where(F.size(keywords(F.col("performer"))) > 0), days)
+    named = found.withColumnsRenamed({"performer": "artist", "credit": "performer"})
+    return named.groupBy(*songs.columns, "post_id", "ts").agg(F.sort_array(F.collect_set("artist")).alias("artists"))
+
+
 def newest_mentions(index_folder: str, songs: DataFrame, posts: DataFrame, on_the_day: bool = False) -> DataFrame:
     """As ``newest_posts``, but among all posts that name a song, whichever search fetched them, if any.
 
@@ -144,6 +159,14 @@ def build_index(spark: SparkSession, posts: DataFrame) -> TableStore:
     return store
 
 
+def _lists_of(lists: DataFrame, searches: DataFrame, column: str) -> DataFrame:
+    """The lists of the words in a column of ``searches`` if those are few, and else all."""
+    tokens = searches.select(F.explode(keywords(F.col(column)))).distinct().limit(_MAX_PUSHED_KEYWORDS + 1).collect()
+    if len(tokens) > _MAX_PUSHED_KEYWORDS:
+        return lists
+    return lists.where(F.col("token").isin([token for (token,) in tokens]))
+
+
 def _leave_out(posts: DataFrame, stored: DataFrame) -> DataFrame:
     """Narrowing the stored ids first lets a small delivery be sent to them, so that they need not be shuffled."""
     known = materialize(stored.select("post_id").join(posts.select("post_id").distinct(), "post_id", "left_semi"))

@@ -70,6 +70,14 @@ def intersect_lists(lists: DataFrame, searches: DataFrame) -> DataFrame:
     return counted.where("count = n_others").select(*own_columns, "post.*")
 
 
+def subtract_lists(found: DataFrame, lists: DataFrame, excluded: str) -> DataFrame:
+    """The rows of the stored table ``found`` whose post, in its ``slot``, holds no word of their text ``excluded``."""
+    doubts = found.select(excluded, "slot", "post_id", F.explode(keywords(F.col(excluded))).alias("token"))
+    barred = doubts.join(_postings(lists, doubts.select(*_LIST)), [*_LIST, "post_id"], "left_semi")
+    keys = ["post_id", excluded]
+    return found.join(materialize(barred.select(*keys).distinct()), keys, "left_anti").select(*found.columns)
+
+
 def _plan(lists: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's rarest ``token`` with its ``last_lane``, its ``second`` rarest, and the ``others``.
 

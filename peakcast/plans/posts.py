@@ -40,6 +40,14 @@ def search_post_index(spark: SparkSession, folder: str) -> DataFrame:
     return post_index.search_song_posts(store, inputs.training_song_weeks()).select("song_id", "post_id", "ts")
 
 
+def search_posts_by_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Find in the stored word index the posts that name a training song and at least one artist of its credit."""
+    inputs = Inputs(spark, folder)
+    store = post_index.build_index(spark, spread(inputs.table("posts")))
+    found = post_index.search_artist_posts(store, inputs.training_song_weeks())
+    return found.select("song_id", "post_id", "ts", "artists")
+
+
 def purge_post_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index all posts, withdraw those of the accounts that flood the feed, and summarise the compacted index."""
     archive = Inputs(spark, folder).table("posts")

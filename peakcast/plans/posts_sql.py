@@ -90,6 +90,22 @@ MENTIONS = mentions(SONG_SUMMARY)
 
 KEYWORD_MATCHES = f"SELECT song_id, post_id, ts FROM ({MENTIONS}) WHERE day >= week - 14 AND day < week"
 
+_SONGS_BY_ARTIST = f"""
+SELECT DISTINCT {{'id': song_id, 'artist': artist}} AS song_id, song, artist AS performer, week
+FROM (
+    SELECT *, unnest(string_split_regex(performer, ' Featuring | & | X |, | Duet With ')) AS artist
+    FROM ({SONG_SUMMARY})
+)
+WHERE len({tokens("artist")}) > 0
+"""
+
+ARTIST_MATCHES = f"""
+SELECT m.song_id.id AS song_id, post_id, ts, list_sort(list(m.song_id.artist)) AS artists
+FROM ({mentions(_SONGS_BY_ARTIST)}) m
+WHERE day >= week - 14 AND day < week
+GROUP BY m.song_id.id, post_id, ts
+"""
+
 
 def _index_summary(dated_posts: str) -> str:
     return f"""

@@ -16,6 +16,7 @@ from peakcast.jobs.post_index import (
     merge_post_delivery,
     newest_mentions,
     read_index_summary,
+    search_artist_posts,
     search_posts,
     withdraw_posts,
 )
@@ -84,6 +85,30 @@ def test_any_search_equals_a_test_of_every_post_and_reads_no_text(spark, index,
     assert not re.search(r"\btext#", "".join([*written_plans, executed_plan(found)]))
 
 
+def test_excluded_words_bar_a_post_from_their_own_search_alone(spark, index, rows):
+    barred = [None, "?!", "absent", "the", "GLOW", "zoé 東京 zoé"]
+    asked = [(query, excluded) for query in ("glow", "ana 24") for excluded in barred]
+    expected = [
+        (n, row["post_id"])
+        for n, (query, excluded) in enumerate(asked)
+        for row in rows
+        if words(query) <= words(row["text"]) and not words(excluded) & words(row["text"])
+    ]
+    searches = [(n, query, None, None, excluded) for n, (query, excluded) in enumerate(asked)]
+    found = search_posts(index, table(spark, f"{SEARCHES}, excluded string", searches))
+    assert tuples(found, "n", "post_id") == sorted(expected)
+
+
+def test_the_title_and_any_one_artist_name_a_song(spark, store):
+    texts = ["glow by ana", "Bo Li: GLOW", "glow, ana and bo li", "glow bo", "ana bo li", "glow"]
+    made = [post(n, SATURDAY - timedelta(1), text) for n, text in enumerate(texts)]
+    merge_post_delivery(store, table(spark, schemas.POSTS, made))
+    credits = ["Ana Featuring Bo Li & Ana & !!!"] * 2 + [None, "!!!"]
+    songs = table(spark, "song string, performer string, week date", [("Glow", by, SATURDAY.date()) for by in credits])
+    expected = [(0, credits[0], ["Ana"]), (1, credits[0], ["Bo Li"]), (2, credits[0], ["Ana", "Bo Li"])]
+    assert tuples(search_artist_posts(store, songs), "post_id", "performer", "artists") == expected
+
+
 def test_a_search_reads_only_its_months_and_tokens_from_sorted_files(spark, index):
     found = search_posts(index, table(spark, SEARCHES, [(0, "glow ana", SATURDAY, SATURDAY + timedelta(7))]))
     files = [path.removeprefix("file://") for path in found.inputFiles() if POSTING_LISTS in path]
@@ -178,6 +203,8 @@ def test_a_song_gets_its_newest_mentions_and_on_the_day_only_those_fetched_by_th
 def test_the_command_line_searches_the_index(index, capsys):
     main(["search", index.root, "Glow", "--until", "1970-01-01"])
     assert re.findall(r"\|\s*(-?\d+)\|", capsys.readouterr().out) == ["-2"]
+    main(["search", index.root, "Glow", "--until", "1970-01-01", "--without", "ana glow"])
+    assert "-2" not in capsys.readouterr().out
 
 
 def test_the_command_line_streams_posts_into_an_index(spark, store, tmp_path):

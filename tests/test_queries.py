@@ -67,6 +67,7 @@ STATED_IN_SQL = {
     posts.newest_song_posts: posts_sql.NEWEST_SONG_POSTS,
     posts.match_posts_by_keywords: posts_sql.KEYWORD_MATCHES,
     posts.search_post_index: posts_sql.KEYWORD_MATCHES,
+    posts.search_posts_by_artist: posts_sql.ARTIST_MATCHES,
     posts.purge_post_index: posts_sql.PURGED_INDEX_SUMMARY,
     posts.collect_posts: posts_sql.POST_LISTS,
     posts.count_unscored: posts_sql.UNSCORED_COUNTS,
