@@ -31,6 +31,7 @@ from peakcast.sources.schemas import TABLES
 from peakcast.sources.store import TableStore
 from peakcast.sources.tables import small_table
 from peakcast.streaming import charts, posts, settled, shortlists
+from peakcast.streaming.clock import CollectionClock
 from peakcast.streaming.feeds import FEED_FORMATS, read_feed
 from peakcast.streaming.watchlist import Watchlist
 
@@ -226,7 +227,8 @@ def _start_stream(feed: DataFrame, store: TableStore, inputs: Inputs, args: argp
     songs, lexicon = Watchlist(inputs) if args.follow_charts else charted_songs(inputs.history), inputs.table("lexicon")
     if args.job == "sentiment":
         return posts.start_post_sentiment(feed, store, songs, lexicon, args.every)
-    return settled.start_settled_sentiment(feed, store, songs, lexicon, timedelta(args.wait_days), args.every)
+    clock = CollectionClock(max_leap=timedelta(args.max_leap_days))
+    return settled.start_settled_sentiment(feed, store, songs, lexicon, timedelta(args.wait_days), args.every, clock)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -354,6 +356,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--links", help="output folder of a repair run")
     wait = settled.ALLOWED_LATENESS.days
     stream.add_argument("--wait-days", type=int, default=wait, help="days until a window is settled; %(default)s")
+    leap = "fetch times that skip more days settle nothing until the next delivery agrees"
+    stream.add_argument("--max-leap-days", type=int, default=timedelta.max.days, help=leap)
     stream.add_argument("--format", choices=list(FEED_FORMATS), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help='keep running and look for new files this often, such as "5 minutes"')

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     """Call ``steps`` from several threads and return their results in order.
 
     A model fit is a chain of short jobs with pauses between them; running a few chains at once keeps the executors
-    busy. The threads inherit the caller's job group, so cancelling it cancels them too.
+    busy. The threads inherit the caller's job group, so cancelling it cancels them too, and its ``scratch_scope``.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

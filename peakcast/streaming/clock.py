@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from pyspark.sql import functions as F
 from peakcast.functions.dates import utc_day
 
 
+class Reading(NamedTuple):
+    """The ``day`` that collection has reached, and a far later one that only the last delivery has shown."""
+
+    day: date | None = None
+    leap: date | None = None
+
+
 @dataclass(frozen=True)
 class CollectionClock:
     """The latest day of collection that enough posts bear witness to.
@@ -21,19 +29,34 @@ class CollectionClock:
     Fetch days are believed only if they are linked to the delivery's median by gaps of at most ``max_gap``, so a
     minority of far-off times has no effect at all. Of the believed posts, at least ``witnesses`` and a ``share`` must
     have reached a day, so a few times that are only somewhat ahead cannot lead the clock beyond the true ones.
+
+    A whole delivery can be misdated too. If ``max_leap`` is set and a longer gap parts its day from those before, the
+    clock leaps only as far as the next delivery bears it out. The first one that shows a day is taken at its word.
     """
 
     witnesses: int = 2
     share: float = 0.01
     max_gap: timedelta = timedelta(days=30)
+    max_leap: timedelta = timedelta.max
 
-    def read(self, posts: DataFrame) -> date | None:
-        """The day that a delivery shows, or ``None`` if it has too few posts. Copies of a post count once."""
+    def read(self, posts: DataFrame, before: Reading) -> Reading:
+        """The reading after one more delivery. Copies of a post count once."""
         days = posts.groupBy(utc_day("fetched_at")).agg(F.count_distinct("post_id"))
-        return self.tell(dict(days.collect()))
+        return self.advance(before, dict(days.collect()))
+
+    def advance(self, before: Reading, n_posts: Mapping[date, int]) -> Reading:
+        """The same, from the number of posts that were fetched on each day. A repeat does not bear out its own leap."""
+        shown = self.tell(n_posts)
+        if shown in (None, before.leap):
+            return before
+        known = max(before.day or shown, min(before.leap or date.min, shown))
+        steps = pairwise([known, *sorted(day for day in n_posts if known < day <= shown)])
+        if any(after - day > self.max_leap for day, after in steps):
+            return Reading(known, shown)
+        return Reading(max(known, shown))
 
     def tell(self, n_posts: Mapping[date, int]) -> date | None:
-        """The same, from the number of posts that were fetched on each day."""
+        """The day that a delivery shows by itself, or ``None`` if it has too few posts."""
         days = sorted(n_posts)
         median = _first_to_reach(days, n_posts, sum(n_posts.values()) / 2)
         ends = (day for day, after in pairwise(days) if day >= median and after - day > self.max_gap)

@@ -27,7 +27,7 @@ from peakcast.operators.sentiment import BUCKET_COUNTS, bucket_shares, count_buc
 from peakcast.sources.store import TableStore
 from peakcast.sources.tables import small_table
 from peakcast.streaming import relay
-from peakcast.streaming.clock import CollectionClock
+from peakcast.streaming.clock import CollectionClock, Reading
 from peakcast.streaming.feeds import fold_into
 from peakcast.streaming.posts import new_post_scorer
 from peakcast.streaming.watchlist import Watchlist
@@ -66,7 +66,7 @@ def start_settled_sentiment(
     score_new_posts = new_post_scorer(store, songs, lexicon)
 
     def add_up(batch: DataFrame) -> None:
-        before, today = _settled_until(store), clock.read(batch.where("ts <= fetched_at"))
+        before, today = _settled_until(store), _move_clock(store, clock, batch.where("ts <= fetched_at"))
         until = max(before, today - lateness) if today else before
         new_posts = score_new_posts(_plausible_posts(store, batch, until + 2 * lateness))
         by_week = new_posts.drop("month").withColumn("week", F.explode(weeks_looking_back_on(utc_day("ts"))))
@@ -97,6 +97,13 @@ def read_settled_sentiment(store: TableStore) -> DataFrame:
     return windows.join(missed, list(SONG_WEEK), "full").fillna(0).fillna(True)
 
 
+def _move_clock(store: TableStore, clock: CollectionClock, posts: DataFrame) -> date | None:
+    """The day that collection has reached with these posts. The reading is kept in the store's notes."""
+    reading = clock.read(posts, Reading(*(day and date.fromisoformat(day) for day in store.notes.get("clock", []))))
+    store.notes["clock"] = [day and day.isoformat() for day in reading]
+    return reading.day
+
+
 def _plausible_posts(store: TableStore, batch: DataFrame, horizon: date) -> DataFrame:
     """Quarantine the posts written after their fetch or after ``horizon``, and release those that it has reached."""
     is_plausible = (F.col("ts") <= F.col("fetched_at")) & (utc_day("ts") <= horizon)

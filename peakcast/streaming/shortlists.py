@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.columns import AUDIO_FEATURES, LYRIC_SHARES, RUN, TRACK_FACTS
+from peakcast.concurrency import run_together
 from peakcast.inputs import Inputs
 from peakcast.jobs.candidates import playlist_candidates
 from peakcast.jobs.scoring import OUTBOX, PLAYLIST_HIT_TIERS, SCORES, Models, classify, page_features
@@ -62,14 +63,16 @@ def start_weekly_shortlist(
     """
     catalog, (pages, linked_pages) = catalog_lookup(), _page_lookups(models)
 
-    def catch_up() -> None:
-        store.claim(shortlist="playlist")
-        catalog.refresh(store, inputs)
+    def take_in_pages() -> None:
         origin = [models.folder, *map(inputs.fingerprint, _LANGUAGE_TABLES)]
         pages.refresh(store, inputs, origin)
         if inputs.links:
             linked_pages.refresh(store, inputs, [*origin, *TableStore(store.spark, inputs.links).current_folders()])
-        outdated = _take_in_charts(store, inputs, weeks)
+
+    def catch_up() -> None:
+        store.claim(shortlist="playlist")
+        steps = (take_in_pages, partial(catalog.refresh, store, inputs), partial(_take_in_charts, store, inputs, weeks))
+        *_, outdated = run_together(store.spark, steps)
         if outdated is not None and not outdated.isEmpty():
             score(chart_runs(outdated), outdated)
 

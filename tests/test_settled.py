@@ -11,12 +11,13 @@ from peakcast.sources import schemas
 from peakcast.sources.filesystem import SharedPath
 from peakcast.sources.store import TableStore
 from peakcast.streaming import settled
-from peakcast.streaming.clock import CollectionClock
+from peakcast.streaming.clock import CollectionClock, Reading
 from peakcast.streaming.feeds import read_feed
 from tests.support import assert_same_rows, failing_write, post, table, tuples
 
 START = datetime(2020, 1, 1, tzinfo=UTC)
 LATENESS = timedelta(10)
+WARY_CLOCK = CollectionClock(max_leap=timedelta(30))
 
 
 def clock_after(**n_posts):
@@ -43,9 +44,9 @@ def job(spark, tmp_path):
         def land(self, rows):
             table(spark, schemas.POSTS, rows).coalesce(1).write.parquet(self.landing, mode="append")
 
-        def start(self, every=None):
+        def start(self, every=None, clock=CollectionClock()):
             feed = read_feed(spark, self.landing, "posts")
-            return settled.start_settled_sentiment(feed, self.store, self.songs, self.lexicon, LATENESS, every)
+            return settled.start_settled_sentiment(feed, self.store, self.songs, self.lexicon, LATENESS, every, clock)
 
         def assert_equal_to_the_batch_result(self, settled_until):
             windows = weekly_post_sentiment(self.songs, spark.read.parquet(self.landing), self.lexicon)
@@ -69,6 +70,32 @@ def test_a_lone_post_shows_no_time_but_collection_may_pause():
     assert clock_after(d0=3, d500=10) == 500
 
 
+@pytest.mark.parametrize(
+    ("fetch_days", "expected"),
+    [
+        ([0, 2000, 2000, 5, 2001], [0, 0, 0, 5, 5]),
+        ([0, 500, 501, 490], [0, 0, 501, 501]),
+        ([0, 90, 180, 270], [0, 0, 90, 180]),
+        ([0, 2000, 100, 130], [0, 0, 100, 130]),
+    ],
+    ids=["misdated deliveries", "a pause", "quarterly collection", "misdated within a pause"],
+)
+def test_the_clock_leaps_only_as_far_as_the_next_delivery_bears_out(fetch_days, expected):
+    reading, shown = Reading(), []
+    for day in fetch_days:
+        reading = WARY_CLOCK.advance(reading, {START.date() + timedelta(day): 100})
+        shown.append((reading.day - START.date()).days)
+    assert shown == expected
+
+
+def test_a_whole_delivery_with_wrong_fetch_times_settles_nothing(job):
+    misdated = [row | {"fetched_at": START.replace(year=2026)} for row in daily_posts(range(20, 25))]
+    for delivery in (daily_posts(range(20)), misdated, daily_posts(range(25, 40))):
+        job.land(delivery)
+        job.start(clock=WARY_CLOCK).awaitTermination()
+    job.assert_equal_to_the_batch_result(date(2020, 1, 30))
+
+
 def test_a_stray_fetch_time_and_stops_in_both_streams_leave_the_batch_result(spark, job, monkeypatch):
     job.land([*daily_posts(range(30)), post(-1, START, "love", fetched_at=START.replace(year=2026))])
     job.start().awaitTermination()
