@@ -47,3 +47,10 @@ def test_songs_and_posts_that_only_share_words_are_never_shuffled_as_pairs(songs
     found = keywords.mentions_before_week(songs, feed)
     assert not shuffles_pairs(found)
     assert tuples(found, "song_id", "post_id") == NAMED
+
+
+def test_more_songs_than_a_block_can_take_are_shared_out(songs, feed, dealt, monkeypatch):
+    monkeypatch.setattr(postings, "SEARCHES_PER_BLOCK", 30)
+    assert tuples(keywords.mentions(songs, feed), "song_id", "post_id") == NAMED
+    loads = dealt[-1].where("search IS NOT NULL").groupBy("slot", "block").count()
+    assert max(tuples(loads, "count")) < (len(NAMES) * 2 / 3,)
