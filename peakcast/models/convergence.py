@@ -1,23 +1,37 @@
 """Fitting the topics with more and more passes, to see how many they need.
 
-Spark's estimator cannot go on from a fitted model. Doubling the passes each time keeps all the fits together under
-twice the work of the last, and every fit reads the same stored vectors.
+A fresh fit shows exactly what training with so many passes would give, but repeats all earlier passes, since Spark's
+estimator cannot go on from a fitted model. It is made for the passes that training uses, and for more while that is
+cheap. From there ``models.topic_passes`` goes on with the last fit. All passes read the same stored vectors, whole.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from peakcast.concurrency import run_together
 from peakcast.models.sampling import split_train_test, stable_layout
-from peakcast.models.topics import TopicModel, Weighting, has_known_terms, topic_vectors
+from peakcast.models.topic_passes import next_pass, perplexity_bound, stored_bags
+from peakcast.models.topics import (
+    LEARNING_DECAY,
+    LEARNING_OFFSET,
+    PASSES,
+    TopicModel,
+    Weighting,
+    has_known_terms,
+    topic_vectors,
+)
 from peakcast.models.vocabulary import Vocabulary
 from peakcast.sources.scratch import materialize
 from peakcast.sources.tables import small_table
 
+# The most documents, times passes, for which a further fit starts afresh.
+MAX_REFIT_READS = 250_000
+
 _REPORT = "passes int, perplexity double, improvement double, converged boolean, above_best double"
 
 
@@ -50,6 +64,25 @@ def _perplexities(docs: DataFrame, key: str, weighting: Weighting) -> Iterator[t
     if not (n_held_out := held_out.count()):
         return
     vectors = materialize(topic_vectors(vocabulary, train, key, weighting))
-    for passes in (2**doublings for doublings in count()):
+    counts = stable_layout(held_out, key, n_held_out)
+
+    def fit(passes: int) -> tuple[TopicModel, float]:
         model = TopicModel.fit_vectors(vocabulary, vectors, key, passes)
-        yield passes, model.perplexity(stable_layout(held_out, key, n_held_out))
+        return model, model.perplexity(counts)
+
+    early = [2**doublings for doublings in range(PASSES.bit_length())]
+    fits = run_together(docs.sparkSession, (partial(fit, passes) for passes in early))
+    for passes, (model, perplexity) in zip(early, fits):
+        yield passes, perplexity
+    while 2 * passes * vocabulary.n_docs <= MAX_REFIT_READS:
+        passes *= 2
+        model, perplexity = fit(passes)
+        yield passes, perplexity
+
+    topics = model.lda.topicsMatrix().toArray()
+    learned, judged = stored_bags(vectors, key, vocabulary.n_docs), stored_bags(held_out, key, n_held_out)
+    while True:
+        for number in range(passes + 1, 2 * passes + 1):
+            topics = next_pass(topics, learned, (LEARNING_OFFSET + number) ** -LEARNING_DECAY)
+        passes *= 2
+        yield passes, perplexity_bound(topics, judged)

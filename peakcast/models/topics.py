@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from peakcast.columns import N_TOPICS, TOPIC_WEIGHTS
 from peakcast.models.sampling import stable_layout
+from peakcast.models.topic_passes import bag_columns, perplexity_bound
 from peakcast.models.vocabulary import Vocabulary, VocabularyLimits
 from peakcast.sources.store import TableStore
 
@@ -29,6 +30,8 @@ LEARNING_DECAY = 0.5
 MIN_TOPIC_WEIGHT = 0.01
 TERMS_PER_TOPIC = 10
 TERMS_PER_EXPLANATION = 5
+# The most documents, times terms of the vocabulary, that the estimator judges by itself.
+MAX_LIKELIHOOD_WORK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,16 @@ class TopicModel:
 
         The bound includes a penalty on the topics themselves, which would swamp a small set of documents. It is all
         that is left of the bound for no documents at all, and is taken off.
+
+        ``logLikelihood`` goes through the whole vocabulary for each document. Where that is too much work, the same
+        bound is summed from the inferred mixtures, over each document's own terms.
         """
+        n_docs, n_terms = counts.agg(F.count("*"), F.sum(_total("_bag"))).first()
+        if n_docs * len(self.vocabulary) > MAX_LIKELIHOOD_WORK:
+            inferred = self.lda.transform(counts).select(*bag_columns(), vector_to_array("_topics").alias("mixture"))
+            return perplexity_bound(self.lda.topicsMatrix().toArray(), inferred)
         log_likelihood = self.lda.logLikelihood(counts) - self.lda.logLikelihood(counts.limit(0))
-        return math.exp(-log_likelihood / counts.agg(F.sum(_total("_bag"))).first()[0])
+        return math.exp(-log_likelihood / n_terms)
 
     def describe(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
         """Each topic's likeliest terms, ranked from 1, with their probability in the topic as ``weight``."""
