@@ -54,3 +54,9 @@ def test_more_songs_than_a_block_can_take_are_shared_out(songs, feed, dealt, mon
     assert tuples(keywords.mentions(songs, feed), "song_id", "post_id") == NAMED
     loads = dealt[-1].where("search IS NOT NULL").groupBy("slot", "block").count()
     assert max(tuples(loads, "count")) < (len(NAMES) * 2 / 3,)
+
+
+def test_the_lists_of_words_that_no_song_has_are_not_shuffled(songs, feed, dealt):
+    found = keywords.mentions_before_week(songs.where("song_id = 0"), feed)
+    assert tuples(found, "song_id", "post_id") == [pair for pair in NAMED if pair[0] == 0]
+    assert tuples(dealt[-1].selectExpr("explode(tokens)").distinct()) == sorted((word,) for word in NAMES[0])
