@@ -44,7 +44,8 @@ def index_posts(store: TableStore, posts: DataFrame) -> None:
     if WITHDRAWN_POSTS in store:
         fresh = _leave_out(fresh, store.read(WITHDRAWN_POSTS))
     store.append(INDEXED_POSTS, fresh.select("post_id", "month").distinct(), "month")
-    store.append(POSTING_LISTS, _with_month(posting_lists(fresh.drop("month"))), "month", _merged, _FILE_ORDER)
+    lists = _with_month(posting_lists(fresh.drop("month")))
+    store.append(POSTING_LISTS, lists, "month", _merged, _FILE_ORDER, rebalance=False)
 
 
 def merge_post_delivery(store: TableStore, posts: DataFrame) -> None:

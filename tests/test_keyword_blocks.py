@@ -1,10 +1,12 @@
 """Keyword searches where every word is common and only whole names are rare. All posts are made up for the tests."""
 
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from peakcast.jobs import post_index
 from peakcast.operators import keywords, postings
 from peakcast.sources import schemas
 from tests.support import post, shuffled_columns, table, tuples
@@ -60,3 +62,8 @@ def test_the_lists_of_words_that_no_song_has_are_not_shuffled(songs, feed, dealt
     found = keywords.mentions_before_week(songs.where("song_id = 0"), feed)
     assert tuples(found, "song_id", "post_id") == [pair for pair in NAMED if pair[0] == 0]
     assert tuples(dealt[-1].selectExpr("explode(tokens)").distinct()) == sorted((word,) for word in NAMES[0])
+
+
+def test_indexing_shuffles_the_posts_but_neither_their_words_nor_the_lists(store, feed, written_plans):
+    post_index.merge_post_delivery(store, feed)
+    assert re.findall(r"Exchange (\w+)partitioning\((\w+)", written_plans[-1]) == [("range", "slot")]
