@@ -67,3 +67,14 @@ def test_the_lists_of_words_that_no_song_has_are_not_shuffled(songs, feed, dealt
 def test_indexing_shuffles_the_posts_but_neither_their_words_nor_the_lists(store, feed, written_plans):
     post_index.merge_post_delivery(store, feed)
     assert re.findall(r"Exchange (\w+)partitioning\((\w+)", written_plans[-1]) == [("range", "slot")]
+
+
+@pytest.fixture(scope="module")
+def index(spark, feed):
+    return post_index.build_index(spark, feed)
+
+
+def test_a_search_by_artist_shuffles_only_the_pairs_that_match(index, songs):
+    found = post_index.search_artist_posts(index, songs)
+    assert not shuffles_pairs(found)
+    assert tuples(found, "song_id", "post_id") == NAMED
