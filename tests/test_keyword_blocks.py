@@ -78,3 +78,10 @@ def test_a_search_by_artist_shuffles_only_the_pairs_that_match(index, songs):
     found = post_index.search_artist_posts(index, songs)
     assert not shuffles_pairs(found)
     assert tuples(found, "song_id", "post_id") == NAMED
+
+
+def test_the_newest_mentions_are_picked_without_shuffling_pairs_that_do_not_match(index, songs, feed, monkeypatch):
+    monkeypatch.setattr(post_index, "fetch_texts", lambda chosen, posts: chosen)
+    chosen = post_index.newest_mentions(index.root, songs, feed)
+    assert not shuffles_pairs(chosen)
+    assert tuples(chosen.join(songs, ["song", "performer"]), "song_id", "post_id") == NAMED
