@@ -9,6 +9,7 @@ import pytest
 from peakcast.jobs import post_index
 from peakcast.operators import keywords, postings
 from peakcast.sources import schemas
+from peakcast.sources.scratch import materialize
 from tests.support import post, shuffled_columns, table, tuples
 
 WEEK = date(2020, 1, 18)
@@ -85,3 +86,10 @@ def test_the_newest_mentions_are_picked_without_shuffling_pairs_that_do_not_matc
     chosen = post_index.newest_mentions(index.root, songs, feed)
     assert not shuffles_pairs(chosen)
     assert tuples(chosen.join(songs, ["song", "performer"]), "song_id", "post_id") == NAMED
+
+
+def test_a_busy_week_does_not_cut_up_the_lists_of_the_other_weeks(spark):
+    posts = spark.range(2_050).selectExpr("id AS post_id", "int(id div 2000) AS slot", "'all' AS text")
+    lists = materialize(postings.posting_lists(posts, per_piece=100))
+    assert tuples(lists.where("slot = 1"), "n_posts") == [(50,)]
+    assert tuples(lists.where("slot = 0").selectExpr("sum(n_posts)", "max(n_posts) <= 100")) == [(2_000, True)]
