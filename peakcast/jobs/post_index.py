@@ -72,7 +72,7 @@ def compact_index(store: TableStore) -> list[str]:
     with store.update():
         if months := store.parts(HIDDEN_POSTS):
             lists = _merged(store.read(POSTING_LISTS, months), store.read(HIDDEN_POSTS))
-            store.write(POSTING_LISTS, lists, "month", months, _FILE_ORDER)
+            store.write(POSTING_LISTS, lists, "month", months, _FILE_ORDER, rebalance=False)
             store.write(HIDDEN_POSTS, store.read(HIDDEN_POSTS, []), "month", months)
     return months
 
@@ -174,8 +174,10 @@ def _leave_out(posts: DataFrame, stored: DataFrame) -> DataFrame:
     return posts.join(known, "post_id", "left_anti")
 
 
-def _merged(lists: DataFrame, without: DataFrame | None = None) -> DataFrame:
-    return _with_month(merge_pieces(lists, without))
+def _merged(lists: DataFrame, hidden: DataFrame | None = None) -> DataFrame:
+    """Of a hidden post only the month is known, so it is barred from all slots of that month."""
+    slots = F.explode(F.sequence(week_number(F.col("month")), week_number(F.last_day("month"))))
+    return _with_month(merge_pieces(lists, hidden and hidden.select("post_id", slots.alias("slot"))))
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

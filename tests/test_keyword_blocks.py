@@ -93,3 +93,14 @@ def test_a_busy_week_does_not_cut_up_the_lists_of_the_other_weeks(spark):
     lists = materialize(postings.posting_lists(posts, per_piece=100))
     assert tuples(lists.where("slot = 1"), "n_posts") == [(50,)]
     assert tuples(lists.where("slot = 0").selectExpr("sum(n_posts)", "max(n_posts) <= 100")) == [(2_000, True)]
+
+
+def test_compaction_shuffles_the_lists_once_and_unopened(store, feed, written_plans, monkeypatch):
+    monkeypatch.setattr(postings, "POSTINGS_PER_MERGE", 200)
+    post_index.merge_post_delivery(store, feed)
+    post_index.withdraw_posts(store, feed.where("post_id % 3 = 0"))
+    post_index.compact_index(store)
+    (plan,) = [plan for plan in written_plans if "barred#" in plan]
+    assert re.findall(r"Exchange (\w+)partitioning\((\w+)", plan) == [("range", "slot")]
+    kept = store.read(post_index.POSTING_LISTS).selectExpr("token", "explode(posts.post_id)")
+    assert tuples(kept) == sorted((word, n) for n, text in enumerate(TEXTS) if n % 3 for word in text)
