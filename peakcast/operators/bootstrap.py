@@ -15,8 +15,11 @@ from itertools import accumulate, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.functions.arrays import once
 from peakcast.functions.tiers import HIT_TIERS
+from peakcast.operators.joins import lookup_join
 from peakcast.operators.metrics import areas_at_thresholds
+from peakcast.operators.ranking import running_totals
 from peakcast.sources.scratch import materialize
 from peakcast.sources.tables import small_table
 
@@ -43,19 +46,19 @@ def replicate_metrics(
 
     A scorer's rows have a unique ``key``, a ``label``, a ``prediction`` and a ``hit_score``. Replicate 0 holds every
     row once. An empty replicate is left out, and the areas of one without both hits and others are null. Rows with
-    equal scores are added up before the shuffle.
+    equal scores, or with no hit at or between their scores, are added up before the shuffle.
     """
     columns = (key, "label", "prediction", "hit_score")
     named = (rows.select(F.lit(name).alias("scorer"), *columns) for name, rows in scorers.items())
     replicate, group = F.col("replicate"), ["scorer", "replicate"]
-    songs = reduce(DataFrame.union, named)
+    is_hit = F.col("label").isin(*HIT_TIERS)
+    songs = _coarsen_scores(materialize(reduce(DataFrame.union, named)), is_hit)
     # The work is a thousand times what the size of the files suggests.
     songs = songs.repartition(int(songs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     drawn = songs.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(n_replicates))))
-    drawn = drawn.withColumn("draw", poisson_draw(F.col(key), replicate, seed))
+    drawn = drawn.withColumn("draw", once(poisson_draw(F.col(key), replicate, seed)))
     drawn = drawn.withColumn("times", F.when(replicate == 0, 1).otherwise(F.col("draw"))).where("times > 0")
 
-    is_hit = F.col("label").isin(*HIT_TIERS)
     kinds = {"pos": is_hit, "neg": ~is_hit, "n_right": F.col("prediction") == F.col("label")}
     counts = (F.sum(F.when(is_kind, F.col("times")).otherwise(0)).alias(name) for name, is_kind in kinds.items())
     thresholds = materialize(drawn.groupBy(*group, "hit_score").agg(*counts))
@@ -86,3 +89,13 @@ def percentile_intervals(replicates: DataFrame, scorers: Sequence[str], confiden
     )
     wanted = small_table(replicates.sparkSession, product(scorers, METRICS), "scorer string, metric string")
     return wanted.join(intervals, ["scorer", "metric"], "left").fillna({"n_songs": 0, "n_defined": 0})
+
+
+def _coarsen_scores(songs: DataFrame, is_hit: Column) -> DataFrame:
+    """Give one ``hit_score`` to each run of scores that no hit has. No area of any replicate changes by that."""
+    # As a record, a null score finds itself in the join.
+    songs, keys = songs.withColumn("hit_score", F.struct("hit_score")), ["scorer", "hit_score"]
+    scores = songs.groupBy(*keys).agg((F.count_if(is_hit) > 0).cast("int").alias("has_hit"))
+    counted = running_totals(scores, ["hit_score"], ["has_hit"], ["scorer"])
+    steps = counted.selectExpr(*keys, "2 * running_has_hit - has_hit AS step")
+    return lookup_join(songs, steps, keys).withColumn("hit_score", F.col("step")).drop("step")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakcast.jobs.training import evaluate_with_intervals
+from peakcast.operators import bootstrap
 from peakcast.operators.bootstrap import (
     METRICS,
     paired_differences,
@@ -73,6 +74,16 @@ def test_intervals_equal_a_plain_loop_in_any_layout(spark, n_songs, n_partitions
     assert_same_rows(percentile_intervals(replicates, list(values)), table(spark, INTERVALS, expected))
 
 
+def test_scores_between_two_hits_make_one_threshold(spark, monkeypatch):
+    seen, areas = [], bootstrap.areas_at_thresholds
+    monkeypatch.setattr(bootstrap, "areas_at_thresholds", lambda *given: seen.append(given[0]) or areas(*given))
+    rows = [(f"s{n}", 0 if n in (0, 90, 150) else 5, 5, n / 200) for n in range(200)]
+    songs = table(spark, SCORED, [(*rows[0][:3], None), *rows[1:]])
+    whole = dict(tuples(replicate_metrics({"one": songs}, 7, 10).where("replicate = 0"), "metric", "value"))
+    assert [whole[metric] for metric in METRICS] == pytest.approx(plain_metrics(rows))
+    assert seen[0].where("replicate = 0").count() == 6
+
+
 def test_a_scorer_without_songs_keeps_its_rows(spark):
     intervals = percentile_intervals(replicate_metrics({"idle": table(spark, SCORED, [])}, 7), ["idle"])
     assert tuples(intervals) == [("idle", metric, 0, None, 0, None, None) for metric in sorted(METRICS)]
