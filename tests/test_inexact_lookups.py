@@ -125,6 +125,15 @@ def test_an_artist_of_a_third_of_all_tracks_is_not_scored_once_for_each_query(sp
     assert met[0].count() < 5 * 6_000
 
 
+def test_a_document_is_filed_once_under_each_pair_of_its_words(spark, monkeypatch):
+    filed, join = [], retrieval.salted_join
+    monkeypatch.setattr(retrieval, "salted_join", lambda *given: filed.append(given[0]) or join(*given))
+    texts = spark.range(20).selectExpr("id", "transform(sequence(0, 3), n -> 'w' || (id + n) % 20) AS words")
+    found = retrieval.bm25_search(texts.withColumnRenamed("id", "query"), texts, max_readers=0)
+    assert tuples(found.selectExpr("count(*)", "count_if(result_pos = 0 AND id = query)")) == [(100, 20)]
+    assert filed[0].count() <= 20 * (4 + math.comb(4, 2))
+
+
 def test_an_empty_catalogue_has_no_hits(spark):
     queries = table(spark, "query int, words array<string>", [(1, ["glow"])])
     assert retrieval.bm25_search(queries, table(spark, "doc int, words array<string>", [])).isEmpty()
