@@ -134,6 +134,14 @@ def test_a_document_is_filed_once_under_each_pair_of_its_words(spark, monkeypatc
     assert filed[0].count() <= 20 * (4 + math.comb(4, 2))
 
 
+def test_few_queries_meet_a_catalogue_without_carrying_its_spellings(spark, monkeypatch):
+    met = spy_on(monkeypatch, retrieval, "tails_with_documents")
+    docs = spark.range(50).selectExpr("id", "array('glow', repeat('la', 500) || id) AS words")
+    found = retrieval.bm25_search(table(spark, "query int, words array<string>", [(1, ["glow"])]), docs, 3)
+    assert tuples(found, "result_pos", "id") == [(0, 0), (1, 1), (2, 2)]
+    assert met[0].selectExpr("max(length(string(words)))").first()[0] < 20
+
+
 def test_an_empty_catalogue_has_no_hits(spark):
     queries = table(spark, "query int, words array<string>", [(1, ["glow"])])
     assert retrieval.bm25_search(queries, table(spark, "doc int, words array<string>", [])).isEmpty()
