@@ -102,7 +102,8 @@ class Training:
     def _ingest_charts(self, save: Save) -> None:
         checked = materialize(charts.validate_entries(self.inputs.table("chart_entries")))
         self.store.write("chart_quarantine", checked.where("reason IS NOT NULL").drop("week"))
-        save(charts.current_entries(checked.where("reason IS NULL").select(*charts.HISTORY_COLUMNS)))
+        valid = checked.where("reason IS NULL").select(*charts.HISTORY_COLUMNS)
+        save(charts.current_entries(valid, charts.largest_stay(valid)))
 
     def _summarise_songs(self, save: Save) -> None:
         save(charts.song_summary(filter_period(self.store.read("chart_ingest"), self.period), self.inputs.audio))
