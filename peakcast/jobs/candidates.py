@@ -45,5 +45,5 @@ def playlist_candidates(
 ) -> DataFrame:
     """The scoring rows of each week's playlists: their tracks that are uncharted or rising."""
     size = catalog.largest_playlist_run(playlists)
-    matched = candidates.match_chart_exact(catalog.union_playlists(playlists, size), metadata, history)
+    matched = candidates.match_chart_exact(catalog.union_playlists(playlists, size), metadata, history, run_size=size)
     return candidates.candidate_records(matched, features, size)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from peakcast.functions.titles import GUEST_MARKERS, make_song_id, normalize_tit
 from peakcast.operators.catalog import PLAYLIST_GUEST_MARKERS, attach_audio
 from peakcast.operators.charts import STANDING, largest_edition, rising_at_peak
 from peakcast.operators.joins import lookup_join
-from peakcast.operators.ranking import first_row, number_rows
+from peakcast.operators.ranking import MAX_WINDOW_ROWS, first_row, number_rows
 from peakcast.sources.scratch import materialize
 
 MATCH_COLUMNS = (*RUN, "track_id", "list_rank", *CREDITED_SONG, "chart_song_id", "position")
@@ -34,17 +35,28 @@ _PIECE_LENGTHS = [0, 1, 2, 4, 8, 16, 32]
 
 
 def match_chart_exact(
-    listed: DataFrame, metadata: DataFrame, history: DataFrame, edition_size: int | None = None
+    listed: DataFrame,
+    metadata: DataFrame,
+    history: DataFrame,
+    edition_size: int | None = None,
+    run_size: float = math.inf,
 ) -> DataFrame:
     """Match each listed track to the row of its run with the same title, whose credit contains its lead artist.
 
     ``edition_size`` is the number of rows of the largest edition, which is measured if it is not given. In a crowded
     edition, where any number of rows may share a title, the join is also on a piece of the artist's name.
     ``metadata`` has one row per track, or one per track and ``week``.
+
+    ``run_size`` bounds the tracks of a run. If runs and editions are both small, they are joined on the run alone, so
+    that the later steps per run need no shuffle, and ``match_chart_contains`` can share that of the history.
     """
     tracks = _with_records(listed, _titled_tracks(metadata, PLAYLIST_GUEST_MARKERS))
     size = largest_edition(history) if edition_size is None else edition_size
-    return _match(tracks.withColumn("title", F.col("song")), history, "title = chart_song", size)
+    same_title = "title = chart_song"
+    if size <= MAX_SCANNED_EDITION and run_size <= MAX_WINDOW_ROWS:
+        # Spark would make a join key of an equality.
+        same_title = "startswith(title, chart_song) AND startswith(chart_song, title)"
+    return _match(tracks.withColumn("title", F.col("song")), history, same_title, size)
 
 
 def match_chart_contains(listed: DataFrame, metadata: DataFrame, history: DataFrame, edition_size: int) -> DataFrame:

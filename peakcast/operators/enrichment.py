@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peakcast.columns import CREDITED_SONG, LYRIC_SHARES, POST_SHARES, RUN, SENTIMENT_BUCKETS, TRACK_FEATURES
 from peakcast.operators.joins import lookup_join
@@ -97,9 +98,16 @@ def add_lyric_shares(
 ) -> DataFrame:
     """The candidates that have English lyrics, with their page's id and tag and its three shares.
 
-    A page is scored once however many weeks and charts use it. A charted candidate follows its song's ``page_links``.
+    A song is looked up once and a page is scored once, however many weeks and charts use them. A charted candidate
+    follows its song's ``page_links``.
     """
-    links = page_links and page_links.withColumnRenamed("song_id", "chart_song_id")
-    with_page = materialize(find_pages(candidates, pages, links))
+    candidates, keys = materialize(candidates), list(CREDITED_SONG)
+    songs, links = candidates.select(*keys), page_links and page_links.withColumnRenamed("song_id", "chart_song_id")
+    if links is not None:
+        # Within a record, the null id of an uncharted candidate equals itself.
+        candidates, keys = candidates.withColumn("_link", F.struct("chart_song_id")), [*keys, "_link"]
+        songs = candidates.select(*keys, "chart_song_id")
+    with_page = materialize(find_pages(songs.distinct(), pages, links).drop("chart_song_id"))
     used_pages = pages.join(with_page.select("lyric_id").distinct(), "lyric_id", "left_semi")
-    return lookup_join(with_page, page_shares(english.lyrics(used_pages, "lyric_id"), lexicon), ["lyric_id"])
+    shares = lookup_join(with_page, page_shares(english.lyrics(used_pages, "lyric_id"), lexicon), ["lyric_id"])
+    return lookup_join(candidates, shares, keys).drop("_link")
