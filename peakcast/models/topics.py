@@ -121,7 +121,9 @@ class TopicModel:
         """One row per document and topic that has weight, ranked from 1, with the topic's likeliest terms."""
         listed = F.sort_array(F.collect_list(F.struct("term_rank", "term", "weight"))).alias("top")
         top = F.coalesce("top", F.array())
-        ranked = rank_topics(self.infer(docs)).select("*", F.posexplode("topics").alias("place", "topic"))
+        # Before an inner explode, Spark would stem and infer each document once more, just to see that it has a topic.
+        ranked = rank_topics(self.infer(docs)).select("*", F.posexplode_outer("topics").alias("place", "topic"))
+        ranked = ranked.where("place IS NOT NULL")
         # There is one description for each of the ten topics.
         return ranked.join(F.broadcast(self.describe(n_terms).groupBy("topic").agg(listed)), "topic", "left").select(
             *docs.drop("terms").columns,
