@@ -12,23 +12,27 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.functions.arrays import nested_literal
+from peakcast.functions.arrays import nested_literal, once
 from peakcast.functions.text import has_letter
 from peakcast.models.sampling import split_train_test
+from peakcast.models.trigrams import N_FEATURES, count_features, sum_weights
 from peakcast.sources.scratch import materialize
 from peakcast.sources.store import TableStore
 
 UNKNOWN_TAG = "und"
-N_FEATURES = 2**16
 # One aggregation keeps a running sum for this many tags. More tags take more aggregations.
 TAGS_PER_PASS = 64
 
 _SMOOTHING = 0.1
 # Log-probabilities are kept as integers, whose sums do not depend on the order in which they are added up.
 _LOG_SCALE = 10_000
+# Whatever stands between two words, unless it is one space already.
+_NOT_ONE_SPACE = r"\P{L}(?:\P{L}+|(?<! ))"
 
 
 def split_by_tag(texts: DataFrame, key: str, column: str) -> DataFrame:
@@ -47,11 +51,11 @@ class LanguageModel:
     @classmethod
     def fit(cls, texts: DataFrame, column: str) -> LanguageModel:
         """Learn every value of ``lang`` from the texts whose ``split`` is ``train``."""
-        trigrams = _trigrams(texts.where("split = 'train'"), "lang", column)
-        counts = materialize(
-            trigrams.groupBy("lang", "feature").agg(F.expr("count(*) AS n"), F.expr("count_if(start = 1) AS n_texts"))
-        )
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
+        spelled = _spelled(texts.where("split = 'train'"), "lang", column)
+        per_task = spelled.mapInArrow(count_features, "lang string, feature int, n bigint, n_texts bigint")
+        sums = (F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
+        counts = materialize(per_task.groupBy("lang", "feature").agg(*sums))
+        totals = counts.groupBy("lang").agg(*sums)
         languages = totals.orderBy(F.desc("n_texts"), "lang").collect()
         n_texts = sum(language.n_texts for language in languages)
         priors = {language.lang: int(math.log(language.n_texts / n_texts) * _LOG_SCALE) for language in languages}
@@ -72,7 +76,8 @@ class LanguageModel:
         """
         if not self.priors:
             return texts.withColumn("detected", F.lit(None).cast("string"))
-        known = _trigrams(texts, key, column).join(self.profile, "feature")
+        summed = _spelled(texts, key, column).select(key, once(self._summed_weights("bytes")).alias("weights"))
+        known = summed.where(F.element_at("weights", -1) > 0)
         passes = [_best_tag(known, key, tags) for tags in batched(enumerate(self.priors.values()), TAGS_PER_PASS)]
         best = reduce(DataFrame.union, passes)
         if len(passes) > 1:
@@ -88,6 +93,19 @@ class LanguageModel:
     def load(cls, store: TableStore, name: str) -> LanguageModel:
         return cls(store.notes[name], store.read(name))
 
+    def _summed_weights(self, spelled: str) -> Column:
+        """A text's weight under each tag, and last the number of its trigrams that the profile knows."""
+        profile, table = self.profile.toArrow(), np.zeros((len(self.priors) + 1, N_FEATURES), np.int32)
+        seen = profile["feature"].to_numpy()
+        table[:-1, seen] = profile["weights"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.priors)).T
+        table[-1, seen] = 1
+
+        @F.arrow_udf("array<bigint>")
+        def add_up(texts: pa.Array) -> pa.Array:
+            return sum_weights(texts, table)
+
+        return add_up(spelled)
+
 
 def _best_tag(known: DataFrame, key: str, tags: Iterable[tuple[int, int]]) -> DataFrame:
     """The ``best`` of some tags, given by place and prior, for each text: the one with the least ``cost``."""
@@ -95,9 +113,7 @@ def _best_tag(known: DataFrame, key: str, tags: Iterable[tuple[int, int]]) -> Da
     return known.groupBy(key).agg(F.array_min(F.array(*costs)).alias("best"))
 
 
-def _trigrams(texts: DataFrame, kept: str, column: str) -> DataFrame:
-    """One row per trigram of each text that has a letter, with its ``start`` and its hashed ``feature``."""
-    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(column), F.lit(" ")), r"\P{L}+", " ")
-    spelled = texts.where(has_letter(F.col(column))).select(kept, words.cast("binary").alias("bytes"))
-    starts = spelled.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - 2)))
-    return starts.selectExpr(kept, "start", f"pmod(hash(substring(bytes, start, 3)), {N_FEATURES}) AS feature")
+def _spelled(texts: DataFrame, kept: str, column: str) -> DataFrame:
+    """The ``bytes`` of each text that has a letter: its words in lower case, with a space before and after each."""
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(column), F.lit(" ")), _NOT_ONE_SPACE, " ")
+    return texts.where(has_letter(F.col(column))).select(kept, words.cast("binary").alias("bytes"))
