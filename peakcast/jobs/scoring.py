@@ -223,6 +223,17 @@ def shortlist_both_sources(
         return store.write(SCORES, reduce(DataFrame.union, ranked), "week", distinct_parts(published, "week"))
 
 
+def editions_to_score(inputs: Inputs, run_days: Collection[date]) -> tuple[DataFrame, DataFrame]:
+    """The ``editions_on_days`` and their history, both stored. The rows of other weeks reach no shuffle.
+
+    A correction stays within its edition, so the editions are known before any is applied.
+    """
+    editions = materialize(charts.editions_on_days(charts.valid_entries(inputs.table("chart_entries")), run_days))
+    weeks = [date.fromisoformat(week) for week in distinct_parts(editions, "week")]
+    history = lookup_join(inputs.history.where(F.col("week").isin(weeks)), editions, RUN, "left_semi")
+    return editions, materialize(history)
+
+
 def shortlist_on_days(
     spark: SparkSession, input_folder: str, model_folder: str, outbox_folder: str, run_days: Collection[date]
 ) -> DataFrame:
@@ -239,10 +250,8 @@ def shortlist_on_days(
 
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="run days")
-        history = materialize(filter_period(inputs.history, Period(end=days.end)))
-        editions = materialize(charts.editions_on_days(history, run_days))
-        rows = charted_candidates(inputs, materialize(lookup_join(history, editions, RUN, "left_semi")))
-        rows = lookup_join(rows, editions, RUN).withColumnsRenamed(as_run)
+        editions, history = editions_to_score(inputs, run_days)
+        rows = lookup_join(charted_candidates(inputs, history), editions, RUN).withColumnsRenamed(as_run)
         runs = editions.withColumnsRenamed(as_run)
         scored = lookup_join(score_candidates(rows, "chart", inputs, models, days), runs, RUN)
         scored = store.write(SCORES, scored.withColumnsRenamed(as_stored), "as_of", parts).withColumnsRenamed(as_run)

@@ -9,6 +9,7 @@ from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES, POST_SHARE
 from peakcast.inputs import Inputs
 from peakcast.jobs import forecast, post_index, replay, scoring
 from peakcast.jobs.training import train_for_scoring
+from peakcast.operators.charts import valid_entries
 from peakcast.periods import SCORING_PERIOD, filter_period
 from peakcast.sources.scratch import materialize, new_folder
 from peakcast.sources.store import TableStore, save_table
@@ -42,7 +43,7 @@ def shortlist_from_playlists(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortlist_as_of(spark: SparkSession, folder: str, weekday: str = "Wednesday") -> DataFrame:
     """Publish, on the Wednesday after each new edition, a Top 15 digest of every chart from the freshest posts."""
-    weeks = filter_period(Inputs(spark, folder).history, SCORING_PERIOD)
+    weeks = filter_period(valid_entries(Inputs(spark, folder).table("chart_entries")), SCORING_PERIOD)
     days = [day for (day,) in weeks.select(F.next_day(F.date_sub("week", 1), weekday)).distinct().collect()]
     return scoring.shortlist_on_days(spark, folder, train_for_scoring(spark, folder), new_folder(spark, "outbox"), days)
 
