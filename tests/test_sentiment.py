@@ -120,3 +120,11 @@ def test_a_lexicon_too_large_for_the_plan_gives_the_same_scores(spark, lexicon):
     assert scores(spark, large, texts) == scores(spark, lexicon, texts)
     pages = table(spark, "lyric_id int, lyrics string", enumerate(texts))
     assert tuples(sentiment.lyric_sentiment(pages, large)) == tuples(sentiment.lyric_sentiment(pages, lexicon))
+
+
+def test_a_chorus_is_scored_once_and_counts_as_often_as_it_is_sung(spark, lexicon, monkeypatch):
+    scored, score = [], sentiment.score_sentiment
+    monkeypatch.setattr(sentiment, "score_sentiment", lambda lines, *rest: scored.append(lines) or score(lines, *rest))
+    pages = table(spark, "lyric_id long, lyrics string", [(1, "love\nla\n" * 4 + "bad\nLa")])
+    assert tuples(sentiment.lyric_sentiment(pages, lexicon)) == [(1, 10, 40.0, 50.0, 10.0)]
+    assert scored[0].count() == 4
