@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.operators.bitmaps import drop_unasked
 from peakcast.operators.joins import lookup_join, salted_join
 from peakcast.sources.scratch import materialize
 
@@ -57,7 +58,8 @@ def candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct ``left_name`` and ``right_name`` of the pairs that the filters cannot rule out.
 
     The shorter credit alone bounds how much two credits share. So each name is filed twice: under its early words for
-    the case that its credit is the shorter one, and under all words of its credit for the other case.
+    the case that its credit is the shorter one, and under all words of its credit for the other case. Most entries of
+    the right side that no left name asks for are dropped before the shuffle.
     """
     filed = names.select("name", "sides", *(_size(field).alias(f"n_{field}") for field in _FIELDS), *_FIELDS)
     for field in _FIELDS:
@@ -72,8 +74,9 @@ def candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
         own = filed.where(F.array_contains("sides", side)).withColumn("shorter", cases)
         return own.select(*keys, F.col("name").alias(f"{side}_name"), sizes.alias(side[0]))
 
+    left, right = of_side("left", "right"), of_side("right", "left")
     # Size estimates ignore exploded rows, and would let Spark broadcast far more than it thinks.
-    met = salted_join(of_side("right", "left"), of_side("left", "right").hint("merge"), keys, "right_name")
+    met = salted_join(drop_unasked(right, left, keys), left.hint("merge"), keys, "right_name")
     in_titles, in_credits = (F.least(f"l.{field}_left", f"r.{field}_left") for field in _FIELDS)
     at_least = (F.expr("l.n_title + r.n_title") - in_titles) * F.least("l.n_credit", "r.n_credit")
     is_own_case = F.expr("(shorter = 'left') = (l.n_credit <= r.n_credit)")
