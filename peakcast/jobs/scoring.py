@@ -20,7 +20,7 @@ from peakcast.jobs.post_index import post_search
 from peakcast.models.attribution import explain_scores
 from peakcast.models.classifier import TierClassifier
 from peakcast.models.topics import TopicModel, topic_columns
-from peakcast.operators import charts, metrics
+from peakcast.operators import catalog, charts, metrics
 from peakcast.operators.enrichment import BY_TAG, EnglishFilter, add_lyric_shares, add_post_shares, page_shares
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.posts import PostSearch, newest_posts
@@ -82,8 +82,8 @@ def enrich(
 
 def charted_candidates(inputs: Inputs, history: DataFrame) -> DataFrame:
     """The candidates of the editions in the stored table ``history``, with the ``source`` ``chart``."""
-    resolved = candidates.resolve_chart(history, inputs.search_candidates, inputs.track_links)
-    rows = candidates.chart_candidates(history, resolved, inputs.track_metadata, inputs.audio_features)
+    resolved = _resolve(inputs, history)
+    rows = candidates.chart_candidates(history, resolved, *inputs.catalog_of(resolved))
     return rows.withColumn("source", F.lit("chart"))
 
 
@@ -93,9 +93,11 @@ def enrich_both_sources(
     """The enriched chart and playlist candidates of ``weeks``. What the two have in common is scored once."""
     history = materialize(filter_period(inputs.history, weeks))
     playlists = filter_period(inputs.table("playlists"), weeks)
-    listed = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
-    rows = charted_candidates(inputs, history).unionByName(listed.withColumn("source", F.lit("playlist")))
-    return enrich(rows, inputs, weeks, english, search)
+    resolved = _resolve(inputs, history)
+    records = inputs.catalog_of(resolved.unionByName(catalog.playlist_tracks(playlists), allowMissingColumns=True))
+    charted = candidates.chart_candidates(history, resolved, *records).withColumn("source", F.lit("chart"))
+    listed = candidates.playlist_candidates(history, playlists, *records).withColumn("source", F.lit("playlist"))
+    return enrich(charted.unionByName(listed), inputs, weeks, english, search)
 
 
 def page_features(rows: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
@@ -123,10 +125,16 @@ def predict_tiers(enriched: DataFrame, inputs: Inputs, models: Models) -> DataFr
     return classify(candidate_features(enriched, inputs, models), models)
 
 
-def explain_candidates(inputs: Inputs, model_folder: str, weeks: Period = SCORING_PERIOD) -> DataFrame:
-    """The hit score of each chart and playlist candidate of ``weeks``, split by feature; see ``explain_scores``."""
+def explain_candidates(
+    inputs: Inputs, model_folder: str, weeks: Period = SCORING_PERIOD, enriched: DataFrame | None = None
+) -> DataFrame:
+    """The hit score of each chart and playlist candidate of ``weeks``, split by feature; see ``explain_scores``.
+
+    ``enriched`` is the stored result of ``enrich_both_sources`` for these weeks and models, if it is at hand.
+    """
     models = Models.load(inputs.spark, model_folder)
-    enriched = materialize(enrich_both_sources(inputs, weeks, models.english, models.search))
+    if enriched is None:
+        enriched = materialize(enrich_both_sources(inputs, weeks, models.english, models.search))
     features = candidate_features(enriched, inputs, models)
     saved = TableStore(inputs.spark, model_folder)
     explained = explain_scores(features.fillna(UNCHARTED_FEATURES), models.classifier, saved)
@@ -198,7 +206,8 @@ def shortlist_from_playlists(
         store.claim(shortlist="playlist")
         history = materialize(_select_runs(inputs.history, weeks, as_of))
         playlists = _select_runs(inputs.table("playlists"), weeks, as_of)
-        rows = candidates.playlist_candidates(history, playlists, inputs.track_metadata, inputs.audio_features)
+        records = inputs.catalog_of(catalog.playlist_tracks(playlists))
+        rows = candidates.playlist_candidates(history, playlists, *records)
         scored = score_candidates(rows, "playlist", inputs, models, Period(as_of, as_of) if as_of else weeks)
         note_unjudged(store, models.english)
         return publish(store, charts.chart_runs(playlists), scored, hit_tiers)
@@ -265,6 +274,10 @@ def shortlist_on_days(
         return store.write(OUTBOX, digests.select(*columns), "as_of", parts)
 
 
+def _resolve(inputs: Inputs, history: DataFrame) -> DataFrame:
+    return candidates.resolve_chart(history, inputs.search_candidates, inputs.track_links)
+
+
 def _with_topics(rows: DataFrame, pages: DataFrame, inputs: Inputs, models: Models) -> DataFrame:
     if models.topics is None:
         return rows

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.columns import CHART_ROW, LYRIC_SHARES, MODEL_FEATURES, POST_SHARES
+from peakcast.concurrency import run_together
 from peakcast.inputs import Inputs
 from peakcast.jobs import forecast, post_index, replay, scoring
 from peakcast.jobs.training import train_for_scoring
@@ -26,7 +29,9 @@ def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_hit_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Why each candidate got its hit score: a base score, and a contribution from each of the 33 features."""
-    return scoring.explain_candidates(Inputs(spark, folder), train_for_scoring(spark, folder))
+    inputs = Inputs(spark, folder)
+    model_folder, enriched = _train_and_enrich(inputs)
+    return scoring.explain_candidates(inputs, model_folder, enriched=enriched)
 
 
 def shortlist_from_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +80,12 @@ def replay_shortlists(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     """Each charted candidate's chance of ranking in next week's top 15, learned from earlier weeks' candidates."""
     return forecast.forecast_next_week(spark, folder, new_folder(spark, "forecast")).read("forecasts")
+
+
+def _train_and_enrich(inputs: Inputs) -> tuple[str, DataFrame]:
+    """The folder of new models, and the stored candidates of both sources. Neither has to wait for the other."""
+
+    def enrich() -> DataFrame:
+        return materialize(scoring.enrich_both_sources(inputs, SCORING_PERIOD))
+
+    return tuple(run_together(inputs.spark, [partial(train_for_scoring, inputs.spark, inputs.folder), enrich]))
