@@ -100,10 +100,8 @@ class Training:
         return stages | {"evaluation": self._evaluate} if self.holdout else stages
 
     def _ingest_charts(self, save: Save) -> None:
-        checked = materialize(charts.validate_entries(self.inputs.table("chart_entries")))
-        self.store.write("chart_quarantine", checked.where("reason IS NOT NULL").drop("week"))
-        valid = checked.where("reason IS NULL").select(*charts.HISTORY_COLUMNS)
-        save(charts.current_entries(valid, charts.largest_stay(valid)))
+        self.store.write("chart_quarantine", charts.invalid_entries(self.inputs.table("chart_entries")))
+        save(self.inputs.history)
 
     def _summarise_songs(self, save: Save) -> None:
         save(charts.song_summary(filter_period(self.store.read("chart_ingest"), self.period), self.inputs.audio))

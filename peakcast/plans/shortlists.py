@@ -22,8 +22,8 @@ from peakcast.sources.tables import spread
 def predict_candidate_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the predicted peak tier of every chart and playlist candidate."""
     inputs = Inputs(spark, folder)
-    models = scoring.Models.load(spark, train_for_scoring(spark, folder), MODEL_FEATURES)
-    scored = scoring.predict_tiers(materialize(scoring.enrich_both_sources(inputs, SCORING_PERIOD)), inputs, models)
+    model_folder, enriched = _train_and_enrich(inputs)
+    scored = scoring.predict_tiers(enriched, inputs, scoring.Models.load(spark, model_folder, MODEL_FEATURES))
     return save_table(scored.select("source", *CHART_ROW, "label", "prediction", "hit_score"), "predictions")
 
 

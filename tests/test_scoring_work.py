@@ -6,6 +6,7 @@ import pytest
 
 from peakcast.inputs import Inputs
 from peakcast.jobs import scoring
+from peakcast.jobs.training import Training
 from peakcast.operators import catalog
 from peakcast.plans import shortlists
 from peakcast.sources import schemas
@@ -40,7 +41,13 @@ def test_only_the_audio_responses_of_candidates_are_parsed(inputs, monkeypatch):
     assert tuples(parsed[0], "track_id") == [("g",)]
 
 
-@pytest.mark.parametrize("query", ["explain_hit_scores"])
+def test_training_writes_no_copy_of_the_raw_charts(inputs, store, written_plans):
+    assert tuples(Training(inputs, store).result("chart_ingest"), "entry_id") == [(1,)]
+    assert tuples(store.read("chart_quarantine"), "entry_id", "reason") == [(2, "bad_week")]
+    assert len(written_plans) == 2
+
+
+@pytest.mark.parametrize("query", ["explain_hit_scores", "predict_candidate_tiers"])
 def test_candidates_are_enriched_while_the_models_are_trained(inputs, monkeypatch, query):
     both = Barrier(2, timeout=120)
 
