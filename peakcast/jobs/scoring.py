@@ -24,6 +24,7 @@ from peakcast.operators import catalog, charts, metrics
 from peakcast.operators.enrichment import BY_TAG, EnglishFilter, add_lyric_shares, add_post_shares, page_shares
 from peakcast.operators.joins import lookup_join
 from peakcast.operators.posts import PostSearch, newest_posts
+from peakcast.operators.resolution import search_queries
 from peakcast.operators.shortlist import format_digest, format_messages, rank_hits
 from peakcast.operators.terms import stem_corpus
 from peakcast.periods import SCORING_PERIOD, Period, filter_period
@@ -161,6 +162,19 @@ def publish(store: TableStore, runs: DataFrame, scored: DataFrame, hit_tiers: Se
     return write_outbox(store, format_digest(runs, scores, hit_tiers).drop("n_songs"))
 
 
+def prepare_chart(
+    inputs: Inputs,
+    weeks: Period = SCORING_PERIOD,
+    as_of: date | None = None,
+    english: EnglishFilter = BY_TAG,
+    search: PostSearch = newest_posts,
+) -> tuple[DataFrame, DataFrame]:
+    """The history that ``shortlist_from_chart`` scores and its enriched candidates, both stored."""
+    history = materialize(_select_runs(inputs.history, weeks, as_of))
+    rows = charted_candidates(inputs, history)
+    return history, materialize(enrich(rows, inputs, Period(as_of, as_of) if as_of else weeks, english, search))
+
+
 def shortlist_from_chart(
     spark: SparkSession,
     input_folder: str,
@@ -170,18 +184,19 @@ def shortlist_from_chart(
     hit_tiers: Sequence[int] = HIT_TIERS,
     as_of: date | None = None,
     links: str | None = None,
+    prepared: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Score the rising songs of every chart edition in ``weeks``, and publish and return their digests.
 
     With ``as_of``, only each chart's latest edition up to that day is scored. It is dated with that day, and judged
-    by the posts of the two weeks before it. ``links`` is an output folder of the repair job.
+    by the posts of the two weeks before it. ``links`` is an output folder of the repair job. ``prepared`` is the result
+    of ``prepare_chart`` for these weeks and models, if it was worked out while they were trained.
     """
     inputs, models = Inputs(spark, input_folder, links), Models.load(spark, model_folder)
     with scratch_scope(spark), TableStore(spark, outbox_folder).update() as store:
         store.claim(shortlist="chart")
-        history = materialize(_select_runs(inputs.history, weeks, as_of))
-        rows = charted_candidates(inputs, history)
-        scored = score_candidates(rows, "chart", inputs, models, Period(as_of, as_of) if as_of else weeks)
+        history, enriched = prepared or prepare_chart(inputs, weeks, as_of, models.english, models.search)
+        scored = predict_tiers(enriched, inputs, models)
         note_unjudged(store, models.english)
         return publish(store, charts.chart_runs(history), scored, hit_tiers)
 
@@ -275,7 +290,10 @@ def shortlist_on_days(
 
 
 def _resolve(inputs: Inputs, history: DataFrame) -> DataFrame:
-    return candidates.resolve_chart(history, inputs.search_candidates, inputs.track_links)
+    """Only the hits of the searches for these songs are spelled out and compared."""
+    asked = search_queries(charts.charted_songs(history)).selectExpr("track_query AS query")
+    responses = lookup_join(inputs.table("search_results"), materialize(asked), ["query"], "left_semi")
+    return candidates.resolve_chart(history, catalog.search_candidates(responses), inputs.track_links)
 
 
 def _with_topics(rows: DataFrame, pages: DataFrame, inputs: Inputs, models: Models) -> DataFrame:

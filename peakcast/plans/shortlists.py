@@ -36,8 +36,9 @@ def explain_hit_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortlist_from_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Top 15 digest for every chart edition."""
-    models = train_for_scoring(spark, folder)
-    return scoring.shortlist_from_chart(spark, folder, models, new_folder(spark, "outbox"))
+    steps = (partial(train_for_scoring, spark, folder), partial(scoring.prepare_chart, Inputs(spark, folder)))
+    models, prepared = run_together(spark, steps)
+    return scoring.shortlist_from_chart(spark, folder, models, new_folder(spark, "outbox"), prepared=prepared)
 
 
 def shortlist_from_playlists(spark: SparkSession, folder: str) -> DataFrame:

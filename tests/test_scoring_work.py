@@ -7,7 +7,7 @@ import pytest
 from peakcast.inputs import Inputs
 from peakcast.jobs import scoring
 from peakcast.jobs.training import Training
-from peakcast.operators import catalog
+from peakcast.operators import catalog, resolution
 from peakcast.plans import shortlists
 from peakcast.sources import schemas
 from peakcast.sources.scratch import materialize
@@ -41,13 +41,20 @@ def test_only_the_audio_responses_of_candidates_are_parsed(inputs, monkeypatch):
     assert tuples(parsed[0], "track_id") == [("g",)]
 
 
+def test_only_the_searches_for_charted_songs_are_compared(inputs, monkeypatch):
+    offered, resolve = [], resolution.resolve_tracks
+    monkeypatch.setattr(resolution, "resolve_tracks", lambda songs, hits: offered.append(hits) or resolve(songs, hits))
+    assert tuples(scoring.charted_candidates(inputs, materialize(inputs.history)), "track_id") == [("g",)]
+    assert tuples(offered[0], "query") == [("Glow Ana",)]
+
+
 def test_training_writes_no_copy_of_the_raw_charts(inputs, store, written_plans):
     assert tuples(Training(inputs, store).result("chart_ingest"), "entry_id") == [(1,)]
     assert tuples(store.read("chart_quarantine"), "entry_id", "reason") == [(2, "bad_week")]
     assert len(written_plans) == 2
 
 
-@pytest.mark.parametrize("query", ["explain_hit_scores", "predict_candidate_tiers"])
+@pytest.mark.parametrize("query", ["explain_hit_scores", "predict_candidate_tiers", "shortlist_from_chart"])
 def test_candidates_are_enriched_while_the_models_are_trained(inputs, monkeypatch, query):
     both = Barrier(2, timeout=120)
 
